@@ -1,12 +1,14 @@
 """Helpers for comparing Spark results with DuckDB and with rows worked out by hand."""
 
+import csv
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
@@ -47,6 +49,34 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
         assert_same_rows(result, expected.fetchall())
 
 
+def csv_records(dataset: str | Path) -> list[list[str]]:
+    """The records of an export in file order, as another program's CSV reader sees them."""
+    records = []
+    for part in sorted(Path(dataset).glob("part-*")):
+        with part.open(encoding="utf-8-sig", newline="") as file:
+            records += list(csv.reader(file))[1:]
+    return records
+
+
+def visible_files(folder: str | Path) -> dict[str, bytes]:
+    """The content of every file that a reader of the folder would see, by relative path."""
+    files = (path.relative_to(folder) for path in Path(folder).rglob("*") if path.is_file())
+    visible = (path for path in files if not any(part.startswith(("_", ".")) for part in path.parts))
+    return {str(path): (folder / path).read_bytes() for path in sorted(visible)}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
