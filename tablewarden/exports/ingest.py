@@ -11,6 +11,7 @@ from tablewarden.functions.text import parse_date
 from tablewarden.plans.parallel import run_each
 from tablewarden.sources.csv import csv_reader
 from tablewarden.sources.files import Folder, publish_parquet
+from tablewarden.sources.schemas import as_struct
 
 _RECORD = "_malformed_record"
 
@@ -23,19 +24,17 @@ class Ingested(NamedTuple):
     quarantined: DataFrame
 
 
-def ingest(export_path: str, schema: StructType, output: Folder) -> Ingested:
+def ingest(export_path: str, schema: StructType | str, output: Folder) -> Ingested:
     """Load an export into ``output/loaded`` and its bad rows into ``output/quarantined``.
 
     A row is bad if it has the wrong number of fields, or a value that is not of its declared type. A
     header that differs from ``schema`` fails the whole ingest.
     """
+    schema = as_struct(schema)
     as_text = StructType([StructField(name, StringType()) for name in (*schema.names, _RECORD)])
     reader = csv_reader(output.spark).schema(as_text).options(enforceSchema=False, columnNameOfCorruptRecord=_RECORD)
-    problems = [_problem(F.col(_RECORD).isNotNull(), "wrong number of fields", F.col(_RECORD))]
-    for field in schema:
-        is_bad = named(field.name).isNotNull() & _typed(field).isNull()
-        problems.append(_problem(is_bad, f"{field.name} is not of type {field.dataType.simpleString()}", named(field.name)))
-    records = reader.csv(export_path).withColumn("_problem", F.coalesce(*problems))
+    malformed = _problem(F.col(_RECORD).isNotNull(), "wrong number of fields", F.col(_RECORD))
+    records = reader.csv(export_path).withColumn("_problem", F.coalesce(malformed, *map(_type_problem, schema)))
 
     is_good = F.col("_problem").isNull()
     tables = {
@@ -50,5 +49,10 @@ def _typed(field: StructField) -> Column:
     return parse_date(text) if isinstance(field.dataType, DateType) else text.try_cast(field.dataType)
 
 
+def _type_problem(field: StructField) -> Column:
+    text, reason = named(field.name), f"{field.name} is not of type {field.dataType.simpleString()}"
+    return _problem(text.isNotNull() & _typed(field).isNull(), reason, text)
+
+
 def _problem(applies: Column, reason: str, value: Column) -> Column:
     return F.when(applies, F.struct(F.lit(reason).alias("quarantine_reason"), value.alias("bad_value")))

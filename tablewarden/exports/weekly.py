@@ -66,12 +66,22 @@ def _in_week(moment: Column, day: date) -> Column:
 
 
 def _publish_weeks(rows: DataFrame, table: str, time_column: str, output: Folder) -> list[str]:
-    """Write all weeks in one pass without a shuffle, then move each into place."""
-    monday = F.trunc(F.col(time_column).cast("date"), "week")
+    """Write all weeks in one pass without a shuffle. If that fails, write each alone to find the one at fault."""
+    moment = F.col(time_column)
+    monday = F.trunc(moment.cast("date"), "week")
     with Stage(output) as stage:
-        write_csv(rows.withColumn(_WEEK, monday), stage / "weeks", bom=False, partition_by=_WEEK)
-        staged = {
-            dataset_name(table, date.fromisoformat(name.partition("=")[2])): f"weeks/{name}"
-            for name in stage.names("weeks")
-        }
-        return list(run_each(output.spark, staged, lambda dataset: stage.publish(staged[dataset], dataset)))
+        try:
+            write_csv(rows.withColumn(_WEEK, monday), stage / "weeks", bom=False, partition_by=_WEEK)
+            staged = {date.fromisoformat(name.partition("=")[2]): f"weeks/{name}" for name in stage.names("weeks")}
+        except Exception as error:
+            log.warning("%s could not be written in one pass: %s", table, error)
+            staged = {week: None for (week,) in rows.select(monday).distinct().collect()}
+        weeks = {dataset_name(table, week): week for week in sorted(staged)}
+
+        def publish(dataset: str) -> None:
+            week = weeks[dataset]
+            if staged[week] is None:
+                write_csv(rows.where(_in_week(moment, week)), stage / dataset, bom=False)
+            stage.publish(staged[week] or dataset, dataset)
+
+        return list(run_each(output.spark, weeks, publish))

@@ -20,9 +20,8 @@ def missed_by_increment(rows: DataFrame, key: str, created: str, run_time: time)
     ``first_run`` is the first run that could see a row, and ``mark_before`` the mark which that run
     starts from.
     """
-    run_offset = F.lit(since_midnight(run_time))
-    first_run = period_start(named(created) - run_offset, DAY) + F.lit(DAY) + run_offset
-    entries = rows.select(named(key), named(created), first_run.alias("first_run")).where(named(created).isNotNull())
+    first_run = _next_run(named(created), run_time).alias("first_run")
+    entries = rows.select(named(key), named(created), first_run).where(named(created).isNotNull())
 
     runs = entries.groupBy("first_run").agg(F.max(named(key)).alias("largest"))
     earlier = {"earlier": Running(F.max, F.col("largest"), inclusive=False)}
@@ -38,6 +37,15 @@ def missed_by_increment(rows: DataFrame, key: str, created: str, run_time: time)
     )
 
 
+def changed_after_export(rows: DataFrame, key: str, created: str, updated: str, run_time: time) -> DataFrame:
+    """The ids that were last changed at or after the first run to see them. An id extract never looks back."""
+    return (
+        rows.groupBy(named(key))
+        .agg(_next_run(F.min(named(created)), run_time).alias("first_run"), F.max(named(updated)).alias("last_change"))
+        .where(F.col("last_change") >= F.col("first_run"))
+    )
+
+
 def missed_by_year_snapshots(rows: DataFrame, key: str, issued: str, created: str, run_time: time) -> DataFrame:
     """The rows that no year snapshot holds: their date text sorts into no year, or that year had closed."""
     year = F.col("snapshot_year")
@@ -106,3 +114,9 @@ def id_gaps(rows: DataFrame, key: str, mark: int) -> DataFrame:
             (F.col("gap_last") - F.col("id")).alias("missing_count"),
         )
     )
+
+
+def _next_run(moment: Column, run_time: time) -> Column:
+    """The earliest daily run strictly after ``moment``."""
+    offset = since_midnight(run_time)
+    return period_start(moment - F.lit(offset), DAY) + F.lit(DAY + offset)

@@ -13,6 +13,7 @@ from tablewarden.extract.publish import Export
 from tablewarden.extract.strategies import IdIncrement
 from tablewarden.operators.combine import union_all
 from tablewarden.operators.ranking import greatest_per_key
+from tablewarden.sources.files import Folder
 from tablewarden.sources.keyed_table import KeyedTable
 from tablewarden.sources.tables import TableSource, small_table
 
@@ -34,6 +35,11 @@ class ControlTable:
         self._table = KeyedTable(spark, path, f"{_EXPORT_SCHEMA}, commit bigint", last_write)
         self._writing = threading.Lock()
 
+    @classmethod
+    def beside(cls, exports: Folder) -> "ControlTable":
+        """The state kept in a hidden folder next to the exports that it describes."""
+        return cls(exports.spark, exports / "_control")
+
     def seed(self, marks: DataFrame) -> "ControlTable":
         """Start from existing ``(table_name, last_id)`` rows. Does nothing once any state is stored."""
         if self._table.next_commit() == 0:
@@ -47,10 +53,10 @@ class ControlTable:
         return self._table.read().where(F.col("logical_date").isNotNull()).drop("commit")
 
     def state_for(self, day: date) -> tuple[dict[str, int], dict[str, Export]]:
-        """By table: the current marks, null as 0, and the exports already committed for ``day``."""
+        """By table: the marks that are set, and the exports already committed for ``day``."""
         is_needed = F.col("logical_date").isNull() | (F.col("logical_date") == day)
         rows = self._table.read().where(is_needed).drop("commit").collect()
-        marks = {row.table_name: row.last_id or 0 for row in rows if row.logical_date is None}
+        marks = {row.table_name: row.last_id for row in rows if row.logical_date is None and row.last_id is not None}
         return marks, {row.table_name: Export(*row) for row in rows if row.logical_date is not None}
 
     def upsert_marks(self, marks: DataFrame) -> None:

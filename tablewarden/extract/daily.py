@@ -41,7 +41,7 @@ class DailyExtract:
         def extract(table: str) -> Export:
             if table in committed:
                 return committed[table]
-            above_mark = replace(scope, from_id=marks.get(table, 0))
+            above_mark = replace(scope, from_id=marks.get(table, settings.initial_mark))
             export = publish_extract(self.source(table), table, settings.tables[table], above_mark, self.output)
             self.control.commit(export)
             return export
@@ -56,7 +56,8 @@ class DailyExtract:
         scope = Scope(self.settings.logical_date(logical_time), now or self.settings.now())
         marks, _ = self.control.state_for(scope.logical_date)
         return union_all(
-            self._preview_table(table, replace(scope, from_id=marks.get(table, 0))) for table in self.settings.tables
+            self._preview_table(table, replace(scope, from_id=marks.get(table, self.settings.initial_mark)))
+            for table in self.settings.tables
         )
 
     def _preview_table(self, table: str, scope: Scope) -> DataFrame:

@@ -152,6 +152,12 @@ def increment_missed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.missed_by_increment(items, "id", "created_at", SALESDB.run_time)
 
 
+def increment_stale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the licence lines that changed after the id extract had taken them, so that the exports are out of date."""
+    items = read_table(spark, data_dir, "contract_items")
+    return audits.changed_after_export(items, "id", "created_at", "updated_at", SALESDB.run_time)
+
+
 def year_snapshot_missed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sales contracts that no daily year snapshot ever holds."""
     rows = read_table(spark, data_dir, "sales_contracts")
@@ -190,8 +196,8 @@ def extract_split_points(spark: SparkSession, data_dir: str, ranges: int = 16) -
 
 
 def _control_table(data_dir: str, folder: Folder) -> ControlTable:
-    """The state kept beside the exports. On first use it takes over the source's own marks."""
-    return ControlTable(folder.spark, folder / "_control").seed(read_table(folder.spark, data_dir, "extract_control"))
+    """On first use, the stored state takes over the source's own marks."""
+    return ControlTable.beside(folder).seed(read_table(folder.spark, data_dir, "extract_control"))
 
 
 def _daily_extract(spark: SparkSession, data_dir: str, output: str | None, settings: ExtractSettings) -> DailyExtract:

@@ -2,7 +2,7 @@
 
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime, time
 from pathlib import Path
 from typing import Any
@@ -26,15 +26,21 @@ class ExtractSettings:
     # The zone of the source's clock, in which exports are dated, and the time of the daily run there.
     time_zone: str = "Asia/Seoul"
     run_time: time = time(5)
+    # The mark of a table that has none yet. Ids at or below it are never exported.
+    initial_mark: int = 0
     retries: int = 2
     retry_delay_seconds: float = 300
     tables_at_once: int = 8
+    # By table, the whole-number column in whose ranges a database is read in parallel.
+    split_columns: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def load(cls, path: str | Path) -> "ExtractSettings":
         settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-        tables = {name: choose_strategy(name, options) for name, options in settings.pop("tables").items()}
-        return cls(tables, **settings)
+        sections = settings.pop("tables")
+        tables = {name: choose_strategy(name, options) for name, options in sections.items()}
+        splits = {name: options.get("split_column", options.get("id")) for name, options in sections.items()}
+        return cls(tables, split_columns={name: column for name, column in splits.items() if column}, **settings)
 
     def only(self, *tables: str) -> "ExtractSettings":
         """The same settings for some of the tables."""
@@ -53,7 +59,7 @@ class ExtractSettings:
 
 def choose_strategy(table: str, options: Mapping[str, Any]) -> Strategy:
     """A table may name several strategies; the first of full, year, created_at and id applies."""
-    if unknown := options.keys() - {"full", "year", "created_at", "id"}:
+    if unknown := options.keys() - {"full", "year", "created_at", "id", "split_column"}:
         raise ValueError(f"{table}: unknown settings {sorted(unknown)}")
     match options:
         case {"full": True}:

@@ -6,7 +6,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
+from pyspark.sql.types import DataType, StringType
 
 
 def named(name: str) -> Column:
@@ -18,10 +18,6 @@ def is_text(data_type: DataType) -> bool:
     return isinstance(data_type, StringType)
 
 
-def is_floating(data_type: DataType) -> bool:
-    return isinstance(data_type, (FloatType, DoubleType))
-
-
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)
 
@@ -37,10 +33,7 @@ def fingerprint(text: Column) -> Column:
 
 
 def row_fingerprint(rows: DataFrame) -> Column:
-    """A fingerprint that is equal for exactly those rows that ``distinct`` treats as equal."""
-    values = []
-    for field in rows.schema:
-        # Adding zero turns -0.0 into 0.0.
-        value = named(field.name) + 0 if is_floating(field.dataType) else named(field.name)
-        values.append(value.cast("string").cast("binary"))
-    return fingerprint(F.to_json(F.array(*values)))
+    """128 bits that stand in for a whole row where only equality matters."""
+    # The hash skips nulls, so it is told where they are.
+    parts = [part for name in rows.columns for part in (named(name).isNull(), named(name))]
+    return F.struct(*(F.xxhash64(F.lit(seed), *parts).alias(seed) for seed in ("high", "low")))

@@ -23,11 +23,15 @@ def rounded_ratio(dividend: Column, divisor: Column | int, precision: int, place
     """The quotient of two non-negative whole numbers, rounded half up; null if the divisor is 0.
 
     Decimal division rounds at a scale of its own, and rounding that again can move the last digit.
-    Whole-number arithmetic rounds once.
+    Whole-number arithmetic rounds once. It is done in bigints, and in slow decimals only on overflow.
     """
-    by = F.lit(divisor).cast(WHOLE)
-    units = floor_ratio(dividend.cast(WHOLE) * (2 * 10**places) + by, by * 2)
-    return (units * F.lit(Decimal(1).scaleb(-places))).cast(f"decimal({precision},{places})")
+    scale, by = 2 * 10**places, F.lit(divisor)
+    narrow_by = by.try_cast("long")
+    narrow = F.try_add(F.try_multiply(dividend.try_cast("long"), F.lit(scale)), narrow_by)
+    units = F.coalesce(
+        div(div(narrow, narrow_by), 2), floor_ratio(dividend.cast(WHOLE) * scale + by, by.cast(WHOLE) * 2)
+    )
+    return F.when(by != 0, units * F.lit(Decimal(1).scaleb(-places))).cast(f"decimal({precision},{places})")
 
 
 def sum_or_zero(value: Column | str) -> Column:
@@ -42,18 +46,15 @@ def distinct_sketch(value: Column) -> Column:
 
 def plain_number(value: Column, type_name: str = "double") -> Column:
     """A float or double in the fewest digits that read back equal, without exponent or trailing ``.0``."""
-    # Up to the first count of digits every decimal is a different number; the last always suffices.
-    digit_counts = (15, 16, 17) if type_name == "double" else (6, 7, 8, 9)
-    printed = value.cast("string")
-    is_shortest = ~printed.contains("E") & (F.length(printed) <= digit_counts[0] + 1)
-
-    # The JVM sometimes prints more digits than needed, so longer values are tried at every length.
-    lengths = F.when(F.abs(value) < 1e-37, F.sequence(F.lit(1), F.lit(17))).otherwise(F.lit(list(digit_counts)))
-    spellings = F.transform(lengths, lambda n: F.printf(F.format_string("%%.%de", n - 1), F.abs(value)))
-    exact = F.filter(spellings, lambda text: text.try_cast(type_name) == F.abs(value))
-    expanded = F.get(F.transform(F.slice(exact, 1, 1), _without_exponent), 0)
-
-    text = F.when(is_shortest, printed).when(value < 0, F.concat(F.lit("-"), expanded)).otherwise(expanded)
+    printed, size = value.cast("string"), F.abs(value)
+    # Where the JVM prints an exponent it may also print needless digits, so each length is tried in turn.
+    shortest = F.aggregate(
+        F.lit([f"%.{decimals}e" for decimals in range(17)]),
+        F.lit(""),
+        lambda found, pattern: F.when(found.try_cast(type_name) == size, found).otherwise(F.printf(pattern, size)),
+        _without_exponent,
+    )
+    text = F.when(printed.contains("E"), F.concat(F.when(value < 0, "-").otherwise(""), shortest)).otherwise(printed)
     return F.rtrim(F.rtrim(text, F.lit("0")), F.lit("."))
 
 

@@ -17,7 +17,9 @@ ZERO_DATES = ("0000-00-00", "0000-00-00 00:00:00", "00000000")
 
 def strip(text: Column) -> Column:
     """Remove surrounding white space. Spark's own ``trim`` removes only U+0020."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Most values begin and end with a visible ASCII character, and two bytes tell that faster than a trim.
+    first, last = (F.substring(text.cast("binary"), position, 1).between(b"!", b"~") for position in (1, -1))
+    return F.when(first & last, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def equals_ignoring_case(text: Column, *words: str) -> Column:
@@ -33,12 +35,6 @@ def is_zero_date(text: Column) -> Column:
     return text.isin(*ZERO_DATES)
 
 
-def cleansed(text: Column) -> Column:
-    """The stripped text, or null if that is a null word or a zero date. Empty text stays empty."""
-    stripped = strip(text)
-    return F.when(~equals_ignoring_case(stripped, *NULL_WORDS, *ZERO_DATES), stripped)
-
-
 def parse_count(text: Column) -> Column:
     """The number written as 1 to 18 ASCII digits and nothing else; otherwise null."""
     return F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("long"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.numbers import div
+from tablewarden.operators.combine import join_lookup
 from tablewarden.operators.ranking import with_rank
 from tablewarden.plans.checkpoints import materialize
 from tablewarden.workload.events import STATEMENT, is_event
@@ -31,12 +32,16 @@ def lock_threads(locks: DataFrame, status: str) -> DataFrame:
     return owned.select(*LOCKED_TABLE, "thread_id").dropna().distinct()
 
 
+def thread_counts(locks: DataFrame, status: str, name: str) -> DataFrame:
+    """How many threads have a lock of this status on each table that has any."""
+    return lock_threads(locks, status).groupBy(*LOCKED_TABLE).agg(F.count("*").alias(name))
+
+
 def blocking_holders(locks: DataFrame, threads: DataFrame, events: DataFrame) -> DataFrame:
     """The threads that hold a table with ``waiters``, with their session columns and ``holder_digest``."""
-    queues = lock_threads(locks, "PENDING").groupBy(*LOCKED_TABLE).agg(F.count("*").alias("waiters"))
-    holders = materialize(lock_threads(locks, "GRANTED").join(queues, LOCKED_TABLE).join(threads, SESSION, "left"))
+    holders = join_lookup(lock_threads(locks, "GRANTED"), thread_counts(locks, "PENDING", "waiters"), LOCKED_TABLE)
     return (
-        at_capture(holders)
+        at_capture(materialize(holders.join(threads, SESSION, "left")))
         .greatest(events.where(is_event(STATEMENT)), holder_digest=F.struct("event_id", "digest_text"))
         .withColumn("holder_digest", F.col("holder_digest.digest_text"))
     )
@@ -48,14 +53,16 @@ def blockers(locks: DataFrame, threads: DataFrame, events: DataFrame) -> DataFra
     The pairs are the report itself. Holders are looked up before they are multiplied, and a long queue is
     salted so that several tasks produce its pairs.
     """
-    holders = blocking_holders(locks, threads, events)
-    waiters = lock_threads(locks, "PENDING").withColumnRenamed("thread_id", "waiter_thread_id")
-    queues = waiters.groupBy(*LOCKED_TABLE).agg(F.count("*").alias("waiters"))
     last_part = div(F.col("waiters"), _WAITERS_PER_PART)
-    salted = waiters.join(queues, LOCKED_TABLE).withColumn("part", F.pmod(F.xxhash64("waiter_thread_id"), last_part + 1))
+    waiters = (
+        join_lookup(lock_threads(locks, "PENDING"), thread_counts(locks, "PENDING", "waiters"), LOCKED_TABLE)
+        .withColumn("part", F.pmod(F.xxhash64("thread_id"), last_part + 1))
+        .withColumnRenamed("thread_id", "waiter_thread_id")
+    )
     return (
-        holders.withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
-        .join(salted, [*LOCKED_TABLE, "part"])
+        blocking_holders(locks, threads, events)
+        .withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
+        .join(waiters.hint("merge"), [*LOCKED_TABLE, "part"])
         .where(F.col("waiter_thread_id") != F.col("thread_id"))
         .select(
             *LOCKED_TABLE,

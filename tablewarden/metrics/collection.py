@@ -6,12 +6,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewarden.functions.clock import utc_instant
 from tablewarden.functions.columns import named
+from tablewarden.functions.numbers import plain_number
 from tablewarden.metrics.scrapes import SCRAPE, scrapes
 from tablewarden.operators.combine import union_all
+from tablewarden.sources.tables import small_table
 
 DEFAULT_DEFINITIONS = Path(__file__).with_name("definitions.toml")
 METRIC_TYPES = ("gauge", "counter")
@@ -36,9 +39,9 @@ class Metric:
             raise ValueError(f"{self.name}: no value column is declared")
 
 
-def load_metrics(path: str | Path = DEFAULT_DEFINITIONS) -> list[Metric]:
-    """Read definitions from a TOML file with one section per metric."""
-    sections = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+def load_metrics(path: str | Path | None = None) -> list[Metric]:
+    """Read definitions from a TOML file with one section per metric; without a path, the built-in ones."""
+    sections = tomllib.loads(Path(path or DEFAULT_DEFINITIONS).read_text(encoding="utf-8"))
     return [Metric(name, **settings) for name, settings in sections.items()]
 
 
@@ -52,6 +55,33 @@ def collect_metrics(spark: SparkSession, metrics: Sequence[Metric], tables: Mapp
     return union_all([_evaluate(spark, metric, tables) for metric in metrics])
 
 
+def exposition(values: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+    """A metric table as ordered lines of the Prometheus text format, for loading history into a dashboard.
+
+    Each metric's help and type come before its samples. A metric with several values tells them apart by a
+    ``value`` label. Times are milliseconds since 1970, UTC.
+    """
+    comments = [
+        (metric.name, f"# {keyword} {metric.name} " + text.replace("\\", "\\\\").replace("\n", "\\n"))
+        for metric in metrics
+        for keyword, text in (("HELP", metric.help), ("TYPE", metric.type))
+    ]
+    has_several_values = F.col("metric_name").isin([metric.name for metric in metrics if len(metric.values) > 1])
+    labels = F.concat_ws(",", _label("instance", "instance"), F.when(has_several_values, _label("value", "value_name")))
+    millis = F.unix_millis(utc_instant(F.col("scrape_ts"))).cast("string")
+    series = F.concat("metric_name", F.lit("{"), labels, F.lit("}"))
+    samples = values.dropna(subset="metric_value").withColumn(
+        "line", F.concat_ws(" ", series, plain_number(F.col("metric_value")), millis)
+    )
+    lines = union_all([small_table(values.sparkSession, comments, "metric_name string, line string"), samples])
+    return lines.orderBy("metric_name", "instance", "value_name", "scrape_ts", "line").select("line")
+
+
+def _label(name: str, column: str) -> Column:
+    escaped = F.replace(F.regexp_replace(column, r'(["\\])', r"\\$1"), F.lit("\n"), F.lit("\\n"))
+    return F.concat(F.lit(f'{name}="'), escaped, F.lit('"'))
+
+
 def _evaluate(spark: SparkSession, metric: Metric, tables: Mapping[str, DataFrame]) -> DataFrame:
     # The tables are bound for this one statement, so the session's own views are neither needed nor replaced.
     bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)

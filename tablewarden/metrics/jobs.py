@@ -4,12 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.metrics import lock_waits, scrapes, status
-from tablewarden.metrics.collection import DEFAULT_DEFINITIONS, collect_metrics, load_metrics, scrape_tables
+from tablewarden.metrics import collection, lock_waits, scrapes, status
 from tablewarden.metrics.scrapes import HIGH_LOCK_WAITS
 from tablewarden.metrics.surge_model import forecast_surges
 from tablewarden.plans.checkpoints import work_folder
-from tablewarden.sources.files import publish_parquet
+from tablewarden.sources.files import publish_parquet, publish_text
 from tablewarden.sources.tables import read_table, read_tables
 
 # The models learn from the scrapes before this time unless a job is told otherwise.
@@ -20,11 +19,20 @@ def metric_collection(
     spark: SparkSession, data_dir: str, output: str | None = None, definitions: str | None = None
 ) -> DataFrame:
     """Evaluate the SQL metric definitions of a TOML file over every scrape, and store one long metric table."""
-    metrics = load_metrics(definitions or DEFAULT_DEFINITIONS)
-    values = collect_metrics(spark, metrics, scrape_tables(*_scraped(spark, data_dir)))
+    tables = collection.scrape_tables(*_scraped(spark, data_dir))
+    values = collection.collect_metrics(spark, collection.load_metrics(definitions), tables)
     return publish_parquet(values, output or work_folder(spark, "metrics"))
 
 
+def metric_exposition(
+    spark: SparkSession, data_dir: str, output: str | None = None, definitions: str | None = None
+) -> DataFrame:
+    """Write the defined metrics of every scrape in the Prometheus text format, and return the lines."""
+    values = metric_collection(spark, data_dir, definitions=definitions)
+    lines = collection.exposition(values, collection.load_metrics(definitions))
+    return publish_text(lines, output or work_folder(spark, "exposition"))
+
+
 def lock_wait_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the row-lock waits that each server had at each scrape, zeros included."""
     return scrapes.gauge(*_scraped(spark, data_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewarden.functions.clock import at, micros_between
 from tablewarden.functions.numbers import div, sum_or_zero
 from tablewarden.metrics.scrapes import SCRAPE, readings, with_previous_scrape
+from tablewarden.operators.combine import join_lookup
 from tablewarden.operators.quantiles import MEDIAN, with_quantile
 from tablewarden.operators.ranking import greatest_per_key
 
@@ -59,7 +60,7 @@ def gaps(scrapes: DataFrame) -> DataFrame:
     frequencies = pauses.groupBy("instance", gap.alias("usual_seconds")).count()
     intervals = greatest_per_key(frequencies, ["instance"], ["count", -usual]).drop("count")
     return (
-        pauses.join(intervals, "instance")
+        join_lookup(pauses, intervals, ["instance"])
         .where(gap * 2 > usual * 3)
         .withColumn("missed_scrapes", div(gap * 2 + usual, usual * 2) - 1)
     )
@@ -93,8 +94,7 @@ def thread_anomalies(status: DataFrame, train_before: datetime, min_score: float
     )
     score = (level - F.col("baseline")) / F.col("spread")
     return (
-        levels.where(~is_training)
-        .join(usual, block, "left")
+        join_lookup(levels.where(~is_training), usual, block, "left")
         .select(*SCRAPE, level, "baseline", "spread", score.alias("score"))
         .withColumn("is_anomaly", F.coalesce(F.col("score") >= min_score, F.lit(False)))
     )

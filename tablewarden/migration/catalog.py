@@ -1,24 +1,47 @@
 """Finding a schema's tables and declared column types in the collected catalogs."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewarden.operators.ranking import with_rank
+from tablewarden.sources.jdbc import Database
 from tablewarden.storage.catalog import TABLE, base_tables, latest_snapshot
 
+INTEGER_TYPES = ("tinyint", "smallint", "mediumint", "int", "bigint")
+# Null in a text dump, and all texts that are loaded as null unless a layout says otherwise.
+NULL_MARKER = "__NULL__"
+NULL_TEXTS = ("", NULL_MARKER, "\\N")
+# The declared type of each Spark type that goes by another name in the source database.
+_DECLARED_TYPES = {"boolean": "bit", "string": "varchar", "timestamp_ntz": "datetime"}
+
 
 class TableLayout(NamedTuple):
     name: str
     # Declared type, in lower case, by column name, in ordinal order.
     columns: dict[str, str]
+    null_texts: tuple[str, ...] = NULL_TEXTS
+
+    @classmethod
+    def from_schema(cls, name: str, schema: StructType) -> "TableLayout":
+        """The layout of a table that no catalog describes, such as one kept in files."""
+        types = {field.name: field.dataType.simpleString().partition("(")[0] for field in schema}
+        return cls(name, {column: _DECLARED_TYPES.get(stored, stored) for column, stored in types.items()})
+
+    def first_integer_column(self) -> str | None:
+        return next((column for column, declared in self.columns.items() if declared in INTEGER_TYPES), None)
 
 
 def table_columns(table_catalog: DataFrame, column_catalog: DataFrame) -> DataFrame:
     """Each server's current base tables, numbered by name within their schema, with their columns in order."""
     tables = base_tables(latest_snapshot(table_catalog)).select(*TABLE)
-    return _with_columns(with_rank(tables, ["instance", "table_schema"], ["table_name"], "table_no"), column_catalog)
+    numbered = with_rank(tables, ["instance", "table_schema"], ["table_name"], "table_no")
+    listed = numbered.join(_column_lists(column_catalog, TABLE, F.lower("data_type")), TABLE, "left")
+    none = F.array().cast("array<string>")
+    return listed.withColumns({name: F.coalesce(name, none) for name in ("column_names", "data_types")})
 
 
 def schema_drift(column_catalog: DataFrame) -> DataFrame:
@@ -42,42 +65,38 @@ def schema_drift(column_catalog: DataFrame) -> DataFrame:
     )
 
 
-def schema_layouts(table_catalog: DataFrame, column_catalog: DataFrame, instance: str, schema: str) -> list[TableLayout]:
-    """The layouts of one schema's current base tables, in name order. Views are left out."""
-    current = base_tables(latest_snapshot(table_catalog.where(F.col("instance") == instance)))
-    tables = _of_schema(current, instance, schema).select(*TABLE)
-    return _layouts(_with_columns(tables, _of_schema(column_catalog, instance, schema)))
+def schema_layouts(tables: DataFrame, columns: DataFrame, instance: str, schema: str) -> list[TableLayout]:
+    """The layouts of the base tables of one schema in a server's latest catalog snapshot, in name order."""
+    on_server, in_schema = F.col("instance") == instance, F.col("table_schema") == schema
+    current = base_tables(latest_snapshot(tables.where(on_server))).where(in_schema)
+    names = [name for (name,) in current.select("table_name").collect()]
+    return _layouts(columns.where(on_server & in_schema), names)
 
 
-def table_layouts(column_catalog: DataFrame, instance: str, schema: str, *tables: str) -> list[TableLayout]:
+def table_layouts(columns: DataFrame, instance: str, schema: str, *tables: str) -> list[TableLayout]:
     """The layouts of the named tables, in name order."""
-    layouts = _layouts(_column_lists(_of_schema(column_catalog, instance, schema).where(F.col("table_name").isin(*tables))))
-    if missing := set(tables) - {layout.name for layout in layouts}:
-        raise ValueError(f"the column catalog of {instance} does not list {sorted(missing)} in {schema}")
-    return layouts
+    return _layouts(columns.where((F.col("instance") == instance) & (F.col("table_schema") == schema)), tables)
 
 
-def _of_schema(catalog: DataFrame, instance: str, schema: str) -> DataFrame:
-    return catalog.where((F.col("instance") == instance) & (F.col("table_schema") == schema))
+def database_layouts(database: Database, schema: str) -> list[TableLayout]:
+    """The layouts of a live database's base tables, from its ``information_schema``, in name order."""
+    in_schema = F.col("table_schema") == schema
+    tables = base_tables(database.scan("information_schema.tables")).where(in_schema)
+    names = [name for (name,) in tables.select("table_name").collect()]
+    return _layouts(database.scan("information_schema.columns").where(in_schema), names)
 
 
-def _column_lists(column_catalog: DataFrame) -> DataFrame:
+def _column_lists(columns: DataFrame, table: Sequence[str], data_type: Column) -> DataFrame:
     # A server allows a table a few thousand columns at most, which bounds each list.
-    column = F.struct("ordinal_position", "column_name", F.lower("data_type").alias("data_type"))
-    return (
-        column_catalog.groupBy(*TABLE)
-        .agg(F.sort_array(F.collect_list(column)).alias("columns"))
-        .select(*TABLE, F.col("columns.column_name").alias("column_names"), F.col("columns.data_type").alias("data_types"))
-    )
-
-
-def _with_columns(tables: DataFrame, column_catalog: DataFrame) -> DataFrame:
-    none = F.array().cast("array<string>")
-    listed = tables.join(_column_lists(column_catalog), TABLE, "left")
-    return listed.withColumns({name: F.coalesce(name, none) for name in ("column_names", "data_types")})
-
-
-def _layouts(tables: DataFrame) -> list[TableLayout]:
-    """Bring one schema's description, a row per table, to where the plans are built from it."""
-    rows = sorted(tables.collect(), key=lambda row: row.table_name)
-    return [TableLayout(row.table_name, dict(zip(row.column_names, row.data_types))) for row in rows]
+    column = F.struct("ordinal_position", F.col("column_name").alias("name"), data_type.alias("type"))
+    lists = columns.groupBy(*table).agg(F.sort_array(F.collect_list(column)).alias("columns"))
+    return lists.select(*table, F.col("columns.name").alias("column_names"), F.col("columns.type").alias("data_types"))
+
+
+def _layouts(schema_columns: DataFrame, tables: Sequence[str]) -> list[TableLayout]:
+    """Fetch the description of one schema, a row per table, to build each table's plan from."""
+    lists = _column_lists(schema_columns, ["table_name"], F.col("data_type")).collect()
+    columns = {table: dict(zip(names, map(str.lower, types))) for table, names, types in lists}
+    if missing := sorted(set(tables) - columns.keys()):
+        raise ValueError(f"the catalog lists no columns for {missing}")
+    return [TableLayout(table, columns[table]) for table in sorted(tables)]

@@ -1,6 +1,6 @@
 """Checks before and after a migration."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql.types import TimestampNTZType, TimestampType
 from tablewarden.functions.columns import is_text, named
 from tablewarden.functions.text import parse_date
 from tablewarden.migration.catalog import TableLayout
-from tablewarden.migration.render import DATE_CONVERSIONS, NULL_TEXTS, TEMPORAL_WIDTHS, scrubbed
+from tablewarden.migration.render import DATE_CONVERSIONS, TEMPORAL_WIDTHS, scrubbed
 from tablewarden.operators.cleanse import map_text
 from tablewarden.operators.combine import union_all
 from tablewarden.operators.profile import per_column
@@ -35,7 +35,7 @@ def preflight(rows: DataFrame, layout: TableLayout) -> DataFrame:
     def counts(name: str) -> dict[str, Column]:
         stored, declared, tests = rows.schema[name].dataType, layout.columns[name], {}
         if is_text(stored):
-            tests = _text_hazards(named(name)["raw"], named(name)["scrubbed"], declared)
+            tests = _text_hazards(named(name)["raw"], named(name)["scrubbed"], declared, layout.null_texts)
         elif isinstance(stored, (TimestampNTZType, TimestampType)):
             tests = {"fractions_cut": F.extract(F.lit("second"), named(name)) % 1 != 0}
         found = {hazard: F.count_if(tests.get(hazard, F.lit(False))) for hazard in HAZARDS}
@@ -45,10 +45,10 @@ def preflight(rows: DataFrame, layout: TableLayout) -> DataFrame:
     return per_column(both_forms, list(layout.columns), counts)
 
 
-def _text_hazards(raw: Column, text: Column, declared: str) -> dict[str, Column]:
+def _text_hazards(raw: Column, text: Column, declared: str, null_texts: Sequence[str]) -> dict[str, Column]:
     tests = {
         "control_chars": text != raw,
-        "becomes_null": text.isin(*NULL_TEXTS),
+        "becomes_null": text.isin(*null_texts),
         "too_long": F.octet_length(text) > MAX_LITERAL_BYTES,
     }
     if declared in DATE_CONVERSIONS:

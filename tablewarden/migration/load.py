@@ -77,7 +77,7 @@ class ParquetTarget:
         if not self.folder.exists(load):
             with Stage(self.folder) as stage:
                 rows.write.parquet(stage / "rows")
-                stage.publish("rows", load)
+                stage.publish("rows", load, replace=False)
         for name in self.folder.names(load):
             self.folder.move(f"{load}/{name}", name)
 

@@ -1,15 +1,17 @@
 """Rendering rows as text and as the target's SQL literals, by each column's declared source type."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewarden.functions.columns import named
 from tablewarden.functions.numbers import plain_number
-from tablewarden.migration.catalog import TableLayout
+from tablewarden.migration.catalog import INTEGER_TYPES, NULL_MARKER, NULL_TEXTS, TableLayout
 
 # Declared types whose literal is the bare text.
-NUMERIC_TYPES = ("tinyint", "smallint", "mediumint", "int", "bigint", "decimal", "numeric", "float", "double", "bit")
+NUMERIC_TYPES = (*INTEGER_TYPES, "decimal", "numeric", "float", "double", "bit")
 # How many characters of its text a temporal type keeps; fractions of a second are cut.
 TEMPORAL_WIDTHS = {"date": 10, "datetime": 19, "timestamp": 19, "time": 8}
 # The target's conversion function and format for each declared date type.
@@ -19,18 +21,19 @@ DATE_CONVERSIONS = {
     "datetime": ("TO_TIMESTAMP", TIMESTAMP_FORMAT),
     "timestamp": ("TO_TIMESTAMP", TIMESTAMP_FORMAT),
 }
-# Null in a text dump, and all texts that are loaded as null.
-NULL_MARKER = "__NULL__"
-NULL_TEXTS = ("", NULL_MARKER, "\\N")
+# What becomes of the characters that would break a line of the dump or the script.
+CONTROL_CHARACTERS = {"\0": "", "\r": "", "\n": " ", "\t": " "}
 
 
 def scrubbed(text: Column) -> Column:
     """Delete NUL and CR and turn each LF and TAB into a space, so that a row stays on one line."""
-    return F.translate(text, "\n\t\r\0", "  ")
+    for character, replacement in CONTROL_CHARACTERS.items():
+        text = F.replace(text, F.lit(character), F.lit(replacement))
+    return text
 
 
-def unless_null_text(text: Column) -> Column:
-    return F.when(~text.isin(*NULL_TEXTS), text)
+def unless_null_text(text: Column, null_texts: Sequence[str] = NULL_TEXTS) -> Column:
+    return F.when(~text.isin(*null_texts), text)
 
 
 def value_text(value: Column, stored: T.DataType, declared: str) -> Column:
@@ -42,6 +45,8 @@ def value_text(value: Column, stored: T.DataType, declared: str) -> Column:
             text = F.conv(F.hex(value), 16, 10)
         case T.FloatType() | T.DoubleType():
             text = plain_number(value, stored.typeName())
+        case T.DateType() if declared == "date":
+            text = value.cast("string")
         case T.DateType() | T.TimestampNTZType() | T.TimestampType():
             text = F.substring(value.cast("timestamp_ntz").cast("string"), 1, TEMPORAL_WIDTHS["datetime"])
         case T.NumericType():
@@ -52,9 +57,9 @@ def value_text(value: Column, stored: T.DataType, declared: str) -> Column:
     return F.substring(text, 1, TEMPORAL_WIDTHS[declared]) if declared in TEMPORAL_WIDTHS else text
 
 
-def literal(text: Column, declared: str) -> Column:
+def literal(text: Column, declared: str, null_texts: Sequence[str] = NULL_TEXTS) -> Column:
     """The target's SQL literal for a value's text form."""
-    value = unless_null_text(text)
+    value = unless_null_text(text, null_texts)
     if declared not in NUMERIC_TYPES:
         value = F.concat(F.lit("'"), F.replace(value, F.lit("'"), F.lit("''")), F.lit("'"))
     if declared in DATE_CONVERSIONS:
@@ -79,14 +84,11 @@ def dump_line(layout: TableLayout) -> Column:
     return F.concat_ws("\t", *(F.coalesce(named(name), F.lit(NULL_MARKER)) for name in layout.columns))
 
 
-def insert_prefix(layout: TableLayout) -> str:
-    return f"  INTO {layout.name} ({','.join(layout.columns)}) VALUES ("
-
-
 def insert_line(layout: TableLayout) -> Column:
     """A row of ``render_text`` as its line of an ``INSERT ALL`` statement."""
-    literals = (literal(named(name), declared) for name, declared in layout.columns.items())
-    return F.concat(F.lit(insert_prefix(layout)), F.concat_ws(",", *literals), F.lit(")"))
+    literals = (literal(named(name), declared, layout.null_texts) for name, declared in layout.columns.items())
+    opening = f"  INTO {layout.name} ({','.join(layout.columns)}) VALUES ("
+    return F.concat(F.lit(opening), F.concat_ws(",", *literals), F.lit(")"))
 
 
 def insert_lines(rows: DataFrame, layout: TableLayout) -> DataFrame:

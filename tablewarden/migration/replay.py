@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tablewarden.functions.columns import named
 from tablewarden.migration.render import DATE_CONVERSIONS
 from tablewarden.migration.script import BATCH_CLOSING, BATCH_OPENING, COMMIT, PREAMBLE
+from tablewarden.operators.cleanse import map_text
 
 _FIXED_LINES = "\n".join((PREAMBLE, BATCH_OPENING, BATCH_CLOSING, COMMIT)).split("\n")
 
@@ -25,27 +27,26 @@ def replay_script(spark: SparkSession, path: str, table: str, schema: StructType
     """
     line = F.col("value")
     is_other_table = line.startswith("  INTO ") & ~line.startswith(f"  INTO {table} (")
-    inserts = spark.read.text(path, lineSep="\n").where(~(line.isin(_FIXED_LINES) | line.startswith("-- ") | is_other_table))
-
-    shape = rf"(?s)\A  INTO {re.escape(table)} \((.*?)\) VALUES \((.*)\)\z"
-    parts = inserts.select(
-        line,
-        F.split(F.regexp_extract(line, shape, 1), ",").alias("names"),
-        F.regexp_extract(line, shape, 2).alias("body"),
-    ).withColumn("literals", F.regexp_extract_all("body", F.lit(_LITERAL), 0))
+    inserts = spark.read.text(path, lineSep="\n").where(
+        ~(line.isin(_FIXED_LINES) | line.startswith("-- ") | is_other_table)
+    )
 
+    halves = F.split(line, r"\) VALUES \(", 2)
+    names = F.split(F.regexp_extract(F.get("halves", 0), rf"\A  INTO {re.escape(table)} \((.*)\z", 1), ",")
+    parts = (
+        inserts.withColumn("halves", halves)
+        .select(line, names.alias("names"), F.get("halves", 1).alias("body"))
+        .withColumn("literals", F.regexp_extract_all("body", F.lit(_LITERAL), 0))
+    )
     is_sound = (
         (F.sort_array("names") == F.lit(sorted(schema.names)))
         & (F.size("literals") == len(schema))
-        & (F.array_join("literals", ",") == F.col("body"))
-    )
-    row = F.when(is_sound, F.map_from_arrays("names", "literals")).otherwise(_fail("columns and values differ", line))
-    return (
-        parts.select(row.alias("row"))
-        .select(*(F.col("row")[field.name].alias(f"literal_{index}") for index, field in enumerate(schema)))
-        .select(*(_text(F.col(f"literal_{index}")).alias(f"text_{index}") for index in range(len(schema))))
-        .select(*(_typed(F.col(f"text_{index}"), field).alias(field.name) for index, field in enumerate(schema)))
+        & (F.concat(F.array_join("literals", ","), F.lit(")")) == F.col("body"))
     )
+    row = F.struct(*(F.get("literals", F.array_position("names", name).cast("int") - 1).alias(name) for name in schema.names))
+    # As a generator, the check runs even for a reader that only counts the rows.
+    literals = parts.select(F.inline(F.when(is_sound, F.array(row)).otherwise(_fail("columns and values differ", line))))
+    return map_text(literals, _text).select(*(_typed(named(field.name), field).alias(field.name) for field in schema))
 
 
 def _text(literal: Column) -> Column:

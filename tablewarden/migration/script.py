@@ -63,7 +63,13 @@ class LoadScript:
             contents.append((number, kind, table, sizes[number], next_block))
             next_block += ceil(sizes[number] / batch_size)
         schema = "section int, kind string, table_name string, section_rows bigint, first_block bigint"
-        self._lines = numbered.join(F.broadcast(small_table(spark, contents, schema)), "section")
+        self._contents = small_table(spark, contents, schema)
+        self._lines = numbered.join(F.broadcast(self._contents), "section")
+
+    def table_sizes(self) -> DataFrame:
+        """How many rows the script inserts into each table."""
+        tables = self._contents.where(F.col("kind") == "batch")
+        return tables.select("table_name", F.col("section_rows").alias("row_count"))
 
     def blocks(self) -> DataFrame:
         """One row per preamble, banner, batch and commit, numbered in script order."""
@@ -78,7 +84,8 @@ class LoadScript:
         """Publish the script as a folder of UTF-8 files to be run in name order, or publish nothing."""
         lines = self._framed_lines()
         if lines.rdd.getNumPartitions() > _MAX_FILES:
-            lines = lines.repartitionByRange(_MAX_FILES, "section", "position").sortWithinPartitions("section", "position")
+            order = ["section", "position"]
+            lines = lines.repartitionByRange(_MAX_FILES, *order).sortWithinPartitions(*order)
         publish_text(lines.select("line"), path)
 
     def _framed_lines(self) -> DataFrame:

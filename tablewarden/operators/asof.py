@@ -1,82 +1,90 @@
 """As-of join: what each probe row could see of its key's events at its own time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewarden.functions.clock import HOUR, period_number, period_start
+from tablewarden.operators.combine import union_all
 from tablewarden.operators.ranking import top_n
 from tablewarden.operators.running import Running, with_running
 from tablewarden.plans.checkpoints import materialize
-from tablewarden.plans.sizing import has_hot_group
+from tablewarden.plans.sizing import split_hot
 
 _PERIOD = timedelta(minutes=10)
 
 
 class AsOf:
-    """Looks up, for rows of ``probes``, the greatest values among the events at or before their time.
+    """Looks up, for rows of ``probes``, the greatest values among their key's events at or before their time.
 
-    Values need not rise with time. Probes and events are never paired: the events are first reduced to
-    the few that can matter between one probe and the next, and one ordered scan does the rest.
+    Values need not rise with time. Probes and events are never paired; they are sorted into one timeline
+    per key and scanned once. A hot key's events are first thinned out, in parallel, to the few that can
+    matter to any probe.
     """
 
     def __init__(self, probes: DataFrame, keys: Sequence[str], probe_time: str, event_time: str):
         self.probes = probes
         self.keys = list(keys)
-        self.probe_time = probe_time
+        self.time = probe_time
         self.event_time = event_time
-        self._has_hot_key = has_hot_group(probes, keys)
+        self._has_hot_probes = split_hot(probes, keys)[1] is not None
 
     def greatest(self, events: DataFrame, **values: Column) -> DataFrame:
         """The probes, each with the greatest non-null value so far of every expression in ``values``."""
-        reduced = (
-            self._by_visibility(events, values)
-            .groupBy(*self.keys, self.probe_time)
-            .agg(*(F.max(name).alias(name) for name in values))
-        )
-        scanned = self._scan(self._timeline(reduced), {name: F.col(name) for name in values})
-        return scanned.where("_is_probe").select(*self.probes.columns, *values)
+
+        def thin_out(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*self.keys, self.time).agg(*(F.max(name).alias(name) for name in values))
+
+        timeline = self._timeline(self.probes, events, values, thin_out)
+        return self._scan(timeline, {name: name for name in values}).where("_is_probe").drop("_is_probe")
 
     def greatest_n(self, events: DataFrame, value: Column, n: int, name: str) -> DataFrame:
-        """The probes, each with an array of the ``n`` greatest distinct values so far, greatest first."""
-        distinct = self._by_visibility(events, {"_value": value}).distinct()
-        reduced = top_n(distinct, [*self.keys, self.probe_time], [F.desc("_value")], n, "_rank")
-        timeline = self._timeline(reduced.drop("_rank"))
+        """Each probe's keys and time, with an array of the ``n`` greatest distinct values so far, greatest first."""
+
+        def thin_out(rows: DataFrame) -> DataFrame:
+            return top_n(rows.distinct(), [*self.keys, self.time], [F.desc("_value")], n, "_rank").drop("_rank")
+
+        timeline = self._timeline(self.probes.select(*self.keys, self.time), events, {"_value": value}, thin_out)
         places = [f"_place_{place}" for place in range(n)]
         for place in places:
             # Of a new value and the holder of a place, the smaller goes on to compete for the next place.
             holder, challenger = F.col(place), F.col("_value")
-            loser = F.when(challenger < holder, challenger).when(holder < challenger, holder)
-            timeline = self._scan(timeline, {place: challenger}).withColumn("_value", loser)
-        return timeline.where("_is_probe").select(*self.probes.columns, F.array_compact(F.array(*places)).alias(name))
-
-    def _by_visibility(self, events: DataFrame, values: dict[str, Column]) -> DataFrame:
-        """Stamp each event with the first probe time in its period that sees it, or else the period's end."""
-        happened = F.col(self.event_time)
-        probe_times = self.probes.groupBy(
-            *self.keys, period_start(F.col(self.probe_time), _PERIOD).alias("_period")
-        ).agg(F.collect_set(self.probe_time).alias("_probe_times"))
-        next_probe = F.array_min(F.filter("_probe_times", lambda time: time >= happened))
+            loser = F.when(challenger != holder, F.least(challenger, holder))
+            timeline = self._scan(timeline, {place: "_value"}).withColumn("_value", loser)
+        return timeline.where("_is_probe").select(*self.keys, self.time, F.array_compact(F.array(*places)).alias(name))
+
+    def _timeline(
+        self,
+        probes: DataFrame,
+        events: DataFrame,
+        values: Mapping[str, Column],
+        thin_out: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        named_values = (value.alias(name) for name, value in values.items())
+        rows, hot = split_hot(events.select(*self.keys, F.col(self.event_time).alias(self.time), *named_values), self.keys)
+        if hot is not None:
+            rows = rows.unionByName(thin_out(self._delayed(hot)))
+        return union_all([probes.withColumn("_is_probe", F.lit(True)), rows.withColumn("_is_probe", F.lit(False))])
+
+    def _delayed(self, events: DataFrame) -> DataFrame:
+        """Move each event to its key's next probe, or to the end of its period. No probe can tell the difference."""
+        period = period_start(F.col(self.time), _PERIOD)
+        probe_times = self.probes.groupBy(*self.keys, period.alias("_period")).agg(F.collect_set(self.time).alias("_times"))
+        next_probe = F.array_min(F.filter("_times", lambda time: time >= F.col(self.time)))
         return (
-            events.select(*self.keys, happened, *(value.alias(name) for name, value in values.items()))
-            .withColumn("_period", period_start(happened, _PERIOD))
+            events.withColumn("_period", period)
             .join(probe_times, [*self.keys, "_period"], "left")
-            .withColumn(self.probe_time, F.coalesce(next_probe, F.col("_period") + F.lit(_PERIOD)))
-            .select(*self.keys, self.probe_time, *values)
-        )
-
-    def _timeline(self, events: DataFrame) -> DataFrame:
-        return self.probes.withColumn("_is_probe", F.lit(True)).unionByName(
-            events.withColumn("_is_probe", F.lit(False)), allowMissingColumns=True
+            .withColumn(self.time, F.coalesce(next_probe, F.col("_period") + F.lit(_PERIOD)))
+            .drop("_period", "_times")
         )
 
-    def _scan(self, timeline: DataFrame, values: dict[str, Column]) -> DataFrame:
-        order = [self.probe_time, "_is_probe"]
-        maxima = {name: Running(F.max, value, inclusive=False) for name, value in values.items()}
-        if self._has_hot_key:
-            hour = period_number(F.col(self.probe_time), HOUR)
-            return with_running(materialize(timeline), self.keys, order, maxima, hour)
+    def _scan(self, timeline: DataFrame, sources: Mapping[str, str]) -> DataFrame:
+        """Add the running maximum of each source column over the key's earlier rows."""
+        order = [self.time, "_is_probe"]
+        maxima = {name: Running(F.max, F.col(source), inclusive=False) for name, source in sources.items()}
+        if self._has_hot_probes:
+            return with_running(materialize(timeline), self.keys, order, maxima, period_number(F.col(self.time), HOUR))
         window = Window.partitionBy(*self.keys).orderBy(*order)
         return timeline.withColumns({name: maximum.over(window) for name, maximum in maxima.items()})

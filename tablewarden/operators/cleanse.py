@@ -33,4 +33,4 @@ def zero_dates_to_null(rows: DataFrame) -> DataFrame:
 
 def cleanse(rows: DataFrame) -> DataFrame:
     """Trim text, then turn null words and zero dates into null. Cleansing twice equals cleansing once."""
-    return map_text(rows, text.cleansed)
+    return zero_dates_to_null(null_words_to_null(trim_strings(rows)))

@@ -16,8 +16,18 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stack, table: stack.unionByName(table, allowMissingColumns=True), tables)
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join many rows to the one row that an aggregation computed for their key.
+
+    Joined directly, the aggregation would lend the join its partitioning and a hot key would stay in one
+    task. Behind a shuffle of its own, adaptive execution sees its true size, and either broadcasts it or
+    splits the hot key.
+    """
+    return rows.join(lookup.hint("rebalance"), list(keys), how)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on equally named ``keys`` in which null matches null."""
+    """A join on equally named ``keys`` in which null matches null. The result has the left side's keys."""
     renamed = {key: f"_right_key_{index}" for index, key in enumerate(keys)}
     matches = [named(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tablewarden.operators import small_graphs
-from tablewarden.operators.combine import union_all
+from tablewarden.operators.combine import join_lookup, union_all
 from tablewarden.operators.forest import climb
 from tablewarden.plans.checkpoints import materialize, materialize_and_measure
-from tablewarden.plans.sizing import max_group_rows
+from tablewarden.plans.sizing import GRAPH_EDGES, split_hot
 
 # The searches travel with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(small_graphs)
@@ -46,12 +46,9 @@ def _solve(
     search: Callable[[small_graphs.Edges], Iterator[tuple]],
     by_joins: Callable[[DataFrame, Sequence[str]], DataFrame],
 ) -> DataFrame:
-    edges = edges.select(*keys, "source", "target")
-    large = edges.groupBy(*keys).count().where(F.col("count") > max_group_rows(edges.sparkSession))
-    if large.isEmpty():
-        return _search_in_tasks(edges, keys, fields, search)
-    searched = _search_in_tasks(edges.join(large, list(keys), "anti"), keys, fields, search)
-    return searched.unionByName(by_joins(materialize(edges.join(large, list(keys), "semi").distinct()), keys))
+    small, large = split_hot(edges.select(*keys, "source", "target"), keys, GRAPH_EDGES)
+    searched = _search_in_tasks(small, keys, fields, search)
+    return searched if large is None else searched.unionByName(by_joins(materialize(large.distinct()), keys))
 
 
 def _search_in_tasks(
@@ -149,7 +146,7 @@ def _cycle_members_by_joins(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
         edges = inner.where(~is_found).select(*keys, "source", "target")
     nodes = union_all(members).distinct()
     sizes = nodes.groupBy(*keys, "component").agg(F.count("*").alias("size"))
-    return nodes.join(sizes, [*keys, "component"])
+    return join_lookup(nodes, sizes, [*keys, "component"])
 
 
 def _least_ahead_and_behind(edges: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from tablewarden.functions.columns import named, row_hash
 from tablewarden.operators.combine import join_null_safe
 from tablewarden.operators.running import Running, with_running
 from tablewarden.plans.checkpoints import materialize
-from tablewarden.plans.sizing import has_hot_group
+from tablewarden.plans.sizing import split_hot
 from tablewarden.sources.tables import small_table
 
 _LONG_LIST = 100
@@ -51,13 +51,14 @@ def with_rank(
     A hot group is reduced to its distinct sort values, whose running count gives the ranks.
     """
     order = [F.desc(column) if descending else F.asc(column) for column in by]
-    if not has_hot_group(rows, keys):
-        return rows.withColumn(name, F.rank().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
-
-    ties = materialize(rows.groupBy(*keys, *by).agg(F.count("*").alias("_ties")))
+    small, hot = split_hot(rows, keys)
+    ranked = small.withColumn(name, F.rank().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
+    if hot is None:
+        return ranked
+    ties = materialize(hot.groupBy(*keys, *by).agg(F.count("*").alias("_ties")))
     counted = with_running(ties, keys, order, {"_so_far": Running(F.sum, F.col("_ties"))})
     ranks = counted.select(*keys, *by, (F.col("_so_far") - F.col("_ties") + 1).alias(name))
-    return join_null_safe(rows, ranks, [*keys, *by])
+    return ranked.unionByName(join_null_safe(hot, ranks, [*keys, *by]))
 
 
 def number_rows(rows: DataFrame, section: str | None = None) -> tuple[DataFrame, Counter[Any]]:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewarden.plans.checkpoints import materialize
-from tablewarden.plans.sizing import has_hot_group
+from tablewarden.plans.sizing import split_hot
 
 
 class Running(NamedTuple):
@@ -37,16 +37,18 @@ def with_running(
     """Add running aggregates within ``keys`` along ``order``, which must have no ties.
 
     ``segment`` is an expression that never falls along the order and bounds the rows of one key, such as
-    the day of a time series. Without it the groups are measured, and cut at sampled bounds if one is hot.
+    the day of a time series. Without it the groups are measured, and the hot ones cut at sampled bounds.
     """
     if segment is not None:
         return _scan_segments(rows.withColumn("_segment", segment), keys, order, columns)
-    if has_hot_group(rows, keys):
-        # Sampled bounds differ from run to run, so the cut is stored before it is read twice.
-        ranges = rows.repartitionByRange(*keys, *order).withColumn("_segment", F.spark_partition_id())
-        return _scan_segments(materialize(ranges), keys, order, columns)
+    small, hot = split_hot(rows, keys)
     window = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumns({name: running.over(window) for name, running in columns.items()})
+    scanned = small.withColumns({name: running.over(window) for name, running in columns.items()})
+    if hot is None:
+        return scanned
+    # Sampled bounds differ from run to run, so the cut is stored before it is read twice.
+    ranges = materialize(hot.repartitionByRange(*keys, *order).withColumn("_segment", F.spark_partition_id()))
+    return scanned.unionByName(_scan_segments(ranges, keys, order, columns))
 
 
 def with_previous(

@@ -1,33 +1,57 @@
 """Size checks that choose between the cheap plan and the one that holds at any size."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.plans.checkpoints import materialize_and_measure
+from tablewarden.operators.combine import join_null_safe
 
-MAX_GROUP_ROWS_SETTING = "spark.tablewarden.maxGroupRows"
-MAX_BROADCAST_BYTES_SETTING = "spark.tablewarden.maxBroadcastBytes"
 
+class Limit(NamedTuple):
+    """A size limit that the session setting ``name`` can change."""
 
-def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one key that a single task is given; larger groups are split."""
-    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, "250000"))
+    name: str
+    default: int
 
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.name, str(self.default)))
 
-def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether any key has too many rows for one task. Costs one aggregation over the key columns."""
+
+# The most rows of one key that a single task sorts, and the most edges of one graph that it searches.
+GROUP_ROWS = Limit("spark.tablewarden.maxGroupRows", 100_000)
+GRAPH_EDGES = Limit("spark.tablewarden.maxGraphEdges", 500_000)
+# The most rows of a narrow table that are sent to every executor.
+BROADCAST_ROWS = Limit("spark.tablewarden.maxBroadcastRows", 200_000)
+
+
+def split_hot(rows: DataFrame, keys: Sequence[str], limit: Limit = GROUP_ROWS) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit in one task, and those of all other groups if there are any.
+
+    Measuring costs one pre-aggregated pass over the key columns.
+    """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    return (sizes.agg(F.max("_size")).first()[0] or 0) > max_group_rows(rows.sparkSession)
+    hot_keys, count = _measured(sizes.where(F.col("_size") > limit.of(rows.sparkSession)))
+    if count == 0:
+        return rows, None
+    if not keys:
+        return rows.limit(0), rows
+    return join_null_safe(rows, hot_keys, keys, "anti"), join_null_safe(rows, hot_keys, keys, "semi")
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Materialize a join side and broadcast it only if it measures small; otherwise the join shuffles.
+    """A narrow join side, marked for broadcast only if it measures small; otherwise the join shuffles.
 
     Adaptive execution learns a side's size only after it has begun to shuffle the other side too.
     Measuring first spares a large table that shuffle.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(32 * 2**20)))
-    stored, size = materialize_and_measure(rows, F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    return F.broadcast(stored) if (size or 0) <= limit else stored
+    return _measured(rows)[0]
+
+
+def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``rows`` ready to be joined, and their number, counted no further than one past the broadcast limit."""
+    spark = rows.sparkSession
+    limit = BROADCAST_ROWS.of(spark)
+    fetched = rows.limit(limit + 1).toArrow()
+    return F.broadcast(spark.createDataFrame(fetched, rows.schema)) if len(fetched) <= limit else rows, len(fetched)

@@ -91,9 +91,9 @@ class Stage:
     def write_text(self, name: str, text: str) -> None:
         self.folder.write_text(f"{self._root}/{name}", text)
 
-    def publish(self, name: str, target: str) -> None:
-        """Move a staged dataset to ``target``. An earlier one is kept under ``_superseded`` for rollback."""
-        kept = f"{SUPERSEDED}/{self._id}/{target}" if self.folder.exists(target) else None
+    def publish(self, name: str, target: str, replace: bool = True) -> None:
+        """Move a staged dataset to ``target``. One that it replaces is kept under ``_superseded`` for rollback."""
+        kept = f"{SUPERSEDED}/{self._id}/{target}" if replace and self.folder.exists(target) else None
         if kept:
             self.folder.move(target, kept)
         try:

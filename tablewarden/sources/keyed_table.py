@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablewarden.sources.files import Folder, Stage
+from tablewarden.sources.schemas import as_struct
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
@@ -29,7 +30,7 @@ class KeyedTable:
         fold_after: int = 30,
     ):
         self.folder = Folder(spark, path)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+        self.schema = as_struct(schema).toNullable()
         self.merge = merge
         self.fold_after = fold_after
         self._own_commits: dict[str, Stage] = {}
@@ -66,7 +67,7 @@ class KeyedTable:
         name = f"{commit or next_commit:012d}.{kind}"
         with Stage(self.folder) as stage:
             rows.to(self.schema).write.parquet(stage / "rows")
-            stage.publish("rows", name)
+            stage.publish("rows", name, replace=False)
         self._own_commits[name] = stage
 
     def _live(self) -> list[str]:

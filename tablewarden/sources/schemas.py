@@ -1,5 +1,7 @@
 """The tables that a collector lands for a fleet of database servers. All times are UTC."""
 
+from pyspark.sql.types import StructType
+
 FLEET_SCHEMAS = {
     # Weekly snapshots of each server's tables, sizes in bytes.
     "table_catalog": """
@@ -39,3 +41,7 @@ FLEET_SCHEMAS = {
         collected_at timestamp_ntz
     """,
 }
+
+
+def as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

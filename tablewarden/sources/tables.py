@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablewarden.sources.schemas import FLEET_SCHEMAS
+from tablewarden.sources.schemas import FLEET_SCHEMAS, as_struct
 
 # Anything that gives a table by its name: a Parquet folder, a database, or ``spark.table``.
 TableSource = Callable[[str], DataFrame]
@@ -52,6 +52,6 @@ def stream_table(
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """A table of settings or run records, handed to the JVM directly so that no Python worker starts."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = as_struct(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

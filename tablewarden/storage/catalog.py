@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.columns import any_of
 from tablewarden.functions.numbers import rounded_ratio
+from tablewarden.plans.sizing import broadcast_if_small
 
 TABLE = ["instance", "table_schema", "table_name"]
 SNAPSHOT = ["instance", "snapshot_ts"]
@@ -51,7 +52,7 @@ def base_tables(catalog: DataFrame) -> DataFrame:
 def latest_snapshot(catalog: DataFrame) -> DataFrame:
     """The rows of each server's most recent snapshot."""
     latest = catalog.groupBy("instance").agg(F.max("snapshot_ts").alias("snapshot_ts"))
-    return catalog.join(latest, SNAPSHOT, "semi")
+    return catalog.join(broadcast_if_small(latest), SNAPSHOT, "semi")
 
 
 def total_bytes() -> Column:
@@ -78,8 +79,8 @@ def tier() -> Column:
     return F.coalesce(*(F.when(candidate.is_met(), candidate.name) for candidate in TIERS), F.lit(KEEP))
 
 
-def is_log_like() -> Column:
-    name = F.col("table_name")
+def is_log_like(ignore_case: bool = False) -> Column:
+    name = F.lower("table_name") if ignore_case else F.col("table_name")
     return any_of(map(name.contains, LOG_LIKE_WORDS)) | name.endswith(LOG_LIKE_SUFFIX)
 
 

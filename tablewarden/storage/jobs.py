@@ -23,9 +23,9 @@ def optimize_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rebuild_statements(_catalog(spark, data_dir))
 
 
-def log_like_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_like_tables(spark: SparkSession, data_dir: str, ignore_case: bool = False) -> DataFrame:
     """Report log, session and history tables apart, since they hold free space by their nature."""
-    return reports.log_like(_catalog(spark, data_dir))
+    return reports.log_like(_catalog(spark, data_dir), ignore_case)
 
 
 def fragmentation_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.numbers import WHOLE
+from tablewarden.operators.combine import join_lookup
 from tablewarden.operators.ranking import greatest_per_key
 from tablewarden.operators.running import Running, with_running
 from tablewarden.plans.checkpoints import materialize
@@ -40,7 +41,7 @@ def reclaim_order(catalog: DataFrame) -> DataFrame:
     }
     steps = with_running(tables, ["instance"], [F.desc("free"), "total", "table_schema", "table_name"], so_far)
     reclaimable = tables.groupBy("instance").agg(F.sum("free").cast("double").alias("reclaimable"))
-    return steps.join(reclaimable, "instance").select(
+    return join_lookup(steps, reclaimable, ["instance"]).select(
         *TABLE, "tier", *so_far, (F.col("freed_bytes").cast("double") / F.col("reclaimable")).alias("freed_share")
     )
 
@@ -59,7 +60,7 @@ def quiet_hours(catalog: DataFrame, events: DataFrame) -> DataFrame:
     hours = (
         worth_rebuilding(latest_snapshot(catalog))
         .select(*TABLE, F.explode(F.sequence(F.lit(0), F.lit(23))).alias("quiet_hour"))
-        .join(servers, ["instance", "quiet_hour"], "left")
+        .transform(join_lookup, servers, ["instance", "quiet_hour"], "left")
         .join(activity, [*TABLE, "quiet_hour"], "left")
         .fillna(0, quietness)
         .select(*TABLE, "quiet_hour", "table_events", "server_events")

@@ -32,9 +32,9 @@ def rebuild_statements(catalog: DataFrame) -> DataFrame:
     return _ranked(worth_rebuilding(catalog), ["free_mb", "total_mb"], statement.alias("optimize_sql"))
 
 
-def log_like(catalog: DataFrame) -> DataFrame:
+def log_like(catalog: DataFrame, ignore_case: bool = False) -> DataFrame:
     """Size and free space of the log, session and history tables and views."""
-    return _ranked(catalog.where(is_log_like()), ["free_mb", "free_pct"])
+    return _ranked(catalog.where(is_log_like(ignore_case)), ["free_mb", "free_pct"])
 
 
 def tier_summary(catalog: DataFrame) -> DataFrame:

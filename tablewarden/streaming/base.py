@@ -23,6 +23,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._dropped_rows = 0
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -40,12 +41,14 @@ class StreamJob(ABC):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
-        """Process all that has arrived and return the result. Rows lost to a watermark are an error."""
+        """Process all that has arrived and return the result. Rows that came too late to count are an error."""
+        self._dropped_rows = 0
         query = self.start(*streams)
         query.awaitTermination()
-        operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
-        if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
-            raise RuntimeError(f"{dropped} rows were left out because their files arrived out of order")
+        for progress in query.recentProgress:
+            self._dropped_rows += sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+        if self._dropped_rows:
+            raise RuntimeError(f"{self._dropped_rows} rows were left out because their files arrived out of order")
         return self.result()
 
 
@@ -88,6 +91,7 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
         # State stays off the heap, and only its changes are copied to the checkpoint.
         f"{state_store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{state_store}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{state_store}.rocksdb.trackTotalNumberOfRows": "false",
         # No output here waits for a watermark, so a batch without input would have nothing to do.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),

@@ -11,6 +11,7 @@ from tablewarden.extract.strategies import IdIncrement
 from tablewarden.functions.columns import row_fingerprint
 from tablewarden.operators.cleanse import cleanse
 from tablewarden.sources.csv import read_csv
+from tablewarden.sources.files import Stage
 from tablewarden.sources.tables import small_table
 from tablewarden.streaming.base import StreamJob
 
@@ -20,14 +21,17 @@ class IncrementalExtract(StreamJob):
 
     The stream's checkpoint knows which files are new, so rows are held against the starting mark and not
     the rising one: unlike the daily extract, this also catches a low id that is committed late. A copy may
-    come at any time, so a 32-byte fingerprint of every exported row stays in the state.
+    come at any time, so a 16-byte fingerprint of every exported row stays in the state.
     """
 
-    def __init__(self, spark: SparkSession, path: str, table: str, schema: StructType | str, key: str, start_mark: int):
+    def __init__(
+        self, spark: SparkSession, path: str, table: str, schema: StructType | str, key: str, start_mark: int = 0
+    ):
         super().__init__(spark, path)
-        self.table, self.schema, self.start_mark = table, schema, start_mark
+        self.table, self.schema = table, schema
         self.strategy = IdIncrement(key)
-        self.control = ControlTable(spark, self.folder / "_control")
+        self.control = ControlTable.beside(self.folder)
+        self.start_mark = self._first_start_mark(start_mark)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         fresh = (
@@ -41,9 +45,20 @@ class IncrementalExtract(StreamJob):
     def result(self) -> DataFrame:
         return read_csv(self.spark, [self.folder / name for name in self.folder.names()], self.schema)
 
+    def _first_start_mark(self, mark: int) -> int:
+        """The mark given at the very first start, so that a restart selects the same rows."""
+        saved = "_start/mark.txt"
+        if self.folder.exists(saved):
+            return int(self.spark.read.text(self.folder / saved).first().value)
+        with Stage(self.folder) as stage:
+            stage.write_text("mark", str(mark))
+            stage.publish("mark", saved)
+        return mark
+
     def _publish(self, batch: DataFrame, number: int) -> None:
         """A replayed batch replaces its own dataset. The largest id is recorded only after the write."""
         name = f"{self.table}_{number:012d}.csv"
         last_id = publish_csv(batch, self.folder, name, last_id=F.max(self.strategy.key(batch)))["last_id"]
         if last_id is not None and last_id > lookup_mark(self.control.marks(), self.table):
-            self.control.upsert_marks(small_table(self.spark, [(self.table, last_id)], "table_name string, last_id bigint"))
+            mark = small_table(self.spark, [(self.table, last_id)], "table_name string, last_id bigint")
+            self.control.upsert_marks(mark)

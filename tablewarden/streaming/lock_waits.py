@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -85,26 +85,27 @@ class LockWaitAlarm(StreamJob):
 
     def result(self) -> DataFrame:
         """The recorded alerts, and those that the open scrapes give if nothing more arrives."""
-        return self.alerts.read().unionByName(self._unrecorded_changes(self._carried_over(self._scrapes())))
+        return self.alerts.read().unionByName(self._unrecorded_changes(self._carried_over(self._is_settled())))
 
     def _advance(self, batch: DataFrame, number: int) -> None:
         """Both writes carry the batch number, so a replay repeats only the one that had not happened."""
         if number >= self.state.next_commit():
-            self.state.replace(self._add_up(self._carried_over(self._scrapes()).unionByName(batch)), number)
-        self.alerts.upsert(self._unrecorded_changes(self._scrapes().where("is_settled")), number)
-
-    def _scrapes(self) -> DataFrame:
-        """The stored scrapes with ``is_settled``."""
-        scrapes = self.state.read()
-        progress = scrapes.agg(F.max("waits_collected"), F.max("status_collected")).first()
-        is_past = F.lit(False) if None in tuple(progress) else F.col("scrape_ts") < at(min(progress) - self.max_delay)
-        return scrapes.withColumn("is_settled", F.col("is_recorded") | is_past)
-
-    def _carried_over(self, scrapes: DataFrame) -> DataFrame:
-        """What is still needed once the settled scrapes have been recorded."""
-        last_settled = greatest_per_key(scrapes.where("is_settled"), ["instance"], ["scrape_ts"])
-        needed = scrapes.where(~F.col("is_settled")).unionByName(last_settled)
-        return needed.withColumn("is_recorded", F.col("is_settled")).drop("is_settled")
+            is_settled, out_of_order = self._is_settled(), Observation()
+            fresh = batch.observe(out_of_order, F.count_if(is_settled).alias("rows")).where(~is_settled)
+            self.state.replace(self._add_up(fresh.unionByName(self._carried_over(is_settled))), number)
+            self._dropped_rows += out_of_order.get["rows"]
+        self.alerts.upsert(self._unrecorded_changes(self.state.read().where(self._is_settled())), number)
+
+    def _is_settled(self) -> Column:
+        """Whether a scrape is settled, going by the stored state. The newest row of each stream is always in it."""
+        progress = tuple(self.state.read().agg(F.max("waits_collected"), F.max("status_collected")).first())
+        return F.lit(False) if None in progress else F.col("scrape_ts") < at(min(progress) - self.max_delay)
+
+    def _carried_over(self, is_settled: Column) -> DataFrame:
+        """What is still needed of the state once its settled scrapes have been recorded."""
+        scrapes = self.state.read().withColumn("is_recorded", is_settled)
+        last_settled = greatest_per_key(scrapes.where(is_settled), ["instance"], ["scrape_ts"])
+        return scrapes.where(~is_settled).unionByName(last_settled)
 
     def _unrecorded_changes(self, scrapes: DataFrame) -> DataFrame:
         return alarm_changes(scrapes, self.threshold).where(~F.col("is_recorded")).select(*self.alerts.schema.names)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.clock import at
+from tablewarden.operators.combine import join_lookup
 from tablewarden.plans.checkpoints import materialize
 from tablewarden.workload.events import EVENT, seconds, timed_statements
 
@@ -47,7 +48,7 @@ class LatencyModel:
         kinds = residuals.groupBy("event_name").agg(F.percentile_approx("residual", 0.5).alias("kind_effect"))
         pull = _clipped(F.col("residual") - F.col("kind_effect"), _MAX_PULL)
         digests = (
-            residuals.join(kinds, "event_name")
+            join_lookup(residuals, kinds, ["event_name"])
             .groupBy("digest_text")
             .agg((F.sum(pull * F.col("weight")) / (F.sum("weight") + _PRIOR_STATEMENTS)).alias("digest_effect"))
         )
@@ -58,8 +59,8 @@ class LatencyModel:
         effects = F.zeroifnull("kind_effect") + F.zeroifnull("digest_effect")
         log_sec = _work() * self.slope + F.lit(self.intercept) + effects
         return (
-            statements.join(self.kind_effects, "event_name", "left")
-            .join(self.digest_effects, "digest_text", "left")
+            join_lookup(statements, self.kind_effects, ["event_name"], "left")
+            .transform(join_lookup, self.digest_effects, ["digest_text"], "left")
             .select(*statements.columns, F.exp(_clipped(log_sec, _MAX_LOG_SEC)).alias("expected_sec"))
         )
 

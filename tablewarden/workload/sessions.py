@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.operators.asof import AsOf
+from tablewarden.operators.combine import join_lookup
 from tablewarden.operators.ranking import with_rank
 from tablewarden.plans.checkpoints import materialize
 from tablewarden.workload.events import (
@@ -48,15 +49,13 @@ def runbook(threads: DataFrame, events: DataFrame, metadata_locks: DataFrame, hi
     4. Its recent statements, latest first.
     5. The usual load of its current statement's pattern on that server.
     """
-    waiting = at_capture(threads.select(*SESSION, "processlist_user")).greatest(
-        events.where(is_event(*CONTENTION_WAITS)), wait=F.struct("event_id", "event_name")
-    )
-    sessions = (
-        at_capture(waiting)
-        .greatest_n(events.where(is_event(STATEMENT)), F.struct("event_id", "digest_text"), history_depth, "recent")
-        .withColumn("statement", F.get("recent", 0))
-        .withColumn("digest_text", F.col("statement.digest_text"))
-    )
+    captured = at_capture(threads.select(*SESSION, "processlist_user"))
+    sessions = captured.greatest(
+        events.where(is_event(STATEMENT, *CONTENTION_WAITS)),
+        statement=F.when(is_event(STATEMENT), F.struct("event_id", "digest_text")),
+        wait=F.when(is_event(*CONTENTION_WAITS), F.struct("event_id", "event_name")),
+    ).withColumn("digest_text", F.col("statement.digest_text"))
+    history = captured.greatest_n(events.where(is_event(STATEMENT)), F.col("event_id"), history_depth, "recent_statement_ids")
     locks = metadata_locks.groupBy(*CAPTURE, F.col("owner_thread_id").alias("thread_id")).agg(
         F.count_if(F.col("lock_status") == "GRANTED").alias("granted_locks"),
         F.count_if(F.col("lock_status") == "PENDING").alias("pending_locks"),
@@ -68,7 +67,8 @@ def runbook(threads: DataFrame, events: DataFrame, metadata_locks: DataFrame, hi
     )
     return (
         sessions.join(locks, SESSION, "left")
-        .join(usual_load, ["instance", "digest_text"], "left")
+        .join(history, SESSION)
+        .transform(join_lookup, usual_load, ["instance", "digest_text"], "left")
         .fillna(0, ["granted_locks", "pending_locks"])
         .select(
             *SESSION,
@@ -78,7 +78,7 @@ def runbook(threads: DataFrame, events: DataFrame, metadata_locks: DataFrame, hi
             F.col("wait.event_name").alias("wait_name"),
             "granted_locks",
             "pending_locks",
-            F.col("recent.event_id").alias("recent_statement_ids"),
+            "recent_statement_ids",
             "digest_count",
             "digest_timer_wait",
         )

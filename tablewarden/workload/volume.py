@@ -73,15 +73,15 @@ def hourly_peaks(events: DataFrame) -> DataFrame:
     the concurrency, so no two statements are ever compared.
     """
     duration = F.lit(MICROSECOND) * F.greatest(div(F.col("picos"), PICOS_PER_MICROSECOND), F.lit(1))
-    started = F.col("started_at")
+    ends = F.stack(F.lit(2), "started_at", F.lit(True), F.col("started_at") + duration, F.lit(False))
     steps = (
         timed_statements(_top_level(events), "started_at")
-        .select("instance", F.stack(F.lit(2), started, F.lit(1), started + duration, F.lit(-1)).alias("moment", "step"))
+        .select("instance", ends.alias("moment", "is_start"))
         .groupBy("instance", "moment")
-        .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("starts"))
+        .agg(F.count_if("is_start").alias("starts"), F.count_if(~F.col("is_start")).alias("ends"))
     )
     moment = F.col("moment")
-    concurrency = {"running": Running(F.sum, F.col("step"))}
+    concurrency = {"running": Running(F.sum, F.col("starts") - F.col("ends"))}
     return (
         with_running(steps, ["instance"], [moment], concurrency, segment=period_number(moment, 10 * MINUTE))
         .where(F.col("starts") > 0)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.plans.sizing import MAX_BROADCAST_BYTES_SETTING, MAX_GROUP_ROWS_SETTING
+from tablewarden.plans.sizing import BROADCAST_ROWS, GRAPH_EDGES, GROUP_ROWS
 from tablewarden.session import build_session
 from tablewarden.sources.files import Folder
 from tablewarden.sources.jdbc import Database
@@ -64,7 +64,7 @@ def output(spark, tmp_path) -> Folder:
 @pytest.fixture
 def every_group_hot(spark) -> Iterator[None]:
     """Make the size checks choose the plans meant for huge groups and join sides."""
-    limits = {MAX_GROUP_ROWS_SETTING: "2", MAX_BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    limits = {GROUP_ROWS.name: "3", GRAPH_EDGES.name: "3", BROADCAST_ROWS.name: "2"}
     with settings(spark, {**limits, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 

@@ -1,14 +1,16 @@
 """Helpers for comparing Spark results with DuckDB and with rows worked out by hand."""
 
 import csv
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
@@ -49,6 +51,18 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
         assert_same_rows(result, expected.fetchall())
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def failing(rows: DataFrame, condition: Column) -> DataFrame:
+    """The same rows, except that reading the last column of one that meets ``condition`` fails its task."""
+    last = rows.columns[-1]
+    return rows.withColumn(last, F.when(condition, F.raise_error("made-up failure")).otherwise(F.col(last)))
+
+
 def csv_records(dataset: str | Path) -> list[list[str]]:
     """The records of an export in file order, as another program's CSV reader sees them."""
     records = []

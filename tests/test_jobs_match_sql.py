@@ -1,12 +1,13 @@
-"""Every job that has SQL beside it gives the same rows as DuckDB does."""
+"""Every job that has SQL beside it gives the same rows as DuckDB does, without cross joins or row-wise Python."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 import tablewarden
 from tablewarden.jobs import all_jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 JOBS = all_jobs()
 SQL = {file.stem: file.read_text() for file in sorted(Path(tablewarden.__file__).parent.glob("*/sql/*.sql"))}
@@ -34,7 +35,9 @@ SIZE_CHECKED = (
 @pytest.mark.parametrize("name", SQL)
 def test_job_matches_its_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, data_dir), SQL[name], data_dir)
+    result = JOBS[name](spark, data_dir)
+    assert_matches_sql(result, SQL[name], data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("name", SIZE_CHECKED)
