@@ -11,7 +11,7 @@ from tablewarden.sources.keyed_table import KeyedTable
 
 
 def latest_version_table(
-    spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], version: Sequence[Column | str]
+    spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], version: Sequence[Column | str]
 ) -> KeyedTable:
     """A stored table that keeps, for each key, the whole row with the greatest ``version``, nulls lowest.
 

@@ -191,7 +191,7 @@ def source_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_split_points(spark: SparkSession, data_dir: str, ranges: int = 16) -> DataFrame:
     """Find the key values that cut each large table into nearly equal ranges, for a first load in portions."""
     source = parquet_source(spark, data_dir)
-    keys = {"contract_items": "id", "end_users": "user_seq", "integrated_sales": "user_seq", "sales_contracts": "id"}
+    keys = SALESDB.split_columns
     return per_table(keys, lambda table: profiling.split_points(source(table), keys[table], ranges))
 
 

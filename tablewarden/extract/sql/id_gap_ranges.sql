@@ -1,7 +1,8 @@
 -- Every unused integer up to the mark, grouped into runs.
-WITH unused AS (
-    SELECT unnest(generate_series(1, (SELECT coalesce(max(last_id), 0) FROM extract_control WHERE table_name = 'contract_items')))
-               AS id
+WITH mark AS (
+    SELECT coalesce(max(last_id), 0) AS last_id FROM extract_control WHERE table_name = 'contract_items'
+), unused AS (
+    SELECT unnest(generate_series(1, last_id)) AS id FROM mark
     EXCEPT
     SELECT id FROM contract_items
 )

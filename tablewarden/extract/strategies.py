@@ -7,10 +7,9 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tablewarden.functions.clock import DAY, at
-from tablewarden.functions.columns import is_text, named
+from tablewarden.functions.columns import is_text, named, type_of
 from tablewarden.functions.text import parse_key
 
 
@@ -98,7 +97,7 @@ class IdIncrement:
     def key(self, rows: DataFrame) -> Column:
         """The id as a whole number; null for a text key that is not numeric."""
         key = named(self.column)
-        return parse_key(key) if is_text(rows.schema[self.column].dataType) else key.cast("long")
+        return parse_key(key) if is_text(type_of(rows, self.column)) else key.cast("long")
 
     def select(self, rows: DataFrame, scope: Scope) -> DataFrame:
         return rows.where(self.key(rows) > scope.from_id)

@@ -14,6 +14,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def type_of(rows: DataFrame, name: str) -> DataType:
+    """A column's type. As in SQL, the case of its name does not matter."""
+    return {field.name.lower(): field.dataType for field in rows.schema}[name.lower()]
+
+
 def is_text(data_type: DataType) -> bool:
     return isinstance(data_type, StringType)
 

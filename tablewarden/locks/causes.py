@@ -12,16 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.locks.chains import deadlocks, root_blockers
-from tablewarden.locks.metadata import LOCKED_TABLE, blocking_holders, lock_threads
+from tablewarden.locks.metadata import LOCKED_TABLE, blocking_holders, lock_threads, thread_counts
 from tablewarden.metrics.lock_waits import episodes, high_scrapes
 from tablewarden.metrics.scrapes import HIGH_LOCK_WAITS, SCRAPE, gauge
-from tablewarden.operators.combine import join_lookback, union_all
+from tablewarden.operators.combine import join_lookback, join_lookup, join_null_safe, union_all
 from tablewarden.operators.ranking import top_n
 from tablewarden.plans.checkpoints import materialize
 from tablewarden.plans.parallel import run_each
-from tablewarden.workload.events import EVENT, LOCK_WAIT, STATEMENT, THREAD, is_event, picos, seconds, timed_statements
+from tablewarden.workload import events as log
+from tablewarden.workload.digests import DIGEST
+from tablewarden.workload.sessions import CAPTURE
 
-INCIDENT = ["instance", "first_ts"]
+INCIDENT = ["instance", "first_ts", "last_ts", "peak_count"]
 
 # How directly each kind of suspect points at something that can be ended or fixed.
 WEIGHTS = {
@@ -33,6 +35,8 @@ WEIGHTS = {
     "slow_statement_pattern": 0.6,
     "contended_table": 0.4,
 }
+# A pattern is suspect once it has worked this many times longer than usual, and at least this many seconds.
+_MIN_SLOWDOWN, _MIN_SECONDS = 2, 1.0
 
 
 @dataclass(frozen=True)
@@ -44,166 +48,150 @@ class Telemetry:
     events: DataFrame
 
 
+class Incidents:
+    """The high scrapes of a fleet, each labelled with its incident."""
+
+    def __init__(self, telemetry: Telemetry, threshold: int, lookback: timedelta):
+        high = materialize(high_scrapes(gauge(telemetry.lock_waits, telemetry.status), threshold))
+        labelled = join_null_safe(high, episodes(high), ["instance", "recovered_ts"])
+        self.scrapes = materialize(labelled.select(*INCIDENT, "scrape_ts"))
+        self.lookback = lookback
+
+    def during(self, rows: DataFrame, time: str) -> DataFrame:
+        """Each distinct row with every incident that has a scrape at most ``lookback`` after it."""
+        near = join_lookback(rows, self.scrapes, ["instance"], time, "scrape_ts", self.lookback)
+        return materialize(near.drop("scrape_ts").distinct())
+
+
 def rank_causes(
     telemetry: Telemetry, threshold: int = HIGH_LOCK_WAITS, lookback: timedelta = timedelta(minutes=10), top: int = 10
 ) -> DataFrame:
-    """The ``top`` suspects of every incident, each with its score and a sentence of evidence.
-
-    Captures and events count if they fall within ``lookback`` before one of the incident's scrapes.
-    """
-    high = materialize(high_scrapes(gauge(telemetry.lock_waits, telemetry.status), threshold))
-    incidents = episodes(high)
-    same_incident = (F.col("high.instance") == F.col("incident.instance")) & F.col("high.recovered_ts").eqNullSafe(
-        F.col("incident.recovered_ts")
-    )
-    scrapes = materialize(
-        high.alias("high").join(incidents.alias("incident"), same_incident).select("high.instance", "scrape_ts", "first_ts")
+    """The ``top`` suspects of every incident, each with its score and a sentence of evidence."""
+    incidents = Incidents(telemetry, threshold, lookback)
+    sources = {"row locks": _row_lock_suspects, "sessions": _session_suspects, "statements": _pattern_suspects}
+    found = run_each(
+        incidents.scrapes.sparkSession, sources, lambda name: materialize(sources[name](telemetry, incidents))
     )
 
-    def during(rows: DataFrame, time: str) -> DataFrame:
-        return join_lookback(rows, scrapes, ["instance"], time, "scrape_ts", lookback).drop("scrape_ts").distinct()
-
-    sources = {
-        "row locks": lambda: _row_lock_suspects(materialize(telemetry.lock_waits.join(scrapes, SCRAPE)), scrapes),
-        "metadata locks": lambda: _session_suspects(materialize(during(telemetry.metadata_locks, "snapshot_ts")), telemetry),
-        "statements": lambda: _pattern_suspects(materialize(during(_timed_events(telemetry.events), "started_at")), telemetry),
-    }
-    suspects = union_all(run_each(high.sparkSession, sources, lambda name: sources[name]()).values())
-
     weight = F.map_from_arrays(F.lit(list(WEIGHTS)), F.lit(list(WEIGHTS.values())))[F.col("cause_kind")]
-    scored = suspects.withColumn("score", F.round(weight * F.col("share"), 6))
+    scored = union_all(found.values()).withColumn("score", F.round(weight * F.col("share"), 6))
     ranked = top_n(scored, INCIDENT, [F.desc("score"), F.asc("cause_kind"), F.asc("suspect")], top, "cause_rank")
-    return ranked.join(incidents, INCIDENT).select(
-        *INCIDENT, "last_ts", "peak_count", "cause_rank", "cause_kind", "suspect", "score", "evidence"
-    )
+    return ranked.select(*INCIDENT, "cause_rank", "cause_kind", "suspect", "score", "evidence")
 
 
-def _row_lock_suspects(waits: DataFrame, scrapes: DataFrame) -> DataFrame:
+def _row_lock_suspects(telemetry: Telemetry, incidents: Incidents) -> DataFrame:
     """Heads of wait chains, deadlocks and tables, by their share of the waiting transactions."""
-    waiters = waits.groupBy(*INCIDENT).agg(F.count_distinct("scrape_ts", "requesting_trx_id").alias("whole"))
-    roots = (
-        root_blockers(waits)
-        .join(scrapes, SCRAPE)
-        .groupBy(*INCIDENT, F.format_string("transaction %d", "root_trx_id").alias("suspect"))
-        .agg(
-            F.lit("blocking_transaction").alias("cause_kind"),
-            F.sum("total_waiters").alias("part"),
-            _sentence("held up %d transactions, in chains up to %d deep", F.max("total_waiters"), F.max("max_depth")),
-        )
+    waits = materialize(telemetry.lock_waits.join(incidents.scrapes, SCRAPE))
+    waiters = F.count_distinct("scrape_ts", "requesting_trx_id")
+    roots = _sightings(
+        root_blockers(waits).join(incidents.scrapes, SCRAPE),
+        kind=F.lit("blocking_transaction"),
+        suspect=F.format_string("transaction %d", "root_trx_id"),
+        part=F.col("total_waiters"),
+        evidence=F.format_string("held up %d transactions, in chains up to %d deep", "total_waiters", "max_depth"),
     )
-    circles = (
-        deadlocks(waits)
-        .join(scrapes, SCRAPE)
-        .groupBy(*INCIDENT, F.format_string("transaction %d", "group_id").alias("suspect"))
-        .agg(
-            F.lit("deadlock").alias("cause_kind"),
-            F.count("*").alias("part"),
-            _sentence("one of %d transactions that waited for one another", F.max("group_size")),
-        )
+    circles = _sightings(
+        deadlocks(waits).where(F.col("trx_id") == F.col("group_id")).join(incidents.scrapes, SCRAPE),
+        kind=F.lit("deadlock"),
+        suspect=F.format_string("transaction %d", "group_id"),
+        part=F.col("group_size"),
+        evidence=F.format_string("one of %d transactions that waited for one another", "group_size"),
     )
-    tables = waits.groupBy(*INCIDENT, _table_name().alias("suspect")).agg(
-        F.lit("contended_table").alias("cause_kind"),
-        F.count_distinct("scrape_ts", "requesting_trx_id").alias("part"),
-        _sentence("%d row-lock waits were seen on it", F.count("*")),
+    tables = _sightings(
+        waits.groupBy(*INCIDENT, _table_name().alias("table")).agg(waiters.alias("waiters")),
+        kind=F.lit("contended_table"),
+        suspect=F.col("table"),
+        part=F.col("waiters"),
+        evidence=F.format_string("%d row-lock waits were seen on it", "waiters"),
     )
-    return _with_share(union_all([roots, circles, tables]), waiters)
+    return _suspects(union_all([roots, circles, tables]), waits.groupBy(*INCIDENT).agg(waiters.alias("whole")))
 
 
-def _session_suspects(locks: DataFrame, telemetry: Telemetry) -> DataFrame:
+def _session_suspects(telemetry: Telemetry, incidents: Incidents) -> DataFrame:
     """Sessions that hold a table or queue to change it, by their share of the sessions waiting for tables."""
-    queue = [*LOCKED_TABLE, "first_ts"]
-    captures = locks.select(*queue).distinct()
-    queues = (
-        lock_threads(locks, "PENDING").join(captures, LOCKED_TABLE).groupBy(*queue).agg(F.count("*").alias("waiters"))
-    )
-    holder_counts = lock_threads(locks, "GRANTED").groupBy(*LOCKED_TABLE).agg(F.count("*").alias("holders"))
-    thread = F.format_string("thread %d", "thread_id").alias("suspect")
+    captures = incidents.during(telemetry.metadata_locks.select(*CAPTURE), "snapshot_ts")
+    locks = telemetry.metadata_locks.join(captures, CAPTURE, "semi")
+    queues = materialize(thread_counts(locks, "PENDING", "waiters").join(captures, CAPTURE))
+    thread = F.format_string("thread %d", "thread_id")
 
-    # A holder that sleeps has left a transaction open, and will not let go by itself.
-    is_idle = F.bool_or(F.col("processlist_command").eqNullSafe("Sleep"))
     account, last_ran = (F.coalesce(name, F.lit("unknown")) for name in ("processlist_user", "holder_digest"))
-    held = F.format_string("account %s held %s while %d waited; it last ran: %s", account, _table_name(), "waiters", last_ran)
-    holders = (
+    holders = _sightings(
         blocking_holders(locks, telemetry.threads, telemetry.events)
-        .join(holder_counts, LOCKED_TABLE)
-        .join(captures, LOCKED_TABLE)
-        .groupBy(*INCIDENT, thread)
-        .agg(
-            F.when(is_idle, "idle_lock_holder").otherwise("active_lock_holder").alias("cause_kind"),
-            F.sum(F.col("waiters") / F.col("holders")).alias("part"),
-            _at_longest_queue(held),
-        )
+        .transform(join_lookup, thread_counts(locks, "GRANTED", "holders"), LOCKED_TABLE)
+        .join(captures, CAPTURE),
+        # A holder that sleeps has left a transaction open, and will not let go by itself.
+        kind=F.when(F.col("processlist_command") == "Sleep", "idle_lock_holder").otherwise("active_lock_holder"),
+        suspect=thread,
+        part=F.col("waiters") / F.col("holders"),
+        evidence=F.format_string(
+            "account %s held %s while %d waited; it last ran: %s", account, _table_name(), "waiters", last_ran
+        ),
     )
-
     # Every later request for a table queues behind a pending exclusive lock.
     behind = F.col("waiters") - 1
-    asked = F.format_string("asked for an exclusive lock on %s with %d more in the queue", _table_name(), behind)
-    schema_changes = (
-        lock_threads(locks.where(F.col("lock_type") == "EXCLUSIVE"), "PENDING")
-        .join(queues.where(behind > 0), LOCKED_TABLE)
-        .groupBy(*INCIDENT, thread)
-        .agg(F.lit("queued_schema_change").alias("cause_kind"), F.sum(behind).alias("part"), _at_longest_queue(asked))
+    exclusive = lock_threads(locks.where(F.col("lock_type") == "EXCLUSIVE"), "PENDING")
+    schema_changes = _sightings(
+        exclusive.join(queues.where(behind > 0), LOCKED_TABLE),
+        kind=F.lit("queued_schema_change"),
+        suspect=thread,
+        part=behind,
+        evidence=F.format_string("asked for an exclusive lock on %s with %d more in the queue", _table_name(), behind),
     )
-    return _with_share(union_all([holders, schema_changes]), queues.groupBy(*INCIDENT).agg(F.sum("waiters").alias("whole")))
+    waiting = queues.groupBy(*INCIDENT).agg(F.sum("waiters").alias("whole"))
+    return _suspects(union_all([holders, schema_changes]), waiting)
 
 
-def _pattern_suspects(events: DataFrame, telemetry: Telemetry) -> DataFrame:
+def _pattern_suspects(telemetry: Telemetry, incidents: Incidents) -> DataFrame:
     """Patterns that ran far longer than is usual on their server, by that excess's share of all statement time.
 
-    Time spent waiting for locks is left out first: it marks a victim, not a cause.
+    Time spent waiting for others is left out first: it marks a victim, not a cause.
     """
-    lock_waited = (
-        events.where(~F.col("is_statement"))
-        .groupBy(*THREAD, "first_ts", F.col("nesting_event_id").alias("event_id"))
+    is_timed = log.is_event(log.STATEMENT, log.LOCK_WAIT, *log.CONTENTION_WAITS) & log.picos().isNotNull()
+    timed = telemetry.events.where(is_timed).withColumn("sec", log.seconds(log.picos()))
+    events = incidents.during(
+        timed.select(*log.EVENT, "nesting_event_id", "event_name", "started_at", "digest_text", "sec"), "started_at"
+    )
+    statements = events.where(log.is_event(log.STATEMENT))
+    waited = (
+        events.where(log.is_event(log.WAIT))
+        .groupBy(*INCIDENT, "thread_id", F.col("nesting_event_id").alias("event_id"))
         .agg(F.sum("sec").alias("waited_sec"))
     )
-    statements = events.where("is_statement")
+    # The geometric mean, which the stalls of incidents hardly move.
     usual = (
-        timed_statements(telemetry.events, "digest_text")
-        .groupBy("instance", "digest_text")
-        .agg(F.exp(F.avg(F.log(seconds(F.greatest("picos", F.lit(1)))))).alias("usual_sec"))
+        log.timed_statements(telemetry.events, "digest_text")
+        .groupBy(*DIGEST)
+        .agg(log.seconds(F.expm1(F.avg(F.log1p("picos")))).alias("usual_sec"))
     )
-    expected = F.col("usual_sec") * F.col("runs")
-    patterns = (
-        statements.join(lock_waited, [*EVENT, "first_ts"], "left")
+    worked, expected = F.col("worked_sec"), F.col("usual_sec") * F.col("runs")
+    patterns = _sightings(
+        statements.join(waited, [*INCIDENT, "thread_id", "event_id"], "left")
         .groupBy(*INCIDENT, "digest_text")
-        .agg(F.count("*").alias("runs"), F.sum(F.col("sec") - F.zeroifnull("waited_sec")).alias("own_sec"))
-        .join(usual, ["instance", "digest_text"])
-        .where(F.col("own_sec") >= F.greatest(expected * 2, F.lit(1.0)))
-        .select(
-            *INCIDENT,
-            F.col("digest_text").alias("suspect"),
-            F.lit("slow_statement_pattern").alias("cause_kind"),
-            (F.col("own_sec") - expected).alias("part"),
-            _sentence("%d runs worked for %.3f s where %.3f s is usual", F.col("runs"), F.col("own_sec"), expected),
-        )
+        .agg(F.count("*").alias("runs"), F.sum(F.col("sec") - F.zeroifnull("waited_sec")).alias("worked_sec"))
+        .transform(join_lookup, usual, DIGEST)
+        .where((worked >= expected * _MIN_SLOWDOWN) & (worked >= _MIN_SECONDS)),
+        kind=F.lit("slow_statement_pattern"),
+        suspect=F.col("digest_text"),
+        part=worked - expected,
+        evidence=F.format_string("worked for %.3f s where %.3f s is usual (runs: %d)", worked, expected, "runs"),
     )
-    return _with_share(patterns, statements.groupBy(*INCIDENT).agg(F.sum("sec").alias("whole")))
+    return _suspects(patterns, statements.groupBy(*INCIDENT).agg(F.sum("sec").alias("whole")))
 
 
-def _timed_events(events: DataFrame) -> DataFrame:
-    return events.where(is_event(STATEMENT, LOCK_WAIT) & picos().isNotNull()).select(
-        *EVENT,
-        "nesting_event_id",
-        "started_at",
-        "digest_text",
-        is_event(STATEMENT).alias("is_statement"),
-        seconds(picos()).alias("sec"),
-    )
+def _sightings(rows: DataFrame, kind: Column, suspect: Column, part: Column, evidence: Column) -> DataFrame:
+    """The times at which suspects were seen in an incident, each with the ``part`` of the trouble it explains."""
+    described = {"cause_kind": kind, "suspect": suspect, "part": part.cast("double"), "evidence": evidence}
+    return rows.select(*INCIDENT, *(value.alias(name) for name, value in described.items()))
 
 
-def _with_share(suspects: DataFrame, totals: DataFrame) -> DataFrame:
-    share = (F.col("part") / F.col("whole")).alias("share")
-    return suspects.join(totals, INCIDENT).select(*INCIDENT, "cause_kind", "suspect", share, "evidence")
+def _suspects(sightings: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each suspect's share of its incident's ``whole``, with the evidence of its worst sighting."""
+    suspects = sightings.groupBy(*INCIDENT, "cause_kind", "suspect").agg(
+        F.sum("part").alias("part"), F.max(F.struct("part", "evidence"))["evidence"].alias("evidence")
+    )
+    shares = join_lookup(suspects, totals, INCIDENT).withColumn("share", F.col("part") / F.col("whole"))
+    return shares.drop("part", "whole")
 
 
 def _table_name() -> Column:
     return F.coalesce(F.concat("object_schema", F.lit("."), "object_name"), F.lit("an unknown table"))
-
-
-def _sentence(template: str, *values: Column) -> Column:
-    return F.format_string(template, *values).alias("evidence")
-
-
-def _at_longest_queue(sentence: Column) -> Column:
-    return F.max_by(sentence, F.struct("waiters", sentence)).alias("evidence")

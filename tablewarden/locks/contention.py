@@ -10,7 +10,15 @@ from tablewarden.metrics.scrapes import HIGH_LOCK_WAITS, SCRAPE
 from tablewarden.operators.combine import join_lookback, union_all
 from tablewarden.operators.ranking import top_n
 from tablewarden.storage.catalog import TABLE, latest_snapshot, total_bytes
-from tablewarden.workload.events import LOCK_WAIT, distinct_events, is_event, picos, seconds, timed_statements, total_picos
+from tablewarden.workload.events import (
+    LOCK_WAIT,
+    distinct_events,
+    is_event,
+    picos,
+    seconds,
+    timed_statements,
+    total_picos,
+)
 
 OBJECT = ["instance", "object_schema", "object_name"]
 

@@ -38,7 +38,9 @@ def lock_wait_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
     return scrapes.gauge(*_scraped(spark, data_dir))
 
 
-def lock_wait_alerts(spark: SparkSession, data_dir: str, threshold: int = HIGH_LOCK_WAITS, min_rise: int = 5) -> DataFrame:
+def lock_wait_alerts(
+    spark: SparkSession, data_dir: str, threshold: int = HIGH_LOCK_WAITS, min_rise: int = 5
+) -> DataFrame:
     """Raise an alert at each scrape where lock waits surge."""
     return lock_waits.surges(lock_wait_gauge(spark, data_dir), threshold, min_rise)
 

@@ -69,7 +69,8 @@ def daily_rollup(gauge: DataFrame) -> DataFrame:
     count, weight = F.col("lock_wait_count"), F.col("scrapes")
     day = ["scrape_date", "instance"]
     histogram = (
-        gauge.select(F.to_date("scrape_ts").alias("scrape_date"), count, F.explode(F.array("instance", F.lit(None))).alias("instance"))
+        gauge.withColumn("instance", F.explode(F.array("instance", F.lit(None))))
+        .withColumn("scrape_date", F.to_date("scrape_ts"))
         .groupBy(*day, count)
         .agg(F.count("*").alias("scrapes"))
     )

@@ -76,7 +76,8 @@ def thread_anomalies(status: DataFrame, train_before: datetime, min_score: float
     levels = (
         readings(status, THREADS_RUNNING)
         .dropna(subset="reading")
-        .select(*SCRAPE, F.col("reading").alias("threads_running"), div(F.hour("scrape_ts"), _HOURS_PER_BLOCK).alias("block"))
+        .withColumnRenamed("reading", "threads_running")
+        .withColumn("block", div(F.hour("scrape_ts"), _HOURS_PER_BLOCK))
     )
     is_training = F.col("scrape_ts") < at(train_before)
     histogram = levels.where(is_training).groupBy(*block, level).count()

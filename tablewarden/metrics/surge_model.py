@@ -67,7 +67,8 @@ def _fit(training: DataFrame) -> Column:
     surges, total = training.agg(F.count_if("surge_next"), F.count("*")).first()
     if surges in (0, total):
         return F.lit((surges + 1) / (total + 2))
-    points = training.select(array_to_vector("features").alias("features"), F.col("surge_next").cast("double").alias("label"))
+    points = training.select(array_to_vector("features"), F.col("surge_next").cast("double")).toDF("features", "label")
     model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(points)
-    log_odds = sum(F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients.toArray()))
+    weights = model.coefficients.toArray().tolist()
+    log_odds = sum(F.col("features")[index] * weight for index, weight in enumerate(weights))
     return 1 / (1 + F.exp(-(log_odds + model.intercept)))

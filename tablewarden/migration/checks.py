@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
-from tablewarden.functions.columns import is_text, named
+from tablewarden.functions.columns import is_text, named, type_of
 from tablewarden.functions.text import parse_date
 from tablewarden.migration.catalog import TableLayout
 from tablewarden.migration.render import DATE_CONVERSIONS, TEMPORAL_WIDTHS, scrubbed
@@ -33,7 +33,7 @@ def preflight(rows: DataFrame, layout: TableLayout) -> DataFrame:
     """For each column, count the values that the target would reject or the conversion would alter."""
 
     def counts(name: str) -> dict[str, Column]:
-        stored, declared, tests = rows.schema[name].dataType, layout.columns[name], {}
+        stored, declared, tests = type_of(rows, name), layout.columns[name], {}
         if is_text(stored):
             tests = _text_hazards(named(name)["raw"], named(name)["scrubbed"], declared, layout.null_texts)
         elif isinstance(stored, (TimestampNTZType, TimestampType)):

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,9 +19,12 @@ from tablewarden.functions.columns import named
 from tablewarden.migration.render import scrubbed, unless_null_text
 from tablewarden.migration.script import BATCH_SIZE
 from tablewarden.operators.cleanse import map_text
+from tablewarden.plans.checkpoints import materialize_and_measure
 from tablewarden.sources.files import Folder, Stage
 from tablewarden.sources.jdbc import Database
 
+_STAGING_ATTEMPTS = 3
+
 
 class Target(Protocol):
     def read(self) -> DataFrame:
@@ -104,16 +107,17 @@ class JdbcTarget:
         load_key = "'" + f"{self.table}/{load_id}".replace("'", "''") + "'"
         if self._count(f"{self.ledger} WHERE load_key = {load_key}"):
             return
+        stored, count = materialize_and_measure(rows, F.count("*"))
         # A task that is lost just after its commit runs again and stages its rows twice; then start afresh.
-        if not any(self._stage_and_copy(rows, load_key) for _ in range(3)):
+        if not any(self._stage_and_copy(stored, count, load_key) for _ in range(_STAGING_ATTEMPTS)):
             raise RuntimeError(f"could not stage each row for {self.table} exactly once")
 
-    def _stage_and_copy(self, rows: DataFrame, load_key: str) -> bool:
-        staging, sent = f"stage_{uuid.uuid4().hex[:20]}", Observation()
+    def _stage_and_copy(self, rows: DataFrame, count: int, load_key: str) -> bool:
+        staging = f"stage_{uuid.uuid4().hex[:20]}"
         self.database.create_empty_copy(self.table, staging)
         try:
-            self.database.append(rows.observe(sent, F.count("*").alias("rows")), staging, self.batch_size)
-            if self._count(staging) != sent.get["rows"]:
+            self.database.append(rows, staging, self.batch_size)
+            if self._count(staging) != count:
                 return False
             self.database.execute(
                 f"INSERT INTO {self.ledger} VALUES ({load_key})",

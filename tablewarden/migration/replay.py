@@ -1,6 +1,7 @@
 """Reading a load script back into rows, to prove before delivery that it carries the source's values."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,26 +28,28 @@ def replay_script(spark: SparkSession, path: str, table: str, schema: StructType
     """
     line = F.col("value")
     is_other_table = line.startswith("  INTO ") & ~line.startswith(f"  INTO {table} (")
-    inserts = spark.read.text(path, lineSep="\n").where(
-        ~(line.isin(_FIXED_LINES) | line.startswith("-- ") | is_other_table)
-    )
+    has_no_row = line.isin(_FIXED_LINES) | line.startswith("-- ") | is_other_table
+    literals = _literals(spark.read.text(path, lineSep="\n").where(~has_no_row), table, schema.names)
+    return map_text(literals, _text).select(*(_typed(named(field.name), field).alias(field.name) for field in schema))
 
-    halves = F.split(line, r"\) VALUES \(", 2)
-    names = F.split(F.regexp_extract(F.get("halves", 0), rf"\A  INTO {re.escape(table)} \((.*)\z", 1), ",")
+
+def _literals(lines: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+    """Each insert line's literals as they are written, one column each."""
+    opening = rf"\A  INTO {re.escape(table)} \((.*)\z"
     parts = (
-        inserts.withColumn("halves", halves)
-        .select(line, names.alias("names"), F.get("halves", 1).alias("body"))
-        .withColumn("literals", F.regexp_extract_all("body", F.lit(_LITERAL), 0))
+        lines.withColumn("halves", F.split("value", r"\) VALUES \(", 2))
+        .withColumn("names", F.split(F.regexp_extract(F.get("halves", 0), opening, 1), ","))
+        .withColumn("literals", F.regexp_extract_all(F.get("halves", 1), F.lit(_LITERAL), 0))
     )
     is_sound = (
-        (F.sort_array("names") == F.lit(sorted(schema.names)))
-        & (F.size("literals") == len(schema))
-        & (F.concat(F.array_join("literals", ","), F.lit(")")) == F.col("body"))
+        (F.sort_array("names") == F.lit(sorted(columns)))
+        & (F.size("literals") == len(columns))
+        & (F.concat(F.array_join("literals", ","), F.lit(")")) == F.get("halves", 1))
     )
-    row = F.struct(*(F.get("literals", F.array_position("names", name).cast("int") - 1).alias(name) for name in schema.names))
+    values = (F.element_at("literals", F.array_position("names", name).cast("int")).alias(name) for name in columns)
+    row = F.when(is_sound, F.array(F.struct(*values))).otherwise(_fail("columns and values differ", F.col("value")))
     # As a generator, the check runs even for a reader that only counts the rows.
-    literals = parts.select(F.inline(F.when(is_sound, F.array(row)).otherwise(_fail("columns and values differ", line))))
-    return map_text(literals, _text).select(*(_typed(named(field.name), field).alias(field.name) for field in schema))
+    return parts.select(F.inline(row))
 
 
 def _text(literal: Column) -> Column:

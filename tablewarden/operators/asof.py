@@ -63,7 +63,8 @@ class AsOf:
         thin_out: Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
         named_values = (value.alias(name) for name, value in values.items())
-        rows, hot = split_hot(events.select(*self.keys, F.col(self.event_time).alias(self.time), *named_values), self.keys)
+        rows = events.select(*self.keys, F.col(self.event_time).alias(self.time), *named_values)
+        rows, hot = split_hot(rows, self.keys)
         if hot is not None:
             rows = rows.unionByName(thin_out(self._delayed(hot)))
         return union_all([probes.withColumn("_is_probe", F.lit(True)), rows.withColumn("_is_probe", F.lit(False))])
@@ -71,7 +72,8 @@ class AsOf:
     def _delayed(self, events: DataFrame) -> DataFrame:
         """Move each event to its key's next probe, or to the end of its period. No probe can tell the difference."""
         period = period_start(F.col(self.time), _PERIOD)
-        probe_times = self.probes.groupBy(*self.keys, period.alias("_period")).agg(F.collect_set(self.time).alias("_times"))
+        by_period = self.probes.groupBy(*self.keys, period.alias("_period"))
+        probe_times = by_period.agg(F.collect_set(self.time).alias("_times"))
         next_probe = F.array_min(F.filter("_times", lambda time: time >= F.col(self.time)))
         return (
             events.withColumn("_period", period)

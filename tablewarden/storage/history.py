@@ -40,7 +40,8 @@ def rechecks(catalog: DataFrame) -> DataFrame:
     )
     # Walking back in time, the earliest answer seen so far is the first one at or after the due time.
     backwards = [F.desc("time"), F.col("snapshot_ts").asc_nulls_first()]
-    timeline = with_running(union_all([questions, answers]), TABLE, backwards, {"recheck": Running(F.min, F.col("answer"))})
+    earliest = {"recheck": Running(F.min, F.col("answer"))}
+    timeline = with_running(union_all([questions, answers]), TABLE, backwards, earliest)
     return timeline.where(F.col("snapshot_ts").isNotNull()).select(
         *_MEASUREMENT,
         F.col("recheck.snapshot_ts").alias("recheck_ts"),

@@ -12,7 +12,7 @@ from tablewarden.sources.keyed_table import KeyedTable
 from tablewarden.sources.schemas import FLEET_SCHEMAS
 from tablewarden.streaming.base import StreamJob, once_each, upserting
 from tablewarden.workload.digests import DIGEST, average_timer
-from tablewarden.workload.events import EVENT, STATEMENT, THREAD, in_profile, is_event, shown_sql, wait_sec
+from tablewarden.workload.events import EVENT, STATEMENT, THREAD, event_date, in_profile, is_event, shown_sql, wait_sec
 
 
 class DigestSummary(StreamJob):
@@ -38,7 +38,8 @@ class DigestSummary(StreamJob):
 
     def result(self) -> DataFrame:
         average = average_timer(F.col("sum_timer_wait"), F.col("count_star"))
-        return self.table.read().select(*DIGEST, "count_star", "sum_timer_wait", average, "sum_rows_examined", "last_seen")
+        totals = self.table.read()
+        return totals.select(*DIGEST, "count_star", "sum_timer_wait", average, "sum_rows_examined", "last_seen")
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
@@ -74,16 +75,18 @@ class ThreadState(StreamJob):
 class ProfileArchive(StreamJob):
     """The events that a collection profile covers, once each and unchanged, laid out by the day they started."""
 
+    SCHEMA = f"{FLEET_SCHEMAS['perf_events']}, event_date date"
+
     def __init__(self, spark: SparkSession, path: str, profile: str = "baseline"):
         super().__init__(spark, path)
         self.is_covered = in_profile(profile)
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        archived = once_each(events.where(self.is_covered)).select(*events.columns, F.to_date("started_at").alias("event_date"))
+        archived = once_each(events.where(self.is_covered)).select(*events.columns, event_date())
         return archived.writeStream.format("parquet").partitionBy("event_date").option("path", self.folder / "events")
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(f"{FLEET_SCHEMAS['perf_events']}, event_date date").parquet(self.folder / "events")
+        return self.spark.read.schema(self.SCHEMA).parquet(self.folder / "events")
 
 
 def describe_archive(archive: DataFrame) -> DataFrame:

@@ -91,4 +91,5 @@ def _path(spark: SparkSession, output: str | None) -> str:
 
 
 def _catch_up(job: StreamJob, data_dir: str, files_per_batch: int | None, *tables: str) -> DataFrame:
-    return job.catch_up(*(stream_table(job.spark, data_dir, table, files_per_batch=files_per_batch) for table in tables))
+    streams = (stream_table(job.spark, data_dir, table, files_per_batch=files_per_batch) for table in tables)
+    return job.catch_up(*streams)

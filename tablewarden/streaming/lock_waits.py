@@ -15,6 +15,7 @@ from tablewarden.streaming.base import StreamJob, upserting
 
 # A row collected later than this after its scrape is ignored.
 MAX_DELAY = HOUR
+WINDOW = timedelta(minutes=10)
 
 
 def timely_rows(lock_waits: DataFrame, status: DataFrame, max_delay: timedelta) -> DataFrame:
@@ -33,9 +34,7 @@ class LockWaitGauge(StreamJob):
 
     SCHEMA = "instance string, window_start timestamp_ntz, lock_wait_count bigint, last_scrape_ts timestamp_ntz"
 
-    def __init__(
-        self, spark: SparkSession, path: str, window: timedelta = timedelta(minutes=10), max_delay: timedelta = MAX_DELAY
-    ):
+    def __init__(self, spark: SparkSession, path: str, window: timedelta = WINDOW, max_delay: timedelta = MAX_DELAY):
         super().__init__(spark, path)
         self.window, self.max_delay = window, max_delay
         self.table = KeyedTable(spark, self.folder / "gauge", self.SCHEMA, self._add_up)
@@ -70,7 +69,9 @@ class LockWaitAlarm(StreamJob):
         waits_collected timestamp_ntz, status_collected timestamp_ntz
     """
 
-    def __init__(self, spark: SparkSession, path: str, threshold: int = HIGH_LOCK_WAITS, max_delay: timedelta = MAX_DELAY):
+    def __init__(
+        self, spark: SparkSession, path: str, threshold: int = HIGH_LOCK_WAITS, max_delay: timedelta = MAX_DELAY
+    ):
         super().__init__(spark, path)
         self.threshold, self.max_delay = threshold, max_delay
         self.alerts = KeyedTable(spark, self.folder / "alerts", self.ALERT_SCHEMA, merge=lambda rows: rows)

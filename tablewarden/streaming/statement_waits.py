@@ -83,7 +83,8 @@ def _statements_by_cell(events: DataFrame) -> DataFrame:
     narrowest = F.coalesce(*(F.when(duration <= candidate, candidate) for candidate in _CELL_WIDTHS))
     return (
         by_arrival(events.where(is_event(STATEMENT)), "statement_arrived")
-        .withColumns({"statement_start": _start_micros(), "statement_end": _start_micros() + duration, "width": narrowest})
+        .withColumn("statement_start", _start_micros())
+        .withColumns({"statement_end": start + duration, "width": narrowest})
         .select(
             F.explode(F.array_distinct(F.array(_cell(start, width), _cell(end, width)))).alias("statement_cell"),
             F.col("event_id").alias("statement_id"),

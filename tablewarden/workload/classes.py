@@ -1,6 +1,6 @@
 """Workload classes: statement patterns grouped by frequency, latency and rows examined."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,16 +28,18 @@ def workload_classes(events: DataFrame, classes: int = 5, starts: int = 3) -> Da
         )
     )
     logs = [F.log1p(name) for name in MEASURES]
-    scales = digests.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    if not any(spread for _, spread in scales):
+    different, *scales = digests.agg(
+        F.count_distinct(*logs), *(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)
+    ).first()
+    k = min(classes, different)
+    if k < 2:
         return digests.withColumn("cluster_no", F.lit(0))
 
     point = F.array(*((log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, scales)))
     points = digests.withColumn("features", array_to_vector(point))
-    models = run_each(
-        events.sparkSession,
-        range(starts),
-        lambda seed: KMeans(k=classes, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_no").fit(points),
-    )
-    best = min(models.values(), key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_no").fit(points)
+
+    models = run_each(events.sparkSession, range(starts), fit).values()
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -16,6 +16,7 @@ from tablewarden.workload.events import (
     PICOS_PER_SECOND,
     SHOWN_DIGEST_CHARS,
     STATEMENT,
+    event_date,
     is_event,
     seconds,
     statements,
@@ -106,7 +107,7 @@ def distinct_counts(events: DataFrame) -> DataFrame:
     estimated = {"distinct_texts": F.col("sql_text"), "distinct_digests": F.col("digest_text")}
     hashes = [F.when(text.isNotNull(), F.xxhash64(text)).alias(name) for name, text in estimated.items()]
     daily = (
-        statements(events, F.to_date("started_at").alias("event_date"), *hashes)
+        statements(events, event_date(), *hashes)
         .groupBy("instance", "event_date")
         .agg(F.count("*").alias("statement_count"), *(distinct_sketch(F.col(name)).alias(name) for name in estimated))
     )
@@ -122,7 +123,8 @@ def frequent_texts(events: DataFrame, min_share: Fraction = Fraction(1, 1000)) -
     Fingerprints are counted in place of the texts. No more than ``1 / min_share`` of them can be frequent,
     and only their texts are fetched, in a second scan.
     """
-    texts = events.where(is_event(STATEMENT)).dropna(subset="sql_text").withColumn("text_id", fingerprint(F.col("sql_text")))
+    texts = events.where(is_event(STATEMENT) & F.col("sql_text").isNotNull())
+    texts = texts.withColumn("text_id", fingerprint(F.col("sql_text")))
     counts = statements(texts, "text_id").groupBy("text_id").agg(F.count("*").alias("estimated_count"))
     frequent = counts.withColumn("total_statements", counts.agg(F.sum("estimated_count")).scalar()).where(
         F.col("estimated_count") * min_share.denominator >= F.col("total_statements") * min_share.numerator

@@ -60,6 +60,10 @@ def timed_statements(events: DataFrame, *columns: Column | str) -> DataFrame:
     return statements(events.where(picos().isNotNull()), picos().alias("picos"), *columns)
 
 
+def event_date() -> Column:
+    return F.to_date("started_at").alias("event_date")
+
+
 def picos() -> Column:
     """An event's duration as a bigint; null if it is untimed or its timer wrapped to 2^63 or more."""
     return F.col("timer_wait").try_cast("long")

@@ -42,11 +42,13 @@ def server_history(events: DataFrame, depth: int = 1000) -> DataFrame:
     A server's last ``depth`` busy minutes hold at least that many statements, so everything older is
     left behind before any text is shuffled.
     """
-    minutes = events.where(is_event(STATEMENT)).select("instance", period_start(F.col("started_at"), MINUTE).alias("since"))
+    started, since = F.col("started_at"), F.col("since")
+    minutes = events.where(is_event(STATEMENT)).select("instance", period_start(started, MINUTE).alias("since"))
     last_minutes = top_n(minutes.distinct(), ["instance"], [F.desc("since")], depth, "recency")
     cutoffs = broadcast_if_small(last_minutes.where(F.col("recency") == depth).drop("recency"))
-    recent = events.join(cutoffs, "instance", "left").where(F.col("since").isNull() | (F.col("started_at") >= F.col("since")))
+    recent = events.join(cutoffs, "instance", "left").where(since.isNull() | (started >= since))
 
     details = ["started_at", "timer_wait", "digest_text", "sql_text"]
     latest_first = [F.desc("started_at"), F.desc("thread_id"), F.desc("event_id")]
-    return top_n(statements(recent, *details), ["instance"], latest_first, depth, "recency").select(*EVENT, "recency", *details)
+    history = top_n(statements(recent, *details), ["instance"], latest_first, depth, "recency")
+    return history.select(*EVENT, "recency", *details)

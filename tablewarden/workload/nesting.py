@@ -24,7 +24,9 @@ from tablewarden.workload.events import (
 def time_breakdown(events: DataFrame) -> DataFrame:
     """Count and time of stages and waits by the pattern of their statement, directly above or one stage up."""
     parts = distinct_events(events.where(is_event(STAGE, WAIT)), "event_name", picos().alias("picos"), _parent_id())
-    stages = distinct_events(events.where(is_event(STAGE)), "nesting_event_id").toDF(*THREAD, "parent_id", "above_stage")
+    stages = distinct_events(events.where(is_event(STAGE)), "nesting_event_id").withColumnsRenamed(
+        {"event_id": "parent_id", "nesting_event_id": "above_stage"}
+    )
     digests = statements(events, "digest_text").withColumnRenamed("event_id", "statement_id")
     return (
         parts.join(stages, [*THREAD, "parent_id"], "left")

@@ -55,7 +55,9 @@ def runbook(threads: DataFrame, events: DataFrame, metadata_locks: DataFrame, hi
         statement=F.when(is_event(STATEMENT), F.struct("event_id", "digest_text")),
         wait=F.when(is_event(*CONTENTION_WAITS), F.struct("event_id", "event_name")),
     ).withColumn("digest_text", F.col("statement.digest_text"))
-    history = captured.greatest_n(events.where(is_event(STATEMENT)), F.col("event_id"), history_depth, "recent_statement_ids")
+    history = captured.greatest_n(
+        events.where(is_event(STATEMENT)), F.col("event_id"), history_depth, "recent_statement_ids"
+    )
     locks = metadata_locks.groupBy(*CAPTURE, F.col("owner_thread_id").alias("thread_id")).agg(
         F.count_if(F.col("lock_status") == "GRANTED").alias("granted_locks"),
         F.count_if(F.col("lock_status") == "PENDING").alias("pending_locks"),

@@ -11,6 +11,7 @@ from tablewarden.workload.events import (
     PROFILES,
     THREAD,
     distinct_events,
+    event_date,
     in_profile,
     picos,
     seconds,
@@ -26,7 +27,7 @@ def profile_volume(events: DataFrame) -> DataFrame:
     """For each server, day and collection profile, the events kept and dropped and the threads seen."""
     flags = [in_profile(profile).alias(profile) for profile in PROFILES]
     per_thread = (
-        distinct_events(events, F.to_date("started_at").alias("event_date"), *flags)
+        distinct_events(events, event_date(), *flags)
         .groupBy(*_SERVER_DAY, "thread_id")
         .agg(F.count("*").alias("events"), *(F.count_if(profile).alias(profile) for profile in PROFILES))
     )
@@ -50,9 +51,13 @@ def load_by_account(events: DataFrame, threads: DataFrame) -> DataFrame:
         .agg(F.max_by("processlist_user", "snapshot_ts").alias("account"))
     )
     per_thread = (
-        statements(_top_level(events), F.to_date("started_at").alias("event_date"), picos().alias("picos"), "rows_examined")
+        statements(_top_level(events), event_date(), picos().alias("picos"), "rows_examined")
         .groupBy(*THREAD, "event_date")
-        .agg(F.count("*").alias("statements"), total_picos("picos").alias("picos"), F.sum("rows_examined").alias("rows"))
+        .agg(
+            F.count("*").alias("statements"),
+            total_picos("picos").alias("picos"),
+            F.sum("rows_examined").alias("rows"),
+        )
     )
     return (
         per_thread.join(accounts, THREAD, "left")

@@ -50,6 +50,12 @@ def empty_dir(tmp_path_factory, spark) -> str:
     return odd_tables.write_tables(tmp_path_factory.mktemp("empty"), odd_tables.salesdb_catalogs())
 
 
+@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
+def data_dir(request) -> str:
+    """Each of the three sets of tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def table(spark) -> Callable[..., DataFrame]:
     """Build a DataFrame from rows and a schema."""

@@ -7,6 +7,7 @@ keys collide and thresholds are hit exactly.
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -76,14 +77,24 @@ SALES_TIMES = [
 
 MIB = 2**20
 SERVERS = ["db-00001", "db-00002", "DB-00002"]
+SNAPSHOTS = [datetime(2025, 12, 31), *(datetime(2026, *day) for day in ((1, 29), (1, 31), (2, 27), (2, 28), (3, 31)))]
+TABLE_NAMES = [
+    *("orders", "Orders", "audit_log", "seat_LOG", "catalog", "user_h", "auth", "a session"),
+    *("한글", "🙂", "ｚ", "t`x"),
+]
+# Total and free MiB at the limits of the tiers, and at the extremes.
+SIZES = [
+    *((1024, 128), (1280, 128), (256, 32), (320, 32), (40, 4), (20, 4), (39, 4)),
+    *((0, 4), (0, 0), (1, 3), (2**41, 2**42)),
+]
 OBJECTS = [("app", "orders"), ("app", "orders"), ("app", "Orders"), ("app", "audit_log"), ("app", None), (None, None)]
 EVENT_NAMES = [
     *["statement/sql/select"] * 5,
     *("statement/sql/call_procedure", "Statement/sql/select", "stage/sql/Sorting", "stage/sql/Sending", "idle"),
     *("wait/synch/mutex", "wait/lock/metadata/sql/mdl", "wait/lock/table/sql/handler", "wait/io/file"),
 ]
-DIGESTS = [None, "", "SELECT ?", "select ?", "SELECT ? ", "SELECT " + "🙂" * 200 + "a", "SELECT " + "🙂" * 200 + "b"]
-TIMERS = [None, 0, 499_999, 500_000, 10**12 - 1, 10**12, 60 * 10**12, 600 * 10**12, 7200 * 10**12, 2**63 - 1, 2**63, 2**64 - 1]
+DIGESTS = [None, "", "SELECT ?", "select ?", "SELECT ? ", *("SELECT " + "🙂" * 200 + end for end in "ab")]
+TIMERS = [None, 0, 499_999, 500_000, 10**12 - 1, *(s * 10**12 for s in (1, 60, 600, 7200)), 2**63 - 1, 2**63, 2**64 - 1]
 READINGS = [None, "", "ON", " 7", "7\n", "-1", "1.5", "٣", "007", "1" * 19, *map(str, range(12)), "90", "5000"]
 NEW_YEAR = datetime(2026, 1, 1)
 
@@ -101,11 +112,10 @@ def salesdb_catalogs() -> Tables:
     kinds = {**dict.fromkeys(SALES_SCHEMAS, "BASE TABLE"), "a_view": "VIEW"}
     tables = [(place[0], latest, place[1], name, kind, "InnoDB", 1, 1, 1, 0) for name, kind in kinds.items()]
     tables.append((place[0], datetime(2026, 1, 31), place[1], "dropped", "BASE TABLE", "InnoDB", 1, 1, 1, 0))
-    columns = [
-        (*place, name, column, position, declared)
-        for name, schema in SALES_SCHEMAS.items()
-        for position, (column, declared) in enumerate(zip(StructType.fromDDL(schema).names, DECLARED_TYPES[name].split()), 1)
-    ]
+    columns = []
+    for name, schema in SALES_SCHEMAS.items():
+        declared = zip(StructType.fromDDL(schema).names, DECLARED_TYPES[name].split())
+        columns += [(*place, name, column, position, kind) for position, (column, kind) in enumerate(declared, 1)]
     return {"table_catalog": tables, "column_catalog": columns[::-1]}
 
 
@@ -147,36 +157,32 @@ def _sales(rng: Random) -> Tables:
     numbers = [None, "12", "12.7", " 99.9\n", "100.", "TMP-500", "1e9", "-700", "9" * 19]
     clock_texts = [None, "", "09:15:00", "09:15:00.250000", "838:59:59"]
     users = _draw(rng, 1003, TEXTS, TEXTS, TEXTS[:8], flags, clock_texts, DATE_TEXTS, TEXTS[:8], SALES_TIMES)
-    years = [None, 0, 2025, 2026]
+    short = TEXTS[:8]
+    deals = _draw(rng, 400, range(30), numbers, keys, ISSUE_DATES, short, amounts, TEXTS[:14], TEXTS, SALES_TIMES)
+    revenue = _draw(rng, 200, keys, keys, [None, 0, 2025, 2026], [None, 1], TEXTS, short, amounts, DATE_TEXTS, TEXTS)
     return {
         "contract_items": _with_copies(rng, items),
-        "sales_contracts": _with_copies(
-            rng, _draw(rng, 400, range(30), numbers, keys, ISSUE_DATES, TEXTS[:8], amounts, TEXTS[:14], TEXTS, SALES_TIMES)
-        ),
+        "sales_contracts": _with_copies(rng, deals),
         "end_users": rng.sample([(number * 3, *user) for number, user in enumerate(users)], len(users)),
-        "integrated_sales": _with_copies(
-            rng, [(None,) * 9, *_draw(rng, 200, keys, keys, years, [None, 1], TEXTS, TEXTS[:8], amounts, DATE_TEXTS, TEXTS)]
-        ),
+        "integrated_sales": _with_copies(rng, [(None,) * 9, *revenue]),
         "extract_control": [("contract_items", 200), ("Contract_Items", 5), ("end_users", None), ("retired", 9)],
     }
 
 
 def _catalogs(rng: Random) -> Tables:
-    snapshots = [datetime(2025, 12, 31), *(datetime(2026, *day) for day in ((1, 29), (1, 31), (2, 27), (2, 28), (3, 31)))]
-    names = ["orders", "Orders", "audit_log", "seat_LOG", "catalog", "user_h", "auth", "a session", "한글", "🙂", "ｚ", "t`x"]
-    sizes = [(1024, 128), (1280, 128), (256, 32), (320, 32), (40, 4), (20, 4), (39, 4), (0, 4), (0, 0), (1, 3), (2**41, 2**42)]
+    kinds, engines = ["BASE TABLE"] * 8 + ["VIEW", "base table"], ["InnoDB"] * 5 + ["innodb", None]
     tables, columns = [], []
-    for server, schema, name in ((s, d, n) for s in SERVERS for d in ("app", "App") for n in names):
-        for snapshot in rng.sample(snapshots, rng.randint(2, len(snapshots))):
-            total, free = (max(0, size * MIB + rng.choice([0, 0, -1, MIB // 8])) for size in rng.choice(sizes))
+    for server, schema, name in product(SERVERS, ("app", "App"), TABLE_NAMES):
+        for snapshot in rng.sample(SNAPSHOTS, rng.randint(2, len(SNAPSHOTS))):
+            total, free = (max(0, size * MIB + rng.choice([0, 0, -1, MIB // 8])) for size in rng.choice(SIZES))
             measures = [None if rng.random() < 0.05 else size for size in (total - total // 3, total // 3, free)]
-            kind = rng.choice(["BASE TABLE"] * 8 + ["VIEW", "base table"])
-            tables.append((server, snapshot, schema, name, kind, rng.choice(["InnoDB"] * 5 + ["innodb", None]), 1, *measures))
-        for position, column in enumerate(["id", "ID", "body"], 1):
+            tables.append((server, snapshot, schema, name, rng.choice(kinds), rng.choice(engines), 1, *measures))
+        for usual, column in enumerate(["id", "ID", "body"], 1):
             if rng.random() < 0.75:
-                columns.append((server, schema, name, column, rng.choice([position] * 5 + [1]), rng.choice(["int", "INT", "int", "text"])))
-    tables.append(("db-00009", snapshots[0], "app", "gone", "BASE TABLE", "InnoDB", 1, 2048 * MIB, 0, 512 * MIB))
-    tables.append(("db-00009", snapshots[1], "app", "only_a_view", "VIEW", None, None, None, None, None))
+                position, declared = rng.choice([usual] * 5 + [1]), rng.choice(["int", "INT", "int", "text"])
+                columns.append((server, schema, name, column, position, declared))
+    tables.append(("db-00009", SNAPSHOTS[0], "app", "gone", "BASE TABLE", "InnoDB", 1, 2048 * MIB, 0, 512 * MIB))
+    tables.append(("db-00009", SNAPSHOTS[1], "app", "only_a_view", "VIEW", None, None, None, None, None))
     return {"table_catalog": tables, "column_catalog": columns}
 
 
@@ -207,8 +213,8 @@ def _captures(rng: Random) -> Tables:
     threads, locks = [], []
     for server, moment in sorted({(rng.choice(SERVERS), _moment(rng)) for _ in range(40)}):
         for thread in rng.sample(range(1, 7), 4):
-            session = _draw(rng, 1, [None, thread + 100], [None, "app", "App"], [None, "Sleep", "Query"], [None, 0, 5, 5])
-            threads.append((server, moment, thread, *session[0]))
+            session = ([None, thread + 100], [None, "app", "App"], [None, "Sleep", "Query"], [None, 0, 5, 5])
+            threads.append((server, moment, thread, *map(rng.choice, session)))
         statuses = ["GRANTED", "GRANTED", "PENDING", "PENDING", "pending"]
         for table, *lock in _draw(rng, 12, OBJECTS, ["EXCLUSIVE", "SHARED_READ"], statuses, [None, *range(1, 8)]):
             locks.append((server, moment, *table, *lock))
@@ -222,8 +228,8 @@ def _scrapes(rng: Random) -> Tables:
         moment = NEW_YEAR - timedelta(hours=30)
         for _ in range(90):
             moment += timedelta(seconds=rng.choice([600] * 6 + [599.5, 900, 900.000001, 1500, 0.25, 30_000]))
-            transactions = range(rng.choice([4, 12, 30]))
-            for waiter, blocker, table in _draw(rng, rng.choice([0, 0, 1, 5, 9, 10, 14, 15, 25]), transactions, transactions, OBJECTS):
+            transactions, count = range(rng.choice([4, 12, 30])), rng.choice([0, 0, 1, 5, 9, 10, 14, 15, 25])
+            for waiter, blocker, table in _draw(rng, count, transactions, transactions, OBJECTS):
                 waits.append((server, moment, waiter, blocker, *table, _collected(rng, moment)))
             for variable in rng.sample(variables, rng.choice([0, 4, 6, 6])):
                 status.append((server, moment, variable, rng.choice(READINGS), _collected(rng, moment)))

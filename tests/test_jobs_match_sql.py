@@ -31,10 +31,8 @@ SIZE_CHECKED = (
 )
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", SQL)
-def test_job_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_job_matches_its_sql(spark, name, data_dir):
     result = JOBS[name](spark, data_dir)
     assert_matches_sql(result, SQL[name], data_dir)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))

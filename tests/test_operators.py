@@ -65,7 +65,7 @@ def test_top_n_keeps_the_first_rows_of_each_key(spark, n):
 
 
 def test_the_greatest_row_wins_whole(table):
-    rows = table([(1, 1, "old"), (1, 2, None), (1, None, "unversioned"), (2, None, "only")], "k int, v int, text string")
+    rows = table([(1, 1, "old"), (1, 2, None), (1, None, "undated"), (2, None, "only")], "k int, v int, text string")
     assert_same_rows(greatest_per_key(rows, ["k"], ["v"]), [(1, 2, None), (2, None, "only")])
 
 
@@ -92,9 +92,8 @@ def test_as_of_sees_exactly_the_events_up_to_each_probe(table, both_plans):
         (key, time): sorted({value for k, happened, value in events if k == key and happened <= time}, reverse=True)
         for key, time in probes
     }
-    assert_same_rows(
-        as_of.greatest(log, best=F.col("value")), [(*probe, max(values, default=None)) for probe, values in seen.items()]
-    )
+    greatest = [(*probe, max(values, default=None)) for probe, values in seen.items()]
+    assert_same_rows(as_of.greatest(log, best=F.col("value")), greatest)
     assert_same_rows(
         as_of.greatest_n(log, F.col("value"), 4, "best"), [(*probe, values[:4]) for probe, values in seen.items()]
     )
@@ -119,7 +118,8 @@ def test_quantiles_are_exact(table, quantile):
         None: [3, 1, 2],
         **{f"size {size}": [rng.randrange(10**9) for _ in range(size)] for size in range(1, 42)},
     }
-    rows = table([(key, value) for key, values in groups.items() for value in [*values, None]], "key string, value long")
+    with_nulls = [(key, value) for key, values in groups.items() for value in [*values, None]]
+    rows = table(with_nulls, "key string, value long")
     expected = []
     for key, values in groups.items():
         ordered, rank = sorted(values), quantile * len(values)
@@ -140,7 +140,8 @@ def random_graphs() -> dict[int, list[tuple[int, int]]]:
     ladder = [(node + step, node) for node in range(12) for step in (1, 2)]
     chained_cycles = [edge for n in range(0, 12, 2) for edge in ((n, n + 1), (n + 1, n), (n + 2, n))]
     drawn = [[(rng.randrange(size), rng.randrange(size)) for _ in range(size + 2)] for size in range(1, 30)]
-    return dict(enumerate([list(zip(ring, ring[1:] + ring[:1])), list(zip(ring, ring[1:])), ladder, chained_cycles, *drawn]))
+    chain = list(zip(ring, ring[1:]))
+    return dict(enumerate([chain, [*chain, (ring[-1], ring[0])], ladder, chained_cycles, *drawn]))
 
 
 def shortest_paths(edges: list[tuple[int, int]]) -> dict[tuple[int, int], int]:

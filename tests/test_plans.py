@@ -59,7 +59,7 @@ def test_a_hot_key_is_scanned_by_many_tasks(spark, every_group_hot):
 
 
 def test_a_lookup_that_is_too_large_to_broadcast_splits_the_hot_key(spark):
-    rows = spark.range(0, 90_000, 1, 6).select(F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(0).alias("key"), "id")
+    rows = spark.range(0, 90_000, 1, 6).withColumn("key", F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(0))
     tiny_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",

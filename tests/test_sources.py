@@ -28,7 +28,8 @@ def test_csv_bytes(table, tmp_path):
     schema = "id int, text string, empty string, missing string, day date, moment timestamp_ntz, price decimal(5,2)"
     row = (1, 'say "a\\b", 한', "", None, date(2026, 3, 8), datetime(2026, 3, 8, 2, 30, 0, 7), Decimal("1.50"))
     write_csv(table([row], schema), str(tmp_path / "export"))
-    expected = 'id,text,empty,missing,day,moment,price\n1,"say ""a\\b"", 한",,,2026-03-08,2026-03-08 02:30:00.000007,1.50\n'
+    header = "id,text,empty,missing,day,moment,price\n"
+    expected = header + '1,"say ""a\\b"", 한",,,2026-03-08,2026-03-08 02:30:00.000007,1.50\n'
     assert list(visible_files(tmp_path / "export").values()) == [BOM + expected.encode()]
 
 
