@@ -78,16 +78,17 @@ def snapshot_year(text: Column) -> Column:
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys that occur more than once, as ``exact_copies``, ``spelling_only`` or a real ``conflict``."""
-    versions = cleanse(rows.withColumn("_raw", row_fingerprint(rows)))
     # Fingerprints stand in for the rows, so long texts never reach a shuffle.
-    copies = versions.groupBy(named(key), "_raw", row_fingerprint(rows).alias("_clean")).count()
+    fingerprint = F.array(*row_fingerprint(rows))
+    copies = cleanse(rows.withColumn("_raw", fingerprint)).groupBy(named(key), "_raw", fingerprint.alias("_clean"))
     kind = (
         F.when(F.col("raw_versions") == 1, "exact_copies")
         .when(F.col("clean_versions") == 1, "spelling_only")
         .otherwise("conflict")
     )
     return (
-        copies.groupBy(named(key))
+        copies.count()
+        .groupBy(named(key))
         .agg(
             F.sum("count").alias("row_count"),
             F.count("*").alias("raw_versions"),

@@ -37,8 +37,8 @@ def fingerprint(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def row_fingerprint(rows: DataFrame) -> Column:
-    """128 bits that stand in for a whole row where only equality matters."""
+def row_fingerprint(rows: DataFrame) -> list[Column]:
+    """Two 64-bit hashes that together stand in for a whole row where only equality matters."""
     # The hash skips nulls, so it is told where they are.
     parts = [part for name in rows.columns for part in (named(name).isNull(), named(name))]
-    return F.struct(*(F.xxhash64(F.lit(seed), *parts).alias(seed) for seed in ("high", "low")))
+    return [F.xxhash64(F.lit(seed), *parts) for seed in (1, 2)]

@@ -6,6 +6,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tablewarden.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -14,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tablewarden-")
     if context.getCheckpointDir() is None:

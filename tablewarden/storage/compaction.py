@@ -46,7 +46,10 @@ def compact(spark: SparkSession, source: str, target: str, policy: CompactionPol
     files, table_bytes = _measure(spark, source)
     if not policy.is_worthwhile(files, table_bytes):
         return Compaction(source, False, files, table_bytes, files)
-    publish_parquet(spark.read.parquet(source).repartition(policy.wanted_files(table_bytes)), target)
+    rows, wanted = spark.read.parquet(source), policy.wanted_files(table_bytes)
+    # Merging needs no shuffle, unless so few files are wanted that most cores would have none to read.
+    fills_cluster = wanted >= spark.sparkContext.defaultParallelism
+    publish_parquet(rows.coalesce(wanted) if fills_cluster else rows.repartition(wanted), target)
     return Compaction(target, True, files, table_bytes, _measure(spark, target)[0])
 
 

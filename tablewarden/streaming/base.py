@@ -1,20 +1,23 @@
 """What all streaming jobs share: a folder of their own, saved progress, and batches applied once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tablewarden.functions.clock import utc_instant
+from tablewarden.session import is_local, temporary_settings
 from tablewarden.sources.files import Folder
 from tablewarden.sources.keyed_table import KeyedTable
-from tablewarden.workload.events import EVENT
 
-# How far behind the newest ``collected_at`` a file may arrive, and how long a copy of an event is expected.
-ARRIVAL_SLACK = "1 hour"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_DEFAULTS = {
+    # State stays off the heap, and only its changes are copied to the checkpoint.
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    # No output here waits for a watermark, so a batch without input would have nothing to do.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 class StreamJob(ABC):
@@ -36,7 +39,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, such as ``"1 minute"``, or else stop after what has arrived."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _stream_defaults(self.spark):
+        with temporary_settings(self.spark, _stream_settings(self.spark)):
             writer = self.writer(*streams).option("checkpointLocation", self.folder / "_checkpoint")
             return writer.trigger(**trigger).start()
 
@@ -69,38 +72,10 @@ def discard(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
-def by_arrival(events: DataFrame, name: str = "arrived", slack: str = ARRIVAL_SLACK) -> DataFrame:
-    """Put the watermark on ``collected_at``.
-
-    Files come in that order however late their events are, so state expires without any event being
-    dropped for its age.
-    """
-    return events.withColumn(name, utc_instant(F.col("collected_at"))).withWatermark(name, slack)
-
-
-def once_each(events: DataFrame, slack: str = ARRIVAL_SLACK) -> DataFrame:
-    """Drop the further copies of each event, also across batches. Only event keys are kept as state."""
-    return by_arrival(events, slack=slack).dropDuplicatesWithinWatermark(EVENT)
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Supply the settings that the session leaves open. A stream copies them when it starts."""
-    state_store = "spark.sql.streaming.stateStore"
-    defaults = {
-        # State stays off the heap, and only its changes are copied to the checkpoint.
-        f"{state_store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        f"{state_store}.rocksdb.changelogCheckpointing.enabled": "true",
-        f"{state_store}.rocksdb.trackTotalNumberOfRows": "false",
-        # No output here waits for a watermark, so a batch without input would have nothing to do.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """What a stream is started with on top of the session's own settings."""
+    chosen = {name: value for name, value in _DEFAULTS.items() if spark.conf.get(name, None) is None}
+    if is_local(spark):
+        # Every partition opens state stores of its own, and on one machine more than a set per core only slows.
+        chosen["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return chosen

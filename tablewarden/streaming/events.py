@@ -10,7 +10,8 @@ from tablewarden.functions.numbers import WHOLE, sum_or_zero
 from tablewarden.operators.ranking import greatest_per_key
 from tablewarden.sources.keyed_table import KeyedTable
 from tablewarden.sources.schemas import FLEET_SCHEMAS
-from tablewarden.streaming.base import StreamJob, once_each, upserting
+from tablewarden.streaming.arrivals import ARRIVAL_SLACK, once_each
+from tablewarden.streaming.base import StreamJob, upserting
 from tablewarden.workload.digests import DIGEST, average_timer
 from tablewarden.workload.events import EVENT, STATEMENT, THREAD, event_date, in_profile, is_event, shown_sql, wait_sec
 
@@ -23,15 +24,16 @@ class DigestSummary(StreamJob):
         sum_rows_examined bigint, last_seen timestamp_ntz
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, slack: str = ARRIVAL_SLACK):
         super().__init__(spark, path)
+        self.slack = slack
         self.table = KeyedTable(spark, self.folder / "summary", self.SCHEMA, self._add_up)
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
         needed = events.where(is_event(STATEMENT)).select(
             *EVENT, "collected_at", "digest_text", "timer_wait", "rows_examined", "started_at"
         )
-        contributions = once_each(needed).select(
+        contributions = once_each(needed, self.slack).select(
             *DIGEST, F.lit(1).cast("long"), F.col("timer_wait").cast(WHOLE), "rows_examined", "started_at"
         )
         return upserting(contributions.toDF(*self.table.schema.names), self.table)
@@ -77,12 +79,12 @@ class ProfileArchive(StreamJob):
 
     SCHEMA = f"{FLEET_SCHEMAS['perf_events']}, event_date date"
 
-    def __init__(self, spark: SparkSession, path: str, profile: str = "baseline"):
+    def __init__(self, spark: SparkSession, path: str, profile: str = "baseline", slack: str = ARRIVAL_SLACK):
         super().__init__(spark, path)
-        self.is_covered = in_profile(profile)
+        self.is_covered, self.slack = in_profile(profile), slack
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        archived = once_each(events.where(self.is_covered)).select(*events.columns, event_date())
+        archived = once_each(events.where(self.is_covered), self.slack).select(*events.columns, event_date())
         return archived.writeStream.format("parquet").partitionBy("event_date").option("path", self.folder / "events")
 
     def result(self) -> DataFrame:

@@ -13,6 +13,7 @@ from tablewarden.operators.cleanse import cleanse
 from tablewarden.sources.csv import read_csv
 from tablewarden.sources.files import Stage
 from tablewarden.sources.tables import small_table
+from tablewarden.streaming.arrivals import without_nearby_copies
 from tablewarden.streaming.base import StreamJob
 
 
@@ -34,13 +35,10 @@ class IncrementalExtract(StreamJob):
         self.start_mark = self._first_start_mark(start_mark)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        fresh = (
-            rows.where(self.strategy.key(rows) > self.start_mark)
-            .withColumn("_fingerprint", row_fingerprint(rows))
-            .dropDuplicates(["_fingerprint"])
-            .drop("_fingerprint")
-        )
-        return cleanse(fresh).writeStream.foreachBatch(self._publish)
+        newer = rows.where(self.strategy.key(rows) > self.start_mark)
+        halves = dict(zip(("_high", "_low"), row_fingerprint(rows)))
+        fresh = without_nearby_copies(newer.withColumns(halves), list(halves)).dropDuplicates(list(halves))
+        return cleanse(fresh.drop(*halves)).writeStream.foreachBatch(self._publish)
 
     def result(self) -> DataFrame:
         return read_csv(self.spark, [self.folder / name for name in self.folder.names()], self.schema)

@@ -9,9 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tablewarden.functions.clock import HOUR, MICROSECOND, MINUTE, period_number
 from tablewarden.functions.numbers import div
+from tablewarden.operators.combine import union_all
 from tablewarden.operators.ranking import greatest_per_key
 from tablewarden.sources.keyed_table import KeyedTable
-from tablewarden.streaming.base import StreamJob, by_arrival, once_each, upserting
+from tablewarden.streaming.arrivals import ARRIVAL_SLACK, by_arrival, without_nearby_copies
+from tablewarden.streaming.base import StreamJob, upserting
 from tablewarden.workload.events import (
     EVENT,
     LOCK_WAIT,
@@ -36,7 +38,7 @@ class StatementLockWaits(StreamJob):
     """Every lock wait of a second or more, with the latest statement of its thread that was running at its start.
 
     A wait is stored as soon as it arrives, and again with each statement that the stream-stream join finds
-    for it; the table keeps the greatest statement. So no result waits for a watermark.
+    for it; the table keeps the greatest statement. So copies do no harm, and no result waits for a watermark.
 
     A statement is filed under the one or two narrowest cells of time that cover it, and a wait looks into
     its own cell of each width. Even on a thread that never rests, it meets few statements beyond those that
@@ -48,8 +50,9 @@ class StatementLockWaits(StreamJob):
         wait_sec double, statement_id bigint, digest_text string
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, slack: str = ARRIVAL_SLACK):
         super().__init__(spark, path)
+        self.slack = slack
         best = partial(greatest_per_key, keys=EVENT, by=["statement_id"])
         self.table = KeyedTable(spark, self.folder / "matches", self.SCHEMA, best)
 
@@ -62,27 +65,28 @@ class StatementLockWaits(StreamJob):
             & F.col("wait_start").between(F.col("statement_start"), F.col("statement_end"))
             & F.col("statement_arrived").between(F.col("arrived") - F.lit(REACH), F.col("arrived") + F.lit(REACH))
         )
-        matches = _waits_by_cell(waits).join(_statements_by_cell(events), was_running).select(*self.table.schema.names)
-        return upserting(matches.unionByName(waits.select(*_WAIT), allowMissingColumns=True), self.table)
+        pairs = _waits_by_cell(waits, self.slack).join(_statements_by_cell(events, self.slack), was_running)
+        return upserting(union_all([pairs.select(*self.table.schema.names), waits.select(*_WAIT)]), self.table)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
-def _waits_by_cell(waits: DataFrame) -> DataFrame:
+def _waits_by_cell(waits: DataFrame, slack: str) -> DataFrame:
     start = F.col("wait_start")
     cells = F.array(*(_cell(start, F.lit(width).cast("long")) for width in _CELL_WIDTHS))
-    narrow = waits.select(*_WAIT, "collected_at", _start_micros().alias("wait_start"))
-    return once_each(narrow).withColumn("wait_cell", F.explode(cells)).drop("collected_at")
+    narrow = without_nearby_copies(waits.select(*_WAIT, "collected_at", _start_micros().alias("wait_start")), EVENT)
+    return by_arrival(narrow, slack).withColumn("wait_cell", F.explode(cells)).drop("collected_at")
 
 
-def _statements_by_cell(events: DataFrame) -> DataFrame:
+def _statements_by_cell(events: DataFrame, slack: str) -> DataFrame:
     start, end, width = F.col("statement_start"), F.col("statement_end"), F.col("width")
     # An untimed statement may still be running, so it lasts for the whole reach.
     duration = F.least(div(picos(), PICOS_PER_MICROSECOND), F.lit(REACH // MICROSECOND))
     narrowest = F.coalesce(*(F.when(duration <= candidate, candidate) for candidate in _CELL_WIDTHS))
+    narrow = events.where(is_event(STATEMENT)).select(*EVENT, "digest_text", "collected_at", "started_at", "timer_wait")
     return (
-        by_arrival(events.where(is_event(STATEMENT)), "statement_arrived")
+        by_arrival(without_nearby_copies(narrow, EVENT), slack, "statement_arrived")
         .withColumn("statement_start", _start_micros())
         .withColumns({"statement_end": start + duration, "width": narrowest})
         .select(

@@ -7,12 +7,11 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.plans.sizing import BROADCAST_ROWS, GRAPH_EDGES, GROUP_ROWS
-from tablewarden.session import build_session
+from tablewarden.session import build_session, temporary_settings
 from tablewarden.sources.files import Folder
 from tablewarden.sources.jdbc import Database
 from tablewarden.sources.tables import small_table
 from tests import odd_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -71,7 +70,7 @@ def output(spark, tmp_path) -> Folder:
 def every_group_hot(spark) -> Iterator[None]:
     """Make the size checks choose the plans meant for huge groups and join sides."""
     limits = {GROUP_ROWS.name: "3", GRAPH_EDGES.name: "3", BROADCAST_ROWS.name: "2"}
-    with settings(spark, {**limits, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {**limits, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

@@ -21,7 +21,8 @@ from tablewarden.extract.strategies import (
     YearSnapshot,
 )
 from tablewarden.plans.parallel import PartialFailure
-from tests.support import assert_same_rows, csv_records, failing, query_rows, rows_of, settings, visible_files
+from tablewarden.session import temporary_settings
+from tests.support import assert_same_rows, csv_records, failing, query_rows, rows_of, visible_files
 
 DAY = date(2026, 7, 1)
 LOGICAL_TIME = datetime(2026, 6, 30, 20, tzinfo=UTC)
@@ -74,7 +75,7 @@ def test_repeats_are_dropped_before_cleansing(table, output):
 
 
 def test_rows_are_in_order_across_files_that_each_have_mark_and_header(spark, output):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         export = publish_extract(spark.range(-5, 3000).repartition(5), "items", IdIncrement("id"), Scope(DAY), output)
     files = visible_files(output.path).values()
     assert len(files) > 1 and all(content.startswith(b"\xef\xbb\xbfid\n") for content in files)

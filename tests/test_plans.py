@@ -15,8 +15,9 @@ from tablewarden.operators.running import Running, with_running
 from tablewarden.plans.checkpoints import CHECKPOINT_SETTING, shared_folder, work_folder
 from tablewarden.plans.parallel import PartialFailure, run_each
 from tablewarden.plans.sizing import BROADCAST_ROWS, broadcast_if_small, split_hot
+from tablewarden.session import temporary_settings
 from tablewarden.sources.tables import read_table
-from tests.support import assert_same_rows, plan_of, settings
+from tests.support import assert_same_rows, plan_of
 
 JOBS = all_jobs()
 SCOPE = Scope(LOGICAL_TIME.date(), from_id=100)
@@ -65,7 +66,7 @@ def test_a_lookup_that_is_too_large_to_broadcast_splits_the_hot_key(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with settings(spark, tiny_limits):
+    with temporary_settings(spark, tiny_limits):
         joined = join_lookup(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 90_000
         assert "skew=true" in plan_of(joined)
@@ -80,7 +81,7 @@ def test_only_groups_over_the_limit_are_hot(table, every_group_hot):
 
 @pytest.mark.parametrize(("size", "is_broadcast"), [(10, True), (11, False)])
 def test_a_side_is_broadcast_only_up_to_the_limit(spark, size, is_broadcast):
-    with settings(spark, {BROADCAST_ROWS.name: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {BROADCAST_ROWS.name: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = spark.range(100).join(broadcast_if_small(spark.range(size)), "id")
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
         assert joined.count() == size

@@ -11,6 +11,7 @@ from tablewarden.extract.control import ControlTable, lookup_mark
 from tablewarden.sources.files import Stage
 from tablewarden.sources.tables import read_table, stream_table
 from tablewarden.streaming import jobs
+from tablewarden.streaming.arrivals import without_nearby_copies
 from tablewarden.streaming.events import ProfileArchive, ThreadState
 from tablewarden.streaming.lock_waits import LockWaitAlarm
 from tablewarden.workload.events import in_profile
@@ -131,6 +132,11 @@ def test_a_copy_in_a_later_batch_is_archived_once_and_unchanged(spark, landing,
     assert output.names("events") == ["event_date=2025-12-31", "event_date=2026-01-01"]
 
 
+def test_a_flood_of_copies_is_thinned_out_in_every_task(spark):
+    rows = spark.range(0, 3000, 1, 3).selectExpr("if(id % 1000 = 1, id, NULL) AS key")
+    assert_same_rows(without_nearby_copies(rows, ["key"]), [(1,), (1001,), (2001,), *[(None,)] * 3])
+
+
 def test_the_extract_keeps_its_starting_mark_and_records_the_largest_id(spark, landing, output):
     def deliver(*ids):
         landing.deliver("contract_items", [(number, *[None] * 11) for number in ids])
