@@ -18,7 +18,7 @@ from tablewarden.extract.control import ControlTable
 from tablewarden.extract.daily import DailyExtract
 from tablewarden.extract.settings import ExtractSettings
 from tablewarden.jobs import Job, all_jobs
-from tablewarden.migration.catalog import database_layouts
+from tablewarden.migration.catalog import database_layouts, database_source
 from tablewarden.migration.script import BATCH_SIZE, LoadScript
 from tablewarden.plans.parallel import PartialFailure
 from tablewarden.session import build_session
@@ -45,9 +45,8 @@ def extract_command(
 ) -> DataFrame:
     """Run the daily extract of a settings file against a JDBC URL or a Parquet folder."""
     config, folder = ExtractSettings.load(settings), Folder(spark, output)
-    tables, control = _source(spark, source, login, config.split_columns), ControlTable.beside(folder)
-    if marks_table:
-        control.seed(tables(marks_table))
+    tables = _source(spark, source, login, config.split_columns)
+    control = ControlTable.beside(folder, tables(marks_table) if marks_table else None)
     extract = DailyExtract(tables, config, folder, control)
     return extract.preview(logical_time, now) if dry_run else extract.run(logical_time, now)
 
@@ -75,8 +74,7 @@ def migrate_command(
     """Write the load script of a live database's schema, finding its tables in information_schema."""
     database = _database(spark, url, login)
     layouts = database_layouts(database, schema)
-    split_columns = {layout.name: layout.first_integer_column() for layout in layouts}
-    script = LoadScript(spark, database.source(split_columns, schema), layouts, batch_size)
+    script = LoadScript(spark, database_source(database, schema, layouts), layouts, batch_size)
     script.write(output)
     return script.table_sizes()
 
@@ -158,7 +156,8 @@ def _parser_for(annotation: type) -> Callable[[str], object]:
 def _database(spark: SparkSession, url: str, login: str | None) -> Database:
     """``login`` is a TOML file of JDBC options, which keeps the password off the command line."""
     options = tomllib.loads(Path(login).read_text(encoding="utf-8")) if login else {}
-    return Database(spark, url, {name: str(value) for name, value in options.items()})
+    connections = options.pop("connections", Database.connections)
+    return Database(spark, url, {name: str(value) for name, value in options.items()}, connections)
 
 
 def _source(spark: SparkSession, address: str, login: str | None, split_columns: Mapping[str, str]) -> TableSource:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tablewarden.functions.clock import at
 from tablewarden.plans.parallel import run_each
 from tablewarden.sources.csv import read_csv, write_csv
-from tablewarden.sources.files import Folder, Stage
+from tablewarden.sources.files import Folder, Stage, publishing
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +24,12 @@ def dataset_name(table: str, day: date) -> str:
     return f"{table}_{year}_{week:02d}.csv"
 
 
+def publish_week(rows: DataFrame, table: str, day: date, output: Folder) -> None:
+    """Publish all of ``rows`` as the dataset of ``day``'s week."""
+    with publishing(output.spark, output / dataset_name(table, day)) as staged:
+        write_csv(rows, staged, bom=False)
+
+
 def export_weeks(
     tables: Mapping[str, DataFrame], time_column: str, output: Folder, week_of: date | None = None
 ) -> dict[str, list[str]]:
@@ -34,8 +40,13 @@ def export_weeks(
     """
 
     def export(table: str) -> list[str]:
-        rows = tables[table].where(_in_week(F.col(time_column), week_of)) if week_of else tables[table]
-        return _publish_weeks(rows, table, time_column, output)
+        moment = F.col(time_column)
+        rows = tables[table].where(_in_week(moment, week_of)) if week_of else tables[table]
+        try:
+            return _publish_in_one_pass(rows, table, moment, output)
+        except Exception as error:
+            log.warning("%s could not be published in one pass and is tried week by week: %s", table, error)
+            return _publish_week_by_week(rows, table, moment, output)
 
     log.info("%s holds before publishing: %s", output.path, output.names())
     try:
@@ -65,23 +76,25 @@ def _in_week(moment: Column, day: date) -> Column:
     return (moment >= at(monday)) & (moment < at(monday + timedelta(weeks=1)))
 
 
-def _publish_weeks(rows: DataFrame, table: str, time_column: str, output: Folder) -> list[str]:
-    """Write all weeks in one pass without a shuffle. If that fails, write each alone to find the one at fault."""
-    moment = F.col(time_column)
-    monday = F.trunc(moment.cast("date"), "week")
+def _monday(moment: Column) -> Column:
+    return F.trunc(moment.cast("date"), "week")
+
+
+def _publish_in_one_pass(rows: DataFrame, table: str, moment: Column, output: Folder) -> list[str]:
+    """Write all weeks from one scan without a shuffle, then move each into place."""
     with Stage(output) as stage:
-        try:
-            write_csv(rows.withColumn(_WEEK, monday), stage / "weeks", bom=False, partition_by=_WEEK)
-            staged = {date.fromisoformat(name.partition("=")[2]): f"weeks/{name}" for name in stage.names("weeks")}
-        except Exception as error:
-            log.warning("%s could not be written in one pass: %s", table, error)
-            staged = {week: None for (week,) in rows.select(monday).distinct().collect()}
-        weeks = {dataset_name(table, week): week for week in sorted(staged)}
+        write_csv(rows.withColumn(_WEEK, _monday(moment)), stage / "weeks", bom=False, partition_by=_WEEK)
+        weeks = [date.fromisoformat(name.partition("=")[2]) for name in stage.names("weeks")]
+        for week in weeks:
+            stage.publish(f"weeks/{_WEEK}={week}", dataset_name(table, week))
+    return [dataset_name(table, week) for week in weeks]
+
+
+def _publish_week_by_week(rows: DataFrame, table: str, moment: Column, output: Folder) -> list[str]:
+    """Give each week a job of its own, so that only those at fault fail."""
+    weeks = {dataset_name(table, week): week for (week,) in rows.select(_monday(moment)).distinct().collect()}
 
-        def publish(dataset: str) -> None:
-            week = weeks[dataset]
-            if staged[week] is None:
-                write_csv(rows.where(_in_week(moment, week)), stage / dataset, bom=False)
-            stage.publish(staged[week] or dataset, dataset)
+    def publish(dataset: str) -> None:
+        publish_week(rows.where(_in_week(moment, weeks[dataset])), table, weeks[dataset], output)
 
-        return list(run_each(output.spark, weeks, publish))
+    return list(run_each(output.spark, sorted(weeks), publish))

@@ -26,36 +26,32 @@ class ControlTable:
     """The stored state of an extract: a row per table for its mark, and one per table and committed day.
 
     A mark's row has no ``logical_date``. Both kinds share one table, so that a day's record and the mark
-    that it moves are committed together or not at all.
+    that it moves are committed together or not at all. ``initial_marks`` are existing ``(table_name, last_id)``
+    rows to start from; the first commit copies them, and later they are not read again.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, initial_marks: DataFrame | None = None):
         self._spark = spark
         last_write = partial(greatest_per_key, keys=["table_name", "logical_date"], by=["commit"])
         self._table = KeyedTable(spark, path, f"{_EXPORT_SCHEMA}, commit bigint", last_write)
+        self._initial_marks = initial_marks
         self._writing = threading.Lock()
 
     @classmethod
-    def beside(cls, exports: Folder) -> "ControlTable":
+    def beside(cls, exports: Folder, initial_marks: DataFrame | None = None) -> "ControlTable":
         """The state kept in a hidden folder next to the exports that it describes."""
-        return cls(exports.spark, exports / "_control")
-
-    def seed(self, marks: DataFrame) -> "ControlTable":
-        """Start from existing ``(table_name, last_id)`` rows. Does nothing once any state is stored."""
-        if self._table.next_commit() == 0:
-            self.upsert_marks(marks)
-        return self
+        return cls(exports.spark, exports / "_control", initial_marks)
 
     def marks(self) -> DataFrame:
-        return self._table.read().where(F.col("logical_date").isNull()).select("table_name", "last_id")
+        return self._rows().where(F.col("logical_date").isNull()).select("table_name", "last_id")
 
     def exports(self) -> DataFrame:
-        return self._table.read().where(F.col("logical_date").isNotNull()).drop("commit")
+        return self._rows().where(F.col("logical_date").isNotNull()).drop("commit")
 
     def state_for(self, day: date) -> tuple[dict[str, int], dict[str, Export]]:
         """By table: the marks that are set, and the exports already committed for ``day``."""
         is_needed = F.col("logical_date").isNull() | (F.col("logical_date") == day)
-        rows = self._table.read().where(is_needed).drop("commit").collect()
+        rows = self._rows().where(is_needed).drop("commit").collect()
         marks = {row.table_name: row.last_id for row in rows if row.logical_date is None and row.last_id is not None}
         return marks, {row.table_name: Export(*row) for row in rows if row.logical_date is not None}
 
@@ -70,9 +66,16 @@ class ControlTable:
             rows.append((export.table_name, None, None, None, None, export.last_id))
         self._upsert(small_table(self._spark, rows, _EXPORT_SCHEMA))
 
+    def _rows(self) -> DataFrame:
+        if self._initial_marks is not None and self._table.next_commit() == 0:
+            return self._initial_marks.select("table_name", "last_id").to(self._table.schema)
+        return self._table.read()
+
     def _upsert(self, rows: DataFrame) -> None:
         with self._writing:
-            self._table.upsert(rows.withColumn("commit", F.lit(self._table.next_commit())).to(self._table.schema))
+            commit = self._table.next_commit()
+            changes = rows.withColumn("commit", F.lit(commit)).to(self._table.schema)
+            self._table.upsert(changes if commit else changes.union(self._rows()))
 
 
 def lookup_mark(marks: DataFrame, table: str) -> int:

@@ -197,7 +197,7 @@ def extract_split_points(spark: SparkSession, data_dir: str, ranges: int = 16) -
 
 def _control_table(data_dir: str, folder: Folder) -> ControlTable:
     """On first use, the stored state takes over the source's own marks."""
-    return ControlTable.beside(folder).seed(read_table(folder.spark, data_dir, "extract_control"))
+    return ControlTable.beside(folder, read_table(folder.spark, data_dir, "extract_control"))
 
 
 def _daily_extract(spark: SparkSession, data_dir: str, output: str | None, settings: ExtractSettings) -> DailyExtract:

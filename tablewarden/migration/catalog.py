@@ -9,14 +9,16 @@ from pyspark.sql.types import StructType
 
 from tablewarden.operators.ranking import with_rank
 from tablewarden.sources.jdbc import Database
+from tablewarden.sources.tables import TableSource
 from tablewarden.storage.catalog import TABLE, base_tables, latest_snapshot
 
-INTEGER_TYPES = ("tinyint", "smallint", "mediumint", "int", "bigint")
 # Null in a text dump, and all texts that are loaded as null unless a layout says otherwise.
 NULL_MARKER = "__NULL__"
 NULL_TEXTS = ("", NULL_MARKER, "\\N")
 # The declared type of each Spark type that goes by another name in the source database.
 _DECLARED_TYPES = {"boolean": "bit", "string": "varchar", "timestamp_ntz": "datetime"}
+# Declared types with values that JDBC would reject or bend: zero dates, long decimals, tinyints taken for flags.
+_READ_AS_TEXT = ("date", "datetime", "timestamp", "time", "year", "decimal", "tinyint")
 
 
 class TableLayout(NamedTuple):
@@ -31,8 +33,8 @@ class TableLayout(NamedTuple):
         types = {field.name: field.dataType.simpleString().partition("(")[0] for field in schema}
         return cls(name, {column: _DECLARED_TYPES.get(stored, stored) for column, stored in types.items()})
 
-    def first_integer_column(self) -> str | None:
-        return next((column for column, declared in self.columns.items() if declared in INTEGER_TYPES), None)
+    def columns_of(self, *declared_types: str) -> list[str]:
+        return [column for column, declared in self.columns.items() if declared in declared_types]
 
 
 def table_columns(table_catalog: DataFrame, column_catalog: DataFrame) -> DataFrame:
@@ -86,6 +88,18 @@ def database_layouts(database: Database, schema: str) -> list[TableLayout]:
     return _layouts(database.scan("information_schema.columns").where(in_schema), names)
 
 
+def database_source(database: Database, schema: str, layouts: Sequence[TableLayout]) -> TableSource:
+    """A live schema's tables with their exact values, each read in ranges of its first wide integer column."""
+    by_name = {layout.name: layout for layout in layouts}
+
+    def scan(table: str) -> DataFrame:
+        split_column = next(iter(by_name[table].columns_of("mediumint", "int", "bigint")), None)
+        as_text = by_name[table].columns_of(*_READ_AS_TEXT)
+        return database.scan(database.table_name(schema, table), split_column, as_text)
+
+    return scan
+
+
 def _column_lists(columns: DataFrame, table: Sequence[str], data_type: Column) -> DataFrame:
     # A server allows a table a few thousand columns at most, which bounds each list.
     column = F.struct("ordinal_position", F.col("column_name").alias("name"), data_type.alias("type"))

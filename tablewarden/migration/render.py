@@ -8,10 +8,10 @@ from pyspark.sql import types as T
 
 from tablewarden.functions.columns import named, type_of
 from tablewarden.functions.numbers import plain_number
-from tablewarden.migration.catalog import INTEGER_TYPES, NULL_MARKER, NULL_TEXTS, TableLayout
+from tablewarden.migration.catalog import NULL_MARKER, NULL_TEXTS, TableLayout
 
 # Declared types whose literal is the bare text.
-NUMERIC_TYPES = (*INTEGER_TYPES, "decimal", "numeric", "float", "double", "bit")
+NUMERIC_TYPES = ("tinyint", "smallint", "mediumint", "int", "bigint", "decimal", "numeric", "float", "double", "bit")
 # How many characters of its text a temporal type keeps; fractions of a second are cut.
 TEMPORAL_WIDTHS = {"date": 10, "datetime": 19, "timestamp": 19, "time": 8}
 # The target's conversion function and format for each declared date type.

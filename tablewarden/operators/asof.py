@@ -1,27 +1,67 @@
 """As-of join: what each probe row could see of its key's events at its own time."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tablewarden.functions.clock import HOUR, period_number, period_start
-from tablewarden.operators.combine import union_all
+from tablewarden.functions.clock import period_start
+from tablewarden.operators.combine import join_lookup, join_null_safe, union_all
 from tablewarden.operators.ranking import top_n
-from tablewarden.operators.running import Running, with_running
-from tablewarden.plans.checkpoints import materialize
-from tablewarden.plans.sizing import split_hot
+from tablewarden.plans.sizing import fits_broadcast, hot_keys
 
 _PERIOD = timedelta(minutes=10)
 
 
+@dataclass(frozen=True)
+class _Greatest:
+    """Keeps the greatest value of each of several columns."""
+
+    columns: Sequence[str]
+
+    def thin_out(self, events: DataFrame, group: Sequence[str]) -> DataFrame:
+        return events.groupBy(*group).agg(*(F.max(name).alias(name) for name in self.columns))
+
+    def scan(self, timeline: DataFrame, earlier: WindowSpec) -> DataFrame:
+        return timeline.withColumns({name: F.max(name).over(earlier) for name in self.columns})
+
+    def as_events(self, answers: DataFrame) -> DataFrame:
+        return answers
+
+
+@dataclass(frozen=True)
+class _GreatestN:
+    """Keeps the ``n`` greatest distinct values of one column."""
+
+    column: str
+    n: int
+
+    def thin_out(self, events: DataFrame, group: Sequence[str]) -> DataFrame:
+        return top_n(events.distinct(), group, [F.desc(self.column)], self.n, "_rank").drop("_rank")
+
+    def scan(self, timeline: DataFrame, earlier: WindowSpec) -> DataFrame:
+        places, challenger = [f"_place_{place}" for place in range(self.n)], F.col(self.column)
+        for place in places:
+            # Of a new value and the holder of a place, the smaller goes on to compete for the next place.
+            loser = F.when(challenger != F.col(place), F.least(challenger, place))
+            timeline = timeline.withColumn(place, F.max(challenger).over(earlier)).withColumn(self.column, loser)
+        return timeline.withColumn(self.column, F.array_compact(F.array(*places))).drop(*places)
+
+    def as_events(self, answers: DataFrame) -> DataFrame:
+        return answers.withColumn(self.column, F.explode(self.column))
+
+
+_Keeper = _Greatest | _GreatestN
+
+
 class AsOf:
     """Looks up, for rows of ``probes``, the greatest values among their key's events at or before their time.
 
     Values need not rise with time. Probes and events are never paired; they are sorted into one timeline
-    per key and scanned once. A hot key's events are first thinned out, in parallel, to the few that can
-    matter to any probe.
+    per key and scanned once. A key with too many events has them thinned out first, in parallel, to the few
+    that can matter to any probe. If a key has too many probes, timelines are also cut into periods.
     """
 
     def __init__(self, probes: DataFrame, keys: Sequence[str], probe_time: str, event_time: str):
@@ -29,64 +69,54 @@ class AsOf:
         self.keys = list(keys)
         self.time = probe_time
         self.event_time = event_time
-        self._has_hot_probes = split_hot(probes, keys)[1] is not None
+        self._has_hot_probes = hot_keys(probes, keys) is not None
 
     def greatest(self, events: DataFrame, **values: Column) -> DataFrame:
         """The probes, each with the greatest non-null value so far of every expression in ``values``."""
-
-        def thin_out(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*self.keys, self.time).agg(*(F.max(name).alias(name) for name in values))
-
-        timeline = self._timeline(self.probes, events, values, thin_out)
-        return self._scan(timeline, {name: name for name in values}).where("_is_probe").drop("_is_probe")
+        return self._look_up(self.probes, events, values, _Greatest(list(values)))
 
     def greatest_n(self, events: DataFrame, value: Column, n: int, name: str) -> DataFrame:
         """Each probe's keys and time, with an array of the ``n`` greatest distinct values so far, greatest first."""
-
-        def thin_out(rows: DataFrame) -> DataFrame:
-            return top_n(rows.distinct(), [*self.keys, self.time], [F.desc("_value")], n, "_rank").drop("_rank")
-
-        timeline = self._timeline(self.probes.select(*self.keys, self.time), events, {"_value": value}, thin_out)
-        places = [f"_place_{place}" for place in range(n)]
-        for place in places:
-            # Of a new value and the holder of a place, the smaller goes on to compete for the next place.
-            holder, challenger = F.col(place), F.col("_value")
-            loser = F.when(challenger != holder, F.least(challenger, holder))
-            timeline = self._scan(timeline, {place: "_value"}).withColumn("_value", loser)
-        return timeline.where("_is_probe").select(*self.keys, self.time, F.array_compact(F.array(*places)).alias(name))
-
-    def _timeline(
-        self,
-        probes: DataFrame,
-        events: DataFrame,
-        values: Mapping[str, Column],
-        thin_out: Callable[[DataFrame], DataFrame],
-    ) -> DataFrame:
-        named_values = (value.alias(name) for name, value in values.items())
-        rows = events.select(*self.keys, F.col(self.event_time).alias(self.time), *named_values)
-        rows, hot = split_hot(rows, self.keys)
-        if hot is not None:
-            rows = rows.unionByName(thin_out(self._delayed(hot)))
-        return union_all([probes.withColumn("_is_probe", F.lit(True)), rows.withColumn("_is_probe", F.lit(False))])
-
-    def _delayed(self, events: DataFrame) -> DataFrame:
-        """Move each event to its key's next probe, or to the end of its period. No probe can tell the difference."""
-        period = period_start(F.col(self.time), _PERIOD)
-        by_period = self.probes.groupBy(*self.keys, period.alias("_period"))
-        probe_times = by_period.agg(F.collect_set(self.time).alias("_times"))
+        return self._look_up(self.probes.select(*self.keys, self.time), events, {name: value}, _GreatestN(name, n))
+
+    def _look_up(self, probes: DataFrame, log: DataFrame, values: Mapping[str, Column], keeper: _Keeper) -> DataFrame:
+        timed = log.withColumns({self.time: F.col(self.event_time), **values}).select(*self.keys, self.time, *values)
+        events = self._with_hot_keys_thinned_out(timed, keeper)
+        if not self._has_hot_probes:
+            return self._scan(probes, events, self.keys, keeper)
+        events = events.unionByName(self._seen_before_each_period(timed, keeper))
+        by_period = self._scan(self._with_period(probes), self._with_period(events), [*self.keys, "_period"], keeper)
+        return by_period.drop("_period")
+
+    def _scan(self, probes: DataFrame, events: DataFrame, keys: Sequence[str], keeper: _Keeper) -> DataFrame:
+        timeline = union_all([probes.withColumn("_is_probe", F.lit(True)), events])
+        in_order = Window.partitionBy(*keys).orderBy(self.time, F.asc_nulls_first("_is_probe"))
+        scanned = keeper.scan(timeline, in_order.rowsBetween(Window.unboundedPreceding, -1))
+        return scanned.where("_is_probe").drop("_is_probe")
+
+    def _with_hot_keys_thinned_out(self, events: DataFrame, keeper: _Keeper) -> DataFrame:
+        """Move a hot key's events on to its next probe or period, which no probe can notice, and merge them there."""
+        hot = hot_keys(events, self.keys)
+        if hot is None:
+            return events
+        probes, period = join_null_safe(self.probes, hot, self.keys, "semi"), [*self.keys, "_period"]
+        probe_times = self._with_period(probes).groupBy(*period).agg(F.collect_set(self.time).alias("_times"))
         next_probe = F.array_min(F.filter("_times", lambda time: time >= F.col(self.time)))
-        return (
-            events.withColumn("_period", period)
-            .join(probe_times, [*self.keys, "_period"], "left")
+        delayed = (
+            self._with_period(join_null_safe(events, hot, self.keys, "semi"))
+            .transform(join_lookup, probe_times, period, "left", is_small=fits_broadcast(probes))
             .withColumn(self.time, F.coalesce(next_probe, F.col("_period") + F.lit(_PERIOD)))
             .drop("_period", "_times")
         )
-
-    def _scan(self, timeline: DataFrame, sources: Mapping[str, str]) -> DataFrame:
-        """Add the running maximum of each source column over the key's earlier rows."""
-        order = [self.time, "_is_probe"]
-        maxima = {name: Running(F.max, F.col(source), inclusive=False) for name, source in sources.items()}
-        if self._has_hot_probes:
-            return with_running(materialize(timeline), self.keys, order, maxima, period_number(F.col(self.time), HOUR))
-        window = Window.partitionBy(*self.keys).orderBy(*order)
-        return timeline.withColumns({name: maximum.over(window) for name, maximum in maxima.items()})
+        others = join_null_safe(events, hot, self.keys, "anti")
+        return others.unionByName(keeper.thin_out(delayed, [*self.keys, self.time]))
+
+    def _seen_before_each_period(self, events: DataFrame, keeper: _Keeper) -> DataFrame:
+        """Events at the start of each period with probes that stand in for all earlier ones."""
+        start = period_start(F.col(self.time), _PERIOD)
+        starts = self.probes.select(*self.keys, start.alias(self.time)).distinct()
+        at_period_ends = keeper.thin_out(events.withColumn(self.time, start + F.lit(_PERIOD)), [*self.keys, self.time])
+        return keeper.as_events(self._scan(starts, at_period_ends, self.keys, keeper))
+
+    def _with_period(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_period", period_start(F.col(self.time), _PERIOD))

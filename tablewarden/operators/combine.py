@@ -16,14 +16,16 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stack, table: stack.unionByName(table, allowMissingColumns=True), tables)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", is_small: bool = False
+) -> DataFrame:
     """Join many rows to the one row that an aggregation computed for their key.
 
     Joined directly, the aggregation would lend the join its partitioning and a hot key would stay in one
     task. Behind a shuffle of its own, adaptive execution sees its true size, and either broadcasts it or
-    splits the hot key.
+    splits the hot key. A lookup that the caller has measured as ``is_small`` is broadcast at once.
     """
-    return rows.join(lookup.hint("rebalance"), list(keys), how)
+    return rows.join(F.broadcast(lookup) if is_small else lookup.hint("rebalance"), list(keys), how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

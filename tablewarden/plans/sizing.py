@@ -26,18 +26,26 @@ GRAPH_EDGES = Limit("spark.tablewarden.maxGraphEdges", 500_000)
 BROADCAST_ROWS = Limit("spark.tablewarden.maxBroadcastRows", 200_000)
 
 
-def split_hot(rows: DataFrame, keys: Sequence[str], limit: Limit = GROUP_ROWS) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups that fit in one task, and those of all other groups if there are any.
-
-    Measuring costs one pre-aggregated pass over the key columns.
-    """
+def hot_keys(rows: DataFrame, keys: Sequence[str], limit: Limit = GROUP_ROWS) -> DataFrame | None:
+    """The keys with too many rows for one task, if there are any. Costs one pre-aggregated pass over the keys."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    hot_keys, count = _measured(sizes.where(F.col("_size") > limit.of(rows.sparkSession)))
-    if count == 0:
+    found, count = _measured(sizes.where(F.col("_size") > limit.of(rows.sparkSession)))
+    return found if count else None
+
+
+def split_hot(rows: DataFrame, keys: Sequence[str], limit: Limit = GROUP_ROWS) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit in one task, and those of all other groups if there are any."""
+    hot = hot_keys(rows, keys, limit)
+    if hot is None:
         return rows, None
     if not keys:
         return rows.limit(0), rows
-    return join_null_safe(rows, hot_keys, keys, "anti"), join_null_safe(rows, hot_keys, keys, "semi")
+    return join_null_safe(rows, hot, keys, "anti"), join_null_safe(rows, hot, keys, "semi")
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    limit = BROADCAST_ROWS.of(rows.sparkSession)
+    return rows.limit(limit + 1).count() <= limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Listing and publishing datasets on any file system that Spark can write to."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -33,10 +34,14 @@ class Folder:
 
     def names(self, relative: str = "") -> list[str]:
         """The visible entries directly inside a folder, sorted; none if the folder is missing."""
-        if not self.exists(relative):
-            return []
-        entries = (status.getPath().getName() for status in self._fs.listStatus(self._locate(relative)))
-        return sorted(name for name in entries if not name.startswith(("_", ".")))
+        return list(self.names_from_last(relative))[::-1]
+
+    def names_from_last(self, relative: str = "") -> Iterator[str]:
+        """The same names in reverse, fetched from the JVM only as far as they are used."""
+        # Unlike a plain listing, a pattern's matches come sorted.
+        entries = self._fs.globStatus(self._hadoop_path(f"{literal_pattern(self / relative)}/*"))
+        names = (entries[index].getPath().getName() for index in reversed(range(len(entries))))
+        return (name for name in names if not name.startswith(("_", ".")))
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. An existing target is an error."""
@@ -113,6 +118,11 @@ class Stage:
         self.folder._fs.delete(self.folder._locate(relative), True)
 
 
+def literal_pattern(path: str) -> str:
+    """The file pattern that matches exactly ``path``."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", str(path))
+
+
 def output_folder(spark: SparkSession, path: str | None, purpose: str) -> Folder:
     """The folder at ``path``, or without one a new folder in the session's shared checkpoint folder."""
     return Folder(spark, path or work_folder(spark, purpose))

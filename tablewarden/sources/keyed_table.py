@@ -72,9 +72,12 @@ class KeyedTable:
 
     def _live(self) -> list[str]:
         """The latest snapshot and the changes after it."""
-        names = self.folder.names()
-        start = max((index for index, name in enumerate(names) if name.endswith(_SNAPSHOT)), default=0)
-        return names[start:]
+        live = []
+        for name in self.folder.names_from_last():
+            live.insert(0, name)
+            if name.endswith(_SNAPSHOT):
+                break
+        return live
 
     def _rows(self, commits: list[str]) -> DataFrame:
         return self.folder.spark.read.schema(self.schema).parquet(*(self.folder / name for name in commits))

@@ -1,6 +1,5 @@
 """Tables kept as ``<folder>/<name>.parquet``, each a file or a folder of files."""
 
-import re
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from typing import Any
@@ -10,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablewarden.sources.files import literal_pattern
 from tablewarden.sources.schemas import FLEET_SCHEMAS, as_struct
 
 # Anything that gives a table by its name: a Parquet folder, a database, or ``spark.table``.
 TableSource = Callable[[str], DataFrame]
 
+# A backlog is worked off in batches of this many files, so that state can expire on the way.
+FILES_PER_BATCH = 1000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table. Fleet tables have a declared schema; any other brings its own."""
@@ -35,19 +38,12 @@ def stream_table(
     folder: str,
     name: str,
     schema: str | StructType | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Read a table as a stream of its files, oldest first.
-
-    ``schema`` is needed for all but the fleet tables. Without ``files_per_batch``, a batch takes
-    every file that has arrived.
-    """
-    reader = spark.readStream.schema(schema or FLEET_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Read a table as a stream of its files, oldest first. All but the fleet tables need a ``schema``."""
+    reader = spark.readStream.schema(schema or FLEET_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches only that path.
-    literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(folder))
-    return reader.parquet(f"{literal_folder}/{{{name}.parquet}}")
+    return reader.parquet(f"{literal_pattern(folder)}/{{{name}.parquet}}")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:

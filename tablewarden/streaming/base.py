@@ -59,17 +59,21 @@ def upserting(changes: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Upsert each batch under its batch number, so that one replayed after a stop is not applied twice."""
 
     def upsert(batch: DataFrame, number: int) -> None:
-        if number < table.next_commit():
-            discard(batch)
+        if is_replay(number, table):
+            # Only computing the batch saves the stream's own state.
+            batch.write.format("noop").mode("append").save()
         else:
             table.upsert(batch, number)
 
     return changes.writeStream.foreachBatch(upsert)
 
 
-def discard(batch: DataFrame) -> None:
-    """Compute a batch whose output is already stored, because only that saves the stream's own state."""
-    batch.write.format("noop").mode("append").save()
+def is_replay(number: int, table: KeyedTable) -> bool:
+    """Whether a batch is already stored. Only the last can be, unless the stream has lost its checkpoint."""
+    last = table.next_commit() - 1
+    if number < last:
+        raise RuntimeError(f"{table.folder.path} is at batch {last}, but the stream's checkpoint at batch {number}")
+    return number == last
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewarden.extract.control import lookup_mark
 from tablewarden.metrics.scrapes import HIGH_LOCK_WAITS
 from tablewarden.plans.checkpoints import work_folder
-from tablewarden.sources.tables import read_table, stream_table
+from tablewarden.sources.tables import FILES_PER_BATCH, read_table, stream_table
 from tablewarden.streaming.base import StreamJob
 from tablewarden.streaming.events import DigestSummary, ProfileArchive, ThreadState, describe_archive
 from tablewarden.streaming.extract import IncrementalExtract
@@ -24,7 +24,7 @@ CONTRACT_ITEMS_SCHEMA = """
 
 
 def stream_incremental_extract(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Export new licence lines as their files arrive, recording progress only after each write."""
     table = "contract_items"
@@ -34,7 +34,7 @@ def stream_incremental_extract(
 
 
 def stream_lock_wait_gauge(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the lock-wait gauge up to date from the arriving scrapes, in ten-minute windows with zeros."""
     job = LockWaitGauge(spark, _path(spark, output))
@@ -45,7 +45,7 @@ def stream_lock_wait_alerts(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     threshold: int = HIGH_LOCK_WAITS,
 ) -> DataFrame:
     """Record once when a server's lock-wait alarm starts and once when it clears."""
@@ -54,14 +54,14 @@ def stream_lock_wait_alerts(
 
 
 def stream_digest_summary(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Maintain the summary by statement pattern from the arriving event log."""
     return _catch_up(DigestSummary(spark, _path(spark, output)), data_dir, files_per_batch, "perf_events")
 
 
 def stream_thread_state(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep a live table of every thread's current statement from the arriving event log."""
     return _catch_up(ThreadState(spark, _path(spark, output)), data_dir, files_per_batch, "perf_events")
@@ -71,7 +71,7 @@ def stream_profile_archive(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     profile: str = "baseline",
 ) -> DataFrame:
     """Archive the arriving events that a collection profile covers, once each and by day, and describe the archive."""
@@ -80,7 +80,7 @@ def stream_profile_archive(
 
 
 def stream_statement_lock_waits(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Match every long lock wait to the statement that suffered it, as events arrive."""
     return _catch_up(StatementLockWaits(spark, _path(spark, output)), data_dir, files_per_batch, "perf_events")
@@ -90,6 +90,6 @@ def _path(spark: SparkSession, output: str | None) -> str:
     return output or work_folder(spark, "stream")
 
 
-def _catch_up(job: StreamJob, data_dir: str, files_per_batch: int | None, *tables: str) -> DataFrame:
+def _catch_up(job: StreamJob, data_dir: str, files_per_batch: int, *tables: str) -> DataFrame:
     streams = (stream_table(job.spark, data_dir, table, files_per_batch=files_per_batch) for table in tables)
     return job.catch_up(*streams)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,7 +11,7 @@ from tablewarden.metrics.lock_waits import alarm_changes
 from tablewarden.metrics.scrapes import HIGH_LOCK_WAITS, SCRAPE
 from tablewarden.operators.ranking import greatest_per_key
 from tablewarden.sources.keyed_table import KeyedTable
-from tablewarden.streaming.base import StreamJob, upserting
+from tablewarden.streaming.base import StreamJob, is_replay, upserting
 
 # A row collected later than this after its scrape is ignored.
 MAX_DELAY = HOUR
@@ -90,11 +90,11 @@ class LockWaitAlarm(StreamJob):
 
     def _advance(self, batch: DataFrame, number: int) -> None:
         """Both writes carry the batch number, so a replay repeats only the one that had not happened."""
-        if number >= self.state.next_commit():
-            is_settled, out_of_order = self._is_settled(), Observation()
-            fresh = batch.observe(out_of_order, F.count_if(is_settled).alias("rows")).where(~is_settled)
-            self.state.replace(self._add_up(fresh.unionByName(self._carried_over(is_settled))), number)
-            self._dropped_rows += out_of_order.get["rows"]
+        if not is_replay(number, self.state):
+            is_settled = self._is_settled()
+            self._dropped_rows += batch.where(is_settled).count()
+            scrapes = batch.where(~is_settled).unionByName(self._carried_over(is_settled))
+            self.state.replace(self._add_up(scrapes), number)
         self.alerts.upsert(self._unrecorded_changes(self.state.read().where(self._is_settled())), number)
 
     def _is_settled(self) -> Column:

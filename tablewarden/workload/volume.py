@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.functions.clock import HOUR, MICROSECOND, MINUTE, period_number, period_start
+from tablewarden.functions.clock import HOUR, MICROSECOND, period_start
 from tablewarden.functions.numbers import div, sum_or_zero
 from tablewarden.operators.running import Running, with_running
+from tablewarden.plans.checkpoints import materialize
 from tablewarden.workload.events import (
     PICOS_PER_MICROSECOND,
     PROFILES,
@@ -88,7 +89,7 @@ def hourly_peaks(events: DataFrame) -> DataFrame:
     moment = F.col("moment")
     concurrency = {"running": Running(F.sum, F.col("starts") - F.col("ends"))}
     return (
-        with_running(steps, ["instance"], [moment], concurrency, segment=period_number(moment, 10 * MINUTE))
+        with_running(materialize(steps), ["instance"], [moment], concurrency)
         .where(F.col("starts") > 0)
         .groupBy("instance", period_start(moment, HOUR).alias("hour_start"))
         .agg(

@@ -148,9 +148,9 @@ def test_a_stop_between_publish_and_commit_neither_loses_nor_doubles_rows(spark,
     assert not list(Path(output.path).rglob("_staging*"))
 
 
-def test_a_dry_run_predicts_the_manifest_and_publishes_nothing(spark, output, data_dir):
+def test_a_dry_run_predicts_the_manifest_and_writes_nothing(spark, output, data_dir):
     predicted = rows_of(jobs.extract_dry_run(spark, data_dir, output.path))
-    assert output.names() == []
+    assert not output.exists()
     assert_same_rows(jobs.daily_extract_run(spark, data_dir, output.path), predicted)
 
 
@@ -158,11 +158,11 @@ def test_marks_are_last_write_wins_and_survive_a_failed_upsert(table, output):
     def marks(*rows):
         return table(rows, "table_name string, last_id long")
 
-    control = ControlTable.beside(output).seed(marks(("a", 9), ("b", None))).seed(marks(("a", 1000)))
+    control = ControlTable.beside(output, marks(("a", 9), ("b", None)))
     control.upsert_marks(marks(("a", 4), ("c", 1)))
     with pytest.raises(Exception, match="made-up failure"):
         control.upsert_marks(failing(marks(("a", 7), ("b", 7)), F.col("table_name") == "b"))
-    assert_same_rows(ControlTable.beside(output).marks(), [("a", 4), ("b", None), ("c", 1)])
+    assert_same_rows(ControlTable.beside(output, marks(("a", 1000))).marks(), [("a", 4), ("b", None), ("c", 1)])
 
 
 def test_advancing_marks_again_changes_nothing(spark, output):

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import product
@@ -100,7 +101,7 @@ def test_a_parallel_scan_reads_every_row_once(table, database, ranges):
     rows = [(key, text, datetime(2026, 3, 8, 2, 30, 0, 1)) for key in keys for text in (None, "", " 한\0 ")]
     source = table(rows, "key long, text string, moment timestamp_ntz")
     database.append(source, "items", batch_size=5)
-    scanned = database.scan("items", "key", ranges)
+    scanned = replace(database, connections=ranges).scan("items", "key")
     assert scanned.dtypes == source.dtypes
     assert scanned.rdd.getNumPartitions() == ranges
     assert_same_rows(scanned, rows)
@@ -111,6 +112,15 @@ def test_a_scan_without_any_key_value_still_reads_the_rows(table, database):
     assert database.scan("items", "key").count() == 2
 
 
+def test_columns_can_be_read_as_the_server_spells_them(database):
+    database.execute("CREATE TABLE calls (id INT, starts TIME)", "INSERT INTO calls VALUES (1, '09:15:00')")
+    assert_same_rows(database.scan("calls", "id", as_text=["starts"]), [(1, "09:15:00")])
+
+
+def test_mysql_table_names_are_quoted(spark):
+    assert Database(spark, "jdbc:mysql://host/db").table_name("shop", "old `orders`") == "`shop`.`old ``orders```"
+
+
 def test_scanning_a_missing_table_fails(database):
     with pytest.raises(Exception, match="MISSING"):
         database.scan("missing")

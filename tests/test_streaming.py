@@ -12,8 +12,9 @@ from tablewarden.sources.files import Stage
 from tablewarden.sources.tables import read_table, stream_table
 from tablewarden.streaming import jobs
 from tablewarden.streaming.arrivals import without_nearby_copies
-from tablewarden.streaming.events import ProfileArchive, ThreadState
+from tablewarden.streaming.events import DigestSummary, ProfileArchive, ThreadState
 from tablewarden.streaming.lock_waits import LockWaitAlarm
+from tablewarden.streaming.statement_waits import StatementLockWaits
 from tablewarden.workload.events import in_profile
 from tests.odd_tables import make_tables, write_table
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
@@ -178,6 +179,25 @@ def test_files_far_out_of_order_are_reported(spark, landing, output, odd_rows, n
         getattr(jobs, name)(spark, str(landing.folder), output.path, files_per_batch=1)
 
 
+@pytest.mark.parametrize("job", [DigestSummary, ProfileArchive, StatementLockWaits])
+def test_state_expires_as_the_stream_advances(spark, landing, output, odd_rows, job):
+    events = odd_rows["perf_events"]
+    for rows in (events[:-20], events[-20:-10], events[-10:]):
+        landing.deliver("perf_events", rows)
+    query = job(spark, output.path).start(stream_table(spark, str(landing.folder), "perf_events", files_per_batch=1))
+    query.awaitTermination()
+    state = [operator for progress in query.recentProgress for operator in progress.stateOperators]
+    assert sum(step.numRowsRemoved for step in state) > 0.8 * sum(step.numRowsUpdated for step in state)
+
+
+def test_a_stream_without_its_checkpoint_refuses_its_old_table(spark, landing, output, odd_rows):
+    landing.deliver("perf_events", odd_rows["perf_events"])
+    job = ThreadState(spark, output.path)
+    job.table.upsert(job.table.read(), commit=5)
+    with pytest.raises(Exception, match="is at batch 5"):
+        job.catch_up(stream_table(spark, str(landing.folder), "perf_events"))
+
+
 def test_a_running_stream_picks_up_new_files_and_leaves_the_session_as_it_was(spark, landing, output, odd_rows):
     landing.deliver("perf_events", odd_rows["perf_events"][500:])
     job, before = ThreadState(spark, output.path), spark.conf.getAll
