@@ -3,105 +3,34 @@
 import argparse
 import inspect
 import logging
-import tomllib
 import typing
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from tablewarden.exports.ingest import ingest
-from tablewarden.exports.inventory import inventory
-from tablewarden.extract.backfill import backfill, date_range, describe_days
-from tablewarden.extract.control import ControlTable
-from tablewarden.extract.daily import DailyExtract
-from tablewarden.extract.settings import ExtractSettings
-from tablewarden.jobs import Job, all_jobs
-from tablewarden.migration.catalog import database_layouts, database_source
-from tablewarden.migration.script import BATCH_SIZE, LoadScript
+from tablewarden.commands import COMMANDS
+from tablewarden.jobs import all_jobs
 from tablewarden.plans.parallel import PartialFailure
 from tablewarden.session import build_session
-from tablewarden.sources.files import Folder, publish_parquet
-from tablewarden.sources.jdbc import Database
-from tablewarden.sources.tables import TableSource, parquet_source, small_table
-from tablewarden.storage.compaction import compact
+from tablewarden.sources.files import publish_parquet
 
 log = logging.getLogger(__name__)
 
 _PARSERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
-
-
-def extract_command(
-    spark: SparkSession,
-    source: str,
-    settings: str,
-    output: str,
-    logical_time: datetime,
-    now: datetime | None = None,
-    login: str | None = None,
-    marks_table: str | None = None,
-    dry_run: bool = False,
-) -> DataFrame:
-    """Run the daily extract of a settings file against a JDBC URL or a Parquet folder."""
-    config, folder = ExtractSettings.load(settings), Folder(spark, output)
-    tables = _source(spark, source, login, config.split_columns)
-    control = ControlTable.beside(folder, tables(marks_table) if marks_table else None)
-    extract = DailyExtract(tables, config, folder, control)
-    return extract.preview(logical_time, now) if dry_run else extract.run(logical_time, now)
-
-
-def backfill_command(
-    spark: SparkSession,
-    source: str,
-    settings: str,
-    output: str,
-    table: str,
-    first: date,
-    last: date,
-    login: str | None = None,
-) -> DataFrame:
-    """Rebuild one table's exports for a range of past logical dates."""
-    config, folder, days = ExtractSettings.load(settings), Folder(spark, output), date_range(first, last)
-    rows = _source(spark, source, login, config.split_columns)(table)
-    backfill(rows, table, config, days, folder, ControlTable.beside(folder))
-    return describe_days(folder, table, rows.schema, days)
-
-
-def migrate_command(
-    spark: SparkSession, url: str, schema: str, output: str, login: str | None = None, batch_size: int = BATCH_SIZE
-) -> DataFrame:
-    """Write the load script of a live database's schema, finding its tables in information_schema."""
-    database = _database(spark, url, login)
-    layouts = database_layouts(database, schema)
-    script = LoadScript(spark, database_source(database, schema, layouts), layouts, batch_size)
-    script.write(output)
-    return script.table_sizes()
-
-
-def inventory_command(spark: SparkSession, folder: str) -> DataFrame:
-    """Take stock of the CSV datasets under an export folder."""
-    return inventory(Folder(spark, folder))
-
-
-def ingest_command(spark: SparkSession, export: str, schema: str, output: str) -> DataFrame:
-    """Load a CSV export under a declared schema, and count the quarantined rows by reason."""
-    return ingest(export, schema, Folder(spark, output)).quarantined.groupBy("quarantine_reason").count()
-
-
-def compact_command(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Rewrite a Parquet table of many small files to a new path, if the gain justifies it."""
-    schema = "path string, rewritten boolean, files_before bigint, bytes_before bigint, files_after bigint"
-    return small_table(spark, [compact(spark, source, target)], schema)
-
-
-COMMANDS: dict[str, Job] = {
-    "extract": extract_command,
-    "backfill": backfill_command,
-    "migrate": migrate_command,
-    "inventory": inventory_command,
-    "ingest": ingest_command,
-    "compact": compact_command,
+# What the options mean whose names do not say it all.
+_OPTION_HELP = {
+    "data_dir": "folder that holds each table as <name>.parquet",
+    "definitions": "TOML file of metric definitions",
+    "load_id": "name under which the target remembers this load",
+    "logical_time": "start of the day that the run is for, with a zone, as in 2026-06-30T20:00Z",
+    "login": "TOML file of JDBC options such as user and password",
+    "marks_table": "source table of (table_name, last_id) rows to take the first marks from",
+    "now": "time of the run on the source's clock",
+    "output": "folder to publish into",
+    "settings": "TOML file that gives each table its extract strategy",
+    "threshold": "lock waits from which a scrape counts as high",
+    "week_of": "publish only the ISO week of this date",
 }
 
 
@@ -138,29 +67,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = "--" + parameter.name.replace("_", "-")
+    flag, text = "--" + parameter.name.replace("_", "-"), _OPTION_HELP.get(parameter.name, "")
     if parameter.annotation is bool:
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action="store_true", help=text)
     elif parameter.default is parameter.empty:
-        command.add_argument(flag, type=_parser_for(parameter.annotation), required=True)
+        command.add_argument(flag, type=_parser_for(parameter.annotation), required=True, help=text)
     else:
-        note = None if parameter.default is None else "default: %(default)s"
-        command.add_argument(flag, type=_parser_for(parameter.annotation), default=parameter.default, help=note)
+        text = text if parameter.default is None else f"{text} (default: %(default)s)"
+        command.add_argument(flag, type=_parser_for(parameter.annotation), default=parameter.default, help=text)
 
 
 def _parser_for(annotation: type) -> Callable[[str], object]:
     """How to read an option's text. Of a union such as ``date | None`` the first member counts."""
     return _PARSERS.get((*typing.get_args(annotation), annotation)[0], str)
-
-
-def _database(spark: SparkSession, url: str, login: str | None) -> Database:
-    """``login`` is a TOML file of JDBC options, which keeps the password off the command line."""
-    options = tomllib.loads(Path(login).read_text(encoding="utf-8")) if login else {}
-    connections = options.pop("connections", Database.connections)
-    return Database(spark, url, {name: str(value) for name, value in options.items()}, connections)
-
-
-def _source(spark: SparkSession, address: str, login: str | None, split_columns: Mapping[str, str]) -> TableSource:
-    if address.startswith("jdbc:"):
-        return _database(spark, address, login).source(split_columns)
-    return parquet_source(spark, address)

@@ -17,7 +17,7 @@ from tablewarden.extract.settings import ExtractSettings
 from tablewarden.extract.strategies import CreatedLastDay, FullSnapshot, IdIncrement, YearSnapshot
 from tablewarden.functions.clock import DAY, at, since_midnight
 from tablewarden.functions.columns import any_of, named, row_hash
-from tablewarden.operators.cleanse import cleanse
+from tablewarden.operators.cleanse import cleanse, distinct_rows
 from tablewarden.plans.parallel import run_each
 from tablewarden.sources.csv import header_line, read_csv, write_csv
 from tablewarden.sources.files import Folder, Stage
@@ -59,7 +59,7 @@ def backfill(
             is_wanted, row_days = _committed_days(strategy.key(rows), table, days, control)
 
     # Rows are shuffled once each and only then copied to their days.
-    chosen = rows.where(is_wanted).distinct()
+    chosen = distinct_rows(rows.where(is_wanted), settings.collation)
     order = [named(strategy.order_by)] if strategy.order_by else []
     if order:
         chosen = chosen.repartitionByRange(*order, row_hash(rows))

@@ -10,6 +10,7 @@ from tablewarden.extract.control import ControlTable
 from tablewarden.extract.publish import Export, day_path, publish_extract
 from tablewarden.extract.settings import ExtractSettings
 from tablewarden.extract.strategies import IdIncrement, Scope
+from tablewarden.operators.cleanse import distinct_rows
 from tablewarden.operators.combine import union_all
 from tablewarden.plans.parallel import run_each
 from tablewarden.sources.files import Folder
@@ -35,13 +36,13 @@ class DailyExtract:
         others; it is raised at the end in a ``PartialFailure``.
         """
         spark, settings = self.output.spark, self.settings
-        scope = Scope(settings.logical_date(logical_time), now or settings.now())
+        scope = settings.scope(logical_time, now)
         marks, committed = self.control.state_for(scope.logical_date)
 
         def extract(table: str) -> Export:
             if table in committed:
                 return committed[table]
-            above_mark = replace(scope, from_id=marks.get(table, settings.initial_mark))
+            above_mark = replace(scope, from_id=marks.get(table, scope.from_id))
             export = publish_extract(self.source(table), table, settings.tables[table], above_mark, self.output)
             self.control.commit(export)
             return export
@@ -53,10 +54,10 @@ class DailyExtract:
 
     def preview(self, logical_time: datetime, now: datetime | None = None) -> DataFrame:
         """The manifest that a first run for this date would give. Nothing is published or committed."""
-        scope = Scope(self.settings.logical_date(logical_time), now or self.settings.now())
+        scope = self.settings.scope(logical_time, now)
         marks, _ = self.control.state_for(scope.logical_date)
         return union_all(
-            self._preview_table(table, replace(scope, from_id=marks.get(table, self.settings.initial_mark)))
+            self._preview_table(table, replace(scope, from_id=marks.get(table, scope.from_id)))
             for table in self.settings.tables
         )
 
@@ -65,14 +66,10 @@ class DailyExtract:
         last_id = F.lit(None)
         if isinstance(strategy, IdIncrement):
             last_id = F.coalesce(F.max(strategy.key(rows)), F.lit(scope.from_id))
-        return (
-            strategy.select(rows, scope)
-            .distinct()
-            .agg(
-                F.lit(table).alias("table_name"),
-                F.lit(strategy.mode).alias("extract_mode"),
-                F.count("*").alias("row_count"),
-                last_id.cast("long").alias("new_last_id"),
-                F.lit(day_path(scope.logical_date, table)).alias("path"),
-            )
+        return distinct_rows(strategy.select(rows, scope), scope.collation).agg(
+            F.lit(table).alias("table_name"),
+            F.lit(strategy.mode).alias("extract_mode"),
+            F.count("*").alias("row_count"),
+            last_id.cast("long").alias("new_last_id"),
+            F.lit(day_path(scope.logical_date, table)).alias("path"),
         )

@@ -15,7 +15,7 @@ from tablewarden.extract.control import ControlTable, advance_marks, lookup_mark
 from tablewarden.extract.daily import DailyExtract
 from tablewarden.extract.publish import day_path, publish_extract
 from tablewarden.extract.settings import ExtractSettings
-from tablewarden.extract.strategies import Scope, Strategy, YearSnapshot
+from tablewarden.extract.strategies import Strategy, YearSnapshot
 from tablewarden.operators.cleanse import cleanse
 from tablewarden.operators.profile import per_table
 from tablewarden.sources.csv import read_csv
@@ -215,6 +215,6 @@ def _publish(
     strategy: Strategy | None = None,
 ) -> DataFrame:
     rows, folder = read_table(spark, data_dir, table), output_folder(spark, output, "extract")
-    scope = Scope(SALESDB.logical_date(logical_time), now)
+    scope = SALESDB.scope(logical_time, now)
     export = publish_extract(rows, table, strategy or SALESDB.tables[table], scope, folder)
     return read_csv(spark, folder / export.path, rows.schema)

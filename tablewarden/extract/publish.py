@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.extract.strategies import IdIncrement, Scope, Strategy
 from tablewarden.functions.columns import named, row_hash
-from tablewarden.operators.cleanse import cleanse
+from tablewarden.operators.cleanse import cleanse, distinct_rows
 from tablewarden.sources.csv import write_csv
 from tablewarden.sources.files import Folder, Stage
 
@@ -42,7 +42,7 @@ def extract_rows(rows: DataFrame, strategy: Strategy, scope: Scope) -> DataFrame
     Repeats are dropped and the order is fixed on raw values, so rows that only cleansing makes equal
     all stay.
     """
-    chosen = strategy.select(rows, scope).distinct()
+    chosen = distinct_rows(strategy.select(rows, scope), scope.collation)
     if strategy.order_by:
         chosen = chosen.orderBy(named(strategy.order_by), row_hash(rows))
     return cleanse(chosen)

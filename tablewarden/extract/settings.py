@@ -12,6 +12,7 @@ from tablewarden.extract.strategies import (
     CreatedLastDay,
     FullSnapshot,
     IdIncrement,
+    Scope,
     Strategy,
     YearRangeSnapshot,
     YearSnapshot,
@@ -28,6 +29,8 @@ class ExtractSettings:
     run_time: time = time(5)
     # The mark of a table that has none yet. Ids at or below it are never exported.
     initial_mark: int = 0
+    # Set to "UTF8_LCASE_RTRIM" to drop repeats as a server does that ignores case and trailing spaces.
+    collation: str | None = None
     retries: int = 2
     retry_delay_seconds: float = 300
     tables_at_once: int = 8
@@ -52,9 +55,10 @@ class ExtractSettings:
             raise ValueError("the logical time needs a time zone")
         return logical_time.astimezone(ZoneInfo(self.time_zone)).date()
 
-    def now(self) -> datetime:
-        """The present time on the source's clock."""
-        return datetime.now(ZoneInfo(self.time_zone)).replace(tzinfo=None)
+    def scope(self, logical_time: datetime, now: datetime | None = None) -> Scope:
+        """The scope of a run before any mark is known. ``now`` is the present on the source's clock unless given."""
+        now = now or datetime.now(ZoneInfo(self.time_zone)).replace(tzinfo=None)
+        return Scope(self.logical_date(logical_time), now, self.initial_mark, self.collation)
 
 
 def choose_strategy(table: str, options: Mapping[str, Any]) -> Strategy:

@@ -22,6 +22,8 @@ class Scope:
     now: datetime | None = None
     # The high-water mark: ids above it are new.
     from_id: int = 0
+    # The collation under which rows count as repeats; without one, texts are compared exactly.
+    collation: str | None = None
 
 
 @dataclass(frozen=True)

@@ -19,10 +19,24 @@ def type_of(rows: DataFrame, name: str) -> DataType:
     return {field.name.lower(): field.dataType for field in rows.schema}[name.lower()]
 
 
+def same_names(first: Iterable[str], second: Iterable[str]) -> bool:
+    """Whether two tables have the same columns, in any order. Databases fold the case of unquoted names."""
+    return sorted(map(str.lower, first)) == sorted(map(str.lower, second))
+
+
 def is_text(data_type: DataType) -> bool:
     return isinstance(data_type, StringType)
 
 
+def numbers_first(rows: DataFrame, keys: Iterable[str]) -> list[str]:
+    """Grouping keys in the order in which they sort fastest.
+
+    Spark compares the first eight bytes of the first key before it compares rows, and the names of servers
+    and tables tend to begin alike.
+    """
+    return sorted(keys, key=lambda key: is_text(type_of(rows, key)))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
-from tablewarden.functions.columns import is_text, named, type_of
+from tablewarden.functions.columns import is_text, named, same_names, type_of
 from tablewarden.functions.text import parse_date
 from tablewarden.migration.catalog import TableLayout
 from tablewarden.migration.render import DATE_CONVERSIONS, TEMPORAL_WIDTHS, scrubbed
@@ -79,9 +79,9 @@ def orphan_keys(source: TableSource, foreign_keys: Iterable[ForeignKey]) -> Data
 
 def reconcile(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Compare two tables by their unique ``key``: every ``missing`` row, ``extra`` row and ``changed`` value."""
-    if sorted(source.columns) != sorted(target.columns):
+    if not same_names(source.columns, target.columns):
         raise ValueError(f"the target has the columns {target.columns}, but the source has {source.columns}")
-    columns = [name for name in source.columns if name != key]
+    columns = source.drop(key).columns
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(named(key), F.struct(*map(named, columns)).alias(name))

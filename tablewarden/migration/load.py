@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewarden.functions.clock import period_start
-from tablewarden.functions.columns import named
+from tablewarden.functions.columns import named, same_names
 from tablewarden.migration.render import scrubbed, unless_null_text
 from tablewarden.migration.script import BATCH_SIZE
 from tablewarden.operators.cleanse import map_text
@@ -55,13 +55,10 @@ def load_table(rows: DataFrame, target: Target, load_id: str) -> None:
     """Append ``rows`` to ``target``. Nothing is written if the target is missing or has other columns."""
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", load_id, re.ASCII):
         raise ValueError(f"a load id consists of letters, digits, '_', '.' and '-', unlike {load_id!r}")
-    # Databases fold the case of unquoted names, so only the spelling has to agree.
-    source_names = {name.lower(): name for name in rows.columns}
     columns = target.read().columns
-    if sorted(source_names) != sorted(name.lower() for name in columns):
+    if not same_names(columns, rows.columns):
         raise ValueError(f"the target has the columns {columns}, but the source has {rows.columns}")
-    aligned = as_loaded(rows).select(*(named(source_names[name.lower()]).alias(name) for name in columns))
-    target.append_once(aligned, load_id)
+    target.append_once(as_loaded(rows).select(*(named(name).alias(name) for name in columns)), load_id)
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewarden.functions.columns import named, type_of
+from tablewarden.functions.columns import named, same_names, type_of
 from tablewarden.functions.numbers import plain_number
 from tablewarden.migration.catalog import NULL_MARKER, NULL_TEXTS, TableLayout
 
@@ -70,7 +70,7 @@ def literal(text: Column, declared: str, null_texts: Sequence[str] = NULL_TEXTS)
 
 def render_text(rows: DataFrame, layout: TableLayout, *keep: Column) -> DataFrame:
     """The layout's columns in their text form, followed by ``keep``."""
-    if sorted(map(str.lower, layout.columns)) != sorted(map(str.lower, rows.columns)):
+    if not same_names(layout.columns, rows.columns):
         raise ValueError(f"{layout.name} has the columns {rows.columns}, but the catalog lists {list(layout.columns)}")
     texts = (
         value_text(named(name), type_of(rows, name), declared).alias(name)

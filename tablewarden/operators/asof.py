@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewarden.functions.clock import period_start
+from tablewarden.functions.columns import numbers_first
 from tablewarden.operators.combine import join_lookup, join_null_safe, union_all
 from tablewarden.operators.ranking import top_n
 from tablewarden.plans.sizing import fits_broadcast, hot_keys
@@ -22,7 +23,7 @@ class _Greatest:
     columns: Sequence[str]
 
     def thin_out(self, events: DataFrame, group: Sequence[str]) -> DataFrame:
-        return events.groupBy(*group).agg(*(F.max(name).alias(name) for name in self.columns))
+        return events.groupBy(*numbers_first(events, group)).agg(*(F.max(name).alias(name) for name in self.columns))
 
     def scan(self, timeline: DataFrame, earlier: WindowSpec) -> DataFrame:
         return timeline.withColumns({name: F.max(name).over(earlier) for name in self.columns})
@@ -85,12 +86,12 @@ class AsOf:
         if not self._has_hot_probes:
             return self._scan(probes, events, self.keys, keeper)
         events = events.unionByName(self._seen_before_each_period(timed, keeper))
-        by_period = self._scan(self._with_period(probes), self._with_period(events), [*self.keys, "_period"], keeper)
+        by_period = self._scan(self._with_period(probes), self._with_period(events), ["_period", *self.keys], keeper)
         return by_period.drop("_period")
 
     def _scan(self, probes: DataFrame, events: DataFrame, keys: Sequence[str], keeper: _Keeper) -> DataFrame:
         timeline = union_all([probes.withColumn("_is_probe", F.lit(True)), events])
-        in_order = Window.partitionBy(*keys).orderBy(self.time, F.asc_nulls_first("_is_probe"))
+        in_order = Window.partitionBy(*numbers_first(probes, keys)).orderBy(self.time, F.asc_nulls_first("_is_probe"))
         scanned = keeper.scan(timeline, in_order.rowsBetween(Window.unboundedPreceding, -1))
         return scanned.where("_is_probe").drop("_is_probe")
 
@@ -109,13 +110,13 @@ class AsOf:
             .drop("_period", "_times")
         )
         others = join_null_safe(events, hot, self.keys, "anti")
-        return others.unionByName(keeper.thin_out(delayed, [*self.keys, self.time]))
+        return others.unionByName(keeper.thin_out(delayed, [self.time, *self.keys]))
 
     def _seen_before_each_period(self, events: DataFrame, keeper: _Keeper) -> DataFrame:
         """Events at the start of each period with probes that stand in for all earlier ones."""
         start = period_start(F.col(self.time), _PERIOD)
         starts = self.probes.select(*self.keys, start.alias(self.time)).distinct()
-        at_period_ends = keeper.thin_out(events.withColumn(self.time, start + F.lit(_PERIOD)), [*self.keys, self.time])
+        at_period_ends = keeper.thin_out(events.withColumn(self.time, start + F.lit(_PERIOD)), [self.time, *self.keys])
         return keeper.as_events(self._scan(starts, at_period_ends, self.keys, keeper))
 
     def _with_period(self, rows: DataFrame) -> DataFrame:

@@ -16,6 +16,14 @@ def map_text(rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
     )
 
 
+def distinct_rows(rows: DataFrame, collation: str | None = None) -> DataFrame:
+    """Drop repeated rows. Of rows that are equal only under a ``collation``, any one is kept."""
+    if collation is None:
+        return rows.distinct()
+    collated = map_text(rows, lambda value: F.collate(value, collation)).distinct()
+    return map_text(collated, lambda value: F.collate(value, "UTF8_BINARY"))
+
+
 def trim_strings(rows: DataFrame) -> DataFrame:
     """Strip surrounding white space."""
     return map_text(rows, text.strip)

@@ -7,10 +7,11 @@ any larger one is solved by joins across the cluster, with the same result.
 
 from collections.abc import Callable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from tablewarden.operators import small_graphs
@@ -54,10 +55,12 @@ def _solve(
 def _search_in_tasks(
     edges: DataFrame, keys: Sequence[str], fields: str, search: Callable[[small_graphs.Edges], Iterator[tuple]]
 ) -> DataFrame:
-    @F.pandas_udf(ArrayType(StructType.fromDDL(fields)))
-    def search_each(sources: pd.Series, targets: pd.Series) -> pd.Series:
-        graphs = (zip(source.tolist(), target.tolist()) for source, target in zip(sources, targets))
-        return pd.Series([list(search(graph)) for graph in graphs])
+    result_type = ArrayType(StructType.fromDDL(fields))
+
+    @F.arrow_udf(result_type)
+    def search_each(sources: pa.Array, targets: pa.Array) -> pa.Array:
+        graphs = map(zip, sources.to_pylist(), targets.to_pylist())
+        return pa.array([list(search(graph)) for graph in graphs], to_arrow_type(result_type))
 
     graphs = edges.groupBy(*keys).agg(F.collect_set(F.struct("source", "target")).alias("edges"))
     return graphs.select(*keys, F.inline(search_each("edges.source", "edges.target")))

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewarden.functions.columns import named, row_hash
+from tablewarden.functions.columns import named, numbers_first, row_hash
 from tablewarden.operators.combine import join_null_safe
 from tablewarden.operators.running import Running, with_running
 from tablewarden.plans.checkpoints import materialize
@@ -23,7 +23,8 @@ _ROW_BITS = 33
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[Column | str]) -> DataFrame:
     """The whole row with the greatest ``by`` for each key, nulls lowest. Reduced before the shuffle."""
     others = F.struct(*(named(name) for name in rows.columns if name not in keys))
-    winners = rows.groupBy(*map(named, keys)).agg(F.max_by(others, F.struct(*by)).alias("_winner"))
+    groups = rows.groupBy(*map(named, numbers_first(rows, keys)))
+    winners = groups.agg(F.max_by(others, F.struct(*by)).alias("_winner"))
     return winners.select(*map(named, keys), "_winner.*").select(*map(named, rows.columns))
 
 
@@ -38,6 +39,7 @@ def top_n(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int,
         number = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
         return candidates.withColumn(name, number).where(F.col(name) <= n)
 
+    keys = numbers_first(rows, keys)
     if n > _LONG_LIST:
         rows = first_rows(rows, *keys, F.pmod(row_hash(rows), _SALTS))
     return first_rows(rows, *keys)
@@ -52,7 +54,8 @@ def with_rank(
     """
     order = [F.desc(column) if descending else F.asc(column) for column in by]
     small, hot = split_hot(rows, keys)
-    ranked = small.withColumn(name, F.rank().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
+    window = Window.partitionBy(*numbers_first(rows, keys)).orderBy(*order)
+    ranked = small.withColumn(name, F.rank().over(window).cast("long"))
     if hot is None:
         return ranked
     ties = materialize(hot.groupBy(*keys, *by).agg(F.count("*").alias("_ties")))

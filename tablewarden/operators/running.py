@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tablewarden.functions.columns import numbers_first
 from tablewarden.plans.checkpoints import materialize
 from tablewarden.plans.sizing import split_hot
 
@@ -42,7 +43,7 @@ def with_running(
     if segment is not None:
         return _scan_segments(rows.withColumn("_segment", segment), keys, order, columns)
     small, hot = split_hot(rows, keys)
-    window = Window.partitionBy(*keys).orderBy(*order)
+    window = Window.partitionBy(*numbers_first(rows, keys)).orderBy(*order)
     scanned = small.withColumns({name: running.over(window) for name, running in columns.items()})
     if hot is None:
         return scanned
@@ -72,7 +73,7 @@ def _scan_segments(
         .withColumns({name: scan._replace(inclusive=False).over(across_segments) for name, scan in scans.items()})
     )
 
-    within_segment = Window.partitionBy(*keys, "_segment").orderBy("_is_row", *order)
+    within_segment = Window.partitionBy("_segment", *keys).orderBy("_is_row", *order)
     return (
         values.withColumn("_is_row", F.lit(True))
         .unionByName(carried.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)

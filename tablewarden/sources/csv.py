@@ -12,7 +12,7 @@ BYTE_ORDER_MARK = "\ufeff"
 # A file with line breaks inside values cannot be split, so no file may outgrow one reading task.
 ROWS_PER_FILE = 1_000_000
 
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_DIALECT = {"header": True, "escape": '"'}
 
 
 def write_csv(rows: DataFrame, path: str, bom: bool = True, partition_by: str | None = None) -> None:
@@ -30,6 +30,7 @@ def write_csv(rows: DataFrame, path: str, bom: bool = True, partition_by: str |
     nothing = '""' if len(columns) == 1 else ""
     writer = rows.write.options(
         **_DIALECT,
+        lineSep="\n",
         nullValue=nothing,
         emptyValue=nothing,
         ignoreLeadingWhiteSpace=False,
@@ -48,9 +49,11 @@ def header_line(columns: Sequence[str], bom: bool = True) -> str:
     return (BYTE_ORDER_MARK if bom else "") + line.getvalue()
 
 
-def csv_reader(spark: SparkSession) -> DataFrameReader:
+def csv_reader(spark: SparkSession, detect_line_ends: bool = False) -> DataFrameReader:
+    """A reader of the dialect. Detecting line ends also admits files that were written with CR LF."""
     # Left unset, the escape's own escape is NUL, which then vanishes from quoted values.
-    return spark.read.options(**_DIALECT, multiLine=True, charToEscapeQuoteEscaping='"')
+    reader = spark.read.options(**_DIALECT, multiLine=True, charToEscapeQuoteEscaping='"')
+    return reader if detect_line_ends else reader.option("lineSep", "\n")
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:

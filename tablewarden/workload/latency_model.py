@@ -37,15 +37,15 @@ class LatencyModel:
     def fit(cls, statements: DataFrame) -> "LatencyModel":
         """Learn from ``event_name``, ``digest_text``, ``rows_examined`` and ``actual_sec``."""
         cells = materialize(
-            statements.groupBy("event_name", "digest_text", F.round(_work()).alias("work_band")).agg(
+            statements.groupBy("event_name", "digest_text", F.rint(_work()).alias("work_band")).agg(
                 F.count("*").alias("weight"),
                 F.avg(_work()).alias("work"),
-                F.percentile_approx(F.log("actual_sec"), 0.5, 200).alias("log_sec"),
+                _median(F.log("actual_sec")).alias("log_sec"),
             )
         )
         intercept, slope = _weighted_line(cells)
         residuals = cells.withColumn("residual", F.col("log_sec") - (F.col("work") * slope + F.lit(intercept)))
-        kinds = residuals.groupBy("event_name").agg(F.percentile_approx("residual", 0.5).alias("kind_effect"))
+        kinds = residuals.groupBy("event_name").agg(_median(F.col("residual")).alias("kind_effect"))
         pull = _clipped(F.col("residual") - F.col("kind_effect"), _MAX_PULL)
         digests = (
             join_lookup(residuals, kinds, ["event_name"])
@@ -81,6 +81,11 @@ def _work() -> Column:
     return F.log1p(F.zeroifnull("rows_examined"))
 
 
+def _median(logarithm: Column) -> Column:
+    """The median to within 1%. All durations together have only a few thousand such steps to be counted."""
+    return F.median(F.rint(logarithm * 100)) / 100
+
+
 def _clipped(value: Column, limit: float) -> Column:
     return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
 

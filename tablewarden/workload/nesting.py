@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.operators.combine import union_all
 from tablewarden.operators.forest import climb
 from tablewarden.plans.checkpoints import materialize
 from tablewarden.workload.events import (
@@ -20,6 +19,10 @@ from tablewarden.workload.events import (
     total_picos,
 )
 
+_TOTALS = ("children", "statements", "waited")
+# The event key in the order that sorts fastest.
+_EVENT_ID_FIRST = ["event_id", *THREAD]
+
 
 def time_breakdown(events: DataFrame) -> DataFrame:
     """Count and time of stages and waits by the pattern of their statement, directly above or one stage up."""
@@ -43,52 +46,44 @@ def rollup_to_roots(events: DataFrame) -> DataFrame:
     An event whose parent was lost is a root too, marked ``is_orphan``. Children are first summed into
     their parents, so only the few events that both have and are a parent need to climb to their root.
     """
-    parent_id = F.when(F.col("nesting_event_id") < F.col("event_id"), F.col("nesting_event_id"))
-    nodes = materialize(
-        distinct_events(
-            events,
-            "event_name",
-            F.col("nesting_event_id").isNotNull().alias("is_orphan"),
-            parent_id.alias("parent"),
-            F.when(is_event(WAIT), picos()).alias("picos"),
-        )
-    )
-    nested = nodes.dropna(subset="parent")
-    broods = nested.groupBy(*THREAD, F.col("parent").alias("event_id")).agg(
-        F.count("*").alias("children"),
-        F.count_if(is_event(STATEMENT)).alias("statements"),
-        total_picos("picos").alias("waited"),
-    )
-    families = materialize(nodes.drop("picos").join(broods, EVENT, "full"))
-
-    # A brood without an event marks a lost parent. Its children lose their link and become roots.
+    families = materialize(_with_children(events))
+    # Children without an event of their own above them mark a lost parent. Their link counts for nothing.
     lost = families.where(F.col("event_name").isNull()).select(*THREAD, F.col("event_id").alias("parent"))
     linked = families.dropna(subset="parent")
-    roots = union_all(
-        [
-            families.where(F.col("event_name").isNotNull() & F.col("parent").isNull()),
-            linked.join(lost, [*THREAD, "parent"], "semi"),
-        ]
-    )
+    top_level = families.where(F.col("event_name").isNotNull() & F.col("parent").isNull())
+    roots = top_level.unionByName(linked.join(lost, [*THREAD, "parent"], "semi"))
+
     inner = linked.dropna(subset="children").join(lost, [*THREAD, "parent"], "anti")
-    climbed = climb(inner.drop("event_name", "is_orphan").withColumnRenamed("event_id", "node"), THREAD)
-    below = climbed.groupBy(*THREAD, F.col("top").alias("event_id")).agg(
-        *(F.sum(name).alias(f"deeper_{name}") for name in ("children", "statements", "waited")),
-        F.max("distance").alias("distance"),
+    deeper = (
+        climb(inner.select(*THREAD, F.col("event_id").alias("node"), "parent", *_TOTALS), THREAD)
+        .groupBy(*THREAD, F.col("top").alias("event_id"))
+        .agg(*(F.sum(name).alias(f"deeper_{name}") for name in _TOTALS), F.max("distance").alias("distance"))
     )
-
-    def at_any_depth(name: str) -> Column:
-        return F.zeroifnull(name) + F.zeroifnull(f"deeper_{name}")
-
-    return roots.join(below, EVENT, "left").select(
+    descendants, nested, waited = (F.zeroifnull(name) + F.zeroifnull(f"deeper_{name}") for name in _TOTALS)
+    return roots.join(deeper, _EVENT_ID_FIRST, "left").select(
         *EVENT,
         "event_name",
         "is_orphan",
-        at_any_depth("children").alias("descendant_count"),
+        descendants.alias("descendant_count"),
         F.when(F.col("children").isNull(), 0).otherwise(F.zeroifnull("distance") + 1).alias("max_depth"),
-        at_any_depth("statements").alias("nested_statements"),
-        seconds(at_any_depth("waited")).alias("wait_sec"),
+        nested.alias("nested_statements"),
+        seconds(waited).alias("wait_sec"),
+    )
+
+
+def _with_children(events: DataFrame) -> DataFrame:
+    """Each event with its ``parent`` link and totals over its direct children, and a row for each lost parent."""
+    enclosing = F.col("nesting_event_id")
+    linked = events.withColumn("parent", F.when(enclosing < F.col("event_id"), enclosing))
+    details = (is_event(STATEMENT).alias("is_statement"), F.when(is_event(WAIT), picos()).alias("picos"))
+    children = (
+        distinct_events(linked.dropna(subset="parent"), "parent", *details)
+        .groupBy(F.col("parent").alias("event_id"), *THREAD)
+        .agg(F.count("*"), F.count_if("is_statement"), F.sum(F.col("picos").cast("double")))
+        .toDF(*_EVENT_ID_FIRST, *_TOTALS)
     )
+    own = distinct_events(linked, "event_name", "parent", enclosing.isNotNull().alias("is_orphan"))
+    return own.join(children, _EVENT_ID_FIRST, "full")
 
 
 def _parent_id() -> Column:

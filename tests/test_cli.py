@@ -2,9 +2,10 @@ from datetime import date, datetime
 
 import pytest
 
-from tablewarden.cli import COMMANDS, build_parser, main
+from tablewarden.cli import build_parser, main
+from tablewarden.commands import COMMANDS
 from tablewarden.jobs import all_jobs
-from tests.support import csv_records, visible_files
+from tests.support import assert_same_rows, csv_records, visible_files
 
 SETTINGS = """
 retries = 0
@@ -78,8 +79,28 @@ def test_a_failed_table_gives_a_failing_exit_code(shop, tmp_path, caplog):
     assert "missing failed" in caplog.text and "completed: items" in caplog.text
 
 
-def test_migrating_a_live_database(shop, tmp_path):
+def test_migrating_a_live_database_and_replaying_its_script(spark, shop, tmp_path):
     assert run("migrate", "--url", shop, "--schema", "app", "--output", tmp_path / "script", "--batch-size", 2) == 0
     script = b"".join(visible_files(tmp_path / "script").values()).decode()
     assert "  INTO items (id,name) VALUES (1,'O''Neil')\n" in script
     assert (script.count("INSERT ALL"), script.count("-- TABLE")) == (2, 1) and script.endswith("COMMIT;\n")
+
+    options = ["--script", tmp_path / "script", "--table", "items", "--schema", "id int, name string"]
+    assert run("replay", *options, "--save", tmp_path / "rows") == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "rows")), [(1, "O'Neil"), (2, " none "), (3, "c")])
+
+
+def test_loading_a_live_table_and_reconciling_it(spark, table, shop, tmp_path):
+    table([(9, "earlier")], "id int, name string").write.parquet(str(tmp_path / "target/items.parquet"))
+    sides = ["--source", shop, "--target", tmp_path / "target", "--table", "items", "--split-column", "id"]
+    assert run("load", *sides, "--load-id", "first") == 0
+    assert run("reconcile", *sides, "--key", "id", "--save", tmp_path / "differences") == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "differences")), [(9, "extra", None, None, None)])
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_csv_file_is_published_under_its_week(spark, tmp_path, line_end):
+    (tmp_path / "log.csv").write_text(f'level,text{line_end}007," two\nlines"{line_end}')
+    options = ["--csv", tmp_path / "log.csv", "--name", "log", "--output", tmp_path / "shared"]
+    assert run("weekly", *options, "--day", "2026-04-06") == 0
+    assert csv_records(tmp_path / "shared/log_2026_15.csv") == [["007", " two\nlines"]]

@@ -74,6 +74,13 @@ def test_repeats_are_dropped_before_cleansing(table, output):
     assert exported(output, DAY) == [["1", ""], ["1", ""]]
 
 
+@pytest.mark.parametrize(("collation", "kept"), [(None, 4), ("UTF8_LCASE_RTRIM", 2)])
+def test_a_collation_decides_which_rows_are_repeats(table, output, collation, kept):
+    rows = table([("web",), ("WEB",), ("Web  ",), (" web",)], "channel string")
+    scope = replace(BY_ID, collation=collation).scope(LOGICAL_TIME)
+    assert publish_extract(rows, "items", FullSnapshot(), scope, output).row_count == kept
+
+
 def test_rows_are_in_order_across_files_that_each_have_mark_and_header(spark, output):
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         export = publish_extract(spark.range(-5, 3000).repartition(5), "items", IdIncrement("id"), Scope(DAY), output)

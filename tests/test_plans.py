@@ -12,7 +12,7 @@ from tablewarden.extract.strategies import IdIncrement, Scope, YearRangeSnapshot
 from tablewarden.jobs import all_jobs
 from tablewarden.operators.combine import join_lookup
 from tablewarden.operators.running import Running, with_running
-from tablewarden.plans.checkpoints import CHECKPOINT_SETTING, shared_folder, work_folder
+from tablewarden.plans.checkpoints import CHECKPOINT_SETTING, materialize, shared_folder, work_folder
 from tablewarden.plans.parallel import PartialFailure, run_each
 from tablewarden.plans.sizing import BROADCAST_ROWS, broadcast_if_small, split_hot
 from tablewarden.session import temporary_settings
@@ -87,6 +87,16 @@ def test_a_side_is_broadcast_only_up_to_the_limit(spark, size, is_broadcast):
         assert joined.count() == size
 
 
+def test_materialized_rows_need_neither_their_source_nor_any_executors_storage(spark, tmp_path):
+    source = str(tmp_path / "source")
+    spark.range(10).write.parquet(source)
+    cached = len(spark.sparkContext._jsc.getPersistentRDDs())
+    stored = materialize(spark.read.parquet(source).repartition(3))
+    spark.range(1).write.mode("overwrite").parquet(source)
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    assert stored.count() == 10
+
+
 def test_work_folders_lie_in_the_sessions_shared_folder(spark):
     first, second = work_folder(spark, "job"), work_folder(spark, "job")
     assert first != second and first.startswith(shared_folder(spark))
