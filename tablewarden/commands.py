@@ -24,8 +24,8 @@ from tablewarden.sources.csv import csv_reader
 from tablewarden.sources.files import Folder, data_files
 from tablewarden.sources.jdbc import Database
 from tablewarden.sources.schemas import as_struct
-from tablewarden.sources.tables import TableSource, parquet_source, small_table
-from tablewarden.storage.compaction import compact
+from tablewarden.sources.tables import TableSource, parquet_source
+from tablewarden.storage.compaction import compact, describe
 
 
 def extract_command(
@@ -134,8 +134,8 @@ def ingest_command(spark: SparkSession, export: str, schema: str, output: str) -
 
 def compact_command(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Rewrite a Parquet table of many small files to a new path, if the gain justifies it."""
-    schema = "path string, rewritten boolean, files_before bigint, bytes_before bigint, files_after bigint"
-    return small_table(spark, [compact(spark, source, target)], schema)
+    outcome = compact(spark, source, target)
+    return describe(outcome, spark.read.parquet(outcome.path))
 
 
 COMMANDS: dict[str, Job] = {

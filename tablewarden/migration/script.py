@@ -64,6 +64,7 @@ class LoadScript:
             next_block += ceil(sizes[number] / batch_size)
         schema = "section int, kind string, table_name string, section_rows bigint, first_block bigint"
         self._contents = small_table(spark, contents, schema)
+        # Two rows per table, however large the tables are.
         self._lines = numbered.join(F.broadcast(self._contents), "section")
 
     def table_sizes(self) -> DataFrame:
@@ -81,7 +82,7 @@ class LoadScript:
         )
 
     def write(self, path: str) -> None:
-        """Publish the script as a folder of UTF-8 files to be run in name order, or publish nothing."""
+        """Publish the whole script or nothing, as a folder of UTF-8 files to be joined in name order."""
         lines = self._framed_lines()
         if lines.rdd.getNumPartitions() > _MAX_FILES:
             order = ["section", "position"]

@@ -23,6 +23,9 @@ from tablewarden.plans.sizing import GRAPH_EDGES, split_hot
 # The searches travel with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(small_graphs)
 
+# Trimming is repeated as long as it keeps no more than this share of the edges.
+_QUICK_SHRINKING = 0.8
+
 
 def sink_reach(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per ``sink``, a node that is only ever a target.
@@ -131,6 +134,17 @@ def _shortest_paths(sinks: DataFrame, steps: DataFrame, keys: Sequence[str]) ->
 
 
 def _cycle_members_by_joins(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Trim the edges that nothing leads to or on from. While that shrinks the graph quickly, it may yet fit a task."""
+    entered = edges.select(*keys, F.col("target").alias("source")).distinct()
+    left_again = edges.select(*keys, F.col("source").alias("target")).distinct()
+    inner = join_lookup(join_lookup(edges, entered, [*keys, "source"], "semi"), left_again, [*keys, "target"], "semi")
+    trimmed, kept = materialize_and_measure(inner, F.count("*"))
+    if kept <= _QUICK_SHRINKING * edges.count():
+        return cycle_members(trimmed, keys)
+    return _cycle_members_by_labels(trimmed, keys)
+
+
+def _cycle_members_by_labels(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Label each node with the least node that it reaches and the least that reaches it.
 
     Where the two are the same, they name the node's component. An edge between differently labelled

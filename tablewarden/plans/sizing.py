@@ -62,4 +62,6 @@ def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
     spark = rows.sparkSession
     limit = BROADCAST_ROWS.of(spark)
     fetched = rows.limit(limit + 1).toArrow()
-    return F.broadcast(spark.createDataFrame(fetched, rows.schema)) if len(fetched) <= limit else rows, len(fetched)
+    if len(fetched) <= limit:
+        rows = F.broadcast(spark.createDataFrame(fetched, rows.schema))
+    return rows, len(fetched)

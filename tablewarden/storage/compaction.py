@@ -4,9 +4,10 @@ from dataclasses import dataclass
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewarden.functions.columns import named
 from tablewarden.functions.numbers import sum_or_zero
 from tablewarden.sources.files import Folder, data_files, publish_parquet
 from tablewarden.storage.catalog import MIB
@@ -53,5 +54,20 @@ def compact(spark: SparkSession, source: str, target: str, policy: CompactionPol
     return Compaction(target, True, files, table_bytes, _measure(spark, target)[0])
 
 
+def describe(outcome: Compaction, rows: DataFrame) -> DataFrame:
+    """One row with a compaction's figures, and control totals of the table's ``rows`` afterwards."""
+    figures = ("files_before", "bytes_before", "files_after")
+    return (
+        rows.groupBy(*map(named, rows.columns))
+        .agg(F.count("*").alias("_copies"))
+        .agg(
+            F.lit(outcome.rewritten).alias("rewritten"),
+            *(F.lit(getattr(outcome, name)).cast("long").alias(name) for name in figures),
+            sum_or_zero("_copies").alias("row_count"),
+            F.count("*").alias("distinct_rows"),
+        )
+    )
+
+
 def _measure(spark: SparkSession, path: str) -> tuple[int, int]:
     return tuple(data_files(Folder(spark, path)).agg(F.count("*"), sum_or_zero("bytes")).first())

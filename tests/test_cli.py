@@ -104,3 +104,9 @@ def test_a_csv_file_is_published_under_its_week(spark, tmp_path, line_end):
     options = ["--csv", tmp_path / "log.csv", "--name", "log", "--output", tmp_path / "shared"]
     assert run("weekly", *options, "--day", "2026-04-06") == 0
     assert csv_records(tmp_path / "shared/log_2026_15.csv") == [["007", " two\nlines"]]
+
+
+def test_compacting_reports_control_totals(spark, tmp_path):
+    spark.range(0, 80, 1, 40).selectExpr("id % 7 AS count").write.parquet(str(tmp_path / "old"))
+    assert run("compact", "--source", tmp_path / "old", "--target", tmp_path / "new", "--save", tmp_path / "log") == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "log")).drop("bytes_before"), [(True, 40, 1, 80, 7)])

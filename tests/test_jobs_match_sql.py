@@ -1,6 +1,7 @@
 """Every job that has SQL beside it gives the same rows as DuckDB does, without cross joins or row-wise Python."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -31,13 +32,31 @@ SIZE_CHECKED = (
 )
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_job_matches_its_sql(spark, name, data_dir):
+def check_job(spark, name, data_dir):
     result = JOBS[name](spark, data_dir)
     assert_matches_sql(result, SQL[name], data_dir)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The finished check of every selected case. They run side by side, since one leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (case["name"], case["tables"]): pool.submit(
+                check_job, spark.newSession(), case["name"], request.getfixturevalue(case["tables"])
+            )
+            for case in cases
+        }
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("name", SQL)
+def test_job_matches_its_sql(checks, name, tables):
+    checks[name, tables].result()
+
+
 @pytest.mark.parametrize("name", SIZE_CHECKED)
 def test_plan_for_hot_groups_gives_the_same_rows(spark, odd_dir, every_group_hot, name):
     assert_matches_sql(JOBS[name](spark, odd_dir), SQL[name], odd_dir)

@@ -171,6 +171,12 @@ def test_sink_reach_matches_brute_force(edge_table, both_plans):
     assert_same_rows(graphs.sink_reach(edge_table, ["key"]), expected)
 
 
+def test_cycles_that_trimming_cannot_separate_are_found_by_joins(table, every_group_hot):
+    pairs = [(0, *edge) for n in range(0, 12, 2) for edge in ((n, n + 1), (n + 1, n), (n + 2, n))]
+    found = graphs.cycle_members(table([*pairs, (0, 12, 12)], "key int, source long, target long"), ["key"])
+    assert_same_rows(found, [*((0, node, node - node % 2, 2) for node in range(12)), (0, 12, 12, 1)])
+
+
 def test_cycle_members_match_brute_force(edge_table, both_plans):
     expected = []
     for key, edges in random_graphs().items():

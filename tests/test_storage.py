@@ -79,3 +79,12 @@ def test_compaction_keeps_schema_rows_and_the_old_table(spark, tmp_path):
 
     assert compact(spark, first, second)[:3] == (first, False, 1)
     assert not (tmp_path / "second").exists()
+
+
+def test_a_large_table_is_compacted_to_no_more_than_the_wanted_files(spark, tmp_path):
+    source, wanted = str(tmp_path / "source"), spark.sparkContext.defaultParallelism
+    spark.range(0, 5000, 1, wanted + 40).write.parquet(source)
+    policy = CompactionPolicy(file_bytes=sum(map(len, visible_files(source).values())) // wanted + 1)
+    outcome = compact(spark, source, str(tmp_path / "target"), policy)
+    assert outcome.rewritten and outcome.files_after <= wanted
+    assert_same_rows(spark.read.parquet(outcome.path), spark.range(5000))
