@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,44 +32,38 @@ def _examples(lock_waits: DataFrame, status: DataFrame, threshold: int) -> DataF
     """The calm scrapes that have a successor, with ``features`` from their own and earlier scrapes only."""
     threads = readings(status, THREADS_RUNNING).select(*SCRAPE, F.log1p("reading").alias("threads"))
     series = materialize(gauge(lock_waits, status).join(threads, SCRAPE, "left"))
-    scrape = F.struct("scrape_ts", "lock_wait_count", "threads")
-    past = {
-        "previous": Running(F.max, scrape, inclusive=False),
+    so_far = {
         "threads_sum": Running(F.sum, F.col("threads")),
         "threads_count": Running(F.sum, F.col("threads").isNotNull().cast("int")),
     }
-    future = {"next": Running(F.min, scrape, inclusive=False)}
-
-    # Servers differ in size, so running threads count by how far they stand above the server's own mean.
-    usual_threads = F.try_divide("threads_sum", "threads_count")
-    excess = F.zeroifnull(F.col("threads") - usual_threads)
-    features = F.array(
-        excess,
-        F.greatest(excess, F.lit(0.0)),
-        F.col("threads").isNull().cast("double"),
-        F.zeroifnull(F.col("previous.threads") - usual_threads),
-        F.log1p("lock_wait_count"),
-        F.log1p(F.zeroifnull("previous.lock_wait_count")),
-    )
+    ahead = {"next": Running(F.min, F.struct("scrape_ts", "lock_wait_count"), inclusive=False)}
     return (
-        along_scrapes(along_scrapes(series, past), future, backwards=True)
+        along_scrapes(along_scrapes(series, so_far), ahead, backwards=True)
         .where((F.col("lock_wait_count") < threshold) & F.col("next").isNotNull())
         .select(
             *SCRAPE,
             F.col("next.scrape_ts").alias("next_ts"),
             (F.col("next.lock_wait_count") >= threshold).alias("surge_next"),
-            features.alias("features"),
+            F.array(*_warning_signs()).alias("features"),
         )
     )
 
 
+def _warning_signs() -> list[Column]:
+    """Servers differ in size, so running threads count by how far they stand above the server's own mean."""
+    excess = F.zeroifnull(F.col("threads") - F.try_divide("threads_sum", "threads_count"))
+    return [excess, F.greatest(excess, F.lit(0.0)), F.log1p("lock_wait_count")]
+
+
 def _fit(training: DataFrame) -> Column:
     """The fitted probability as an expression over ``features``; the base rate if one outcome is missing."""
-    surges, total = training.agg(F.count_if("surge_next"), F.count("*")).first()
+    surges, total, signs = training.agg(F.count_if("surge_next"), F.count("*"), F.max(F.size("features"))).first()
     if surges in (0, total):
         return F.lit((surges + 1) / (total + 2))
     points = training.select(array_to_vector("features"), F.col("surge_next").cast("double")).toDF("features", "label")
-    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(points)
+    # Surges are rare, and among a few of them chance alone could make a warning sign look reassuring.
+    never_negative = DenseMatrix(1, signs, [0.0] * signs)
+    model = LogisticRegression(regParam=0.001, tol=1e-4, lowerBoundsOnCoefficients=never_negative).fit(points)
     weights = model.coefficients.toArray().tolist()
     log_odds = sum(F.col("features")[index] * weight for index, weight in enumerate(weights))
     return 1 / (1 + F.exp(-(log_odds + model.intercept)))

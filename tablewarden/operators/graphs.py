@@ -51,8 +51,12 @@ def _solve(
     by_joins: Callable[[DataFrame, Sequence[str]], DataFrame],
 ) -> DataFrame:
     small, large = split_hot(edges.select(*keys, "source", "target"), keys, GRAPH_EDGES)
+    if large is not None:
+        # Repeated edges alone may have made a graph look large.
+        shrunk, large = split_hot(materialize(large.distinct()), keys, GRAPH_EDGES)
+        small = small.unionByName(shrunk)
     searched = _search_in_tasks(small, keys, fields, search)
-    return searched if large is None else searched.unionByName(by_joins(materialize(large.distinct()), keys))
+    return searched if large is None else searched.unionByName(by_joins(large, keys))
 
 
 def _search_in_tasks(

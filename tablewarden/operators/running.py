@@ -38,18 +38,17 @@ def with_running(
     """Add running aggregates within ``keys`` along ``order``, which must have no ties.
 
     ``segment`` is an expression that never falls along the order and bounds the rows of one key, such as
-    the day of a time series. Without it the groups are measured, and the hot ones cut at sampled bounds.
+    the day of a time series. Without it, groups that measure as hot, or a whole table without keys, are cut
+    at sampled bounds.
     """
     if segment is not None:
         return _scan_segments(rows.withColumn("_segment", segment), keys, order, columns)
+    if not keys:
+        return _scan_ranges(rows, keys, order, columns)
     small, hot = split_hot(rows, keys)
     window = Window.partitionBy(*numbers_first(rows, keys)).orderBy(*order)
     scanned = small.withColumns({name: running.over(window) for name, running in columns.items()})
-    if hot is None:
-        return scanned
-    # Sampled bounds differ from run to run, so the cut is stored before it is read twice.
-    ranges = materialize(hot.repartitionByRange(*keys, *order).withColumn("_segment", F.spark_partition_id()))
-    return scanned.unionByName(_scan_segments(ranges, keys, order, columns))
+    return scanned if hot is None else scanned.unionByName(_scan_ranges(hot, keys, order, columns))
 
 
 def with_previous(
@@ -60,6 +59,14 @@ def with_previous(
     return with_running(rows, keys, [time], {"previous": preceding}, segment)
 
 
+def _scan_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Mapping[str, Running]
+) -> DataFrame:
+    # Sampled bounds differ from run to run, so the cut is stored before it is read twice.
+    ranges = materialize(rows.repartitionByRange(*keys, *order).withColumn("_segment", F.spark_partition_id()))
+    return _scan_segments(ranges, keys, order, columns)
+
+
 def _scan_segments(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Mapping[str, Running]
 ) -> DataFrame:

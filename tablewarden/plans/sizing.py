@@ -38,8 +38,6 @@ def split_hot(rows: DataFrame, keys: Sequence[str], limit: Limit = GROUP_ROWS) -
     hot = hot_keys(rows, keys, limit)
     if hot is None:
         return rows, None
-    if not keys:
-        return rows.limit(0), rows
     return join_null_safe(rows, hot, keys, "anti"), join_null_safe(rows, hot, keys, "semi")
 
 
