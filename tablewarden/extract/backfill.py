@@ -58,7 +58,7 @@ def backfill(
         case IdIncrement():
             is_wanted, row_days = _committed_days(strategy.key(rows), table, days, control)
 
-    # Rows are shuffled once each and only then copied to their days.
+    # Rows are copied to their days only after the shuffles.
     chosen = distinct_rows(rows.where(is_wanted), settings.collation)
     order = [named(strategy.order_by)] if strategy.order_by else []
     if order:
@@ -109,7 +109,7 @@ def _created_days(created: Column, days: Sequence[date], run_time: time) -> tupl
 def _committed_days(
     key: Column, table: str, days: Sequence[date], control: ControlTable | None
 ) -> tuple[Column, Column]:
-    is_asked = (F.col("table_name") == table) & F.col("logical_date").isin(days)
+    is_asked = (F.col("table_name") == table) & F.col("logical_date").isin(days) & F.col("last_id").isNotNull()
     exports = control.exports().where(is_asked).collect() if control else []
     if unknown := set(days) - {export.logical_date for export in exports}:
         raise ValueError(f"{table} has no committed id range for {', '.join(sorted(map(str, unknown)))}")

@@ -83,7 +83,7 @@ def lookup_mark(marks: DataFrame, table: str) -> int:
     return marks.where(F.col("table_name") == table).agg(F.max("last_id")).first()[0] or 0
 
 
-def advanced_marks(source: TableSource, key_columns: Mapping[str, str], marks: DataFrame) -> DataFrame:
+def newer_marks(source: TableSource, key_columns: Mapping[str, str], marks: DataFrame) -> DataFrame:
     """``(table_name, last_id)`` for each table whose largest numeric key is above its mark."""
     largest = []
     for table, column in key_columns.items():
@@ -100,7 +100,7 @@ def advanced_marks(source: TableSource, key_columns: Mapping[str, str], marks: D
 def advance_marks(source: TableSource, key_columns: Mapping[str, str], control: ControlTable) -> DataFrame:
     """Move marks up to their tables' largest keys, as after a first load, and report the control table."""
     before = control.marks()
-    control.upsert_marks(advanced_marks(source, key_columns, before))
+    control.upsert_marks(newer_marks(source, key_columns, before))
     previous = before.select("table_name", F.col("last_id").alias("previous_last_id"), F.lit(True).alias("existed"))
     change = (
         F.when(F.col("existed").isNull(), "inserted")

@@ -102,7 +102,9 @@ class IdIncrement:
         return parse_key(key) if is_text(type_of(rows, self.column)) else key.cast("long")
 
     def select(self, rows: DataFrame, scope: Scope) -> DataFrame:
-        return rows.where(self.key(rows) > scope.from_id)
+        newer = rows.where(self.key(rows) > scope.from_id)
+        # The same bound on the bare column reaches the source even where the cast cannot, as from a decimal.
+        return newer if is_text(type_of(rows, self.column)) else newer.where(named(self.column) > scope.from_id)
 
 
 Strategy = FullSnapshot | YearSnapshot | CreatedLastDay | IdIncrement

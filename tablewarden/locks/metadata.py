@@ -7,7 +7,8 @@ from tablewarden.functions.numbers import div
 from tablewarden.operators.combine import join_lookup
 from tablewarden.operators.ranking import with_rank
 from tablewarden.plans.checkpoints import materialize
-from tablewarden.workload.events import STATEMENT, is_event
+from tablewarden.plans.sizing import prefilter
+from tablewarden.workload.events import STATEMENT, THREAD, is_event
 from tablewarden.workload.sessions import CAPTURE, SESSION, at_capture
 
 LOCKED_TABLE = [*CAPTURE, "object_schema", "object_name"]
@@ -40,11 +41,10 @@ def thread_counts(locks: DataFrame, status: str, name: str) -> DataFrame:
 def blocking_holders(locks: DataFrame, threads: DataFrame, events: DataFrame) -> DataFrame:
     """The threads that hold a table with ``waiters``, with their session columns and ``holder_digest``."""
     holders = join_lookup(lock_threads(locks, "GRANTED"), thread_counts(locks, "PENDING", "waiters"), LOCKED_TABLE)
-    return (
-        at_capture(materialize(holders.join(threads, SESSION, "left")))
-        .greatest(events.where(is_event(STATEMENT)), holder_digest=F.struct("event_id", "digest_text"))
-        .withColumn("holder_digest", F.col("holder_digest.digest_text"))
-    )
+    holders = materialize(holders.join(threads, SESSION, "left"))
+    statements = prefilter(events.where(is_event(STATEMENT)), holders, THREAD)
+    last_run = at_capture(holders).greatest(statements, holder_digest=F.struct("event_id", "digest_text"))
+    return last_run.withColumn("holder_digest", F.col("holder_digest.digest_text"))
 
 
 def blockers(locks: DataFrame, threads: DataFrame, events: DataFrame) -> DataFrame:

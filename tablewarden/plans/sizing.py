@@ -55,6 +55,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return _measured(rows)[0]
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, as they are read, the rows whose key is not in ``wanted``; or none, if its keys are too many to send."""
+    found, count = _measured(wanted.select(*keys).distinct())
+    return rows.join(found, list(keys), "semi") if count <= BROADCAST_ROWS.of(rows.sparkSession) else rows
+
+
 def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
     """``rows`` ready to be joined, and their number, counted no further than one past the broadcast limit."""
     spark = rows.sparkSession

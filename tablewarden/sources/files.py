@@ -98,9 +98,7 @@ class Stage:
 
     def publish(self, name: str, target: str, replace: bool = True) -> None:
         """Move a staged dataset to ``target``. One that it replaces is kept under ``_superseded`` for rollback."""
-        kept = f"{SUPERSEDED}/{self._id}/{target}" if replace and self.folder.exists(target) else None
-        if kept:
-            self.folder.move(target, kept)
+        kept = self._set_aside(target) if replace and self.folder.exists(target) else None
         try:
             self.folder.move(f"{self._root}/{name}", target)
         except Exception:
@@ -114,6 +112,14 @@ class Stage:
         while self._published:
             self._remove(self._published.pop())
 
+    def _set_aside(self, dataset: str) -> str:
+        """Only an earlier dataset gives way, so that a mistyped path cannot displace a folder of other things."""
+        if not all(name.startswith("part-") for name in self.folder.names_from_last(dataset)):
+            raise FileExistsError(f"{self.folder / dataset} holds more than the part files of one dataset")
+        kept = f"{SUPERSEDED}/{self._id}/{dataset}"
+        self.folder.move(dataset, kept)
+        return kept
+
     def _remove(self, relative: str) -> None:
         self.folder._fs.delete(self.folder._locate(relative), True)
 

@@ -29,8 +29,9 @@ def test_extract_conditions_reach_the_parquet_scan(spark, sample_dir):
     assert "LessThan(issue_date,20270101)" in plan_of(extract_rows(rows, YearRangeSnapshot("issue_date"), SCOPE))
 
 
-def test_the_mark_reaches_the_database(spark, database):
-    database.append(spark.range(3), "items", batch_size=5)
+@pytest.mark.parametrize("key_type", ["int", "bigint", "decimal(20,0)"])
+def test_the_mark_reaches_the_database(spark, database, key_type):
+    database.append(spark.range(3).select(F.col("id").cast(key_type)), "items", batch_size=5)
     assert "*GreaterThan(id,100)" in plan_of(extract_rows(database.scan("items"), IdIncrement("id"), SCOPE))
 
 

@@ -53,6 +53,28 @@ def test_publishing_again_keeps_the_replaced_dataset_out_of_sight(spark, tmp_pat
     assert spark.read.parquet(str(kept)).count() == 3
 
 
+def test_a_folder_of_other_things_is_never_replaced(spark, tmp_path):
+    (tmp_path / "reports/2026").mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        publish_parquet(spark.range(3), str(tmp_path / "reports"))
+    assert sorted(tmp_path.rglob("*")) == [tmp_path / "reports", tmp_path / "reports/2026"]
+
+
+def test_a_failed_move_puts_the_earlier_dataset_back(spark, tmp_path, monkeypatch):
+    publish_parquet(spark.range(3), str(tmp_path / "table"))
+    move = Folder.move
+
+    def refuse_staged(folder, source, target):
+        if source.startswith("_staging"):
+            raise OSError("made-up failure")
+        move(folder, source, target)
+
+    monkeypatch.setattr(Folder, "move", refuse_staged)
+    with pytest.raises(OSError, match="made-up failure"):
+        publish_parquet(spark.range(5), str(tmp_path / "table"))
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 3
+
+
 def test_a_failed_write_leaves_the_earlier_dataset_and_nothing_else(spark, tmp_path):
     publish_parquet(spark.range(3), str(tmp_path / "table"))
     before = sorted(tmp_path.rglob("*"))
