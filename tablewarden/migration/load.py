@@ -5,7 +5,6 @@ left, or does nothing, so every source row is added once.
 """
 
 import re
-import uuid
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Protocol
@@ -19,12 +18,9 @@ from tablewarden.functions.columns import named, same_names
 from tablewarden.migration.render import scrubbed, unless_null_text
 from tablewarden.migration.script import BATCH_SIZE
 from tablewarden.operators.cleanse import map_text
-from tablewarden.plans.checkpoints import materialize_and_measure
 from tablewarden.sources.files import Folder, Stage
 from tablewarden.sources.jdbc import Database
 
-_STAGING_ATTEMPTS = 3
-
 
 class Target(Protocol):
     def read(self) -> DataFrame:
@@ -102,27 +98,13 @@ class JdbcTarget:
         if not self.database.has_table(self.ledger):
             self.database.execute(f"CREATE TABLE {self.ledger} (load_key VARCHAR(400) NOT NULL PRIMARY KEY)")
         load_key = "'" + f"{self.table}/{load_id}".replace("'", "''") + "'"
-        if self._count(f"{self.ledger} WHERE load_key = {load_key}"):
+        if self.database.count(self.ledger, f"load_key = {load_key}"):
             return
-        stored, count = materialize_and_measure(rows, F.count("*"))
-        # A task that is lost just after its commit runs again and stages its rows twice; then start afresh.
-        if not any(self._stage_and_copy(stored, count, load_key) for _ in range(_STAGING_ATTEMPTS)):
-            raise RuntimeError(f"could not stage each row for {self.table} exactly once")
-
-    def _stage_and_copy(self, rows: DataFrame, count: int, load_key: str) -> bool:
-        staging = f"stage_{uuid.uuid4().hex[:20]}"
-        self.database.create_empty_copy(self.table, staging)
+        staging = self.database.fill_new_table(rows, self.batch_size, like=self.table)
         try:
-            self.database.append(rows, staging, self.batch_size)
-            if self._count(staging) != count:
-                return False
             self.database.execute(
                 f"INSERT INTO {self.ledger} VALUES ({load_key})",
                 f"INSERT INTO {self.table} SELECT * FROM {staging}",
             )
-            return True
         finally:
             self.database.execute(f"DROP TABLE {staging}")
-
-    def _count(self, rows: str) -> int:
-        return int(self.database.query(f"SELECT COUNT(*) AS row_count FROM {rows}").first()[0])

@@ -139,6 +139,19 @@ def test_columns_can_be_read_as_the_server_spells_them(database):
     assert_same_rows(database.scan("calls", "id", as_text=["starts"]), [(1, "09:15:00")])
 
 
+def test_a_table_that_keeps_getting_doubled_rows_is_never_handed_out(spark, database, monkeypatch):
+    append, tables = Database.append, []
+
+    def append_twice(self, rows, table, batch_size):
+        tables.append(table)
+        append(self, rows.union(rows), table, batch_size)
+
+    monkeypatch.setattr(Database, "append", append_twice)
+    with pytest.raises(RuntimeError, match="doubled rows"):
+        database.fill_new_table(spark.range(3), batch_size=5)
+    assert tables and not any(map(database.has_table, tables))
+
+
 def test_mysql_table_names_are_quoted(spark):
     assert Database(spark, "jdbc:mysql://host/db").table_name("shop", "old `orders`") == "`shop`.`old ``orders```"
 
