@@ -4,20 +4,20 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
 from tablewarden.commands import COMMANDS
-from tablewarden.jobs import all_jobs
+from tablewarden.jobs import Job, all_jobs
 from tablewarden.plans.parallel import PartialFailure
 from tablewarden.session import build_session
 from tablewarden.sources.files import publish_parquet
 
 log = logging.getLogger(__name__)
 
-_PARSERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_PARSERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 # What the options mean whose names do not say it all.
 _OPTION_HELP = {
     "data_dir": "folder that holds each table as <name>.parquet",
@@ -34,10 +34,10 @@ _OPTION_HELP = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tablewarden").setLevel(logging.INFO)
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     try:
         result = job(SparkSession.getActiveSession() or build_session(), **options)
@@ -52,10 +52,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per command and job, whose options are the function's own parameters."""
-    parser = argparse.ArgumentParser(prog="tablewarden", description=__doc__)
+    return job_parser("tablewarden", __doc__, {**COMMANDS, **all_jobs()})
+
+
+def job_parser(program: str, description: str, jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    """One subcommand per job, whose options are the function's own parameters."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, job in {**COMMANDS, **all_jobs()}.items():
+    for name, job in jobs.items():
         summary = inspect.getdoc(job).partition("\n")[0]
         command = subcommands.add_parser(name, help=summary, description=inspect.getdoc(job))
         command.set_defaults(job=job)

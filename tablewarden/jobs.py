@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,10 @@ Job = Callable[..., DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """The jobs of every area by name, in the order in which their modules define them."""
-    modules = (import_module(f"tablewarden.{area}.jobs") for area in AREAS)
+    return jobs_of(*(import_module(f"tablewarden.{area}.jobs") for area in AREAS))
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
     return {
         name: function
         for module in modules

@@ -3,15 +3,18 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.plans.checkpoints import work_folder
+from tablewarden.plans.parallel import run_each
 
 SUPERSEDED = "_superseded"
+# A rename mostly waits for the file system, so many can be under way.
+MOVES_AT_ONCE = 32
 
 # Checksums and unfinished uploads. Spark itself skips names that start with "_" or ".".
 _NOT_DATA = r"(?i)\.(crc|md5|sha1|sha256|tmp|temp|partial|inprogress)(/|\z)"
@@ -29,9 +32,18 @@ class Folder:
     def __truediv__(self, relative: str) -> str:
         return f"{self.path}/{relative}"
 
+    def uri(self, relative: str) -> str:
+        """The absolute path with its file system's scheme."""
+        return self._fs.makeQualified(self._locate(relative)).toUri().toString()
+
     def exists(self, relative: str = "") -> bool:
         return self._fs.exists(self._locate(relative))
 
+    def file_bytes(self, relative: str) -> int | None:
+        """The size of a file; none for a folder or a path that does not exist."""
+        path = self._locate(relative)
+        return self._fs.getFileStatus(path).getLen() if self._fs.isFile(path) else None
+
     def names(self, relative: str = "") -> list[str]:
         """The visible entries directly inside a folder, sorted; none if the folder is missing."""
         return list(self.names_from_last(relative))[::-1]
@@ -50,11 +62,18 @@ class Folder:
         if self._fs.exists(destination) or not self._fs.rename(self._locate(source), destination):
             raise OSError(f"cannot move {self / source} to {self / target}")
 
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """Rename many files or folders side by side. Failures are raised once all others have been moved."""
+        run_each(self.spark, targets, lambda source: self.move(source, targets[source]), at_once=MOVES_AT_ONCE)
+
     def write_text(self, relative: str, text: str) -> None:
         """Create a small UTF-8 file. An existing file is an error."""
+        self.write_bytes(relative, text.encode())
+
+    def write_bytes(self, relative: str, content: bytes) -> None:
         stream = self._fs.create(self._locate(relative), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
