@@ -1,8 +1,9 @@
 """A small causal self-attention network over subword ids, with its gradients, in NumPy.
 
-Token and position embeddings pass through one attention head and one hidden layer. The output is factored into
-classes (Goodman, 2001): the network predicts the next token's class, and the token's share of its class comes from
-corpus counts. So the cost per token does not depend on the size of the vocabulary.
+Token and position embeddings pass through one attention head, and a token's own embedding and what it attended to
+together predict the next. The output is factored into classes (Goodman, 2001): the network predicts the next token's
+class, and the token's share of its class comes from corpus counts. So the cost per token does not depend on the size
+of the vocabulary, and a whole corpus can be learned and scored on ordinary processors.
 """
 
 import math
@@ -10,23 +11,27 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tablewarden.llm import arrays
 
 Weights = dict[str, np.ndarray]
 
-_TOKENS_PER_BATCH = 3072
+# The arrays of so many tokens fit in a processor's cache.
+_BATCH_TOKENS = 3072
 _LEARNING_RATE, _FIRST_DECAY, _SECOND_DECAY = 0.02, 0.9, 0.99
-# Adam's step shrinks once so many have been taken.
-_FULL_STEPS = 300
+# In place of a falling learning rate, a step takes one more batch after each so many, up to a limit.
+_BATCHES_PER_GROWTH, _MOST_BATCHES_PER_STEP = 200, 16
+# A factor of e, and the value one, in the bits of a single-precision number.
+_E_BITS, _ONE_BITS = (1 << 23) / math.log(2), 127 << 23
+_LARGEST_EXPONENT = 40
 
 
 @dataclass(frozen=True)
 class Shape:
     """A window sees ``context`` tokens and scores the last ``stride``; the others were scored by the window before."""
 
-    width: int = 16
-    hidden: int = 16
+    width: int = 8
     classes: int = 32
     context: int = 16
     stride: int = 12
@@ -39,12 +44,15 @@ class Shape:
     def overlap(self) -> int:
         return self.context - self.stride
 
+    def batches(self, windows: int) -> list[slice]:
+        step = max(_BATCH_TOKENS // self.stride, 1)
+        return [slice(start, start + step) for start in range(0, windows, step)]
+
 
 class Windows(NamedTuple):
-    """Rows of ``context`` input tokens, the ``stride`` tokens that follow the last ones, and which of those are real."""
+    """Rows of ``context`` tokens and the one after them, and which of the last ``stride`` belong to a text."""
 
-    inputs: np.ndarray
-    targets: np.ndarray
+    tokens: np.ndarray
     scored: np.ndarray
 
 
@@ -55,10 +63,8 @@ class _Pass(NamedTuple):
     current: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
-    recalled: np.ndarray
-    hidden: np.ndarray
+    state: np.ndarray
     odds: np.ndarray
-    totals: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -75,23 +81,22 @@ class AttentionModel:
         """A model that predicts about the corpus ``counts`` of the tokens, of which the last is the boundary."""
         smoothed = counts + 0.5
         token_class = np.full(len(counts), shape.classes - 1)
-        half = (shape.classes - 1) // 2
         # Tokens that start a word and those that continue one follow different contexts, so they share no class.
-        for kind, first, classes in ((starts_word, 0, half), (~starts_word, half, shape.classes - 1 - half)):
+        # Context says more about the latter, which therefore get most of the classes.
+        opening = max(shape.classes // 4, 1)
+        for kind, first, classes in ((starts_word, 0, opening), (~starts_word, opening, shape.classes - 1 - opening)):
             tokens = np.flatnonzero(kind)
             tokens = tokens[np.argsort(-smoothed[tokens], kind="stable")]
             token_class[tokens] = first + _equal_shares(smoothed[tokens], classes)
         class_counts = np.bincount(token_class, smoothed, shape.classes)
 
-        random, width, hidden = np.random.default_rng(0), shape.width, shape.hidden
+        random, width = np.random.default_rng(0), shape.width
+        bias = np.log(class_counts / class_counts.sum() + 1e-9)
         weights = {
             "embedding": random.normal(0, 0.1, (len(counts), width)),
             "position": random.normal(0, 0.1, (shape.context, width)),
             "query": random.normal(0, 1 / width, (width, width)),
-            "value": random.normal(0, width**-0.5, (width, hidden)),
-            "skip": random.normal(0, width**-0.5, (width, hidden)),
-            "output": random.normal(0, hidden**-0.5, (hidden, shape.classes)),
-            "bias": np.log(class_counts / class_counts.sum() + 1e-9),
+            "output": np.column_stack([random.normal(0, (2 * width) ** -0.5, (shape.classes, 2 * width)), bias]),
         }
         weights = {name: values.astype(np.float32) for name, values in weights.items()}
         return cls(shape, token_class, np.log(smoothed / class_counts[token_class]), weights)
@@ -104,52 +109,62 @@ class AttentionModel:
         stream = np.full(first[-1], len(self.token_class) - 1, np.int32)
         stream[arrays.ranges(first[:-1] + shape.overlap + 1, lengths)] = ids
         passed = arrays.ranges(0, per_text) * shape.stride
-        rows = np.lib.stride_tricks.sliding_window_view(stream, shape.context + 1)[np.repeat(first[:-1], per_text) + passed]
-        scored = np.arange(shape.stride) <= (np.repeat(lengths, per_text) - passed)[:, None]
-        return Windows(rows[:, :-1], rows[:, -shape.stride :], scored)
+        tokens = sliding_window_view(stream, shape.context + 1)[np.repeat(first[:-1], per_text) + passed]
+        return Windows(tokens, np.arange(shape.stride) <= (np.repeat(lengths, per_text) - passed)[:, None])
 
     def token_log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of every token of every text, each text followed by its end."""
-        windows = self.windows(ids, bounds)
-        chances = np.empty(windows.targets.shape, np.float32)
-        for batch in self._batches(len(chances)):
-            result = forward(self.weights, windows.inputs[batch], self.shape)
-            classes = self.token_class[windows.targets[batch].ravel()]
-            chances[batch].flat = result.odds[classes, np.arange(len(classes))] / result.totals
-        return np.log(chances[windows.scored]) + self.log_share[windows.targets[windows.scored]]
-
-    def _batches(self, windows: int) -> list[slice]:
-        step = max(_TOKENS_PER_BATCH // self.shape.stride, 1)
-        return [slice(start, start + step) for start in range(0, windows, step)]
+        tokens, scored = self.windows(ids, bounds)
+        result = np.empty(scored.shape)
+        for batch in self.shape.batches(len(tokens)):
+            odds = forward(self.weights, tokens[batch, :-1], self.shape).odds
+            targets = tokens[batch, -self.shape.stride :].ravel()
+            chances = odds.take(_cells(self.token_class.take(targets))) / odds.sum(axis=0)
+            result[batch] = (np.log(chances) + self.log_share.take(targets)).reshape(-1, self.shape.stride)
+        return result[scored]
 
 
 class Trainer:
-    """Adam on a copy of a model's weights. Of the embeddings, a step touches only the rows of its batch."""
+    """Adam on a copy of a model's weights. Of the embeddings, a step touches only the rows of its tokens."""
 
-    def __init__(self, model: AttentionModel, steps_before: int = 0):
-        self.model, self.steps_before, self.steps = model, steps_before, 0
+    def __init__(self, model: AttentionModel, batches_before: int = 0):
+        self.model, self.batches_before, self.batches = model, batches_before, 0
         self.weights = {name: values.copy() for name, values in model.weights.items()}
-        self._moments = {name: (np.zeros_like(values), np.zeros_like(values)) for name, values in self.weights.items()}
+        self._slopes, self._means, self._squares = (zero_like(model.weights) for _ in range(3))
+        self._steps = 0
 
     def learn(self, ids: np.ndarray, bounds: np.ndarray) -> None:
         """Go once, in shuffled order, over all windows of some texts."""
-        model = self.model
-        windows = model.windows(ids, bounds)
-        order = np.random.default_rng(self.steps).permutation(len(windows.inputs))
-        for batch in model._batches(len(order)):
-            inputs, targets, scored = (part[order[batch]] for part in windows)
-            tokens, slopes = gradients(self.weights, inputs, model.token_class[targets], scored, model.shape)
-            self.steps += 1
-            for name, slope in slopes.items():
-                self._descend(name, tokens if name == "embedding" else slice(None), slope)
-
-    def _descend(self, name: str, rows: np.ndarray | slice, slope: np.ndarray) -> None:
-        rate = _LEARNING_RATE * min(1, math.sqrt(_FULL_STEPS / (self.steps_before + self.steps)))
-        rate *= math.sqrt(1 - _SECOND_DECAY**self.steps) / (1 - _FIRST_DECAY**self.steps)
-        means, squares = self._moments[name]
-        means[rows] = mean = _FIRST_DECAY * means[rows] + (1 - _FIRST_DECAY) * slope
-        squares[rows] = square = _SECOND_DECAY * squares[rows] + (1 - _SECOND_DECAY) * slope * slope
-        self.weights[name][rows] -= rate * mean / (np.sqrt(square) + 1e-3)
+        shape, windows = self.model.shape, self.model.windows(ids, bounds)
+        order = np.random.default_rng(self.batches).permutation(len(windows.tokens))
+        waiting = shape.batches(len(order))
+        while waiting:
+            count = min(1 + (self.batches_before + self.batches) // _BATCHES_PER_GROWTH, _MOST_BATCHES_PER_STEP)
+            is_seen = np.zeros(len(self.model.token_class), bool)
+            for batch in waiting[:count]:
+                tokens, scored = (part.take(order[batch], axis=0) for part in windows)
+                inputs = tokens[:, :-1].astype(np.intp)
+                classes = self.model.token_class.take(tokens[:, -shape.stride :])
+                add_slopes(self._slopes, self.weights, inputs, classes, scored, shape)
+                is_seen[inputs] = True
+                self.batches += 1
+            self._descend(np.flatnonzero(is_seen))
+            del waiting[:count]
+
+    def _descend(self, tokens: np.ndarray) -> None:
+        self._steps += 1
+        rate = _LEARNING_RATE * math.sqrt(1 - _SECOND_DECAY**self._steps) / (1 - _FIRST_DECAY**self._steps)
+        for name, weights in self.weights.items():
+            rows = tokens if name == "embedding" else slice(None)
+            slope, means, squares = self._slopes[name][rows], self._means[name], self._squares[name]
+            means[rows] = mean = _FIRST_DECAY * means[rows] + (1 - _FIRST_DECAY) * slope
+            squares[rows] = square = _SECOND_DECAY * squares[rows] + (1 - _SECOND_DECAY) * slope * slope
+            weights[rows] -= rate * mean / (np.sqrt(square) + 1e-3)
+            self._slopes[name][rows] = 0
+
+
+def zero_like(weights: Weights) -> Weights:
+    return {name: np.zeros_like(values) for name, values in weights.items()}
 
 
 def forward(weights: Weights, inputs: np.ndarray, shape: Shape) -> _Pass:
@@ -157,72 +172,63 @@ def forward(weights: Weights, inputs: np.ndarray, shape: Shape) -> _Pass:
     embedded = weights["embedding"].take(inputs, axis=0)
     embedded += weights["position"]
     current = embedded[:, shape.overlap :].reshape(-1, shape.width)
-    # With one head, the key projection folds into that of the queries, and values can be projected after mixing.
+    # With one head, the projection of the keys folds into that of the queries, and that of the values into the output.
     queries = (current @ weights["query"]).reshape(len(inputs), shape.stride, shape.width)
     attention = _exponential(queries @ embedded.transpose(0, 2, 1))
     attention *= np.tri(shape.stride, shape.context, shape.overlap, dtype=attention.dtype)
     attention *= 1 / _sum_rows(attention)
-    recalled = (attention @ embedded).reshape(-1, shape.width)
 
-    hidden = recalled @ weights["value"]
-    hidden += current @ weights["skip"]
-    np.maximum(hidden, np.zeros_like(hidden), out=hidden)
-    logits = weights["output"].T @ hidden.T
-    logits += weights["bias"][:, None]
-    odds = _exponential(logits)
-    return _Pass(embedded, current, queries, attention, recalled, hidden, odds, odds.sum(axis=0))
+    state = np.ones((2 * shape.width + 1, len(current)), current.dtype)
+    state[: shape.width] = current.T
+    state[shape.width : -1] = (attention @ embedded).reshape(-1, shape.width).T
+    return _Pass(embedded, current, queries, attention, state, _exponential(weights["output"] @ state))
 
 
-def gradients(
-    weights: Weights, inputs: np.ndarray, classes: np.ndarray, scored: np.ndarray, shape: Shape
-) -> tuple[np.ndarray, Weights]:
-    """The distinct input tokens, and the slopes of the summed log loss; for embeddings, one row per such token."""
+def add_slopes(
+    slopes: Weights, weights: Weights, inputs: np.ndarray, classes: np.ndarray, scored: np.ndarray, shape: Shape
+) -> None:
+    """Add to ``slopes`` the gradient of the summed log loss of the ``scored`` ones among the next ``classes``."""
     seen = forward(weights, inputs, shape)
-    counted = scored.ravel().astype(seen.odds.dtype)
-    d_logits = seen.odds * (counted / seen.totals)
-    d_logits[classes.ravel(), np.arange(len(counted))] -= counted
-    d_hidden = d_logits.T @ weights["output"].T
-    d_hidden *= seen.hidden > 0
+    counted, d_logits = scored.ravel().astype(seen.odds.dtype), seen.odds
+    d_logits *= counted / seen.odds.sum(axis=0)
+    d_logits.reshape(-1)[_cells(classes.ravel())] -= counted
+    slopes["output"] += d_logits @ seen.state.T
+    d_state = d_logits.T @ weights["output"][:, :-1]
 
-    d_recalled = (d_hidden @ weights["value"].T).reshape(seen.queries.shape)
+    d_recalled = d_state[:, shape.width :].reshape(seen.queries.shape)
     d_scores = d_recalled @ seen.embedded.transpose(0, 2, 1)
     d_scores -= _sum_rows(d_scores * seen.attention)
     d_scores *= seen.attention
     d_queries = (d_scores @ seen.embedded).reshape(-1, shape.width)
-    d_current = d_hidden @ weights["skip"].T
-    d_current += d_queries @ weights["query"].T
+    slopes["query"] += seen.current.T @ d_queries
+
+    d_current = d_queries @ weights["query"].T
+    d_current += d_state[:, : shape.width]
     d_embedded = seen.attention.transpose(0, 2, 1) @ d_recalled
     d_embedded += d_scores.transpose(0, 2, 1) @ seen.queries
     d_embedded[:, shape.overlap :] += d_current.reshape(seen.queries.shape)
+    slopes["position"] += d_embedded.sum(axis=0)
+    for total, slope in zip(slopes["embedding"].T, d_embedded.reshape(-1, shape.width).T):
+        np.add.at(total, inputs.ravel(), slope)
+
 
-    tokens = arrays.sorted_distinct(inputs.ravel())
-    slots = np.empty(len(weights["embedding"]), np.int64)
-    slots[tokens] = np.arange(len(tokens))
-    cells = np.arange(len(tokens) * shape.width).reshape(-1, shape.width).take(slots[inputs], axis=0)
-    d_embedding = np.bincount(cells.ravel(), d_embedded.ravel()).reshape(-1, shape.width)
-    return tokens, {
-        "embedding": d_embedding.astype(d_embedded.dtype),
-        "position": d_embedded.sum(axis=0),
-        "query": seen.current.T @ d_queries,
-        "value": seen.recalled.T @ d_hidden,
-        "skip": seen.current.T @ d_hidden,
-        "output": (d_logits @ seen.hidden).T,
-        "bias": d_logits @ np.ones_like(counted),
-    }
+def _cells(rows: np.ndarray) -> np.ndarray:
+    """The flat positions of one cell of each column of a matrix."""
+    return rows * len(rows) + np.arange(len(rows))
 
 
 def _exponential(values: np.ndarray) -> np.ndarray:
     """e to the ``values`` within 7 %, by writing them into a float's exponent (Schraudolph, 1999). Spoils its input.
 
     It is several times as fast as ``np.exp``. Every result is divided by the sum of its peers, so the model's
-    probabilities still add up to exactly one. Double precision gets the true function.
+    probabilities still add up to one. Double precision gets the true function.
     """
     if values.dtype != np.float32:
         return np.exp(values)
-    if values.min() < -40 or values.max() > 40:
-        np.clip(values, -40, 40, out=values)
-    values *= (1 << 23) / math.log(2)
-    values += 127 << 23
+    if values.min() < -_LARGEST_EXPONENT or values.max() > _LARGEST_EXPONENT:
+        np.clip(values, -_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=values)
+    values *= _E_BITS
+    values += _ONE_BITS
     return values.astype(np.int32).view(np.float32)
 
 

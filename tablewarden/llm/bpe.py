@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.llm import arrays
 from tablewarden.llm.tasks import map_texts, share
+from tablewarden.llm.words import GOLDEN_RATIO
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The pieces that the vocabulary was made from: contractions, letters, digits, other signs and white space.
@@ -28,6 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REPLAY_BYTES = 8 << 20
 
 _NO_MERGE = np.iinfo(np.int32).max
+_SLOT_BITS = 21
 
 
 class Tokenizer:
@@ -36,6 +38,7 @@ class Tokenizer:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         self.pattern = pattern
         self.size = max(ranks.values()) + 1
+        self.id_type = np.min_scalar_type(self.size - 1)
         by_rank = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array([by_rank.get(rank) for rank in range(self.size)], pa.binary())
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
@@ -45,8 +48,13 @@ class Tokenizer:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         )
-        left, right, self._merged = np.array(merges, np.int64).reshape(-1, 3).T.copy()
+        # A last pair that merges into nothing gives every search a place to end.
+        left, right, self._merged = np.array([*merges, (self.size, self.size, _NO_MERGE)], np.int64).T.copy()
         self._pairs = left << 32 | right
+        # A hash table of the pairs' places. A slot that several pairs claim holds -1, and those are searched for.
+        slots = _slots(self._pairs)
+        self._places = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._places[slots] = np.where(np.bincount(slots)[slots] == 1, np.arange(len(slots)), -1)
         # The tokens that are a half of some token of lower rank.
         self.can_be_overtaken = np.zeros(self.size, bool)
         self.can_be_overtaken[np.concatenate([left[self._merged < left], right[self._merged < right]])] = True
@@ -60,10 +68,11 @@ class Tokenizer:
 
     def merge_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair merges into, or a rank beyond all others."""
-        found, places = arrays.find_sorted(self._pairs, left.astype(np.int64) << 32 | right)
-        ranks = np.full(len(found), _NO_MERGE)
-        ranks[found] = self._merged[places]
-        return ranks
+        pairs = left.astype(np.int64) << 32 | right
+        places = self._places.take(_slots(pairs))
+        contested = np.flatnonzero(places < 0)
+        places[contested] = self._pairs.searchsorted(pairs[contested])
+        return np.where(self._pairs.take(places) == pairs, self._merged.take(places), _NO_MERGE)
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of each of the non-empty binary ``words``, which are not split further."""
@@ -113,6 +122,10 @@ def round_trip(text: Column, tokenizer: Tokenizer) -> Column:
     return map_texts(tokenizer.encode_and_decode, text, "ids array<int>, decoded binary", REPLAY_BYTES)
 
 
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    return (pairs.view(np.uint64) * GOLDEN_RATIO >> (64 - _SLOT_BITS)).view(np.int64)
+
+
 class _Replay:
     """The tokens of many words as a linked list over byte positions, with one position past the end for "none"."""
 

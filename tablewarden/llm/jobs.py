@@ -10,7 +10,7 @@ from tablewarden.llm.embedding_dedup import CollisionSearch, embedding_groups
 from tablewarden.llm.html_text import LineBlockExtractor
 from tablewarden.llm.jaccard import jaccard_groups
 from tablewarden.llm.language import LanguageIdentifier
-from tablewarden.llm.lm_scoring import CorpusModel
+from tablewarden.llm.lm_scoring import score_corpus
 from tablewarden.llm.quality import GOOD_SCORE, QualityClassifier
 from tablewarden.llm.sampling import in_fold
 from tablewarden.plans.checkpoints import work_folder
@@ -108,18 +108,8 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str, similarity: float = 0
 
 def lm_scoring(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Train a language model on four fifths of the documents, and score all beside a unigram baseline."""
-    docs, held_out = read_corpus(spark, data_dir, "documents"), in_fold(F.col("doc_id"), 1, 5)
-    model = CorpusModel.fit(docs.where(~held_out), bpe.Tokenizer.load(tokenizer_dir))
-    return model.score(docs).select(
-        "doc_id",
-        held_out.alias("held_out"),
-        "n_tokens",
-        "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        "base_score",
-        "score",
-        "n_subwords",
-    )
+    held_out = in_fold(F.col("doc_id"), 1, 5)
+    return score_corpus(read_corpus(spark, data_dir, "documents"), bpe.Tokenizer.load(tokenizer_dir), held_out)
 
 
 def _list_digest(strings: Column) -> Column:

@@ -1,13 +1,13 @@
 """Scoring texts with a causal self-attention model that is trained on the corpus, beside a unigram baseline.
 
-Everything is learned from all training documents. Words are counted exactly. The network sees every token once, in a
-few rounds of local descent: in each round, every task trains a copy on its share of the documents, and the changes
-are averaged by Spark. Only the weights, whose size is fixed, pass through the application's own process.
+Everything is learned from all training documents. The network sees every subword once, in rounds of local descent:
+in each round, every task trains a copy on its share of the documents, and Spark averages the changes. Only the
+weights, whose number is fixed, are ever gathered.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
@@ -20,242 +20,152 @@ from tablewarden.functions.columns import named
 from tablewarden.llm import arrays
 from tablewarden.llm.attention import AttentionModel, Shape, Trainer
 from tablewarden.llm.bpe import Tokenizer
-from tablewarden.llm.tasks import PIECE_BYTES, share, text_pieces, text_slices
-from tablewarden.llm.words import split_words
-from tablewarden.plans.checkpoints import materialize, work_folder
+from tablewarden.llm.tasks import share, text_pieces
+from tablewarden.llm.unigrams import COMMON_WORDS, LOOKED_UP, VOCABULARY_BYTES, IndexedWords, WordCounts, look_up
+from tablewarden.plans.checkpoints import materialize
 from tablewarden.plans.scratch import scratch_tables
 from tablewarden.plans.shipping import ship_package
-from tablewarden.sources.files import publish_parquet
 
-# The counts of at most so many words, of at most so many bytes, are broadcast. All others are found by a join.
-COMMON_WORDS, _COMMON_WORD_BYTES = 500_000, 32
-# Documents are dealt into lots, and each round of training takes the lots up to the next of these marks.
-_ROUND_MARKS = (0, 1, 8)
-# So much text shares one list of distinct words, and so many tokens are laid out in windows at once.
-_PIECE_BYTES, _TOKENS_AT_ONCE = 16 << 20, 1 << 20
-_WORDS_PER_REPLAY = 200_000
-# The end of a text is counted like a word, under a name that no word can have.
-_END = b""
-
-
-@dataclass(frozen=True)
-class CorpusModel:
-    """``word_counts`` is a table of (word, count), with ``tokens`` in all and ``distinct`` rows.
-
-    Words counted at least ``common_count`` times are few enough to broadcast.
+# Documents are dealt into lots, and each round takes the lots up to the next mark. The first round is short, because
+# copies that train for long from random weights drift too far apart to be averaged.
+_ROUND_MARKS = (0, 1, 4, 16)
+_TOKENS_AT_ONCE = 1 << 20
+
+
+def score_corpus(
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    held_out: Column,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    shape: Shape = Shape(),
+    common_words: int = COMMON_WORDS,
+) -> DataFrame:
+    """Learn from the rows that are not ``held_out``, and score every row.
+
+    Beside the id and ``held_out``, ``score`` is the network's log10 probability of the text's subwords and its end,
+    ``n_subwords`` in all. Words lie between ASCII white space, with A to Z in lower case; ``n_tokens``, ``n_known``
+    and ``base_score`` are those of ``WordCounts``, which has counted ``train_tokens``.
+
+    A null or blank text has only its end, and texts of any length are scored whole. Repeated rows are learned from
+    and scored each time, null ids are carried through, and a null ``held_out`` is false. Other columns are ignored.
+    Without training rows nothing is known and subwords are about equally likely; no rows give no rows. The network's
+    weights, and so ``score``, depend slightly on how the rows are partitioned.
     """
-
-    tokenizer: Tokenizer
-    network: AttentionModel
-    word_counts: DataFrame
-    tokens: int
-    distinct: int
-    common_count: int
-
-    @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        tokenizer: Tokenizer,
-        text_column: str = "text",
-        shape: Shape = Shape(),
-        common_words: int = COMMON_WORDS,
-    ) -> "CorpusModel":
-        """Learn from every row's whole text; a null text is empty, and repeated rows count each time.
-
-        Without rows, all subwords are about equally likely. The weights depend slightly on how rows are partitioned.
-        """
-        spark = docs.sparkSession
-        ship_package(spark)
-        texts = docs.select(named(text_column).cast("string").alias("text"))
-        counted = texts.mapInArrow(_count_words, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
-        word_counts = publish_parquet(counted, work_folder(spark, "word-counts"))
-
-        magnitudes = word_counts.groupBy(F.length(F.bin("count"))).agg(F.count("*"), F.sum("count")).collect()
-        tokens, distinct, common_count = 0, 0, 1
-        for digits, words, occurrences in sorted(magnitudes, reverse=True):
-            tokens, distinct = tokens + occurrences, distinct + words
-            common_count = max(common_count, 1 << digits if distinct > common_words else 1)
-
-        starts_word = pc.starts_with(tokenizer.tokens, " ").fill_null(False).to_numpy(zero_copy_only=False)
-        network = AttentionModel.untrained(_subword_counts(word_counts, tokenizer), starts_word, shape)
-        lot, steps = F.pmod(F.xxhash64("text"), F.lit(_ROUND_MARKS[-1])), 0
-        for first, end in pairwise(_ROUND_MARKS):
-            network, steps = _train_round(network, steps, tokenizer, texts.where(lot.isin(*range(first, end))))
-        return cls(tokenizer, network, word_counts, tokens, distinct, common_count)
-
-    def score(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-        """For every row: its id, ``n_tokens``, ``n_known``, ``base_score``, ``n_subwords`` and ``score``.
-
-        Tokens are the words between ASCII white space, with A to Z in lower case, and one end. ``n_known`` of them
-        occur in training. ``base_score`` is their log10 probability under the word counts, each raised by a half.
-        ``score`` is the network's log10 probability of the words' subwords and the end, ``n_subwords`` in all.
-
-        A null or blank text has only its end. Texts of any length are scored whole. Null and repeated ids are
-        carried through, other columns are ignored, and no rows give no rows.
-        """
-        spark = docs.sparkSession
-        is_common = (F.col("count") >= self.common_count) & (F.octet_length("word") <= _COMMON_WORD_BYTES)
-        is_common |= F.col("word") == F.lit(_END)
-        shared = share(spark, _Scorer(self.tokenizer, self.network, self.word_counts.where(is_common).toArrow()))
-        texts = docs.select(named(id_column).alias("id"), named(text_column).cast("string").alias("text"))
-        schema = f"id {texts.schema['id'].dataType.simpleString()}, {_Scorer.COLUMNS}"
-
-        def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(shared.value.score, text_pieces(batches, _PIECE_BYTES))
-
-        with scratch_tables(spark) as store:
-            scored = store(texts.mapInArrow(scores, schema).withColumn("row", F.monotonically_increasing_id()))
-            rare = (
-                scored.select("row", F.explode("other_words").alias("word"))
-                .join(self.word_counts.where(~is_common), "word")
-                .groupBy("row")
-                .agg(F.count("*").alias("n_rare"), F.sum(_gain(F.col("count"))).alias("rare_gain"))
-            )
-            unseen = math.log10(0.5 / (self.tokens + 0.5 * (self.distinct + 1)))
-            both = scored.join(rare, "row", "left").fillna(0, ["n_rare", "rare_gain"])
-            return materialize(
-                both.select(
-                    F.col("id").alias(id_column),
-                    "n_tokens",
-                    (F.col("n_common") + F.col("n_rare")).alias("n_known"),
-                    (F.col("n_tokens") * unseen + F.col("common_gain") + F.col("rare_gain")).alias("base_score"),
-                    "n_subwords",
-                    "score",
-                )
+    spark = docs.sparkSession
+    ship_package(spark)
+    text = named(text_column).cast("string")
+    texts = docs.select(named(id_column).alias("id"), held_out.eqNullSafe(True).alias("held_out"), text.alias("text"))
+    with scratch_tables(spark) as store:
+        counts = WordCounts.of(texts.where(~F.col("held_out")), store, common_words)
+        encoded = store(_encoded(texts, tokenizer, counts).withColumn("row", F.monotonically_increasing_id()))
+        network = share(spark, _trained(encoded.where(~F.col("held_out")).select("subwords"), tokenizer, shape))
+        id_type = tokenizer.id_type
+
+        @F.arrow_udf("double")
+        def log10_probability(subwords: pa.Array) -> pa.Array:
+            totals = [
+                arrays.row_sums(network.value.token_log_probabilities(ids, bounds), bounds + np.arange(len(bounds)))
+                for ids, bounds in _unpacked([subwords], id_type)
+            ]
+            return pa.array(np.concatenate(totals) / math.log(10))
+
+        scored = encoded.withColumn("score", log10_probability("subwords")).drop("subwords")
+        return materialize(
+            counts.with_base_score(scored, "row").select(
+                F.col("id").alias(id_column),
+                "held_out",
+                "n_tokens",
+                "n_known",
+                F.lit(counts.tokens).cast("long").alias("train_tokens"),
+                "base_score",
+                "score",
+                "n_subwords",
             )
+        )
 
 
-def _gain(count: Column) -> Column:
-    """By how much a word's log10 probability exceeds that of an unseen one."""
-    return F.log10(2 * count + 1)
+def _encoded(texts: DataFrame, tokenizer: Tokenizer, counts: WordCounts) -> DataFrame:
+    """In place of each text, what the common words say of it, and the packed ids of its ``subwords``."""
+    shared = share(texts.sparkSession, (tokenizer, counts.common()))
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, common = shared.value
+        for docs in text_pieces(batches, VOCABULARY_BYTES):
+            words = IndexedWords.of(docs["text"])
+            # Each word is spelt as it stands in running text, after a space.
+            spelt = vocabulary.encode_words(pc.binary_join_element_wise(b"", words.distinct, b" ")).take(words.indices)
+            bounds = spelt.offsets.to_numpy()[words.bounds].astype(np.int64)
+            yield pa.record_batch({
+                "id": docs["id"],
+                "held_out": docs["held_out"],
+                **look_up(words, common),
+                "subwords": arrays.pack(spelt.values.to_numpy().astype(vocabulary.id_type), bounds),
+                "n_subwords": np.diff(bounds) + 1,
+            })
 
-@dataclass(frozen=True)
-class _Words:
-    """Several texts as ``indices`` into their ``distinct`` words."""
+    id_type = texts.schema["id"].dataType.simpleString()
+    return texts.mapInArrow(encode, f"id {id_type}, held_out boolean, {LOOKED_UP}, subwords binary, n_subwords long")
 
-    distinct: pa.Array
-    indices: np.ndarray
-    bounds: np.ndarray
 
-    @classmethod
-    def of(cls, texts: pa.Array) -> "_Words":
-        pieces = (split_words(texts[rows]) for rows in text_slices(texts, PIECE_BYTES))
-        strings, counts = zip(*((words.strings(), words.counts) for words in pieces))
-        encoded = pa.concat_arrays(strings).dictionary_encode()
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), arrays.bounds_of(np.concatenate(counts)))
+def _unpacked(columns: Iterable[pa.Array], id_type: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Packed subwords as flat ids and the bounds between texts, some texts at a time."""
+    for packed in columns:
+        lengths = pc.binary_length(packed).to_numpy() // id_type.itemsize
+        yield from (arrays.unpack(packed[texts], id_type) for texts in arrays.slices(lengths, _TOKENS_AT_ONCE))
 
-    def subwords(self, tokenizer: Tokenizer) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The subword ids of the texts and the bounds between them, some texts at a time."""
-        spellings = _spell(self.distinct, tokenizer)
-        lengths = arrays.row_sums(spellings.value_lengths().to_numpy()[self.indices], self.bounds)
-        for texts in arrays.slices(lengths, _TOKENS_AT_ONCE):
-            words = self.indices[self.bounds[texts.start] : self.bounds[texts.stop]]
-            yield spellings.take(words).flatten().to_numpy(), arrays.bounds_of(lengths[texts])
 
+def _trained(training: DataFrame, tokenizer: Tokenizer, shape: Shape) -> AttentionModel:
+    starts_word = pc.starts_with(tokenizer.tokens, " ").fill_null(False).to_numpy(zero_copy_only=False)
+    network = AttentionModel.untrained(_subword_counts(training, tokenizer.size, tokenizer.id_type), starts_word, shape)
+    lot, batches_so_far = F.pmod(F.xxhash64("subwords"), F.lit(_ROUND_MARKS[-1])), 0
+    for first, end in pairwise(_ROUND_MARKS):
+        lots = training.where(lot.isin(*range(first, end)))
+        network, batches = _round(network, batches_so_far, lots, tokenizer.id_type)
+        batches_so_far += batches
+    return network
 
-@dataclass(frozen=True)
-class _Scorer:
-    """What a task needs to score texts, but for the counts of the words that are not ``common``."""
 
-    COLUMNS = "n_tokens long, n_common long, common_gain double, other_words array<binary>, n_subwords long, score double"
-
-    tokenizer: Tokenizer
-    network: AttentionModel
-    common: pa.Table
-
-    def score(self, docs: pa.RecordBatch) -> pa.RecordBatch:
-        words = _Words.of(docs["text"])
-        places = pc.index_in(pa.concat_arrays([words.distinct, pa.array([_END])]), self.common["word"])
-        counts = self.common["count"].take(places).fill_null(0).to_numpy()
-        gains = np.log10(2 * counts + 1)
-        others = np.flatnonzero((counts == 0)[words.indices])
-        other_bounds = np.searchsorted(others, words.bounds)
-
-        lengths, scores = [], []
-        for ids, bounds in words.subwords(self.tokenizer):
-            lengths.append(np.diff(bounds) + 1)
-            each = self.network.token_log_probabilities(ids, bounds)
-            scores.append(arrays.row_sums(each, arrays.bounds_of(lengths[-1])) / math.log(10))
-        return pa.record_batch({
-            "id": docs["id"],
-            "n_tokens": np.diff(words.bounds) + 1,
-            "n_common": np.diff(words.bounds) - np.diff(other_bounds) + (counts[-1] > 0),
-            "common_gain": arrays.row_sums(gains[words.indices], words.bounds) + gains[-1],
-            "other_words": arrays.list_array(words.distinct.take(words.indices[others]), other_bounds),
-            "n_subwords": np.concatenate(lengths),
-            "score": np.concatenate(scores),
-        })
-
-
-def _spell(words: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
-    """The subwords of each word as it stands in running text, after a space."""
-    return tokenizer.encode_words(pc.binary_join_element_wise(b"", words.cast(pa.binary()), b" "))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in text_pieces(batches, _PIECE_BYTES):
-        words = _Words.of(docs["text"])
-        counts = np.append(np.bincount(words.indices), len(docs))
-        yield pa.record_batch({"word": pa.concat_arrays([words.distinct, pa.array([_END])]), "count": counts})
-
-
-def _subword_counts(word_counts: DataFrame, tokenizer: Tokenizer) -> np.ndarray:
-    """How often each token, and last the end of a text, occurs. Each distinct word is spelt once."""
-    shared = share(word_counts.sparkSession, tokenizer)
+def _subword_counts(training: DataFrame, size: int, id_type: np.dtype) -> np.ndarray:
+    """How often each of the ``size`` tokens, and last the end of a text, occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(shared.value.size + 1)
-        for words in _gathered(batches, _WORDS_PER_REPLAY):
-            is_end = pc.equal(words["word"], _END).to_numpy(zero_copy_only=False)
-            counts, spellings = words["count"].to_numpy(), _spell(words["word"], shared.value)
-            weights = np.repeat(counts * ~is_end, spellings.value_lengths().to_numpy())
-            totals += np.bincount(spellings.flatten().to_numpy(), weights, len(totals))
-            totals[-1] += counts[is_end].sum()
+        totals = np.zeros(size + 1, np.int64)
+        for ids, bounds in _unpacked((batch["subwords"] for batch in batches), id_type):
+            totals += np.append(np.bincount(ids, minlength=size), len(bounds) - 1)
         yield pa.record_batch({"token": np.flatnonzero(totals), "count": totals[totals > 0]})
 
-    found = word_counts.mapInArrow(count, "token long, count double").groupBy("token").sum("count").toArrow()
-    return np.bincount(found[0].to_numpy(), found[1].to_numpy(), tokenizer.size + 1)
-
+    found = training.mapInArrow(count, "token long, count long").groupBy("token").sum("count").toArrow()
+    return np.bincount(found[0].to_numpy(), found[1].to_numpy(), size + 1)
 
-def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at least ``rows``, but for the last."""
-    waiting = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= rows:
-            yield pa.concat_batches(waiting)
-            waiting = []
-    if waiting:
-        yield pa.concat_batches(waiting)
 
-
-def _train_round(
-    network: AttentionModel, steps: int, tokenizer: Tokenizer, texts: DataFrame
+def _round(
+    network: AttentionModel, batches_so_far: int, training: DataFrame, id_type: np.dtype
 ) -> tuple[AttentionModel, int]:
-    """Train a copy in every task and average each weight's changes, by the steps of the tasks that changed it."""
-    shared = share(texts.sparkSession, (network, tokenizer))
+    """The network after one round, and the most batches that a task learned from.
+
+    A weight moves by the mean change over the tasks that changed it, each counted by its batches.
+    """
+    shared = share(training.sparkSession, network)
 
     def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start, spelling = shared.value
-        trainer = Trainer(start, steps)
-        for docs in text_pieces(batches, _PIECE_BYTES):
-            for ids, bounds in _Words.of(docs["text"]).subwords(spelling):
-                trainer.learn(ids, bounds)
-        change = np.concatenate([(trainer.weights[name] - values).ravel() for name, values in start.weights.items()])
+        trainer = Trainer(shared.value, batches_so_far)
+        for ids, bounds in _unpacked((batch["subwords"] for batch in batches), id_type):
+            trainer.learn(ids, bounds)
+        change = np.concatenate([(trainer.weights[name] - old).ravel() for name, old in shared.value.weights.items()])
         places = np.flatnonzero(change)
-        yield pa.record_batch({"place": places, "change": change[places], "steps": np.full(len(places), trainer.steps)})
+        effort = np.full(len(places), trainer.batches)
+        yield pa.record_batch({"place": places, "change": change[places], "batches": effort})
 
-    averaged = (
-        texts.mapInArrow(changes, "place long, change float, steps long")
+    places, means, efforts = (
+        training.mapInArrow(changes, "place long, change float, batches long")
         .groupBy("place")
-        .agg((F.sum(F.col("change") * F.col("steps")) / F.sum("steps")).alias("change"), F.max("steps").alias("steps"))
+        .agg(F.sum(F.col("change") * F.col("batches")) / F.sum("batches"), F.max("batches"))
         .toArrow()
+        .columns
     )
-    shared.unpersist()
     bounds = arrays.bounds_of([values.size for values in network.weights.values()])
-    change = np.bincount(averaged["place"].to_numpy(), averaged["change"].to_numpy(), bounds[-1]).astype(np.float32)
+    change = np.bincount(places.to_numpy(), means.to_numpy(), bounds[-1]).astype(np.float32)
     parts = zip(network.weights.items(), np.split(change, bounds[1:-1]))
     weights = {name: values + part.reshape(values.shape) for (name, values), part in parts}
-    return replace(network, weights=weights), steps + (pc.max(averaged["steps"]).as_py() or 0)
+    return replace(network, weights=weights), pc.max(efforts).as_py() or 0

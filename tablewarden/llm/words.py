@@ -13,7 +13,8 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 # The increment and the two multipliers of the SplitMix64 generator.
-_GOLDEN, _FIRST_MIX, _SECOND_MIX = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_MIX, _SECOND_MIX = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -40,7 +41,7 @@ class Words:
         """A 64-bit hash of each whole word, taken eight bytes at a time."""
         eights = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=1)
         heads = eights[self.starts] & _FIRST_BYTES.take(self.lengths, mode="clip")
-        hashes = mix(heads + self.lengths.astype(np.uint64) * _GOLDEN)
+        hashes = mix(heads + self.lengths.astype(np.uint64) * GOLDEN_RATIO)
 
         long = np.flatnonzero(self.lengths > 8)
         further = (self.lengths[long] - 1) // 8
@@ -72,7 +73,7 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     padded = np.concatenate([hashes, np.zeros(size - 1, np.uint64)])
     grams = hashes.copy()
     for offset in range(1, size):
-        grams *= _GOLDEN
+        grams *= GOLDEN_RATIO
         grams += padded[offset : offset + len(hashes)]
     return mix(grams)
 
