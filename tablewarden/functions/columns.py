@@ -1,5 +1,6 @@
 """Expressions over whole rows and over columns whose names come from a source database."""
 
+import json
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
@@ -14,6 +15,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def constant(value: object, data_type: str) -> Column:
+    """Nested lists and dictionaries as one expression, which the optimizer folds into a literal."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def type_of(rows: DataFrame, name: str) -> DataType:
     """A column's type. As in SQL, the case of its name does not matter."""
     return {field.name.lower(): field.dataType for field in rows.schema}[name.lower()]

@@ -5,6 +5,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablewarden.functions.columns import constant
+
 WHOLE = "decimal(38,0)"
 
 
@@ -47,17 +49,33 @@ def distinct_sketch(value: Column) -> Column:
 def plain_number(value: Column, type_name: str = "double") -> Column:
     """A float or double in the fewest digits that read back equal, without exponent or trailing ``.0``."""
     printed, size = value.cast("string"), F.abs(value)
-    # Where the JVM prints an exponent it may also print needless digits, so each length is tried in turn.
+    # Where the JVM prints an exponent it may also print needless digits, so each length is tried in turn. Near the
+    # type's precision, the JVM's rounding of its own digits can be one off, so the neighbours are tried as well.
+    exact_decimals = 14 if type_name == "double" else 5
+    trials = [
+        {"pattern": f"%.{decimals}e", "nudge": nudge}
+        for decimals in range(exact_decimals + 4)
+        for nudge in ((0, -1, 1) if decimals >= exact_decimals else (0,))
+    ]
     shortest = F.aggregate(
-        F.lit([f"%.{decimals}e" for decimals in range(17)]),
+        constant(trials, "array<struct<pattern:string,nudge:int>>"),
         F.lit(""),
-        lambda found, pattern: F.when(found.try_cast(type_name) == size, found).otherwise(F.printf(pattern, size)),
+        lambda found, trial: F.when(found.try_cast(type_name) == size, found).otherwise(
+            _nudged(F.printf(trial["pattern"], size), trial["nudge"])
+        ),
         _without_exponent,
     )
     text = F.when(printed.contains("E"), F.concat(F.when(value < 0, "-").otherwise(""), shortest)).otherwise(printed)
     return F.rtrim(F.rtrim(text, F.lit("0")), F.lit("."))
 
 
+def _nudged(scientific: Column, by: Column) -> Column:
+    """Add ``by`` to the last digit of a number such as ``1.250e-03``."""
+    digits = F.replace(F.substring_index(scientific, "e", 1), F.lit(".")).try_cast("long") + by
+    changed = F.concat_ws("e", F.overlay(digits.cast("string"), F.lit("."), 2, 0), F.substring_index(scientific, "e", -1))
+    return F.when(by == 0, scientific).otherwise(changed)
+
+
 def _without_exponent(scientific: Column) -> Column:
     """Turn ``1.250e-03`` into ``0.001250``. The result always has a point."""
     exponent = F.substring_index(scientific, "e", -1).try_cast("int")

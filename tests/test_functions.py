@@ -71,6 +71,16 @@ def test_doubles_print_in_the_fewest_digits_without_exponent(spark):
     assert evaluate(spark, numbers.plain_number, [*values, None], "double") == [*expected, None]
 
 
+def test_large_doubles_get_no_digit_too_many(spark):
+    values = [6.197042841472105e18, *10 ** np.random.default_rng(1).uniform(16, 30, 6000), *2.0 ** np.arange(-1074, 1024)]
+    printed = evaluate(spark, numbers.plain_number, values, "double")
+    assert printed[0] == "6197042841472105000" and list(map(float, printed)) == values
+    shortest = map(np.format_float_positional, values)
+    assert [len(text.replace(".", "").strip("0")) for text in printed] == [
+        len(text.replace(".", "").strip("0")) for text in shortest
+    ]
+
+
 def test_floats_print_by_their_own_precision(spark):
     found = evaluate(spark, lambda value: numbers.plain_number(value, "float"), [0.1, 1e-5, 3e10], "float")
     assert found == ["0.1", "0.00001", "30000000000"]
