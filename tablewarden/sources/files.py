@@ -126,10 +126,14 @@ class Stage:
             raise
         self._published.append(target)
 
-    def withdraw(self) -> None:
-        """Remove the datasets that this very stage wrote and published."""
-        while self._published:
-            self._remove(self._published.pop())
+    def move_on(self, targets: Mapping[str, str]) -> None:
+        """Move parts of a dataset that this stage has published to places of their own."""
+        self.folder.move_all(targets)
+        self._published += [new for old, new in targets.items() if posixpath.dirname(old) in self._published]
+
+    def withdraw(self, dataset: str) -> None:
+        """Remove a dataset that this very stage wrote and published. Any other is an error."""
+        self._remove(self._published.pop(self._published.index(dataset)))
 
     def _set_aside(self, dataset: str) -> str:
         """Only an earlier dataset gives way, so that a mistyped path cannot displace a folder of other things."""

@@ -1,6 +1,7 @@
 """Upserts on plain Parquet, for state that has to outlive a process."""
 
 from collections.abc import Callable
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,8 +9,27 @@ from pyspark.sql.types import StructType
 from tablewarden.sources.files import Folder, Stage
 from tablewarden.sources.schemas import as_struct
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+CHANGES = "changes"
+SNAPSHOT = "snapshot"
+
+
+def commit_name(number: int, kind: str) -> str:
+    return f"{number:012d}.{kind}"
+
+
+def commit_number(name: str) -> int:
+    return int(name.partition(".")[0])
+
+
+def live_commits(folder: Folder, relative: str = "", end: float = inf) -> list[str]:
+    """Of a folder's commits with numbers below ``end``, the latest snapshot and the changes after it."""
+    live = []
+    for name in folder.names_from_last(relative):
+        if commit_number(name) < end:
+            live.insert(0, name)
+            if name.endswith(SNAPSHOT):
+                break
+    return live
 
 
 class KeyedTable:
@@ -36,48 +56,39 @@ class KeyedTable:
         self._own_commits: dict[str, Stage] = {}
 
     def next_commit(self) -> int:
-        live = self._live()
-        return int(live[-1].partition(".")[0]) + 1 if live else 0
+        live = live_commits(self.folder)
+        return commit_number(live[-1]) + 1 if live else 0
 
     def read(self) -> DataFrame:
         """The table as of its latest commit."""
-        live = self._live()
+        live = live_commits(self.folder)
         return self.merge(self._rows(live)).to(self.schema) if len(live) > 1 else self._rows(live)
 
     def upsert(self, rows: DataFrame, commit: int | None = None) -> None:
         """Merge ``rows`` into the table. A ``commit`` number that is already stored is not applied again."""
-        live = self._live()
+        live = live_commits(self.folder)
         if len(live) < self.fold_after:
-            self._write(self.merge(rows), commit, _CHANGES)
+            self._write(self.merge(rows), commit, CHANGES)
         else:
             self.replace(self.merge(self._rows(live).unionByName(rows)), commit)
 
     def replace(self, rows: DataFrame, commit: int | None = None) -> None:
         """Make ``rows``, which hold each key once, the whole table."""
-        previous = self._live()
-        self._write(rows, commit, _SNAPSHOT)
+        previous = live_commits(self.folder)
+        self._write(rows, commit, SNAPSHOT)
         # The previous version may still have readers. Of the older ones, only this writer's own are removed.
         for name in [name for name in self._own_commits if previous and name < previous[0]]:
-            self._own_commits.pop(name).withdraw()
+            self._own_commits.pop(name).withdraw(name)
 
     def _write(self, rows: DataFrame, commit: int | None, kind: str) -> None:
         next_commit = self.next_commit()
         if commit is not None and commit < next_commit:
             return
-        name = f"{commit or next_commit:012d}.{kind}"
+        name = commit_name(commit or next_commit, kind)
         with Stage(self.folder) as stage:
             rows.to(self.schema).write.parquet(stage / "rows")
             stage.publish("rows", name, replace=False)
         self._own_commits[name] = stage
 
-    def _live(self) -> list[str]:
-        """The latest snapshot and the changes after it."""
-        live = []
-        for name in self.folder.names_from_last():
-            live.insert(0, name)
-            if name.endswith(_SNAPSHOT):
-                break
-        return live
-
     def _rows(self, commits: list[str]) -> DataFrame:
         return self.folder.spark.read.schema(self.schema).parquet(*(self.folder / name for name in commits))

@@ -15,7 +15,7 @@ from tablewarden.sources.schemas import FLEET_SCHEMAS, as_struct
 # Anything that gives a table by its name: a Parquet folder, a database, or ``spark.table``.
 TableSource = Callable[[str], DataFrame]
 
-# A backlog is worked off in batches of this many files, so that state can expire on the way.
+# A backlog is worked off in batches of this many files, so that a stop loses little work. No result depends on it.
 FILES_PER_BATCH = 1000
 
 

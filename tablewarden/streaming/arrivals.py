@@ -1,30 +1,46 @@
-"""Watermarks and the removal of copies in streams of collected rows."""
+"""Setting a batch of collected rows against those that came before, in whatever order their files arrive.
+
+Files are read by modification time, which says nothing about their rows once a table has been copied or written in
+parallel. So nothing here has a watermark: earlier rows are kept in tables by day, and a batch reads the days it needs.
+"""
 
 from collections.abc import Iterator, Sequence
+from datetime import date, timedelta
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.functions.clock import utc_instant
+from tablewarden.sources.daily_table import DailyTable
 from tablewarden.workload.events import EVENT
 
-# How far behind the newest ``collected_at`` a file may arrive, and how long a copy of an event is expected.
-ARRIVAL_SLACK = "1 hour"
 
+class Arrivals(NamedTuple):
+    """The days on which a batch's events started, and the stretch of time in which they were collected."""
 
-def by_arrival(events: DataFrame, slack: str, name: str = "arrived") -> DataFrame:
-    """Put the watermark on ``collected_at``.
+    days: list[date]
+    was_collected: Column
 
-    Files come in that order however late their events are, so state expires without any event being
-    dropped for its age.
-    """
-    return events.withColumn(name, utc_instant(F.col("collected_at"))).withWatermark(name, slack)
+    @classmethod
+    def of(cls, events: DataFrame, margin: timedelta = timedelta(0)) -> "Arrivals":
+        """Both are widened by ``margin``, which is half a day at most."""
+        started, collected, by = F.col("started_at"), F.col("collected_at"), F.lit(margin)
+        days = F.array_union(*(F.collect_set(moment.cast("date")) for moment in (started - by, started + by)))
+        bounds = (bound.cast("string") for bound in (F.min(collected) - by, F.max(collected) + by))
+        found, *stretch = events.agg(days, *bounds).first()
+        return cls(found, collected.between(*(F.lit(bound).cast("timestamp_ntz") for bound in stretch)))
+
+    def read(self, table: DailyTable) -> DataFrame:
+        """The stored events within these bounds. Files of other times are skipped by their statistics."""
+        return table.read(self.days).where(self.was_collected)
 
 
-def once_each(events: DataFrame, slack: str) -> DataFrame:
-    """Drop the further copies of each event, also across batches. Only event keys are kept as state."""
-    return by_arrival(without_nearby_copies(events, EVENT), slack).dropDuplicatesWithinWatermark(EVENT)
+def unseen(events: DataFrame, seen: DailyTable) -> DataFrame:
+    """Each of a batch's events once, without those that ``seen`` holds. Copies are equal in all columns."""
+    if not seen.next_commit():
+        return events.distinct()
+    return events.distinct().join(Arrivals.of(events).read(seen).select(*EVENT), EVENT, "anti")
 
 
 def without_nearby_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,11 +1,13 @@
 """What all streaming jobs share: a folder of their own, saved progress, and batches applied once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablewarden.session import is_local, temporary_settings
+from tablewarden.sources.daily_table import DailyTable
 from tablewarden.sources.files import Folder
 from tablewarden.sources.keyed_table import KeyedTable
 
@@ -15,8 +17,6 @@ _DEFAULTS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-    # No output here waits for a watermark, so a batch without input would have nothing to do.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -26,7 +26,6 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._dropped_rows = 0
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -44,36 +43,29 @@ class StreamJob(ABC):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
-        """Process all that has arrived and return the result. Rows that came too late to count are an error."""
-        self._dropped_rows = 0
-        query = self.start(*streams)
-        query.awaitTermination()
-        for progress in query.recentProgress:
-            self._dropped_rows += sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-        if self._dropped_rows:
-            raise RuntimeError(f"{self._dropped_rows} rows were left out because their files arrived out of order")
+        """Process all that has arrived and return the result."""
+        self.start(*streams).awaitTermination()
         return self.result()
 
 
-def upserting(changes: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Upsert each batch under its batch number, so that one replayed after a stop is not applied twice."""
+def upserting(changes: DataFrame, table: KeyedTable | DailyTable) -> DataStreamWriter:
+    return in_batches(changes, table.upsert, table)
 
-    def upsert(batch: DataFrame, number: int) -> None:
-        if is_replay(number, table):
-            # Only computing the batch saves the stream's own state.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.upsert(batch, number)
 
-    return changes.writeStream.foreachBatch(upsert)
+def in_batches(
+    rows: DataFrame, advance: Callable[[DataFrame, int], None], table: KeyedTable | DailyTable
+) -> DataStreamWriter:
+    """Hand each batch to ``advance``, whose writes carry the batch's number, so that a replay repeats none of them.
 
+    Only the last batch that ``table`` holds can come again, unless the stream has lost its checkpoint.
+    """
 
-def is_replay(number: int, table: KeyedTable) -> bool:
-    """Whether a batch is already stored. Only the last can be, unless the stream has lost its checkpoint."""
-    last = table.next_commit() - 1
-    if number < last:
-        raise RuntimeError(f"{table.folder.path} is at batch {last}, but the stream's checkpoint at batch {number}")
-    return number == last
+    def checked(batch: DataFrame, number: int) -> None:
+        if number < (last := table.next_commit() - 1):
+            raise RuntimeError(f"{table.folder.path} is at batch {last}, but the stream's checkpoint at batch {number}")
+        advance(batch, number)
+
+    return rows.writeStream.foreachBatch(checked)
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:

@@ -8,10 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tablewarden.functions.numbers import WHOLE, sum_or_zero
 from tablewarden.operators.ranking import greatest_per_key
+from tablewarden.plans.checkpoints import materialize
+from tablewarden.sources.daily_table import DailyTable
 from tablewarden.sources.keyed_table import KeyedTable
 from tablewarden.sources.schemas import FLEET_SCHEMAS
-from tablewarden.streaming.arrivals import ARRIVAL_SLACK, once_each
-from tablewarden.streaming.base import StreamJob, upserting
+from tablewarden.streaming.arrivals import unseen
+from tablewarden.streaming.base import StreamJob, in_batches, upserting
 from tablewarden.workload.digests import DIGEST, average_timer
 from tablewarden.workload.events import EVENT, STATEMENT, THREAD, event_date, in_profile, is_event, shown_sql, wait_sec
 
@@ -24,25 +26,31 @@ class DigestSummary(StreamJob):
         sum_rows_examined bigint, last_seen timestamp_ntz
     """
 
-    def __init__(self, spark: SparkSession, path: str, slack: str = ARRIVAL_SLACK):
+    SEEN_SCHEMA = """
+        instance string, thread_id bigint, event_id bigint, started_at timestamp_ntz, collected_at timestamp_ntz
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.slack = slack
         self.table = KeyedTable(spark, self.folder / "summary", self.SCHEMA, self._add_up)
+        self.seen = DailyTable(spark, self.folder / "_seen", self.SEEN_SCHEMA, "started_at")
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        needed = events.where(is_event(STATEMENT)).select(
-            *EVENT, "collected_at", "digest_text", "timer_wait", "rows_examined", "started_at"
-        )
-        contributions = once_each(needed, self.slack).select(
-            *DIGEST, F.lit(1).cast("long"), F.col("timer_wait").cast(WHOLE), "rows_examined", "started_at"
-        )
-        return upserting(contributions.toDF(*self.table.schema.names), self.table)
+        columns = (*self.seen.schema.names, "digest_text", "timer_wait", "rows_examined")
+        return in_batches(events.where(is_event(STATEMENT)).select(*columns), self._advance, self.table)
 
     def result(self) -> DataFrame:
         average = average_timer(F.col("sum_timer_wait"), F.col("count_star"))
         totals = self.table.read()
         return totals.select(*DIGEST, "count_star", "sum_timer_wait", average, "sum_rows_examined", "last_seen")
 
+    def _advance(self, batch: DataFrame, number: int) -> None:
+        """Statements are counted before they are noted as seen, so a replay in between finds the same new ones."""
+        new = materialize(unseen(batch, self.seen))
+        totals = (F.lit(1).cast("long"), F.col("timer_wait").cast(WHOLE), "rows_examined", "started_at")
+        self.table.upsert(new.select(*DIGEST, *totals).toDF(*self.table.schema.names), number)
+        self.seen.upsert(new, number)
+
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
         sums = (sum_or_zero(name).alias(name) for name in ("count_star", "sum_timer_wait", "sum_rows_examined"))
@@ -77,18 +85,20 @@ class ThreadState(StreamJob):
 class ProfileArchive(StreamJob):
     """The events that a collection profile covers, once each and unchanged, laid out by the day they started."""
 
-    SCHEMA = f"{FLEET_SCHEMAS['perf_events']}, event_date date"
-
-    def __init__(self, spark: SparkSession, path: str, profile: str = "baseline", slack: str = ARRIVAL_SLACK):
+    def __init__(self, spark: SparkSession, path: str, profile: str = "baseline"):
         super().__init__(spark, path)
-        self.is_covered, self.slack = in_profile(profile), slack
+        self.is_covered = in_profile(profile)
+        schema = FLEET_SCHEMAS["perf_events"]
+        self.table = DailyTable(spark, self.folder / "events", schema, "started_at", day_column="event_date")
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        archived = once_each(events.where(self.is_covered), self.slack).select(*events.columns, event_date())
-        return archived.writeStream.format("parquet").partitionBy("event_date").option("path", self.folder / "events")
+        return in_batches(events.where(self.is_covered), self._advance, self.table)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self.SCHEMA).parquet(self.folder / "events")
+        return self.table.read().select("*", event_date())
+
+    def _advance(self, batch: DataFrame, number: int) -> None:
+        self.table.upsert(unseen(batch, self.table), number)
 
 
 def describe_archive(archive: DataFrame) -> DataFrame:

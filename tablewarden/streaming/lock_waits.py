@@ -2,16 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tablewarden.functions.clock import HOUR, at, period_start
 from tablewarden.metrics.lock_waits import alarm_changes
 from tablewarden.metrics.scrapes import HIGH_LOCK_WAITS, SCRAPE
-from tablewarden.operators.ranking import greatest_per_key
+from tablewarden.operators.combine import union_all
+from tablewarden.plans.checkpoints import materialize
+from tablewarden.sources.daily_table import DailyTable
 from tablewarden.sources.keyed_table import KeyedTable
-from tablewarden.streaming.base import StreamJob, is_replay, upserting
+from tablewarden.streaming.base import StreamJob, in_batches, upserting
 
 # A row collected later than this after its scrape is ignored.
 MAX_DELAY = HOUR
@@ -37,7 +39,7 @@ class LockWaitGauge(StreamJob):
     def __init__(self, spark: SparkSession, path: str, window: timedelta = WINDOW, max_delay: timedelta = MAX_DELAY):
         super().__init__(spark, path)
         self.window, self.max_delay = window, max_delay
-        self.table = KeyedTable(spark, self.folder / "gauge", self.SCHEMA, self._add_up)
+        self.table = DailyTable(spark, self.folder / "gauge", self.SCHEMA, "window_start", self._add_up)
 
     def writer(self, lock_waits: DataFrame, status: DataFrame) -> DataStreamWriter:
         contributions = timely_rows(lock_waits, status, self.max_delay).select(
@@ -58,60 +60,64 @@ class LockWaitGauge(StreamJob):
 class LockWaitAlarm(StreamJob):
     """Records once when a server's lock-wait alarm starts, and once when it clears.
 
-    A scrape is settled when both streams have been collected past its last timely moment; only then can
-    its count no longer change, and only settled scrapes are recorded in ``alerts``. Between batches a
-    stored table keeps the open scrapes, and each server's last settled one as its alarm state.
+    Each batch adds to the stored counts of its scrapes. It then works out again the alerts of the days on which a
+    server had new rows, and of that server's next day, whose first scrape may now follow another. So an alert is
+    stored as soon as its scrape arrives, and is corrected in place if more rows come, in any order.
     """
 
     ALERT_SCHEMA = "instance string, scrape_ts timestamp_ntz, alert_state string, lock_wait_count bigint"
-    STATE_SCHEMA = """
-        instance string, scrape_ts timestamp_ntz, lock_wait_count bigint, is_recorded boolean,
-        waits_collected timestamp_ntz, status_collected timestamp_ntz
-    """
+    COUNT_SCHEMA = "instance string, scrape_ts timestamp_ntz, lock_wait_count bigint"
 
     def __init__(
         self, spark: SparkSession, path: str, threshold: int = HIGH_LOCK_WAITS, max_delay: timedelta = MAX_DELAY
     ):
         super().__init__(spark, path)
         self.threshold, self.max_delay = threshold, max_delay
-        self.alerts = KeyedTable(spark, self.folder / "alerts", self.ALERT_SCHEMA, merge=lambda rows: rows)
-        self.state = KeyedTable(spark, self.folder / "_scrapes", self.STATE_SCHEMA, self._add_up)
+        self.alerts = DailyTable(spark, self.folder / "alerts", self.ALERT_SCHEMA, "scrape_ts")
+        self.counts = DailyTable(spark, self.folder / "_scrapes", self.COUNT_SCHEMA, "scrape_ts", self._add_up)
+        # The days on which each server was scraped lead across an outage without reading the days in between.
+        self.calendar = KeyedTable(spark, self.folder / "_days", "instance string, days array<date>", self._unite)
 
     def writer(self, lock_waits: DataFrame, status: DataFrame) -> DataStreamWriter:
-        is_wait, collected = F.col("lock_wait_count") > 0, F.col("collected_at")
-        rows = timely_rows(lock_waits, status, self.max_delay).select(
-            *SCRAPE, "lock_wait_count", F.lit(False), F.when(is_wait, collected), F.when(~is_wait, collected)
-        )
-        return rows.toDF(*self.state.schema.names).writeStream.foreachBatch(self._advance)
+        return in_batches(timely_rows(lock_waits, status, self.max_delay), self._advance, self.counts)
 
     def result(self) -> DataFrame:
-        """The recorded alerts, and those that the open scrapes give if nothing more arrives."""
-        return self.alerts.read().unionByName(self._unrecorded_changes(self._carried_over(self._is_settled())))
+        return self.alerts.read()
 
     def _advance(self, batch: DataFrame, number: int) -> None:
-        """Both writes carry the batch number, so a replay repeats only the one that had not happened."""
-        if not is_replay(number, self.state):
-            is_settled = self._is_settled()
-            self._dropped_rows += batch.where(is_settled).count()
-            scrapes = batch.where(~is_settled).unionByName(self._carried_over(is_settled))
-            self.state.replace(self._add_up(scrapes), number)
-        self.alerts.upsert(self._unrecorded_changes(self.state.read().where(self._is_settled())), number)
-
-    def _is_settled(self) -> Column:
-        """Whether a scrape is settled, going by the stored state. The newest row of each stream is always in it."""
-        progress = tuple(self.state.read().agg(F.max("waits_collected"), F.max("status_collected")).first())
-        return F.lit(False) if None in progress else F.col("scrape_ts") < at(min(progress) - self.max_delay)
-
-    def _carried_over(self, is_settled: Column) -> DataFrame:
-        """What is still needed of the state once its settled scrapes have been recorded."""
-        scrapes = self.state.read().withColumn("is_recorded", is_settled)
-        last_settled = greatest_per_key(scrapes.where(is_settled), ["instance"], ["scrape_ts"])
-        return scrapes.where(~is_settled).unionByName(last_settled)
-
-    def _unrecorded_changes(self, scrapes: DataFrame) -> DataFrame:
-        return alarm_changes(scrapes, self.threshold).where(~F.col("is_recorded")).select(*self.alerts.schema.names)
+        added, day = materialize(self._add_up(batch)), self.counts.day
+        touched = added.select("instance", day).distinct()
+        self.counts.upsert(added, number)
+        self.calendar.upsert(touched.select("instance", F.array("day").alias("days")), number)
+
+        needed = materialize(self._with_neighbours(touched))
+        days = dict(needed.groupBy("day").agg(F.bool_or("may_change")).collect())
+        changing_days = [day for day, may_change in days.items() if may_change]
+        server_day = ["instance", "day"]
+        scrapes = self.counts.read(days).select("*", day).join(needed, server_day)
+        stored = self.alerts.read(changing_days).select("*", day)
+        parts = (
+            alarm_changes(scrapes, self.threshold).where("may_change"),
+            stored.join(needed.where("may_change"), server_day, "anti"),
+        )
+        self.alerts.replace_days(union_all(parts), changing_days, number)
+
+    def _with_neighbours(self, touched: DataFrame) -> DataFrame:
+        """The servers' days whose alerts ``may_change``, and those before them, which give the state to start from."""
+        place = F.array_position("days", F.col("day")).cast("int") - 1 + F.col("step")
+        return (
+            touched.join(self.calendar.read(), "instance")
+            .withColumn("step", F.explode(F.lit([-1, 0, 1])))
+            .groupBy("instance", F.get("days", place).alias("day"))
+            .agg((F.max("step") >= 0).alias("may_change"))
+            .dropna(subset="day")
+        )
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
-        latest = (F.max(name).alias(name) for name in ("is_recorded", "waits_collected", "status_collected"))
-        return rows.groupBy(*SCRAPE).agg(F.sum("lock_wait_count").alias("lock_wait_count"), *latest)
+        return rows.groupBy(*SCRAPE).agg(F.sum("lock_wait_count").alias("lock_wait_count"))
+
+    @staticmethod
+    def _unite(rows: DataFrame) -> DataFrame:
+        each = rows.select("instance", F.explode("days").alias("day"))
+        return each.groupBy("instance").agg(F.sort_array(F.collect_set("day")).alias("days"))

@@ -3,17 +3,22 @@
 from datetime import timedelta
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tablewarden.functions.clock import HOUR, MICROSECOND, MINUTE, period_number
 from tablewarden.functions.numbers import div
-from tablewarden.operators.combine import union_all
+from tablewarden.operators.combine import join_lookup, union_all
 from tablewarden.operators.ranking import greatest_per_key
-from tablewarden.sources.keyed_table import KeyedTable
-from tablewarden.streaming.arrivals import ARRIVAL_SLACK, by_arrival, without_nearby_copies
-from tablewarden.streaming.base import StreamJob, upserting
+from tablewarden.plans.checkpoints import materialize
+from tablewarden.plans.shipping import ship_package
+from tablewarden.plans.sizing import GROUP_ROWS, prefilter
+from tablewarden.sources.daily_table import DailyTable
+from tablewarden.streaming.arrivals import Arrivals
+from tablewarden.streaming.base import StreamJob, in_batches
+from tablewarden.streaming.running_statements import Event, latest_running
 from tablewarden.workload.events import (
     EVENT,
     LOCK_WAIT,
@@ -21,6 +26,7 @@ from tablewarden.workload.events import (
     PICOS_PER_SECOND,
     STATEMENT,
     THREAD,
+    distinct_events,
     is_event,
     picos,
     seconds,
@@ -31,78 +37,94 @@ REACH = HOUR
 
 # Time is cut into cells at several widths, in microseconds.
 _CELL_WIDTHS = [width // MICROSECOND for width in (timedelta(milliseconds=50), timedelta(seconds=2), MINUTE, REACH)]
-_WAIT = [*EVENT, "object_schema", "object_name", "wait_sec"]
+_CELL = [*THREAD, "width", "cell"]
+_KEY = "instance string, thread_id bigint, event_id bigint"
+_TIMES = "started_at timestamp_ntz, collected_at timestamp_ntz"
+_WINNER = "statement_id bigint, digest_text string"
 
 
 class StatementLockWaits(StreamJob):
     """Every lock wait of a second or more, with the latest statement of its thread that was running at its start.
 
-    A wait is stored as soon as it arrives, and again with each statement that the stream-stream join finds
-    for it; the table keeps the greatest statement. So copies do no harm, and no result waits for a watermark.
-
-    A statement is filed under the one or two narrowest cells of time that cover it, and a wait looks into
-    its own cell of each width. Even on a thread that never rests, it meets few statements beyond those that
-    were really running.
-    """
-
-    SCHEMA = """
-        instance string, thread_id bigint, event_id bigint, object_schema string, object_name string,
-        wait_sec double, statement_id bigint, digest_text string
+    Statements and waits are stored by day. A batch matches its own and the stored ones within reach of it, and the
+    table of matches keeps each wait's greatest statement. So copies do no harm, and files may come in any order.
     """
 
-    def __init__(self, spark: SparkSession, path: str, slack: str = ARRIVAL_SLACK):
+    def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.slack = slack
+        match = f"{_KEY}, object_schema string, object_name string, wait_sec double, {_WINNER}, {_TIMES}"
         best = partial(greatest_per_key, keys=EVENT, by=["statement_id"])
-        self.table = KeyedTable(spark, self.folder / "matches", self.SCHEMA, best)
+        self.table = DailyTable(spark, self.folder / "matches", match, "started_at", best)
+        statement = f"{_KEY}, {_TIMES}, timer_wait decimal(20,0), digest_text string"
+        self.statements = DailyTable(spark, self.folder / "_statements", statement, "started_at")
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        is_long_wait = is_event(LOCK_WAIT) & (picos() >= PICOS_PER_SECOND)
-        waits = events.where(is_long_wait).withColumn("wait_sec", seconds(picos()))
-        was_running = (
-            (F.col("wait_cell") == F.col("statement_cell"))
-            & (F.col("statement_id") < F.col("event_id"))
-            & F.col("wait_start").between(F.col("statement_start"), F.col("statement_end"))
-            & F.col("statement_arrived").between(F.col("arrived") - F.lit(REACH), F.col("arrived") + F.lit(REACH))
-        )
-        pairs = _waits_by_cell(waits, self.slack).join(_statements_by_cell(events, self.slack), was_running)
-        return upserting(union_all([pairs.select(*self.table.schema.names), waits.select(*_WAIT)]), self.table)
+        needed = events.where(is_event(STATEMENT) | (is_event(LOCK_WAIT) & (picos() >= PICOS_PER_SECOND)))
+        return in_batches(needed.drop("sql_text"), self._advance, self.table)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("started_at", "collected_at")
+
+    def _advance(self, batch: DataFrame, number: int) -> None:
+        self.statements.upsert(batch.where(is_event(STATEMENT)), number)
+        near = Arrivals.of(batch, REACH)
+        details = ("object_schema", "object_name", "started_at", "collected_at", seconds(picos()).alias("wait_sec"))
+        new_waits = distinct_events(batch.where(is_event(LOCK_WAIT)), *details, F.lit(True).alias("is_new"))
+        waits = materialize(union_all([new_waits, near.read(self.table)]))
+
+        earlier = waits.withColumnRenamed("statement_id", "stored_id").drop("digest_text")
+        matched = earlier.join(match_statements(waits, near.read(self.statements)), EVENT, "left")
+        is_better = ~F.greatest("statement_id", "stored_id").eqNullSafe(F.col("stored_id"))
+        self.table.upsert(matched.where(F.col("is_new") | is_better), number)
+
+
+def match_statements(waits: DataFrame, statements: DataFrame) -> DataFrame:
+    """The key of each wait that has a statement, with that one's ``statement_id`` and ``digest_text``.
 
+    A statement is filed under the one or two narrowest cells of time that cover it, and a wait looks into its own
+    cell of each width. Each cell is swept once. One with too many events for a task is swept in tiles.
+    """
+    ship_package(waits.sparkSession)
+    wait_cells = _waits_by_cell(waits)
+    events = materialize(union_all([prefilter(_statements_by_cell(statements), wait_cells, _CELL), wait_cells]).distinct())
+
+    is_wait, limit = F.col("end").isNull(), GROUP_ROWS.of(waits.sparkSession)
+    sides = {"wait_part": is_wait, "statement_part": ~is_wait}
+    parts = events.groupBy(*_CELL).agg(*(F.ceil(F.count_if(side) / limit).alias(name) for name, side in sides.items()))
+    tiles = join_lookup(events, parts.where(F.least(*sides) > 0), _CELL)
+    for name, is_own in sides.items():
+        own, every = F.array(F.pmod(F.xxhash64("event_id"), name)), F.sequence(F.lit(0), F.col(name) - 1)
+        tiles = tiles.withColumn(name, F.explode(F.when(is_own, own).otherwise(every)))
+    winners = tiles.groupBy(*_CELL, *sides).applyInArrow(_sweep, f"{_KEY}, {_WINNER}")
+    return greatest_per_key(winners, EVENT, ["statement_id"])
+
+
+def _sweep(tile: pa.Table) -> pa.Table:
+    events = list(map(Event, *(tile[name].to_pylist() for name in Event._fields)))
+    found = dict(latest_running(events, REACH // MICROSECOND))
+    waits, winners = (tile.take(pa.array(places, pa.int64())) for places in (found.keys(), found.values()))
+    columns = {name: waits[name] for name in EVENT}
+    return pa.table(columns | {"statement_id": winners["event_id"], "digest_text": winners["digest_text"]})
 
-def _waits_by_cell(waits: DataFrame, slack: str) -> DataFrame:
-    start = F.col("wait_start")
-    cells = F.array(*(_cell(start, F.lit(width).cast("long")) for width in _CELL_WIDTHS))
-    narrow = without_nearby_copies(waits.select(*_WAIT, "collected_at", _start_micros().alias("wait_start")), EVENT)
-    return by_arrival(narrow, slack).withColumn("wait_cell", F.explode(cells)).drop("collected_at")
 
+def _waits_by_cell(waits: DataFrame) -> DataFrame:
+    timed = waits.select(*EVENT, *_micros(), F.explode(F.lit(_CELL_WIDTHS).cast("array<long>")).alias("width"))
+    return timed.withColumn("cell", div(F.col("start"), F.col("width")))
 
-def _statements_by_cell(events: DataFrame, slack: str) -> DataFrame:
-    start, end, width = F.col("statement_start"), F.col("statement_end"), F.col("width")
+
+def _statements_by_cell(statements: DataFrame) -> DataFrame:
     # An untimed statement may still be running, so it lasts for the whole reach.
     duration = F.least(div(picos(), PICOS_PER_MICROSECOND), F.lit(REACH // MICROSECOND))
-    narrowest = F.coalesce(*(F.when(duration <= candidate, candidate) for candidate in _CELL_WIDTHS))
-    narrow = events.where(is_event(STATEMENT)).select(*EVENT, "digest_text", "collected_at", "started_at", "timer_wait")
+    narrowest = F.coalesce(*(F.when(duration <= width, width) for width in _CELL_WIDTHS))
+    cells = F.array_distinct(F.array(*(div(F.col(name), F.col("width")) for name in ("start", "end"))))
     return (
-        by_arrival(without_nearby_copies(narrow, EVENT), slack, "statement_arrived")
-        .withColumn("statement_start", _start_micros())
-        .withColumns({"statement_end": start + duration, "width": narrowest})
-        .select(
-            F.explode(F.array_distinct(F.array(_cell(start, width), _cell(end, width)))).alias("statement_cell"),
-            F.col("event_id").alias("statement_id"),
-            "digest_text",
-            "statement_arrived",
-            start,
-            end,
-        )
+        statements.select(*EVENT, *_micros(), "digest_text", "timer_wait")
+        .withColumns({"end": F.col("start") + duration, "width": narrowest})
+        .withColumn("cell", F.explode(cells))
+        .drop("timer_wait")
     )
 
 
-def _start_micros() -> Column:
-    return period_number(F.col("started_at"), MICROSECOND)
-
-
-def _cell(micros: Column, width: Column) -> Column:
-    return F.struct(*THREAD, width.alias("width"), div(micros, width).alias("number"))
+def _micros() -> list[Column]:
+    times = {"start": "started_at", "collected": "collected_at"}
+    return [period_number(F.col(time), MICROSECOND).alias(name) for name, time in times.items()]

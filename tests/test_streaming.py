@@ -3,11 +3,14 @@
 import os
 import time
 from datetime import datetime, timedelta
+from itertools import product
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from tablewarden.extract.control import ControlTable, lookup_mark
+from tablewarden.sources.daily_table import DailyTable
 from tablewarden.sources.files import Stage
 from tablewarden.sources.tables import read_table, stream_table
 from tablewarden.streaming import jobs
@@ -38,11 +41,11 @@ class Landing:
     def __init__(self, folder: Path):
         self.folder, self.files = folder, 0
 
-    def deliver(self, table: str, rows: list[tuple]) -> None:
+    def deliver(self, table: str, rows: list[tuple], modified: float | None = None) -> None:
         self.files += 1
         unfinished = self.folder / f"{table}.parquet" / "_unfinished"
         write_table(unfinished, table, rows)
-        os.utime(unfinished, (time.time() + self.files,) * 2)
+        os.utime(unfinished, (modified or time.time() + self.files,) * 2)
         unfinished.rename(unfinished.with_name(f"{self.files:04d}.parquet"))
 
     def scrape(self, minutes: int, waits: int, delay: int = 0) -> None:
@@ -97,7 +100,7 @@ def test_batches_restarts_and_replays_do_not_change_the_result(spark, landing, o
     catch_up()
 
 
-@pytest.mark.parametrize("name", ["stream_incremental_extract", "stream_lock_wait_alerts"])
+@pytest.mark.parametrize("name", ["stream_incremental_extract", "stream_lock_wait_alerts", "stream_digest_summary"])
 @pytest.mark.parametrize("failing_write", [3, 4])
 def test_a_stop_between_the_writes_of_a_batch_loses_nothing(
     spark, landing, output, odd_rows, monkeypatch, name, failing_write
@@ -131,6 +134,7 @@ def test_a_copy_in_a_later_batch_is_archived_once_and_unchanged(spark, landing,
     assert_same_rows(archive.drop("event_date"), expected)
     assert archive.where("event_name LIKE 'stage/%'").count() > 0
     assert output.names("events") == ["event_date=2025-12-31", "event_date=2026-01-01"]
+    assert_same_rows(spark.read.parquet(output / "events"), archive)
 
 
 def test_a_flood_of_copies_is_thinned_out_in_every_task(spark):
@@ -151,43 +155,84 @@ def test_the_extract_keeps_its_starting_mark_and_records_the_largest_id(spark, l
     assert lookup_mark(ControlTable.beside(output).marks(), "contract_items") == 9
 
 
-def test_an_alert_is_recorded_only_once_its_scrape_can_no_longer_change(spark, landing, output):
-    def shown_and_recorded():
-        shown = jobs.stream_lock_wait_alerts(spark, str(landing.folder), output.path)
-        recorded = LockWaitAlarm(spark, output.path).alerts.read()
-        return [[row[2:] for row in sorted(rows_of(alerts))] for alerts in (shown, recorded)]
+def stored_alerts(spark, landing, output):
+    """Catch up, and read the stored table: minutes after noon, state and count."""
+    jobs.stream_lock_wait_alerts(spark, str(landing.folder), output.path)
+    stored = sorted(rows_of(LockWaitAlarm(spark, output.path).alerts.read()))
+    return [((moment - NOON) // timedelta(minutes=1), *rest) for _, moment, *rest in stored]
 
+
+def test_a_surge_followed_only_by_heartbeats_is_stored_once_as_firing_and_resolved(spark, landing, output):
     landing.scrape(0, waits=10)
-    assert shown_and_recorded() == [[("firing", 10)], []]
+    assert stored_alerts(spark, landing, output) == [(0, "firing", 10)]
     landing.scrape(0, waits=2, delay=60)
     landing.scrape(0, waits=50, delay=61)
-    landing.scrape(70, waits=11)
-    assert shown_and_recorded() == [[("firing", 12)], [("firing", 12)]]
-    landing.scrape(200, waits=1)
-    assert shown_and_recorded() == [[("firing", 12), ("resolved", 1)], [("firing", 12)]]
-    landing.scrape(300, waits=1)
-    assert shown_and_recorded() == [[("firing", 12), ("resolved", 1)]] * 2
-    assert LockWaitAlarm(spark, output.path).state.read().count() == 3
+    calm = (NOON + timedelta(minutes=minutes) for minutes in range(10, 3 * 1440, 10))
+    landing.deliver("global_status", [("db", moment, "Uptime", "1", moment) for moment in calm])
+    assert stored_alerts(spark, landing, output) == [(0, "firing", 12), (10, "resolved", 0)]
 
 
-@pytest.mark.parametrize("name", ["stream_digest_summary", "stream_lock_wait_alerts"])
-def test_files_far_out_of_order_are_reported(spark, landing, output, odd_rows, name):
-    for table in STREAMS[name]:
-        for rows in (odd_rows[table][600:], odd_rows[table][300:600], odd_rows[table][:300]):
-            landing.deliver(table, rows)
-    with pytest.raises(RuntimeError, match="out of order"):
-        getattr(jobs, name)(spark, str(landing.folder), output.path, files_per_batch=1)
+def test_a_scrape_that_arrives_days_out_of_order_corrects_the_alerts_around_it(spark, landing, output):
+    landing.scrape(0, waits=0)
+    landing.scrape(9000, waits=11)
+    landing.scrape(20_000, waits=1)
+    assert stored_alerts(spark, landing, output) == [(9000, "firing", 11), (20_000, "resolved", 1)]
+    landing.scrape(4000, waits=10)
+    assert stored_alerts(spark, landing, output) == [(4000, "firing", 10), (20_000, "resolved", 1)]
+
+
+@pytest.mark.parametrize("name", [name for name, tables in STREAMS.items() if tables in (SCRAPES, EVENTS)])
+@pytest.mark.parametrize("step", [0, -60], ids=["equal times", "reversed times"])
+def test_the_modification_times_of_files_do_not_change_the_result(spark, landing, output, odd_rows, name, step):
+    def deliver(*parts):
+        for table, part in product(STREAMS[name], parts):
+            size = len(odd_rows[table])
+            # The parts of the event log overlap, so that copies arrive in different batches.
+            rows = odd_rows[table][size * part // 3 : size * (part + 1) // 3 + 40 * (table in EVENTS)]
+            landing.deliver(table, rows, modified=NOON.timestamp() + step * part)
+        return getattr(jobs, name)(spark, str(landing.folder), output.path, files_per_batch=1)
+
+    deliver(2, 1)
+    assert_matches_sql(deliver(0), sql_of(name), landing.folder)
 
 
 @pytest.mark.parametrize("job", [DigestSummary, ProfileArchive, StatementLockWaits])
-def test_state_expires_as_the_stream_advances(spark, landing, output, odd_rows, job):
-    events = odd_rows["perf_events"]
-    for rows in (events[:-20], events[-20:-10], events[-10:]):
+def test_a_batch_reads_only_the_stored_days_that_it_touches(spark, landing, output, odd_rows, monkeypatch, job):
+    def catch_up(rows):
         landing.deliver("perf_events", rows)
-    query = job(spark, output.path).start(stream_table(spark, str(landing.folder), "perf_events", files_per_batch=1))
-    query.awaitTermination()
-    state = [operator for progress in query.recentProgress for operator in progress.stateOperators]
-    assert sum(step.numRowsRemoved for step in state) > 0.8 * sum(step.numRowsUpdated for step in state)
+        job(spark, output.path).start(stream_table(spark, str(landing.folder), "perf_events")).awaitTermination()
+
+    catch_up(odd_rows["perf_events"])
+    read, asked = DailyTable.read, []
+    monkeypatch.setattr(DailyTable, "read", lambda table, days: asked.extend(days) or read(table, days))
+    catch_up([log_row(10**6, "statement/sql/select", NOON + timedelta(days=9), None)])
+    assert set(asked) == {NOON.date() + timedelta(days=9)}
+
+
+def log_row(event_id, name, started, picos, delay=timedelta(0)):
+    return "db", 1, event_id, None, name, started, picos, None, None, None, None, None, None, started + delay
+
+
+def test_a_crowd_of_untimed_statements_and_waits_is_matched_in_near_linear_time(spark, landing):
+    rng, size, hour = np.random.default_rng(1), 40_000, 3600
+    starts, delays, is_wait = rng.integers(hour, size=size), rng.integers(6 * hour, size=size), np.arange(size) % 2 == 1
+    landing.deliver("perf_events", [
+        log_row(number, name, NOON + timedelta(seconds=start), picos, timedelta(seconds=delay))
+        for number, (start, delay) in enumerate(zip(starts.tolist(), delays.tolist()))
+        for name, picos in [("wait/lock/table", 10**12) if is_wait[number] else ("statement/sql/select", None)]
+    ])
+    began = time.monotonic()
+    found = dict(rows_of(jobs.stream_statement_lock_waits(spark, str(landing.folder)).select("event_id", "statement_id")))
+    assert time.monotonic() - began < 90 and len(found) == size // 2
+    arrivals = starts + delays
+    for wait, winner in found.items():
+        fits = ~is_wait[:wait] & (starts[:wait] <= starts[wait]) & (abs(arrivals[:wait] - arrivals[wait]) <= hour)
+        assert winner == (np.flatnonzero(fits)[-1] if fits.any() else None)
+
+
+def test_cells_that_are_swept_in_tiles_give_the_same_matches(spark, odd_dir, every_group_hot):
+    name = "stream_statement_lock_waits"
+    assert_matches_sql(getattr(jobs, name)(spark, odd_dir), sql_of(name), odd_dir)
 
 
 def test_a_stream_without_its_checkpoint_refuses_its_old_table(spark, landing, output, odd_rows):
