@@ -1,15 +1,20 @@
 """The rebuild of a Parquet table that has broken up into small files."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from math import ceil
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.functions.columns import named
 from tablewarden.functions.numbers import sum_or_zero
-from tablewarden.sources.files import Folder, data_files, publish_parquet
+from tablewarden.plans.sizing import broadcast_if_small
+from tablewarden.session import temporary_settings
+from tablewarden.sources.files import Folder, data_files, publishing
+from tablewarden.sources.tables import small_table
 from tablewarden.storage.catalog import MIB
 
 
@@ -24,8 +29,8 @@ class CompactionPolicy:
     def wanted_files(self, table_bytes: int) -> int:
         return max(1, ceil(table_bytes / self.file_bytes))
 
-    def is_worthwhile(self, files: int, table_bytes: int) -> bool:
-        saved = files - self.wanted_files(table_bytes)
+    def is_worthwhile(self, files: int, *partition_bytes: int) -> bool:
+        saved = files - sum(map(self.wanted_files, partition_bytes))
         return saved >= self.min_files_saved and 100 * saved >= self.min_percent_saved * files
 
 
@@ -41,17 +46,23 @@ class Compaction(NamedTuple):
 def compact(spark: SparkSession, source: str, target: str, policy: CompactionPolicy = CompactionPolicy()) -> Compaction:
     """Rewrite the table at ``source`` to ``target`` if the policy says so, with the same schema and rows.
 
-    The source is never touched, and the target appears only when it is complete. Partition columns become
-    ordinary columns.
+    The source is never touched, and the target appears only when it is complete. It has the columns of all
+    files, and the same partition folders, each of which is compacted on its own.
     """
-    files, table_bytes = _measure(spark, source)
-    if not policy.is_worthwhile(files, table_bytes):
-        return Compaction(source, False, files, table_bytes, files)
-    rows, wanted = spark.read.parquet(source), policy.wanted_files(table_bytes)
-    # Merging needs no shuffle, unless so few files are wanted that most cores would have none to read.
-    fills_cluster = wanted >= spark.sparkContext.defaultParallelism
-    publish_parquet(rows.coalesce(wanted) if fills_cluster else rows.repartition(wanted), target)
-    return Compaction(target, True, files, table_bytes, _measure(spark, target)[0])
+    partitions = _measure(spark, source)
+    files, sizes = sum(row.files for row in partitions), [row.bytes for row in partitions]
+    if not policy.is_worthwhile(files, *sizes):
+        return Compaction(source, False, files, sum(sizes), files)
+    # Left as text, partition values name the same folders again.
+    with temporary_settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
+        rows = spark.read.parquet(source, mergeSchema=True)
+    layout = [unquote(level.partition("=")[0]) for level in partitions[0].folder.split("/") if "=" in level]
+    wanted = {row.folder: policy.wanted_files(row.bytes) for row in partitions}
+    if not layout and list(wanted) != [""]:
+        raise ValueError(f"{source} has folders that are not partitions, whose rows a reader would skip")
+    with publishing(spark, target) as staged:
+        _regrouped(rows, Folder(spark, source), wanted).write.partitionBy(*layout).parquet(staged)
+    return Compaction(target, True, files, sum(sizes), sum(row.files for row in _measure(spark, target)))
 
 
 def describe(outcome: Compaction, rows: DataFrame) -> DataFrame:
@@ -69,5 +80,23 @@ def describe(outcome: Compaction, rows: DataFrame) -> DataFrame:
     )
 
 
-def _measure(spark: SparkSession, path: str) -> tuple[int, int]:
-    return tuple(data_files(Folder(spark, path)).agg(F.count("*"), sum_or_zero("bytes")).first())
+def _regrouped(rows: DataFrame, source: Folder, wanted: Mapping[str, int]) -> DataFrame:
+    """The rows of each folder in no more tasks than the files that are ``wanted`` for it."""
+    spark, tasks = rows.sparkSession, sum(wanted.values())
+    if len(wanted) == 1:
+        # Merging needs no shuffle, unless so few files are wanted that most cores would have none to read.
+        return rows.coalesce(tasks) if tasks >= spark.sparkContext.defaultParallelism else rows.repartition(tasks)
+    file, counts = F.col("_metadata.file_path"), small_table(spark, wanted.items(), "_folder string, _files int")
+    origin = {"_folder": _folder_of(source.relative_path(file)), "_split": F.xxhash64(file, "_metadata.file_block_start")}
+    placed = rows.withColumns(origin).join(broadcast_if_small(counts), "_folder", "left")
+    return placed.repartition(tasks, "_folder", F.pmod("_split", "_files")).drop(*origin, "_files")
+
+
+def _measure(spark: SparkSession, path: str) -> list[Row]:
+    """The ``files`` and ``bytes`` of each ``folder`` of a table."""
+    folders = data_files(Folder(spark, path)).groupBy(_folder_of(F.col("path")).alias("folder"))
+    return folders.agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes")).collect()
+
+
+def _folder_of(path: Column) -> Column:
+    return F.regexp_replace(path, r"/?[^/]+\z", "")

@@ -88,3 +88,23 @@ def test_a_large_table_is_compacted_to_no_more_than_the_wanted_files(spark, tmp_
     outcome = compact(spark, source, str(tmp_path / "target"), policy)
     assert outcome.rewritten and outcome.files_after <= wanted
     assert_same_rows(spark.read.parquet(outcome.path), spark.range(5000))
+
+
+def test_a_column_found_only_in_later_files_survives(spark, tmp_path):
+    source = str(tmp_path / "source")
+    spark.range(0, 20, 1, 20).write.parquet(source)
+    spark.range(0, 40, 1, 40).where("id >= 20").withColumn("added", F.lit("new")).write.mode("append").parquet(source)
+    outcome = compact(spark, source, str(tmp_path / "target"))
+    assert outcome.rewritten
+    assert_same_rows(spark.read.parquet(outcome.path), [(n, "new" if n >= 20 else None) for n in range(40)])
+
+
+def test_compaction_keeps_partition_folders_and_keeps_their_columns_out_of_the_files(spark, tmp_path):
+    source, target = str(tmp_path / "source"), str(tmp_path / "target")
+    rows = spark.range(0, 120, 1, 20).selectExpr("id", "'007' AS shop", "array('a/b c', 'é', NULL)[id % 3] AS kind")
+    rows.write.partitionBy("shop", "kind").parquet(source)
+    assert compact(spark, source, target)[-1] == 3
+    folders = [{file.rpartition("/")[0] for file in visible_files(path)} for path in (source, target)]
+    assert folders[0] == folders[1]
+    assert spark.read.parquet(target, recursiveFileLookup=True).columns == ["id"]
+    assert_same_rows(spark.read.parquet(target), spark.read.parquet(source))
