@@ -16,6 +16,7 @@ from tablewarden.locks.metadata import LOCKED_TABLE, blocking_holders, lock_thre
 from tablewarden.metrics.lock_waits import episodes, high_scrapes
 from tablewarden.metrics.scrapes import HIGH_LOCK_WAITS, SCRAPE, gauge
 from tablewarden.operators.combine import join_lookback, join_lookup, join_null_safe, union_all
+from tablewarden.operators.forest import climb
 from tablewarden.operators.ranking import top_n
 from tablewarden.plans.checkpoints import materialize
 from tablewarden.plans.parallel import run_each
@@ -144,17 +145,23 @@ def _session_suspects(telemetry: Telemetry, incidents: Incidents) -> DataFrame:
 def _pattern_suspects(telemetry: Telemetry, incidents: Incidents) -> DataFrame:
     """Patterns that ran far longer than is usual on their server, by that excess's share of all statement time.
 
-    Time spent waiting for others is left out first: it marks a victim, not a cause.
+    Time spent waiting for others is left out first: it marks a victim, not a cause. So is the time of nested
+    statements, which answer for themselves. Both count against the nearest timed statement, through any stages.
     """
     is_timed = log.is_event(log.STATEMENT, log.LOCK_WAIT, *log.CONTENTION_WAITS) & log.picos().isNotNull()
-    timed = telemetry.events.where(is_timed).withColumn("sec", log.seconds(log.picos()))
+    sec = F.when(is_timed, log.seconds(log.picos())).alias("sec")
+    parent = F.col("nesting_event_id").alias("parent")
+    relevant = telemetry.events.where(is_timed | log.is_event(log.STATEMENT, log.STAGE))
     events = incidents.during(
-        timed.select(*log.EVENT, "nesting_event_id", "event_name", "started_at", "digest_text", "sec"), "started_at"
+        relevant.select(*log.EVENT, parent, "event_name", "started_at", "digest_text", sec), "started_at"
     )
-    statements = events.where(log.is_event(log.STATEMENT))
+    statements = events.where(log.is_event(log.STATEMENT)).dropna(subset="sec")
+    nested, thread = events.dropna(subset="parent"), [*INCIDENT, "thread_id"]
+    between = nested.where(F.col("sec").isNull()).select(*thread, F.col("event_id").alias("node"), "parent")
     waited = (
-        events.where(log.is_event(log.WAIT))
-        .groupBy(*INCIDENT, "thread_id", F.col("nesting_event_id").alias("event_id"))
+        nested.dropna(subset="sec")
+        .join(climb(between, thread).withColumnRenamed("node", "parent"), [*thread, "parent"], "left")
+        .groupBy(*thread, F.coalesce("top", "parent").alias("event_id"))
         .agg(F.sum("sec").alias("waited_sec"))
     )
     # The geometric mean, which the stalls of incidents hardly move.
@@ -164,10 +171,11 @@ def _pattern_suspects(telemetry: Telemetry, incidents: Incidents) -> DataFrame:
         .agg(log.seconds(F.expm1(F.avg(F.log1p("picos")))).alias("usual_sec"))
     )
     worked, expected = F.col("worked_sec"), F.col("usual_sec") * F.col("runs")
+    own_sec = F.greatest(F.col("sec") - F.zeroifnull("waited_sec"), F.lit(0.0))
     patterns = _sightings(
         statements.join(waited, [*INCIDENT, "thread_id", "event_id"], "left")
         .groupBy(*INCIDENT, "digest_text")
-        .agg(F.count("*").alias("runs"), F.sum(F.col("sec") - F.zeroifnull("waited_sec")).alias("worked_sec"))
+        .agg(F.count("*").alias("runs"), F.sum(own_sec).alias("worked_sec"))
         .transform(join_lookup, usual, DIGEST)
         .where((worked >= expected * _MIN_SLOWDOWN) & (worked >= _MIN_SECONDS)),
         kind=F.lit("slow_statement_pattern"),

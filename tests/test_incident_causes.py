@@ -14,6 +14,8 @@ from tests.support import assert_same_rows
 PEAK = datetime(2026, 1, 1, 12)
 SECOND = 10**12
 SCATTERED = [(waiter, waiter + 100) for waiter in range(12)]
+# Servers on which a victim waits directly, under a stage, and deep inside a procedure call.
+SLOW = ("slow", "staged", "called")
 
 
 class Fleet:
@@ -30,8 +32,8 @@ class Fleet:
         self.tables["thread_snapshots"].append((server, PEAK, thread, thread, "batch", command, 60))
         self.tables["metadata_locks"].append((server, PEAK, "app", "orders", lock_type, status, thread))
 
-    def event(self, server, event_id, minutes_before, picos, digest=None, parent=None):
-        name = "wait/lock/table/sql/handler" if parent else "statement/sql/select"
+    def event(self, server, event_id, minutes_before, picos, digest=None, parent=None, name=None):
+        name = name or ("statement/sql/select" if digest else "wait/lock/table/sql/handler")
         started = PEAK - timedelta(minutes=minutes_before)
         event = (server, 1, event_id, parent, name, started, picos, None, None, digest, None, 0, 0, PEAK)
         self.tables["perf_events"].append(event)
@@ -44,7 +46,7 @@ def ranking(spark, tmp_path_factory):
     fleet.row_locks("circle", [(waiter, (waiter + 1) % 12) for waiter in range(12)])
     fleet.row_locks("hot table", SCATTERED, table="orders")
     fleet.row_locks("calm", SCATTERED[:9])
-    for server in ("idle", "alter", "slow"):
+    for server in ("idle", "alter", *SLOW):
         fleet.row_locks(server, SCATTERED)
 
     fleet.session("idle", 1, "Sleep", "SHARED_WRITE", "GRANTED")
@@ -55,11 +57,19 @@ def ranking(spark, tmp_path_factory):
         fleet.session("alter", thread, "Query", "SHARED_READ", "PENDING")
         fleet.session("alter", thread + 10, "Query", "SHARED_READ", "GRANTED")
 
-    for event_id in range(1, 41):
-        fleet.event("slow", event_id, 500 - event_id, SECOND // 1000, "culprit" if event_id % 2 else "victim")
-    fleet.event("slow", 50, 3, 60 * SECOND, "culprit")
-    fleet.event("slow", 51, 2, 80 * SECOND, "victim")
-    fleet.event("slow", 52, 2, 80 * SECOND, parent=51)
+    for server in SLOW:
+        for event_id in range(1, 61):
+            fleet.event(server, event_id, 500 - event_id, SECOND // 1000, ("culprit", "victim", "inner")[event_id % 3])
+        fleet.event(server, 70, 3, 60 * SECOND, "culprit")
+        fleet.event(server, 71, 2, 80 * SECOND, "victim")
+    fleet.event("slow", 79, 2, 80 * SECOND, parent=71)
+    fleet.event("staged", 72, 2, 80 * SECOND, parent=71, name="stage/sql/Updating")
+    fleet.event("staged", 79, 2, 80 * SECOND, parent=72)
+    fleet.event("called", 72, 2, None, parent=71, name="stage/sql/Executing")
+    fleet.event("called", 73, 2, 80 * SECOND, "inner", parent=72)
+    fleet.event("called", 74, 2, None, "untimed", parent=73)
+    fleet.event("called", 75, 2, 80 * SECOND, parent=74, name="stage/sql/Updating")
+    fleet.event("called", 79, 2, 80 * SECOND, parent=75)
 
     rows = incident_cause_ranking(spark, write_tables(tmp_path_factory.mktemp("incidents"), fleet.tables)).collect()
     return {server: list(causes) for server, causes in groupby(sorted(rows), lambda row: row.instance)}
@@ -73,7 +83,7 @@ def ranking(spark, tmp_path_factory):
         ("hot table", "contended_table", "app.orders", "12 row-lock waits"),
         ("idle", "idle_lock_holder", "thread 1", "while 6 waited; it last ran: UPDATE orders SET state = ?"),
         ("alter", "queued_schema_change", "thread 1", "with 6 more in the queue"),
-        ("slow", "slow_statement_pattern", "culprit", "60.000 s"),
+        *((server, "slow_statement_pattern", "culprit", "60.000 s") for server in SLOW),
     ],
 )
 def test_the_planted_cause_comes_first(ranking, server, kind, suspect, evidence):
@@ -84,7 +94,7 @@ def test_the_planted_cause_comes_first(ranking, server, kind, suspect, evidence)
 
 def test_victims_and_calm_servers_are_not_blamed(ranking):
     assert "calm" not in ranking
-    assert "victim" not in [cause.suspect for cause in ranking["slow"]]
+    assert not {"victim", "inner"} & {cause.suspect for server in SLOW for cause in ranking[server]}
 
 
 def test_every_incident_gets_a_ranking_by_falling_score(spark, data_dir):
