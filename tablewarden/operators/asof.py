@@ -3,6 +3,8 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -40,7 +42,8 @@ class _GreatestN:
     n: int
 
     def thin_out(self, events: DataFrame, group: Sequence[str]) -> DataFrame:
-        return top_n(events.distinct(), group, [F.desc(self.column)], self.n, "_rank").drop("_rank")
+        values = events.select(*group, self.column).distinct()
+        return top_n(values, group, [F.desc(self.column)], self.n, "_rank").drop("_rank")
 
     def scan(self, timeline: DataFrame, earlier: WindowSpec) -> DataFrame:
         places, challenger = [f"_place_{place}" for place in range(self.n)], F.col(self.column)
@@ -51,10 +54,30 @@ class _GreatestN:
         return timeline.withColumn(self.column, F.array_compact(F.array(*places))).drop(*places)
 
     def as_events(self, answers: DataFrame) -> DataFrame:
-        return answers.withColumn(self.column, F.explode(self.column))
+        return answers.withColumn(self.column, F.explode_outer(self.column))
 
 
-_Keeper = _Greatest | _GreatestN
+@dataclass(frozen=True)
+class _Keeper:
+    """Keeps all that one look-up asks for, in one timeline."""
+
+    parts: Sequence[_Greatest | _GreatestN]
+
+    def thin_out(self, events: DataFrame, group: Sequence[str]) -> DataFrame:
+        return union_all(part.thin_out(events, group) for part in self.parts)
+
+    def scan(self, timeline: DataFrame, earlier: WindowSpec) -> DataFrame:
+        return reduce(lambda rows, part: part.scan(rows, earlier), self.parts, timeline)
+
+    def as_events(self, answers: DataFrame) -> DataFrame:
+        return reduce(lambda rows, part: part.as_events(rows), self.parts, answers)
+
+
+class Top(NamedTuple):
+    """Asks for an array of the ``n`` greatest distinct values, greatest first."""
+
+    value: Column
+    n: int
 
 
 class AsOf:
@@ -72,13 +95,13 @@ class AsOf:
         self.event_time = event_time
         self._has_hot_probes = hot_keys(probes, keys) is not None
 
-    def greatest(self, events: DataFrame, **values: Column) -> DataFrame:
+    def greatest(self, events: DataFrame, **values: Column | Top) -> DataFrame:
         """The probes, each with the greatest non-null value so far of every expression in ``values``."""
-        return self._look_up(self.probes, events, values, _Greatest(list(values)))
-
-    def greatest_n(self, events: DataFrame, value: Column, n: int, name: str) -> DataFrame:
-        """Each probe's keys and time, with an array of the ``n`` greatest distinct values so far, greatest first."""
-        return self._look_up(self.probes.select(*self.keys, self.time), events, {name: value}, _GreatestN(name, n))
+        single = {name: value for name, value in values.items() if not isinstance(value, Top)}
+        several = {name: top for name, top in values.items() if isinstance(top, Top)}
+        parts = [_GreatestN(name, top.n) for name, top in several.items()] + [_Greatest(list(single))] * bool(single)
+        columns = single | {name: top.value for name, top in several.items()}
+        return self._look_up(self.probes, events, columns, _Keeper(parts))
 
     def _look_up(self, probes: DataFrame, log: DataFrame, values: Mapping[str, Column], keeper: _Keeper) -> DataFrame:
         timed = log.withColumns({self.time: F.col(self.event_time), **values}).select(*self.keys, self.time, *values)

@@ -6,6 +6,7 @@ any larger one is solved by joins across the cluster, with the same result.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -23,6 +24,8 @@ from tablewarden.plans.sizing import GRAPH_EDGES, split_hot
 # The searches travel with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(small_graphs)
 
+# A sink's search follows each edge of a fork once at most. Sinks are shared out so that a task has about so many steps.
+_STEPS_PER_TASK = 5_000_000
 # Trimming is repeated as long as it keeps no more than this share of the edges.
 _QUICK_SHRINKING = 0.8
 
@@ -34,20 +37,24 @@ def sink_reach(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     length of the longest of their shortest paths.
     """
     fields = "sink bigint, direct bigint, total bigint, depth int"
-    return _solve(edges, keys, fields, small_graphs.sink_reach, _sink_reach_by_joins)
+
+    def in_tasks(graphs: DataFrame) -> DataFrame:
+        return _searched(_in_parts(graphs), keys, fields, small_graphs.sink_reach, "part", "parts")
+
+    return _solve(edges, keys, in_tasks, _sink_reach_by_joins)
 
 
 def cycle_members(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per ``node`` on a cycle, with the least node of its strong ``component`` and that one's ``size``."""
     fields = "node bigint, component bigint, size bigint"
-    return _solve(edges, keys, fields, small_graphs.cycle_members, _cycle_members_by_joins)
+    in_tasks = partial(_searched, keys=keys, fields=fields, search=small_graphs.cycle_members)
+    return _solve(edges, keys, in_tasks, _cycle_members_by_joins)
 
 
 def _solve(
     edges: DataFrame,
     keys: Sequence[str],
-    fields: str,
-    search: Callable[[small_graphs.Edges], Iterator[tuple]],
+    in_tasks: Callable[[DataFrame], DataFrame],
     by_joins: Callable[[DataFrame, Sequence[str]], DataFrame],
 ) -> DataFrame:
     small, large = split_hot(edges.select(*keys, "source", "target"), keys, GRAPH_EDGES)
@@ -55,22 +62,33 @@ def _solve(
         # Repeated edges alone may have made a graph look large.
         shrunk, large = split_hot(materialize(large.distinct()), keys, GRAPH_EDGES)
         small = small.unionByName(shrunk)
-    searched = _search_in_tasks(small, keys, fields, search)
+    searched = in_tasks(small.groupBy(*keys).agg(F.collect_set(F.struct("source", "target")).alias("edges")))
     return searched if large is None else searched.unionByName(by_joins(large, keys))
 
 
-def _search_in_tasks(
-    edges: DataFrame, keys: Sequence[str], fields: str, search: Callable[[small_graphs.Edges], Iterator[tuple]]
+def _searched(
+    graphs: DataFrame, keys: Sequence[str], fields: str, search: Callable[..., Iterator[tuple]], *arguments: str
 ) -> DataFrame:
+    """What ``search`` finds in each row's ``edges``. Only one graph at a time is turned into Python objects."""
     result_type = ArrayType(StructType.fromDDL(fields))
 
     @F.arrow_udf(result_type)
-    def search_each(sources: pa.Array, targets: pa.Array) -> pa.Array:
-        graphs = map(zip, sources.to_pylist(), targets.to_pylist())
-        return pa.array([list(search(graph)) for graph in graphs], to_arrow_type(result_type))
-
-    graphs = edges.groupBy(*keys).agg(F.collect_set(F.struct("source", "target")).alias("edges"))
-    return graphs.select(*keys, F.inline(search_each("edges.source", "edges.target")))
+    def search_each(*columns: pa.Array) -> pa.Array:
+        rows = ([value.as_py() for value in row] for row in zip(*columns))
+        found = [list(search(zip(sources, targets), *rest)) for sources, targets, *rest in rows]
+        return pa.array(found, to_arrow_type(result_type))
+
+    return graphs.select(*keys, F.inline(search_each("edges.source", "edges.target", *arguments)))
+
+
+def _in_parts(graphs: DataFrame) -> DataFrame:
+    """Each graph once for every ``part`` of its sinks. Only one with many sinks and forks has several ``parts``."""
+    sinks = F.size(F.array_except("edges.target", "edges.source")).cast("long")
+    side_edges = F.size("edges") - F.size(F.array_distinct("edges.source"))
+    tasks = int(graphs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sized = graphs.withColumn("parts", F.least(F.floor(sinks * side_edges / _STEPS_PER_TASK) + 1, F.lit(tasks)))
+    parts = sized.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return parts.where("parts = 1").unionByName(parts.where("parts > 1").repartition(tasks))
 
 
 def _sink_reach_by_joins(edges: DataFrame, keys: Sequence[str]) -> DataFrame:

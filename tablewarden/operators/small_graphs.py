@@ -1,18 +1,53 @@
-"""Searches in one graph that is known to fit in a task. Edges are given as (source, target) pairs."""
+"""Searches in one graph that is known to fit in a task. Edges are given as distinct (source, target) pairs."""
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import cache
+from heapq import heappop, heappush
 
 Edges = Iterable[tuple[int, int]]
 Neighbours = dict[int, list[int]]
 
 
-def sink_reach(edges: Edges) -> Iterator[tuple[int, int, int, int]]:
-    """For each node without outgoing edges: itself, how many reach it directly and at all, and the depth."""
+def sink_reach(edges: Edges, part: int = 0, parts: int = 1) -> Iterator[tuple[int, int, int, int]]:
+    """For each node without outgoing edges: itself, how many reach it directly and at all, and the depth.
+
+    Nodes with one way on are folded, once, into the sink or fork that they lead to. Only forks are searched, and
+    sinks that meet the same forks share the search. Of several ``parts``, each reports on its share of the sinks.
+    """
     outgoing, incoming = _neighbours(edges)
-    for sink in incoming.keys() - outgoing.keys():
-        levels = list(_levels(sink, incoming, set()))[1:]
-        yield sink, len(levels[0]), sum(map(len, levels)), len(levels)
+
+    @cache
+    def tail(top: int) -> tuple[int, int, dict[int, int]]:
+        """How many nodes have no way but to ``top``, how far they reach, and the distance of each fork behind them."""
+        size, depth, forks, level = 0, 0, {}, [top]
+        while True:
+            behind = [source for node in level for source in incoming.get(node, ())]
+            for fork in (node for node in behind if len(outgoing[node]) > 1):
+                forks.setdefault(fork, depth + 1)
+            if not (level := [node for node in behind if len(outgoing[node]) == 1]):
+                return size, depth, forks
+            size, depth = size + len(level), depth + 1
+
+    @cache
+    def beyond(entries: tuple[tuple[int, int], ...]) -> tuple[int, int]:
+        """The number and greatest distance of the nodes from some sorted (distance, fork) pairs on."""
+        total, farthest, settled, queue = 0, 0, set(), list(entries)
+        while queue:
+            distance, fork = heappop(queue)
+            if fork not in settled:
+                settled.add(fork)
+                size, depth, further = tail(fork)
+                total, farthest = total + 1 + size, max(farthest, distance + depth)
+                for other, length in further.items():
+                    heappush(queue, (distance + length, other))
+        return total, farthest
+
+    for sink in sorted(incoming.keys() - outgoing.keys())[part::parts]:
+        size, depth, forks = tail(sink)
+        nearest = min(forks.values(), default=0)
+        total, farthest = beyond(tuple(sorted((distance - nearest, fork) for fork, distance in forks.items())))
+        yield sink, len(incoming[sink]), size + total, max(depth, nearest + farthest)
 
 
 def cycle_members(edges: Edges) -> Iterator[tuple[int, int, int]]:

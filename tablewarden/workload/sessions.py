@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.operators.asof import AsOf
+from tablewarden.operators.asof import AsOf, Top
 from tablewarden.operators.combine import join_lookup
 from tablewarden.operators.ranking import with_rank
 from tablewarden.plans.checkpoints import materialize
@@ -49,15 +49,12 @@ def runbook(threads: DataFrame, events: DataFrame, metadata_locks: DataFrame, hi
     4. Its recent statements, latest first.
     5. The usual load of its current statement's pattern on that server.
     """
-    captured = at_capture(threads.select(*SESSION, "processlist_user"))
-    sessions = captured.greatest(
+    sessions = at_capture(threads.select(*SESSION, "processlist_user")).greatest(
         events.where(is_event(STATEMENT, *CONTENTION_WAITS)),
         statement=F.when(is_event(STATEMENT), F.struct("event_id", "digest_text")),
         wait=F.when(is_event(*CONTENTION_WAITS), F.struct("event_id", "event_name")),
+        recent_statement_ids=Top(F.when(is_event(STATEMENT), F.col("event_id")), history_depth),
     ).withColumn("digest_text", F.col("statement.digest_text"))
-    history = captured.greatest_n(
-        events.where(is_event(STATEMENT)), F.col("event_id"), history_depth, "recent_statement_ids"
-    )
     locks = metadata_locks.groupBy(*CAPTURE, F.col("owner_thread_id").alias("thread_id")).agg(
         F.count_if(F.col("lock_status") == "GRANTED").alias("granted_locks"),
         F.count_if(F.col("lock_status") == "PENDING").alias("pending_locks"),
@@ -69,7 +66,6 @@ def runbook(threads: DataFrame, events: DataFrame, metadata_locks: DataFrame, hi
     )
     return (
         sessions.join(locks, SESSION, "left")
-        .join(history, SESSION)
         .transform(join_lookup, usual_load, ["instance", "digest_text"], "left")
         .fillna(0, ["granted_locks", "pending_locks"])
         .select(

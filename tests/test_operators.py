@@ -1,5 +1,6 @@
 """The general operators against brute force, under the plans for both small and hot groups."""
 
+import time
 from collections import defaultdict
 from datetime import datetime, timedelta
 from fractions import Fraction
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewarden.operators import graphs
-from tablewarden.operators.asof import AsOf
+from tablewarden.operators.asof import AsOf, Top
 from tablewarden.operators.combine import join_lookback
 from tablewarden.operators.forest import climb
 from tablewarden.operators.quantiles import MEDIAN, exact_quantile
@@ -94,9 +95,8 @@ def test_as_of_sees_exactly_the_events_up_to_each_probe(table, both_plans):
     }
     greatest = [(*probe, max(values, default=None)) for probe, values in seen.items()]
     assert_same_rows(as_of.greatest(log, best=F.col("value")), greatest)
-    assert_same_rows(
-        as_of.greatest_n(log, F.col("value"), 4, "best"), [(*probe, values[:4]) for probe, values in seen.items()]
-    )
+    both = as_of.greatest(log, best=F.col("value"), top=Top(F.col("value"), 4)).select("key", "time", "best", "top")
+    assert_same_rows(both, [(*row, values[:4]) for row, values in zip(greatest, seen.values())])
 
 
 def test_lookback_excludes_its_start_and_includes_its_end(table):
@@ -171,6 +171,15 @@ def test_sink_reach_matches_brute_force(edge_table, both_plans):
     assert_same_rows(graphs.sink_reach(edge_table, ["key"]), expected)
 
 
+def test_many_sinks_that_share_their_waiters_take_linear_time(table):
+    size = 20_000
+    hub = [(0, 0, sink) for sink in range(1, size + 1)]
+    shared, own = [(0, -n, 0) for n in range(1, size + 1)], [(0, size + sink, sink) for sink in range(1, size + 1)]
+    edges, start = table(hub + shared + own, "key int, source long, target long"), time.monotonic()
+    assert_same_rows(graphs.sink_reach(edges, ["key"]), [(0, sink, 2, size + 2, 2) for sink in range(1, size + 1)])
+    assert time.monotonic() - start < 30
+
+
 def test_cycles_that_trimming_cannot_separate_are_found_by_joins(table, every_group_hot):
     pairs = [(0, *edge) for n in range(0, 12, 2) for edge in ((n, n + 1), (n + 1, n), (n + 2, n))]
     found = graphs.cycle_members(table([*pairs, (0, 12, 12)], "key int, source long, target long"), ["key"])

@@ -14,8 +14,10 @@ from tablewarden.operators.combine import join_lookup
 from tablewarden.operators.running import Running, with_running
 from tablewarden.plans.checkpoints import CHECKPOINT_SETTING, materialize, shared_folder, work_folder
 from tablewarden.plans.parallel import PartialFailure, run_each
+from tablewarden.plans.scratch import scratch_tables
 from tablewarden.plans.sizing import BROADCAST_ROWS, broadcast_if_small, split_hot
 from tablewarden.session import temporary_settings
+from tablewarden.sources.files import Folder
 from tablewarden.sources.tables import read_table
 from tests.support import assert_same_rows, plan_of
 
@@ -53,6 +55,17 @@ def test_shuffle_counts(spark, sample_dir, name, shuffles):
     assert len(re.findall(r"\(\d+\) Exchange", plan_of(JOBS[name](spark, sample_dir)))) == shuffles
 
 
+def test_the_runbook_scans_the_event_log_once_for_its_timeline_and_once_for_the_usual_load(spark, sample_dir):
+    assert len(re.findall(r"ReadSchema: .*event_id", plan_of(JOBS["incident_runbook"](spark, sample_dir)))) == 2
+
+
+def test_scratch_tables_are_gone_after_their_block(spark):
+    with scratch_tables(spark) as store:
+        stored = store(spark.range(5))
+        kept, files = materialize(stored), stored.inputFiles()
+    assert kept.count() == 5 and files and not any(Folder(spark, file).exists() for file in files)
+
+
 def test_a_hot_key_is_scanned_by_many_tasks(spark, every_group_hot):
     rows = spark.range(20_000).withColumn("key", F.lit("hot"))
     scanned = with_running(rows, ["key"], ["id"], {"total": Running(F.sum, F.col("id"))})
