@@ -48,3 +48,9 @@ def parse_key(text: Column) -> Column:
 def parse_date(text: Column) -> Column:
     """The Gregorian date of year 1 to 9999 written exactly as YYYY-MM-DD; otherwise null."""
     return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+
+
+def parse_clock_time(text: Column) -> Column:
+    """The zone-less time on such a date written exactly as YYYY-MM-DD HH:MM:SS; otherwise null."""
+    pattern = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+    return F.when(text.rlike(pattern), text.try_cast("timestamp_ntz"))

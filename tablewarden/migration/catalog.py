@@ -93,9 +93,10 @@ def database_source(database: Database, schema: str, layouts: Sequence[TableLayo
     by_name = {layout.name: layout for layout in layouts}
 
     def scan(table: str) -> DataFrame:
-        split_column = next(iter(by_name[table].columns_of("mediumint", "int", "bigint")), None)
-        as_text = by_name[table].columns_of(*_READ_AS_TEXT)
-        return database.scan(database.table_name(schema, table), split_column, as_text)
+        name, as_text = database.table_name(schema, table), by_name[table].columns_of(*_READ_AS_TEXT)
+        if numbers := by_name[table].columns_of("mediumint", "int", "bigint"):
+            return database.balanced_scan(name, numbers[0], as_text)
+        return database.scan(name, as_text=as_text)
 
     return scan
 

@@ -1,14 +1,19 @@
 """The migration jobs of the sales database, reading its tables and the catalogs from a folder of Parquet."""
 
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.migration import catalog, checks, render
-from tablewarden.migration.load import ParquetTarget, Target, load_table
+from tablewarden.migration.database import DatabaseMigration, convert
+from tablewarden.migration.load import ParquetTarget, Target, load_table, target_in
 from tablewarden.migration.script import BATCH_SIZE, LoadScript, keyed_batches
 from tablewarden.operators.profile import per_table
 from tablewarden.plans.checkpoints import work_folder
-from tablewarden.sources.files import Folder, publish_text
+from tablewarden.plans.parallel import run_each
+from tablewarden.sources.files import Folder, output_folder, publish_text
+from tablewarden.sources.jdbc import Database
 from tablewarden.sources.tables import parquet_source, read_table, read_tables
 
 INSTANCE, SCHEMA = "db-00001", "salesdb"
@@ -98,6 +103,30 @@ def migration_load_target(
     return target.read()
 
 
+def migration_database_run(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | Database | None = None,
+    output: str | None = None,
+    instance: str = INSTANCE,
+    schema: str = SCHEMA,
+    load_id: str = "initial",
+) -> DataFrame:
+    """Load every base table of a schema into its typed target, quarantine impossible dates, and verify the rest.
+
+    ``target`` is a folder of empty Parquet tables or a ``Database``. Without one, the migration is rehearsed
+    against new, empty tables. Give a stopped run the same ``output`` again, and it skips the finished tables.
+    """
+    source = cache(parquet_source(spark, data_dir))
+    layouts = catalog.schema_layouts(source("table_catalog"), source("column_catalog"), instance, schema)
+    if target is None:
+        target = work_folder(spark, "target")
+        empty = {layout.name: convert(source(layout.name), layout)[0].limit(0) for layout in layouts}
+        run_each(spark, empty, lambda table: empty[table].write.parquet(f"{target}/{table}.parquet"))
+    folder = output_folder(spark, output, "migration")
+    return DatabaseMigration(source, layouts, partial(target_in, spark, target), folder, load_id).run()
+
+
 def migration_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per column, the values that the target would reject or the conversion would alter."""
     source, layouts = parquet_source(spark, data_dir), salesdb_layouts(spark, data_dir, *TABLES)

@@ -5,29 +5,39 @@ left, or does nothing, so every source row is added once.
 """
 
 import re
+import threading
 from dataclasses import dataclass
 from datetime import timedelta
+from math import ceil
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewarden.functions.clock import period_start
-from tablewarden.functions.columns import named, same_names
+from tablewarden.functions.columns import named, row_hash, same_names
 from tablewarden.migration.render import scrubbed, unless_null_text
 from tablewarden.migration.script import BATCH_SIZE
 from tablewarden.operators.cleanse import map_text
+from tablewarden.plans.scratch import scratch_tables
 from tablewarden.sources.files import Folder, Stage
-from tablewarden.sources.jdbc import Database
+from tablewarden.sources.jdbc import Database, text_literal
+
+_DRAWS = 1 << 30
+# Tables that load side by side share one ledger.
+_CREATING_LEDGER = threading.Lock()
 
 
 class Target(Protocol):
     def read(self) -> DataFrame:
         """The target's rows; fails if it does not exist."""
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the target's order of columns; fails if it does not exist or cannot take them."""
+
     def append_once(self, rows: DataFrame, load_id: str) -> None:
-        """Add ``rows``, unless the load with this id has already added them."""
+        """Add conformed ``rows``, unless the load with this id has already added them."""
 
 
 def as_loaded(rows: DataFrame) -> DataFrame:
@@ -49,62 +59,104 @@ def as_loaded(rows: DataFrame) -> DataFrame:
 
 def load_table(rows: DataFrame, target: Target, load_id: str) -> None:
     """Append ``rows`` to ``target``. Nothing is written if the target is missing or has other columns."""
+    target.append_once(target.conform(as_loaded(rows)), checked_load_id(load_id))
+
+
+def checked_load_id(load_id: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", load_id, re.ASCII):
         raise ValueError(f"a load id consists of letters, digits, '_', '.' and '-', unlike {load_id!r}")
-    columns = target.read().columns
+    return load_id
+
+
+def _in_order(rows: DataFrame, columns: list[str]) -> DataFrame:
     if not same_names(columns, rows.columns):
         raise ValueError(f"the target has the columns {columns}, but the source has {rows.columns}")
-    target.append_once(as_loaded(rows).select(*(named(name).alias(name) for name in columns)), load_id)
+    return rows.select(*(named(name).alias(name) for name in columns))
 
 
 @dataclass(frozen=True)
 class ParquetTarget:
-    """An unpartitioned Parquet table. A load is written in full under ``_loads``, then moved in file by file."""
+    """An unpartitioned Parquet table. A load is written in full under ``_loads``, then its files are moved in."""
 
     folder: Folder
 
     def read(self) -> DataFrame:
         return self.folder.spark.read.parquet(self.folder.path)
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        stored = self.read()
+        ordered = _in_order(rows, stored.columns)
+        if stored.dtypes != ordered.dtypes:
+            raise ValueError(f"the target has the columns {stored.dtypes}, but the source has {ordered.dtypes}")
+        return ordered
+
     def append_once(self, rows: DataFrame, load_id: str) -> None:
-        if (types := self.read().dtypes) != rows.dtypes:
-            raise ValueError(f"the target has the columns {types}, but the source has {rows.dtypes}")
         load = f"_loads/{load_id}"
         if not self.folder.exists(load):
             with Stage(self.folder) as stage:
                 rows.write.parquet(stage / "rows")
                 stage.publish("rows", load, replace=False)
-        for name in self.folder.names(load):
-            self.folder.move(f"{load}/{name}", name)
+        self.folder.move_all({f"{load}/{name}": name for name in self.folder.names(load)})
 
 
 @dataclass(frozen=True)
 class JdbcTarget:
     """A table of a relational database.
 
-    Executors fill a staging table in parallel batches. One transaction then copies it into the target and
-    enters the load id in the ``ledger`` table, which is created on first use.
+    A load is cut into portions of about ``portion_rows`` by a hash of the rows, so the same rows always give the
+    same portions. For each, executors fill a staging table in parallel batches. One transaction then copies it into
+    the target and enters the portion in the ``ledger`` table, which is created on first use. A stop, or a task that
+    runs twice, costs one portion.
     """
 
     database: Database
     table: str
     batch_size: int = BATCH_SIZE
     ledger: str = "tablewarden_loads"
+    portion_rows: int = 5_000_000
 
     def read(self) -> DataFrame:
         return self.database.scan(self.table)
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        return _in_order(rows, self.read().columns)
+
     def append_once(self, rows: DataFrame, load_id: str) -> None:
-        if not self.database.has_table(self.ledger):
-            self.database.execute(f"CREATE TABLE {self.ledger} (load_key VARCHAR(400) NOT NULL PRIMARY KEY)")
-        load_key = "'" + f"{self.table}/{load_id}".replace("'", "''") + "'"
-        if self.database.count(self.ledger, f"load_key = {load_key}"):
+        with _CREATING_LEDGER:
+            if not self.database.has_table(self.ledger):
+                self.database.execute(f"CREATE TABLE {self.ledger} (load_key VARCHAR(400) NOT NULL PRIMARY KEY)")
+        load, key = f"{self.table}/{load_id}", F.col("load_key")
+        entries = self.database.scan(self.ledger).where((key == load) | key.startswith(f"{load}/"))
+        done = {entry for (entry,) in entries.collect()}
+        if load in done:
             return
+        with scratch_tables(rows.sparkSession) as store:
+            drawn = store(rows.withColumn("_draw", F.pmod(row_hash(rows), F.lit(_DRAWS))))
+            portions = max(ceil(drawn.count() / self.portion_rows), 1)
+            # Sorted by their draw, the stored rows of one portion are read without the others.
+            drawn = store(drawn.orderBy("_draw")) if portions > 1 else drawn
+            # The last portion is entered under the name of the whole load.
+            names = [*(f"{load}/{number}-of-{portions}" for number in range(1, portions)), load]
+            if done - set(names):
+                raise ValueError(f"the source of the load {load} has changed since it was stopped")
+            for number, name in enumerate(names):
+                if name not in done:
+                    low, high = (_DRAWS * end // portions for end in (number, number + 1))
+                    self._append_portion(drawn.where(F.col("_draw").between(low, high - 1)).drop("_draw"), name)
+
+    def _append_portion(self, rows: DataFrame, name: str) -> None:
         staging = self.database.fill_new_table(rows, self.batch_size, like=self.table)
         try:
             self.database.execute(
-                f"INSERT INTO {self.ledger} VALUES ({load_key})",
+                f"INSERT INTO {self.ledger} VALUES ({text_literal(name)})",
                 f"INSERT INTO {self.table} SELECT * FROM {staging}",
             )
         finally:
             self.database.execute(f"DROP TABLE {staging}")
+
+
+def target_in(spark: SparkSession, place: str | Database, table: str) -> Target:
+    """The table of this name in a database, or in a folder of Parquet tables."""
+    if isinstance(place, Database):
+        return JdbcTarget(place, table)
+    return ParquetTarget(Folder(spark, f"{place}/{table}.parquet"))

@@ -1,5 +1,7 @@
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 from itertools import groupby
 from pathlib import Path
 
@@ -9,10 +11,12 @@ from pyspark.sql import functions as F
 from tablewarden.migration import jobs, script
 from tablewarden.migration.catalog import TableLayout
 from tablewarden.migration.checks import reconcile
-from tablewarden.migration.load import JdbcTarget, ParquetTarget, as_loaded, load_table
+from tablewarden.migration.database import DatabaseMigration
+from tablewarden.migration.load import JdbcTarget, ParquetTarget, as_loaded, load_table, target_in
 from tablewarden.migration.render import insert_lines
 from tablewarden.migration.replay import replay_script
 from tablewarden.migration.script import LoadScript, keyed_batches
+from tablewarden.plans.parallel import PartialFailure
 from tablewarden.sources.files import Folder
 from tablewarden.sources.jdbc import Database
 from tablewarden.sources.tables import read_table
@@ -196,17 +200,17 @@ def test_a_missing_target_is_not_created(source, output, database):
 
 
 def test_a_load_stopped_among_its_files_finishes_when_started_again(source, parquet_target, monkeypatch):
-    move, moved = Folder.move, []
+    move = Folder.move
 
     def stop_at_second_file(folder, origin, destination):
-        moved.append(destination)
-        if sum(name.startswith("part-") for name in moved) == 2:
+        if destination.startswith("part-00001"):
             raise OSError("made-up failure")
         move(folder, origin, destination)
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
+    with monkeypatch.context() as patch, pytest.raises(PartialFailure, match="made-up failure"):
         patch.setattr(Folder, "move", stop_at_second_file)
         load_table(source.repartitionByRange(3, "id"), parquet_target, "first")
+    assert 0 < parquet_target.read().count() < 4
     load_table(source, parquet_target, "first")
     assert_same_rows(parquet_target.read(), loaded(times=1))
 
@@ -226,6 +230,69 @@ def test_rows_staged_twice_by_a_repeated_task_do_not_reach_the_target(source, jd
     assert_same_rows(jdbc_target.read(), loaded(times=1))
 
 
+def test_a_stopped_database_load_repeats_only_its_unfinished_portions(source, jdbc_target, monkeypatch):
+    fill, fills = Database.fill_new_table, []
+
+    def stop_at_third(database, rows, *options, **named_options):
+        fills.append(rows)
+        if len(fills) == 3:
+            raise OSError("made-up failure")
+        return fill(database, rows, *options, **named_options)
+
+    monkeypatch.setattr(Database, "fill_new_table", stop_at_third)
+    target = replace(jdbc_target, portion_rows=1)
+    with pytest.raises(OSError):
+        load_table(source, target, "first")
+    with pytest.raises(ValueError, match="has changed"):
+        load_table(source.union(source), target, "first")
+    load_table(source.repartition(3), target, "first")
+    assert len(fills) == 5
+    assert_same_rows(target.read(), loaded(times=1))
+
+
+SHOP = TableLayout("visits", {"id": "int", "day": "date", "seen": "datetime", "note": "text"})
+VISITS = "id int, day string, seen string, note string"
+GOOD_VISITS = [(1, "2024-02-29 and more", "2026-03-08\t02:30:00.5", "é\r"), (2, "", "\\N", "__NULL__")] * 2
+BAD_VISITS = [(3, "0000-00-00", None, "a"), (4, None, "2026-01-01 24:00:00", "b"), (5, "2026-02-29", "2026-01-01", "c")]
+
+
+@pytest.fixture
+def migration(spark, table, output) -> DatabaseMigration:
+    tables = {"visits": table(GOOD_VISITS + BAD_VISITS, VISITS), "t": spark.range(0)}
+    for name, schema in {"visits": "note string, id int, day date, seen timestamp_ntz", "t": "id long"}.items():
+        table([], schema).write.parquet(output / f"target/{name}.parquet")
+    return DatabaseMigration(tables.get, [SHOP, NUMBERS], partial(target_in, spark, output / "target"), output)
+
+
+@pytest.mark.parametrize("relational", [False, True])
+def test_a_database_arrives_typed_with_impossible_dates_in_quarantine(request, migration, relational):
+    if relational:
+        database = request.getfixturevalue("database")
+        database.execute("CREATE TABLE visits (note CLOB, id INT, day DATE, seen TIMESTAMP)", "CREATE TABLE t (id INT)")
+        migration = replace(migration, target=partial(JdbcTarget, database))
+    for _ in range(2):
+        assert_same_rows(migration.run(), [("visits", 7, 4, 3, 6, 4), ("t", 0, 0, 0, 0, 0)])
+    arrived = [("é", 1, date(2024, 2, 29), datetime(2026, 3, 8, 2, 30)), (None, 2, None, None)]
+    assert_same_rows(migration.target("visits").read(), arrived * 2)
+    reasons = ["day is no real date", "seen is no real datetime", "day is no real date; seen is no real datetime"]
+    assert_same_rows(migration.quarantined("visits"), [(*row, why) for row, why in zip(BAD_VISITS, reasons)])
+
+
+def test_one_unfit_target_stops_a_migration_before_it_writes(spark, migration, output):
+    spark.range(0).toDF("other").write.mode("overwrite").parquet(output / "target/t.parquet")
+    with pytest.raises(PartialFailure, match="the target has the columns"):
+        migration.run()
+    assert output.names() == ["target"] and migration.target("visits").read().count() == 0
+
+
+def test_a_target_that_alters_a_value_fails_verification(migration, monkeypatch):
+    append = ParquetTarget.append_once
+    monkeypatch.setattr(ParquetTarget, "append_once", lambda to, rows, load: append(to, rows.replace("é", "e"), load))
+    with pytest.raises(PartialFailure, match="the 4 rows of the target visits differ") as failure:
+        migration.run()
+    assert list(failure.value.completed) == ["t"]
+
+
 def test_reconciliation_finds_every_kind_of_difference(table):
     schema = "id long, name string, amount int"
     before = table([(1, "a", 1), (2, "a", None), (3, None, None), (5, None, None)], schema)

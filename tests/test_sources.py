@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewarden.sources.csv import header_line, read_csv, write_csv
+from tablewarden.sources.daily_table import DailyTable
 from tablewarden.sources.files import Folder, data_files, publish_parquet
 from tablewarden.sources.jdbc import Database
 from tablewarden.sources.keyed_table import KeyedTable
@@ -117,13 +118,68 @@ def test_folding_keeps_the_rows_and_removes_only_the_writers_own_commits(spark,
     assert [int(name.partition(".")[0]) for name in counters.folder.names()] == [0, 4, 5, 6]
 
 
+MONDAY, TUESDAY = date(2026, 1, 5), date(2026, 1, 6)
+DAILY_COUNTS = "moment date, total long"
+
+
+def daily_counters(spark, path, **options) -> DailyTable:
+    def add_up(rows):
+        return rows.groupBy("moment").agg(F.sum("total").alias("total"))
+
+    return DailyTable(spark, str(path), DAILY_COUNTS, "moment", add_up, **options)
+
+
+def test_a_fold_leaves_the_files_of_other_days_alone(spark, table, tmp_path):
+    counters = daily_counters(spark, tmp_path, fold_after=2)
+    counters.upsert(table([(MONDAY, 1), (TUESDAY, 1)], DAILY_COUNTS), 0)
+    monday = visible_files(tmp_path / "day=2026-01-05")
+    for commit in (1, 1, 2, 3):
+        counters.upsert(table([(TUESDAY, 10)], DAILY_COUNTS), commit)
+    assert_same_rows(counters.read(), [(MONDAY, 1), (TUESDAY, 31)])
+    assert visible_files(tmp_path / "day=2026-01-05") == monday
+    assert [name[11:] for name in counters.folder.names("day=2026-01-06")] == ["2.snapshot", "3.changes", "3.snapshot"]
+    assert all("3.snapshot" in file for file in counters.read([TUESDAY]).inputFiles())
+
+
+def test_a_commit_that_stops_among_its_days_is_unseen_until_it_is_completed(spark, table, tmp_path, monkeypatch):
+    rows, move = table([(MONDAY, 1), (TUESDAY, 1)], DAILY_COUNTS), Folder.move
+
+    def stop_at_tuesday(folder, source, target):
+        if target.startswith("day=2026-01-06"):
+            raise OSError("made-up failure")
+        move(folder, source, target)
+
+    daily_counters(spark, tmp_path).upsert(rows, 0)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
+        patch.setattr(Folder, "move", stop_at_tuesday)
+        daily_counters(spark, tmp_path).upsert(rows, 1)
+    assert_same_rows(daily_counters(spark, tmp_path).read(), rows)
+    daily_counters(spark, tmp_path).upsert(rows, 1)
+    assert_same_rows(daily_counters(spark, tmp_path).read(), [(MONDAY, 2), (TUESDAY, 2)])
+
+
+def test_a_balanced_scan_spreads_clustered_keys(spark, database):
+    database.append(spark.range(800).selectExpr("if(id = 0, 1000000000, id) AS id"), "items", batch_size=500)
+    sizes = database.balanced_scan("items", "id").groupBy(F.spark_partition_id()).count().collect()
+    assert [size for _, size in sizes] == [100] * 8
+
+
+def test_a_mysql_source_asks_for_zero_dates_as_null_unless_told_otherwise(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(Database, "scan", lambda self, *_: asked.append(self.properties) or spark.range(1))
+    Database(spark, "jdbc:mysql://host/db").source({})("items")
+    Database(spark, "jdbc:mysql://host/db", {"zeroDateTimeBehavior": "ROUND"}).source({})("items")
+    assert [properties["zeroDateTimeBehavior"] for properties in asked[::2]] == ["CONVERT_TO_NULL", "ROUND"]
+
+
+@pytest.mark.parametrize("scan", [Database.scan, Database.balanced_scan])
 @pytest.mark.parametrize("ranges", [1, 3, 8])
-def test_a_parallel_scan_reads_every_row_once(table, database, ranges):
+def test_a_parallel_scan_reads_every_row_once(table, database, ranges, scan):
     keys = [None, None, -50, 0, 0, 7, 8, 50, 50]
     rows = [(key, text, datetime(2026, 3, 8, 2, 30, 0, 1)) for key in keys for text in (None, "", " 한\0 ")]
     source = table(rows, "key long, text string, moment timestamp_ntz")
     database.append(source, "items", batch_size=5)
-    scanned = replace(database, connections=ranges).scan("items", "key")
+    scanned = scan(replace(database, connections=ranges), "items", "key")
     assert scanned.dtypes == source.dtypes
     assert scanned.rdd.getNumPartitions() == ranges
     assert_same_rows(scanned, rows)
