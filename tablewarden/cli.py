@@ -31,6 +31,7 @@ _OPTION_HELP = {
     "settings": "TOML file that gives each table its extract strategy",
     "threshold": "lock waits from which a scrape counts as high",
     "week_of": "publish only the ISO week of this date",
+    "write_back": "take every mark from the marks table, and write new marks there",
 }
 
 

@@ -3,6 +3,7 @@
 import tomllib
 from collections.abc import Mapping
 from datetime import date, datetime
+from functools import cache, partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,12 @@ from tablewarden.extract.backfill import backfill, date_range, describe_days
 from tablewarden.extract.control import ControlTable
 from tablewarden.extract.daily import DailyExtract
 from tablewarden.extract.settings import ExtractSettings
+from tablewarden.extract.writeback import DatabaseMarks, ParquetMarks, WriteBackControl
 from tablewarden.jobs import Job
 from tablewarden.migration.catalog import database_layouts, database_source
 from tablewarden.migration.checks import reconcile
-from tablewarden.migration.load import JdbcTarget, ParquetTarget, load_table
+from tablewarden.migration.database import DatabaseMigration
+from tablewarden.migration.load import load_table, target_in
 from tablewarden.migration.replay import replay_script
 from tablewarden.migration.script import BATCH_SIZE, LoadScript
 from tablewarden.sources.csv import csv_reader
@@ -37,12 +40,20 @@ def extract_command(
     now: datetime | None = None,
     login: str | None = None,
     marks_table: str | None = None,
+    write_back: bool = False,
     dry_run: bool = False,
 ) -> DataFrame:
     """Run the daily extract of a settings file against a JDBC URL or a Parquet folder."""
     config, folder = ExtractSettings.load(settings), Folder(spark, output)
     tables = _source(spark, source, login, config.split_columns)
-    control = ControlTable.beside(folder, tables(marks_table) if marks_table else None)
+    if not write_back:
+        control = ControlTable.beside(folder, tables(marks_table) if marks_table else None)
+    elif not marks_table:
+        raise ValueError("marks can only be written back to a marks table")
+    elif source.startswith("jdbc:"):
+        control = WriteBackControl(folder, DatabaseMarks(_database(spark, source, login), marks_table))
+    else:
+        control = WriteBackControl(folder, ParquetMarks(spark, f"{source}/{marks_table}.parquet"))
     extract = DailyExtract(tables, config, folder, control)
     return extract.preview(logical_time, now) if dry_run else extract.run(logical_time, now)
 
@@ -75,6 +86,23 @@ def migrate_command(
     return script.table_sizes()
 
 
+def transfer_command(
+    spark: SparkSession,
+    url: str,
+    schema: str,
+    target: str,
+    output: str,
+    load_id: str = "initial",
+    login: str | None = None,
+    target_login: str | None = None,
+) -> DataFrame:
+    """Load a live schema into the empty tables of another database or folder, with a quarantine, and verify them."""
+    database, targets = _database(spark, url, login), partial(target_in, spark, _place(spark, target, target_login))
+    layouts = database_layouts(database, schema)
+    source = cache(database_source(database, schema, layouts))
+    return DatabaseMigration(source, layouts, targets, Folder(spark, output), load_id).run()
+
+
 def replay_command(spark: SparkSession, script: str, table: str, schema: str) -> DataFrame:
     """Recover the rows that a load script inserts into a table, under a declared schema."""
     return replay_script(spark, script, table, as_struct(schema))
@@ -91,10 +119,7 @@ def load_command(
     target_login: str | None = None,
 ) -> DataFrame:
     """Append a table to the existing one of its name in another database or folder, and count that one's rows."""
-    if target.startswith("jdbc:"):
-        destination = JdbcTarget(_database(spark, target, target_login), table)
-    else:
-        destination = ParquetTarget(Folder(spark, f"{target}/{table}.parquet"))
+    destination = target_in(spark, _place(spark, target, target_login), table)
     load_table(_source(spark, source, login, {table: split_column})(table), destination, load_id)
     return destination.read().groupBy().count()
 
@@ -142,6 +167,7 @@ COMMANDS: dict[str, Job] = {
     "extract": extract_command,
     "backfill": backfill_command,
     "migrate": migrate_command,
+    "transfer": transfer_command,
     "replay": replay_command,
     "load": load_command,
     "reconcile": reconcile_command,
@@ -159,6 +185,10 @@ def _database(spark: SparkSession, url: str, login: str | None) -> Database:
     return Database(spark, url, {name: str(value) for name, value in options.items()}, connections)
 
 
+def _place(spark: SparkSession, address: str, login: str | None) -> str | Database:
+    return _database(spark, address, login) if address.startswith("jdbc:") else address
+
+
 def _source(spark: SparkSession, address: str, login: str | None, splits: Mapping[str, str | None]) -> TableSource:
     if address.startswith("jdbc:"):
         return _database(spark, address, login).source(splits)

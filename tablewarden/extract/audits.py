@@ -21,16 +21,9 @@ def missed_by_increment(rows: DataFrame, key: str, created: str, run_time: time)
     starts from.
     """
     first_run = _next_run(named(created), run_time).alias("first_run")
-    entries = rows.select(named(key), named(created), first_run).where(named(created).isNotNull())
-
-    runs = entries.groupBy("first_run").agg(F.max(named(key)).alias("largest"))
-    earlier = {"earlier": Running(F.max, F.col("largest"), inclusive=False)}
-    marks = with_running(runs, [], ["first_run"], earlier, segment=F.year("first_run")).select(
-        "first_run", F.greatest("earlier", F.lit(0)).alias("mark_before")
-    )
-    # There is at most one mark per calendar day, however large the table.
     return (
-        entries.join(F.broadcast(marks), "first_run")
+        rows.select(named(key), named(created), first_run)
+        .join(_marks_before_runs(rows, key, created, run_time), "first_run")
         .where(named(key) <= F.col("mark_before"))
         .select(named(key), named(created), "first_run", "mark_before")
         .distinct()
@@ -38,11 +31,13 @@ def missed_by_increment(rows: DataFrame, key: str, created: str, run_time: time)
 
 
 def changed_after_export(rows: DataFrame, key: str, created: str, updated: str, run_time: time) -> DataFrame:
-    """The ids that were last changed at or after the first run to see them. An id extract never looks back."""
+    """The ids that the first run to see them exported, and that changed at or after it. No run looks back."""
     return (
         rows.groupBy(named(key))
         .agg(_next_run(F.min(named(created)), run_time).alias("first_run"), F.max(named(updated)).alias("last_change"))
-        .where(F.col("last_change") >= F.col("first_run"))
+        .join(_marks_before_runs(rows, key, created, run_time), "first_run")
+        .where((named(key) > F.col("mark_before")) & (F.col("last_change") >= F.col("first_run")))
+        .select(named(key), "first_run", "last_change")
     )
 
 
@@ -117,6 +112,15 @@ def id_gaps(rows: DataFrame, key: str, mark: int) -> DataFrame:
     )
 
 
+def _marks_before_runs(rows: DataFrame, key: str, created: str, run_time: time) -> DataFrame:
+    """The ``mark_before`` each ``first_run``. There is at most one per calendar day, so it can be broadcast."""
+    first_run = _next_run(named(created), run_time).alias("first_run")
+    runs = rows.where(named(created).isNotNull()).groupBy(first_run).agg(F.max(named(key)).alias("largest"))
+    earlier = {"earlier": Running(F.max, F.col("largest"), inclusive=False)}
+    marks = with_running(runs, [], ["first_run"], earlier, segment=F.year("first_run"))
+    return F.broadcast(marks.select("first_run", F.greatest("earlier", F.lit(0)).alias("mark_before")))
+
+
 def _next_run(moment: Column, run_time: time) -> Column:
     """The earliest daily run strictly after ``moment``."""
     offset = since_midnight(run_time)

@@ -3,7 +3,7 @@
 The source keeps no history, so a rebuilt export holds its rows as they are today.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, time, timedelta
 from itertools import groupby
 
@@ -16,13 +16,17 @@ from tablewarden.extract.publish import day_path
 from tablewarden.extract.settings import ExtractSettings
 from tablewarden.extract.strategies import CreatedLastDay, FullSnapshot, IdIncrement, YearSnapshot
 from tablewarden.functions.clock import DAY, at, since_midnight
-from tablewarden.functions.columns import any_of, named, row_hash
+from tablewarden.functions.columns import any_of, constant, named, row_hash
 from tablewarden.operators.cleanse import cleanse, distinct_rows
+from tablewarden.operators.ranking import greatest_per_key
 from tablewarden.plans.parallel import run_each
 from tablewarden.sources.csv import header_line, read_csv, write_csv
 from tablewarden.sources.files import Folder, Stage
 from tablewarden.sources.tables import small_table
 
+# For each logical date, the id after which its export starts and the one with which it ends.
+IdRanges = Mapping[date, tuple[int, int]]
+
 _DAY = "export_day"
 
 
@@ -56,10 +60,27 @@ def backfill(
         case CreatedLastDay():
             is_wanted, row_days = _created_days(named(strategy.column), days, settings.run_time)
         case IdIncrement():
-            is_wanted, row_days = _committed_days(strategy.key(rows), table, days, control)
+            is_wanted, row_days = _range_days(strategy.key(rows), _committed_ranges(table, days, control))
+    _rebuild(rows.where(is_wanted), row_days, table, settings, days, output)
+
+
+def backfill_ranges(rows: DataFrame, table: str, settings: ExtractSettings, ranges: IdRanges, output: Folder) -> None:
+    """Replace the id exports of the days of ``ranges``. A row in several ranges is published under each day."""
+    is_wanted, row_days = _range_days(settings.tables[table].key(rows), ranges)
+    _rebuild(rows.where(is_wanted), row_days, table, settings, list(ranges), output)
+
 
-    # Rows are copied to their days only after the shuffles.
-    chosen = distinct_rows(rows.where(is_wanted), settings.collation)
+def logged_ranges(commits: DataFrame, table: str) -> IdRanges:
+    """The range that a log of past runs holds last for each of a table's days. A missing mark before it is 0."""
+    last = greatest_per_key(commits.where(F.col("table_name") == table), ["logical_date"], ["commit_no"])
+    return {row.logical_date: (row.from_id or 0, row.last_id) for row in last.collect()}
+
+
+def _rebuild(
+    rows: DataFrame, row_days: Column, table: str, settings: ExtractSettings, days: Sequence[date], output: Folder
+) -> None:
+    """Rows are copied to their days only after the shuffles."""
+    strategy, chosen = settings.tables[table], distinct_rows(rows, settings.collation)
     order = [named(strategy.order_by)] if strategy.order_by else []
     if order:
         chosen = chosen.repartitionByRange(*order, row_hash(rows))
@@ -106,11 +127,22 @@ def _created_days(created: Column, days: Sequence[date], run_time: time) -> tupl
     return (created >= at(start)) & (created < at(end)) & day.isin(days), F.array(day)
 
 
-def _committed_days(
-    key: Column, table: str, days: Sequence[date], control: ControlTable | None
-) -> tuple[Column, Column]:
+def _committed_ranges(table: str, days: Sequence[date], control: ControlTable | None) -> IdRanges:
     is_asked = (F.col("table_name") == table) & F.col("logical_date").isin(days) & F.col("last_id").isNotNull()
     exports = control.exports().where(is_asked).collect() if control else []
     if unknown := set(days) - {export.logical_date for export in exports}:
         raise ValueError(f"{table} has no committed id range for {', '.join(sorted(map(str, unknown)))}")
-    return _first_match([((key > e.from_id) & (key <= e.last_id), [e.logical_date]) for e in exports])
+    return {export.logical_date: (export.from_id, export.last_id) for export in exports}
+
+
+def _range_days(key: Column, ranges: IdRanges) -> tuple[Column, Column]:
+    """Whether a key may lie in a range, and the days of all that hold it, by a binary search among their ends."""
+    ends = sorted({end for bounds in ranges.values() for end in bounds}) or [0]
+    days_up_to = [[day.isoformat() for day, (low, high) in ranges.items() if low < end <= high] for end in ends]
+    bounds, steps = constant(ends, "array<long>"), [1 << bit for bit in reversed(range(len(ends).bit_length()))]
+    ends_below = F.aggregate(
+        F.lit(steps),
+        F.lit(0),
+        lambda below, step: F.when(F.get(bounds, below + step - 1) < key, below + step).otherwise(below),
+    )
+    return (key > ends[0]) & (key <= ends[-1]), F.get(constant(days_up_to, "array<array<date>>"), ends_below)

@@ -30,6 +30,8 @@ class ControlTable:
     rows to start from; the first commit copies them, and later they are not read again.
     """
 
+    FOLDER = "_control"
+
     def __init__(self, spark: SparkSession, path: str, initial_marks: DataFrame | None = None):
         self._spark = spark
         last_write = partial(greatest_per_key, keys=["table_name", "logical_date"], by=["commit"])
@@ -40,7 +42,7 @@ class ControlTable:
     @classmethod
     def beside(cls, exports: Folder, initial_marks: DataFrame | None = None) -> "ControlTable":
         """The state kept in a hidden folder next to the exports that it describes."""
-        return cls(exports.spark, exports / "_control", initial_marks)
+        return cls(exports.spark, exports / cls.FOLDER, initial_marks)
 
     def marks(self) -> DataFrame:
         return self._rows().where(F.col("logical_date").isNull()).select("table_name", "last_id")
@@ -66,6 +68,9 @@ class ControlTable:
             rows.append((export.table_name, None, None, None, None, export.last_id))
         self._upsert(small_table(self._spark, rows, _EXPORT_SCHEMA))
 
+    def confirm(self, export: Export) -> None:
+        """Finish what a stopped run may have left of committing ``export``. One write commits it here, so nothing."""
+
     def _rows(self) -> DataFrame:
         if self._initial_marks is not None and self._table.next_commit() == 0:
             return self._initial_marks.select("table_name", "last_id").to(self._table.schema)

@@ -1,5 +1,6 @@
 """The daily run over all configured tables."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
@@ -41,6 +42,7 @@ class DailyExtract:
 
         def extract(table: str) -> Export:
             if table in committed:
+                self.control.confirm(committed[table])
                 return committed[table]
             above_mark = replace(scope, from_id=marks.get(table, scope.from_id))
             export = publish_extract(self.source(table), table, settings.tables[table], above_mark, self.output)
@@ -49,18 +51,23 @@ class DailyExtract:
 
         delay = timedelta(seconds=settings.retry_delay_seconds)
         exports = run_each(spark, settings.tables, extract, settings.retries, delay, settings.tables_at_once)
-        rows = [(e.table_name, e.extract_mode, e.row_count, e.last_id, e.path) for e in exports.values()]
-        return small_table(spark, rows, MANIFEST_SCHEMA)
+        return self._manifest(exports.values())
 
     def preview(self, logical_time: datetime, now: datetime | None = None) -> DataFrame:
-        """The manifest that a first run for this date would give. Nothing is published or committed."""
+        """The manifest that ``run`` would give now. Nothing is published or committed."""
         scope = self.settings.scope(logical_time, now)
-        marks, _ = self.control.state_for(scope.logical_date)
+        marks, committed = self.control.state_for(scope.logical_date)
         return union_all(
-            self._preview_table(table, replace(scope, from_id=marks.get(table, scope.from_id)))
+            self._manifest([committed[table]])
+            if table in committed
+            else self._preview_table(table, replace(scope, from_id=marks.get(table, scope.from_id)))
             for table in self.settings.tables
         )
 
+    def _manifest(self, exports: Iterable[Export]) -> DataFrame:
+        rows = [(e.table_name, e.extract_mode, e.row_count, e.last_id, e.path) for e in exports]
+        return small_table(self.output.spark, rows, MANIFEST_SCHEMA)
+
     def _preview_table(self, table: str, scope: Scope) -> DataFrame:
         strategy, rows = self.settings.tables[table], self.source(table)
         last_id = F.lit(None)

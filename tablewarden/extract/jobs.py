@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.extract import audits, profiling
-from tablewarden.extract.backfill import backfill, date_range, describe_days
+from tablewarden.extract.backfill import backfill, backfill_ranges, date_range, describe_days, logged_ranges
 from tablewarden.extract.control import ControlTable, advance_marks, lookup_mark
 from tablewarden.extract.daily import DailyExtract
 from tablewarden.extract.publish import day_path, publish_extract
@@ -20,7 +20,7 @@ from tablewarden.operators.cleanse import cleanse
 from tablewarden.operators.profile import per_table
 from tablewarden.sources.csv import read_csv
 from tablewarden.sources.files import Folder, output_folder
-from tablewarden.sources.tables import parquet_source, read_table
+from tablewarden.sources.tables import parquet_source, read_table, small_table
 
 SALESDB = ExtractSettings.load(Path(__file__).with_name("salesdb.toml"))
 
@@ -134,6 +134,19 @@ def backfill_year_snapshots(
     )
 
 
+def backfill_id_increments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rebuild every committed day of the licence lines' id extract from its logged range, without moving a mark."""
+    table, folder = "contract_items", output_folder(spark, output, "backfill")
+    rows = read_table(spark, data_dir, table)
+    ranges = logged_ranges(read_table(spark, data_dir, "extract_commits"), table)
+    backfill_ranges(rows, table, SALESDB, ranges, folder)
+    null_memos = F.count_if(F.col("memo").isNull()).alias("null_memos")
+    measures = (F.min("id").alias("min_id"), F.max("id").alias("max_id"), null_memos)
+    described = describe_days(folder, table, rows.schema, list(ranges), *measures).fillna(0, "null_memos")
+    days = [(day, *bounds) for day, bounds in ranges.items()]
+    return small_table(spark, days, "logical_date date, from_id bigint, last_id bigint").join(described, "logical_date")
+
+
 def watermark_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Move the high-water marks of three tables up to their largest keys, and show what changed."""
     keys = {"contract_items": "id", "end_users": "user_seq", "sales_contracts": "contract_no"}

@@ -1,9 +1,16 @@
 """The graph of who waits for whom at each scrape. Waits of different scrapes never combine."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewarden.metrics.scrapes import SCRAPE
+from tablewarden.operators.asof import AsOf
+from tablewarden.operators.combine import join_lookup, union_all
 from tablewarden.operators.graphs import cycle_members, sink_reach
+from tablewarden.operators.ranking import greatest_per_key
+from tablewarden.plans.checkpoints import materialize
+from tablewarden.plans.sizing import prefilter
+from tablewarden.workload.events import STATEMENT, THREAD, is_event, shown_sql
 
 
 def root_blockers(lock_waits: DataFrame) -> DataFrame:
@@ -12,6 +19,28 @@ def root_blockers(lock_waits: DataFrame) -> DataFrame:
     return roots.toDF(*SCRAPE, "root_trx_id", "direct_waiters", "total_waiters", "max_depth")
 
 
+def root_sessions(lock_waits: DataFrame, transactions: DataFrame, threads: DataFrame, events: DataFrame) -> DataFrame:
+    """Every root blocker with its thread, that thread's latest known session, and the last statement it had begun.
+
+    Whatever cannot be found is null.
+    """
+    root, details = [*SCRAPE, "root_trx_id"], ["thread_id", "trx_started", "rows_locked"]
+    opened = transactions.select(*SCRAPE, F.col("trx_id").alias("root_trx_id"), *details).distinct()
+    roots = materialize(root_blockers(lock_waits).select(*root, "total_waiters").join(opened, root, "left"))
+    known = roots.dropna(subset="thread_id")
+
+    sessions = threads.select(*THREAD, "snapshot_ts", "processlist_id", F.col("processlist_user").alias("account"))
+    latest = greatest_per_key(sessions.dropna(subset="account"), THREAD, ["snapshot_ts"]).drop("snapshot_ts")
+    statement = F.struct(F.col("event_id").alias("statement_id"), "digest_text", shown_sql())
+    named = (
+        AsOf(known, THREAD, probe_time="scrape_ts", event_time="started_at")
+        .greatest(prefilter(events.where(is_event(STATEMENT)), known, THREAD), statement=statement)
+        .transform(join_lookup, latest, THREAD, "left")
+        .select(*roots.columns, "processlist_id", "account", "statement.*")
+    )
+    return union_all([named, roots.where(F.col("thread_id").isNull())])
+
+
 def deadlocks(lock_waits: DataFrame) -> DataFrame:
     """The transactions that wait for one another in a circle, grouped under their least id."""
     return cycle_members(_waits_for(lock_waits), SCRAPE).toDF(*SCRAPE, "trx_id", "group_id", "group_size")

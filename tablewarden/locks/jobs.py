@@ -22,6 +22,12 @@ def lock_root_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     return chains.root_blockers(read_table(spark, data_dir, "lock_waits"))
 
 
+def root_blocker_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the session, account and last statement behind each transaction at the head of a lock-wait chain."""
+    tables = read_tables(spark, data_dir, "lock_waits", "open_transactions", "thread_snapshots", "perf_events")
+    return chains.root_sessions(*tables)
+
+
 def deadlock_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the transactions that wait for one another in a circle at each scrape."""
     return chains.deadlocks(read_table(spark, data_dir, "lock_waits"))

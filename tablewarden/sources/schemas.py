@@ -35,6 +35,11 @@ FLEET_SCHEMAS = {
         instance string, scrape_ts timestamp_ntz, requesting_trx_id bigint, blocking_trx_id bigint,
         object_schema string, object_name string, collected_at timestamp_ntz
     """,
+    # The open transactions and their threads, at scrapes with lock waits.
+    "open_transactions": """
+        instance string, scrape_ts timestamp_ntz, trx_id bigint, thread_id bigint, trx_started timestamp_ntz,
+        rows_locked bigint, collected_at timestamp_ntz
+    """,
     # Status variables at each scrape.
     "global_status": """
         instance string, scrape_ts timestamp_ntz, variable_name string, variable_value string,

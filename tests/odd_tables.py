@@ -44,7 +44,10 @@ DECLARED_TYPES = {
     "integrated_sales": "bigint bigint year tinyint char char decimal date varchar",
     "extract_control": "varchar bigint",
 }
-SCHEMAS = {**SALES_SCHEMAS, **FLEET_SCHEMAS}
+COMMITS_SCHEMA = """
+    commit_no bigint, table_name string, logical_date date, from_id bigint, last_id bigint, committed_at timestamp_ntz
+"""
+SCHEMAS = {**SALES_SCHEMAS, **FLEET_SCHEMAS, "extract_commits": COMMITS_SCHEMA}
 
 TEXTS = [
     *(None, "", " ", "plain", "Plain", " padded\t", "\N{IDEOGRAPHIC SPACE}wide\xa0", "\x1cseparated\x85"),
@@ -103,6 +106,7 @@ def make_tables(seed: int) -> Tables:
     rng = Random(seed)
     tables = {**_sales(rng), **_scrapes(rng), **_captures(rng), "perf_events": _with_copies(rng, list(_events(rng)))}
     fleet = _catalogs(rng)
+    tables |= {"open_transactions": _transactions(rng, tables["lock_waits"]), "extract_commits": _commits(rng)}
     return tables | {name: rows + fleet[name] for name, rows in salesdb_catalogs().items()}
 
 
@@ -126,7 +130,7 @@ def write_table(path: Path, name: str, rows: Sequence[tuple]) -> None:
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
-    """Write all twelve tables; those not given are empty."""
+    """Write all tables; those not given are empty."""
     for name in SCHEMAS:
         write_table(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
@@ -234,3 +238,15 @@ def _scrapes(rng: Random) -> Tables:
             for variable in rng.sample(variables, rng.choice([0, 4, 6, 6])):
                 status.append((server, moment, variable, rng.choice(READINGS), _collected(rng, moment)))
     return {"lock_waits": rng.sample(waits, len(waits)), "global_status": _with_copies(rng, status)}
+
+
+def _transactions(rng: Random, waits: list[tuple]) -> list[tuple]:
+    blockers = sorted({(server, moment, blocker) for server, moment, _, blocker, *_ in waits})
+    details = _draw(rng, len(blockers), [None, *range(1, 8)], [None, NEW_YEAR], [None, 0, 7], [NEW_YEAR])
+    return _with_copies(rng, [(*blocker, *detail) for blocker, detail in zip(blockers, details) if rng.random() < 0.8])
+
+
+def _commits(rng: Random) -> list[tuple]:
+    names, days = ["contract_items"] * 4 + ["Contract_Items"], [date(2026, 2, day) for day in range(1, 12)]
+    ranges = _draw(rng, 20, names, days, [None, -5, 0, 100, 200, 900], [0, 100, 101, 300, 900, 5000], [None])
+    return [(number, *commit) for number, commit in enumerate(ranges)]

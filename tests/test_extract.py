@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.extract import jobs
 from tablewarden.extract.audits import id_gaps
-from tablewarden.extract.backfill import backfill, date_range
+from tablewarden.extract.backfill import backfill, backfill_ranges, date_range, logged_ranges
 from tablewarden.extract.control import ControlTable, advance_marks, lookup_mark
 from tablewarden.extract.daily import DailyExtract
 from tablewarden.extract.publish import day_path, publish_extract
@@ -20,6 +20,7 @@ from tablewarden.extract.strategies import (
     YearRangeSnapshot,
     YearSnapshot,
 )
+from tablewarden.extract.writeback import DatabaseMarks, ParquetMarks, WriteBackControl
 from tablewarden.plans.parallel import PartialFailure
 from tablewarden.session import temporary_settings
 from tests.support import assert_same_rows, csv_records, failing, query_rows, rows_of, visible_files
@@ -161,6 +162,50 @@ def test_a_dry_run_predicts_the_manifest_and_writes_nothing(spark, output, data_
     assert_same_rows(jobs.daily_extract_run(spark, data_dir, output.path), predicted)
 
 
+def test_a_dry_run_of_a_committed_day_shows_what_was_committed(spark, output):
+    daily(output, lambda _: spark.range(4)).run(LOGICAL_TIME)
+    grown = daily(output, lambda _: spark.range(9))
+    assert rows_of(grown.preview(LOGICAL_TIME)) == [("items", "id(id)", 3, 3, "2026/07/01/items.csv")]
+    assert rows_of(grown.preview(LOGICAL_TIME + ONE_DAY)) == [("items", "id(id)", 5, 8, "2026/07/02/items.csv")]
+
+
+@pytest.fixture(params=["parquet", "database"])
+def source_marks(request, spark, table, tmp_path):
+    if request.param == "parquet":
+        rows = table([("items", 1, "a"), ("retired", 7, "b")], "table_name string, last_id long, note string")
+        rows.write.parquet(str(tmp_path / "marks"))
+        return ParquetMarks(spark, str(tmp_path / "marks"))
+    database = request.getfixturevalue("database")
+    database.execute(
+        "CREATE TABLE marks (table_name VARCHAR(20), last_id BIGINT, note VARCHAR(20))",
+        "INSERT INTO marks VALUES ('items', 1, 'a'), ('retired', 7, 'b')",
+    )
+    return DatabaseMarks(database, "marks")
+
+
+def test_marks_go_back_to_the_source_after_publishing_and_through_stops(spark, output, source_marks, monkeypatch):
+    config = replace(BY_ID, tables=dict.fromkeys(["items", "new", "empty"], IdIncrement("id")), retries=0)
+
+    def run(items, days=0):
+        tables = {"items": items, "new": spark.range(3), "empty": spark.range(0)}
+        DailyExtract(tables.get, config, output, WriteBackControl(output, source_marks)).run(LOGICAL_TIME + days * ONE_DAY)
+
+    def stop(*_):
+        raise OSError("made-up failure")
+
+    with pytest.raises(PartialFailure):
+        run(failing(spark.range(4), F.col("id") == 3))
+    with monkeypatch.context() as patch, pytest.raises(PartialFailure):
+        patch.setattr(type(source_marks), "upsert", stop)
+        run(spark.range(4))
+    assert_same_rows(source_marks.read(), [("items", 1, "a"), ("retired", 7, "b"), ("new", 2, None)])
+
+    for days in (0, 1, 0):
+        run(spark.range(6), days)
+    assert (exported(output, DAY), exported(output, DAY + ONE_DAY)) == ([["2"], ["3"]], [["4"], ["5"]])
+    assert_same_rows(source_marks.read(), [("items", 5, "a"), ("retired", 7, "b"), ("new", 2, None)])
+
+
 def test_marks_are_last_write_wins_and_survive_a_failed_upsert(table, output):
     def marks(*rows):
         return table(rows, "table_name string, last_id long")
@@ -215,6 +260,17 @@ def test_backfill_by_id_rebuilds_the_committed_ranges_only(spark, output):
         backfill(corrected, "items", BY_ID, [DAY + 2 * ONE_DAY], output, control)
 
 
+def test_days_rebuilt_from_logged_ranges_equal_their_exports_and_move_no_mark(spark, output):
+    days = date_range(DAY, DAY + 2 * ONE_DAY)
+    for offset, size in enumerate((30, 30, 50)):
+        daily(output, lambda _, size=size: spark.range(size)).run(LOGICAL_TIME + offset * ONE_DAY)
+    exports, state = [exported(output, day) for day in days], visible_files(output / "_control")
+    log = ControlTable.beside(output).exports().withColumn("commit_no", F.lit(1))
+    backfill_ranges(spark.range(99), "items", BY_ID, logged_ranges(log, "items"), output)
+    assert [exported(output, day) for day in days] == exports and output.exists("_superseded")
+    assert visible_files(output / "_control") == state
+
+
 @pytest.mark.parametrize(
     ("top", "gaps"), [(0, []), (-3, []), (3, [(1, 2, 2)]), (2**63 - 1, [(1, 2, 2), (5, 2**63 - 1, 2**63 - 5)])]
 )

@@ -7,11 +7,12 @@ from pathlib import Path
 import pytest
 
 import tablewarden
-from tablewarden.jobs import all_jobs
+from tablewarden.jobs import AREAS, all_jobs
 from tests.support import assert_matches_sql, plan_of
 
 JOBS = all_jobs()
-SQL = {file.stem: file.read_text() for file in sorted(Path(tablewarden.__file__).parent.glob("*/sql/*.sql"))}
+PACKAGE = Path(tablewarden.__file__).parent
+SQL = {file.stem: file.read_text() for area in AREAS for file in sorted(PACKAGE.glob(f"{area}/sql/*.sql"))}
 
 # The jobs whose plan depends on a size check.
 SIZE_CHECKED = (
@@ -28,6 +29,7 @@ SIZE_CHECKED = (
     "monitor_recheck",
     "recent_server_history",
     "reclaim_priority",
+    "root_blocker_sessions",
     "running_statements",
 )
 
