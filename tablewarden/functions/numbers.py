@@ -72,8 +72,8 @@ def plain_number(value: Column, type_name: str = "double") -> Column:
 def _nudged(scientific: Column, by: Column) -> Column:
     """Add ``by`` to the last digit of a number such as ``1.250e-03``."""
     digits = F.replace(F.substring_index(scientific, "e", 1), F.lit(".")).try_cast("long") + by
-    changed = F.concat_ws("e", F.overlay(digits.cast("string"), F.lit("."), 2, 0), F.substring_index(scientific, "e", -1))
-    return F.when(by == 0, scientific).otherwise(changed)
+    mantissa = F.overlay(digits.cast("string"), F.lit("."), 2, 0)
+    return F.when(by == 0, scientific).otherwise(F.concat_ws("e", mantissa, F.substring_index(scientific, "e", -1)))
 
 
 def _without_exponent(scientific: Column) -> Column:

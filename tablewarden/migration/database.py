@@ -20,7 +20,10 @@ from tablewarden.plans.parallel import run_each
 from tablewarden.sources.files import Folder, publish_parquet
 from tablewarden.sources.tables import TableSource, small_table
 
-_FIGURES = ("source_rows", "loaded_rows", "quarantined_rows", "null_values", "text_bytes")
+_REPORT = """
+    table_name string, source_rows bigint, loaded_rows bigint, quarantined_rows bigint, null_values bigint,
+    text_bytes bigint
+"""
 
 
 class VerificationError(RuntimeError):
@@ -48,7 +51,8 @@ def convert(rows: DataFrame, layout: TableLayout) -> tuple[DataFrame, DataFrame]
             value = F.date_trunc("day" if declared == "date" else "second", value)
         values.append(value.alias(name))
     reason = F.concat_ws("; ", *problems)
-    return rows.where(reason == "").select(*values), rows.where(reason != "").select("*", reason.alias("quarantine_reason"))
+    quarantined = rows.where(reason != "").select("*", reason.alias("quarantine_reason"))
+    return rows.where(reason == "").select(*values), quarantined
 
 
 @dataclass(frozen=True)
@@ -80,8 +84,8 @@ class DatabaseMigration:
             return self._figures(table)
 
         figures = run_each(self.output.spark, split, migrate)
-        none = small_table(self.output.spark, [], ", ".join(["table_name string", *(f"{name} long" for name in _FIGURES)]))
-        totals = (sum_or_zero(name).alias(name) for name in _FIGURES)
+        none = small_table(self.output.spark, [], _REPORT)
+        totals = (sum_or_zero(name).alias(name) for name in none.columns[1:])
         return union_all([none, *figures.values()]).groupBy("table_name").agg(*totals)
 
     def quarantined(self, table: str) -> DataFrame:

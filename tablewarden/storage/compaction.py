@@ -87,7 +87,8 @@ def _regrouped(rows: DataFrame, source: Folder, wanted: Mapping[str, int]) -> Da
         # Merging needs no shuffle, unless so few files are wanted that most cores would have none to read.
         return rows.coalesce(tasks) if tasks >= spark.sparkContext.defaultParallelism else rows.repartition(tasks)
     file, counts = F.col("_metadata.file_path"), small_table(spark, wanted.items(), "_folder string, _files int")
-    origin = {"_folder": _folder_of(source.relative_path(file)), "_split": F.xxhash64(file, "_metadata.file_block_start")}
+    split = F.xxhash64(file, "_metadata.file_block_start")
+    origin = {"_folder": _folder_of(source.relative_path(file)), "_split": split}
     placed = rows.withColumns(origin).join(broadcast_if_small(counts), "_folder", "left")
     return placed.repartition(tasks, "_folder", F.pmod("_split", "_files")).drop(*origin, "_files")
 

@@ -86,7 +86,8 @@ def match_statements(waits: DataFrame, statements: DataFrame) -> DataFrame:
     """
     ship_package(waits.sparkSession)
     wait_cells = _waits_by_cell(waits)
-    events = materialize(union_all([prefilter(_statements_by_cell(statements), wait_cells, _CELL), wait_cells]).distinct())
+    statement_cells = prefilter(_statements_by_cell(statements), wait_cells, _CELL)
+    events = materialize(union_all([statement_cells, wait_cells]).distinct())
 
     is_wait, limit = F.col("end").isNull(), GROUP_ROWS.of(waits.sparkSession)
     sides = {"wait_part": is_wait, "statement_part": ~is_wait}

@@ -188,7 +188,8 @@ def test_marks_go_back_to_the_source_after_publishing_and_through_stops(spark, o
 
     def run(items, days=0):
         tables = {"items": items, "new": spark.range(3), "empty": spark.range(0)}
-        DailyExtract(tables.get, config, output, WriteBackControl(output, source_marks)).run(LOGICAL_TIME + days * ONE_DAY)
+        control = WriteBackControl(output, source_marks)
+        DailyExtract(tables.get, config, output, control).run(LOGICAL_TIME + days * ONE_DAY)
 
     def stop(*_):
         raise OSError("made-up failure")

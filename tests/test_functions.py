@@ -72,7 +72,8 @@ def test_doubles_print_in_the_fewest_digits_without_exponent(spark):
 
 
 def test_large_doubles_get_no_digit_too_many(spark):
-    values = [6.197042841472105e18, *10 ** np.random.default_rng(1).uniform(16, 30, 6000), *2.0 ** np.arange(-1074, 1024)]
+    drawn = 10 ** np.random.default_rng(1).uniform(16, 30, 6000)
+    values = [6.197042841472105e18, *drawn, *2.0 ** np.arange(-1074, 1024)]
     printed = evaluate(spark, numbers.plain_number, values, "double")
     assert printed[0] == "6197042841472105000" and list(map(float, printed)) == values
     shortest = map(np.format_float_positional, values)

@@ -222,7 +222,8 @@ def test_a_crowd_of_untimed_statements_and_waits_is_matched_in_near_linear_time(
         for name, picos in [("wait/lock/table", 10**12) if is_wait[number] else ("statement/sql/select", None)]
     ])
     began = time.monotonic()
-    found = dict(rows_of(jobs.stream_statement_lock_waits(spark, str(landing.folder)).select("event_id", "statement_id")))
+    matches = jobs.stream_statement_lock_waits(spark, str(landing.folder))
+    found = dict(rows_of(matches.select("event_id", "statement_id")))
     assert time.monotonic() - began < 90 and len(found) == size // 2
     arrivals = starts + delays
     for wait, winner in found.items():
