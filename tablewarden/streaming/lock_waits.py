@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablewarden.functions.clock import HOUR, at, period_start
+from tablewarden.functions.clock import HOUR, period_start
 from tablewarden.metrics.lock_waits import alarm_changes
 from tablewarden.metrics.scrapes import HIGH_LOCK_WAITS, SCRAPE
 from tablewarden.operators.combine import union_all
