@@ -6,6 +6,8 @@ in a window centred on a query collide with it. Only pairs that collide often en
 A window holds a fixed share of its line, so a large label is first cut into cells by random hyperplanes, several
 times over, and each cell is searched by one task. Both the collision count and the number of cuts follow from the
 recall asked for. A cell that stays too large, as a crowd of near copies does, is searched in tiles by many tasks.
+The vectors within half the threshold's angle of a crowd's mean form a clique, and no tile sets them against one
+another. Since every link is counted, the looser rest of a crowd costs a tile for each 2,048 by 2,048 of its vectors.
 """
 
 import math
@@ -14,18 +16,21 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewarden.functions.columns import named
 from tablewarden.llm.arrays import bounds_of, list_array
-from tablewarden.llm.groups import LINK_REPORT, Classes, label_members, link_report
-from tablewarden.plans.scratch import scratch_tables
+from tablewarden.llm.groups import LINK_REPORT, Classes, clique_reports, crowd_leaders, label_members, link_report
+from tablewarden.operators.combine import join_lookup
+from tablewarden.plans.scratch import Store, scratch_tables
 from tablewarden.plans.shipping import ship_package
 from tablewarden.plans.sizing import broadcast_if_small
 
 _SPACE = ["label", "dimensions"]
 _CELL = [*_SPACE, "cut", "cell"]
+# More than any rounding error in a cosine.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -112,10 +117,13 @@ def embedding_groups(
             .groupBy("key", "label", F.size("vector").alias("dimensions"))
             .agg(F.min("id").alias("first_id"), F.count("*").alias("weight"), F.first("vector").alias("vector"))
         )
+        part_vectors = 2 * search.cell_vectors
+        placed = _with_cliques(store(_with_cells(classes, search)), search.threshold, part_vectors, store)
         reports = (
-            _tiles(store(_with_cells(classes, search)), 2 * search.cell_vectors)
+            _tiles(placed, part_vectors)
             .groupBy(*_CELL, "low_part", "high_part")
             .applyInArrow(lambda tile: _search_tile(tile, search), LINK_REPORT)
+            .union(clique_reports(placed))
         )
         labelled = label_members(rows.select("id", "key"), classes.withColumn("cohesive", F.lit(True)), reports, store)
     kept = F.col("id").eqNullSafe(F.col("component_id"))
@@ -149,18 +157,65 @@ def _with_cells(classes: DataFrame, search: CollisionSearch) -> DataFrame:
     return sized.withColumn("cells", cells("vector", F.coalesce("planes", F.lit(0)))).drop("planes")
 
 
+def _with_cliques(placed: DataFrame, threshold: float, crowd: int, store: Store) -> DataFrame:
+    """Add ``clique``: a number for the vectors so close to the mean of their crowd that any two of them link."""
+    places = _in_each_cut(placed).select("key", F.lit(0).alias("merit"), F.struct(*_CELL).alias("place"))
+    leaders = crowd_leaders(places, crowd, store)
+    if leaders is None:
+        return placed.withColumn("clique", F.lit(None).cast("long"))
+
+    @F.arrow_udf("array<double>")
+    def unit(vectors: pa.Array) -> pa.Array:
+        return pa.array([_unit_vectors(vectors[row : row + 1])[0] for row in range(len(vectors))])
+
+    def within(rows: DataFrame, of: DataFrame, angle: float) -> DataFrame:
+        """Those of ``rows`` that lie within ``angle`` of the mean ``of`` some followers of their leader."""
+        sums = of.select("leader", F.posexplode("unit")).groupBy("leader", "pos").agg(F.sum("col").alias("sum"))
+        centres = sums.groupBy("leader").agg(
+            F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("centre"),
+            F.sqrt(F.sum(F.col("sum") ** 2)).alias("length"),
+        )
+        product = F.aggregate(F.zip_with("unit", "centre", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+        numbered = store(centres.withColumn("clique", F.monotonically_increasing_id()))
+        return join_lookup(rows, numbered, ["leader"]).where(product > (math.cos(angle) + _ROUNDING) * F.col("length"))
+
+    # Strangers in a crowd's cells would pull its mean aside, so the mean is taken again without them.
+    followers = store(placed.join(leaders, "key").select("key", "leader", unit("vector").alias("unit")))
+    close = within(followers, within(followers, followers, math.pi / 4).drop("clique"), math.acos(threshold) / 2)
+    return placed.join(broadcast_if_small(store(close.select("key", "clique"))), "key", "left")
+
+
+def _in_each_cut(placed: DataFrame) -> DataFrame:
+    return placed.select("*", F.posexplode("cells").alias("cut", "cell"))
+
+
 def _tiles(placed: DataFrame, part_vectors: int) -> DataFrame:
-    """Each vector once per cut. In a crowded cell it belongs to one ``part``, and meets every part in one tile."""
-    entries = placed.select("*", F.posexplode("cells").alias("cut", "cell"))
-    crowded = entries.groupBy(*_CELL).agg(F.ceil(F.count("*") / part_vectors).alias("parts")).where(F.col("parts") > 1)
-    parts = F.coalesce("parts", F.lit(1))
+    """Each vector once per cut. It belongs to one ``part`` of its cell, and meets every part in one tile.
+
+    Most cells are a single part. A clique has parts of its own, after those of all other vectors, which never meet.
+    """
+    entries, share = _in_each_cut(placed).fillna(-1, "clique"), [*_CELL, "clique"]
+    cell = Window.partitionBy(*_CELL)
+    divided = (
+        entries.groupBy(*share)
+        .agg(F.ceil(F.count("*") / part_vectors).alias("own"))
+        .withColumns({"end": F.sum("own").over(cell.orderBy("clique")), "all": F.sum("own").over(cell)})
+        .where(F.col("all") > 1)
+    )
+    first, end = F.col("end") - F.col("own"), F.col("end")
+
+    def parts(start: Column, stop: Column) -> Column:
+        return F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array())
+
+    others = F.concat(parts(F.lit(0), F.when(F.col("clique") < 0, end).otherwise(first)), parts(end, F.col("all")))
     return (
-        entries.join(broadcast_if_small(crowded), _CELL, "left")
-        .withColumn("part", F.pmod(F.xxhash64("key"), parts))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        entries.join(broadcast_if_small(divided), share, "left")
+        .fillna(1, ["own", "end", "all"])
+        .withColumn("part", first + F.pmod(F.xxhash64("key"), "own"))
+        .withColumn("other", F.explode(others))
         .withColumns({"low_part": F.least("part", "other"), "high_part": F.greatest("part", "other")})
         .withColumn("earlier_cells", F.slice("cells", 1, "cut"))
-        .drop("parts", "other", "cells")
+        .drop("clique", "own", "end", "all", "other", "cells")
     )
 
 

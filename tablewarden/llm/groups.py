@@ -2,6 +2,9 @@
 
 Rows that must have the same links, such as exact copies, form a *class*, and only classes are compared. A task
 that finds links reports one row per class: how many rows it was linked with, and one edge that keeps it connected.
+
+Classes that are all close enough to one centre must link with one another. They form a *clique*, whose links are
+counted without comparing its members, so a tight crowd of near copies costs no more than as many other rows.
 """
 
 from typing import NamedTuple
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 from tablewarden.operators.combine import join_lookup
 from tablewarden.plans.checkpoints import materialize
 from tablewarden.plans.scratch import Store
+from tablewarden.plans.sizing import fits_broadcast
 
 LINK_REPORT = "key binary, first_id long, root long, links long"
 
@@ -37,6 +41,28 @@ def link_report(classes: Classes, left: np.ndarray, right: np.ndarray) -> pa.Rec
     return pa.record_batch(report).filter(pa.array(links > 0))
 
 
+def crowd_leaders(places: DataFrame, crowd: int, store: Store) -> DataFrame | None:
+    """(key, leader) for each class that shares a ``place`` with more than ``crowd``; none if no class does.
+
+    Every crowded place puts up its class of the highest ``merit``, and a class follows the best of those of its
+    places. So a crowd that is spread over overlapping places still agrees on one leader.
+    """
+    counted = places.groupBy("place").count().where(F.col("count") > crowd)
+    if (crowded := store(counted)).isEmpty():
+        return None
+    members = store(join_lookup(places, crowded, ["place"], "semi", is_small=fits_broadcast(crowded)))
+    nominees = members.groupBy("place").agg(F.max(F.struct("merit", "key")).alias("nominee"))
+    return store(join_lookup(members, nominees, ["place"]).groupBy("key").agg(F.max("nominee")["key"].alias("leader")))
+
+
+def clique_reports(classes: DataFrame) -> DataFrame:
+    """Rows of ``LINK_REPORT`` for the links among the classes of each ``clique``, which is null outside any."""
+    members = classes.dropna(subset="clique")
+    cliques = members.groupBy("clique").agg(F.min("first_id").alias("root"), F.sum("weight").alias("rows"))
+    links = (F.col("rows") - F.col("weight")).alias("links")
+    return join_lookup(members, cliques, ["clique"]).select("key", "first_id", "root", links)
+
+
 def label_members(members: DataFrame, classes: DataFrame, reports: DataFrame, store: Store) -> DataFrame:
     """Give each of ``members`` (id, key, ...) its ``n_links`` and ``component_id``, as a materialized table.
 

@@ -6,8 +6,9 @@ first put in *bundles* of bounded size, and the join on prefix shingles pairs bu
 verifies the document pairs of two bundles. A pair of documents lies in one pair of bundles, and is verified once.
 How documents are bundled affects only the cost.
 
-Copies, and near copies that differ only in shingles of their own, are compared as one. Since every link is counted,
-other near copies cost one pair of bundles for each 512 by 512 of them.
+Copies, and near copies that differ only in shingles of their own, are compared as one. In a crowd of other near
+copies, those close to its most typical text form a clique and are not compared with one another. Since every link is
+counted, the looser rest of a crowd costs one pair of bundles for each 512 by 512 of its documents.
 """
 
 from collections.abc import Iterator, Sequence
@@ -23,9 +24,10 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.columns import named
 from tablewarden.llm import arrays
-from tablewarden.llm.groups import LINK_REPORT, Classes, label_members, link_report
+from tablewarden.llm.groups import LINK_REPORT, Classes, clique_reports, crowd_leaders, label_members, link_report
 from tablewarden.llm.shingles import rare_first_sets
-from tablewarden.plans.scratch import scratch_tables
+from tablewarden.operators.combine import join_lookup, union_all
+from tablewarden.plans.scratch import Store, scratch_tables
 from tablewarden.plans.sizing import broadcast_if_small
 
 # A bundle holds about so many sets at most, and about so many tokens unless one set has more.
@@ -59,11 +61,10 @@ def jaccard_groups(
     texts = docs.select(named(id_column).cast("long").alias("id"), named(text_column).cast("string").alias("text"))
     with scratch_tables(docs.sparkSession) as store:
         sets = store(rare_first_sets(texts, shingle_words, ratio))
-        classes = store(_classes(sets, ratio))
+        classes = _with_cliques(store(_classes(sets, ratio)), ratio, 2 * bundle_sets, store)
         bundles = store(_bundles(classes, bundle_sets))
-        reports = _candidates(bundles, store(_prefixes(bundles, ratio))).mapInArrow(
-            partial(_reports, ratio=ratio), LINK_REPORT
-        )
+        candidates = _candidates(bundles, store(_prefixes(bundles, ratio)))
+        reports = candidates.mapInArrow(partial(_reports, ratio=ratio), LINK_REPORT).union(clique_reports(classes))
         labelled = label_members(sets.select("id", "key", "size"), classes, reports, store)
     return labelled.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id", "n_links")
 
@@ -101,30 +102,55 @@ def _classes(sets: DataFrame, ratio: Fraction) -> DataFrame:
         .agg(
             F.min("id").alias("first_id"),
             F.count("*").alias("weight"),
-            F.max("anchor").alias("anchor"),
-            F.first("shared", ignorenulls=True).alias("shared"),
+            *(F.first(name, ignorenulls=True).alias(name) for name in ("shared", "anchors", "merit")),
         )
         .withColumn("cohesive", common * ratio.denominator >= (2 * F.col("size") - common) * ratio.numerator)
     )
 
 
+def _with_cliques(classes: DataFrame, ratio: Fraction, crowd: int, store: Store) -> DataFrame:
+    """Add ``clique``: the key of a crowd's leader, for the classes so close to it that any two of them link.
+
+    Two sets that hold c and d of the leader's n tokens have at least c + d - n in common. So each needs n / 2,
+    and on top of that its own part of the overlap that the threshold asks of a pair.
+    """
+    leaders = crowd_leaders(classes.select("key", "merit", F.explode("anchors").alias("place")), crowd, store)
+    if leaders is None:
+        return classes.withColumn("clique", F.lit(None).cast("binary"))
+
+    @F.arrow_udf("long")
+    def twice_the_surplus(sets: pa.Array, centres: pa.Array) -> pa.Array:
+        pairs = ([np.frombuffer(tokens.as_buffer(), np.int64) for tokens in pair] for pair in zip(sets, centres))
+        return pa.array([2 * arrays.find_sorted(centre, own)[0].sum() - len(centre) for own, centre in pairs])
+
+    centres = classes.select("key", "shared").toDF("leader", "centre").join(leaders.drop("key").distinct(), "leader")
+    needed = 2 * F.col("size") * ratio.numerator
+    is_close = twice_the_surplus("shared", "centre") * (ratio.numerator + ratio.denominator) >= needed
+    close = join_lookup(classes.join(leaders, "key"), centres, ["leader"]).where(is_close)
+    return classes.join(broadcast_if_small(store(close.select("key", F.col("leader").alias("clique")))), "key", "left")
+
+
 def _bundles(classes: DataFrame, bundle_sets: int) -> DataFrame:
-    """The classes of each anchor, in as many bundles as they fill. A bundle is named after its first key."""
+    """The classes of each clique or first anchor, in as many bundles as they fill.
+
+    The bundles of a clique are one ``party`` to the join. Any other is a party of its own, named by its first key.
+    """
+    homed = classes.withColumn("home", F.xxhash64("clique", F.when(F.col("clique").isNull(), F.col("anchors")[0])))
     fill = F.greatest(F.octet_length("shared") / (8 * BUNDLE_TOKENS), F.lit(1 / bundle_sets))
-    crowded = classes.groupBy("anchor").agg(F.ceil(F.sum(fill)).alias("parts")).where(F.col("parts") > 1)
+    crowded = homed.groupBy("home").agg(F.ceil(F.sum(fill)).alias("parts")).where(F.col("parts") > 1)
     return (
-        classes.join(broadcast_if_small(crowded), "anchor", "left")
-        .groupBy("anchor", F.pmod(F.xxhash64("key"), "parts"))
+        homed.join(broadcast_if_small(crowded), "home", "left")
+        .groupBy("home", "clique", F.pmod(F.xxhash64("key"), "parts"))
         .agg(
-            F.min("key").alias("bundle"),
+            F.coalesce(F.concat("clique", F.lit(b"+")), F.min("key")).alias("party"),
             F.collect_list(F.struct("key", "first_id", "weight", "size", "shared")).alias("members"),
         )
-        .select("bundle", "members")
+        .select("party", "clique", "members")
     )
 
 
 def _prefixes(bundles: DataFrame, ratio: Fraction) -> DataFrame:
-    """Each bundle's distinct prefix tokens, with the ``smallest`` set that has the token and its ``reach``."""
+    """Each party's distinct prefix tokens, with the ``smallest`` set that has the token and its ``reach``."""
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,23 +166,25 @@ def _prefixes(bundles: DataFrame, ratio: Fraction) -> DataFrame:
                 "reach": remaining * (ratio.numerator + ratio.denominator) // ratio.numerator - sizes,
             })
             merged = each.group_by(["token", "row"], use_threads=False).aggregate([("size", "min"), ("reach", "max")])
-            columns = [merged["token"], batch["bundle"].take(merged["row"]), merged["size_min"], merged["reach_max"]]
-            yield from pa.table(columns, ["token", "bundle", "smallest", "reach"]).to_batches()
+            columns = [merged["token"], batch["party"].take(merged["row"]), merged["size_min"], merged["reach_max"]]
+            yield from pa.table(columns, ["token", "party", "smallest", "reach"]).to_batches()
 
-    return bundles.mapInArrow(postings, "token long, bundle binary, smallest long, reach long")
+    by_bundle = bundles.mapInArrow(postings, "token long, party binary, smallest long, reach long")
+    return by_bundle.groupBy("token", "party").agg(F.min("smallest").alias("smallest"), F.max("reach").alias("reach"))
 
 
 def _candidates(bundles: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """The ``members`` of each bundle alone, and beside the ``others`` of each bundle that may hold a partner."""
+    """The ``members`` of each bundle beside the ``others`` of each that may hold a partner, and also alone."""
     pairs = (
         prefixes.join(prefixes.toDF("token", "other", "other_smallest", "other_reach"), "token")
-        .where(F.col("bundle") < F.col("other"))
+        .where(F.col("party") < F.col("other"))
         .where((F.col("other_smallest") <= F.col("reach")) & (F.col("smallest") <= F.col("other_reach")))
-        .select("bundle", "other")
+        .select("party", "other")
         .distinct()
     )
-    between = pairs.join(bundles, "bundle").join(bundles.toDF("other", "others"), "other").select("members", "others")
-    return between.unionByName(bundles.where(F.size("members") > 1).select("members"), allowMissingColumns=True)
+    others = bundles.select("party", "members").toDF("other", "others")
+    alone = bundles.where(F.col("clique").isNull() & (F.size("members") > 1)).select("members")
+    return union_all([pairs.join(bundles, "party").join(others, "other").select("members", "others"), alone])
 
 
 @dataclass(frozen=True)

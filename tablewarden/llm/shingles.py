@@ -39,10 +39,11 @@ _HASH = (1 << _HASH_BITS) - 1
 _BLOCK_ROWS = 1 << (_NOTE_BITS - 1)
 # Frequencies are ordered on a scale of so many steps per doubling, which fits the 11 bits above a hash.
 _STEPS_PER_DOUBLING = 48
+_ANCHORS = 4
 
 _REQUESTS = "bucket long, block long, entries binary, documents binary"
 _ANSWERS = "block long, entries binary, steps binary, documents binary"
-_SETS = "id long, size long, key binary, anchor long, shared binary"
+_SETS = "id long, size long, key binary, shared binary, anchors array<long>, merit double"
 
 
 def rare_first_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
@@ -50,7 +51,8 @@ def rare_first_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) ->
 
     A document that shares enough shingles to reach ``threshold`` with some other also gets a ``key``, equal for
     documents of equal size and equal shared shingles. At least one row of each key has those as ``shared``: packed
-    64-bit tokens in ascending, rare-first order. Its ``anchor`` is a token that near copies are likely to agree on.
+    64-bit tokens in ascending, rare-first order. Its ``anchors`` are hashes that near copies are likely to agree
+    on, and among near copies the one with the commonest shingles has the highest ``merit``.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -136,22 +138,24 @@ def _sets(rows: pa.Table, threshold: Fraction) -> pa.Table:
     tokens, bounds = _shared_tokens(arrays.unpack(own["entries"], np.uint64)[0], answers, len(ids))
     can_link = (named * sizes > 0) & (np.diff(bounds) * threshold.denominator >= sizes * threshold.numerator)
 
-    keys, anchors, sets = ([None] * len(ids) for _ in range(3))
+    keys, sets, anchors, merits = ([None] * len(ids) for _ in range(4))
     seen = set()
     for row in np.flatnonzero(can_link):
         shared = np.sort(tokens[bounds[row] : bounds[row + 1]])
         keys[row] = hashlib.blake2b(sizes[row].tobytes() + shared.tobytes(), digest_size=16).digest()
         if keys[row] not in seen:
             seen.add(keys[row])
-            # An edit's shingles are among the rarest and boilerplate is the commonest, so the anchor avoids both.
-            anchors[row] = (shared[len(shared) // 4 : len(shared) // 2 + 1] & _HASH).min()
-            sets[row] = shared.tobytes()
+            # An edit's shingles are among the rarest and boilerplate is the commonest, so the anchors avoid both.
+            middle = shared[len(shared) // 5 : len(shared) // 2 + 1] & _HASH
+            anchors[row] = np.sort(mix(middle.view(np.uint64)).view(np.int64))[:_ANCHORS]
+            sets[row], merits[row] = shared.tobytes(), (shared >> _HASH_BITS).sum() / sizes[row]
     return pa.table({
         "id": pa.array(ids, mask=named == 0),
         "size": sizes,
         "key": pa.array(keys, pa.binary()),
-        "anchor": pa.array(anchors, pa.int64()),
         "shared": pa.array(sets, pa.binary()),
+        "anchors": pa.array(anchors, pa.list_(pa.int64())),
+        "merit": pa.array(merits, pa.float64()),
     })
 
 

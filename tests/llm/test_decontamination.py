@@ -37,7 +37,8 @@ def test_overlaps_equal_brute_force(crowded, window, shard_bytes):
 
     passage = prose(rng, 30, "bb").split()
     items = [*((n, babble("ab", 10, 30)) for n in range(12)), *((20 + n, babble("cD", n, n)) for n in range(3, 10))]
-    items += [(40, " ".join(passage)), (40, "one"), (41, "z " * 50), (41, "z " * 50), (None, "É\xa0é"), (42, None), (43, "?")]
+    items += [(40, " ".join(passage)), (40, "one"), (41, "z " * 50), (41, "z " * 50)]
+    items += [(None, "É\xa0é"), (42, None), (43, "?")]
     texts = [babble(letters, 0, 60) for letters in ["aB", "cd", "abcd"] * 60] + ["z " * 3000, "z " * 9]
     texts += [" ".join(["before", *passage[at : at + size]]) for at in range(21) for size in (9, 10, 13)]
     rows = [*enumerate(texts, 100), *odd_documents()]

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from tablewarden.llm import embedding_dedup
 from tablewarden.llm.embedding_dedup import CollisionSearch, embedding_groups
 from tests.llm.texts import components
 from tests.support import assert_same_rows
@@ -26,7 +27,9 @@ def test_links_and_groups_equal_brute_force(crowded, cell_vectors):
     rng = np.random.default_rng(1)
     spread = units(rng.standard_normal((200, 24)))
     crowd = turned(rng, np.repeat(spread[:1], 150, axis=0), 0.99)
-    vectors = np.vstack([spread, crowd, turned(rng, spread[:60], 0.9801), turned(rng, spread[60:120], 0.9799), crowd[:9]])
+    tight = turned(rng, np.repeat(spread[:2], 150, axis=0), 0.9975)
+    borderline = [turned(rng, spread[:60], 0.9801), turned(rng, spread[60:120], 0.9799)]
+    vectors = np.vstack([spread, crowd, tight, *borderline, crowd[:9], tight[:9]])
     ids, labels = rng.permutation(len(vectors)).tolist(), (rng.random(len(vectors)) < 0.15).astype(int)
 
     close = (vectors @ vectors.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(ids), dtype=bool)
@@ -48,6 +51,16 @@ def test_pairs_at_the_threshold_are_found_as_often_as_promised_and_far_ones_hard
     assert passed.sum() - passed.trace() < 40
 
 
+def test_a_tight_crowd_is_counted_without_being_searched(crowded, monkeypatch):
+    rng, tiled, tiles = np.random.default_rng(3), [], embedding_dedup._tiles
+    crowd = turned(rng, np.repeat(units(rng.standard_normal((1, 24))), 500, axis=0), 0.997)
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *given: tiled.append(tiles(*given).count()) or tiles(*given))
+    vectors = crowded([(number, vector, 1) for number, vector in enumerate(crowd.tolist())], SCHEMA)
+    found = embedding_groups(vectors, CollisionSearch(cell_vectors=8))
+    assert_same_rows(found, [(number, 499, 0, number == 0) for number in range(500)])
+    assert tiled == [0]
+
+
 def test_odd_vectors(crowded):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     alone = [*((n, vector, 1) for n, vector in enumerate(unusable)), (20, [1.0, 2.0], None), (21, [1.0, 2.0], None)]

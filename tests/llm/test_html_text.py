@@ -29,7 +29,7 @@ FURNITURE = f"""
         ("<article><p class='notice'>Skipped<p>Kept<ul><li class='ad'>No<li><a href=/>Yes</a></ul>", "Kept Yes"),
         ("<body class='sidebar'><form><article class='commentary'>Wrapped</article></form>", "Wrapped"),
         ("<article>Text<b><aside>One</b> two</aside><svg/> more<table><td>a<td>b</table><a href='", "Text more a b"),
-        ("﻿Just text &#" + "9" * 5000 + ";", "Just text �"),
+        ("\ufeffJust text &#" + "9" * 5000 + ";", "Just text \ufffd"),
         (f"<html><head><title>Only a title</title></head><body>{MENU}<script>never closed", ""),
     ],
     ids=range(10),
@@ -54,7 +54,7 @@ def test_a_stretch_runs_from_the_foot_of_a_surge_to_the_dive():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/='\"&! x", "<p>", "</p>", "<article>", "</article>", "<a>", "</a>", "<nav>", "--"])))
+@given(st.lists(st.sampled_from([*"<>/='\"&! x", *"<p> </p> <article> </article> <a> </a> <nav> --".split()])))
 def test_broken_markup_always_gives_tidy_text(pieces):
     text = extract("".join(pieces))
     assert text == " ".join(text.split())

@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from tablewarden.llm import jaccard
 from tablewarden.llm.jaccard import drop_near_duplicates, jaccard_groups
 from tests.llm.texts import components, edited, odd_documents, prose, words_of
 from tests.support import assert_same_rows
@@ -39,13 +40,23 @@ def varied_corpus():
     return [*zip(rng.sample(range(100, 10_000), len(texts)), texts), *odd_documents(), (None, base)]
 
 
-@pytest.mark.parametrize(("threshold", "size", "bundle_sets"), [(0.75, 5, 512), (0.75, 5, 4), (0.5, 2, 16), (1, 3, 512)])
+@pytest.mark.parametrize(("threshold", "size", "bundle_sets"), [(0.75, 5, 512), (0.75, 5, 4), (0.5, 2, 16), (1, 3, 8)])
 def test_groups_and_link_counts_equal_brute_force(crowded, threshold, size, bundle_sets):
     rows = varied_corpus()
     found = jaccard_groups(crowded(rows), threshold, size, bundle_sets=bundle_sets)
     assert_same_rows(found, brute_force(rows, threshold, size))
 
 
+def test_a_tight_crowd_is_counted_without_being_paired(crowded, monkeypatch):
+    rng, paired = Random(3), []
+    base = prose(rng, 400)
+    rows = [(number, edited(rng, base, 3)) for number in range(600)]
+    pairs = jaccard._candidates
+    monkeypatch.setattr(jaccard, "_candidates", lambda *tables: paired.append(pairs(*tables).count()) or pairs(*tables))
+    assert_same_rows(jaccard_groups(crowded(rows), bundle_sets=8), [(number, 396, 0, 599) for number in range(600)])
+    assert paired == [0]
+
+
 def test_the_threshold_itself_links_and_equal_shared_parts_need_not(crowded):
     rows = [(1, "a b c d e f g"), (2, "a b c d e f g h"), (3, "p q r s t u v x"), (4, "p q r s t u v y")]
     assert_same_rows(jaccard_groups(crowded(rows)), [(1, 3, 1, 1), (2, 4, 1, 1), (3, 4, 3, 0), (4, 4, 4, 0)])

@@ -77,7 +77,7 @@ def test_held_out_languages(ask):
 
 
 def test_held_out_quality_of_both_classes(ask):
-    sql = "SELECT avg((quality = predicted)::INT) FROM result JOIN labels USING (doc_id) WHERE held_out GROUP BY quality"
+    sql = "SELECT avg((quality = predicted)::INT) FROM result NATURAL JOIN labels WHERE held_out GROUP BY quality"
     assert min(ask(jobs.quality_classifier, sql))[0] >= 0.9
 
 
@@ -133,5 +133,6 @@ def test_a_stopped_pipeline_resumes_after_its_last_finished_stage(spark, sample_
     finished = visible_files(output / "first")
     monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stop), ("tokens", corpus_pipeline.tokenize)])
     result = corpus_pipeline.run(spark, sample_dir, output.path, resume=True)
-    assert_same_rows(result.drop("token_ids", "n_tokens"), first_ten(spark, read_table(spark, sample_dir, "documents"), ""))
+    expected = first_ten(spark, read_table(spark, sample_dir, "documents"), sample_dir)
+    assert_same_rows(result.drop("token_ids", "n_tokens"), expected)
     assert visible_files(output / "first") == finished

@@ -22,7 +22,8 @@ def untrained(shape=Shape()):
 
 def scrambled(shape=Shape(classes=6), dtype=np.float32):
     model, rng = untrained(shape), np.random.default_rng(1)
-    return replace(model, weights={name: rng.normal(0, 0.5, old.shape).astype(dtype) for name, old in model.weights.items()})
+    weights = {name: rng.normal(0, 0.5, old.shape).astype(dtype) for name, old in model.weights.items()}
+    return replace(model, weights=weights)
 
 
 def log_chances(model, *texts):
