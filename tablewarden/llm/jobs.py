@@ -48,8 +48,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = in_fold(F.col("doc_id"), 2, 4)
     model = LanguageIdentifier.fit(read_table(spark, data_dir, "documents").where(~held_out))
     found = read_corpus(spark, data_dir, "documents").select("doc_id", model.identify(F.col("text")).alias("found"))
-    language = F.col("found.language").alias("lang_pred")
-    return found.select("doc_id", held_out.alias("held_out"), language, "found.score", "found.ambiguous")
+    return found.select("doc_id", held_out.alias("held_out"), "found.*").withColumnRenamed("language", "lang_pred")
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str, window: int = 10) -> DataFrame:

@@ -77,27 +77,33 @@ class LanguageIdentifier:
         return cls(languages, codewords, weights, accuracy / accuracy.sum(axis=1, keepdims=True), least_lead)
 
     def identify(self, text: Column) -> Column:
-        """A struct of the ``language`` of each whole text, its ``score`` from 0 to 1, and ``ambiguous``.
+        """A struct of the ``language`` of each whole text, its ``score``, ``ambiguous`` and ``familiarity``.
 
         The scores of all languages add up to 1. A text is ambiguous if the best leads by less than ``least_lead``;
-        a tie goes to the first language in alphabetical order. A text that is null or has no letter is ``und`` with
-        score 0 and not ambiguous, as is every text if there was nothing to learn from. The result depends on the
+        a tie goes to the first language in alphabetical order. Familiarity is the share of its 4-grams that training
+        has met, and is low for a language that was not learned. A text that is null or has no letter is ``und``,
+        with zeros and not ambiguous, as is every text if there was nothing to learn from. The result depends on the
         row's text alone, and only the fixed-size model is broadcast.
         """
-        return map_texts(self.identify_texts, text, "language string, score double, ambiguous boolean", _PIECE_BYTES)
+        result = "language string, score double, ambiguous boolean, familiarity double"
+        return map_texts(self.identify_texts, text, result, _PIECE_BYTES)
 
     def identify_texts(self, texts: pa.Array) -> pa.StructArray:
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-        decided = has_letter & bool(self.languages)
+        decided, familiarity = has_letter & bool(self.languages), np.zeros(len(texts))
         # The first column stands for "undetermined", and the last makes sure that there is a runner-up.
         scores = np.zeros((len(texts), len(self.languages) + 2))
         if decided.any():
-            scores[decided, 1:-1] = self.decode(_margins(self.weights, *_gram_buckets(texts.filter(decided))))
+            buckets, bounds = _gram_buckets(texts.filter(decided))
+            scores[decided, 1:-1] = self.decode(_margins(self.weights, buckets, bounds))
+            was_met = self.weights[buckets[-1], 0] != 0
+            familiarity[decided] = np.add.reduceat(was_met, bounds[:-1], dtype=np.int64) / np.diff(bounds)
         runner_up, best = np.sort(scores)[:, -2:].T
         return arrays.struct_array(
             language=pa.array([UNDETERMINED, *self.languages]).take(scores.argmax(axis=1)),
             score=best.copy(),
             ambiguous=decided & (best - runner_up < self.least_lead),
+            familiarity=familiarity,
         )
 
     def decode(self, margins: np.ndarray) -> np.ndarray:
@@ -111,6 +117,11 @@ class LanguageIdentifier:
         return odds / odds.sum(axis=1, keepdims=True)
 
 
+def is_reliable(found: Column, least_score: float = 0.65, least_familiarity: float = 0.5) -> Column:
+    """Whether a result of ``identify`` names one learned language with confidence."""
+    return ~found["ambiguous"] & (found["score"] >= least_score) & (found["familiarity"] >= least_familiarity)
+
+
 def make_codewords(classes: int) -> np.ndarray:
     """Every way to split up to five classes; for more, the best separated of many random codes of 10 log2 bits."""
     if classes <= 5:

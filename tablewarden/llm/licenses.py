@@ -6,7 +6,6 @@ from lookalikes. A temperature and an offset for ``unknown`` are then calibrated
 prediction is confirmed if the paragraph contains most n-grams of one of that family's templates.
 """
 
-import json
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from itertools import pairwise, product
@@ -17,7 +16,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.functions.columns import named
+from tablewarden.functions.columns import constant, named
 from tablewarden.llm import license_texts
 from tablewarden.llm.sampling import bounded_sample
 from tablewarden.plans.checkpoints import materialize
@@ -84,17 +83,17 @@ class LicenseClassifier:
             best = F.array_max(chances)
             family = F.array_position(chances, best).cast("int")
             similarity = _similarity(grams, F.element_at(_template_grams(self.classes), family))
-            name = F.element_at(_constant(self.classes, "array<string>"), family)
+            name = F.element_at(constant(self.classes, "array<string>"), family)
             finding = F.struct(number, name, best, similarity, similarity >= self.least_similarity).cast(_FINDING)
             return F.when((chances[0] < 0.5) & (best > 0.5), finding)
 
         return _let(_softmax(self._logits(grams)), describe)
 
     def _logits(self, grams: Column) -> Column:
-        weights = _constant(self.weights, "map<string, array<double>>")
+        weights = constant(self.weights, "map<string, array<double>>")
         return F.aggregate(
             F.filter(grams, lambda gram: gram.isin(list(self.weights))),
-            _constant(self.intercepts, "array<double>"),
+            constant(self.intercepts, "array<double>"),
             lambda logits, gram: F.zip_with(logits, weights[gram], lambda logit, weight: logit + weight),
         )
 
@@ -106,7 +105,7 @@ class LicenseClassifier:
         )
         losses = (
             examples.select("label", self._logits(F.col("grams")).alias("logits"))
-            .select("*", F.inline(_constant(grid, "array<struct<temperature:double,offset:double>>")))
+            .select("*", F.inline(constant(grid, "array<struct<temperature:double,offset:double>>")))
             .groupBy("temperature", "offset")
             .agg(F.avg(-F.log(_softmax(adjusted)[F.col("label")] + 1e-12)).alias("loss"))
         )
@@ -148,7 +147,7 @@ def _examples(paragraphs: DataFrame, classes: list[str], least_similarity: float
     )
     varied = (
         paragraphs.sparkSession.range(0, _VARIANTS, numPartitions=1)
-        .select(F.col("id").alias("variant"), F.posexplode(_constant(texts, "array<struct<label:int,text:string>>")))
+        .select(F.col("id").alias("variant"), F.posexplode(constant(texts, "array<struct<label:int,text:string>>")))
         .select("variant", "col.*", F.xxhash64("pos", "variant").alias("draw"))
         .withColumn("number", F.pmod(F.xxhash64("draw"), F.lit(2 * paragraphs.count() + 1)))
         .join(F.broadcast(paragraphs), "number", "left")
@@ -181,7 +180,7 @@ def _template_grams(classes: list[str]) -> Column:
     """For each class, the n-grams of each of its templates."""
     templates = license_texts.templates()
     grams = [[_grams_of(text) for text in templates.get(name, [])] for name in classes]
-    return _constant(grams, "array<array<array<string>>>")
+    return constant(grams, "array<array<array<string>>>")
 
 
 def _similarity(grams: Column, templates: Column) -> Column:
@@ -203,8 +202,3 @@ def _softmax(logits: Column) -> Column:
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once however often it is used."""
     return F.transform(F.array(value), use)[0]
-
-
-def _constant(value: object, data_type: str) -> Column:
-    """A nested value as one expression, which the optimizer folds into a literal."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tablewarden.llm.language import LanguageIdentifier, make_codewords
+from tablewarden.llm.language import LanguageIdentifier, is_reliable, make_codewords
 from tests.llm.texts import SYLLABLES, odd_documents, prose
 from tests.support import rows_of
 
@@ -17,7 +17,8 @@ EXAMPLES = "text string, lang string"
 def model(crowded):
     rng = Random(5)
     rows = [(prose(rng, 80, language), language) for language in [*SYLLABLES, *["aa"] * 10] for _ in range(15)]
-    return LanguageIdentifier.fit(crowded([*rows, rows[0], (None, "xx"), ("123", "yy"), ("unlabelled", None)], EXAMPLES))
+    odd = [rows[0], (None, "xx"), ("123", "yy"), ("unlabelled", None)]
+    return LanguageIdentifier.fit(crowded(rows + odd, EXAMPLES))
 
 
 @pytest.mark.parametrize(("words", "accuracy"), [(2, 0.95), (50, 1)])
@@ -33,8 +34,8 @@ def test_odd_texts(crowded, model):
     rows = rows_of(found)
     by_id = {row[0]: row[1:] for row in rows}
     assert len(rows) == len(odd_documents()) and all(0 <= row[2] <= 1 for row in rows)
-    assert [by_id[number] for number in range(4)] == [("und", 0, False)] * 4
-    assert by_id[7] == ("aa", 1, False) and by_id[8] == by_id[9] and by_id[5][0] in SYLLABLES
+    assert [by_id[number] for number in range(4)] == [("und", 0, False, 0)] * 4
+    assert by_id[7][:3] == ("aa", 1, False) and by_id[8] == by_id[9] and by_id[5][0] in SYLLABLES
 
 
 def test_the_whole_text_counts_and_its_neighbours_do_not(model):
@@ -45,6 +46,12 @@ def test_the_whole_text_counts_and_its_neighbours_do_not(model):
     assert together == [pytest.approx(model.identify_texts(pa.array([text]))[0].as_py()) for text in texts]
 
 
+def test_a_language_that_was_not_learned_is_not_reliable(table, model):
+    texts = [prose(Random(8), 30, "dd"), "αβγ δεζηθ ικλ μνξοπ ρστυ " * 20, "12", None]
+    found = table([(text,) for text in texts], "text string").select(is_reliable(model.identify(F.col("text"))))
+    assert rows_of(found) == [(True,), (False,), (False,), (False,)]
+
+
 def test_wrong_bits_are_outvoted(model):
     margins = 4.0 * model.codewords
     margins[:, :4] *= -1
@@ -59,7 +66,8 @@ def test_an_unreliable_bit_counts_for_less(model):
 
 def test_a_tie_is_ambiguous_and_goes_to_the_first_language(model):
     undecided = replace(model, weights=0 * model.weights, reliability=0 * model.reliability)
-    assert undecided.identify_texts(pa.array(["ka"])).to_pylist() == [{"language": "aa", "score": 1 / 6, "ambiguous": True}]
+    [found] = undecided.identify_texts(pa.array(["ka"])).to_pylist()
+    assert found == {"language": "aa", "score": 1 / 6, "ambiguous": True, "familiarity": 0}
 
 
 @pytest.mark.parametrize(("classes", "distance"), [(2, 1), (4, 4), (5, 8), (6, 10), (100, 15)])
@@ -71,4 +79,4 @@ def test_codewords_lie_far_apart(classes, distance):
 @pytest.mark.parametrize(("examples", "expected"), [([], ("und", 0, False)), ([("kalo", "aa")], ("aa", 1, False))])
 def test_learning_from_no_or_one_language(crowded, examples, expected):
     found = LanguageIdentifier.fit(crowded(examples, EXAMPLES)).identify_texts(pa.array(["text"]))
-    assert tuple(found[0].as_py().values()) == expected
+    assert tuple(found[0].as_py().values())[:3] == expected
