@@ -13,7 +13,7 @@ from tablewarden.llm.bpe import Tokenizer, encode
 from tablewarden.llm.corpus import quality_examples, read_corpus
 from tablewarden.llm.decontamination import drop_contaminated
 from tablewarden.llm.jaccard import drop_near_duplicates
-from tablewarden.llm.language import UNDETERMINED, LanguageIdentifier
+from tablewarden.llm.language import LanguageIdentifier, is_reliable
 from tablewarden.llm.quality import GOOD_SCORE, QualityClassifier
 from tablewarden.sources.files import output_folder, publish_parquet
 from tablewarden.sources.tables import read_table
@@ -26,10 +26,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_identified_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those that fit two languages equally. If none has a ``lang``, all stay."""
+    """Drop texts without a letter, and those in no clear or no learned language. If none has a ``lang``, all stay."""
     model = LanguageIdentifier.fit(docs)
-    found = model.identify(F.col("text"))
-    return docs.where((found["language"] != UNDETERMINED) & ~found["ambiguous"]) if model.languages else docs
+    return docs.where(is_reliable(model.identify(F.col("text")))) if model.languages else docs
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
