@@ -96,7 +96,7 @@ def test_token_digests(ask, tokenizer, sample_dir):
 
 
 def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark, crowded, sample_dir, tmp_path):
-    sql = "SELECT doc_id + 100, text, lang FROM documents JOIN labels USING (doc_id) WHERE {} ORDER BY doc_id"
+    sql = "SELECT doc_id, text, lang FROM documents JOIN labels USING (doc_id) WHERE doc_id > 99 AND {} ORDER BY 1"
     good = query_rows(sample_dir, sql.format("quality = 1 AND n_chars BETWEEN 1500 AND 4000"))
     junk = query_rows(sample_dir, sql.format("quality = 0 AND n_chars > 1500"))[0]
     [(item,)] = query_rows(sample_dir, "SELECT min(text) FROM benchmark")
