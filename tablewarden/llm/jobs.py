@@ -20,7 +20,7 @@ from tablewarden.sources.tables import read_table
 def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive every page as WARC, with copies as revisits, and describe each record as read back and verified."""
     path = output or work_folder(spark, "archives")
-    warc.write_archives(read_table(spark, data_dir, "pages"), path)
+    warc.write_archives(read_corpus(spark, data_dir, "pages"), path)
     return warc.resolve_revisits(warc.read_archives(spark, path)).select(
         "page_id",
         "payload_bytes",

@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import math
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
@@ -19,10 +20,11 @@ from tablewarden.operators.combine import join_lookup
 from tablewarden.plans.checkpoints import materialize
 from tablewarden.plans.scratch import scratch_tables
 from tablewarden.plans.shipping import ship_package
+from tablewarden.plans.sizing import broadcast_if_small
 from tablewarden.sources.files import Folder, publishing
 from tablewarden.sources.schemas import as_struct
 
-# The pages that go into one archive, before compression. A record adds about _RECORD_BYTES to its page.
+# The pages that fill one archive on average, before compression. A record adds about _RECORD_BYTES to its page.
 ARCHIVE_BYTES = 32 << 20
 _RECORD_BYTES = 600
 # Spark hands an archive of up to this size to its task whole. A larger one is streamed from its store.
@@ -63,20 +65,19 @@ def write_archives(
     )
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     with scratch_tables(spark) as store, publishing(spark, path) as staged:
-        # Copies are found on digests alone. Pages are then shuffled once, by record, so no payload makes a hot key.
+        # Copies are found on digests alone. If too many to broadcast, they are joined by record, which is no hot key.
         index = store(rows.select("id", "record_id", "digest", "bytes"))
-        size = index.agg(F.sum(F.col("bytes") + _RECORD_BYTES)).first()[0] or 0
-        archives = max(size // archive_bytes + 1, min(size // _BATCH_BYTES, spark.sparkContext.defaultParallelism))
-        revisits = _revisits(index.where(F.col("bytes") >= min_revisit_bytes)).repartition(archives, "record_id")
+        revisits = broadcast_if_small(store(_revisits(index.where(F.col("bytes") >= min_revisit_bytes))))
+        records_per_archive = math.ceil(archive_bytes / (_RECORD_BYTES + (index.agg(F.avg("bytes")).first()[0] or 0)))
         members = (
-            rows.repartition(archives, "record_id")
-            .join(revisits.hint("shuffle_hash"), "record_id", "left")
+            rows.join(revisits, "record_id", "left")
             .withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")))
             .mapInArrow(partial(_members, date=date), "member binary")
         )
         # The text writer copies bytes unchanged and brings Spark's commit protocol, which lost tasks cannot spoil.
         # Its line separator supplies the zero byte that ``_members`` leaves off each member.
-        members.select(F.col("member").cast("string")).write.text(staged, compression="none", lineSep="\0")
+        writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", records_per_archive)
+        writer.text(staged, compression="none", lineSep="\0")
         folder = Folder(spark, staged)
         folder.move_all({name: name.removesuffix(".txt") + ".warc.gz" for name in folder.names()})
 
