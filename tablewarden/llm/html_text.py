@@ -19,12 +19,12 @@ from pyspark.sql import Column
 from tablewarden.llm.tasks import map_texts
 
 # HTML elements by their effect on the lines of a page.
-_TEXT_BLOCKS = frozenset(
-    "address blockquote br caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr li p pre summary td th tr".split()
+_PARAGRAPHS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
+_TEXT_BLOCKS = _PARAGRAPHS | frozenset(
+    "address blockquote br caption dd details dl dt figcaption figure hgroup hr li ol pre summary td th tr ul".split()
 )
 _CONTAINERS = frozenset(
-    "article aside body center details dialog div dl fieldset figure footer form header hgroup main menu nav ol "
-    "section table ul".split()
+    "article aside body center dialog div fieldset footer form header main menu nav section table".split()
 )
 _FURNITURE = frozenset(
     "aside audio button canvas dialog footer form menu nav object select svg template video".split()
@@ -111,13 +111,20 @@ class _Element(NamedTuple):
 
 
 class _Stripper:
-    """Turns one page into lines. Inside an article no empty lines are left, so furniture there causes no dive."""
+    """Turns one page into lines.
+
+    The start and the end of a container each leave an empty line, and a piece of furniture leaves one in all. Where
+    paragraphs are set off from other text by containers, a whole ``gap`` is left. Inside an article there are no
+    empty lines, so nothing there causes a dive.
+    """
 
     def __init__(self, gap: int):
         self.gap = gap
         self.lines: list[Line] = []
         self.pieces: list[str] = []
         self.linked = 0
+        self.in_paragraph = self.after_paragraph = False
+        self.boundaries = 0
         self.stack = [_Element()]
         self.open = Counter()
 
@@ -139,10 +146,11 @@ class _Stripper:
             text = html.unescape(_HUGE_REFERENCE.sub(r"&#\1", source))
             self.pieces.append(text)
             self.linked += len(text.strip()) if self.open["a"] else 0
+            self.in_paragraph = any(self.open[tag] for tag in _PARAGRAPHS)
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _TEXT_BLOCKS or tag in _CONTAINERS:
-            self._break_line(empty_lines=tag in _CONTAINERS)
+            self._break_line()
             if self.open["p"] and tag != "br":
                 self._end("p")
         if tag in _ENDED_BY_SIBLING and self.stack[-1].tag == tag:
@@ -150,33 +158,41 @@ class _Stripper:
         if tag in _WITHOUT_END or (attributes.endswith("/") and (tag == "svg" or self.open["svg"])):
             return
         element = _enter(self.stack[-1], tag, attributes)
-        if element.in_article and not self.stack[-1].in_article:
-            self._break_line(self.gap)
+        if not element.hidden_by:
+            self._cross(element, self.stack[-1])
         self.stack.append(element)
         self.open[tag] += 1
 
     def _end(self, tag: str) -> None:
         is_block = tag in _TEXT_BLOCKS or tag in _CONTAINERS
         if is_block:
-            self._break_line(empty_lines=tag in _CONTAINERS)
+            self._break_line()
         # The end of an inline element that was left open does not end the containers that have begun since.
         while self.open[tag] and (is_block or self.stack[-1].tag not in _CONTAINERS):
-            if self.stack[-1].in_article and not self.stack[-2].in_article:
-                self._break_line()
-                self.lines += [Line("")] * self.gap
+            self._cross(self.stack[-1], self.stack[-2])
             closed = self.stack.pop().tag
             self.open[closed] -= 1
             if closed == tag:
                 break
 
-    def _break_line(self, empty_lines: int = 0) -> None:
+    def _cross(self, element: _Element, parent: _Element) -> None:
+        """Leave the empty lines for going into or out of ``element``."""
+        if element.in_article and not parent.in_article:
+            self._break_line()
+            self.lines += [Line("")] * self.gap
+        elif element.tag in _CONTAINERS and not (parent.in_article or parent.hidden_by):
+            self.lines.append(Line(""))
+            self.boundaries += not element.hidden_by
+
+    def _break_line(self) -> None:
         """End the current line. Outside an article, one that is mostly links is a menu entry and counts as empty."""
         in_article = self.stack[-1].in_article
         if text := " ".join("".join(self.pieces).split()):
+            if self.boundaries > 1 and (self.in_paragraph or self.after_paragraph):
+                self.lines += [Line("")] * self.gap
             self.lines.append(Line(text if in_article or 2 * self.linked <= len(text) else "", in_article))
+            self.boundaries, self.after_paragraph = 0, self.in_paragraph
         self.pieces, self.linked = [], 0
-        if not in_article:
-            self.lines += [Line("")] * empty_lines
 
 
 def _enter(parent: _Element, tag: str, source: str) -> _Element:

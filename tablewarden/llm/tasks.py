@@ -41,11 +41,11 @@ def map_texts(
 ) -> Column:
     """The column that ``function`` computes from ``text``. No other column leaves the JVM, and nothing is shuffled.
 
-    ``function`` is broadcast, so it can be a method of a model.
+    ``function`` is broadcast, so it can be a method of a model. Bytes that are not UTF-8 reach it as U+FFFD.
     """
     shared = share(SparkSession.active(), function)
 
     def in_pieces(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([shared.value(texts[rows]) for rows in text_slices(texts, piece_bytes)])
 
-    return F.arrow_udf(in_pieces, return_type)(text.cast("string"))
+    return F.arrow_udf(in_pieces, return_type)(F.make_valid_utf8(text.cast("string")))

@@ -47,6 +47,18 @@ def test_without_any_hints_the_distribution_alone_finds_the_article():
     assert extract(page) == f"Title {FIRST} Short. {SECOND}"
 
 
+def test_boxes_beside_a_box_of_paragraphs_are_left_out_and_adverts_inside_it_cause_no_dive():
+    adverts = "<div class='ad'><div><div>Buy</div></div></div>" * 2
+    article = f"<h1>Title</h1><p>{FIRST}</p>{adverts}<figure><img></figure><ul><li>One</ul><p>End."
+    page = f"<div>We use cookies.</div><div>{article}</div><div><p>Well said!</p></div><div>(c) Nobody</div>"
+    assert extract(page) == f"Title {FIRST} One End."
+
+
+def test_raw_bytes_need_not_be_utf8(table):
+    pages = table([(b"<p>caf\xe9 ok",)], "payload binary")
+    assert_same_rows(pages.select(LineBlockExtractor().main_text(F.col("payload"))), [("caf\ufffd ok",)])
+
+
 def test_a_stretch_runs_from_the_foot_of_a_surge_to_the_dive():
     lengths = [20, 0, 0, 0, 5, 300, 0, 0, 8, 0, 0, 0, 30, 0, 0, 0, 60, 60]
     kept = [[length for length in lengths[stretch] if length] for stretch in LineBlockExtractor().stretches(lengths)]
