@@ -83,7 +83,7 @@ class CollisionSearch:
             order = np.argsort(points)
             ranks[order] = np.arange(len(others))
             first, end = np.searchsorted(points[order], [centres - reach, centres + reach]).astype(ranks.dtype)
-            # Ranks are unsigned, so one before the window wraps round to one far beyond it.
+            # Ranks are unsigned, so one before the window wraps around to one far beyond it.
             counts += (ranks - first[:, None] < (end - first)[:, None]).view(np.uint8)
         return counts
 

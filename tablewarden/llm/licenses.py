@@ -6,7 +6,7 @@ from lookalikes. A temperature and an offset for ``unknown`` are then calibrated
 prediction is confirmed if the paragraph contains most n-grams of one of that family's templates.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from itertools import pairwise, product
 
@@ -92,7 +92,7 @@ class LicenseClassifier:
     def _logits(self, grams: Column) -> Column:
         weights = constant(self.weights, "map<string, array<double>>")
         return F.aggregate(
-            F.filter(grams, lambda gram: gram.isin(list(self.weights))),
+            _among(grams, self.weights),
             constant(self.intercepts, "array<double>"),
             lambda logits, gram: F.zip_with(logits, weights[gram], lambda logit, weight: logit + weight),
         )
@@ -166,11 +166,17 @@ def _known_grams(paragraph: Column) -> Column:
     def grams(words: Column) -> Column:
         following = F.slice(words, 2, F.size(words))
         bigrams = F.zip_with(words, following, lambda first, second: F.concat(first, F.lit(" "), second))
-        return F.array_distinct(F.filter(F.concat(words, bigrams), lambda gram: gram.isin(known)))
+        return F.array_distinct(_among(F.concat(words, bigrams), known))
 
     return _let(F.regexp_extract_all(F.lower(paragraph), F.lit(_WORD), 0), grams)
 
 
+def _among(grams: Column, known: Iterable[str]) -> Column:
+    """Those of ``grams`` that are ``known``, by a hash set. Words have no quotes, so they are safe in SQL text."""
+    listed = "', '".join(known)
+    return F.call_function("filter", grams, F.expr(f"gram -> gram IN ('{listed}')"))
+
+
 def _grams_of(text: str) -> list[str]:
     words = regex.findall(_WORD, text.lower())
     return sorted({*words, *map(" ".join, pairwise(words))})

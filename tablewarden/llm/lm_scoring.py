@@ -1,7 +1,7 @@
 """Scoring texts with a causal self-attention model that is trained on the corpus, beside a unigram baseline.
 
-Everything is learned from all training documents. The network sees every subword once, in rounds of local descent:
-in each round, every task trains a copy on its share of the documents, and Spark averages the changes. Only the
+Everything is learned from all training documents. The network sees every subword once, in phases of local descent:
+in each phase, every task trains a copy on its share of the documents, and Spark averages the changes. Only the
 weights, whose number is fixed, are ever gathered.
 """
 
@@ -26,9 +26,9 @@ from tablewarden.plans.checkpoints import materialize
 from tablewarden.plans.scratch import scratch_tables
 from tablewarden.plans.shipping import ship_package
 
-# Documents are dealt into lots, and each round takes the lots up to the next mark. The first round is short, because
+# Documents are dealt into lots, and each phase takes the lots up to the next mark. The first phase is short, because
 # copies that train for long from random weights drift too far apart to be averaged.
-_ROUND_MARKS = (0, 1, 4, 16)
+_PHASE_MARKS = (0, 1, 4, 16)
 _TOKENS_AT_ONCE = 1 << 20
 
 
@@ -118,10 +118,10 @@ def _unpacked(columns: Iterable[pa.Array], id_type: np.dtype) -> Iterator[tuple[
 def _trained(training: DataFrame, tokenizer: Tokenizer, shape: Shape) -> AttentionModel:
     starts_word = pc.starts_with(tokenizer.tokens, " ").fill_null(False).to_numpy(zero_copy_only=False)
     network = AttentionModel.untrained(_subword_counts(training, tokenizer.size, tokenizer.id_type), starts_word, shape)
-    lot, batches_so_far = F.pmod(F.xxhash64("subwords"), F.lit(_ROUND_MARKS[-1])), 0
-    for first, end in pairwise(_ROUND_MARKS):
+    lot, batches_so_far = F.pmod(F.xxhash64("subwords"), F.lit(_PHASE_MARKS[-1])), 0
+    for first, end in pairwise(_PHASE_MARKS):
         lots = training.where(lot.isin(*range(first, end)))
-        network, batches = _round(network, batches_so_far, lots, tokenizer.id_type)
+        network, batches = _phase(network, batches_so_far, lots, tokenizer.id_type)
         batches_so_far += batches
     return network
 
@@ -139,10 +139,10 @@ def _subword_counts(training: DataFrame, size: int, id_type: np.dtype) -> np.nda
     return np.bincount(found[0].to_numpy(), found[1].to_numpy(), size + 1)
 
 
-def _round(
+def _phase(
     network: AttentionModel, batches_so_far: int, training: DataFrame, id_type: np.dtype
 ) -> tuple[AttentionModel, int]:
-    """The network after one round, and the most batches that a task learned from.
+    """The network after one phase, and the most batches that a task learned from.
 
     A weight moves by the mean change over the tasks that changed it, each counted by its batches.
     """
