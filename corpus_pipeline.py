@@ -1,8 +1,8 @@
 """From raw documents to training tokens: filter by quality and language, de-duplicate, decontaminate and encode.
 
-Each stage takes a session, the documents that the stage before kept, and the folder with the tables ``labels`` and
-``benchmark``. All but the last return their input's columns unchanged, whatever those are called, and no rows give
-no rows. Run it as ``python corpus_pipeline.py run --data-dir FOLDER --output FOLDER``.
+Each stage takes a session, the documents that the stage before kept, and the folder with the corpus's tables. All but
+the last return their input's columns unchanged, whatever those are called, and no rows give no rows.
+Run it as ``python corpus_pipeline.py run --data-dir FOLDER --output FOLDER``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +16,12 @@ from tablewarden.llm.jaccard import drop_near_duplicates
 from tablewarden.llm.language import LanguageIdentifier, is_reliable
 from tablewarden.llm.quality import GOOD_SCORE, QualityClassifier
 from tablewarden.sources.files import output_folder, publish_parquet
-from tablewarden.sources.tables import read_table
+from tablewarden.sources.tables import read_table, read_tables
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what the labelled documents vote down, and null or blank texts. Without labels, all others stay."""
-    model = QualityClassifier.fit(quality_examples(docs, read_table(spark, data_dir, "labels")))
+    """Drop what the folder's labelled documents vote down, and null or blank texts. Without labels, all others stay."""
+    model = QualityClassifier.fit(quality_examples(*read_tables(spark, data_dir, "documents", "labels")))
     return docs.where(model.score(F.col("text")) >= GOOD_SCORE)
 
 
