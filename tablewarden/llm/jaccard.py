@@ -7,8 +7,9 @@ verifies the document pairs of two bundles. A pair of documents lies in one pair
 How documents are bundled affects only the cost.
 
 Copies, and near copies that differ only in shingles of their own, are compared as one. In a crowd of other near
-copies, those close to its most typical text form a clique and are not compared with one another. Since every link is
-counted, the looser rest of a crowd costs one pair of bundles for each 512 by 512 of its documents.
+copies, those close to its most typical text form a clique and are not compared with one another. If links are
+counted, the looser rest of a crowd costs one pair of bundles for each 512 by 512 of its documents. If only groups
+are wanted, so does only what does not link with that text.
 """
 
 from collections.abc import Iterator, Sequence
@@ -27,6 +28,7 @@ from tablewarden.llm import arrays
 from tablewarden.llm.groups import LINK_REPORT, Classes, clique_reports, crowd_leaders, label_members, link_report
 from tablewarden.llm.shingles import rare_first_sets
 from tablewarden.operators.combine import join_lookup, union_all
+from tablewarden.plans.checkpoints import materialize
 from tablewarden.plans.scratch import Store, scratch_tables
 from tablewarden.plans.sizing import broadcast_if_small
 
@@ -44,9 +46,10 @@ def jaccard_groups(
     shingle_words: int = 5,
     id_column: str = "doc_id",
     text_column: str = "text",
+    count_links: bool = True,
     bundle_sets: int = BUNDLE_SETS,
 ) -> DataFrame:
-    """For every row: its integer id, ``n_shingles``, ``component_id`` and ``n_links``.
+    """For every row: its integer id, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
     Words lie between ASCII white space, with A to Z in lower case. A document's set is its distinct runs of
     ``shingle_words`` words, or all its words as one shingle if it has fewer. Two rows link if their sets' Jaccard
@@ -61,12 +64,13 @@ def jaccard_groups(
     texts = docs.select(named(id_column).cast("long").alias("id"), named(text_column).cast("string").alias("text"))
     with scratch_tables(docs.sparkSession) as store:
         sets = store(rare_first_sets(texts, shingle_words, ratio))
-        classes = _with_cliques(store(_classes(sets, ratio)), ratio, 2 * bundle_sets, store)
+        classes = _with_cliques(store(_classes(sets, ratio)), ratio, 2 * bundle_sets, count_links, store)
         bundles = store(_bundles(classes, bundle_sets))
         candidates = _candidates(bundles, store(_prefixes(bundles, ratio)))
         reports = candidates.mapInArrow(partial(_reports, ratio=ratio), LINK_REPORT).union(clique_reports(classes))
         labelled = label_members(sets.select("id", "key", "size"), classes, reports, store)
-    return labelled.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id", "n_links")
+    groups = labelled.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id", "n_links")
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -78,19 +82,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id in each group of ``jaccard_groups``.
 
-    Rows that link with nothing stay. If the id that stays is repeated, one of its rows does.
+    Rows that link with nothing stay, as do all without an id. An id that stays keeps one row for each of its texts.
     """
-    groups = jaccard_groups(docs, threshold, shingle_words, id_column, text_column)
-    groups = groups.toDF("id", "size", "component_id", "n_links").where(F.col("n_links") > 0)
-    is_first = F.col("id") == F.col("component_id")
-    repeated = groups.where(is_first).groupBy("id").count().where(F.col("count") > 1).select("id")
+    groups = jaccard_groups(docs, threshold, shingle_words, id_column, text_column, count_links=False)
+    groups, is_first = groups.toDF("id", "size", "component_id"), F.col("id") == F.col("component_id")
+    repeated = materialize(groups.where(is_first).groupBy("id").count().where(F.col("count") > 1).select("id"))
 
     def matching(ids: DataFrame, how: str) -> DataFrame:
         ids = broadcast_if_small(ids)
         return docs.join(ids, docs[id_column] == ids["id"], how)
 
     kept = matching(groups.where(~is_first).select("id").union(repeated), "anti")
-    return kept if repeated.isEmpty() else kept.union(matching(repeated, "semi").dropDuplicates([id_column]))
+    if repeated.isEmpty():
+        return kept
+    return kept.union(matching(repeated, "semi").dropDuplicates([id_column, text_column]))
 
 
 def _classes(sets: DataFrame, ratio: Fraction) -> DataFrame:
@@ -108,24 +113,28 @@ def _classes(sets: DataFrame, ratio: Fraction) -> DataFrame:
     )
 
 
-def _with_cliques(classes: DataFrame, ratio: Fraction, crowd: int, store: Store) -> DataFrame:
-    """Add ``clique``: the key of a crowd's leader, for the classes so close to it that any two of them link.
+def _with_cliques(classes: DataFrame, ratio: Fraction, crowd: int, count_links: bool, store: Store) -> DataFrame:
+    """Add ``clique``: the key of a crowd's leader, for the classes so close to it that they need not be compared.
 
-    Two sets that hold c and d of the leader's n tokens have at least c + d - n in common. So each needs n / 2,
-    and on top of that its own part of the overlap that the threshold asks of a pair.
+    Two sets that hold c and d of the leader's n tokens have at least c + d - n in common. So they surely link if
+    each has n / 2, and on top of that its own part of the overlap that the threshold asks of a pair. To be in one
+    group, it is enough that both link with the leader.
     """
     leaders = crowd_leaders(classes.select("key", "merit", F.explode("anchors").alias("place")), crowd, store)
     if leaders is None:
         return classes.withColumn("clique", F.lit(None).cast("binary"))
 
     @F.arrow_udf("long")
-    def twice_the_surplus(sets: pa.Array, centres: pa.Array) -> pa.Array:
+    def overlap(sets: pa.Array, centres: pa.Array) -> pa.Array:
         pairs = ([np.frombuffer(tokens.as_buffer(), np.int64) for tokens in pair] for pair in zip(sets, centres))
-        return pa.array([2 * arrays.find_sorted(centre, own)[0].sum() - len(centre) for own, centre in pairs])
-
-    centres = classes.select("key", "shared").toDF("leader", "centre").join(leaders.drop("key").distinct(), "leader")
-    needed = 2 * F.col("size") * ratio.numerator
-    is_close = twice_the_surplus("shared", "centre") * (ratio.numerator + ratio.denominator) >= needed
+        return pa.array([arrays.find_sorted(centre, own)[0].sum() for own, centre in pairs])
+
+    common, sizes = overlap("shared", "centre"), F.col("size") + F.col("centre_size")
+    if count_links:
+        common, sizes = 2 * common - F.octet_length("centre") / 8, 2 * F.col("size")
+    is_close = common * (ratio.numerator + ratio.denominator) >= sizes * ratio.numerator
+    centres = classes.select("key", "shared", "size").toDF("leader", "centre", "centre_size")
+    centres = centres.join(leaders.select("leader").distinct(), "leader")
     close = join_lookup(classes.join(leaders, "key"), centres, ["leader"]).where(is_close)
     return classes.join(broadcast_if_small(store(close.select("key", F.col("leader").alias("clique")))), "key", "left")
 

@@ -39,7 +39,8 @@ _HASH = (1 << _HASH_BITS) - 1
 _BLOCK_ROWS = 1 << (_NOTE_BITS - 1)
 # Frequencies are ordered on a scale of so many steps per doubling, which fits the 11 bits above a hash.
 _STEPS_PER_DOUBLING = 48
-_ANCHORS = 4
+# An edit can cost a near copy any one anchor, but hardly all of so many.
+_ANCHORS = 10
 
 _REQUESTS = "bucket long, block long, entries binary, documents binary"
 _ANSWERS = "block long, entries binary, steps binary, documents binary"

@@ -47,13 +47,20 @@ def test_groups_and_link_counts_equal_brute_force(crowded, threshold, size, bund
     assert_same_rows(found, brute_force(rows, threshold, size))
 
 
-def test_a_tight_crowd_is_counted_without_being_paired(crowded, monkeypatch):
-    rng, paired = Random(3), []
+def test_groups_are_the_same_when_links_are_not_counted(crowded):
+    rows = varied_corpus()
+    found = jaccard_groups(crowded(rows), count_links=False, bundle_sets=4)
+    assert_same_rows(found, [row[:3] for row in brute_force(rows, 0.75, 5)])
+
+
+@pytest.mark.parametrize(("edits", "links"), [(3, [599]), (8, [])])
+def test_a_crowd_is_grouped_without_being_paired(crowded, monkeypatch, edits, links):
+    rng, paired, pairs = Random(3), [], jaccard._candidates
     base = prose(rng, 400)
-    rows = [(number, edited(rng, base, 3)) for number in range(600)]
-    pairs = jaccard._candidates
+    rows = [(number, edited(rng, base, min(number, edits))) for number in range(600)]
     monkeypatch.setattr(jaccard, "_candidates", lambda *tables: paired.append(pairs(*tables).count()) or pairs(*tables))
-    assert_same_rows(jaccard_groups(crowded(rows), bundle_sets=8), [(number, 396, 0, 599) for number in range(600)])
+    found = jaccard_groups(crowded(rows), count_links=bool(links), bundle_sets=8)
+    assert_same_rows(found, [(number, 396, 0, *links) for number in range(600)])
     assert paired == [0]
 
 
