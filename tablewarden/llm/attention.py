@@ -164,7 +164,8 @@ class Trainer:
 
 
 def zero_like(weights: Weights) -> Weights:
-    return {name: np.zeros_like(values) for name, values in weights.items()}
+    # An unpickled array has a private copy of its type, with which ``np.add.at`` is twenty times slower.
+    return {name: np.zeros(values.shape, values.dtype.type) for name, values in weights.items()}
 
 
 def forward(weights: Weights, inputs: np.ndarray, shape: Shape) -> _Pass:

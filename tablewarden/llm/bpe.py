@@ -30,6 +30,7 @@ REPLAY_BYTES = 8 << 20
 
 _NO_MERGE = np.iinfo(np.int32).max
 _SLOT_BITS = 21
+_POSITIONS_AT_ONCE = 1 << 17
 
 
 class Tokenizer:
@@ -147,13 +148,14 @@ class _Replay:
         self.pair_rank = np.full(none + 1, _NO_MERGE, np.int32)
         self.index: dict[int, list[np.ndarray]] = {}
         self.queue: list[int] = []
-        self._file(np.flatnonzero(self.ids != self.gone))
+        for start in range(0, none, _POSITIONS_AT_ONCE):
+            self._file(np.arange(start, min(start + _POSITIONS_AT_ONCE, none)))
 
     def run(self) -> pa.ListArray:
         while self.queue:
             rank = heapq.heappop(self.queue)
             filed = np.concatenate(self.index.pop(rank))
-            positions = arrays.sorted_distinct(filed[self.pair_rank[filed] == rank])
+            positions = arrays.sorted_distinct(filed.compress(self.pair_rank.take(filed) == rank)).astype(np.intp)
             if len(positions):
                 self._merge(self._due(positions, rank), rank)
         alive = np.flatnonzero(self.ids != self.gone)
@@ -188,10 +190,10 @@ class _Replay:
 
     def _file(self, positions: np.ndarray) -> None:
         """Enter the pairs that now start at ``positions`` under the rank of their merge."""
-        ranks = self.tokenizer.merge_ranks(self.ids[positions], self.ids[self.after[positions]])
+        ranks = self.tokenizer.merge_ranks(self.ids.take(positions), self.ids.take(self.after.take(positions)))
         self.pair_rank[positions] = ranks
-        entries = np.sort((ranks << 32 | positions)[ranks != _NO_MERGE])
-        ranks, positions = entries >> 32, entries & 0xFFFFFFFF
+        entries = np.sort((ranks << 32 | positions).compress(ranks != _NO_MERGE))
+        ranks, positions = entries >> 32, entries.astype(np.int32)
         starts = arrays.run_starts(ranks).tolist()
         for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], len(entries)]):
             if rank not in self.index:
