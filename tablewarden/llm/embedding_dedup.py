@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from tablewarden.functions.columns import named
 from tablewarden.llm.arrays import bounds_of, list_array
 from tablewarden.llm.groups import LINK_REPORT, Classes, clique_reports, crowd_leaders, label_members, link_report
+from tablewarden.llm.tasks import prepare_tasks
 from tablewarden.operators.combine import join_lookup
 from tablewarden.plans.scratch import Store, scratch_tables
-from tablewarden.plans.shipping import ship_package
 from tablewarden.plans.sizing import broadcast_if_small
 
 _SPACE = ["label", "dimensions"]
@@ -105,7 +105,7 @@ def embedding_groups(
     non-finite component. Equal vectors, repeated rows among them, always link and are searched as one. Other columns
     are ignored, and no rows give no rows.
     """
-    ship_package(vectors.sparkSession)
+    prepare_tasks(vectors.sparkSession)
     rows = vectors.select(
         named(id_column).cast("long").alias("id"),
         (named(label_column) if label_column else F.lit(0)).alias("label"),

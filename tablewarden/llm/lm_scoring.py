@@ -20,11 +20,10 @@ from tablewarden.functions.columns import named
 from tablewarden.llm import arrays
 from tablewarden.llm.attention import AttentionModel, Shape, Trainer
 from tablewarden.llm.bpe import Tokenizer
-from tablewarden.llm.tasks import share, text_pieces
+from tablewarden.llm.tasks import prepare_tasks, share, text_pieces
 from tablewarden.llm.unigrams import COMMON_WORDS, LOOKED_UP, VOCABULARY_BYTES, IndexedWords, WordCounts, look_up
 from tablewarden.plans.checkpoints import materialize
 from tablewarden.plans.scratch import scratch_tables
-from tablewarden.plans.shipping import ship_package
 
 # Documents are dealt into lots, and each phase takes the lots up to the next mark. The first phase is short, because
 # copies that train for long from random weights drift too far apart to be averaged.
@@ -53,7 +52,7 @@ def score_corpus(
     weights, and so ``score``, depend slightly on how the rows are partitioned.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     text = named(text_column).cast("string")
     texts = docs.select(named(id_column).alias("id"), held_out.eqNullSafe(True).alias("held_out"), text.alias("text"))
     with scratch_tables(spark) as store:

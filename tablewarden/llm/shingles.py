@@ -25,9 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.llm import arrays
-from tablewarden.llm.tasks import text_pieces
+from tablewarden.llm.tasks import prepare_tasks, text_pieces
 from tablewarden.llm.words import gram_hashes, gram_starts, mix, split_words
-from tablewarden.plans.shipping import ship_package
 
 # The text of one block, and the text whose shingles make up one bucket.
 BLOCK_BYTES = BUCKET_BYTES = 8 << 20
@@ -56,7 +55,7 @@ def rare_first_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) ->
     on, and among near copies the one with the commonest shingles has the highest ``merit``.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(text_bytes // BUCKET_BYTES + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return (

@@ -16,16 +16,32 @@ PIECE_BYTES = 2 << 20
 # Every row counts as this large at least, which bounds the rows of a piece as well as its bytes.
 LEAST_ROW_BYTES = 512
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 15 << 20
+
+
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ship this package, and bound the bytes of Arrow batches from now on unless the session has its own bound.
+
+    A batch is held several times over, in the JVM and in Python, so Spark's default costs hundreds of megabytes a core.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def share(spark: SparkSession, value: Any) -> Broadcast:
     """Broadcast an object of this package. The caller answers for a bound on its size."""
-    ship_package(spark)
+    prepare_tasks(spark)
     return spark.sparkContext.broadcast(value)
 
 
 def text_slices(texts: pa.Array, piece_bytes: int, least_row_bytes: int = LEAST_ROW_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``piece_bytes``."""
-    return slices(pc.binary_length(texts).fill_null(0).to_numpy().clip(least_row_bytes), piece_bytes)
+    for rows in slices(pc.binary_length(texts).fill_null(0).to_numpy().clip(least_row_bytes), piece_bytes):
+        yield rows
+        if piece_bytes > PIECE_BYTES:
+            # Arrow keeps what it has freed, where NumPy cannot use it, for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
 
 def text_pieces(

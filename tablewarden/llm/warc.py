@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablewarden.functions.columns import named
+from tablewarden.llm.tasks import prepare_tasks
 from tablewarden.llm.warc_format import gzip_member, read_records, sha1_label
 from tablewarden.operators.combine import join_lookup
 from tablewarden.plans.checkpoints import materialize
 from tablewarden.plans.scratch import scratch_tables
-from tablewarden.plans.shipping import ship_package
 from tablewarden.plans.sizing import broadcast_if_small
 from tablewarden.sources.files import Folder, publishing
 from tablewarden.sources.schemas import as_struct
@@ -56,7 +56,7 @@ def write_archives(
     without records.
     """
     spark = pages.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     payload = F.coalesce(named(html_column).cast("string"), F.lit("")).cast("binary").alias("payload")
     rows = (
         pages.select(named(id_column).cast("long").alias("id"), named(url_column).alias("url"), payload)
@@ -95,7 +95,7 @@ def read_archives(
     ``error`` is null if a record is intact, framed by its Content-Length and true to its digests. Damage never fails
     the job, and records after it are still read. Archives above ``whole_file_bytes`` need a store that PyArrow opens.
     """
-    ship_package(spark)
+    prepare_tasks(spark)
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True, pathGlobFilter="*.warc.gz")
     is_small, uri = F.col("length") <= whole_file_bytes, F.col("_metadata.file_path").alias("uri")
     archives = files.where(is_small).select(uri, "content").union(files.where(~is_small).select(uri, F.lit(None)))
