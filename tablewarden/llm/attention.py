@@ -8,6 +8,7 @@ of the vocabulary, and a whole corpus can be learned and scored on ordinary proc
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -44,6 +45,11 @@ class Shape:
     def overlap(self) -> int:
         return self.context - self.stride
 
+    @cached_property
+    def causal_mask(self) -> np.ndarray:
+        """For each scored position, ones up to that position and zeros after it."""
+        return np.tri(self.stride, self.context, self.overlap, np.float32)
+
     def batches(self, windows: int) -> list[slice]:
         step = max(_BATCH_TOKENS // self.stride, 1)
         return [slice(start, start + step) for start in range(0, windows, step)]
@@ -63,6 +69,7 @@ class _Pass(NamedTuple):
     current: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
+    scale: np.ndarray
     state: np.ndarray
     odds: np.ndarray
 
@@ -155,11 +162,11 @@ class Trainer:
         self._steps += 1
         rate = _LEARNING_RATE * math.sqrt(1 - _SECOND_DECAY**self._steps) / (1 - _FIRST_DECAY**self._steps)
         for name, weights in self.weights.items():
-            rows = tokens if name == "embedding" else slice(None)
-            slope, means, squares = self._slopes[name][rows], self._means[name], self._squares[name]
-            means[rows] = mean = _FIRST_DECAY * means[rows] + (1 - _FIRST_DECAY) * slope
-            squares[rows] = square = _SECOND_DECAY * squares[rows] + (1 - _SECOND_DECAY) * slope * slope
-            weights[rows] -= rate * mean / (np.sqrt(square) + 1e-3)
+            rows = tokens if name == "embedding" else np.arange(len(weights))
+            slope, means, squares = self._slopes[name].take(rows, axis=0), self._means[name], self._squares[name]
+            means[rows] = mean = _FIRST_DECAY * means.take(rows, axis=0) + (1 - _FIRST_DECAY) * slope
+            squares[rows] = square = _SECOND_DECAY * squares.take(rows, axis=0) + (1 - _SECOND_DECAY) * slope * slope
+            weights[rows] = weights.take(rows, axis=0) - rate * mean / (np.sqrt(square) + 1e-3)
             self._slopes[name][rows] = 0
 
 
@@ -176,13 +183,15 @@ def forward(weights: Weights, inputs: np.ndarray, shape: Shape) -> _Pass:
     # With one head, the projection of the keys folds into that of the queries, and that of the values into the output.
     queries = (current @ weights["query"]).reshape(len(inputs), shape.stride, shape.width)
     attention = _exponential(queries @ embedded.transpose(0, 2, 1))
-    attention *= np.tri(shape.stride, shape.context, shape.overlap, dtype=attention.dtype)
-    attention *= 1 / _sum_rows(attention)
+    attention *= shape.causal_mask
+    # Dividing what is recalled by the sum of the attention is cheaper than dividing the attention itself.
+    scale = 1 / (attention.reshape(-1, shape.context) @ np.ones(shape.context, attention.dtype))
 
     state = np.ones((2 * shape.width + 1, len(current)), current.dtype)
     state[: shape.width] = current.T
     state[shape.width : -1] = (attention @ embedded).reshape(-1, shape.width).T
-    return _Pass(embedded, current, queries, attention, state, _exponential(weights["output"] @ state))
+    state[shape.width : -1] *= scale
+    return _Pass(embedded, current, queries, attention, scale, state, _exponential(weights["output"] @ state))
 
 
 def add_slopes(
@@ -194,17 +203,18 @@ def add_slopes(
     d_logits *= counted / seen.odds.sum(axis=0)
     d_logits.reshape(-1)[_cells(classes.ravel())] -= counted
     slopes["output"] += d_logits @ seen.state.T
-    d_state = d_logits.T @ weights["output"][:, :-1]
+    d_state = weights["output"][:, :-1].T @ d_logits
 
-    d_recalled = d_state[:, shape.width :].reshape(seen.queries.shape)
+    d_mixed = d_state[shape.width :] * seen.scale
+    d_recalled = np.ascontiguousarray(d_mixed.T).reshape(seen.queries.shape)
     d_scores = d_recalled @ seen.embedded.transpose(0, 2, 1)
-    d_scores -= _sum_rows(d_scores * seen.attention)
+    d_scores -= (d_mixed * seen.state[shape.width : -1]).sum(axis=0).reshape(-1, shape.stride, 1)
     d_scores *= seen.attention
     d_queries = (d_scores @ seen.embedded).reshape(-1, shape.width)
     slopes["query"] += seen.current.T @ d_queries
 
     d_current = d_queries @ weights["query"].T
-    d_current += d_state[:, : shape.width]
+    d_current += d_state[: shape.width].T
     d_embedded = seen.attention.transpose(0, 2, 1) @ d_recalled
     d_embedded += d_scores.transpose(0, 2, 1) @ seen.queries
     d_embedded[:, shape.overlap :] += d_current.reshape(seen.queries.shape)
@@ -233,12 +243,6 @@ def _exponential(values: np.ndarray) -> np.ndarray:
     return values.astype(np.int32).view(np.float32)
 
 
-def _sum_rows(values: np.ndarray) -> np.ndarray:
-    """Sums along the last axis, kept as an axis. For short rows a product is much faster than ``sum``."""
-    width = values.shape[-1]
-    return (values.reshape(-1, width) @ np.ones(width, values.dtype)).reshape(*values.shape[:-1], 1)
-
-
 def _equal_shares(counts: np.ndarray, classes: int) -> np.ndarray:
     """Cut descending ``counts`` into ``classes`` runs, each with an equal share of what the earlier ones left."""
     totals, assigned, start = np.cumsum(counts), np.empty(len(counts), np.int64), 0

@@ -86,19 +86,26 @@ def score_corpus(
 
 def _encoded(texts: DataFrame, tokenizer: Tokenizer, counts: WordCounts) -> DataFrame:
     """In place of each text, what the common words say of it, and the packed ids of its ``subwords``."""
-    shared = share(texts.sparkSession, (tokenizer, counts.common()))
+    known = counts.common()
+    spellings = _spelt(known["word"].combine_chunks(), tokenizer)
+    shared = share(texts.sparkSession, (tokenizer, known.append_column("spelling", spellings)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, common = shared.value
         for docs in text_pieces(batches, VOCABULARY_BYTES):
             words = IndexedWords.of(docs["text"])
-            # Each word is spelt as it stands in running text, after a space.
-            spelt = vocabulary.encode_words(pc.binary_join_element_wise(b"", words.distinct, b" ")).take(words.indices)
+            entries = words.entries_in(common)
+            # Only the words that did not come with their spelling are spelt here.
+            ready = entries["spelling"].combine_chunks()[:-1]
+            places, missing = np.arange(len(ready)), np.flatnonzero(ready.is_null())
+            places[missing] = len(ready) + np.arange(len(missing))
+            both = pa.concat_arrays([ready, _spelt(words.distinct.take(missing), vocabulary)])
+            spelt = both.take(places).take(words.indices)
             bounds = spelt.offsets.to_numpy()[words.bounds].astype(np.int64)
             yield pa.record_batch({
                 "id": docs["id"],
                 "held_out": docs["held_out"],
-                **look_up(words, common),
+                **look_up(words, entries),
                 "subwords": arrays.pack(spelt.values.to_numpy().astype(vocabulary.id_type), bounds),
                 "n_subwords": np.diff(bounds) + 1,
             })
@@ -107,6 +114,11 @@ def _encoded(texts: DataFrame, tokenizer: Tokenizer, counts: WordCounts) -> Data
     return texts.mapInArrow(encode, f"id {id_type}, held_out boolean, {LOOKED_UP}, subwords binary, n_subwords long")
 
 
+def _spelt(words: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
+    """The subwords of each word as it stands in running text, after a space."""
+    return tokenizer.encode_words(pc.binary_join_element_wise(b"", words, b" "))
+
+
 def _unpacked(columns: Iterable[pa.Array], id_type: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Packed subwords as flat ids and the bounds between texts, some texts at a time."""
     for packed in columns:

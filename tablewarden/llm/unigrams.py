@@ -49,6 +49,10 @@ class IndexedWords:
     def distinct_and_end(self) -> pa.Array:
         return pa.concat_arrays([self.distinct, pa.array([_END])])
 
+    def entries_in(self, common: pa.Table) -> pa.Table:
+        """The row of ``common`` for each distinct word and then for the end; a row of nulls where there is none."""
+        return common.drop_columns("word").take(pc.index_in(self.distinct_and_end(), common["word"]))
+
 
 @dataclass(frozen=True)
 class WordCounts:
@@ -98,9 +102,9 @@ class WordCounts:
         )
 
 
-def look_up(words: IndexedWords, common: pa.Table) -> dict[str, np.ndarray | pa.Array]:
+def look_up(words: IndexedWords, entries: pa.Table) -> dict[str, np.ndarray | pa.Array]:
     """The columns of ``LOOKED_UP``. A word's gain is by how much its log10 probability exceeds an unknown one's."""
-    counts = common["count"].take(pc.index_in(words.distinct_and_end(), common["word"])).fill_null(0).to_numpy()
+    counts = entries["count"].fill_null(0).to_numpy()
     gains = np.log10(2 * counts + 1)
     others = np.flatnonzero((counts == 0).take(words.indices))
     other_bounds = np.searchsorted(others, words.bounds)
