@@ -11,11 +11,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.functions.clock import period_number
 from tablewarden.locks.chains import deadlocks, root_blockers
 from tablewarden.locks.metadata import LOCKED_TABLE, blocking_holders, lock_threads, thread_counts
 from tablewarden.metrics.lock_waits import episodes, high_scrapes
 from tablewarden.metrics.scrapes import HIGH_LOCK_WAITS, SCRAPE, gauge
-from tablewarden.operators.combine import join_lookback, join_lookup, join_null_safe, union_all
+from tablewarden.operators.combine import join_lookup, join_null_safe, union_all
 from tablewarden.operators.forest import climb
 from tablewarden.operators.ranking import top_n
 from tablewarden.plans.checkpoints import materialize
@@ -60,8 +61,26 @@ class Incidents:
 
     def during(self, rows: DataFrame, time: str) -> DataFrame:
         """Each distinct row with every incident that has a scrape at most ``lookback`` after it."""
-        near = join_lookback(rows, self.scrapes, ["instance"], time, "scrape_ts", self.lookback)
-        return materialize(near.drop("scrape_ts").distinct())
+        happened = F.col(time)
+        near = (
+            rows.withColumn("_period", period_number(happened, self.lookback))
+            .join(self._spans(), ["instance", "_period"])
+            .where((happened <= F.col("_until")) | (happened > F.col("_after")))
+        )
+        return materialize(near.drop("_period", "_until", "_after").distinct())
+
+    def _spans(self) -> DataFrame:
+        """What an incident covers of each period as long as ``lookback``: all ``_until`` a time and ``_after`` one.
+
+        A scrape's window is the start of its own period and the end of the one before. So the windows merge into
+        one row per period, and a row meets an incident once however often its server is scraped.
+        """
+        scraped = F.col("scrape_ts")
+        period = period_number(scraped, self.lookback)
+        starts = self.scrapes.withColumns({"_period": period, "_until": scraped})
+        ends = self.scrapes.withColumns({"_period": period - 1, "_after": scraped - F.lit(self.lookback)})
+        merged = union_all([starts, ends]).groupBy(*INCIDENT, "_period")
+        return merged.agg(F.max("_until").alias("_until"), F.min("_after").alias("_after"))
 
 
 def rank_causes(

@@ -6,6 +6,7 @@ from itertools import groupby
 
 import pytest
 
+from tablewarden.locks.causes import Incidents, Telemetry
 from tablewarden.locks.jobs import incident_cause_ranking
 from tablewarden.metrics.jobs import lock_wait_episodes
 from tests.odd_tables import write_tables
@@ -106,3 +107,17 @@ def test_every_incident_gets_a_ranking_by_falling_score(spark, data_dir):
         scores = [cause.score for cause in causes]
         assert [cause.cause_rank for cause in causes] == list(range(1, len(causes) + 1))
         assert scores == sorted(scores, reverse=True) and 0 <= scores[-1] <= scores[0] <= 1
+
+
+def test_a_row_belongs_once_to_every_incident_that_has_a_scrape_soon_after_it(table):
+    def minute(number):
+        return PEAK + timedelta(minutes=number)
+
+    runs, calm, schema = [(0, 1, 2, 7, 33, 40), (44, 70)], (42, 71), "instance string, scrape_ts timestamp_ntz"
+    waits = table([("db", minute(number)) for run in runs for number in run], schema)
+    status = table([("db", minute(number)) for number in calm], schema)
+    incidents = Incidents(Telemetry(waits, status, None, None, None), 1, timedelta(minutes=10))
+    rows = table([(server, minute(number)) for server in ("db", "db", "other") for number in range(-15, 80)], schema)
+    found = incidents.during(rows.toDF("instance", "seen_at"), "seen_at").select("instance", "seen_at", "first_ts")
+    near = [(at, run[0]) for run in runs for at in range(-15, 80) if any(0 <= scrape - at < 10 for scrape in run)]
+    assert_same_rows(found, [("db", minute(at), minute(first)) for at, first in near])
