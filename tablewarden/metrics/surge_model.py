@@ -29,30 +29,34 @@ def forecast_surges(
 
 
 def _examples(lock_waits: DataFrame, status: DataFrame, threshold: int) -> DataFrame:
-    """The calm scrapes that have a successor, with ``features`` from their own and earlier scrapes only."""
+    """The calm scrapes that have a successor, with ``features`` from their own and earlier scrapes only.
+
+    Each example is taken at its successor, from the rows before that one, so a single forward scan is enough.
+    """
     threads = readings(status, THREADS_RUNNING).select(*SCRAPE, F.log1p("reading").alias("threads"))
     series = materialize(gauge(lock_waits, status).join(threads, SCRAPE, "left"))
-    so_far = {
-        "threads_sum": Running(F.sum, F.col("threads")),
-        "threads_count": Running(F.sum, F.col("threads").isNotNull().cast("int")),
+    earlier = {
+        "previous": Running(F.max, F.struct("scrape_ts", "lock_wait_count", "threads"), inclusive=False),
+        "threads_sum": Running(F.sum, F.col("threads"), inclusive=False),
+        "threads_count": Running(F.sum, F.col("threads").isNotNull().cast("int"), inclusive=False),
     }
-    ahead = {"next": Running(F.min, F.struct("scrape_ts", "lock_wait_count"), inclusive=False)}
     return (
-        along_scrapes(along_scrapes(series, so_far), ahead, backwards=True)
-        .where((F.col("lock_wait_count") < threshold) & F.col("next").isNotNull())
+        along_scrapes(series, earlier)
+        .where(F.col("previous.lock_wait_count") < threshold)
         .select(
-            *SCRAPE,
-            F.col("next.scrape_ts").alias("next_ts"),
-            (F.col("next.lock_wait_count") >= threshold).alias("surge_next"),
-            F.array(*_warning_signs()).alias("features"),
+            "instance",
+            "previous.scrape_ts",
+            F.col("scrape_ts").alias("next_ts"),
+            (F.col("lock_wait_count") >= threshold).alias("surge_next"),
+            F.array(*_warning_signs(F.col("previous"))).alias("features"),
         )
     )
 
 
-def _warning_signs() -> list[Column]:
+def _warning_signs(scrape: Column) -> list[Column]:
     """Servers differ in size, so running threads count by how far they stand above the server's own mean."""
-    excess = F.zeroifnull(F.col("threads") - F.try_divide("threads_sum", "threads_count"))
-    return [excess, F.greatest(excess, F.lit(0.0)), F.log1p("lock_wait_count")]
+    excess = F.zeroifnull(scrape["threads"] - F.try_divide("threads_sum", "threads_count"))
+    return [excess, F.greatest(excess, F.lit(0.0)), F.log1p(scrape["lock_wait_count"])]
 
 
 def _fit(training: DataFrame) -> Column:

@@ -72,18 +72,28 @@ def rollup_to_roots(events: DataFrame) -> DataFrame:
 
 
 def _with_children(events: DataFrame) -> DataFrame:
-    """Each event with its ``parent`` link and totals over its direct children, and a row for each lost parent."""
-    enclosing = F.col("nesting_event_id")
-    linked = events.withColumn("parent", F.when(enclosing < F.col("event_id"), enclosing))
-    details = (is_event(STATEMENT).alias("is_statement"), F.when(is_event(WAIT), picos()).alias("picos"))
-    children = (
-        distinct_events(linked.dropna(subset="parent"), "parent", *details)
-        .groupBy(F.col("parent").alias("event_id"), *THREAD)
-        .agg(F.count("*"), F.count_if("is_statement"), F.sum(F.col("picos").cast("double")))
-        .toDF(*_EVENT_ID_FIRST, *_TOTALS)
+    """Each event with its ``parent`` link and totals over its direct children, and a row for each lost parent.
+
+    The log is read and de-duplicated once. Then every event is filed under its own id and under its parent's.
+    """
+    enclosing, is_child = F.col("nesting_event_id"), F.col("family") != F.col("event_id")
+    own = {
+        "event_name": F.col("event_name"),
+        "parent": F.when(enclosing < F.col("event_id"), enclosing),
+        "is_orphan": enclosing.isNotNull(),
+    }
+    parts = (F.lit(1), is_event(STATEMENT).cast("int"), F.col("picos").cast("double"))
+    return (
+        distinct_events(events.withColumns(own), *own, F.when(is_event(WAIT), picos()).alias("picos"))
+        .withColumn("family", F.explode(F.array("event_id", "parent")))
+        .dropna(subset="family")
+        .groupBy("family", *THREAD)
+        .agg(
+            *(F.max(F.when(~is_child, F.col(name))).alias(name) for name in own),
+            *(F.sum(F.when(is_child, part)).alias(name) for name, part in zip(_TOTALS, parts)),
+        )
+        .withColumnRenamed("family", "event_id")
     )
-    own = distinct_events(linked, "event_name", "parent", enclosing.isNotNull().alias("is_orphan"))
-    return own.join(children, _EVENT_ID_FIRST, "full")
 
 
 def _parent_id() -> Column:

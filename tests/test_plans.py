@@ -10,6 +10,7 @@ from tablewarden.extract.jobs import LOGICAL_TIME
 from tablewarden.extract.publish import extract_rows
 from tablewarden.extract.strategies import IdIncrement, Scope, YearRangeSnapshot
 from tablewarden.jobs import all_jobs
+from tablewarden.metrics import surge_model
 from tablewarden.operators.combine import join_lookup
 from tablewarden.operators.running import Running, with_running
 from tablewarden.plans.checkpoints import CHECKPOINT_SETTING, materialize, shared_folder, work_folder
@@ -19,6 +20,7 @@ from tablewarden.plans.sizing import BROADCAST_ROWS, broadcast_if_small, split_h
 from tablewarden.session import temporary_settings
 from tablewarden.sources.files import Folder
 from tablewarden.sources.tables import read_table
+from tablewarden.workload import nesting
 from tests.support import assert_same_rows, plan_of
 
 JOBS = all_jobs()
@@ -59,6 +61,21 @@ def test_the_runbook_scans_the_event_log_once_for_its_timeline_and_once_for_the_
     assert len(re.findall(r"ReadSchema: .*event_id", plan_of(JOBS["incident_runbook"](spark, sample_dir)))) == 2
 
 
+@pytest.mark.parametrize(
+    ("name", "module", "scans"), [("event_nesting_rollup", nesting, 1), ("lock_surge_forecast", surge_model, 2)]
+)
+def test_scan_counts_of_the_last_stored_step(spark, sample_dir, monkeypatch, name, module, scans):
+    plans = []
+
+    def record(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(module, "materialize", record)
+    JOBS[name](spark, sample_dir)
+    assert len(re.findall(r"\(\d+\) Scan", plans[-1])) == scans
+
+
 def test_scratch_tables_are_gone_after_their_block(spark):
     with scratch_tables(spark) as store:
         stored = store(spark.range(5))
