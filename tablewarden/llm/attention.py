@@ -1,9 +1,9 @@
 """A small causal self-attention network over subword ids, with its gradients, in NumPy.
 
 Token and position embeddings pass through one attention head, and a token's own embedding and what it attended to
-together predict the next. The output is factored into classes (Goodman, 2001): the network predicts the next token's
-class, and the token's share of its class comes from corpus counts. So the cost per token does not depend on the size
-of the vocabulary, and a whole corpus can be learned and scored on ordinary processors.
+together predict the next. The network predicts the next token's leaf in a tree over the vocabulary, and the token's
+share of its leaf comes from corpus counts. So the cost per token does not depend on the size of the vocabulary, and a
+whole corpus can be learned and scored on ordinary processors.
 """
 
 import math
@@ -15,31 +15,35 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tablewarden.llm import arrays
+from tablewarden.llm.token_tree import LARGEST_EXPONENT, PathChoice, exponential
 
 Weights = dict[str, np.ndarray]
 
-# The arrays of so many tokens fit in a processor's cache.
-_BATCH_TOKENS = 3072
+# The arrays of so many tokens fit in a processor's cache. At a multiple of 1,024 their rows would evict one another.
+_BATCH_TOKENS = 3120
 _LEARNING_RATE, _FIRST_DECAY, _SECOND_DECAY = 0.02, 0.9, 0.99
+# Weights shrink a little at every step. On very predictable text they would else grow until the odds saturate.
+_WEIGHT_DECAY = 0.02
 # In place of a falling learning rate, a step takes one more batch after each so many, up to a limit.
 _BATCHES_PER_GROWTH, _MOST_BATCHES_PER_STEP = 200, 16
-# A factor of e, and the value one, in the bits of a single-precision number.
-_E_BITS, _ONE_BITS = (1 << 23) / math.log(2), 127 << 23
-_LARGEST_EXPONENT = 40
 
 
 @dataclass(frozen=True)
 class Shape:
-    """A window sees ``context`` tokens and scores the last ``stride``; the others were scored by the window before."""
+    """A window sees ``context`` tokens and scores the last ``stride``; the others were scored by the window before.
+
+    The tree over the vocabulary has ``classes`` of so many ``leaves`` each.
+    """
 
     width: int = 8
-    classes: int = 32
+    classes: int = 16
+    leaves: int = 24
     context: int = 16
     stride: int = 12
 
     def __post_init__(self) -> None:
-        if not 0 < self.stride <= self.context or self.classes < 3:
-            raise ValueError("the stride must lie within the context, and there must be three classes or more")
+        if not 0 < self.stride <= self.context or min(self.classes, self.leaves) < 1:
+            raise ValueError("the stride must lie within the context, and the tree needs a class with a leaf")
 
     @property
     def overlap(self) -> int:
@@ -68,10 +72,11 @@ class _Pass(NamedTuple):
     embedded: np.ndarray
     current: np.ndarray
     queries: np.ndarray
+    keys: np.ndarray
     attention: np.ndarray
     scale: np.ndarray
-    state: np.ndarray
-    odds: np.ndarray
+    recalled: np.ndarray
+    choice: PathChoice
 
 
 @dataclass(frozen=True)
@@ -79,41 +84,38 @@ class AttentionModel:
     """The last token id is the boundary: it fills the context before a text, and is predicted at its end."""
 
     shape: Shape
-    token_class: np.ndarray
+    token_leaf: np.ndarray
     log_share: np.ndarray
     weights: Weights
 
     @classmethod
-    def untrained(cls, counts: np.ndarray, starts_word: np.ndarray, shape: Shape) -> "AttentionModel":
+    def untrained(cls, counts: np.ndarray, token_leaf: np.ndarray, shape: Shape) -> "AttentionModel":
         """A model that predicts about the corpus ``counts`` of the tokens, of which the last is the boundary."""
-        smoothed = counts + 0.5
-        token_class = np.full(len(counts), shape.classes - 1)
-        # Tokens that start a word and those that continue one follow different contexts, so they share no class.
-        # Context says more about the latter, which therefore get most of the classes.
-        opening = max(shape.classes // 4, 1)
-        for kind, first, classes in ((starts_word, 0, opening), (~starts_word, opening, shape.classes - 1 - opening)):
-            tokens = np.flatnonzero(kind)
-            tokens = tokens[np.argsort(-smoothed[tokens], kind="stable")]
-            token_class[tokens] = first + _equal_shares(smoothed[tokens], classes)
-        class_counts = np.bincount(token_class, smoothed, shape.classes)
-
-        random, width = np.random.default_rng(0), shape.width
-        bias = np.log(class_counts / class_counts.sum() + 1e-9)
+        smoothed, random, width = counts + 0.5, np.random.default_rng(0), shape.width
+        leaf_counts = np.bincount(token_leaf, smoothed, shape.classes * shape.leaves)
+
+        def layer(choices: np.ndarray) -> np.ndarray:
+            bias = np.log(choices / choices.sum(axis=-1, keepdims=True).clip(0.5) + 1e-9)[..., None]
+            return np.concatenate([random.normal(0, (2 * width) ** -0.5, (*choices.shape, 2 * width)), bias], axis=-1)
+
         weights = {
             "embedding": random.normal(0, 0.1, (len(counts), width)),
             "position": random.normal(0, 0.1, (shape.context, width)),
             "query": random.normal(0, 1 / width, (width, width)),
-            "output": np.column_stack([random.normal(0, (2 * width) ** -0.5, (shape.classes, 2 * width)), bias]),
+            "class": layer(leaf_counts.reshape(shape.classes, -1).sum(axis=1)),
+            "leaf": layer(leaf_counts.reshape(shape.classes, -1)),
         }
         weights = {name: values.astype(np.float32) for name, values in weights.items()}
-        return cls(shape, token_class, np.log(smoothed / class_counts[token_class]), weights)
+        # NumPy sorts integers of up to 16 bits in linear time.
+        narrow = token_leaf.astype(np.min_scalar_type(len(leaf_counts) - 1))
+        return cls(shape, narrow, np.log(smoothed / leaf_counts[token_leaf]), weights)
 
     def windows(self, ids: np.ndarray, bounds: np.ndarray) -> Windows:
         """Cut texts into overlapping windows in which each token, and each text's end, is scored exactly once."""
         shape, lengths = self.shape, np.diff(bounds)
         per_text = lengths // shape.stride + 1
         first = arrays.bounds_of(shape.overlap + 1 + per_text * shape.stride)
-        stream = np.full(first[-1], len(self.token_class) - 1, np.int32)
+        stream = np.full(first[-1], len(self.token_leaf) - 1, np.int32)
         stream[arrays.ranges(first[:-1] + shape.overlap + 1, lengths)] = ids
         passed = arrays.ranges(0, per_text) * shape.stride
         tokens = sliding_window_view(stream, shape.context + 1)[np.repeat(first[:-1], per_text) + passed]
@@ -124,10 +126,9 @@ class AttentionModel:
         tokens, scored = self.windows(ids, bounds)
         result = np.empty(scored.shape)
         for batch in self.shape.batches(len(tokens)):
-            odds = forward(self.weights, tokens[batch, :-1], self.shape).odds
-            targets = tokens[batch, -self.shape.stride :].ravel()
-            chances = odds.take(_cells(self.token_class.take(targets))) / odds.sum(axis=0)
-            result[batch] = (np.log(chances) + self.log_share.take(targets)).reshape(-1, self.shape.stride)
+            targets = tokens[batch, -self.shape.stride :]
+            choice = forward(self.weights, tokens[batch, :-1], self.token_leaf.take(targets), self.shape).choice
+            result[batch] = choice.log_probabilities().reshape(targets.shape) + self.log_share.take(targets)
         return result[scored]
 
 
@@ -147,12 +148,12 @@ class Trainer:
         waiting = shape.batches(len(order))
         while waiting:
             count = min(1 + (self.batches_before + self.batches) // _BATCHES_PER_GROWTH, _MOST_BATCHES_PER_STEP)
-            is_seen = np.zeros(len(self.model.token_class), bool)
+            is_seen = np.zeros(len(self.model.token_leaf), bool)
             for batch in waiting[:count]:
                 tokens, scored = (part.take(order[batch], axis=0) for part in windows)
                 inputs = tokens[:, :-1].astype(np.intp)
-                classes = self.model.token_class.take(tokens[:, -shape.stride :])
-                add_slopes(self._slopes, self.weights, inputs, classes, scored, shape)
+                targets = self.model.token_leaf.take(tokens[:, -shape.stride :])
+                add_slopes(self._slopes, self.weights, inputs, targets, scored, shape)
                 is_seen[inputs] = True
                 self.batches += 1
             self._descend(np.flatnonzero(is_seen))
@@ -166,7 +167,8 @@ class Trainer:
             slope, means, squares = self._slopes[name].take(rows, axis=0), self._means[name], self._squares[name]
             means[rows] = mean = _FIRST_DECAY * means.take(rows, axis=0) + (1 - _FIRST_DECAY) * slope
             squares[rows] = square = _SECOND_DECAY * squares.take(rows, axis=0) + (1 - _SECOND_DECAY) * slope * slope
-            weights[rows] = weights.take(rows, axis=0) - rate * mean / (np.sqrt(square) + 1e-3)
+            shrunk = (1 - rate * _WEIGHT_DECAY) * weights.take(rows, axis=0)
+            weights[rows] = shrunk - rate * mean / (np.sqrt(square) + 1e-3)
             self._slopes[name][rows] = 0
 
 
@@ -175,79 +177,46 @@ def zero_like(weights: Weights) -> Weights:
     return {name: np.zeros(values.shape, values.dtype.type) for name, values in weights.items()}
 
 
-def forward(weights: Weights, inputs: np.ndarray, shape: Shape) -> _Pass:
-    """The odds of every class (rows) after each of the last ``stride`` tokens of every window (columns)."""
+def forward(weights: Weights, inputs: np.ndarray, targets: np.ndarray, shape: Shape) -> _Pass:
+    """The choice of the leaves ``targets``, which follow each of the last ``stride`` tokens of every window."""
     embedded = weights["embedding"].take(inputs, axis=0)
     embedded += weights["position"]
     current = embedded[:, shape.overlap :].reshape(-1, shape.width)
     # With one head, the projection of the keys folds into that of the queries, and that of the values into the output.
     queries = (current @ weights["query"]).reshape(len(inputs), shape.stride, shape.width)
-    attention = _exponential(queries @ embedded.transpose(0, 2, 1))
+    keys = np.ascontiguousarray(embedded.transpose(0, 2, 1))
+    attention = exponential(queries @ keys)
     attention *= shape.causal_mask
     # Dividing what is recalled by the sum of the attention is cheaper than dividing the attention itself.
-    scale = 1 / (attention.reshape(-1, shape.context) @ np.ones(shape.context, attention.dtype))
-
-    state = np.ones((2 * shape.width + 1, len(current)), current.dtype)
-    state[: shape.width] = current.T
-    state[shape.width : -1] = (attention @ embedded).reshape(-1, shape.width).T
-    state[shape.width : -1] *= scale
-    return _Pass(embedded, current, queries, attention, scale, state, _exponential(weights["output"] @ state))
+    scale = 1 / (attention.reshape(-1, shape.context) @ np.ones((shape.context, shape.width), attention.dtype))
+    recalled = (attention @ embedded).reshape(-1, shape.width)
+    recalled *= scale
+    choice = PathChoice(weights["class"], weights["leaf"], [current, recalled], targets.ravel())
+    return _Pass(embedded, current, queries, keys, attention, scale, recalled, choice)
 
 
 def add_slopes(
-    slopes: Weights, weights: Weights, inputs: np.ndarray, classes: np.ndarray, scored: np.ndarray, shape: Shape
+    slopes: Weights, weights: Weights, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray, shape: Shape
 ) -> None:
-    """Add to ``slopes`` the gradient of the summed log loss of the ``scored`` ones among the next ``classes``."""
-    seen = forward(weights, inputs, shape)
-    counted, d_logits = scored.ravel().astype(seen.odds.dtype), seen.odds
-    d_logits *= counted / seen.odds.sum(axis=0)
-    d_logits.reshape(-1)[_cells(classes.ravel())] -= counted
-    slopes["output"] += d_logits @ seen.state.T
-    d_state = weights["output"][:, :-1].T @ d_logits
-
-    d_mixed = d_state[shape.width :] * seen.scale
-    d_recalled = np.ascontiguousarray(d_mixed.T).reshape(seen.queries.shape)
-    d_scores = d_recalled @ seen.embedded.transpose(0, 2, 1)
-    d_scores -= (d_mixed * seen.state[shape.width : -1]).sum(axis=0).reshape(-1, shape.stride, 1)
+    """Add to ``slopes`` the gradient of the summed log loss of the ``scored`` ones among the leaves ``targets``."""
+    seen = forward(weights, inputs, targets, shape)
+    d_current, d_mixed = seen.choice.add_slopes(slopes["class"], slopes["leaf"], scored.ravel())
+
+    d_mixed *= seen.scale
+    d_recalled = d_mixed.reshape(seen.queries.shape)
+    d_scores = d_recalled @ seen.keys
+    d_scale = (d_mixed * seen.recalled) @ np.ones((shape.width, shape.context), d_mixed.dtype)
+    d_scores -= d_scale.reshape(d_scores.shape)
     d_scores *= seen.attention
+    # A clipped score has no slope. If it kept one, training would push it ever further to no effect.
+    d_scores[np.abs(seen.queries @ seen.keys) > LARGEST_EXPONENT] = 0
     d_queries = (d_scores @ seen.embedded).reshape(-1, shape.width)
     slopes["query"] += seen.current.T @ d_queries
 
-    d_current = d_queries @ weights["query"].T
-    d_current += d_state[: shape.width].T
+    d_current += d_queries @ weights["query"].T
     d_embedded = seen.attention.transpose(0, 2, 1) @ d_recalled
     d_embedded += d_scores.transpose(0, 2, 1) @ seen.queries
     d_embedded[:, shape.overlap :] += d_current.reshape(seen.queries.shape)
     slopes["position"] += d_embedded.sum(axis=0)
     for total, slope in zip(slopes["embedding"].T, d_embedded.reshape(-1, shape.width).T):
         np.add.at(total, inputs.ravel(), slope)
-
-
-def _cells(rows: np.ndarray) -> np.ndarray:
-    """The flat positions of one cell of each column of a matrix."""
-    return rows * len(rows) + np.arange(len(rows))
-
-
-def _exponential(values: np.ndarray) -> np.ndarray:
-    """e to the ``values`` within 7 %, by writing them into a float's exponent (Schraudolph, 1999). Spoils its input.
-
-    It is several times as fast as ``np.exp``. Every result is divided by the sum of its peers, so the model's
-    probabilities still add up to one. Double precision gets the true function.
-    """
-    if values.dtype != np.float32:
-        return np.exp(values)
-    if values.min() < -_LARGEST_EXPONENT or values.max() > _LARGEST_EXPONENT:
-        np.clip(values, -_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=values)
-    values *= _E_BITS
-    values += _ONE_BITS
-    return values.astype(np.int32).view(np.float32)
-
-
-def _equal_shares(counts: np.ndarray, classes: int) -> np.ndarray:
-    """Cut descending ``counts`` into ``classes`` runs, each with an equal share of what the earlier ones left."""
-    totals, assigned, start = np.cumsum(counts), np.empty(len(counts), np.int64), 0
-    for number in range(min(classes, len(counts))):
-        assigned[start:] = number
-        used = totals[start - 1] if start else 0
-        start = min(int(np.searchsorted(totals, used + (totals[-1] - used) / (classes - number))) + 1, len(counts))
-    return assigned

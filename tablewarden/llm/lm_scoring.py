@@ -2,7 +2,7 @@
 
 Everything is learned from all training documents. The network sees every subword once, in phases of local descent:
 in each phase, every task trains a copy on its share of the documents, and Spark averages the changes. Only the
-weights, whose number is fixed, are ever gathered.
+weights and the tokens' profiles, whose sizes are fixed, and a bounded list of common words are ever gathered.
 """
 
 import math
@@ -21,6 +21,7 @@ from tablewarden.llm import arrays
 from tablewarden.llm.attention import AttentionModel, Shape, Trainer
 from tablewarden.llm.bpe import Tokenizer
 from tablewarden.llm.tasks import prepare_tasks, share, text_pieces
+from tablewarden.llm.token_tree import PROFILE_COLUMNS, assign_leaves, profile_cells
 from tablewarden.llm.unigrams import COMMON_WORDS, LOOKED_UP, VOCABULARY_BYTES, IndexedWords, WordCounts, look_up
 from tablewarden.plans.checkpoints import materialize
 from tablewarden.plans.scratch import scratch_tables
@@ -127,8 +128,9 @@ def _unpacked(columns: Iterable[pa.Array], id_type: np.dtype) -> Iterator[tuple[
 
 
 def _trained(training: DataFrame, tokenizer: Tokenizer, shape: Shape) -> AttentionModel:
-    starts_word = pc.starts_with(tokenizer.tokens, " ").fill_null(False).to_numpy(zero_copy_only=False)
-    network = AttentionModel.untrained(_subword_counts(training, tokenizer.size, tokenizer.id_type), starts_word, shape)
+    profiles = _profiles(training, tokenizer.size, tokenizer.id_type)
+    token_leaf = assign_leaves(profiles, shape.classes, shape.leaves)
+    network = AttentionModel.untrained(profiles.sum(axis=1), token_leaf, shape)
     lot, batches_so_far = F.pmod(F.xxhash64("subwords"), F.lit(_PHASE_MARKS[-1])), 0
     for first, end in pairwise(_PHASE_MARKS):
         lots = training.where(lot.isin(*range(first, end)))
@@ -137,17 +139,19 @@ def _trained(training: DataFrame, tokenizer: Tokenizer, shape: Shape) -> Attenti
     return network
 
 
-def _subword_counts(training: DataFrame, size: int, id_type: np.dtype) -> np.ndarray:
-    """How often each of the ``size`` tokens, and last the end of a text, occurs."""
+def _profiles(training: DataFrame, size: int, id_type: np.dtype) -> np.ndarray:
+    """For each of the ``size`` tokens, and last the end of a text, how often it follows the tokens of each column."""
+    cells = (size + 1) * PROFILE_COLUMNS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(size + 1, np.int64)
+        totals = np.zeros(cells, np.int64)
         for ids, bounds in _unpacked((batch["subwords"] for batch in batches), id_type):
-            totals += np.append(np.bincount(ids, minlength=size), len(bounds) - 1)
-        yield pa.record_batch({"token": np.flatnonzero(totals), "count": totals[totals > 0]})
+            np.add.at(totals, profile_cells(ids, bounds, size), 1)
+        filled = np.flatnonzero(totals)
+        yield pa.record_batch({"cell": filled, "count": totals[filled]})
 
-    found = training.mapInArrow(count, "token long, count long").groupBy("token").sum("count").toArrow()
-    return np.bincount(found[0].to_numpy(), found[1].to_numpy(), size + 1)
+    found = training.mapInArrow(count, "cell long, count long").groupBy("cell").sum("count").toArrow()
+    return np.bincount(found[0].to_numpy(), found[1].to_numpy(), cells).reshape(-1, PROFILE_COLUMNS)
 
 
 def _phase(

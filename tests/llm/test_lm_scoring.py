@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablewarden.llm.arrays import bounds_of
 from tablewarden.llm.attention import AttentionModel, Shape, Trainer, add_slopes, forward, zero_like
 from tablewarden.llm.lm_scoring import score_corpus
+from tablewarden.llm.token_tree import PROFILE_COLUMNS, assign_leaves, exponential, profile_cells
 from tests.llm.texts import odd_documents, prose, words_of
 from tests.support import assert_same_rows, rows_of
 
@@ -17,10 +18,11 @@ TOKENS = 12
 
 
 def untrained(shape=Shape()):
-    return AttentionModel.untrained(np.full(TOKENS + 1, 10.0), np.arange(TOKENS) < 3, shape)
+    turn, token_class = np.divmod(np.arange(TOKENS + 1), shape.classes)
+    return AttentionModel.untrained(np.full(TOKENS + 1, 10.0), token_class * shape.leaves + turn % shape.leaves, shape)
 
 
-def scrambled(shape=Shape(classes=6), dtype=np.float32):
+def scrambled(shape=Shape(classes=3, leaves=2), dtype=np.float32):
     model, rng = untrained(shape), np.random.default_rng(1)
     weights = {name: rng.normal(0, 0.5, old.shape).astype(dtype) for name, old in model.weights.items()}
     return replace(model, weights=weights)
@@ -31,23 +33,30 @@ def log_chances(model, *texts):
 
 
 def test_slopes_equal_finite_differences():
-    shape, rng = Shape(width=3, classes=4, context=5, stride=3), np.random.default_rng(2)
+    shape, rng = Shape(width=3, classes=4, leaves=3, context=5, stride=3), np.random.default_rng(2)
     weights = scrambled(shape, np.float64).weights
-    inputs, classes, scored = rng.integers(TOKENS, size=(6, 5)), rng.integers(4, size=(6, 3)), rng.random((6, 3)) < 0.8
+    inputs, leaves, scored = rng.integers(TOKENS, size=(6, 5)), rng.integers(12, size=(6, 3)), rng.random((6, 3)) < 0.8
 
     def loss(name, place, nudge):
         moved = {**weights, name: weights[name].copy()}
         moved[name][place] += nudge
-        odds = forward(moved, inputs, shape).odds
-        return -np.log(odds[classes.ravel(), np.arange(18)] / odds.sum(axis=0)) @ scored.ravel()
+        return -forward(moved, inputs, leaves, shape).choice.log_probabilities() @ scored.ravel()
 
     slopes = zero_like(weights)
-    add_slopes(slopes, weights, inputs, classes, scored, shape)
+    add_slopes(slopes, weights, inputs, leaves, scored, shape)
     for name, slope in slopes.items():
         measured = [(loss(name, place, 1e-6) - loss(name, place, -1e-6)) / 2e-6 for place in np.ndindex(slope.shape)]
         assert slope.ravel() == pytest.approx(measured, abs=1e-6)
 
 
+def test_attention_scores_beyond_the_clip_are_pushed_no_further():
+    model, rng = scrambled(), np.random.default_rng(2)
+    weights, slopes = {**model.weights, "query": 1e9 * model.weights["query"]}, zero_like(model.weights)
+    inputs, leaves = rng.integers(TOKENS, size=(6, 16)), rng.integers(6, size=(6, 12))
+    add_slopes(slopes, weights, inputs, leaves, np.ones((6, 12), bool), model.shape)
+    assert slopes["embedding"].any() and not slopes["query"].any()
+
+
 @pytest.mark.parametrize("shape", [Shape(), Shape(context=4, stride=4), Shape(context=7, stride=1)])
 def test_windows_score_every_token_and_end_once(shape):
     texts = [np.arange(length) % TOKENS for length in (0, 1, 11, 12, 13, 0, 24, 100)]
@@ -79,6 +88,30 @@ def test_attention_learns_what_the_last_token_cannot_tell():
     assert log_chances(replace(model, weights=trainer.weights), *texts[:50]).mean() > -0.5 * math.log(TOKENS)
 
 
+def profiles_of(texts):
+    cells = profile_cells(np.concatenate(texts), bounds_of(list(map(len, texts))), TOKENS)
+    return np.bincount(cells, minlength=(TOKENS + 1) * PROFILE_COLUMNS).reshape(TOKENS + 1, -1)
+
+
+def test_profiles_count_each_token_and_end_under_the_token_before():
+    profiles = profiles_of([[], [3, 4, 4], [], [4]])
+    found = {(token, before): profiles[token, before] for token, before in np.argwhere(profiles).tolist()}
+    assert found == {(TOKENS, TOKENS): 2, (3, TOKENS): 1, (4, 3): 1, (4, 4): 1, (TOKENS, 4): 2, (4, TOKENS): 1}
+
+
+def test_tokens_share_a_class_if_they_follow_the_same_tokens():
+    rng, shares = np.random.default_rng(6), [0.4, 0.2, 0.15, 0.1, 0.1, 0.05]
+    texts = [2 * rng.choice(6, 500, p=shares) + number % 2 for number in range(40)]
+    token_class = assign_leaves(profiles_of(texts), classes=2, leaves=3)[:TOKENS] // 3
+    assert sorted([token_class[0::2].tolist(), token_class[1::2].tolist()]) == [[0] * 6, [1] * 6]
+
+
+def test_the_quick_exponential_is_close_and_never_overflows():
+    values = np.linspace(-40, 40, 3000, dtype=np.float32).reshape(10, 20, 15)
+    assert exponential(values.copy()) / np.exp(values) == pytest.approx(1, abs=0.07)
+    assert 0 < exponential(np.float32([-1e9, 1e9])).prod() < math.inf
+
+
 def unigram_scores(rows, is_held_out):
     counts = Counter(token for n, text in rows if not is_held_out(n) for token in [*words_of(text), None])
     for number, text in rows:
@@ -106,3 +139,12 @@ def test_held_out_text_scores_higher_than_its_words_in_another_order(crowded, to
     shuffled, ordered = scored.collect()
     assert shuffled.base_score == pytest.approx(ordered.base_score)
     assert ordered.score > 0.7 * ordered.base_score > shuffled.score
+
+
+def test_the_network_beats_the_baseline_on_held_out_texts_in_several_languages(crowded, tokenizer):
+    rng = Random(7)
+    lexicons = [sorted(set(words_of(prose(rng, 40, language)))) for language in ("aa", "bb", "cc", "ff")]
+    rows = [(number, " ".join(rng.choices(lexicons[number % 4], k=300))) for number in range(4000)]
+    scored = score_corpus(crowded(rows), tokenizer, F.col("doc_id") < 200).where("held_out")
+    score, base_score = scored.agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > base_score
