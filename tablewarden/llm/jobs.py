@@ -1,12 +1,14 @@
-"""Ready-made jobs over a folder with the tables documents, pages, embeddings, benchmark and labels."""
+"""Ready-made jobs over a folder with the tables documents, pages, embeddings, benchmark, labels and conversations."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.llm import bpe, licenses, warc
+from tablewarden.llm import bpe, conversations, licenses, packing, warc
+from tablewarden.llm.alignment import Aligner, link_counts, with_link_scores
 from tablewarden.llm.corpus import quality_examples, read_corpus
 from tablewarden.llm.decontamination import with_benchmark_overlap
 from tablewarden.llm.embedding_dedup import CollisionSearch, embedding_groups
+from tablewarden.llm.encoders import ByteLevelEncoder, PieceEncoder, tokenizer_file
 from tablewarden.llm.html_text import LineBlockExtractor
 from tablewarden.llm.jaccard import jaccard_groups
 from tablewarden.llm.language import LanguageIdentifier
@@ -16,6 +18,9 @@ from tablewarden.llm.sampling import in_fold
 from tablewarden.plans.checkpoints import work_folder
 from tablewarden.sources.tables import read_table
 
+BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
+END_ID = 1
+
 
 def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive every page as WARC, with copies as revisits, and describe each record as read back and verified."""
@@ -111,5 +116,53 @@ def lm_scoring(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = N
     return score_corpus(read_corpus(spark, data_dir, "documents"), bpe.Tokenizer.load(tokenizer_dir), held_out)
 
 
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair every conversation by the cheapest edits, and give its turns with an audit of what was changed."""
+    return conversations.repair(read_table(spark, data_dir, "conversations"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align two tokenizers on every document, and count how many of its links are the corpus's usual ones."""
+    aligned = _aligned(spark, data_dir, tokenizer_dir, "n_a", "n_b", "n_groups", "groups", "links")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = with_link_scores(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def token_translation_table(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Count in how many documents each id of one tokenizer is linked with each id of another."""
+    return link_counts(_aligned(spark, data_dir, tokenizer_dir, "links"))
+
+
+def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Lay all documents out in training sequences with little padding, and give each piece's place and checksum."""
+    pieces = _pieces(spark, data_dir, tokenizer_dir, packing.SEQUENCE_TOKENS)
+    checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.place_pieces(checked)
+
+
+def packed_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_dir: str | None = None,
+    tokens: int = packing.SEQUENCE_TOKENS,
+    pad_id: int = 0,
+) -> DataFrame:
+    """Pack all documents into padded training sequences, with the lengths that an attention mask needs."""
+    placed = packing.place_pieces(_pieces(spark, data_dir, tokenizer_dir, tokens), tokens)
+    return packing.assemble_sequences(placed, pad_id, tokens)
+
+
+def _aligned(spark: SparkSession, data_dir: str, tokenizer_dir: str | None, *fields: str) -> DataFrame:
+    a, b = (tokenizer_file(name, tokenizer_dir) for name in (BYTE_LEVEL_FILE, PIECE_FILE))
+    aligned = Aligner(ByteLevelEncoder(a), PieceEncoder(b)).align(F.col("text"), *fields).alias("aligned")
+    return read_corpus(spark, data_dir, "documents").select("doc_id", aligned).select("doc_id", "aligned.*")
+
+
+def _pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None, tokens: int) -> DataFrame:
+    encoder = ByteLevelEncoder(tokenizer_file(BYTE_LEVEL_FILE, tokenizer_dir), plain_specials=False)
+    return packing.cut_pieces(read_corpus(spark, data_dir, "documents"), encoder, END_ID, tokens)
+
+
 def _list_digest(strings: Column) -> Column:
     return F.sha2(F.concat_ws(",", strings), 256)

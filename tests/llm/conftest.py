@@ -1,10 +1,14 @@
 from collections.abc import Callable
 
 import pytest
+import sentencepiece
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.llm.bpe import Tokenizer
+from tablewarden.llm.encoders import tokenizer_file
+from tablewarden.llm.jobs import BYTE_LEVEL_FILE, PIECE_FILE
 from tablewarden.sources.tables import small_table
 from tests.llm.texts import CLASHING
 
@@ -23,3 +27,16 @@ def crowded(spark) -> Callable[..., DataFrame]:
 @pytest.fixture(scope="session")
 def tokenizer() -> Tokenizer:
     return Tokenizer.load()
+
+
+@pytest.fixture(scope="session")
+def byte_library() -> tokenizers.Tokenizer:
+    """The byte-level tokenizer as its own library runs it, with the strings of special tokens as plain text."""
+    library = tokenizers.Tokenizer.from_file(str(tokenizer_file(BYTE_LEVEL_FILE)))
+    library.encode_special_tokens = True
+    return library
+
+
+@pytest.fixture(scope="session")
+def piece_library() -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_file=str(tokenizer_file(PIECE_FILE)))

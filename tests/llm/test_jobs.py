@@ -24,7 +24,7 @@ SQL_FILES = sorted(Path(jobs.__file__).with_name("sql").glob("*.sql"))
 @pytest.fixture(scope="module")
 def no_rows(sample_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("no_rows")
-    for name in ("documents", "pages", "embeddings", "benchmark", "labels"):
+    for name in ("documents", "pages", "embeddings", "benchmark", "labels", "conversations"):
         pq.write_table(pq.read_table(f"{sample_dir}/{name}.parquet")[:0], folder / f"{name}.parquet")
     return str(folder)
 

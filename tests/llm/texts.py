@@ -37,6 +37,12 @@ def odd_documents() -> list[tuple]:
     return [*enumerate(texts), (9, plain), (None, prose(rng, 30)), (-5, prose(rng, 30)), (2**63 - 1, prose(rng, 30))]
 
 
+def jumbles(rng: Random, count: int) -> list[str]:
+    """Short texts of the characters and strings that tokenizers treat specially."""
+    parts = [*"   \n\n\t\r\xa0\u3000\x85\0.,;:!?'-aAsé한🙂▁1", "'ll", "the", "..", "<|endoftext|>", "<s>", "<0x41>"]
+    return ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(count)]
+
+
 def words_of(text: str | None, pattern: str = r"[^\x20\x09-\x0D]+") -> list[str]:
     return re.findall(pattern, (text or "").translate(_ASCII_LOWER))
 
