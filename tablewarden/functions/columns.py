@@ -12,7 +12,12 @@ from pyspark.sql.types import DataType, StringType
 
 def named(name: str) -> Column:
     """The column with exactly this name, even if it contains dots, spaces or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(backticked(name))
+
+
+def backticked(name: str) -> str:
+    """A name quoted as Spark SQL and MySQL do."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def constant(value: object, data_type: str) -> Column:
@@ -43,6 +48,15 @@ def numbers_first(rows: DataFrame, keys: Iterable[str]) -> list[str]:
     return sorted(keys, key=lambda key: is_text(type_of(rows, key)))
 
 
+def count_below(ascending: Column, size: int, value: Column) -> Column:
+    """How many elements of a sorted array of up to ``size`` are less than ``value``, by a binary search. 0 for null."""
+    return F.aggregate(
+        F.lit([1 << bit for bit in reversed(range(size.bit_length()))]),
+        F.lit(0),
+        lambda below, step: F.when(F.get(ascending, below + step - 1) < value, below + step).otherwise(below),
+    )
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)
 

@@ -1,11 +1,14 @@
 """Listing and publishing datasets on any file system that Spark can write to."""
 
+import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
+from pathlib import PurePosixPath
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,18 +19,29 @@ SUPERSEDED = "_superseded"
 # A rename mostly waits for the file system, so many can be under way.
 MOVES_AT_ONCE = 32
 
+# The URI schemes of stores that move a folder file by file. The session setting of this name replaces the list.
+OBJECT_STORES_SETTING = "spark.tablewarden.objectStoreSchemes"
+_OBJECT_STORES = "abfs,abfss,cos,cosn,gs,obs,oci,oss,s3,s3a,s3n,swift,wasb,wasbs"
+_CONDITIONAL_CREATE = "fs.option.create.conditional.overwrite"
+
 # Checksums and unfinished uploads. Spark itself skips names that start with "_" or ".".
 _NOT_DATA = r"(?i)\.(crc|md5|sha1|sha256|tmp|temp|partial|inprogress)(/|\z)"
 
 
 class Folder:
-    """A folder on a Hadoop file system. Methods take paths relative to it."""
+    """A folder on a Hadoop file system. Methods take paths relative to it.
+
+    An ``object_store`` shows single files whole, but cannot rename a folder in one step. The usual ones are known by
+    their scheme.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, object_store: bool = False):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._locate("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        schemes = spark.conf.get(OBJECT_STORES_SETTING, _OBJECT_STORES).split(",")
+        self.is_object_store = object_store or self._fs.getUri().getScheme() in schemes
 
     def __truediv__(self, relative: str) -> str:
         return f"{self.path}/{relative}"
@@ -55,6 +69,18 @@ class Folder:
         names = (entries[index].getPath().getName() for index in reversed(range(len(entries))))
         return (name for name in names if not name.startswith(("_", ".")))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a pattern such as ``2026/*/items.csv``, sorted."""
+        levels = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-levels:]) for entry in self._glob(pattern)]
+
+    def has_match(self, pattern: str) -> bool:
+        return len(self._glob(pattern)) > 0
+
+    def total_bytes(self, relative: str) -> int:
+        """The size of all files in a folder."""
+        return self._fs.getContentSummary(self._locate(relative)).getLength()
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. An existing target is an error."""
         destination = self._locate(target)
@@ -71,11 +97,22 @@ class Folder:
         self.write_bytes(relative, text.encode())
 
     def write_bytes(self, relative: str, content: bytes) -> None:
-        stream = self._fs.create(self._locate(relative), False)
-        try:
+        with closing(self._fs.create(self._locate(relative), False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
+
+    def read_text(self, relative: str) -> str:
+        with closing(self._fs.open(self._locate(relative))) as stream:
+            return stream.readAllBytes().decode()
+
+    def create_once(self, relative: str, text: str) -> bool:
+        """Make a small file appear whole, unless it exists. Of processes that try at once, exactly one succeeds."""
+        try:
+            self._create_exclusively(relative, text.encode())
+        except (OSError, Py4JJavaError):
+            if self.exists(relative):
+                return False
+            raise
+        return True
 
     def relative_path(self, file_uri: Column) -> Column:
         """The path below this folder of a file that Spark reports in ``_metadata.file_path``."""
@@ -83,10 +120,50 @@ class Folder:
         encoded = F.regexp_replace(file_uri, rf"\A[^:]+:(//[^/]*)?(/[^/]+){{{depth}}}/", "")
         return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
+    def _create_exclusively(self, relative: str, content: bytes) -> None:
+        target = self._locate(relative)
+        if self._fs.hasPathCapability(target, _CONDITIONAL_CREATE):
+            with closing(self._fs.createFile(target).recursive().must(_CONDITIONAL_CREATE, "true").build()) as stream:
+                stream.write(content)
+            return
+        with Stage(self) as stage:
+            staged = f"{stage.root}/file"
+            self.write_bytes(staged, content)
+            self._fs.mkdirs(target.getParent())
+            source, parent = (self._fs.resolvePath(path).toUri() for path in (self._locate(staged), target.getParent()))
+            if source.getScheme() == "file":
+                # Here a rename would replace the other's file, but a hard link fails.
+                os.link(source.getPath(), f"{parent.getPath()}/{target.getName()}")
+            elif not self._fs.rename(self._locate(staged), target):
+                raise OSError(f"cannot create {self / relative}")
+
+    def _glob(self, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._hadoop_path(f"{literal_pattern(self.path)}/{pattern}")) or []
+
     def _locate(self, relative: str):
         return self._hadoop_path(self / relative)
 
 
+class OwnFolders:
+    """Gives out new folders inside ``folder``, and removes what lies in those and nothing else."""
+
+    def __init__(self, folder: Folder):
+        self._folder, self._made = folder, set()
+
+    def new(self, prefix: str) -> str:
+        self._made.add(name := prefix + uuid.uuid4().hex)
+        return name
+
+    def __contains__(self, relative: str) -> bool:
+        return any(str(path) in self._made for path in (relative, *PurePosixPath(relative).parents))
+
+    def remove(self, relative: str) -> None:
+        if relative not in self or ".." in relative.split("/"):
+            raise ValueError(f"{self._folder / relative} was not made by this run")
+        self._folder._fs.delete(self._folder._locate(relative), True)
+        self._made.discard(relative)
+
+
 class Stage:
     """A hidden folder in which datasets are completed before readers can see them.
 
@@ -96,30 +173,34 @@ class Stage:
 
     def __init__(self, folder: Folder):
         self.folder = folder
-        self._id = uuid.uuid4().hex
-        self._root = f"_staging-{self._id}"
+        self.id = uuid.uuid4().hex
+        self.root = self.root_of(self.id)
         self._published: list[str] = []
 
+    @staticmethod
+    def root_of(stage_id: str) -> str:
+        return f"_staging-{stage_id}"
+
     def __enter__(self) -> "Stage":
         return self
 
     def __exit__(self, *_error) -> None:
-        self._remove(self._root)
+        self._remove(self.root)
 
     def __truediv__(self, name: str) -> str:
-        return self.folder / f"{self._root}/{name}"
+        return self.folder / f"{self.root}/{name}"
 
     def names(self, name: str) -> list[str]:
-        return self.folder.names(f"{self._root}/{name}")
+        return self.folder.names(f"{self.root}/{name}")
 
     def write_text(self, name: str, text: str) -> None:
-        self.folder.write_text(f"{self._root}/{name}", text)
+        self.folder.write_text(f"{self.root}/{name}", text)
 
     def publish(self, name: str, target: str, replace: bool = True) -> None:
         """Move a staged dataset to ``target``. One that it replaces is kept under ``_superseded`` for rollback."""
         kept = self._set_aside(target) if replace and self.folder.exists(target) else None
         try:
-            self.folder.move(f"{self._root}/{name}", target)
+            self.folder.move(f"{self.root}/{name}", target)
         except Exception:
             if kept:
                 self.folder.move(kept, target)
@@ -139,7 +220,7 @@ class Stage:
         """Only an earlier dataset gives way, so that a mistyped path cannot displace a folder of other things."""
         if not all(name.startswith("part-") for name in self.folder.names_from_last(dataset)):
             raise FileExistsError(f"{self.folder / dataset} holds more than the part files of one dataset")
-        kept = f"{SUPERSEDED}/{self._id}/{dataset}"
+        kept = f"{SUPERSEDED}/{self.id}/{dataset}"
         self.folder.move(dataset, kept)
         return kept
 
@@ -184,9 +265,10 @@ def is_data_file(path: Column) -> Column:
     return ~path.rlike(_NOT_DATA)
 
 
-def data_files(folder: Folder) -> DataFrame:
-    """Every data file at any depth: relative ``path``, ``bytes`` and ``modified``. No content is read."""
-    files = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder.path)
+def data_files(folder: Folder, paths: list[str] | None = None) -> DataFrame:
+    """List every data file at any depth, or at some ``paths``: relative ``path``, ``bytes`` and ``modified``."""
+    reader = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(folder.path if paths is None else paths)
     return files.select(
         folder.relative_path(F.col("_metadata.file_path")).alias("path"),
         F.col("length").alias("bytes"),
