@@ -18,4 +18,4 @@ def latest_version_table(
     Pass each delivery to ``upsert``. The winner is decided by the rows and not by their arrival, so
     deliveries may come in any order and more than once.
     """
-    return KeyedTable(spark, path, schema, partial(greatest_per_key, keys=keys, by=version))
+    return KeyedTable(spark, path, schema, partial(greatest_per_key, keys=keys, by=version), keys)

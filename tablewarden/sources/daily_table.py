@@ -1,25 +1,54 @@
 """Upserts on plain Parquet for tables that grow by the day, so that old days are neither read nor rewritten."""
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
+from math import inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewarden.sources.files import Folder, Stage
-from tablewarden.sources.keyed_table import CHANGES, SNAPSHOT, commit_name, commit_number, live_commits
+from tablewarden.sources.files import SUPERSEDED, Folder, Stage
 from tablewarden.sources.schemas import as_struct
+from tablewarden.sources.tiers import FOLD_AFTER, newest_to_merge
 
+# A commit's folder holds its changes, those of all commits since some number, or the whole day. They sort that way.
+CHANGES, MERGED_FROM, SNAPSHOT = "changes", "merged-from-", "snapshot"
 _LOG = "_commits"
 
 
+def commit_name(number: int, kind: str) -> str:
+    return f"{number:012d}.{kind}"
+
+
+def commit_number(name: str) -> int:
+    return int(name.partition(".")[0])
+
+
+def first_commit(name: str) -> int:
+    """The earliest commit that a folder stands for."""
+    return 0 if name.endswith(SNAPSHOT) else int(name.partition(MERGED_FROM)[2] or commit_number(name))
+
+
+def live_commits(names: Sequence[str], end: float = inf) -> list[str]:
+    """Of a day's sorted folders, the fewest that hold each of its commits below ``end`` once."""
+    live = []
+    for name in reversed(names):
+        if commit_number(name) < end:
+            live.insert(0, name)
+            end = first_commit(name)
+    return live
+
+
 class DailyTable:
     """A table in folders ``<day_column>=<date>``, by the date of its column ``time``. It has one writer at a time.
 
-    As in a ``KeyedTable``, each day holds numbered commits, and readers apply ``merge``; all rows of a key have to
-    fall on one day. A day that reaches ``fold_after`` commits is rewritten on its own. Without ``merge``, upserts
-    only append, and as long as no day is replaced any Parquet reader can use the folder.
+    Each day holds numbered commits. As in a ``KeyedTable``, readers apply ``merge``; all rows of a key have to fall on
+    one day. Without ``merge``, upserts only append.
+
+    A day that reaches ``fold_after`` commits has its newest ones merged in tiers, so a read takes fewer folders than
+    that from it, and it never holds over twice as many. Merged commits stay for ``fold_after`` commits at most, for
+    the readers that began before. After ``settle``, any Parquet reader can use the folder of a table that only appends.
 
     A commit is first renamed into a log as a whole. Its days are then moved into place, and readers ignore it until
     all are. A writer that was stopped among the moves completes them with its next call.
@@ -33,19 +62,21 @@ class DailyTable:
         time: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
         day_column: str = "day",
-        fold_after: int = 30,
+        fold_after: int = FOLD_AFTER,
     ):
         self.folder = Folder(spark, path)
         self.schema = as_struct(schema).toNullable()
         self.time, self.merge, self.day_column, self.fold_after = time, merge, day_column, fold_after
         self._own_commits: dict[str, Stage] = {}
+        # The days that still hold replaced commits, and the commit that replaced them.
+        self._replaced_at: dict[str, int] = {}
 
     @property
     def day(self) -> Column:
         return F.col(self.time).cast("date").alias(self.day_column)
 
     def days(self) -> list[date]:
-        return [date.fromisoformat(name.partition("=")[2]) for name in self.folder.names()]
+        return list(map(self._day_of, self.folder.names()))
 
     def next_commit(self) -> int:
         last = self._last_logged()
@@ -53,25 +84,35 @@ class DailyTable:
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of some ``days``, or of all, as of the latest complete commit. No other day's files are listed."""
-        last = self._last_logged()
-        end = commit_number(last) + (not self.folder.names(f"{_LOG}/{last}")) if last else 0
+        end = self._complete_commits()
         folders = self.folder.names() if days is None else {self._day_folder(day) for day in days}
-        live = {folder: live_commits(self.folder, folder, end) for folder in folders}
-        paths = [self.folder / f"{folder}/{name}" for folder, names in live.items() for name in names]
-        reader = self.folder.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        needs_merge = self.merge and any(len(names) > 1 for names in live.values())
-        return self.merge(reader.parquet(*paths)).to(self.schema) if needs_merge else reader.parquet(*paths)
+        listed = {folder: self.folder.names(folder) for folder in folders}
+        # A writer that got far ahead during the listing may have retired commits of the version that it was for.
+        if self.next_commit() > end + 1:
+            return self.read(None if days is None else map(self._day_of, folders))
+        return self._rows({folder: live_commits(names, end) for folder, names in listed.items()})
 
     def upsert(self, rows: DataFrame, commit: int) -> None:
         """Merge ``rows`` into their days. A ``commit`` number that is already stored is not applied again."""
         touched = self._commit(self.merge(rows) if self.merge else rows, commit, CHANGES)
-        if self.merge:
-            self._fold([day for day in touched if len(live_commits(self.folder, day)) >= self.fold_after], commit)
+        live = {folder: live_commits(self.folder.names(folder)) for folder in touched}
+        self._fold({folder: names for folder, names in live.items() if len(names) >= self.fold_after}, commit)
+        self._retire([folder for folder, at in self._replaced_at.items() if at + self.fold_after <= commit])
 
     def replace_days(self, rows: DataFrame, days: Collection[date], commit: int) -> None:
         """Make ``rows``, which hold each key once, all that ``days`` hold."""
         self._commit(rows, commit, SNAPSHOT, also_empty=days)
 
+    def settle(self) -> None:
+        """Clear every day of the commits that have been merged or replaced, without waiting for their readers."""
+        self._retire(self.folder.names(), self._complete_commits())
+
+    def _rows(self, commits: dict[str, list[str]]) -> DataFrame:
+        paths = [self.folder / f"{folder}/{name}" for folder, names in commits.items() for name in names]
+        rows = self.folder.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
+        needs_merge = self.merge and any(len(names) > 1 for names in commits.values())
+        return self.merge(rows).to(self.schema) if needs_merge else rows
+
     def _commit(self, rows: DataFrame, commit: int, kind: str, also_empty: Iterable[date] = ()) -> list[str]:
         """Returns the day folders that were written."""
         if last := self._last_logged():
@@ -90,32 +131,42 @@ class DailyTable:
         self._withdraw(f"{_LOG}/{last}")
         touched = [target.partition("/")[0] for target in moves.values()]
         if kind == SNAPSHOT:
-            self._withdraw_replaced(touched, commit)
+            self._replaced(touched, commit)
         return touched
 
-    def _fold(self, folders: list[str], commit: int) -> None:
-        """Folding changes no row, so each day's snapshot can appear on its own."""
-        if not folders:
+    def _fold(self, live: dict[str, list[str]], commit: int) -> None:
+        """Folding changes no row, so each day's merged commit can appear on its own."""
+        if not live:
             return
+        sizes = {folder: [self.folder.total_bytes(f"{folder}/{name}") for name in live[folder]] for folder in live}
+        merged = {folder: names[-newest_to_merge(sizes[folder]) :] for folder, names in live.items()}
         with Stage(self.folder) as stage:
-            self._write(self.read(date.fromisoformat(folder.partition("=")[2]) for folder in folders), stage)
+            self._write(self._rows(merged).select("*", self.day).hint("rebalance", self.day_column), stage)
             for folder in stage.names("rows"):
-                snapshot = f"{folder}/{commit_name(commit, SNAPSHOT)}"
-                stage.publish(f"rows/{folder}", snapshot, replace=False)
-                self._own_commits[snapshot] = stage
-        self._withdraw_replaced(folders, commit)
-
-    def _withdraw_replaced(self, folders: Iterable[str], commit: int) -> None:
-        """The version before ``commit`` may still have readers. Of older ones, only this writer's own are removed."""
+                kind = SNAPSHOT if merged[folder] == live[folder] else f"{MERGED_FROM}{first_commit(merged[folder][0])}"
+                target = f"{folder}/{commit_name(commit, kind)}"
+                stage.publish(f"rows/{folder}", target, replace=False)
+                self._own_commits[target] = stage
+        self._replaced(list(live), commit)
+
+    def _replaced(self, folders: list[str], commit: int) -> None:
+        """The version before ``commit`` may still have readers, so only older ones are retired now."""
+        self._retire(folders, commit)
+        self._replaced_at |= dict.fromkeys(folders, commit)
+
+    def _retire(self, folders: Iterable[str], end: float = inf) -> None:
+        """Of the commits that were replaced before ``end``, this writer's own are removed and others set aside."""
         for folder in folders:
-            previous = live_commits(self.folder, folder, commit)
-            for name in self.folder.names(folder):
-                if previous and name < previous[0]:
-                    self._withdraw(f"{folder}/{name}")
+            names = [name for name in self.folder.names(folder) if commit_number(name) < end]
+            for path in (f"{folder}/{name}" for name in set(names).difference(live_commits(names))):
+                if not self._withdraw(path):
+                    self.folder.move(path, f"{SUPERSEDED}/{path}")
+            self._replaced_at.pop(folder, None)
 
-    def _withdraw(self, dataset: str) -> None:
+    def _withdraw(self, dataset: str) -> bool:
         if stage := self._own_commits.pop(dataset, None):
             stage.withdraw(dataset)
+        return stage is not None
 
     def _write(self, rows: DataFrame, stage: Stage) -> None:
         rows.to(self.schema).select("*", self.day).write.partitionBy(self.day_column).parquet(stage / "rows")
@@ -123,8 +174,16 @@ class DailyTable:
     def _moves(self, name: str) -> dict[str, str]:
         return {f"{_LOG}/{name}/{folder}": f"{folder}/{name}" for folder in self.folder.names(f"{_LOG}/{name}")}
 
+    def _complete_commits(self) -> int:
+        last = self._last_logged()
+        return commit_number(last) + (not self.folder.names(f"{_LOG}/{last}")) if last else 0
+
     def _last_logged(self) -> str | None:
         return next(self.folder.names_from_last(_LOG), None)
 
     def _day_folder(self, day: date) -> str:
         return f"{self.day_column}={day.isoformat()}"
+
+    @staticmethod
+    def _day_of(folder: str) -> date:
+        return date.fromisoformat(folder.partition("=")[2])

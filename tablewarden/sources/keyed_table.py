@@ -1,44 +1,28 @@
-"""Upserts on plain Parquet, for state that has to outlive a process."""
+"""Upserts on Parquet, for state that has to outlive a process."""
 
-from collections.abc import Callable
-from math import inf
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewarden.sources.files import Folder, Stage
+from tablewarden.functions.columns import named
 from tablewarden.sources.schemas import as_struct
+from tablewarden.sources.tiers import FOLD_AFTER, newest_to_merge
+from tablewarden.sources.versioned_table import Version, VersionedTable, partition_value
 
-CHANGES = "changes"
-SNAPSHOT = "snapshot"
-
-
-def commit_name(number: int, kind: str) -> str:
-    return f"{number:012d}.{kind}"
-
-
-def commit_number(name: str) -> int:
-    return int(name.partition(".")[0])
-
-
-def live_commits(folder: Folder, relative: str = "", end: float = inf) -> list[str]:
-    """Of a folder's commits with numbers below ``end``, the latest snapshot and the changes after it."""
-    live = []
-    for name in folder.names_from_last(relative):
-        if commit_number(name) < end:
-            live.insert(0, name)
-            if name.endswith(SNAPSHOT):
-                break
-    return live
+BUCKETS = 16
+_BUCKET = "_bucket"
 
 
 class KeyedTable:
-    """A stored table that takes upserts from one writer at a time.
+    """A stored table that takes upserts, in ``buckets`` by a hash of its ``keys``; without keys, in a single one.
 
-    An upsert adds one numbered folder of changed rows, renamed into place when complete. Its cost
-    follows the change, not the table, and a stop at any point leaves the table as it was. Readers apply
-    ``merge``, which reduces the rows of each key to one and must not depend on their order or grouping.
-    After ``fold_after`` commits the table is rewritten as a snapshot, so that reads stay short.
+    An upsert adds a part to each bucket that it changes, and all appear at once. Its cost follows the change, not the
+    table, and a stop at any point leaves the table as it was. Readers apply ``merge``, which reduces the rows of each
+    key to one and must not depend on their order or grouping. A bucket that reaches ``fold_after`` parts has its
+    newest ones merged; other buckets are neither read nor rewritten. The first commit fixes the number of buckets.
     """
 
     def __init__(
@@ -47,48 +31,73 @@ class KeyedTable:
         path: str,
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame],
-        fold_after: int = 30,
+        keys: Sequence[str] = (),
+        buckets: int = BUCKETS,
+        fold_after: int = FOLD_AFTER,
     ):
-        self.folder = Folder(spark, path)
         self.schema = as_struct(schema).toNullable()
-        self.merge = merge
-        self.fold_after = fold_after
-        self._own_commits: dict[str, Stage] = {}
+        self.merge, self.keys, self.fold_after = merge, list(keys), fold_after
+        self._buckets = buckets if keys else 1
+        self._table = VersionedTable(spark, path, self.schema[:].add(_BUCKET, "integer"), [_BUCKET])
+        self.folder = self._table.folder
+        # Parts that were folded away, by the commit from which they can be removed.
+        self._expiring: dict[int, list[str]] = {}
 
     def next_commit(self) -> int:
-        live = live_commits(self.folder)
-        return commit_number(live[-1]) + 1 if live else 0
+        return self._table.version().notes.get("next_commit", 0)
+
+    def parts_by_bucket(self) -> dict[int, list[str]]:
+        """The folders that hold each bucket's rows, oldest first."""
+        return _by_bucket(self._table.version().parts)
 
     def read(self) -> DataFrame:
-        """The table as of its latest commit."""
-        live = live_commits(self.folder)
-        return self.merge(self._rows(live)).to(self.schema) if len(live) > 1 else self._rows(live)
-
-    def upsert(self, rows: DataFrame, commit: int | None = None) -> None:
-        """Merge ``rows`` into the table. A ``commit`` number that is already stored is not applied again."""
-        live = live_commits(self.folder)
-        if len(live) < self.fold_after:
-            self._write(self.merge(rows), commit, CHANGES)
-        else:
-            self.replace(self.merge(self._rows(live).unionByName(rows)), commit)
-
-    def replace(self, rows: DataFrame, commit: int | None = None) -> None:
-        """Make ``rows``, which hold each key once, the whole table."""
-        previous = live_commits(self.folder)
-        self._write(rows, commit, SNAPSHOT)
-        # The previous version may still have readers. Of the older ones, only this writer's own are removed.
-        for name in [name for name in self._own_commits if previous and name < previous[0]]:
-            self._own_commits.pop(name).withdraw(name)
-
-    def _write(self, rows: DataFrame, commit: int | None, kind: str) -> None:
-        next_commit = self.next_commit()
-        if commit is not None and commit < next_commit:
-            return
-        name = commit_name(commit or next_commit, kind)
-        with Stage(self.folder) as stage:
-            rows.to(self.schema).write.parquet(stage / "rows")
-            stage.publish("rows", name, replace=False)
-        self._own_commits[name] = stage
-
-    def _rows(self, commits: list[str]) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet(*(self.folder / name for name in commits))
+        """The table as of its latest commit. Only buckets with several parts are merged, and so shuffled."""
+        buckets = self.parts_by_bucket().values()
+        settled = self._rows([parts[0] for parts in buckets if len(parts) == 1])
+        changed = [part for parts in buckets if len(parts) > 1 for part in parts]
+        return settled.union(self.merge(self._rows(changed)).to(self.schema)) if changed else settled
+
+    def upsert(self, rows: DataFrame, commit: int | None = None) -> bool:
+        """Merge ``rows`` into the table, unless the number ``commit`` is already stored; tell whether it was done.
+
+        If another writer commits meanwhile, this one fails with a ``Conflict`` and changes nothing.
+        """
+        base = self._table.version()
+        next_commit = base.notes.get("next_commit", 0)
+        commit = next_commit if commit is None else commit
+        if commit < next_commit:
+            return False
+        parts = base.parts + self._write(rows, base)
+        if folded := [part for bucket in _by_bucket(parts).values() for part in self._to_fold(bucket)]:
+            gone = set(folded)
+            parts = [part for part in parts if part not in gone] + self._write(self._rows(folded), base)
+        self._table.commit(base, parts, next_commit=commit + 1, buckets=base.notes.get("buckets", self._buckets))
+
+        # Readers of an earlier version get as many commits to finish as it takes to fill a bucket again.
+        self._expiring[commit + self.fold_after] = folded
+        for due in [number for number in self._expiring if number <= commit]:
+            self._table.release(self._expiring.pop(due))
+        return True
+
+    def _to_fold(self, bucket: list[str]) -> list[str]:
+        if len(bucket) < self.fold_after:
+            return []
+        return bucket[-newest_to_merge([self._table.part_bytes(part) for part in bucket]) :]
+
+    def _write(self, rows: DataFrame, base: Version) -> list[str]:
+        merged, buckets = self.merge(rows), base.notes.get("buckets", self._buckets)
+        if buckets == 1:
+            return self._table.write(merged.withColumn(_BUCKET, F.lit(0)))
+        bucket = F.pmod(F.xxhash64(*map(named, self.keys)), F.lit(buckets)).cast("int")
+        # Rebalancing gives a small bucket one file, and a large one as many tasks as it needs.
+        return self._table.write(merged.to(self.schema).withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET))
+
+    def _rows(self, parts: list[str]) -> DataFrame:
+        return self._table.read(parts).drop(_BUCKET)
+
+
+def _by_bucket(parts: Sequence[str]) -> dict[int, list[str]]:
+    buckets = defaultdict(list)
+    for part in parts:
+        buckets[int(partition_value(part, _BUCKET))].append(part)
+    return dict(buckets)

@@ -10,8 +10,9 @@ from tablewarden.functions.numbers import WHOLE, sum_or_zero
 from tablewarden.operators.ranking import greatest_per_key
 from tablewarden.plans.checkpoints import materialize
 from tablewarden.sources.daily_table import DailyTable
-from tablewarden.sources.keyed_table import KeyedTable
+from tablewarden.sources.keyed_table import BUCKETS, KeyedTable
 from tablewarden.sources.schemas import FLEET_SCHEMAS
+from tablewarden.sources.tiers import FOLD_AFTER
 from tablewarden.streaming.arrivals import unseen
 from tablewarden.streaming.base import StreamJob, in_batches, upserting
 from tablewarden.workload.digests import DIGEST, average_timer
@@ -30,9 +31,11 @@ class DigestSummary(StreamJob):
         instance string, thread_id bigint, event_id bigint, started_at timestamp_ntz, collected_at timestamp_ntz
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS, fold_after: int = FOLD_AFTER):
         super().__init__(spark, path)
-        self.table = KeyedTable(spark, self.folder / "summary", self.SCHEMA, self._add_up)
+        # Buckets go by server, because a collector's files cover some servers but most of their patterns.
+        summary = self.folder / "summary"
+        self.table = KeyedTable(spark, summary, self.SCHEMA, self._add_up, ["instance"], buckets, fold_after)
         self.seen = DailyTable(spark, self.folder / "_seen", self.SEEN_SCHEMA, "started_at")
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
@@ -72,7 +75,7 @@ class ThreadState(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         latest = partial(greatest_per_key, keys=THREAD, by=["event_id"])
-        self.table = KeyedTable(spark, self.folder / "threads", self.SCHEMA, latest)
+        self.table = KeyedTable(spark, self.folder / "threads", self.SCHEMA, latest, ["instance"])
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
         statements = events.where(is_event(STATEMENT)).select(*EVENT, "started_at", "timer_wait", shown_sql())
@@ -85,11 +88,17 @@ class ThreadState(StreamJob):
 class ProfileArchive(StreamJob):
     """The events that a collection profile covers, once each and unchanged, laid out by the day they started."""
 
-    def __init__(self, spark: SparkSession, path: str, profile: str = "baseline"):
+    def __init__(self, spark: SparkSession, path: str, profile: str = "baseline", fold_after: int = FOLD_AFTER):
         super().__init__(spark, path)
         self.is_covered = in_profile(profile)
-        schema = FLEET_SCHEMAS["perf_events"]
-        self.table = DailyTable(spark, self.folder / "events", schema, "started_at", day_column="event_date")
+        events, schema = self.folder / "events", FLEET_SCHEMAS["perf_events"]
+        self.table = DailyTable(spark, events, schema, "started_at", day_column="event_date", fold_after=fold_after)
+
+    def catch_up(self, events: DataFrame) -> DataFrame:
+        """Archive all that has arrived, and leave the folder so that any Parquet reader can use it."""
+        archive = super().catch_up(events)
+        self.table.settle()
+        return archive
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
         return in_batches(events.where(self.is_covered), self._advance, self.table)

@@ -12,6 +12,7 @@ from tablewarden.sources.daily_table import DailyTable
 from tablewarden.sources.files import Folder, data_files, publish_parquet
 from tablewarden.sources.jdbc import Database
 from tablewarden.sources.keyed_table import KeyedTable
+from tablewarden.sources.tiers import FOLD_AFTER, newest_to_merge
 from tests.support import assert_same_rows, csv_records, failing, visible_files
 
 BOM = b"\xef\xbb\xbf"
@@ -111,11 +112,41 @@ def test_a_keyed_table_applies_each_commit_once(spark, table, tmp_path):
 def test_folding_keeps_the_rows_and_removes_only_the_writers_own_commits(spark, table, tmp_path):
     change = table([("a", 1)], "key string, total long")
     counter_table(spark, tmp_path).upsert(change)
+    [foreign] = (tmp_path / "_data").iterdir()
     counters = counter_table(spark, tmp_path, fold_after=2)
     for _ in range(6):
+        begun = counters.read()
         counters.upsert(change)
     assert_same_rows(counters.read(), [("a", 7)])
-    assert [int(name.partition(".")[0]) for name in counters.folder.names()] == [0, 4, 5, 6]
+    assert_same_rows(begun, [("a", 6)])
+    # Of thirteen writes there remain the other writer's, the current one, and those that the last two commits folded.
+    assert foreign.exists() and len(list((tmp_path / "_data").iterdir())) == 6
+
+
+def test_a_fold_rewrites_only_the_bucket_that_changed_and_spares_its_large_part(spark, table, tmp_path):
+    keys = spark.range(20_000).selectExpr("string(id) AS key", "1L AS total")
+    counter_table(spark, tmp_path, keys=["key"], buckets=4).upsert(keys)
+    # The table keeps the number of buckets that it began with.
+    counters = counter_table(spark, tmp_path, keys=["key"], buckets=7, fold_after=3)
+    before = counters.parts_by_bucket()
+    for _ in range(5):
+        counters.upsert(table([("42", 10)], counters.schema))
+    after = counters.parts_by_bucket()
+    assert sorted(map(len, after.values())) == [1, 1, 1, 2]
+    assert {bucket: parts[:1] for bucket, parts in after.items()} == before
+    assert_same_rows(counters.read().groupBy("total").count(), [(1, 19_999), (51, 1)])
+
+
+def test_tiers_bound_both_the_commits_to_read_and_the_rewriting():
+    sizes, rewritten = [], 0
+    for _ in range(100_000):
+        sizes.append(1)
+        if len(sizes) >= FOLD_AFTER:
+            count = newest_to_merge(sizes)
+            sizes[-count:] = [sum(sizes[-count:])]
+            rewritten += sizes[-1]
+        assert len(sizes) < FOLD_AFTER
+    assert sum(sizes) == 100_000 and rewritten < 15 * 100_000
 
 
 MONDAY, TUESDAY = date(2026, 1, 5), date(2026, 1, 6)
@@ -141,6 +172,40 @@ def test_a_fold_leaves_the_files_of_other_days_alone(spark, table, tmp_path):
     assert all("3.snapshot" in file for file in counters.read([TUESDAY]).inputFiles())
 
 
+def test_two_hundred_appends_with_restarts_leave_few_folders_and_the_same_rows(spark, table, tmp_path):
+    rows, begun = [(MONDAY, number // 2) for number in range(200)], None
+    for commit, row in enumerate(rows):
+        if commit % 45 == 0:
+            log = DailyTable(spark, str(tmp_path), DAILY_COUNTS, "moment")
+        begun = log.read() if commit == 190 else begun
+        log.upsert(table([row], DAILY_COUNTS), commit)
+        assert len(list((tmp_path / "day=2026-01-05").iterdir())) <= 2 * FOLD_AFTER
+    assert_same_rows(log.read(), rows)
+    assert_same_rows(begun, rows[:190])
+    assert len(log.read().inputFiles()) < FOLD_AFTER
+    log.settle()
+    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("day"), rows)
+
+
+def test_small_appends_are_merged_without_the_large_one_and_through_a_stop(spark, table, tmp_path, monkeypatch):
+    def append(commit, day=MONDAY):
+        log.upsert(table([(day, commit)], DAILY_COUNTS), commit)
+
+    log = DailyTable(spark, str(tmp_path), DAILY_COUNTS, "moment", fold_after=3)
+    log.upsert(spark.range(100, 20_100).select(F.lit(MONDAY).alias("moment"), F.col("id").alias("total")), 0)
+    append(1)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "total_bytes", lambda *_: 1 / 0)
+        append(2)
+    for commit in (2, 3, 4):
+        append(commit)
+    # The writer has moved on, and clears the earlier day once its readers have had their time.
+    for commit in (5, 6, 7):
+        append(commit, TUESDAY)
+    assert [name[11:] for name in log.folder.names("day=2026-01-05")] == ["0.changes", "4.merged-from-1"]
+    assert sorted(total for _, total in log.read([MONDAY]).collect()) == [1, 2, 3, 4, *range(100, 20_100)]
+
+
 def test_a_commit_that_stops_among_its_days_is_unseen_until_it_is_completed(spark, table, tmp_path, monkeypatch):
     rows, move = table([(MONDAY, 1), (TUESDAY, 1)], DAILY_COUNTS), Folder.move
 
