@@ -17,6 +17,8 @@ TableSource = Callable[[str], DataFrame]
 
 # A backlog is worked off in batches of this many files, so that a stop loses little work. No result depends on it.
 FILES_PER_BATCH = 1000
+# By default Spark forgets files dated a week before the newest, and skips new ones of that age without an error.
+_NO_EXPIRY = "10000000d"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,8 +42,13 @@ def stream_table(
     schema: str | StructType | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Read a table as a stream of its files, oldest first. All but the fleet tables need a ``schema``."""
-    reader = spark.readStream.schema(schema or FLEET_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    """Read a table as a stream of its files, oldest first. All but the fleet tables need a ``schema``.
+
+    A file is known by its path and read exactly once, whatever its date, so restored files and copies that keep their
+    times are taken in. For that the stream remembers every path, at about 300 bytes of driver memory each.
+    """
+    reader = spark.readStream.schema(schema or FLEET_SCHEMAS[name])
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_NO_EXPIRY)
     # The file source refuses the path of a single file, but takes a pattern that matches only that path.
     return reader.parquet(f"{literal_pattern(folder)}/{{{name}.parquet}}")
 

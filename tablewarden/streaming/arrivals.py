@@ -9,9 +9,10 @@ from datetime import date, timedelta
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tablewarden.plans.scratch import Store
 from tablewarden.sources.daily_table import DailyTable
 from tablewarden.workload.events import EVENT
 
@@ -23,13 +24,19 @@ class Arrivals(NamedTuple):
     was_collected: Column
 
     @classmethod
-    def of(cls, events: DataFrame, margin: timedelta = timedelta(0)) -> "Arrivals":
-        """Both are widened by ``margin``, which is half a day at most."""
-        started, collected, by = F.col("started_at"), F.col("collected_at"), F.lit(margin)
-        days = F.array_union(*(F.collect_set(moment.cast("date")) for moment in (started - by, started + by)))
-        bounds = (bound.cast("string") for bound in (F.min(collected) - by, F.max(collected) + by))
-        found, *stretch = events.agg(days, *bounds).first()
-        return cls(found, collected.between(*(F.lit(bound).cast("timestamp_ntz") for bound in stretch)))
+    def of(cls, events: DataFrame) -> "Arrivals":
+        return cls._within(*events.agg(_extent(timedelta(0))).first()[0])
+
+    @classmethod
+    def while_storing(cls, events: DataFrame, store: Store, margin: timedelta) -> tuple[DataFrame, "Arrivals"]:
+        """Store a batch for several uses and measure it in that pass, widened by ``margin``: half a day at most."""
+        observation = Observation()
+        stored = store(events.observe(observation, _extent(margin).alias("extent")))
+        return stored, cls._within(*observation.get["extent"])
+
+    @classmethod
+    def _within(cls, days: list[date], *stretch: str | None) -> "Arrivals":
+        return cls(days, F.col("collected_at").between(*(F.lit(bound).cast("timestamp_ntz") for bound in stretch)))
 
     def read(self, table: DailyTable) -> DataFrame:
         """The stored events within these bounds. Files of other times are skipped by their statistics."""
@@ -57,3 +64,9 @@ def without_nearby_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             yield batch.take(first_rows["_row_min"].combine_chunks())
 
     return rows.mapInArrow(thin_out, rows.schema)
+
+
+def _extent(margin: timedelta) -> Column:
+    started, collected, by = F.col("started_at"), F.col("collected_at"), F.lit(margin)
+    days = F.array_union(*(F.collect_set(moment.cast("date")) for moment in (started - by, started + by)))
+    return F.struct(days, *(bound.cast("string") for bound in (F.min(collected) - by, F.max(collected) + by)))

@@ -13,6 +13,7 @@ from tablewarden.functions.numbers import div
 from tablewarden.operators.combine import join_lookup, union_all
 from tablewarden.operators.ranking import greatest_per_key
 from tablewarden.plans.checkpoints import materialize
+from tablewarden.plans.scratch import scratch_tables
 from tablewarden.plans.shipping import ship_package
 from tablewarden.plans.sizing import GROUP_ROWS, prefilter
 from tablewarden.sources.daily_table import DailyTable
@@ -66,8 +67,11 @@ class StatementLockWaits(StreamJob):
         return self.table.read().drop("started_at", "collected_at")
 
     def _advance(self, batch: DataFrame, number: int) -> None:
+        with scratch_tables(batch.sparkSession) as store:
+            self._match(*Arrivals.while_storing(batch, store, REACH), number)
+
+    def _match(self, batch: DataFrame, near: Arrivals, number: int) -> None:
         self.statements.upsert(batch.where(is_event(STATEMENT)), number)
-        near = Arrivals.of(batch, REACH)
         details = ("object_schema", "object_name", "started_at", "collected_at", seconds(picos()).alias("wait_sec"))
         new_waits = distinct_events(batch.where(is_event(LOCK_WAIT)), *details, F.lit(True).alias("is_new"))
         waits = materialize(union_all([new_waits, near.read(self.table)]))

@@ -3,7 +3,7 @@
 import os
 import time
 from datetime import datetime, timedelta
-from itertools import product
+from itertools import count, product
 from pathlib import Path
 
 import numpy as np
@@ -11,11 +11,13 @@ import pytest
 
 from tablewarden.extract.control import ControlTable, lookup_mark
 from tablewarden.sources.daily_table import DailyTable
-from tablewarden.sources.files import Stage
+from tablewarden.sources.files import Folder, Stage
+from tablewarden.sources.journal import Journal
 from tablewarden.sources.tables import read_table, stream_table
 from tablewarden.streaming import jobs
 from tablewarden.streaming.arrivals import without_nearby_copies
 from tablewarden.streaming.events import DigestSummary, ProfileArchive, ThreadState
+from tablewarden.streaming.intake import intake_audit
 from tablewarden.streaming.lock_waits import LockWaitAlarm
 from tablewarden.streaming.statement_waits import StatementLockWaits
 from tablewarden.workload.events import in_profile
@@ -109,15 +111,18 @@ def test_a_stop_between_the_writes_of_a_batch_loses_nothing(
     for table in STREAMS[name]:
         landing.deliver(table, odd_rows[table][:500])
         landing.deliver(table, odd_rows[table][500:])
-    publish, writes = Stage.publish, []
+    writes = count(1)
 
-    def stopping(stage, *arguments, **options):
-        writes.append(arguments)
-        if len(writes) == failing_write:
-            raise OSError("made-up failure")
-        publish(stage, *arguments, **options)
+    def stopping(commit):
+        def commit_or_stop(*arguments, **options):
+            if next(writes) == failing_write:
+                raise OSError("made-up failure")
+            return commit(*arguments, **options)
 
-    monkeypatch.setattr(Stage, "publish", stopping)
+        return commit_or_stop
+
+    monkeypatch.setattr(Stage, "publish", stopping(Stage.publish))
+    monkeypatch.setattr(Journal, "append", stopping(Journal.append))
     arguments = (spark, str(landing.folder), output.path, 1)
     with pytest.raises(Exception, match="made-up failure"):
         getattr(jobs, name)(*arguments)
@@ -196,6 +201,29 @@ def test_the_modification_times_of_files_do_not_change_the_result(spark, landing
     assert_matches_sql(deliver(0), sql_of(name), landing.folder)
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_files_of_any_age_are_read_once_after_a_restart(spark, landing, output, odd_rows, name):
+    landing.deliver("extract_control", odd_rows["extract_control"])
+    for part, days_back in enumerate([0, 8, 400, 40_000]):
+        for table in STREAMS[name]:
+            landing.deliver(table, odd_rows[table][part::4], modified=(NOON - timedelta(days_back)).timestamp())
+        result = getattr(jobs, name)(spark, str(landing.folder), output.path)
+    assert_matches_sql(result, sql_of(name), landing.folder)
+
+
+def test_the_intake_audit_tells_what_became_of_every_file(spark, landing, output, odd_rows):
+    for number in range(11):
+        landing.deliver("perf_events", odd_rows["perf_events"][number : number + 1])
+    jobs.stream_thread_state(spark, str(landing.folder), output.path, files_per_batch=1)
+    forget_last_commit(output)
+    landing.deliver("perf_events", [])
+    (landing.folder / "perf_events.parquet/0001.parquet").unlink()
+    os.utime(landing.folder / "perf_events.parquet/0002.parquet", (1, 1))
+    audit = sorted(rows_of(intake_audit(output, Folder(spark, str(landing.folder)), EVENTS)))
+    expected = [("removed", 0), ("rewritten", 1), *(("read", number) for number in range(2, 10))]
+    assert [row[1:3] for row in audit] == [*expected, ("waiting", 10), ("waiting", None)]
+
+
 @pytest.mark.parametrize("job", [DigestSummary, ProfileArchive, StatementLockWaits])
 def test_a_batch_reads_only_the_stored_days_that_it_touches(spark, landing, output, odd_rows, monkeypatch, job):
     def catch_up(rows):
