@@ -1,5 +1,6 @@
 """Reading a CSV export into a typed table, setting aside the rows that do not fit."""
 
+import posixpath
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from tablewarden.functions.columns import named
 from tablewarden.functions.text import parse_date
 from tablewarden.plans.parallel import run_each
 from tablewarden.sources.csv import csv_reader
+from tablewarden.sources.datasets import published_paths
 from tablewarden.sources.files import Folder, publish_parquet
 from tablewarden.sources.schemas import as_struct
 
@@ -34,7 +36,9 @@ def ingest(export_path: str, schema: StructType | str, output: Folder) -> Ingest
     as_text = StructType([StructField(name, StringType()) for name in (*schema.names, _RECORD)])
     reader = csv_reader(output.spark).schema(as_text).options(enforceSchema=False, columnNameOfCorruptRecord=_RECORD)
     malformed = _problem(F.col(_RECORD).isNotNull(), "wrong number of fields", F.col(_RECORD))
-    records = reader.csv(export_path).withColumn("_problem", F.coalesce(malformed, *map(_type_problem, schema)))
+    parent, name = posixpath.split(export_path.rstrip("/"))
+    paths = published_paths(Folder(output.spark, parent or "."), name)
+    records = reader.csv(paths).withColumn("_problem", F.coalesce(malformed, *map(_type_problem, schema)))
 
     is_good = F.col("_problem").isNull()
     tables = {

@@ -8,26 +8,29 @@ from tablewarden.functions.numbers import sum_or_zero
 from tablewarden.functions.text import parse_date
 from tablewarden.operators.combine import union_all
 from tablewarden.sources.csv import csv_reader
+from tablewarden.sources.datasets import all_current_paths
 from tablewarden.sources.files import Folder, data_files, is_data_file
 
 
 def inventory(folder: Folder) -> DataFrame:
     """One row per CSV dataset at any depth, with its records, data files, bytes and last change (UTC).
 
-    A dataset is a file or a folder named ``*.csv``. ``export_date`` is set for those under a day path.
+    A dataset is a file or a folder named ``*.csv``. ``export_date`` is set for those under a day path. Of one
+    that is published by manifest, only the current version counts.
     """
+    paths = all_current_paths(folder)
     records = (
         csv_reader(folder.spark)
         .schema("first_field string")
         .option("recursiveFileLookup", True)
-        .csv(folder.path)
+        .csv(paths)
         .groupBy(F.col("_metadata.file_path").alias("file"))
         .agg(F.count("*").alias("records"))
         .select(folder.relative_path(F.col("file")).alias("path"), "records")
         .where(is_data_file(F.col("path")))
     )
     # A file with only its header yields no record, so sizes come from the listing.
-    files = union_all([data_files(folder), records]).withColumn("path", _dataset(F.col("path")))
+    files = union_all([data_files(folder, paths), records]).withColumn("path", _dataset(F.col("path")))
     day = F.regexp_extract("path", r"(?:\A|/)([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]+\z", 1)
     return (
         files.where(F.col("path") != "")

@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 
 from tablewarden.functions.clock import at
 from tablewarden.plans.parallel import run_each
-from tablewarden.sources.csv import read_csv, write_csv
-from tablewarden.sources.files import Folder, Stage, publishing
+from tablewarden.sources.csv import write_csv
+from tablewarden.sources.datasets import drafting, publish_staged, read_exports
+from tablewarden.sources.files import Folder, Stage
 
 log = logging.getLogger(__name__)
 
@@ -26,8 +27,9 @@ def dataset_name(table: str, day: date) -> str:
 
 def publish_week(rows: DataFrame, table: str, day: date, output: Folder) -> None:
     """Publish all of ``rows`` as the dataset of ``day``'s week."""
-    with publishing(output.spark, output / dataset_name(table, day)) as staged:
-        write_csv(rows, staged, bom=False)
+    with drafting(output, dataset_name(table, day)) as draft:
+        write_csv(rows, draft.path, bom=False)
+        draft.publish()
 
 
 def export_weeks(
@@ -59,7 +61,7 @@ def describe_weeks(output: Folder, datasets: Sequence[str], schema: StructType,
     """Read weekly datasets back: the number of rows in each, and the span of time that they cover."""
     dataset = F.substring_index(output.relative_path(F.col("file")), "/", 1)
     return (
-        read_csv(output.spark, [output / name for name in datasets], schema)
+        read_exports(output, datasets, schema)
         .groupBy(F.col("_metadata.file_path").alias("file"))
         .agg(F.count("*").alias("rows"), F.min(time_column).alias("first"), F.max(time_column).alias("last"))
         .groupBy(dataset.alias("dataset_name"))
@@ -86,7 +88,7 @@ def _publish_in_one_pass(rows: DataFrame, table: str, moment: Column, output: Fo
         write_csv(rows.withColumn(_WEEK, _monday(moment)), stage / "weeks", bom=False, partition_by=_WEEK)
         weeks = [date.fromisoformat(name.partition("=")[2]) for name in stage.names("weeks")]
         for week in weeks:
-            stage.publish(f"weeks/{_WEEK}={week}", dataset_name(table, week))
+            publish_staged(stage, f"weeks/{_WEEK}={week}", dataset_name(table, week))
     return [dataset_name(table, week) for week in weeks]
 
 

@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewarden.extract.control import ControlTable
-from tablewarden.extract.publish import day_path
+from tablewarden.extract.publish import day_path, publish_split
 from tablewarden.extract.settings import ExtractSettings
 from tablewarden.extract.strategies import CreatedLastDay, FullSnapshot, IdIncrement, YearSnapshot
 from tablewarden.functions.clock import DAY, at, since_midnight
-from tablewarden.functions.columns import any_of, constant, named, row_hash
+from tablewarden.functions.columns import any_of, constant, count_below, named, row_hash
 from tablewarden.operators.cleanse import cleanse, distinct_rows
 from tablewarden.operators.ranking import greatest_per_key
-from tablewarden.plans.parallel import run_each
-from tablewarden.sources.csv import header_line, read_csv, write_csv
-from tablewarden.sources.files import Folder, Stage
+from tablewarden.sources.datasets import read_exports
+from tablewarden.sources.files import Folder
 from tablewarden.sources.tables import small_table
 
 # For each logical date, the id after which its export starts and the one with which it ends.
@@ -90,18 +89,7 @@ def _rebuild(
 
 def publish_days(rows: DataFrame, table: str, day_column: str, output: Folder, also_empty: Sequence[date] = ()) -> None:
     """Publish each day's rows under its day path. A day of ``also_empty`` without rows gets the header."""
-    header = header_line([name for name in rows.columns if name != day_column])
-    with Stage(output) as stage:
-        write_csv(rows, stage / "days", partition_by=day_column)
-        written = {name.partition("=")[2] for name in stage.names("days")}
-
-        def publish(day: str) -> None:
-            staged = f"days/{day_column}={day}"
-            if day not in written:
-                stage.write_text(f"{staged}/part-00000.csv", header)
-            stage.publish(staged, day_path(date.fromisoformat(day), table))
-
-        run_each(output.spark, sorted(written | {day.isoformat() for day in also_empty}), publish)
+    publish_split(rows, day_column, lambda day: day_path(date.fromisoformat(day), table), output, map(str, also_empty))
 
 
 def describe_days(
@@ -109,7 +97,7 @@ def describe_days(
 ) -> DataFrame:
     """Read published days back: ``logical_date``, ``path``, ``row_count`` and ``measures``, null for no rows."""
     calendar = [(day, day_path(day, table)) for day in days]
-    published = read_csv(output.spark, [output / path for _, path in calendar], schema)
+    published = read_exports(output, [path for _, path in calendar], schema)
     path = F.substring_index(output.relative_path(F.col("_metadata.file_path")), "/", 4)
     measured = published.groupBy(path.alias("path")).agg(F.count("*").alias("row_count"), *measures)
     described = small_table(output.spark, calendar, "logical_date date, path string").join(measured, "path", "left")
@@ -139,10 +127,5 @@ def _range_days(key: Column, ranges: IdRanges) -> tuple[Column, Column]:
     """Whether a key may lie in a range, and the days of all that hold it, by a binary search among their ends."""
     ends = sorted({end for bounds in ranges.values() for end in bounds}) or [0]
     days_up_to = [[day.isoformat() for day, (low, high) in ranges.items() if low < end <= high] for end in ends]
-    bounds, steps = constant(ends, "array<long>"), [1 << bit for bit in reversed(range(len(ends).bit_length()))]
-    ends_below = F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda below, step: F.when(F.get(bounds, below + step - 1) < key, below + step).otherwise(below),
-    )
+    ends_below = count_below(constant(ends, "array<long>"), len(ends), key)
     return (key > ends[0]) & (key <= ends[-1]), F.get(constant(days_up_to, "array<array<date>>"), ends_below)

@@ -1,6 +1,6 @@
 """One table's extract for one day: choose, drop repeats, order, cleanse and publish."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Container, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from tablewarden.extract.strategies import IdIncrement, Scope, Strategy
 from tablewarden.functions.columns import named, row_hash
 from tablewarden.operators.cleanse import cleanse, distinct_rows
-from tablewarden.sources.csv import write_csv
-from tablewarden.sources.files import Folder, Stage
+from tablewarden.plans.parallel import run_each
+from tablewarden.sources.csv import header_line, write_csv
+from tablewarden.sources.datasets import current_paths, drafting, publish_staged
+from tablewarden.sources.files import Folder, Stage, literal_pattern
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,13 @@ def day_path(day: date, table: str) -> str:
     return f"{day.isoformat().replace('-', '/')}/{table}.csv"
 
 
+def published_days(output: Folder, table: str, besides: Container[date] = ()) -> list[date]:
+    """The days, in order, for which ``output`` holds a complete export of ``table``."""
+    paths = output.matching(f"[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]/{literal_pattern(table)}.csv")
+    days = (date(*map(int, path.split("/")[:3])) for path in paths)
+    return [day for day in days if day not in besides and current_paths(output, day_path(day, table))]
+
+
 def extract_rows(rows: DataFrame, strategy: Strategy, scope: Scope) -> DataFrame:
     """The rows that a run publishes.
 
@@ -50,19 +59,53 @@ def extract_rows(rows: DataFrame, strategy: Strategy, scope: Scope) -> DataFrame
 
 def publish_csv(rows: DataFrame, output: Folder, path: str, **measures: Column) -> Mapping[str, Any]:
     """Publish ``rows`` as the export ``path``. Returns ``row_count`` and any ``measures``, from the same pass."""
-    observation = Observation()
-    aggregates = [measure.alias(name) for name, measure in {"row_count": F.count("*"), **measures}.items()]
+    with drafting(output, path) as draft:
+        measured = _write_measured(rows, draft.path, **measures)
+        draft.publish()
+    return measured
+
+
+def publish_split(
+    rows: DataFrame, column: str, path_of: Callable[[str], str], output: Folder, also_empty: Iterable[str] = ()
+) -> None:
+    """Publish the rows of each value of ``column`` as an export of their own, from one pass over them.
+
+    Values are given as text. One of ``also_empty`` without rows gets the header.
+    """
+    header = header_line([name for name in rows.columns if name != column])
     with Stage(output) as stage:
-        write_csv(rows.observe(observation, *aggregates), stage / "export")
-        stage.publish("export", path)
-    return observation.get
+        write_csv(rows, stage / "split", partition_by=column)
+        written = {name.partition("=")[2] for name in stage.names("split")}
 
+        def publish(value: str) -> None:
+            staged = f"split/{column}={value}"
+            if value not in written:
+                stage.write_text(f"{staged}/part-00000.csv", header)
+            publish_staged(stage, staged, path_of(value))
 
-def publish_extract(rows: DataFrame, table: str, strategy: Strategy, scope: Scope, output: Folder) -> Export:
-    """Publish a table's extract under its day path, replacing only that export. No mark is stored."""
-    extracted, path = extract_rows(rows, strategy, scope), day_path(scope.logical_date, table)
+        run_each(output.spark, sorted(written.union(also_empty)), publish)
+
+
+def write_extract(rows: DataFrame, table: str, strategy: Strategy, scope: Scope, path: str) -> Export:
+    """Write a table's extract to the path of a draft, and return its record."""
+    extracted = extract_rows(rows, strategy, scope)
     if not isinstance(strategy, IdIncrement):
-        return Export(table, scope.logical_date, strategy.mode, **publish_csv(extracted, output, path))
+        return Export(table, scope.logical_date, strategy.mode, **_write_measured(extracted, path))
     last_id = F.coalesce(F.max(strategy.key(rows)), F.lit(scope.from_id))
-    measured = publish_csv(extracted, output, path, last_id=last_id)
+    measured = _write_measured(extracted, path, last_id=last_id)
     return Export(table, scope.logical_date, strategy.mode, from_id=scope.from_id, **measured)
+
+
+def publish_extract(rows: DataFrame, table: str, strategy: Strategy, scope: Scope, output: Folder) -> Export:
+    """Publish a table's extract under its day path, replacing only that export. No mark is stored."""
+    with drafting(output, day_path(scope.logical_date, table)) as draft:
+        export = write_extract(rows, table, strategy, scope, draft.path)
+        draft.publish()
+    return export
+
+
+def _write_measured(rows: DataFrame, path: str, **measures: Column) -> Mapping[str, Any]:
+    observation = Observation()
+    aggregates = [measure.alias(name) for name, measure in {"row_count": F.count("*"), **measures}.items()]
+    write_csv(rows.observe(observation, *aggregates), path)
+    return observation.get

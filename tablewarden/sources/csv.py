@@ -16,7 +16,7 @@ _DIALECT = {"header": True, "escape": '"'}
 
 
 def write_csv(rows: DataFrame, path: str, bom: bool = True, partition_by: str | None = None) -> None:
-    """Write a new folder of CSV files that keeps the order of ``rows``.
+    """Write CSV files that keep the order of ``rows`` into a folder that holds none yet.
 
     Without ``partition_by``, an empty table still gives one file with the header.
     """
@@ -28,7 +28,7 @@ def write_csv(rows: DataFrame, path: str, bom: bool = True, partition_by: str |
         rows = rows.withColumnRenamed(columns[0], BYTE_ORDER_MARK + columns[0])
     # A lone empty field would be a blank line, which readers skip.
     nothing = '""' if len(columns) == 1 else ""
-    writer = rows.write.options(
+    writer = rows.write.mode("append").options(
         **_DIALECT,
         lineSep="\n",
         nullValue=nothing,

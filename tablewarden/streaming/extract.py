@@ -11,6 +11,7 @@ from tablewarden.extract.strategies import IdIncrement
 from tablewarden.functions.columns import row_fingerprint
 from tablewarden.operators.cleanse import cleanse
 from tablewarden.sources.csv import read_csv
+from tablewarden.sources.datasets import current_paths
 from tablewarden.sources.files import Stage
 from tablewarden.sources.tables import small_table
 from tablewarden.streaming.arrivals import without_nearby_copies
@@ -41,7 +42,8 @@ class IncrementalExtract(StreamJob):
         return cleanse(fresh.drop(*halves)).writeStream.foreachBatch(self._publish)
 
     def result(self) -> DataFrame:
-        return read_csv(self.spark, [self.folder / name for name in self.folder.names()], self.schema)
+        paths = [path for name in self.folder.names() for path in current_paths(self.folder, name)]
+        return read_csv(self.spark, paths, self.schema)
 
     def _first_start_mark(self, mark: int) -> int:
         """The mark given at the very first start, so that a restart selects the same rows."""

@@ -10,6 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.sources.datasets import current_paths
+from tablewarden.sources.files import Folder
+
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in their order. Going through Arrow keeps far-off times exact."""
@@ -69,6 +72,14 @@ def csv_records(dataset: str | Path) -> list[list[str]]:
     return records
 
 
+def published_ids(folder: Folder, dataset: str) -> list[int] | None:
+    """The sorted numbers in the first column of an export's current version; none if it is not published."""
+    paths = list(map(Path, current_paths(folder, dataset)))
+    files = [file for path in paths for file in (path.glob("part-*") if path.is_dir() else [path])]
+    lines = (line for file in files for line in file.read_text().splitlines()[1:])
+    return sorted(int(line.partition(",")[0]) for line in lines) if paths else None
+
+
 def visible_files(folder: str | Path) -> dict[str, bytes]:
     """The content of every file that a reader of the folder would see, by relative path."""
     files = (path.relative_to(folder) for path in Path(folder).rglob("*") if path.is_file())
