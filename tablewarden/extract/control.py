@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from dataclasses import astuple
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tablewarden.extract.strategies import IdIncrement
 from tablewarden.operators.combine import union_all
 from tablewarden.operators.ranking import greatest_per_key
 from tablewarden.sources.files import Folder
+from tablewarden.sources.journal import Conflict
 from tablewarden.sources.keyed_table import KeyedTable
 from tablewarden.sources.tables import TableSource, small_table
 
@@ -38,6 +40,7 @@ class ControlTable:
         self._table = KeyedTable(spark, path, f"{_EXPORT_SCHEMA}, commit bigint", last_write)
         self._initial_marks = initial_marks
         self._writing = threading.Lock()
+        self._known: _State | None = None
 
     @classmethod
     def beside(cls, exports: Folder, initial_marks: DataFrame | None = None) -> "ControlTable":
@@ -52,35 +55,64 @@ class ControlTable:
 
     def state_for(self, day: date) -> tuple[dict[str, int], dict[str, Export]]:
         """By table: the marks that are set, and the exports already committed for ``day``."""
-        is_needed = F.col("logical_date").isNull() | (F.col("logical_date") == day)
-        rows = self._rows().where(is_needed).drop("commit").collect()
-        marks = {row.table_name: row.last_id for row in rows if row.logical_date is None and row.last_id is not None}
-        return marks, {row.table_name: Export(*row) for row in rows if row.logical_date is not None}
+        state = self._state(day)
+        return state.marks, state.exports
 
     def upsert_marks(self, marks: DataFrame) -> None:
         """Store ``(table_name, last_id)`` rows. The last write wins, so this can also set a mark back."""
-        self._upsert(marks.select("table_name", "last_id"))
+        with self._writing:
+            self._upsert(marks.select("table_name", "last_id"), self._table.next_commit())
 
     def commit(self, export: Export) -> None:
-        """Record a published export and, if it held new ids, move the table's mark."""
-        rows = [astuple(export)]
-        if export.last_id != export.from_id:
-            rows.append((export.table_name, None, None, None, None, export.last_id))
-        self._upsert(small_table(self._spark, rows, _EXPORT_SCHEMA))
+        """Record a published export and, if it held new ids, move the table's mark, in one compare-and-set.
 
-    def confirm(self, export: Export) -> None:
-        """Finish what a stopped run may have left of committing ``export``. One write commits it here, so nothing."""
+        It is a ``Conflict`` if the day has another export, or the mark is no longer the one that the export started
+        from. Committing the same export again changes nothing.
+        """
+        table = export.table_name
+        with self._writing:
+            state = self._state(export.logical_date)
+            if state.exports.get(table) == export:
+                return
+            if table in state.exports or (export.from_id is not None and self._has_moved(export, state.marks)):
+                raise Conflict(f"{table} has been committed by another run since the export {export.path} began")
+            moved = {table: export.last_id} if export.last_id != export.from_id else {}
+            rows = [astuple(export), *((table, None, None, None, None, mark) for mark in moved.values())]
+            self._upsert(small_table(self._spark, rows, _EXPORT_SCHEMA), state.commit)
+            self._known = _State(state.commit + 1, state.day, state.marks | moved, state.exports | {table: export})
+
+    def _has_moved(self, export: Export, marks: Mapping[str, int]) -> bool:
+        return marks.get(export.table_name, export.from_id) != export.from_id
+
+    def _state(self, day: date) -> "_State":
+        """The stored rows are read again only if someone else has committed since."""
+        commit, state = self._table.next_commit(), self._known
+        if state is None or (state.commit, state.day) != (commit, day):
+            is_mark = F.col("logical_date").isNull() & F.col("last_id").isNotNull()
+            rows = self._rows().where(is_mark | (F.col("logical_date") == day)).drop("commit").collect()
+            marks = {row.table_name: row.last_id for row in rows if row.logical_date is None}
+            exports = {row.table_name: Export(*row) for row in rows if row.logical_date is not None}
+            self._known = state = _State(commit, day, marks, exports)
+        return state
 
     def _rows(self) -> DataFrame:
         if self._initial_marks is not None and self._table.next_commit() == 0:
             return self._initial_marks.select("table_name", "last_id").to(self._table.schema)
         return self._table.read()
 
-    def _upsert(self, rows: DataFrame) -> None:
-        with self._writing:
-            commit = self._table.next_commit()
-            changes = rows.withColumn("commit", F.lit(commit)).to(self._table.schema)
-            self._table.upsert(changes if commit else changes.union(self._rows()))
+    def _upsert(self, rows: DataFrame, commit: int) -> None:
+        changes = rows.withColumn("commit", F.lit(commit)).to(self._table.schema)
+        if not self._table.upsert(changes if commit else changes.union(self._rows()), commit):
+            raise Conflict(f"another run has just written to {self._table.folder.path}")
+
+
+class _State(NamedTuple):
+    """What a control table held for one day before the given commit."""
+
+    commit: int
+    day: date
+    marks: dict[str, int]
+    exports: dict[str, Export]
 
 
 def lookup_mark(marks: DataFrame, table: str) -> int:

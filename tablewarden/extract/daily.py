@@ -1,28 +1,34 @@
 """The daily run over all configured tables."""
 
+import logging
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
-from datetime import datetime, timedelta
+from dataclasses import asdict, dataclass, replace
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.extract.control import ControlTable
-from tablewarden.extract.publish import Export, day_path, publish_extract
+from tablewarden.extract.lease import Lease
+from tablewarden.extract.publish import Export, day_path, write_extract
 from tablewarden.extract.settings import ExtractSettings
 from tablewarden.extract.strategies import IdIncrement, Scope
 from tablewarden.operators.cleanse import distinct_rows
 from tablewarden.operators.combine import union_all
 from tablewarden.plans.parallel import run_each
+from tablewarden.sources.datasets import Ticket, drafting, revoke
 from tablewarden.sources.files import Folder
+from tablewarden.sources.journal import Conflict
 from tablewarden.sources.tables import TableSource, small_table
 
+log = logging.getLogger(__name__)
+
 MANIFEST_SCHEMA = "table_name string, extract_mode string, row_count bigint, new_last_id bigint, path string"
 
 
 @dataclass(frozen=True)
 class DailyExtract:
-    """Extracts the tables of ``settings`` from ``source`` into ``output``. Only one run may be active at a time."""
+    """Extracts the tables of ``settings`` from ``source`` into ``output``."""
 
     source: TableSource
     settings: ExtractSettings
@@ -35,22 +41,26 @@ class DailyExtract:
         A table is committed only after its export is in place, and a committed table is left alone, so a
         stopped run is simply started again. A table that still fails after its retries does not stop the
         others; it is raised at the end in a ``PartialFailure``.
+
+        Only one run per output folder is active. A second is ``Refused`` before it writes anything. One that has
+        fallen silent is taken over, and should it wake, it is ``Superseded`` and can neither publish nor move a mark.
         """
-        spark, settings = self.output.spark, self.settings
-        scope = settings.scope(logical_time, now)
-        marks, committed = self.control.state_for(scope.logical_date)
+        spark, settings, scope = self.output.spark, self.settings, self.settings.scope(logical_time, now)
+        with Lease(self.output, settings.dead_after_seconds, settings.heartbeat_seconds) as lease:
+            self._finish_earlier_runs(lease, scope.logical_date)
+            marks, committed = self.control.state_for(scope.logical_date)
+            published = dict(committed)
+
+            def extract(table: str) -> Export:
+                if table not in published:
+                    above_mark = replace(scope, from_id=marks.get(table, scope.from_id))
+                    published[table] = self._publish(table, above_mark, lease)
+                self.control.commit(published[table])
+                lease.drop_notes(lambda note: Ticket(*note["ticket"]).dataset == published[table].path)
+                return published[table]
 
-        def extract(table: str) -> Export:
-            if table in committed:
-                self.control.confirm(committed[table])
-                return committed[table]
-            above_mark = replace(scope, from_id=marks.get(table, scope.from_id))
-            export = publish_extract(self.source(table), table, settings.tables[table], above_mark, self.output)
-            self.control.commit(export)
-            return export
-
-        delay = timedelta(seconds=settings.retry_delay_seconds)
-        exports = run_each(spark, settings.tables, extract, settings.retries, delay, settings.tables_at_once)
+            retrying = settings.retries, timedelta(seconds=settings.retry_delay_seconds)
+            exports = run_each(spark, settings.tables, extract, *retrying, settings.tables_at_once, final=Conflict)
         return self._manifest(exports.values())
 
     def preview(self, logical_time: datetime, now: datetime | None = None) -> DataFrame:
@@ -64,6 +74,37 @@ class DailyExtract:
             for table in self.settings.tables
         )
 
+    def _publish(self, table: str, scope: Scope, lease: Lease) -> Export:
+        """The draft is noted in the lease first. So either a successor knows of it, or this run knows of that one."""
+        with drafting(self.output, day_path(scope.logical_date, table)) as draft:
+            export = write_extract(self.source(table), table, self.settings.tables[table], scope, draft.path)
+            lease.note(ticket=draft.ticket, export=asdict(export) | {"logical_date": str(scope.logical_date)})
+            try:
+                draft.publish()
+            except Exception:
+                # A revoked draft fails as any broken move does, and only the lease can tell which it was.
+                lease.renew()
+                raise
+        return export
+
+    def _finish_earlier_runs(self, lease: Lease, day: date) -> None:
+        """Revoke what earlier runs were about to publish, and commit what they did publish, so that it is not repeated.
+
+        Only a run that has ended is sure not to commit any more. What such a run left of this day is published afresh.
+        """
+        redone, settled = {day_path(day, table) for table in self.settings.tables}, []
+        for note in lease.notes:
+            ticket, fields = Ticket(*note["ticket"]), note["export"]
+            if note["has_ended"] and ticket.dataset in redone:
+                continue
+            if revoke(self.output, ticket):
+                try:
+                    self.control.commit(Export(**fields | {"logical_date": date.fromisoformat(fields["logical_date"])}))
+                except Conflict as conflict:
+                    log.warning("%s stays uncommitted: %s", ticket.dataset, conflict)
+            settled.append(note)
+        lease.drop_notes(lambda note: note in settled)
+
     def _manifest(self, exports: Iterable[Export]) -> DataFrame:
         rows = [(e.table_name, e.extract_mode, e.row_count, e.last_id, e.path) for e in exports]
         return small_table(self.output.spark, rows, MANIFEST_SCHEMA)

@@ -34,6 +34,9 @@ class ExtractSettings:
     retries: int = 2
     retry_delay_seconds: float = 300
     tables_at_once: int = 8
+    # A run shows that it is alive this often. After so long a silence it counts as dead, and another may take over.
+    heartbeat_seconds: float = 60
+    dead_after_seconds: float = 600
     # By table, the whole-number column in whose ranges a database is read in parallel.
     split_columns: Mapping[str, str] = field(default_factory=dict)
 

@@ -14,23 +14,28 @@ from tablewarden.extract.daily import DailyExtract
 from tablewarden.extract.publish import Export
 from tablewarden.functions.columns import named
 from tablewarden.operators.combine import union_all
-from tablewarden.sources.csv import read_csv
+from tablewarden.sources.datasets import read_exports
 from tablewarden.sources.files import Folder, publish_parquet
 from tablewarden.sources.jdbc import Database, text_literal
 from tablewarden.sources.tables import small_table
 
+_ONE_ROW_TABLES = {"derby": "SYSIBM.SYSDUMMY1", "oracle": "DUAL"}
+
 
 class MarksTable(Protocol):
     def read(self) -> DataFrame:
         """Rows of ``table_name`` and ``last_id``, one per table."""
 
-    def upsert(self, table: str, last_id: int) -> None:
-        """Set one table's mark, and leave all other rows and columns as they are."""
+    def upsert(self, table: str, last_id: int, expected: int) -> None:
+        """Set one table's mark if it is ``expected``, null or missing. All other rows and columns stay as they are."""
 
 
 @dataclass(frozen=True)
 class ParquetMarks:
-    """A control table in a folder of Parquet files, which each change replaces as a whole."""
+    """A control table in a plain folder of Parquet files, which each change replaces as a whole.
+
+    Such a folder offers no compare-and-set, so only the lease keeps writers apart. A ``ControlTable`` has both.
+    """
 
     spark: SparkSession
     path: str
@@ -38,9 +43,10 @@ class ParquetMarks:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
-    def upsert(self, table: str, last_id: int) -> None:
+    def upsert(self, table: str, last_id: int, expected: int) -> None:
         marks, new = self.read(), small_table(self.spark, [(table, last_id)], "table_name string, _new bigint")
-        merged = marks.join(new, "table_name", "full").withColumn("last_id", F.coalesce("_new", "last_id"))
+        mark = F.when(F.col("last_id") != expected, F.col("last_id")).otherwise(F.coalesce("_new", "last_id"))
+        merged = marks.join(new, "table_name", "full").withColumn("last_id", mark)
         publish_parquet(merged.to(marks.schema).coalesce(1), self.path)
 
 
@@ -54,12 +60,19 @@ class DatabaseMarks:
     def read(self) -> DataFrame:
         return self.database.scan(self.table)
 
-    def upsert(self, table: str, last_id: int) -> None:
-        name = text_literal(table)
-        if self.database.count(self.table, f"table_name = {name}"):
-            self.database.execute(f"UPDATE {self.table} SET last_id = {last_id:d} WHERE table_name = {name}")
+    def upsert(self, table: str, last_id: int, expected: int) -> None:
+        """One statement compares, and then updates or inserts. On MySQL, ``table_name`` has to be a unique key."""
+        name, product = text_literal(table), self.database.url.split(":")[1]
+        insert = f"(table_name, last_id) VALUES ({name}, {last_id:d})"
+        update = f"last_id = CASE WHEN last_id <> {expected:d} THEN last_id ELSE {last_id:d} END"
+        if product in ("mysql", "mariadb"):
+            self.database.execute(f"INSERT INTO {self.table} {insert} ON DUPLICATE KEY UPDATE {update}")
         else:
-            self.database.execute(f"INSERT INTO {self.table} (table_name, last_id) VALUES ({name}, {last_id:d})")
+            one_row = _ONE_ROW_TABLES.get(product, "(SELECT 1 AS one) one_row")
+            self.database.execute(
+                f"MERGE INTO {self.table} marks USING {one_row} ON (marks.table_name = {name})"
+                f" WHEN MATCHED THEN UPDATE SET {update} WHEN NOT MATCHED THEN INSERT {insert}"
+            )
 
 
 class WriteBackControl(ControlTable):
@@ -81,15 +94,14 @@ class WriteBackControl(ControlTable):
         return self._set_marks(), super().state_for(day)[1]
 
     def commit(self, export: Export) -> None:
+        """Record the export, then write its mark. Committing it again makes up for a stop between the two."""
         super().commit(export)
-        self.confirm(export)
-
-    def confirm(self, export: Export) -> None:
-        """Write the export's mark, unless it held no new ids or the source's mark has moved since it began."""
         if export.last_id != export.from_id:
             with self._writing_back:
-                if self._set_marks().get(export.table_name, export.from_id) == export.from_id:
-                    self._source_marks.upsert(export.table_name, export.last_id)
+                self._source_marks.upsert(export.table_name, export.last_id, expected=export.from_id)
+
+    def _has_moved(self, export: Export, marks: Mapping[str, int]) -> bool:
+        return super()._has_moved(export, self._set_marks())
 
     def _set_marks(self) -> dict[str, int]:
         return dict(self.marks().dropna().collect())
@@ -103,7 +115,7 @@ def describe_run(extract: DailyExtract, day: date, date_columns: Mapping[str, Se
     marks, exports = extract.control.state_for(day)
 
     def describe(table: str, export: Export) -> DataFrame:
-        published = read_csv(extract.output.spark, extract.output / export.path, extract.source(table).schema)
+        published = read_exports(extract.output, export.path, extract.source(table).schema)
         nulls = sum((F.count_if(named(name).isNull()) for name in date_columns[table]), F.lit(0).cast("long"))
         return published.agg(
             F.lit(day).alias("logical_date"),

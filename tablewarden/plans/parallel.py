@@ -32,13 +32,19 @@ def run_each(
     retries: int = 0,
     retry_delay: timedelta = timedelta(0),
     at_once: int = 8,
+    final: type[Exception] | tuple[type[Exception], ...] = (),
 ) -> dict[Name, Result]:
-    """Call ``work`` for every name. Failures are raised together, after all other names have finished."""
+    """Call ``work`` for every name. Failures are raised together, after all other names have finished.
+
+    A ``final`` failure is one that trying again cannot mend.
+    """
 
     def attempt(name: Name) -> Result:
         for _ in range(retries):
             try:
                 return work(name)
+            except final:
+                raise
             except Exception as error:
                 log.warning("%s failed and is tried again in %s: %s", name, retry_delay, error)
                 time.sleep(retry_delay.total_seconds())
