@@ -13,12 +13,13 @@ from tablewarden.extract import audits, profiling
 from tablewarden.extract.backfill import backfill, backfill_ranges, date_range, describe_days, logged_ranges
 from tablewarden.extract.control import ControlTable, advance_marks, lookup_mark
 from tablewarden.extract.daily import DailyExtract
+from tablewarden.extract.first_load import FirstLoad
 from tablewarden.extract.publish import day_path, publish_extract
 from tablewarden.extract.settings import ExtractSettings
 from tablewarden.extract.strategies import Strategy, YearSnapshot
 from tablewarden.operators.cleanse import cleanse
 from tablewarden.operators.profile import per_table
-from tablewarden.sources.csv import read_csv
+from tablewarden.sources.datasets import read_exports
 from tablewarden.sources.files import Folder, output_folder
 from tablewarden.sources.tables import parquet_source, read_table, small_table
 
@@ -94,7 +95,21 @@ def extract_id_increment(
     extract = _daily_extract(spark, data_dir, output, SALESDB.only(table))
     extract.run(logical_time)
     path = day_path(SALESDB.logical_date(logical_time), table)
-    return read_csv(spark, extract.output / path, extract.source(table).schema)
+    return read_exports(extract.output, path, extract.source(table).schema)
+
+
+def first_load_portions(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    table: str = "contract_items",
+    split_columns: str = "contract_id,id",
+    portions: int = 32,
+) -> DataFrame:
+    """Export a large table for the first time in balanced, resumable portions, and describe each as published."""
+    load = FirstLoad(read_table(spark, data_dir, table), table, output_folder(spark, output, "first-load"))
+    load.run(split_columns.split(","), portions)
+    return load.describe()
 
 
 def backfill_created_days(
@@ -230,4 +245,4 @@ def _publish(
     rows, folder = read_table(spark, data_dir, table), output_folder(spark, output, "extract")
     scope = SALESDB.scope(logical_time, now)
     export = publish_extract(rows, table, strategy or SALESDB.tables[table], scope, folder)
-    return read_csv(spark, folder / export.path, rows.schema)
+    return read_exports(folder, export.path, rows.schema)
