@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.migration import catalog, checks, render
 from tablewarden.migration.database import DatabaseMigration, convert
-from tablewarden.migration.load import ParquetTarget, Target, load_table, target_in
+from tablewarden.migration.load import ParquetTarget, Target, VersionedTarget, load_table, target_in
 from tablewarden.migration.script import BATCH_SIZE, LoadScript, keyed_batches
 from tablewarden.operators.profile import per_table
 from tablewarden.plans.checkpoints import work_folder
@@ -15,6 +15,7 @@ from tablewarden.plans.parallel import run_each
 from tablewarden.sources.files import Folder, output_folder, publish_text
 from tablewarden.sources.jdbc import Database
 from tablewarden.sources.tables import parquet_source, read_table, read_tables
+from tablewarden.sources.versioned_table import VersionedTable
 
 INSTANCE, SCHEMA = "db-00001", "salesdb"
 TABLES = ("contract_items", "end_users", "extract_control", "integrated_sales", "sales_contracts")
@@ -103,6 +104,22 @@ def migration_load_target(
     return target.read()
 
 
+def migration_partitioned_load(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    table: str = "integrated_sales",
+    partition_by: str = "sales_year,sales_month",
+    load_id: str = "initial",
+) -> DataFrame:
+    """Append a table to a partitioned target in one step, creating that if need be, and count each partition's rows."""
+    rows, columns = read_table(spark, data_dir, table), partition_by.split(",")
+    path = output_folder(spark, output, "target") / f"{table}.parquet"
+    target = VersionedTarget.create(VersionedTable(spark, path, rows.schema, columns))
+    load_table(rows, target, load_id)
+    return target.read().groupBy(*columns).count().withColumnRenamed("count", "row_count")
+
+
 def migration_database_run(
     spark: SparkSession,
     data_dir: str,

@@ -6,8 +6,10 @@ left, or does nothing, so every source row is added once.
 
 import re
 import threading
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cache, partial
 from math import ceil
 from typing import Protocol
 
@@ -23,6 +25,8 @@ from tablewarden.operators.cleanse import map_text
 from tablewarden.plans.scratch import scratch_tables
 from tablewarden.sources.files import Folder, Stage
 from tablewarden.sources.jdbc import Database, text_literal
+from tablewarden.sources.journal import Conflict
+from tablewarden.sources.versioned_table import VersionedTable
 
 _DRAWS = 1 << 30
 # Tables that load side by side share one ledger.
@@ -74,9 +78,49 @@ def _in_order(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.select(*(named(name).alias(name) for name in columns))
 
 
+def _with_types_of(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    ordered = _in_order(rows, stored.columns)
+    if stored.dtypes != ordered.dtypes:
+        raise ValueError(f"the target has the columns {stored.dtypes}, but the source has {ordered.dtypes}")
+    return ordered
+
+
+@dataclass(frozen=True)
+class VersionedTarget:
+    """A partitioned table with manifests. A load appears in all partitions at once, together with its id."""
+
+    table: VersionedTable
+
+    @classmethod
+    def create(cls, table: VersionedTable) -> "VersionedTarget":
+        """Store the empty table, unless it is there already."""
+        if (base := table.version()).number == 0:
+            table.commit(base, [])
+        return cls(table)
+
+    def read(self) -> DataFrame:
+        if (latest := self.table.version()).number == 0:
+            raise FileNotFoundError(f"the target {self.table.folder.path} does not exist")
+        return self.table.read(latest.parts)
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        return _with_types_of(rows, self.read())
+
+    def append_once(self, rows: DataFrame, load_id: str) -> None:
+        """Loads may run side by side: one that loses the race adds the files it has written to the newer version."""
+        partitions = map(named, self.table.partition_by)
+        write = cache(partial(self.table.write, rows.hint("rebalance", *partitions)))
+        while load_id not in (loads := (base := self.table.version()).notes.get("loads", [])):
+            with suppress(Conflict):
+                self.table.commit(base, base.parts + write(), loads=[*loads, load_id])
+
+
 @dataclass(frozen=True)
 class ParquetTarget:
-    """An unpartitioned Parquet table. A load is written in full under ``_loads``, then its files are moved in."""
+    """A plain, unpartitioned Parquet table. A load is written in full under ``_loads``, then its files are moved in.
+
+    Its readers can see a part of a load during those moves. Those of a ``VersionedTarget`` cannot.
+    """
 
     folder: Folder
 
@@ -84,11 +128,9 @@ class ParquetTarget:
         return self.folder.spark.read.parquet(self.folder.path)
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        stored = self.read()
-        ordered = _in_order(rows, stored.columns)
-        if stored.dtypes != ordered.dtypes:
-            raise ValueError(f"the target has the columns {stored.dtypes}, but the source has {ordered.dtypes}")
-        return ordered
+        if self.folder.has_match("*=*"):
+            raise ValueError(f"{self.folder.path} has partition folders, which only a versioned table fills at once")
+        return _with_types_of(rows, self.read())
 
     def append_once(self, rows: DataFrame, load_id: str) -> None:
         load = f"_loads/{load_id}"
@@ -159,4 +201,6 @@ def target_in(spark: SparkSession, place: str | Database, table: str) -> Target:
     """The table of this name in a database, or in a folder of Parquet tables."""
     if isinstance(place, Database):
         return JdbcTarget(place, table)
-    return ParquetTarget(Folder(spark, f"{place}/{table}.parquet"))
+    path = f"{place}/{table}.parquet"
+    versioned = VersionedTable.find(spark, path)
+    return VersionedTarget(versioned) if versioned else ParquetTarget(Folder(spark, path))
