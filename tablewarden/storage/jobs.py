@@ -1,10 +1,12 @@
 """Storage reports over a folder of fleet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablewarden.functions.numbers import WHOLE
 from tablewarden.sources.files import output_folder
 from tablewarden.sources.tables import read_table, read_tables
-from tablewarden.storage import history, planning, reports
+from tablewarden.storage import clustering, history, planning, reports
 from tablewarden.storage.audit import run_audit
 
 
@@ -58,5 +60,20 @@ def optimize_quiet_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.quiet_hours(*read_tables(spark, data_dir, "table_catalog", "perf_events"))
 
 
+def cluster_event_log(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    columns: str = "instance,started_at",
+    files: int = 32,
+    order: str = clustering.RANGE,
+) -> DataFrame:
+    """Rebuild the event log so that a lookup by server, or by server and day, skips most files, and show how many."""
+    source, target = f"{data_dir}/perf_events.parquet", output_folder(spark, output, "cluster") / "perf_events.parquet"
+    events = clustering.cluster(spark, source, target, columns.split(","), files, order)
+    timer = F.col("timer_wait").cast(WHOLE)
+    return clustering.describe_lookups(events, "instance", "started_at", "event_date", timer_sum=timer)
+
+
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "table_catalog")
