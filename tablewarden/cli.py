@@ -14,12 +14,17 @@ from tablewarden.jobs import Job, all_jobs
 from tablewarden.plans.parallel import PartialFailure
 from tablewarden.session import build_session
 from tablewarden.sources.files import publish_parquet
+from tablewarden.sources.journal import Conflict
 
 log = logging.getLogger(__name__)
 
+# The exit code that by convention asks a scheduler to try again later.
+OTHER_RUN_ACTIVE = 75
+
 _PARSERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 # What the options mean whose names do not say it all.
 _OPTION_HELP = {
+    "columns": "lookup columns, separated by commas",
     "data_dir": "folder that holds each table as <name>.parquet",
     "definitions": "TOML file of metric definitions",
     "load_id": "name under which the target remembers this load",
@@ -27,8 +32,14 @@ _OPTION_HELP = {
     "login": "TOML file of JDBC options such as user and password",
     "marks_table": "source table of (table_name, last_id) rows to take the first marks from",
     "now": "time of the run on the source's clock",
+    "order": "range, or zorder for lookups by any one of the columns",
     "output": "folder to publish into",
+    "partition_by": "columns, separated by commas",
     "settings": "TOML file that gives each table its extract strategy",
+    "split_columns": "number or date columns, separated by commas; later ones split a frequent value of earlier ones",
+    "stream": "output folder of the stream",
+    "table_names": "tables that the stream reads, separated by commas",
+    "tables": "TOML file that gives each table its extract mode, column types and partitions",
     "threshold": "lock waits from which a scrape counts as high",
     "week_of": "publish only the ISO week of this date",
     "write_back": "take every mark from the marks table, and write new marks there",
@@ -45,6 +56,9 @@ def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser
     except PartialFailure as failure:
         log.error("%s (completed: %s)", failure, ", ".join(map(str, failure.completed)) or "nothing")
         return 1
+    except Conflict as conflict:
+        log.error("%s", conflict)
+        return OTHER_RUN_ACTIVE
     if save:
         publish_parquet(result, save)
     else:

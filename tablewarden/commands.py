@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.exports.ingest import ingest
 from tablewarden.exports.inventory import inventory
+from tablewarden.exports.warehouse import Warehouse, read_table_loads
 from tablewarden.exports.weekly import publish_week
 from tablewarden.extract.backfill import backfill, date_range, describe_days
 from tablewarden.extract.control import ControlTable
 from tablewarden.extract.daily import DailyExtract
+from tablewarden.extract.first_load import FirstLoad
 from tablewarden.extract.settings import ExtractSettings
 from tablewarden.extract.writeback import DatabaseMarks, ParquetMarks, WriteBackControl
 from tablewarden.jobs import Job
@@ -27,8 +29,10 @@ from tablewarden.sources.csv import csv_reader
 from tablewarden.sources.files import Folder, data_files
 from tablewarden.sources.jdbc import Database
 from tablewarden.sources.schemas import as_struct
-from tablewarden.sources.tables import TableSource, parquet_source
-from tablewarden.storage.compaction import compact, describe
+from tablewarden.sources.tables import TableSource, parquet_source, small_table
+from tablewarden.storage.clustering import RANGE, cluster, file_bounds
+from tablewarden.storage.compaction import CompactionPolicy, compact, describe
+from tablewarden.streaming.intake import intake_audit
 
 
 def extract_command(
@@ -75,6 +79,29 @@ def backfill_command(
     return describe_days(folder, table, rows.schema, days)
 
 
+def first_load_command(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    split_columns: str,
+    output: str,
+    portions: int = 32,
+    login: str | None = None,
+) -> DataFrame:
+    """Export a large table for the first time in balanced portions; started again, finish the missing ones."""
+    columns = split_columns.split(",")
+    load = FirstLoad(_source(spark, source, login, {table: columns[-1]})(table), table, Folder(spark, output))
+    load.run(columns, portions)
+    return load.describe()
+
+
+def warehouse_command(spark: SparkSession, exports: str, tables: str, output: str) -> DataFrame:
+    """Apply the dated exports that are not loaded yet to partitioned warehouse tables, and list them."""
+    loaded = Warehouse(Folder(spark, output), read_table_loads(tables)).load(Folder(spark, exports))
+    rows = [(table, day) for table, days in loaded.items() for day in days]
+    return small_table(spark, rows, "table_name string, logical_date date")
+
+
 def migrate_command(
     spark: SparkSession, url: str, schema: str, output: str, login: str | None = None, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
@@ -163,9 +190,24 @@ def compact_command(spark: SparkSession, source: str, target: str) -> DataFrame:
     return describe(outcome, spark.read.parquet(outcome.path))
 
 
+def cluster_command(
+    spark: SparkSession, source: str, target: str, columns: str, files: int | None = None, order: str = RANGE
+) -> DataFrame:
+    """Rewrite a Parquet table to a new path in the order of its lookup columns, and list each file's bounds."""
+    files = files or CompactionPolicy().wanted_files(Folder(spark, source).total_bytes(""))
+    return file_bounds(cluster(spark, source, target, columns.split(","), files, order), columns.split(","))
+
+
+def intake_command(spark: SparkSession, stream: str, data_dir: str, table_names: str) -> DataFrame:
+    """Show which landed files a stream has read, which wait, and which have changed or gone since it read them."""
+    return intake_audit(Folder(spark, stream), Folder(spark, data_dir), table_names.split(","))
+
+
 COMMANDS: dict[str, Job] = {
     "extract": extract_command,
     "backfill": backfill_command,
+    "first-load": first_load_command,
+    "warehouse": warehouse_command,
     "migrate": migrate_command,
     "transfer": transfer_command,
     "replay": replay_command,
@@ -175,6 +217,8 @@ COMMANDS: dict[str, Job] = {
     "inventory": inventory_command,
     "ingest": ingest_command,
     "compact": compact_command,
+    "cluster": cluster_command,
+    "intake": intake_command,
 }
 
 

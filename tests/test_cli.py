@@ -4,7 +4,10 @@ import pytest
 
 from tablewarden.cli import build_parser, main
 from tablewarden.commands import COMMANDS
+from tablewarden.extract.lease import Lease
 from tablewarden.jobs import all_jobs
+from tablewarden.sources.files import Folder
+from tablewarden.sources.versioned_table import VersionedTable
 from tests.support import assert_same_rows, csv_records, visible_files
 
 SETTINGS = """
@@ -110,3 +113,28 @@ def test_compacting_reports_control_totals(spark, tmp_path):
     spark.range(0, 80, 1, 40).selectExpr("id % 7 AS count").write.parquet(str(tmp_path / "old"))
     assert run("compact", "--source", tmp_path / "old", "--target", tmp_path / "new", "--save", tmp_path / "log") == 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "log")).drop("bytes_before"), [(True, 40, 1, 80, 7)])
+
+
+def test_a_first_load_of_a_live_table(shop, tmp_path):
+    options = ["--source", shop, "--table", "items", "--split-columns", "id", "--output", tmp_path / "out"]
+    assert run("first-load", *options, "--portions", 3) == 0
+    assert csv_records(tmp_path / "out/items/portion-00002.csv") == [["2", ""]]
+
+
+def test_a_refused_extract_asks_to_be_tried_again_and_a_finished_one_feeds_the_warehouse(spark, shop, tmp_path):
+    (tmp_path / "shop.toml").write_text(SETTINGS)
+    (tmp_path / "tables.toml").write_text('[tables.items]\nmode = "id"\nschema = "id int, name string"\n')
+    options = ["--source", shop, "--settings", tmp_path / "shop.toml", "--output", tmp_path / "out"]
+    with Lease(Folder(spark, str(tmp_path / "out")), 600, 60):
+        assert run("extract", *options, "--logical-time", "2026-06-30T20:00Z") == 75
+    assert run("extract", *options, "--logical-time", "2026-06-30T20:00Z") == 0
+    places = ["--exports", tmp_path / "out", "--output", tmp_path / "warehouse"]
+    assert run("warehouse", *places, "--tables", tmp_path / "tables.toml") == 0
+    assert VersionedTable.find(spark, str(tmp_path / "warehouse/items")).read().count() == 3
+
+
+def test_clustering_lists_the_bounds_of_each_file(spark, tmp_path):
+    spark.range(80).repartition(5).write.parquet(str(tmp_path / "old"))
+    options = ["--source", tmp_path / "old", "--target", tmp_path / "new", "--columns", "id"]
+    assert run("cluster", *options, "--save", tmp_path / "log") == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "log")).drop("file"), [(1, 80, {"id": 0}, {"id": 79})])
