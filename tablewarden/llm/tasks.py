@@ -61,7 +61,9 @@ def map_texts(
     """
     shared = share(SparkSession.active(), function)
 
-    def in_pieces(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value(texts[rows]) for rows in text_slices(texts, piece_bytes)])
+    def in_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """Each piece's result leaves at once, since it can be many times the size of its texts."""
+        for texts in batches:
+            yield from (shared.value(texts[rows]) for rows in text_slices(texts, piece_bytes))
 
     return F.arrow_udf(in_pieces, return_type)(F.make_valid_utf8(text.cast("string")))
