@@ -1,75 +1,39 @@
 """The main text of web pages, found by the distribution of text over their lines.
 
-With the markup stripped, a page is a column of lines, most of them empty where containers and furniture stood. The
-text lengths are summed over a sliding window of lines. An article shows as a *surge* of that sum, and ends where
-the sum *dives* to nothing. Lines follow the page's block elements, so it does not matter how the source is wrapped.
+With the markup stripped, most lines of a page are empty. The text lengths are summed over a sliding window of lines.
+Text shows as a *surge* of that sum, and ends where the sum *dives* to nothing. The article is the heaviest such
+stretch, and any other that surges nearly as high. Tags and names only weigh a stretch. They hide nothing, so an
+article is found inside a wrapper of any name, and beside a teaser that is marked as one.
 """
 
-import html
-import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
 
+from tablewarden.llm.html_lines import Line, TextColumn, columns_of
 from tablewarden.llm.tasks import map_texts
 
-# HTML elements by their effect on the lines of a page.
-_PARAGRAPHS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
-_TEXT_BLOCKS = _PARAGRAPHS | frozenset(
-    "address blockquote br caption dd details dl dt figcaption figure hgroup hr li ol pre summary td th tr ul".split()
-)
-_CONTAINERS = frozenset(
-    "article aside body center dialog div fieldset footer form header main menu nav section table".split()
-)
-_FURNITURE = frozenset(
-    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
-)
-_WITHOUT_END = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_ENDED_BY_SIBLING = frozenset("a dd dt li td th tr".split())
-
-# Comments, elements whose content is never shown as text, tags, and declarations. None needs its end to match.
-_MARKUP = re.compile(
-    r"<!--(?:-?>|.*?(?:-->|\Z))"
-    r"|<(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
-    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
-    r"|<[!?/][^>]*+(?:>|\Z)",
-    re.ASCII | re.DOTALL | re.IGNORECASE,
-)
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-# The class names, ids and roles that commonly mark furniture, alone or in compounds such as "site-footer".
-_FURNITURE_NAME = re.compile(
-    r"(?:^|\s)(?:(?:site|page|main|top|bottom|left|right|side|post|article|inline|user|reader)[-_]*)?"
-    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|footer|masthead"
-    r"|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|share|sidebar|social"
-    r"|sponsor[a-z]*|subscribe|widget)(?![a-z])"
-)
-_HEADER_NAME = re.compile(r"(?:^|\s)(?:(?:site|page|main|top)[-_]*)?header(?![a-z])")
-_NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-# Python refuses to read very long decimal numbers, and none of them is a character.
-_HUGE_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
-
-
-class Line(NamedTuple):
-    text: str
-    in_article: bool = False
+# So many links in a row are a menu, even inside an article, unless their labels are as long as titles.
+_MENU_LINKS, _MENU_LABEL_CHARS = 3, 25
 
 
 @dataclass(frozen=True)
 class LineBlockExtractor:
-    """A surge is a sum over ``window`` lines of ``surge_chars`` and of ``surge_share`` of the page's highest sum.
+    """A surge is a sum over ``window`` lines of ``surge_chars`` and of ``surge_share`` of the article's highest sum.
 
-    The highest sum always is one, so short articles are found too. On a page with text in ``article`` or ``main``
-    elements, a character outside them counts as ``outside_weight``.
+    The highest sum always is one, so short articles are found too. In the search for the article, a stretch counts
+    ``headline_weight`` times with an ``h1``, ``marked_weight`` times in ``article`` or ``main``, and
+    ``outside_weight`` times in furniture. Once it is found, the last weight also applies outside its element.
     """
 
     window: int = 3
     surge_chars: int = 80
     surge_share: float = 0.25
+    headline_weight: float = 5
+    marked_weight: float = 2
     outside_weight: float = 0.05
 
     def main_text(self, page: Column) -> Column:
@@ -77,7 +41,8 @@ class LineBlockExtractor:
 
         Character references are decoded, white space becomes single spaces, and blocks are joined in page order by
         one space. A null page, or one without text, gives the empty string; broken markup is read as far as it
-        goes. The result depends on the row's page alone, and nothing is shuffled.
+        goes. Of equally heavy stretches the first is the article. The result depends on the row's page alone, and
+        nothing is shuffled.
         """
         return map_texts(self.extract_all, page, "string")
 
@@ -85,129 +50,69 @@ class LineBlockExtractor:
         return pa.array([self.extract(page or "") for page in pages.to_pylist()], pa.string())
 
     def extract(self, page: str) -> str:
-        lines = _Stripper(self.window).lines_of(page)
-        outside = self.outside_weight if any(line.in_article for line in lines) else 1
-        lengths = [len(line.text) * (1 if line.in_article else outside) for line in lines]
-        return " ".join(line.text for stretch in self.stretches(lengths) for line in lines[stretch] if line.text)
-
-    def stretches(self, lengths: Sequence[float]) -> Iterator[slice]:
+        columns = {column: _without_menus(column) for column in columns_of(page, self.window)}
+        candidates = [
+            (rank, column, lines[run])
+            for column, lines in columns.items()
+            for run, _ in self._runs(_lengths(lines))
+            if (rank := self._rank(column, lines[run]))
+        ]
+        if not candidates:
+            return ""
+        _, home, article = max(candidates, key=lambda candidate: candidate[0])
+        peak, kept = max(height for _, height in self._runs(_lengths(article))), []
+        if home.tag != "article":
+            columns[home] = self._with_dive_after_box(columns[home], article)
+        for column, lines in columns.items():
+            weight = 1 if column is home else self.outside_weight ** (1 + column.is_furniture)
+            surge = max(self.surge_chars, self.surge_share * peak)
+            for stretch in self.stretches(_lengths(lines), min(surge, peak) if column is home else surge / weight):
+                kept += lines[stretch]
+        return " ".join(line.text for line in sorted(kept) if line.text)
+
+    def stretches(self, lengths: Sequence[float], surge: float | None = None) -> list[slice]:
         """The lines from the foot of each surge to the dive after it."""
+        return [run for run, height in self._runs(lengths) if height >= (surge or self.surge_chars)]
+
+    def _runs(self, lengths: Sequence[float]) -> Iterator[tuple[slice, float]]:
+        """The lines between two dives, with their highest sum."""
         totals = list(accumulate([*lengths, *[0] * self.window], initial=0))
         sums = [totals[line + self.window] - totals[line] for line in range(len(lengths))]
-        peak = max(sums, default=0)
-        surge = min(peak, max(self.surge_chars, self.surge_share * peak))
         for has_text, run in groupby(range(len(sums)), lambda line: sums[line] > 0):
-            run = list(run)
-            if has_text and max(sums[line] for line in run) >= surge:
-                yield slice(run[0], run[-1] + 1)
-
-
-class _Element(NamedTuple):
-    """An open element, and what holds for everything inside it. ``hidden_by`` is the tag of the enclosing furniture."""
-
-    tag: str = ""
-    hidden_by: str = ""
-    in_article: bool = False
-
-
-class _Stripper:
-    """Turns one page into lines.
-
-    The start and the end of a container each leave an empty line, and a piece of furniture leaves one in all. Where
-    paragraphs are set off from other text by containers, a whole ``gap`` is left. Inside an article there are no
-    empty lines, so nothing there causes a dive.
-    """
-
-    def __init__(self, gap: int):
-        self.gap = gap
-        self.lines: list[Line] = []
-        self.pieces: list[str] = []
-        self.linked = 0
-        self.in_paragraph = self.after_paragraph = False
-        self.boundaries = 0
-        self.stack = [_Element()]
-        self.open = Counter()
-
-    def lines_of(self, page: str) -> list[Line]:
-        position = int(page.startswith("\ufeff"))
-        for markup in _MARKUP.finditer(page):
-            self._text(page[position : markup.start()])
-            position = markup.end()
-            if markup["end"]:
-                self._end(markup["tag"].lower())
-            elif markup["tag"]:
-                self._start(markup["tag"].lower(), markup["attributes"].lower())
-        self._text(page[position:])
-        self._break_line()
-        return self.lines
-
-    def _text(self, source: str) -> None:
-        if source and not self.stack[-1].hidden_by:
-            text = html.unescape(_HUGE_REFERENCE.sub(r"&#\1", source))
-            self.pieces.append(text)
-            self.linked += len(text.strip()) if self.open["a"] else 0
-            self.in_paragraph = any(self.open[tag] for tag in _PARAGRAPHS)
-
-    def _start(self, tag: str, attributes: str) -> None:
-        if tag in _TEXT_BLOCKS or tag in _CONTAINERS:
-            self._break_line()
-            if self.open["p"] and tag != "br":
-                self._end("p")
-        if tag in _ENDED_BY_SIBLING and self.stack[-1].tag == tag:
-            self._end(tag)
-        if tag in _WITHOUT_END or (attributes.endswith("/") and (tag == "svg" or self.open["svg"])):
-            return
-        element = _enter(self.stack[-1], tag, attributes)
-        if not element.hidden_by:
-            self._cross(element, self.stack[-1])
-        self.stack.append(element)
-        self.open[tag] += 1
-
-    def _end(self, tag: str) -> None:
-        is_block = tag in _TEXT_BLOCKS or tag in _CONTAINERS
-        if is_block:
-            self._break_line()
-        # The end of an inline element that was left open does not end the containers that have begun since.
-        while self.open[tag] and (is_block or self.stack[-1].tag not in _CONTAINERS):
-            self._cross(self.stack[-1], self.stack[-2])
-            closed = self.stack.pop().tag
-            self.open[closed] -= 1
-            if closed == tag:
-                break
-
-    def _cross(self, element: _Element, parent: _Element) -> None:
-        """Leave the empty lines for going into or out of ``element``."""
-        if element.in_article and not parent.in_article:
-            self._break_line()
-            self.lines += [Line("")] * self.gap
-        elif element.tag in _CONTAINERS and not (parent.in_article or parent.hidden_by):
-            self.lines.append(Line(""))
-            self.boundaries += not element.hidden_by
-
-    def _break_line(self) -> None:
-        """End the current line. Outside an article, one that is mostly links is a menu entry and counts as empty."""
-        in_article = self.stack[-1].in_article
-        if text := " ".join("".join(self.pieces).split()):
-            if self.boundaries > 1 and (self.in_paragraph or self.after_paragraph):
-                self.lines += [Line("")] * self.gap
-            self.lines.append(Line(text if in_article or 2 * self.linked <= len(text) else "", in_article))
-            self.boundaries, self.after_paragraph = 0, self.in_paragraph
-        self.pieces, self.linked = [], 0
-
-
-def _enter(parent: _Element, tag: str, source: str) -> _Element:
-    attributes = {name: "".join(values) for name, *values in _ATTRIBUTE.findall(source)}
-    names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
-    # Whole pages are wrapped in forms, and in elements that are named after the furniture beside the content.
-    if tag == "main" or attributes.get("role") == "main":
-        return _Element(tag, in_article=True)
-    inherited = "" if tag == "article" and parent.hidden_by == "form" else parent.hidden_by
-    is_furniture = tag not in ("html", "body") and (
-        tag in _FURNITURE
-        or "hidden" in attributes
-        or _FURNITURE_NAME.search(names)
-        or _NOT_DISPLAYED.search(attributes.get("style", ""))
-        or (not parent.in_article and (tag == "header" or _HEADER_NAME.search(names)))
-    )
-    hidden_by = tag if is_furniture and inherited in ("", "form") else inherited
-    return _Element(tag, hidden_by, parent.in_article or (tag == "article" and not hidden_by))
+            if has_text:
+                first, *others = run
+                lines = slice(first, first + len(others) + 1)
+                yield lines, max(sums[lines])
+
+    def _rank(self, column: TextColumn, lines: Sequence[Line]) -> tuple[bool, float] | None:
+        """Whether a stretch is enough for an article, and its weight. A mere scrap of furniture has no rank."""
+        lengths, is_marked = list(filter(None, _lengths(lines))), column.tag in ("article", "main")
+        weight = (sum(lengths) + self.surge_chars / 2) * self.marked_weight if is_marked else sum(lengths)
+        weight *= self.headline_weight if any(line.tag == "h1" for line in lines) else 1
+        if not column.is_furniture:
+            return weight >= self.surge_chars, weight
+        is_enough = sum(lengths) >= self.surge_chars * (2 if len(lengths) > 1 or is_marked else 5)
+        return (True, weight * self.outside_weight) if is_enough else None
+
+    def _with_dive_after_box(self, lines: list[Line], article: Sequence[Line]) -> list[Line]:
+        """What follows the box that holds the article's paragraphs has to surge on its own."""
+        box = max(article, key=lambda line: len(line.text)).box
+        own = [place for place, line in enumerate(lines) if line.box == box]
+        if sum(bool(lines[place].tag) for place in own) < 2:
+            return lines
+        return [*lines[: own[-1] + 1], *[Line()] * self.window, *lines[own[-1] + 1 :]]
+
+
+def _lengths(lines: Sequence[Line]) -> list[int]:
+    return [len(line.text) for line in lines]
+
+
+def _without_menus(column: TextColumn) -> list[Line]:
+    """The lines of a column, in which those that are mostly links are empty. An article keeps its odd link."""
+    lines = []
+    for are_links, run in groupby(column.lines, lambda line: line.links > 0):
+        run = list(run)
+        links = sum(line.links for line in run)
+        is_menu = column.tag != "article" or (links >= _MENU_LINKS and sum(_lengths(run)) < _MENU_LABEL_CHARS * links)
+        lines += [Line()] * len(run) if are_links and is_menu else run
+    return lines

@@ -1,11 +1,15 @@
 """All pages here are made up for the tests."""
 
+import re
+from random import Random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablewarden.llm.html_text import LineBlockExtractor
+from tests.llm.texts import prose
 from tests.support import assert_same_rows, plan_of
 
 extract = LineBlockExtractor().extract
@@ -38,6 +42,59 @@ def test_pages(page, expected):
     assert extract(page) == expected
 
 
+STORY, TEASER = f"<p>{FIRST}</p><p>{SECOND}</p>", "<h3>Next</h3><p>" + "Read another story. " * 5 + "</p>"
+
+
+@pytest.mark.parametrize("headline", ["", "<h1>Title</h1>"])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class='layout sidebar-right'><article>{}</article><div class='sidebar'>Archive</div></div>",
+        "<div class='sidebar-right'><div>{}</div></div>",
+        "<article class='post comments-open'>{}</article>",
+        "<article id='cookie-recipe'>{}</article>",
+        "<form id='aspnetForm'><div id='content'>{}</div></form>",
+        "<form><div>{}</div></form>",
+        "<nav><a href='/'>Never closed</a><article>{}</article>",
+        f"<div>{{}}</div><article>{TEASER}</article>",
+        f"<main>{MENU}{{}}<div><b>Ann</b><p>Thank you for writing this.</p></div></main>",
+        f"<main>{MENU}<article>{{}}</article><div><p>{SECOND}</p></div></main>",
+        "<article><p><a href=/>Home</a> <a href=/>News</a> <a href=/>Sport</a></p>{}</article>",
+        f"<div>{{}}</div><div id='comments'>{f'<p>{FIRST}</p>' * 20}</div>",
+    ],
+    ids=range(12),
+)
+def test_no_name_hides_the_article_and_no_tag_puts_other_text_in_its_place(layout, headline):
+    page = f"<div>Welcome</div>{layout.format(headline + STORY)}<div>(c) Nobody</div>"
+    assert extract(page) == f"{'Title ' if headline else ''}{FIRST} {SECOND}"
+
+
+def test_parts_of_an_article_may_be_named_like_furniture():
+    parts = f"<section id='related-work'><p>{SECOND}</p></section><h2 id='social-impact'>Impact</h2><p>Little."
+    assert extract(f"<article><p>{FIRST}</p>{parts}</article>") == f"{FIRST} {SECOND} Impact Little."
+    assert extract("<nav>Home</nav><article></article><div class='ad'>Buy now</div><footer>(c) Nobody</footer>") == ""
+
+
+def plain_line_blocks(source):
+    """The method in its simplest form, on the lines of the source: from the first surge to the dive after it."""
+    lines = [" ".join(re.sub("<a .*?</a>|<[^>]*>", "", line).split()) for line in source.splitlines()]
+    sums = [len("".join(lines[start : start + 3])) for start in range(len(lines) + 1)]
+    surge = next(start for start, total in enumerate(sums) if total >= 80)
+    return " ".join(filter(None, lines[surge : sums.index(0, surge)]))
+
+
+@pytest.mark.parametrize(
+    "box", ["<div>\n<div>\n{}\n</div>\n</div>", "<table>\n<tr><td>\n{}\n</td></tr>\n</table>", "<div>\n\n{}\n\n</div>"]
+)
+def test_unmarked_layouts_give_what_the_plain_method_gives(box):
+    rng = Random(1)
+    for _ in range(100):
+        paragraphs = [f"<p>{prose(rng, rng.randint(2 if at else 30, 90))}</p>" for at in range(rng.randint(1, 9))]
+        blocks = [MENU, *(f"<p>{prose(rng, 4)}</p>" for _ in range(4)), "\n".join(["<h2>Title</h2>", *paragraphs])]
+        page = "\n".join(map(box.format, rng.sample(blocks, len(blocks))))
+        assert extract(page) == plain_line_blocks(page) == extract(page.replace("\n", ""))
+
+
 def test_without_any_hints_the_distribution_alone_finds_the_article():
     def box(content):
         return f"<div><div>{content}</div></div>"
