@@ -1,24 +1,25 @@
 """Writing pages to compressed web archives and reading such archives, on any file system that Spark reaches."""
 
 import gzip
-import io
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from typing import BinaryIO
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-import pyarrow.fs
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablewarden.functions.columns import named
+from tablewarden.llm.arrays import unpack
 from tablewarden.llm.tasks import prepare_tasks
 from tablewarden.llm.warc_format import gzip_member, read_records, sha1_label
 from tablewarden.operators.combine import join_lookup
-from tablewarden.plans.checkpoints import materialize
+from tablewarden.plans.checkpoints import materialize_and_measure
 from tablewarden.plans.scratch import scratch_tables
 from tablewarden.plans.sizing import broadcast_if_small
 from tablewarden.sources.files import Folder, publishing
@@ -27,14 +28,21 @@ from tablewarden.sources.schemas import as_struct
 # The pages that fill one archive on average, before compression. A record adds about _RECORD_BYTES to its page.
 ARCHIVE_BYTES = 32 << 20
 _RECORD_BYTES = 600
-# Spark hands an archive of up to this size to its task whole. A larger one is streamed from its store.
-WHOLE_FILE_BYTES = 128 << 20
-MAX_RECORD_BYTES = 1 << 30
-
+# The largest payload that is handed out as a value. Spark's rows end at 2 GiB.
+MAX_PAYLOAD_BYTES = 1 << 30
+
+# With these options the text source streams an archive's bytes as they are, cut at zero bytes, and never splits a file.
+_RAW_BYTES = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".gz",
+    # The shaded Hadoop client, which Spark ships, knows that setting by another name.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".gz",
+    "lineSep": "\0",
+}
 _BATCH_BYTES = 4 << 20
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
-_RECORDS = "archive string, offset long, fields map<string, string>, payload binary, error string"
+_RECORDS = "archive string, offset long, fields map<string, string>, payload binary, payload_bytes long, error string"
 
 
 def write_archives(
@@ -82,25 +90,20 @@ def write_archives(
         folder.move_all({name: name.removesuffix(".txt") + ".warc.gz" for name in folder.names()})
 
 
-def read_archives(
-    spark: SparkSession,
-    path: str,
-    max_record_bytes: int = MAX_RECORD_BYTES,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """Every record of the ``*.warc.gz`` files at or below ``path``. Each archive is read sequentially by one task.
-
-    The columns are ``archive``, ``offset``, all header ``fields``, the ``payload`` (null for a revisit), ``error``,
-    and from the fields ``record_type``, ``record_id``, ``refers_to``, ``url``, ``page_id`` and ``payload_digest``.
-    ``error`` is null if a record is intact, framed by its Content-Length and true to its digests. Damage never fails
-    the job, and records after it are still read. Archives above ``whole_file_bytes`` need a store that PyArrow opens.
+def read_archives(spark: SparkSession, path: str, max_payload_bytes: int = MAX_PAYLOAD_BYTES) -> DataFrame:
+    """Every record of the ``*.warc.gz`` files at or below ``path``. An archive of any size streams through one task.
+
+    The columns are ``archive``, ``offset``, all header ``fields``, the ``payload`` and ``payload_bytes`` (null for a
+    revisit), ``error``, and from the fields ``record_type``, ``record_id``, ``refers_to``, ``url``, ``page_id`` and
+    ``payload_digest``. ``error`` is null if a record is intact, framed by its Content-Length and true to its digests.
+    Damage never fails the job, and records after it are still read. A record over ``max_payload_bytes`` is measured
+    and verified like any other, and only its ``payload`` is null; so 0 gives an index of the archives.
     """
     prepare_tasks(spark)
-    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True, pathGlobFilter="*.warc.gz")
-    is_small, uri = F.col("length") <= whole_file_bytes, F.col("_metadata.file_path").alias("uri")
-    archives = files.where(is_small).select(uri, "content").union(files.where(~is_small).select(uri, F.lit(None)))
+    lines = spark.read.options(**_RAW_BYTES).text(path, recursiveFileLookup=True, pathGlobFilter="*.warc.gz")
+    archives = lines.select("_metadata.file_path", "_metadata.file_size", F.col("value").cast("binary"))
     schema = as_struct(_RECORDS)
-    reader = partial(_record_batches, schema=to_arrow_schema(schema), max_record_bytes=max_record_bytes)
+    reader = partial(_record_batches, schema=to_arrow_schema(schema), max_payload_bytes=max_payload_bytes)
     fields = F.col("fields")
     return archives.mapInArrow(reader, schema).withColumns({
         "record_type": fields["warc-type"],
@@ -118,8 +121,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     ``payload_bytes`` is the length of the full payload and ``original_page_id`` the page of the response referred
     to. A revisit for which there is no intact response with its digest gets an error.
     """
-    size = F.octet_length("payload").cast("long")
-    index = materialize(records.withColumn("payload_bytes", size).drop("fields", "payload"))
+    index, _ = materialize_and_measure(records.drop("fields", "payload"), F.count("*"))
     originals = (
         index.where((F.col("record_type") == "response") & F.col("error").isNull())
         .groupBy(F.col("record_id").alias("refers_to"), "payload_digest")
@@ -179,23 +181,31 @@ def _page_record(row: dict, date: str) -> bytes:
 
 
 def _record_batches(
-    batches: Iterator[pa.RecordBatch], schema: pa.Schema, max_record_bytes: int
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema, max_payload_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for uri, content in (file for batch in batches for file in zip(batch["uri"].to_pylist(), batch["content"])):
-        with _open(uri, content.as_py()) as archive:
-            for record in read_records(archive, max_record_bytes):
-                rows.append({"archive": uri, **record._asdict()})
-                size += _RECORD_BYTES + len(record.payload or b"")
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, size = [], 0
+    for uri, runs in groupby(_runs_by_file(batches), itemgetter(0)):
+        for record in read_records(_file_bytes(lines for _, lines in runs), max_payload_bytes):
+            rows.append({"archive": uri, **record._asdict()})
+            size += _RECORD_BYTES + len(record.payload or b"")
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, size = [], 0
     if rows:
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _open(uri: str, content: bytes | None) -> BinaryIO:
-    if content is not None:
-        return io.BytesIO(content)
-    store, path = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    return store.open_input_file(path)
+def _runs_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for batch in batches:
+        files = pc.run_end_encode(batch["file_path"])
+        ends = files.run_ends.to_pylist()
+        yield from ((uri, batch[start:end]) for uri, start, end in zip(files.values.to_pylist(), [0, *ends], ends))
+
+
+def _file_bytes(runs: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
+    """The lines of one file with their zero bytes put back. Its size tells whether the last line had one."""
+    position = 0
+    for lines in runs:
+        content, _ = unpack(pc.binary_join_element_wise(lines["value"].cast(pa.binary()), b"", b"\0"))
+        yield content[: lines["file_size"][0].as_py() - position].tobytes()
+        position += len(content)

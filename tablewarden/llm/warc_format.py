@@ -5,11 +5,14 @@ import gzip
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
-from typing import BinaryIO, NamedTuple
+from collections import deque
+from collections.abc import Iterable, Iterator, Mapping
+from typing import NamedTuple
 
 READ_BYTES = 1 << 16
 
+# Headers are read up to this size. After damage, so much is searched again for the members that it swallowed.
+_HEADER_BYTES = _LOOK_BACK_BYTES = 16 << 20
 _GZIP_START = b"\x1f\x8b\x08"
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
@@ -17,6 +20,7 @@ _CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _LENGTH = re.compile(r"[0-9]{1,18}")
 _ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
+_NOT_FRAMED = "Content-Length does not frame the block"
 
 
 class Record(NamedTuple):
@@ -24,8 +28,9 @@ class Record(NamedTuple):
 
     offset: int
     fields: dict[str, str]
-    payload: bytes | None
     error: str | None
+    payload: bytes | None = None
+    payload_bytes: int | None = None
 
 
 def sha1_label(content_digest: bytes) -> str:
@@ -40,85 +45,151 @@ def gzip_member(fields: Mapping[str, object], block: bytes) -> bytes:
     return gzip.compress(header.encode() + _BLANK_LINE + block + _BLANK_LINE, compresslevel=6, mtime=0)
 
 
-def read_records(archive: BinaryIO, max_record_bytes: int) -> Iterator[Record]:
-    """Read an archive from start to end, holding one record at a time.
+def read_records(chunks: Iterable[bytes], max_payload_bytes: int) -> Iterator[Record]:
+    """Read an archive that arrives in chunks of any size, from start to end and without seeking.
 
+    Every record is measured and verified as it is inflated. A payload of over ``max_payload_bytes`` is just not held.
     Damaged bytes give one record with an error, and reading goes on at the next intact member.
     """
-    offset, in_damage = 0, False
-    pending = archive.read(READ_BYTES)
-    while pending:
+    archive, in_damage = _Archive(chunks), False
+    while archive.has_more():
+        offset, content = archive.mark(), _Content(_inflated(archive))
         try:
-            content, pending = _inflate(archive, pending, max_record_bytes)
+            record = _parse(offset, content, max_payload_bytes)
+            content.skip_rest()
         except zlib.error as error:
             if not in_damage:
-                yield Record(offset, {}, None, f"damaged gzip member: {error}")
-            pending, in_damage = _next_member(archive, offset + 1), True
+                yield Record(offset, {}, f"damaged gzip member: {error}")
+            in_damage = True
+            archive.find_after_mark(_GZIP_START)
         else:
             in_damage = False
-            if content is None:
-                yield Record(offset, {}, None, f"record of more than {max_record_bytes} bytes")
-            elif content:
-                yield _parse(offset, content)
-        offset = archive.tell() - len(pending)
-        pending = pending or archive.read(READ_BYTES)
-
-
-def _inflate(archive: BinaryIO, pending: bytes, limit: int) -> tuple[bytes | None, bytes]:
-    """The content of the member that starts with ``pending``, unless it is too large, and what was read beyond it."""
-    inflater, parts, size = zlib.decompressobj(_GZIP_WINDOW), [], 0
+            if record:
+                yield record
+
+
+class _Archive:
+    """Compressed bytes that can be put back as far as the last mark."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self._source = (chunk[at : at + READ_BYTES] for chunk in chunks for at in range(0, len(chunk), READ_BYTES))
+        self._put_back: deque[bytes] = deque()
+        self._since_mark: deque[bytes] = deque(maxlen=_LOOK_BACK_BYTES // READ_BYTES)
+        self._offset = 0
+
+    def read(self) -> bytes:
+        chunk = self._put_back.popleft() if self._put_back else next(self._source, b"")
+        self._since_mark.append(chunk)
+        self._offset += len(chunk)
+        return chunk
+
+    def put_back(self, chunk: bytes) -> None:
+        if chunk:
+            self._put_back.appendleft(chunk)
+            self._offset -= len(chunk)
+
+    def has_more(self) -> bool:
+        self.put_back(self.read())
+        return bool(self._put_back)
+
+    def mark(self) -> int:
+        self._since_mark.clear()
+        return self._offset
+
+    def find_after_mark(self, wanted: bytes) -> None:
+        """Go to the first ``wanted`` bytes that begin after the mark, or else to the end."""
+        first, *others = self._since_mark
+        for chunk in (*reversed(others), first[1:]):
+            self.put_back(chunk)
+        seen = b""
+        while more := self.read():
+            seen = seen[1 - len(wanted) :] + more
+            if wanted in seen:
+                return self.put_back(seen[seen.index(wanted) :])
+
+
+def _inflated(archive: _Archive) -> Iterator[bytes]:
+    """The content of the next member, in parts of bounded size."""
+    inflater = zlib.decompressobj(_GZIP_WINDOW)
     while not inflater.eof:
-        pending = pending or archive.read(READ_BYTES)
-        part = inflater.decompress(pending, 16 * READ_BYTES)
-        if not (pending or part or inflater.eof):
+        pending = inflater.unconsumed_tail or archive.read()
+        if part := inflater.decompress(pending, 16 * READ_BYTES):
+            yield part
+        elif not (pending or inflater.eof):
             raise zlib.error("the archive ends inside it")
-        pending, size = inflater.unconsumed_tail, size + len(part)
-        if size <= limit:
-            parts.append(part)
-    return b"".join(parts) if size <= limit else None, inflater.unused_data
+    archive.put_back(inflater.unused_data)
+
+
+class _Content:
+    """The inflated bytes of one member, taken from the front."""
+
+    def __init__(self, parts: Iterator[bytes]):
+        self._parts, self._held = parts, b""
+
+    def headers(self, limit: int) -> bytes:
+        """The bytes up to and with the next blank line, but ``limit`` at most."""
+        while _BLANK_LINE not in self._held and len(self._held) < limit and (more := next(self._parts, b"")):
+            self._held += more
+        end = self._held.find(_BLANK_LINE, 0, limit)
+        return b"".join(self.take(end + len(_BLANK_LINE) if end >= 0 else limit))
 
+    def take(self, size: int) -> Iterator[bytes]:
+        """The next ``size`` bytes, or as many as there are, in parts."""
+        while size and (part := self._held or next(self._parts, b"")):
+            part, self._held = part[:size], part[size:]
+            size -= len(part)
+            yield part
 
-def _next_member(archive: BinaryIO, start: int) -> bytes:
-    """The first bytes of whatever looks like a gzip member from ``start`` on; none at the end of the archive."""
-    archive.seek(start)
-    seen = b""
-    while more := archive.read(READ_BYTES):
-        seen = seen[1 - len(_GZIP_START) :] + more
-        if _GZIP_START in seen:
-            return seen[seen.index(_GZIP_START) :]
-    return b""
+    def skip_rest(self) -> None:
+        deque(self._parts, maxlen=0)
 
 
-def _parse(offset: int, content: bytes) -> Record:
-    header, blank, rest = content.partition(_BLANK_LINE)
-    if not (blank and header.startswith(b"WARC/")):
-        return Record(offset, {}, None, "not a WARC record")
-    lines = (line.partition(":") for line in _FOLD.sub(" ", header.decode(errors="replace")).split("\r\n")[1:])
+class _Digest:
+    """Holds bytes against a label such as "sha1:...", in base 32 or 16. A record need not have one."""
+
+    def __init__(self, label: str | None, start: bytes = b""):
+        self._label = label
+        algorithm = (label or "").partition(":")[0].lower().replace("-", "")
+        self._hash = hashlib.new(algorithm, start) if algorithm in _ALGORITHMS else None
+
+    def update(self, content: bytes) -> None:
+        if self._hash:
+            self._hash.update(content)
+
+    def is_right(self) -> bool:
+        if not self._hash:
+            return self._label is None
+        digest, expected = self._hash.digest(), self._label.partition(":")[2].upper().rstrip("=")
+        return expected in (base64.b32encode(digest).decode().rstrip("="), digest.hex().upper())
+
+
+def _parse(offset: int, content: _Content, max_payload_bytes: int) -> Record | None:
+    """The record in a member; none if the member is empty."""
+    if not (header := content.headers(_HEADER_BYTES)):
+        return None
+    if not (header.startswith(b"WARC/") and header.endswith(_BLANK_LINE)):
+        return Record(offset, {}, "not a WARC record")
+    lines = (line.partition(":") for line in _FOLD.sub(" ", header.decode(errors="replace")).split("\r\n")[1:-2])
     fields = {name.strip().lower(): value.strip(" \t") for name, _, value in lines}
+    if not _LENGTH.fullmatch(fields.get("content-length", "")):
+        return Record(offset, fields, _NOT_FRAMED)
 
-    length = fields.get("content-length", "")
-    if not _LENGTH.fullmatch(length) or rest[int(length) :] != _BLANK_LINE:
-        return Record(offset, fields, None, "Content-Length does not frame the block")
-    block = rest[: int(length)]
+    length = int(fields["content-length"])
     is_http = fields.get("content-type", "").lower().startswith("application/http")
-    payload = block.partition(_BLANK_LINE)[2] if is_http else block
+    head = content.headers(min(length, _HEADER_BYTES)) if is_http else b""
+    block, payload = _Digest(fields.get("warc-block-digest"), head), _Digest(fields.get("warc-payload-digest"))
+    size, parts = length - len(head), []
+    for part in content.take(size):
+        block.update(part)
+        payload.update(part)
+        if size <= max_payload_bytes:
+            parts.append(part)
+    if b"".join(content.take(len(_BLANK_LINE) + 1)) != _BLANK_LINE:
+        return Record(offset, fields, _NOT_FRAMED)
 
-    if not _has_digest(block, fields.get("warc-block-digest")):
-        return Record(offset, fields, payload, "wrong block digest")
     # The payload digest of a revisit is that of the record it refers to.
+    error = None if block.is_right() else "wrong block digest"
     if fields.get("warc-type") == "revisit":
-        return Record(offset, fields, None, None)
-    is_intact = _has_digest(payload, fields.get("warc-payload-digest"))
-    return Record(offset, fields, payload, None if is_intact else "wrong payload digest")
-
-
-def _has_digest(content: bytes, label: str | None) -> bool:
-    """Whether ``content`` fits a label such as "sha1:...", in base 32 or 16. A record need not have one."""
-    if label is None:
-        return True
-    algorithm, _, expected = label.partition(":")
-    algorithm = algorithm.lower().replace("-", "")
-    if algorithm not in _ALGORITHMS:
-        return False
-    digest = hashlib.new(algorithm, content).digest()
-    return expected.upper().rstrip("=") in (base64.b32encode(digest).decode().rstrip("="), digest.hex().upper())
+        return Record(offset, fields, error)
+    error = error or (None if payload.is_right() else "wrong payload digest")
+    return Record(offset, fields, error, b"".join(parts) if size <= max_payload_bytes else None, size)

@@ -3,7 +3,7 @@
 import base64
 import gzip
 import hashlib
-import io
+import tracemalloc
 from pathlib import Path
 from random import Random
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.llm.warc import read_archives, resolve_revisits, write_archives
 from tablewarden.llm.warc_format import READ_BYTES, gzip_member, read_records
+from tablewarden.session import temporary_settings
 from tests.support import assert_same_rows, failing, rows_of
 
 SCHEMA = "page_id long, url string, html string"
@@ -36,8 +37,9 @@ def member(payload, **fields):
     return gzip_member({"WARC-Type": "resource", "WARC-Payload-Digest": label(payload), **fields}, payload)
 
 
-def read(content, limit=1 << 30):
-    return [record.error or record.payload for record in read_records(io.BytesIO(content), limit)]
+def read(content, chunk=1 << 30):
+    chunks = (content[start : start + chunk] for start in range(0, len(content), chunk))
+    return [record.error or record.payload for record in read_records(chunks, 1 << 30)]
 
 
 @pytest.fixture(scope="module")
@@ -47,9 +49,8 @@ def folder(crowded, tmp_path_factory):
     return path
 
 
-@pytest.mark.parametrize("whole_file_bytes", [1 << 30, 0])
-def test_every_page_comes_back(spark, folder, whole_file_bytes):
-    records = read_archives(spark, folder, whole_file_bytes=whole_file_bytes)
+def test_every_page_comes_back(spark, folder):
+    records = read_archives(spark, folder)
     originals = {1: 3, None: 3, 4: 5}
     expected = [
         (number, "revisit" if number in originals else "response", originals.get(number), len(body), label(body), None)
@@ -107,14 +108,41 @@ def test_a_false_record_is_reported_and_the_next_is_read(old, new, error):
 
 
 @pytest.mark.parametrize("damage", [b"junk\x1f\x8b\x08junk", member(b"body")[:60], member(b"body")[:-8] + bytes(8)])
-def test_reading_resumes_after_damaged_bytes(damage):
-    first, error, last, cut_off = read(member(b"first") + damage + member(b"last") + member(b"cut off")[:-3])
+@pytest.mark.parametrize("chunk", [1, 50, 1000])
+def test_reading_resumes_after_damaged_bytes(damage, chunk):
+    first, error, last, cut_off = read(member(b"first") + damage + member(b"last") + member(b"cut off")[:-3], chunk)
     assert (first, last) == (b"first", b"last")
     assert error.startswith("damaged gzip member") and cut_off.endswith("the archive ends inside it")
 
 
-def test_an_oversized_record_is_reported_without_being_held():
-    assert read(member(bytes(10**7)) + member(b"next"), limit=1000) == ["record of more than 1000 bytes", b"next"]
+def test_an_oversized_record_keeps_its_page_length_and_digest(spark, folder):
+    records = read_archives(spark, folder, max_payload_bytes=1000).where("page_id = -7")
+    found = records.select("payload", "payload_bytes", "payload_digest", "error")
+    assert rows_of(found) == [(None, len(HUGE), label(HUGE.encode()), None)]
+
+
+def test_an_oversized_record_is_verified_without_being_held():
+    false = gzip_member({"WARC-Payload-Digest": label(b"other")}, bytes(10**8))
+    tracemalloc.start()
+    errors = [record.error for record in read_records([false, member(b"next")], 1000)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert errors == ["wrong payload digest", None] and peak < 10**7
+
+
+def test_archives_larger_than_a_split_stream_from_a_file_system_that_only_spark_knows(spark, tmp_path):
+    payloads = [Random(number).randbytes(300_000) for number in range(10)]
+    (tmp_path / "large.warc.gz").write_bytes(b"".join(map(member, payloads)))
+    (tmp_path / "cut.warc.gz").write_bytes(member(b"body")[:-1])
+    settings = {
+        "fs.viewfs.mounttable.crawl.link./archives": tmp_path.as_uri(),
+        "spark.sql.files.maxPartitionBytes": "100000",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
+    }
+    with temporary_settings(spark, settings):
+        found = rows_of(read_archives(spark, "viewfs://crawl/archives").select("payload", "error"))
+    cut_off = None, "damaged gzip member: the archive ends inside it"
+    assert_same_rows(found, [*((payload, None) for payload in payloads), cut_off])
 
 
 def test_other_writers_spellings_are_understood():
