@@ -1,10 +1,10 @@
 """The exact Jaccard self-join of documents' word shingles, by prefix filtering (PPJoin+, Xiao et al., 2008).
 
 Two sets can only reach the threshold if they share one of their rarest shingles, the *prefix*. Joined document by
-document, a thousand near copies would give half a million pairs for each prefix shingle. So likely near copies are
-first put in *bundles* of bounded size, and the join on prefix shingles pairs bundles. One task then filters and
-verifies the document pairs of two bundles. A pair of documents lies in one pair of bundles, and is verified once.
-How documents are bundled affects only the cost.
+document, a thousand near copies would give half a million pairs for each prefix shingle. So texts that are verified
+to be close to a leader are first put in *bundles* of bounded size; any other text is a bundle of its own. The join on
+prefix shingles pairs bundles, and one task filters and verifies the document pairs of two. A pair of documents lies in
+one pair of bundles, and is verified once. How documents are bundled affects only the cost.
 
 Copies, and near copies that differ only in shingles of their own, are compared as one. In a crowd of other near
 copies, those close to its most typical text form a clique and are not compared with one another. If links are
@@ -20,14 +20,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.functions.columns import named
+from tablewarden.functions.columns import fingerprint, named
 from tablewarden.llm import arrays
 from tablewarden.llm.groups import LINK_REPORT, Classes, clique_reports, crowd_leaders, label_members, link_report
 from tablewarden.llm.shingles import rare_first_sets
 from tablewarden.operators.combine import join_lookup, union_all
+from tablewarden.operators.ranking import number_rows
 from tablewarden.plans.checkpoints import materialize
 from tablewarden.plans.scratch import Store, scratch_tables
 from tablewarden.plans.sizing import broadcast_if_small
@@ -38,6 +40,8 @@ BUNDLE_TOKENS = 1 << 18
 # The suffix filter cuts the order of tokens into so many ranges.
 SUFFIX_RANGES = 8
 _TOKENS_AT_ONCE = 4096
+# Among the sets of one anchor, the search for leaders ends after so many that nothing is close to.
+_LONE_LEADERS = 3
 
 
 def jaccard_groups(
@@ -65,8 +69,8 @@ def jaccard_groups(
     with scratch_tables(docs.sparkSession) as store:
         sets = store(rare_first_sets(texts, shingle_words, ratio))
         classes = _with_cliques(store(_classes(sets, ratio)), ratio, 2 * bundle_sets, count_links, store)
-        bundles = store(_bundles(classes, bundle_sets))
-        candidates = _candidates(bundles, store(_prefixes(bundles, ratio)))
+        bundles = store(_bundles(classes, ratio, bundle_sets))
+        candidates = _candidates(bundles, store(_prefixes(bundles, ratio)), bundle_sets)
         reports = candidates.mapInArrow(partial(_reports, ratio=ratio), LINK_REPORT).union(clique_reports(classes))
         labelled = label_members(sets.select("id", "key", "size"), classes, reports, store)
     groups = labelled.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id", "n_links")
@@ -82,20 +86,24 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id in each group of ``jaccard_groups``.
 
-    Rows that link with nothing stay, as do all without an id. An id that stays keeps one row for each of its texts.
+    Rows that link with nothing stay, as do all without an id. Each text of a repeated id is judged on its own, and
+    stays once at most.
     """
-    groups = jaccard_groups(docs, threshold, shingle_words, id_column, text_column, count_links=False)
-    groups, is_first = groups.toDF("id", "size", "component_id"), F.col("id") == F.col("component_id")
-    repeated = materialize(groups.where(is_first).groupBy("id").count().where(F.col("count") > 1).select("id"))
-
-    def matching(ids: DataFrame, how: str) -> DataFrame:
-        ids = broadcast_if_small(ids)
-        return docs.join(ids, docs[id_column] == ids["id"], how)
-
-    kept = matching(groups.where(~is_first).select("id").union(repeated), "anti")
-    if repeated.isEmpty():
-        return kept
-    return kept.union(matching(repeated, "semi").dropDuplicates([id_column, text_column]))
+    identifier = named(id_column)
+    repeats = docs.groupBy(identifier.alias("id")).count().dropna().where(F.col("count") > 1)
+    if repeats.isEmpty():
+        groups = jaccard_groups(docs, threshold, shingle_words, id_column, text_column, count_links=False)
+        later = broadcast_if_small(groups.toDF("id", "size", "first").where("id != first").select("id"))
+        return docs.join(later, docs[id_column] == later["id"], "anti")
+
+    # Every distinct id and text gets a number of its own, in the order of the ids.
+    digest, identity = F.coalesce(fingerprint(named(text_column).cast("string")), F.lit(b"")), ["id", "digest"]
+    rows = docs.select(identifier, digest, F.struct(*map(named, docs.columns))).toDF(*identity, "row")
+    once = materialize(rows.dropna(subset="id").dropDuplicates(identity))
+    numbers, _ = number_rows(once.select(*identity).orderBy(*identity))
+    numbered = once.join(numbers, identity).select("position", F.col("row")[text_column].alias("text"), "row")
+    kept = drop_near_duplicates(numbered, threshold, shingle_words, "position", "text")
+    return kept.select("row.*").union(docs.where(identifier.isNull()))
 
 
 def _classes(sets: DataFrame, ratio: Fraction) -> DataFrame:
@@ -139,24 +147,46 @@ def _with_cliques(classes: DataFrame, ratio: Fraction, crowd: int, count_links:
     return classes.join(broadcast_if_small(store(close.select("key", F.col("leader").alias("clique")))), "key", "left")
 
 
-def _bundles(classes: DataFrame, bundle_sets: int) -> DataFrame:
-    """The classes of each clique or first anchor, in as many bundles as they fill.
+def _bundles(classes: DataFrame, ratio: Fraction, bundle_sets: int) -> DataFrame:
+    """The classes of each clique, and those of each first anchor that are close, in as many bundles as they fill.
 
-    The bundles of a clique are one ``party`` to the join. Any other is a party of its own, named by its first key.
+    The bundles of a clique are one ``party`` to the join. Any other is a party of its own, named by its leader's key.
     """
     homed = classes.withColumn("home", F.xxhash64("clique", F.when(F.col("clique").isNull(), F.col("anchors")[0])))
     fill = F.greatest(F.octet_length("shared") / (8 * BUNDLE_TOKENS), F.lit(1 / bundle_sets))
     crowded = homed.groupBy("home").agg(F.ceil(F.sum(fill)).alias("parts")).where(F.col("parts") > 1)
-    return (
+    members = F.collect_list(F.struct("merit", "key", "first_id", "weight", "size", "shared"))
+    gathered = (
         homed.join(broadcast_if_small(crowded), "home", "left")
         .groupBy("home", "clique", F.pmod(F.xxhash64("key"), "parts"))
-        .agg(
-            F.coalesce(F.concat("clique", F.lit(b"+")), F.min("key")).alias("party"),
-            F.collect_list(F.struct("key", "first_id", "weight", "size", "shared")).alias("members"),
-        )
-        .select("party", "clique", "members")
+        .agg(F.sort_array(members, asc=False).alias("members"))
+        .select(F.concat("clique", F.lit(b"+")).alias("party"), "clique", "members")
     )
 
+    def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(batch["clique"].is_valid())
+            if len(lists := batch["members"].filter(batch["clique"].is_null())):
+                flat, bounds = lists.flatten(), arrays.bounds_of(lists.value_lengths().to_numpy())
+                sets = _Sets.of(flat, ratio)
+                found = [bundle for ends in pairwise(bounds) for bundle in _close_sets(sets, range(*ends), ratio)]
+                grouped = arrays.list_array(flat.take(np.concatenate(found)), arrays.bounds_of(list(map(len, found))))
+                leaders = flat.field("key").take([bundle[0] for bundle in found])
+                yield pa.record_batch([leaders, pa.nulls(len(found), pa.binary()), grouped], schema=batch.schema)
+
+    return gathered.mapInArrow(verified, gathered.schema)
+
+
+def _close_sets(sets: "_Sets", among: Sequence[int], ratio: Fraction) -> Iterator[list[int]]:
+    """Let the first set that is left lead all within twice the threshold's distance, as far as two links can reach."""
+    left, lone_leaders, closeness = list(among), 0, max(2 * ratio - 1, ratio / 2)
+    while left and lone_leaders < _LONE_LEADERS:
+        leader, *others = left
+        close = {other for other in others if sets.are_similar(leader, other, closeness)}
+        yield [leader, *sorted(close)]
+        left, lone_leaders = [other for other in others if other not in close], lone_leaders + (not close)
+    yield from ([other] for other in left)
+
 
 def _prefixes(bundles: DataFrame, ratio: Fraction) -> DataFrame:
     """Each party's distinct prefix tokens, with the ``smallest`` set that has the token and its ``reach``."""
@@ -182,10 +212,17 @@ def _prefixes(bundles: DataFrame, ratio: Fraction) -> DataFrame:
     return by_bundle.groupBy("token", "party").agg(F.min("smallest").alias("smallest"), F.max("reach").alias("reach"))
 
 
-def _candidates(bundles: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """The ``members`` of each bundle beside the ``others`` of each that may hold a partner, and also alone."""
+def _candidates(bundles: DataFrame, prefixes: DataFrame, salt_parties: int) -> DataFrame:
+    """The ``members`` of each bundle beside the ``others`` of each that may hold a partner, and also alone.
+
+    A token of more than ``salt_parties`` is salted, so that its pairs are formed in many tasks.
+    """
+    frequent = prefixes.groupBy("token").agg(F.ceil(F.count("*") / salt_parties).alias("salts")).where("salts > 1")
+    salted = prefixes.join(broadcast_if_small(frequent), "token", "left").fillna(1, "salts")
+    under_one = salted.withColumn("salt", F.pmod(F.xxhash64("party"), "salts"))
+    under_all = salted.select(F.explode(F.sequence(F.lit(0), F.col("salts") - 1)), *prefixes.columns)
     pairs = (
-        prefixes.join(prefixes.toDF("token", "other", "other_smallest", "other_reach"), "token")
+        under_one.join(under_all.toDF("salt", "token", "other", "other_smallest", "other_reach"), ["token", "salt"])
         .where(F.col("party") < F.col("other"))
         .where((F.col("other_smallest") <= F.col("reach")) & (F.col("smallest") <= F.col("other_reach")))
         .select("party", "other")
@@ -222,21 +259,43 @@ class _Sets:
     def wholes(self) -> list[np.ndarray]:
         return [self.tokens[start:end] for start, end in pairwise(self.bounds)]
 
+    def are_similar(self, x: int, y: int, ratio: Fraction) -> bool:
+        """One pair through the length filter, the suffix filter and verification."""
+        needed = -(-int(self.sizes[x] + self.sizes[y]) * ratio.numerator // (ratio.numerator + ratio.denominator))
+        one, other = (self.tokens[self.bounds[member] : self.bounds[member + 1]] for member in (x, y))
+        if min(len(one), len(other)) < needed:
+            return False
+        before, other_before = len(one) // 2, other.searchsorted(one[len(one) // 2])
+        if min(before, other_before) + min(len(one) - before, len(other) - other_before) < needed:
+            return False
+        return np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one) >= needed
+
 
 def _reports(batches: Iterator[pa.RecordBatch], ratio: Fraction) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        reports = []
-        for members, others in zip(batch["members"], batch["others"]):
-            both = pa.concat_arrays([members.values, others.values]) if others.is_valid else members.values
-            rows, columns = np.arange(len(members)), np.arange(len(members) if others.is_valid else 0, len(both))
-            left, right = _links(_Sets.of(both, ratio), rows, columns, ratio)
-            if len(left):
-                classes = Classes(both.field("key"), both.field("first_id").to_numpy(), both.field("weight").to_numpy())
-                reports.append(link_report(classes, left, right))
+        reports = [
+            link_report(Classes(sets.field("key"), *(sets.field(n).to_numpy() for n in ("first_id", "weight"))), *links)
+            for sets, *links in _linked_sets(batch, ratio)
+            if len(links[0])
+        ]
         if reports:
             yield pa.concat_batches(reports)
 
 
+def _linked_sets(batch: pa.RecordBatch, ratio: Fraction) -> Iterator[tuple[pa.StructArray, np.ndarray, np.ndarray]]:
+    """Sets with the two ends of their links: first for all pairs of single sets, then for each pair of bundles."""
+    is_pair = pc.equal(pc.add(batch["members"].value_lengths(), batch["others"].value_lengths()), 2).fill_null(False)
+    if count := len(pairs := batch.filter(is_pair)):
+        both = pa.concat_arrays([pairs["members"].flatten(), pairs["others"].flatten()])
+        sets = _Sets.of(both, ratio)
+        linked = np.flatnonzero([sets.are_similar(pair, count + pair, ratio) for pair in range(count)])
+        yield both, linked, count + linked
+    for members, others in zip(*batch.filter(pc.invert(is_pair)).columns):
+        both = pa.concat_arrays([members.values, others.values]) if others.is_valid else members.values
+        rows, columns = np.arange(len(members)), np.arange(len(members) if others.is_valid else 0, len(both))
+        yield both, *_links(_Sets.of(both, ratio), rows, columns, ratio)
+
+
 def _links(sets: _Sets, rows: np.ndarray, columns: np.ndarray, ratio: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of a set of ``rows`` and a later one of ``columns`` that reach the threshold."""
     x, y = rows[:, None], columns[None, :]

@@ -1,13 +1,15 @@
+from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewarden.llm import jaccard
 from tablewarden.llm.jaccard import drop_near_duplicates, jaccard_groups
 from tests.llm.texts import components, edited, odd_documents, prose, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 
 def brute_force(rows, threshold, size):
@@ -64,6 +66,34 @@ def test_a_crowd_is_grouped_without_being_paired(crowded, monkeypatch, edits, li
     assert paired == [0]
 
 
+def test_unrelated_texts_of_shared_sentences_meet_no_more_often_than_in_a_plain_prefix_join(crowded, monkeypatch):
+    rng, tried, pairs = Random(4), [], jaccard._candidates
+    sentences = [prose(rng, 12) for _ in range(100)]
+    rows = [(number, " ".join(rng.sample(sentences, 10))) for number in range(2000)]
+    sets = [{tuple(words[at : at + 5]) for at in range(116)} for words in (words_of(text) for _, text in rows)]
+    frequency, holders = Counter(chain.from_iterable(sets)), defaultdict(list)
+    for number, shingles in enumerate(sets):
+        for shingle in sorted(shingles, key=lambda one: (frequency[one], one))[: len(shingles) // 4 + 1]:
+            holders[shingle].append(number)
+    plain = {pair for numbers in holders.values() for pair in combinations(numbers, 2)}
+
+    def counted(*given):
+        sizes = rows_of(pairs(*given).select(F.array_size("members"), F.array_size("others")))
+        tried.append(sum(members * (others or (members - 1) / 2) for members, others in sizes))
+        return pairs(*given)
+
+    monkeypatch.setattr(jaccard, "_candidates", counted)
+    assert jaccard_groups(crowded(rows), bundle_sets=64).where("n_links > 0").count() == 0
+    assert 0 < tried[0] <= len(plain)
+
+
+def test_each_text_of_a_repeated_id_is_judged_on_its_own(crowded):
+    staying = [(1, "first text"), (2, "second text"), (2, "third text"), (2, None), (2, "")]
+    docs = crowded([*staying, (2, "first text"), (2, "Second  text"), (3, "third text")])
+    kept = drop_near_duplicates(docs).withColumn("text", F.regexp_replace(F.lower("text"), " +", " "))
+    assert_same_rows(kept, crowded(staying))
+
+
 def test_the_threshold_itself_links_and_equal_shared_parts_need_not(crowded):
     rows = [(1, "a b c d e f g"), (2, "a b c d e f g h"), (3, "p q r s t u v x"), (4, "p q r s t u v y")]
     assert_same_rows(jaccard_groups(crowded(rows)), [(1, 3, 1, 1), (2, 4, 1, 1), (3, 4, 3, 0), (4, 4, 4, 0)])
