@@ -1,9 +1,9 @@
 """A small causal self-attention network over subword ids, with its gradients, in NumPy.
 
-Token and position embeddings pass through one attention head, and a token's own embedding and what it attended to
-together predict the next. The network predicts the next token's leaf in a tree over the vocabulary, and the token's
-share of its leaf comes from corpus counts. So the cost per token does not depend on the size of the vocabulary, and a
-whole corpus can be learned and scored on ordinary processors.
+Token and position embeddings pass through one attention head with a value projection and one hidden layer, each on a
+residual path. The network predicts the next token's leaf in a tree over the vocabulary, and the token's share of its
+leaf comes from corpus counts. So the cost per token does not depend on the size of the vocabulary, and a whole corpus
+can be learned and scored on ordinary processors.
 """
 
 import math
@@ -35,7 +35,8 @@ class Shape:
     The tree over the vocabulary has ``classes`` of so many ``leaves`` each.
     """
 
-    width: int = 8
+    width: int = 16
+    hidden: int = 16
     classes: int = 16
     leaves: int = 24
     context: int = 16
@@ -76,6 +77,8 @@ class _Pass(NamedTuple):
     attention: np.ndarray
     scale: np.ndarray
     recalled: np.ndarray
+    attended: np.ndarray
+    hidden: np.ndarray
     choice: PathChoice
 
 
@@ -96,12 +99,15 @@ class AttentionModel:
 
         def layer(choices: np.ndarray) -> np.ndarray:
             bias = np.log(choices / choices.sum(axis=-1, keepdims=True).clip(0.5) + 1e-9)[..., None]
-            return np.concatenate([random.normal(0, (2 * width) ** -0.5, (*choices.shape, 2 * width)), bias], axis=-1)
+            return np.concatenate([random.normal(0, width**-0.5, (*choices.shape, width)), bias], axis=-1)
 
         weights = {
             "embedding": random.normal(0, 0.1, (len(counts), width)),
             "position": random.normal(0, 0.1, (shape.context, width)),
             "query": random.normal(0, 1 / width, (width, width)),
+            "value": np.eye(width),
+            "to_hidden": random.normal(0, width**-0.5, (width, shape.hidden)),
+            "from_hidden": random.normal(0, 1 / shape.hidden, (shape.hidden, width)),
             "class": layer(leaf_counts.reshape(shape.classes, -1).sum(axis=1)),
             "leaf": layer(leaf_counts.reshape(shape.classes, -1)),
         }
@@ -182,7 +188,7 @@ def forward(weights: Weights, inputs: np.ndarray, targets: np.ndarray, shape: Sh
     embedded = weights["embedding"].take(inputs, axis=0)
     embedded += weights["position"]
     current = embedded[:, shape.overlap :].reshape(-1, shape.width)
-    # With one head, the projection of the keys folds into that of the queries, and that of the values into the output.
+    # With one head, the projection of the keys folds into that of the queries, and values are projected once mixed.
     queries = (current @ weights["query"]).reshape(len(inputs), shape.stride, shape.width)
     keys = np.ascontiguousarray(embedded.transpose(0, 2, 1))
     attention = exponential(queries @ keys)
@@ -191,8 +197,14 @@ def forward(weights: Weights, inputs: np.ndarray, targets: np.ndarray, shape: Sh
     scale = 1 / (attention.reshape(-1, shape.context) @ np.ones((shape.context, shape.width), attention.dtype))
     recalled = (attention @ embedded).reshape(-1, shape.width)
     recalled *= scale
-    choice = PathChoice(weights["class"], weights["leaf"], [current, recalled], targets.ravel())
-    return _Pass(embedded, current, queries, keys, attention, scale, recalled, choice)
+    attended = recalled @ weights["value"]
+    attended += current
+    hidden = attended @ weights["to_hidden"]
+    hidden *= hidden > 0
+    state = hidden @ weights["from_hidden"]
+    state += attended
+    choice = PathChoice(weights["class"], weights["leaf"], state, targets.ravel())
+    return _Pass(embedded, current, queries, keys, attention, scale, recalled, attended, hidden, choice)
 
 
 def add_slopes(
@@ -200,8 +212,16 @@ def add_slopes(
 ) -> None:
     """Add to ``slopes`` the gradient of the summed log loss of the ``scored`` ones among the leaves ``targets``."""
     seen = forward(weights, inputs, targets, shape)
-    d_current, d_mixed = seen.choice.add_slopes(slopes["class"], slopes["leaf"], scored.ravel())
+    d_current = seen.choice.add_slopes(slopes["class"], slopes["leaf"], scored.ravel())
 
+    slopes["from_hidden"] += seen.hidden.T @ d_current
+    d_hidden = d_current @ weights["from_hidden"].T
+    d_hidden *= seen.hidden > 0
+    slopes["to_hidden"] += seen.attended.T @ d_hidden
+    d_current += d_hidden @ weights["to_hidden"].T
+    slopes["value"] += seen.recalled.T @ d_current
+
+    d_mixed = d_current @ weights["value"].T
     d_mixed *= seen.scale
     d_recalled = d_mixed.reshape(seen.queries.shape)
     d_scores = d_recalled @ seen.keys

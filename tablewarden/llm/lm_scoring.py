@@ -1,8 +1,11 @@
 """Scoring texts with a causal self-attention model that is trained on the corpus, beside a unigram baseline.
 
 Everything is learned from all training documents. The network sees every subword once, in phases of local descent:
-in each phase, every task trains a copy on its share of the documents, and Spark averages the changes. Only the
-weights and the tokens' profiles, whose sizes are fixed, and a bounded list of common words are ever gathered.
+in each phase, a copy is trained on every shard of the documents, and Spark averages the changes. Only the weights and
+the tokens' profiles, whose sizes are fixed, and a bounded list of common words are ever gathered.
+
+A hash of each row fixes its phase, its shard and its place there, and changes are added up as whole numbers. So the
+model depends on the rows alone, and not on their partitioning, the size of the cluster or tasks that run twice.
 """
 
 import math
@@ -30,6 +33,9 @@ from tablewarden.plans.scratch import scratch_tables
 # copies that train for long from random weights drift too far apart to be averaged.
 _PHASE_MARKS = (0, 1, 4, 16)
 _TOKENS_AT_ONCE = 1 << 20
+# A corpus is cut into so many shards, as far as their subwords stay between these bounds.
+_SHARDS, _LEAST_SHARD_TOKENS, _MOST_SHARD_TOKENS = 96, 1 << 20, 1 << 25
+_CHANGE_UNIT = 2.0**-24
 
 
 def score_corpus(
@@ -49,8 +55,7 @@ def score_corpus(
 
     A null or blank text has only its end, and texts of any length are scored whole. Repeated rows are learned from
     and scored each time, null ids are carried through, and a null ``held_out`` is false. Other columns are ignored.
-    Without training rows nothing is known and subwords are about equally likely; no rows give no rows. The network's
-    weights, and so ``score``, depend slightly on how the rows are partitioned.
+    Without training rows nothing is known and subwords are about equally likely; no rows give no rows.
     """
     spark = docs.sparkSession
     prepare_tasks(spark)
@@ -59,7 +64,7 @@ def score_corpus(
     with scratch_tables(spark) as store:
         counts = WordCounts.of(texts.where(~F.col("held_out")), store, common_words)
         encoded = store(_encoded(texts, tokenizer, counts).withColumn("row", F.monotonically_increasing_id()))
-        network = share(spark, _trained(encoded.where(~F.col("held_out")).select("subwords"), tokenizer, shape))
+        network = share(spark, _trained(encoded.where(~F.col("held_out")), tokenizer, shape))
         id_type = tokenizer.id_type
 
         @F.arrow_udf("double")
@@ -121,20 +126,28 @@ def _spelt(words: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
 
 
 def _unpacked(columns: Iterable[pa.Array], id_type: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Packed subwords as flat ids and the bounds between texts, some texts at a time."""
-    for packed in columns:
-        lengths = pc.binary_length(packed).to_numpy() // id_type.itemsize
-        yield from (arrays.unpack(packed[texts], id_type) for texts in arrays.slices(lengths, _TOKENS_AT_ONCE))
+    """Packed subwords as flat ids and the bounds between texts, in runs that do not depend on how they were batched."""
+    waiting = pa.array([], pa.binary())
+    for column in columns:
+        packed = pa.concat_arrays([waiting, column.cast(pa.binary())])
+        lengths = pc.binary_length(packed).to_numpy() // id_type.itemsize + 1
+        *full, waiting = [packed[texts] for texts in arrays.slices(lengths, _TOKENS_AT_ONCE)] or [packed]
+        yield from (arrays.unpack(texts, id_type) for texts in full)
+    if len(waiting):
+        yield arrays.unpack(waiting, id_type)
 
 
 def _trained(training: DataFrame, tokenizer: Tokenizer, shape: Shape) -> AttentionModel:
-    profiles = _profiles(training, tokenizer.size, tokenizer.id_type)
+    profiles = _profiles(training.select("subwords"), tokenizer.size, tokenizer.id_type)
     token_leaf = assign_leaves(profiles, shape.classes, shape.leaves)
     network = AttentionModel.untrained(profiles.sum(axis=1), token_leaf, shape)
-    lot, batches_so_far = F.pmod(F.xxhash64("subwords"), F.lit(_PHASE_MARKS[-1])), 0
+    all_shards = profiles.sum() / np.clip(profiles.sum() / _SHARDS, _LEAST_SHARD_TOKENS, _MOST_SHARD_TOKENS)
+    drawn, batches_so_far = training.select(F.xxhash64("id", "subwords").alias("draw"), "subwords"), 0
     for first, end in pairwise(_PHASE_MARKS):
-        lots = training.where(lot.isin(*range(first, end)))
-        network, batches = _phase(network, batches_so_far, lots, tokenizer.id_type)
+        lots = drawn.where(F.pmod("draw", F.lit(_PHASE_MARKS[-1])).between(first, end - 1))
+        count = max(1, round(all_shards * (end - first) / _PHASE_MARKS[-1]))
+        shards = lots.repartitionById(count, F.pmod(F.hash("draw"), F.lit(count))).sortWithinPartitions(*drawn.columns)
+        network, batches = _phase(network, batches_so_far, shards, tokenizer.id_type)
         batches_so_far += batches
     return network
 
@@ -157,9 +170,9 @@ def _profiles(training: DataFrame, size: int, id_type: np.dtype) -> np.ndarray:
 def _phase(
     network: AttentionModel, batches_so_far: int, training: DataFrame, id_type: np.dtype
 ) -> tuple[AttentionModel, int]:
-    """The network after one phase, and the most batches that a task learned from.
+    """The network after one phase, in which each partition is a shard, and the most batches of any shard.
 
-    A weight moves by the mean change over the tasks that changed it, each counted by its batches.
+    A weight moves by the mean change over the shards that changed it.
     """
     shared = share(training.sparkSession, network)
 
@@ -169,16 +182,17 @@ def _phase(
             trainer.learn(ids, bounds)
         change = np.concatenate([(trainer.weights[name] - old).ravel() for name, old in shared.value.weights.items()])
         places = np.flatnonzero(change)
-        effort = np.full(len(places), trainer.batches)
-        yield pa.record_batch({"place": places, "change": change[places], "batches": effort})
+        units = np.rint(change[places] / _CHANGE_UNIT).astype(np.int64)
+        yield pa.record_batch({"place": places, "units": units, "batches": np.full(len(places), trainer.batches)})
 
     places, means, efforts = (
-        training.mapInArrow(changes, "place long, change float, batches long")
+        training.mapInArrow(changes, "place long, units long, batches long")
         .groupBy("place")
-        .agg(F.sum(F.col("change") * F.col("batches")) / F.sum("batches"), F.max("batches"))
+        .agg(F.sum("units") * _CHANGE_UNIT / F.count("*"), F.max("batches"))
         .toArrow()
         .columns
     )
+    shared.destroy()
     bounds = arrays.bounds_of([values.size for values in network.weights.values()])
     change = np.bincount(places.to_numpy(), means.to_numpy(), bounds[-1]).astype(np.float32)
     parts = zip(network.weights.items(), np.split(change, bounds[1:-1]))

@@ -4,8 +4,6 @@ Tokens that follow similar tokens share a *class*, and the most similar of them
 classes and then among the leaves of one class, so it tells hundreds of leaves apart at the cost of a few dozen.
 """
 
-import math
-from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -15,8 +13,6 @@ from tablewarden.llm import arrays
 # A token's profile counts the tokens before it in so many columns.
 PROFILE_COLUMNS = 64
 _CLUSTERING_PASSES = 12
-# A factor of e, and the value one, in the bits of a single-precision number.
-_E_BITS, _ONE_BITS = (1 << 23) / math.log(2), 127 << 23
 # Exponents are clipped to this size, so that no sum of odds overflows or vanishes.
 LARGEST_EXPONENT = 40
 
@@ -41,20 +37,17 @@ class PathChoice:
     """The odds with which each of many positions chooses among the classes, and among the leaves beside its target.
 
     ``class_weights`` has a row per class, and ``leaf_weights`` a matrix per class with a row per leaf. Their columns
-    are those of the equally wide ``features``, which have a row per position, and last a bias. Positions are put in
-    order of their target, so that each class costs one matrix product.
+    are those of the ``features``, which have a row per position, and last a bias. Positions are put in order of their
+    target, so that each class costs one matrix product.
     """
 
-    def __init__(
-        self, class_weights: np.ndarray, leaf_weights: np.ndarray, features: Sequence[np.ndarray], targets: np.ndarray
-    ):
-        self._class_weights, self._leaf_weights, self._features = class_weights, leaf_weights, len(features)
+    def __init__(self, class_weights: np.ndarray, leaf_weights: np.ndarray, features: np.ndarray, targets: np.ndarray):
+        self._class_weights, self._leaf_weights = class_weights, leaf_weights
         (classes, leaves, inputs), size = leaf_weights.shape, len(targets)
         self._order, self._places = np.argsort(targets, kind="stable"), np.empty(size, np.intp)
         self._places[self._order] = np.arange(size)
         self._state = np.ones((inputs, size), class_weights.dtype)
-        for rows, feature in zip(self._state[:-1].reshape(len(features), -1, size), features):
-            rows[:] = feature.take(self._order, axis=0).T
+        self._state[:-1] = features.take(self._order, axis=0).T
 
         per_leaf = np.bincount(targets, minlength=classes * leaves)
         self._runs = [slice(*run) for run in pairwise(arrays.bounds_of(per_leaf)[::leaves].tolist())]
@@ -74,8 +67,8 @@ class PathChoice:
         """The natural logarithm of the probability of each position's target leaf."""
         return np.log(self._odds.take(self._chosen) / self._sums).sum(axis=0).take(self._places)
 
-    def add_slopes(self, class_slopes: np.ndarray, leaf_slopes: np.ndarray, scored: np.ndarray) -> list[np.ndarray]:
-        """Add the weights' gradient of the log loss where ``scored``, and return each feature's. Spoils the odds."""
+    def add_slopes(self, class_slopes: np.ndarray, leaf_slopes: np.ndarray, scored: np.ndarray) -> np.ndarray:
+        """Add the weights' gradient of the log loss where ``scored``, and return the features'. Spoils the odds."""
         counted = scored.take(self._order).astype(self._odds.dtype)
         for odds, total in zip(self._levels, self._sums):
             odds *= counted / total
@@ -88,25 +81,14 @@ class PathChoice:
             slopes += d_leaves[:, run] @ self._state[:, run].T
             np.matmul(weights.T, d_leaves[:, run], out=d_state[:, run])
         d_state += self._class_weights[:, :-1].T @ d_classes
-        return [rows.T.take(self._places, axis=0) for rows in d_state.reshape(self._features, -1, len(counted))]
+        return d_state.T.take(self._places, axis=0)
 
 
 def exponential(values: np.ndarray) -> np.ndarray:
-    """e to the ``values`` within 7 %, by writing them into a float's exponent (Schraudolph, 1999). Spoils its input.
-
-    It is several times as fast as ``np.exp``. Every result is divided by the sum of its peers, so the model's
-    probabilities still add up to one. Double precision gets the true function.
-    """
+    """e to the clipped ``values``, in their place."""
     if values.min() < -LARGEST_EXPONENT or values.max() > LARGEST_EXPONENT:
         np.clip(values, -LARGEST_EXPONENT, LARGEST_EXPONENT, out=values)
-    if values.dtype != np.float32:
-        return np.exp(values)
-    values *= _E_BITS
-    values += _ONE_BITS
-    # In one dimension NumPy converts in place, without a copy that would crowd the processor's cache.
-    flat = values.reshape(-1)
-    flat.view(np.int32)[:] = flat
-    return flat.reshape(values.shape)
+    return np.exp(values, out=values)
 
 
 def _clusters(profiles: np.ndarray, count: int) -> np.ndarray:

@@ -4,13 +4,16 @@ from dataclasses import replace
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tablewarden.llm import lm_scoring
 from tablewarden.llm.arrays import bounds_of
 from tablewarden.llm.attention import AttentionModel, Shape, Trainer, add_slopes, forward, zero_like
 from tablewarden.llm.lm_scoring import score_corpus
 from tablewarden.llm.token_tree import PROFILE_COLUMNS, assign_leaves, exponential, profile_cells
+from tablewarden.session import temporary_settings
 from tests.llm.texts import odd_documents, prose, words_of
 from tests.support import assert_same_rows, rows_of
 
@@ -79,6 +82,42 @@ def test_a_token_sees_earlier_tokens_across_windows_but_no_later_ones_and_no_oth
     assert after[24] != pytest.approx(before[24], abs=1e-5)
 
 
+def plain_log_chances(model, text):
+    """Token by token in double precision, each seeing its window up to itself."""
+
+    def softmax(logits):
+        return np.exp(logits) / np.exp(logits).sum()
+
+    shape, weights = model.shape, {name: values.astype(float) for name, values in model.weights.items()}
+    stream = [*[len(model.token_leaf) - 1] * (shape.overlap + 1), *text, len(model.token_leaf) - 1]
+    for place in range(len(text) + 1):
+        *seen, token = stream[place - place % shape.stride : place + shape.overlap + 2]
+        embedded = weights["embedding"][seen] + weights["position"][: len(seen)]
+        state = embedded[-1] + softmax(embedded[-1] @ weights["query"] @ embedded.T) @ (embedded @ weights["value"])
+        state = np.append(state + np.maximum(state @ weights["to_hidden"], 0) @ weights["from_hidden"], 1)
+        group, leaf = divmod(int(model.token_leaf[token]), shape.leaves)
+        chance = softmax(weights["class"] @ state)[group] * softmax(weights["leaf"][group] @ state)[leaf]
+        yield math.log(chance) + model.log_share[token]
+
+
+def test_scores_are_those_of_a_plain_forward_pass_under_any_partitioning(spark, table, tokenizer, monkeypatch):
+    rng, models, train = Random(8), [], lm_scoring._trained
+    rows = [(number, prose(rng, rng.randrange(80), "ff").lower()) for number in range(400)]
+    monkeypatch.setattr(lm_scoring, "_LEAST_SHARD_TOKENS", 4000)
+    monkeypatch.setattr(lm_scoring, "_trained", lambda *given: models.append(train(*given)) or models[-1])
+
+    def scores(partitions):
+        docs = table(rows, "doc_id long, text string").repartition(partitions)
+        with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(640 // partitions)}):
+            return dict(rows_of(score_corpus(docs, tokenizer, F.col("doc_id") < 20).select("doc_id", "score")))
+
+    found = scores(1)
+    assert scores(4) == pytest.approx(found, rel=1e-6) and scores(32) == pytest.approx(found, rel=1e-6)
+    assert len({b"".join(values.tobytes() for values in model.weights.values()) for model in models}) == 1
+    for number, ids in enumerate(tokenizer.encode_texts(pa.array(f" {text}" for _, text in rows[:40])).to_pylist()):
+        assert found[number] == pytest.approx(sum(plain_log_chances(models[0], ids)) / math.log(10), rel=1e-5)
+
+
 def test_attention_learns_what_the_last_token_cannot_tell():
     rng, model = np.random.default_rng(3), untrained()
     texts = [np.tile(rng.integers(TOKENS, size=3), 20) for _ in range(600)]
@@ -106,9 +145,9 @@ def test_tokens_share_a_class_if_they_follow_the_same_tokens():
     assert sorted([token_class[0::2].tolist(), token_class[1::2].tolist()]) == [[0] * 6, [1] * 6]
 
 
-def test_the_quick_exponential_is_close_and_never_overflows():
+def test_the_exponential_is_true_and_never_overflows():
     values = np.linspace(-40, 40, 3000, dtype=np.float32).reshape(10, 20, 15)
-    assert exponential(values.copy()) / np.exp(values) == pytest.approx(1, abs=0.07)
+    assert exponential(values.copy()) / np.exp(values) == pytest.approx(1)
     assert 0 < exponential(np.float32([-1e9, 1e9])).prod() < math.inf
 
 
