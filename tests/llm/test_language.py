@@ -1,3 +1,5 @@
+import math
+import re
 from dataclasses import replace
 from random import Random
 
@@ -29,6 +31,30 @@ def test_unseen_texts_get_their_language(model, words, accuracy):
     assert model.languages == sorted(SYLLABLES)
 
 
+def plain_scores(model, text):
+    """Each language's score, n-gram by n-gram and bit by bit."""
+    data = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode())
+    grams = [data[start : start + size] for start in range(len(data)) for size in (1, 2, 3, 4)]
+    buckets = [int.from_bytes(gram, "little") * 2654435761 % 2**32 * len(model.weights) >> 32 for gram in grams]
+    margins = [sum(float(bit[bucket]) for bucket in buckets) / math.sqrt(len(data)) for bit in model.weights.T]
+    losses = [
+        sum(weight * math.log1p(math.exp(-bit * margin)) for bit, weight, margin in zip(codeword, weights, margins))
+        for codeword, weights in zip(model.codewords, model.reliability)
+    ]
+    odds = [math.exp(-2 * loss) for loss in losses]
+    return {language: odd / sum(odds) for language, odd in zip(model.languages, odds)}
+
+
+def test_predictions_equal_a_plain_loop(table, model):
+    rng = Random(9)
+    texts = [" 1, ".join(prose(rng, 2, language) for language in rng.choices([*SYLLABLES], k=2)) for _ in range(200)]
+    for text, found in rows_of(table(zip(texts), "text string").select("text", model.identify(F.col("text")))):
+        scores = plain_scores(model, text)
+        (*_, runner_up, best), language = sorted(scores.values()), max(scores, key=scores.get)
+        assert (found["language"], found["ambiguous"]) == (language, best - runner_up < model.least_lead)
+        assert found["score"] == pytest.approx(best, abs=1e-5)
+
+
 def test_odd_texts(crowded, model):
     found = crowded(odd_documents()).select("doc_id", model.identify(F.col("text")).alias("f")).select("doc_id", "f.*")
     rows = rows_of(found)
