@@ -4,15 +4,18 @@ Unit vectors that are close stay close on every random line. On each of many lin
 in a window centred on a query collide with it. Only pairs that collide often enough have their cosine computed.
 
 A window holds a fixed share of its line, so a large label is first cut into cells by random hyperplanes, several
-times over, and each cell is searched by one task. Both the collision count and the number of cuts follow from the
-recall asked for. A cell that stays too large, as a crowd of near copies does, is searched in tiles by many tasks.
+times over, and each cell is searched by one task. Vectors with a common direction are cut through their mean, and those
+that form clusters by more hyperplanes. Both the collision count and the number of cuts follow from the recall asked
+for. A cell that stays too large, as a crowd of near copies does, is searched in tiles by many tasks.
 The vectors within half the threshold's angle of a crowd's mean form a clique, and no tile sets them against one
 another. Since every link is counted, the looser rest of a crowd costs a tile for each 2,048 by 2,048 of its vectors.
 """
 
+import json
 import math
 from dataclasses import dataclass
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +27,19 @@ from tablewarden.llm.arrays import bounds_of, list_array
 from tablewarden.llm.groups import LINK_REPORT, Classes, clique_reports, crowd_leaders, label_members, link_report
 from tablewarden.llm.tasks import prepare_tasks
 from tablewarden.operators.combine import join_lookup
+from tablewarden.plans.checkpoints import materialize_and_measure
 from tablewarden.plans.scratch import Store, scratch_tables
-from tablewarden.plans.sizing import broadcast_if_small
+from tablewarden.plans.sizing import BROADCAST_ROWS, broadcast_if_small
 
 _SPACE = ["label", "dimensions"]
 _CELL = [*_SPACE, "cut", "cell"]
 # More than any rounding error in a cosine.
 _ROUNDING = 1e-9
+# About so many vectors of a label decide how it is cut. That changes the cost, and not the recall.
+SAMPLE_VECTORS = 256
+_INNER_SHARE = 0.05
+# A cell is named by one bit per hyperplane.
+_MOST_PLANES = 62
 
 
 @dataclass(frozen=True)
@@ -62,21 +71,57 @@ class CollisionSearch:
                 return count
         return lines
 
-    def cuts(self, planes: int) -> int:
-        """How often to cut by so many hyperplanes, to lose no more than the other half."""
-        together = (1 - math.acos(self.threshold) / math.pi) ** planes
+    @property
+    def distance(self) -> float:
+        """How far apart two unit vectors at the threshold are."""
+        return math.sqrt(2 - 2 * self.threshold)
+
+    def cuts(self, planes: int, radius: float | None = None) -> int:
+        """How often to cut by so many hyperplanes, to lose no more than the other half.
+
+        They pass through the origin, or through a point from which one of the pair is at least ``radius`` away.
+        """
+        angle = math.asin(self.distance / radius) if radius else math.acos(self.threshold)
+        together = (1 - angle / math.pi) ** planes
         return math.ceil(math.log((1 - self.recall) / 2) / math.log1p(-together)) if planes else 1
 
-    def cells(self, units: np.ndarray, planes: int) -> np.ndarray:
-        """Each vector's cell in every cut."""
-        cuts = self.cuts(planes)
-        sides = units @ _random_lines(units.shape[1], cuts * planes, 2 * self.seed + 1) > 0
-        return sides.reshape(len(units), cuts, planes) @ (1 << np.arange(planes))
+    def cells(self, points: np.ndarray, planes: int, radius: float | None = None) -> np.ndarray:
+        """Each point's cell in every cut."""
+        cuts = self.cuts(planes, radius)
+        sides = points @ _random_lines(points.shape[1], cuts * planes, 2 * self.seed + 1) > 0
+        return sides.reshape(len(points), cuts, planes) @ (1 << np.arange(planes))
+
+    def cutting(self, sample: np.ndarray, vectors: int) -> "Cutting":
+        """The cheaper way to cut so many ``vectors`` that lie like the unit vectors of ``sample``."""
+        (cost, planes), centre = self._planes(sample, vectors), sample.mean(axis=0)
+        radii = np.linalg.norm(sample - centre, axis=1)
+        if (radius := float(np.quantile(radii, _INNER_SHARE))) > self.distance:
+            directions = (sample - centre)[radii > 0] / radii[radii > 0, None]
+            centred_cost, centred_planes = self._planes(directions, vectors, radius)
+            inner_cost, inner_planes = self._planes(sample, _INNER_SHARE * vectors)
+            if centred_cost + _INNER_SHARE * inner_cost < cost:
+                return Cutting(inner_planes, centred_planes, radius, centre.tolist())
+        return Cutting(planes)
+
+    def _planes(self, directions: np.ndarray, vectors: float, radius: float | None = None) -> tuple[float, int]:
+        """The cost per vector and the number of the hyperplanes that leave a vector with a cell of others.
+
+        No plane splits a crowd of near copies, so fewer are taken if that costs less. In every cut a vector is moved
+        once, which weighs as much as a full cell, and meets the others of its cell.
+        """
+        cosines = (directions @ directions.T)[np.triu_indices(len(directions), 1)].clip(-1, 1)
+        same_side, costs = np.append(1 - np.arccos(cosines) / math.pi, 0.5), []
+        for planes in range(max(math.ceil(math.log2(vectors / self.cell_vectors)), 0), _MOST_PLANES + 1):
+            others = vectors * np.mean(same_side**planes)
+            costs.append((self.cuts(planes, radius) * (self.cell_vectors + others), planes))
+            if others <= self.cell_vectors:
+                break
+        return min(costs)
 
     def collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
         """On how many lines each of ``others`` lies in the window around each of ``queries``."""
         lines = _random_lines(queries.shape[1], self.projections, 2 * self.seed)
-        reach = self.window * math.sqrt(2 - 2 * self.threshold)
+        reach = self.window * self.distance
         counts = np.zeros((len(queries), len(others)), np.min_scalar_type(self.projections))
         ranks = np.empty(len(others), np.min_scalar_type(len(others)))
         for centres, points in zip((queries @ lines).T, (others @ lines).T):
@@ -88,6 +133,28 @@ class CollisionSearch:
         return counts
 
 
+class Cutting(NamedTuple):
+    """How one label is cut: by ``planes`` through the origin, or else by ``centred_planes`` through its ``centre``.
+
+    Seen from there, two vectors within ``radius`` can lie in any directions. So those few are cut both ways.
+    """
+
+    planes: int = 0
+    centred_planes: int = 0
+    radius: float | None = None
+    centre: list[float] | None = None
+
+    def cells(self, units: np.ndarray, search: CollisionSearch) -> pa.ListArray:
+        """Each vector's cell in every cut that it takes part in."""
+        cells = search.cells(units, self.planes)
+        counts = np.full(len(units), cells.shape[1])
+        if self.radius:
+            centred = search.cells(offsets := units - self.centre, self.centred_planes, self.radius)
+            counts = centred.shape[1] + counts * (np.linalg.norm(offsets, axis=1) < self.radius)
+            cells = np.hstack([centred, cells])
+        return list_array(cells[np.arange(cells.shape[1]) < counts[:, None]], bounds_of(counts))
+
+
 def embedding_groups(
     vectors: DataFrame,
     search: CollisionSearch = CollisionSearch(),
@@ -141,20 +208,31 @@ def _key() -> Column:
 def _with_cells(classes: DataFrame, search: CollisionSearch) -> DataFrame:
     """Add each vector's ``cells``, one per cut. A label that fits in one cell is not cut."""
 
+    def choose(sample: pa.Table) -> pa.Table:
+        units = _unit_vectors(sample.sort_by("key")["vector"].combine_chunks())
+        cutting = json.dumps(search.cutting(units, sample["count"][0].as_py()))
+        return sample.select(_SPACE)[:1].append_column("cutting", pa.array([cutting]))
+
     @F.arrow_udf("array<long>")
-    def cells(vectors: pa.Array, planes: pa.Array) -> pa.Array:
-        kinds = np.stack([vectors.value_lengths().to_numpy(), planes.to_numpy()], axis=1)
+    def cells(vectors: pa.Array, cuttings: pa.Array) -> pa.Array:
+        kinds = np.stack([vectors.value_lengths(), cuttings.dictionary_encode().indices], axis=1)
         places, parts = [], []
         for kind in np.unique(kinds, axis=0):
             places.append(np.flatnonzero((kinds == kind).all(axis=1)))
-            found = search.cells(_unit_vectors(vectors.take(places[-1])), int(kind[1]))
-            parts.append(list_array(found.ravel(), bounds_of(np.full(len(found), found.shape[1]))))
+            cutting = Cutting(*json.loads(cuttings[places[-1][0]].as_py()))
+            parts.append(cutting.cells(_unit_vectors(vectors.take(places[-1])), search))
         return pa.concat_arrays(parts).take(np.argsort(np.concatenate(places)))
 
-    needed = F.ceil(F.log2(F.count("*") / search.cell_vectors))
-    large = classes.groupBy(*_SPACE).agg(needed.alias("planes")).where(F.col("planes") > 0)
-    sized = classes.join(broadcast_if_small(large), _SPACE, "left")
-    return sized.withColumn("cells", cells("vector", F.coalesce("planes", F.lit(0)))).drop("planes")
+    large = classes.groupBy(*_SPACE).count().where(F.col("count") > search.cell_vectors)
+    large, numbers = materialize_and_measure(large, F.sum("dimensions"))
+    sized = classes.withColumn("cutting", F.lit(None).cast("string"))
+    if numbers:
+        is_small = numbers <= BROADCAST_ROWS.of(classes.sparkSession)
+        counted = join_lookup(classes, large, _SPACE, is_small=is_small)
+        samples = counted.where(F.pmod(F.xxhash64("key"), "count") < SAMPLE_VECTORS).groupBy(*_SPACE)
+        cuttings = samples.applyInArrow(choose, sized.select(*_SPACE, "cutting").schema)
+        sized = join_lookup(classes, cuttings, _SPACE, "left", is_small)
+    return sized.withColumn("cells", cells("vector", F.coalesce("cutting", F.lit("[]")))).drop("cutting")
 
 
 def _with_cliques(placed: DataFrame, threshold: float, crowd: int, store: Store) -> DataFrame:
@@ -227,14 +305,18 @@ def _search_tile(tile: pa.Table, search: CollisionSearch) -> pa.Table:
     candidates = search.collisions(units[queries], units[others]) >= search.least_collisions
     if low == high:
         candidates = np.triu(candidates, 1)
+    left, right = np.nonzero(candidates)
     # A pair is counted in the first cut that leaves it together.
     for cell in _matrix(tile["earlier_cells"].combine_chunks()).T:
-        candidates &= cell[queries, None] != cell[others]
-
-    open_queries, open_others = candidates.any(axis=1), candidates.any(axis=0)
-    queries, others = queries[open_queries], others[open_others]
-    close = units[queries] @ units[others].T >= search.threshold
-    left, right = np.nonzero(candidates[np.ix_(open_queries, open_others)] & close)
+        were_apart = cell[queries][left] != cell[others][right]
+        left, right = left[were_apart], right[were_apart]
+
+    # In a crowd, where most pairs pass, one matrix product is cheaper than a product for each.
+    if len(left) * units.shape[1] > candidates.size:
+        cosines = (units[queries] @ units[others].T)[left, right]
+    else:
+        cosines = np.einsum("ij,ij->i", units[queries[left]], units[others[right]])
+    left, right = left[cosines >= search.threshold], right[cosines >= search.threshold]
     classes = Classes(tile["key"].combine_chunks(), tile["first_id"].to_numpy(), tile["weight"].to_numpy())
     return pa.Table.from_batches([link_report(classes, queries[left], others[right])])
 

@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -61,6 +62,32 @@ def test_a_tight_crowd_is_counted_without_being_searched(crowded, monkeypatch):
     assert tiled == [0]
 
 
+def in_a_cone(rng, count):
+    """Unit vectors with a common direction, of which any two have a cosine near 0.8."""
+    return units(2 + rng.standard_normal((count, 64)))
+
+
+def test_vectors_with_a_common_direction_are_pruned_and_hardly_copied_more_as_they_grow():
+    rng, search, copies = np.random.default_rng(4), CollisionSearch(), []
+    for count in (20_000, 80_000):
+        vectors = in_a_cone(rng, count)
+        cells = search.cutting(vectors[:256], count).cells(vectors, search).to_pylist()
+        sizes = np.array(list(Counter(cell for own in cells for cell in enumerate(own)).values()))
+        copies.append(sizes @ np.ceil(sizes / (2 * search.cell_vectors)) / count)
+    assert copies[1] < 1.8 * copies[0] and sizes @ sizes < 0.25 * count**2
+
+
+def test_the_default_search_finds_the_links_of_brute_force_among_such_vectors(table):
+    rng = np.random.default_rng(5)
+    near_the_mean = turned(rng, np.full((200, 64), 1 / 8), 0.99)
+    vectors = np.vstack([near_the_mean, in_a_cone(rng, 23_800)])
+    vectors = np.vstack([vectors, turned(rng, vectors[:1000], 0.9801)])
+    links = np.concatenate([(block @ vectors.T >= 0.98).sum(axis=1) - 1 for block in np.split(vectors, 100)])
+    rows = table([(number, vector, 1) for number, vector in enumerate(vectors)], SCHEMA)
+    found = embedding_groups(rows).orderBy("vec_id").toArrow()["n_links"].to_numpy()
+    assert (found <= links).all() and found.sum() >= 0.99 * links.sum() >= 1980
+
+
 def test_odd_vectors(crowded):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     alone = [*((n, vector, 1) for n, vector in enumerate(unusable)), (20, [1.0, 2.0], None), (21, [1.0, 2.0], None)]
