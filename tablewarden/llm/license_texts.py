@@ -1,5 +1,9 @@
 """What the licence classifier learns from: the public names and standard sentences of common licences."""
 
+from typing import NamedTuple
+
+PROPRIETARY = "proprietary"
+
 # The names by which notices refer to the licences of each family.
 NAMES = {
     "MIT": ["MIT License", "MIT licence", "Expat License"],
@@ -17,15 +21,16 @@ NAMES = {
     ],
     "LGPL": ["GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPLv3"],
     "AGPL": ["GNU Affero General Public License", "GNU Affero General Public License, version 3", "GNU AGPL", "AGPLv3"],
-    "CC-BY": ["CC BY 4.0", "CC BY 3.0", "Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA": ["CC BY-SA", "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-ND": ["CC BY-ND", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "GFDL": ["GNU Free Documentation License", "GNU Free Documentation License, Version 1.3", "GNU FDL"],
+    "CC-BY": ["CC BY 4.0", "CC BY 3.0", "Creative Commons Attribution 4.0", "Creative Commons Attribution 3.0"],
+    "CC-BY-SA": ["CC BY-SA", "CC BY-SA 3.0", "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike"],
+    "CC-BY-ND": ["CC BY-ND", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives"],
     "CC-BY-NC": [
         "CC BY-NC",
         "CC BY-NC 4.0",
         "CC BY-NC-SA 4.0",
         "CC BY-NC-ND 4.0",
-        "Creative Commons Attribution-NonCommercial 4.0 International License",
+        "Creative Commons Attribution-NonCommercial",
         "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
     ],
     "public-domain": ["CC0", "CC0 1.0 Universal", "Unlicense"],
@@ -40,9 +45,12 @@ PHRASINGS = [
     "This file is distributed under the terms of the {}.",
     "The text is available under the {}.",
     "Use of this source code is governed by the {}.",
-    "You can redistribute it and/or modify it under the terms of the {}.",
+    "You can redistribute it and/or modify it under the terms of the {} as published by the Free Software Foundation.",
+    "This Source Code Form is subject to the terms of the {}.",
     "License: {}",
 ]
+# The words of those phrasings that make a grant of a name. A name without any is a mere mention, or else a heading.
+GRANTS = ["under", "governed by", "subject to", "covered by", "licensed"]
 
 # The SPDX identifiers of each family.
 IDENTIFIERS = {
@@ -54,6 +62,7 @@ IDENTIFIERS = {
     "GPL": ["GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later"],
     "LGPL": ["LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later"],
     "AGPL": ["AGPL-3.0-only", "AGPL-3.0-or-later"],
+    "GFDL": ["GFDL-1.3-only", "GFDL-1.3-or-later"],
     "CC-BY": ["CC-BY-4.0"],
     "CC-BY-SA": ["CC-BY-SA-4.0"],
     "CC-BY-ND": ["CC-BY-ND-4.0"],
@@ -61,24 +70,61 @@ IDENTIFIERS = {
     "public-domain": ["CC0-1.0", "Unlicense"],
 }
 
-# Sentences that identify a family without naming it.
+# Abbreviations that are too short to count anywhere. They have to follow one of the words here, in such a grant.
+ABBREVIATED = ["MIT", "Apache", "BSD", "ISC", "MPL", "GPL", "LGPL", "AGPL", "GFDL"]
+BEFORE_ABBREVIATIONS = ["Identifier:", "under", "the", "or", "and"]
+ABBREVIATED_GRANTS = ["SPDX-License-Identifier", "licensed under", "released under"]
+
+# Sentences from the licences' own texts and notices that no other family has.
 SENTENCES = {
     "MIT": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
         "The above copyright notice and this permission notice shall be included in all copies or substantial portions",
     ],
-    "Apache": ["Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements."],
+    "Apache": [
+        "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements.",
+        "Terms and conditions for use, reproduction, and distribution",
+        "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free",
+    ],
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
         "Redistributions of source code must retain the above copyright notice, this list of conditions",
     ],
     "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"],
+    "MPL": [
+        "All distribution of Covered Software in Source Code Form, including any Modifications that You create",
+        'This Source Code Form is "Incompatible With Secondary Licenses"',
+        "The Initial Developer hereby grants You a world-wide, royalty-free, non-exclusive license",
+        "You may create and distribute a Larger Work under terms of Your choice",
+    ],
+    "GPL": [
+        "General Public License does not permit incorporating your program into proprietary programs.",
+        "applies to most of the Free Software Foundation's software and to any other program whose authors commit",
+        "The hypothetical commands `show w' and `show c' should show the appropriate parts",
+    ],
+    "LGPL": [
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3",
+        'A "Combined Work" is a work produced by combining or linking an Application with the Library.',
+        'An "Application" is any work that makes use of an interface provided by the Library',
+        "You may place library facilities that are a work based on the Library side by side in a single library",
+        'A "library" means a collection of software functions and/or data prepared so as to be conveniently linked',
+        "material from a header file that is part of the Library",
+    ],
+    "AGPL": [
+        "specifically designed to ensure cooperation with the community in the case of network server software",
+        "your modified version must prominently offer all users interacting with it remotely",
+    ],
+    "GFDL": [
+        "The purpose of this License is to make a manual, textbook, or other functional and useful document",
+        "with no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts",
+    ],
     "public-domain": [
+        "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders",
         "This is free and unencumbered software released into the public domain.",
         "This work is dedicated to the public domain.",
         "This work is in the public domain.",
     ],
-    "proprietary": [
+    PROPRIETARY: [
         "All rights reserved.",
         "Copyright (c) the authors. All rights reserved.",
         "Alle Rechte vorbehalten.",
@@ -91,6 +137,12 @@ SENTENCES = {
 
 # Invented text that sounds like a notice of one of these families and is none.
 OTHER_NAMES = ["license", "same license", "Example Public License, version 2.0", "commercial software license", "law"]
+MENTIONS = [
+    "We compared the {} with other licenses.",
+    "This license is compatible with the {}.",
+    "If this is what you want to do, use the {} instead of this License.",
+    "Some other software is covered by the {} instead.",
+]
 LOOKALIKES = [
     "The pilot's license was renewed under the new rules.",
     "Researchers at MIT released the results of this work.",
@@ -105,19 +157,43 @@ LOOKALIKES = [
 ]
 
 
-def templates() -> dict[str, list[str]]:
-    """For each family, the texts of which a paragraph has to contain one to confirm it."""
-    families = {**NAMES, **SENTENCES}
-    return {family: [*NAMES.get(family, []), *_whole_notices(family)] for family in families}
+class Template(NamedTuple):
+    """A notice has the whole ``name`` and most of one of the ``wordings``, or is just that name as a ``heading``."""
+
+    name: str
+    wordings: list[str]
+    heading: bool = False
+
+
+def templates() -> dict[str, list[Template]]:
+    """For each family, the notices of which a paragraph has to be one to confirm it."""
+    return {
+        family: [
+            *(Template(name, GRANTS, heading=True) for name in NAMES.get(family, [])),
+            *(Template(f"License: {short}", ["License"]) for short in _abbreviations(family)),
+            *(
+                Template(f"{word} {short}", ABBREVIATED_GRANTS)
+                for short in _abbreviations(family)
+                for word in BEFORE_ABBREVIATIONS
+            ),
+            Template("", SENTENCES.get(family, [])),
+        ]
+        for family in NAMES | SENTENCES
+    }
 
 
 def notices() -> dict[str, list[str]]:
     """For each family, notices as they appear in documents. Those without phrasings are repeated for balance."""
-    return {family: [*_phrased(NAMES.get(family, [])), *_whole_notices(family) * 4] for family in templates()}
+    return {family: [*_phrased(NAMES.get(family, [])), *_whole_notices(family) * 3] for family in templates()}
 
 
 def non_notices() -> list[str]:
-    return [*_phrased(OTHER_NAMES), "SPDX-License-Identifier: LicenseRef-Example-1.0", *LOOKALIKES]
+    mentions = (mention.format(names[0]) for names in NAMES.values() for mention in MENTIONS)
+    return [*_phrased(OTHER_NAMES), "SPDX-License-Identifier: LicenseRef-Example-1.0", *mentions, *LOOKALIKES]
+
+
+def _abbreviations(family: str) -> list[str]:
+    return [family] if family in ABBREVIATED else IDENTIFIERS.get(family, [])
 
 
 def _phrased(names: list[str]) -> list[str]:
@@ -125,5 +201,6 @@ def _phrased(names: list[str]) -> list[str]:
 
 
 def _whole_notices(family: str) -> list[str]:
-    tags = [f"SPDX-License-Identifier: {identifier}" for identifier in IDENTIFIERS.get(family, [])]
-    return [*tags, *SENTENCES.get(family, [])]
+    tags = [f"SPDX-License-Identifier: {first}{own}" for own in IDENTIFIERS.get(family, []) for first in ("", "X OR ")]
+    short = ("License: {}", "Released under {}.", "Dual licensed under the X and {} licenses.")
+    return [*tags, *(form.format(own) for own in _abbreviations(family) for form in short), *SENTENCES.get(family, [])]

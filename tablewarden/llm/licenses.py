@@ -1,14 +1,18 @@
 """Finding licence notices with a paragraph classifier, in built-in Spark expressions only.
 
 A sparse multinomial logistic regression on word unigrams and bigrams gives every paragraph a licence family or
-``unknown``. It learns the families from varied standard notices, and ``unknown`` from the corpus's own paragraphs and
-from lookalikes. A temperature and an offset for ``unknown`` are then calibrated on examples that were held back. A
-prediction is confirmed if the paragraph contains most n-grams of one of that family's templates.
+``unknown``. It learns the families from varied standard notices and the licences' own sentences, and ``unknown`` from
+the corpus's paragraphs, mere mentions and lookalikes. A temperature and an offset for ``unknown`` are then calibrated
+on examples that were held back. A prediction is confirmed if the paragraph contains a whole notice of that family: a
+name with the words that grant it, or most of one of its sentences. The paragraphs of a document add up their evidence.
 """
 
+import json
+import zlib
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass, replace
-from itertools import pairwise, product
+from dataclasses import asdict, dataclass, replace
+from itertools import chain, pairwise, product
+from pathlib import Path
 
 import regex
 from pyspark.ml.classification import LogisticRegression
@@ -23,24 +27,29 @@ from tablewarden.plans.checkpoints import materialize
 
 UNKNOWN = "unknown"
 
-# A line break ends a paragraph unless the next line, after any comment signs, goes on in lower case.
-_PARAGRAPH_BREAK = r"\n(?![ \t#*/]*+\p{Ll})"
+# A paragraph ends before a blank line, or with a line that ends a sentence unless the next goes on in lower case.
+# Comment signs at the start of a line do not count.
+PARAGRAPH_BREAK = r"\n(?:(?=[ \t\r#*/]*+\n)|(?<=[.!?][ \t\r]{0,2}\n)(?![ \t#*/]*+\p{Ll}))"
+# A denial, up to the end of its clause, yields no n-grams.
+DENIAL = (
+    r"n(?:['’]t|(?<!\wn)(?:ot|ever|o longer))\s++(?!only)(?:\w++\s++){0,3}?"
+    r"(?:under|subject to|governed by|covered by|in the public)\b[^,;]*?(?=[,;]|\.(?!\d)|\bbut\b|$)"
+)
 _WORD = r"[\p{L}\p{N}]+"
 _FINDING = "struct<paragraph:int,family:string,probability:double,similarity:double,confirmed:boolean>"
 
 # Every notice gives so many examples. All but the first lose about one word in _DROP_ONE_IN.
 _VARIANTS, _DROP_ONE_IN = 10, 16
 _HOLD_BACK_ONE_IN = 5
+# Spark searches a map from its start, so the weights are filed in many short ones.
+_WEIGHT_MAPS = 256
 _TEMPERATURES = (0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0)
 _UNKNOWN_OFFSETS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
 
 
 @dataclass(frozen=True)
 class LicenseClassifier:
-    """``intercepts`` and the ``weights`` of each n-gram have one number per class; the first class is ``unknown``.
-
-    Spark searches a map from its start, so ``weights`` has the commonest n-grams first.
-    """
+    """``intercepts`` and the ``weights`` of each n-gram have one number per class; the first class is ``unknown``."""
 
     classes: list[str]
     intercepts: list[float]
@@ -68,34 +77,58 @@ class LicenseClassifier:
         model = cls(classes, regression.interceptVector.toArray().tolist(), weights, least_similarity)
         return model._calibrated(examples.where(held_back))
 
+    @classmethod
+    def load(cls, path: str | Path) -> "LicenseClassifier":
+        return cls(**json.loads(Path(path).read_text()))
+
+    def save(self, path: str | Path) -> None:
+        Path(path).write_text(json.dumps(asdict(self)))
+
     def findings(self, text: Column) -> Column:
-        """Every paragraph of each whole text that more likely than not is the notice of one family.
+        """Every family of which a paragraph of each whole text more likely than not is a notice.
 
         A finding has the ``paragraph``'s number from 0, the ``family``, its ``probability``, the ``similarity`` to
-        the family's best template, and whether that is enough for it to be ``confirmed``. A null or empty text has
-        no findings. The result depends on the row's text alone; the model is part of the plan, and nothing is shuffled.
+        the family's best template, and whether that is enough for it to be ``confirmed``. Confirmed families take no
+        probability from one another, so a dual licence gives two findings. A null or empty text has none. The result
+        depends on the row's text alone; the model is part of the plan, and nothing is shuffled.
         """
-        paragraphs = F.split(F.coalesce(text.cast("string"), F.lit("")), _PARAGRAPH_BREAK)
-        return F.array_compact(F.transform(F.transform(paragraphs, _known_grams), self._finding))
+        paragraphs = F.split(F.coalesce(text.cast("string"), F.lit("")), PARAGRAPH_BREAK)
+        return F.flatten(F.array_compact(F.transform(paragraphs, self._paragraph_findings)))
+
+    def _paragraph_findings(self, paragraph: Column, number: Column) -> Column:
+        def judge(grams: Column, logits: Column) -> Column:
+            def measure(logit: Column, family: Column) -> Column:
+                similarity = _similarity(grams, _word_count(paragraph), family["templates"]).alias("similarity")
+                odds = F.exp(logit - F.array_max(logits)).alias("odds")
+                return F.struct(family["name"].alias("name"), odds, similarity)
+
+            measured = F.zip_with(logits, _families(self.classes), measure)
+            return F.when(F.array_max(logits) > logits[0], _let(measured, likely))
+
+        def likely(families: Column) -> Column:
+            def finding(own: Column) -> Column:
+                rivals = F.filter(families, lambda other: (other == own) | ~(is_confirmed(own) & is_confirmed(other)))
+                probability = own["odds"] / F.aggregate(rivals["odds"], F.lit(1e-300), lambda total, odds: total + odds)
+                return F.struct(number, own["name"], probability, own["similarity"], is_confirmed(own)).cast(_FINDING)
 
-    def _finding(self, grams: Column, number: Column) -> Column:
-        def describe(chances: Column) -> Column:
-            best = F.array_max(chances)
-            family = F.array_position(chances, best).cast("int")
-            similarity = _similarity(grams, F.element_at(_template_grams(self.classes), family))
-            name = F.element_at(constant(self.classes, "array<string>"), family)
-            finding = F.struct(number, name, best, similarity, similarity >= self.least_similarity).cast(_FINDING)
-            return F.when((chances[0] < 0.5) & (best > 0.5), finding)
+            found = F.transform(F.filter(families, lambda own: own["name"] != UNKNOWN), finding)
+            return F.filter(found, lambda one: one["probability"] > 0.5)
 
-        return _let(_softmax(self._logits(grams)), describe)
+        def is_confirmed(family: Column) -> Column:
+            return family["similarity"] >= self.least_similarity
+
+        return _let(_known_grams(paragraph), lambda grams: _let(self._logits(grams), lambda own: judge(grams, own)))
 
     def _logits(self, grams: Column) -> Column:
-        weights = constant(self.weights, "map<string, array<double>>")
-        return F.aggregate(
-            _among(grams, self.weights),
-            constant(self.intercepts, "array<double>"),
-            lambda logits, gram: F.zip_with(logits, weights[gram], lambda logit, weight: logit + weight),
-        )
+        maps = [{} for _ in range(_WEIGHT_MAPS)]
+        for gram, weights in self.weights.items():
+            maps[zlib.crc32(gram.encode()) % _WEIGHT_MAPS][gram] = weights
+
+        def add(logits: Column, gram: Column) -> Column:
+            own = F.get(constant(maps, "array<map<string, array<double>>>"), (F.crc32(gram) % _WEIGHT_MAPS).cast("int"))
+            return F.zip_with(logits, own[gram], lambda logit, weight: logit + weight)
+
+        return F.aggregate(_among(grams, self.weights), constant(self.intercepts, "array<double>"), add)
 
     def _calibrated(self, examples: DataFrame) -> "LicenseClassifier":
         """The model with the temperature and offset that give ``examples`` the least log loss."""
@@ -117,24 +150,43 @@ class LicenseClassifier:
 
 def confirmed_families(findings: Column) -> Column:
     """The distinct families that ``findings`` confirm, in alphabetical order."""
-    return F.sort_array(F.array_distinct(F.filter(findings, lambda finding: finding["confirmed"])["family"]))
+    return F.sort_array(F.array_distinct(_evidence(findings)["family"]))
 
 
 def leading_family(findings: Column) -> Column:
-    """The family of the most probable confirmed finding, of equal ones the first; ``unknown`` without one."""
-    ranked = F.transform(
-        F.filter(findings, lambda finding: finding["confirmed"]),
-        lambda finding: F.struct(-finding["probability"], finding["paragraph"], finding["family"].alias("family")),
-    )
-    return F.coalesce(F.array_min(ranked)["family"], F.lit(UNKNOWN))
+    """The family whose confirmed findings have the most probability in all, of equal ones the first; or ``unknown``."""
+
+    def lead(evidence: Column) -> Column:
+        def ranked(finding: Column) -> Column:
+            own = F.filter(evidence, lambda other: other["family"] == finding["family"])["probability"]
+            total = F.aggregate(own, F.lit(0.0), lambda so_far, probability: so_far + probability)
+            return F.struct(-total, finding["paragraph"], finding["family"].alias("family"))
+
+        def first_of(family: Column) -> Column:
+            return F.filter(evidence, lambda finding: finding["family"] == family)[0]
+
+        return F.array_min(F.transform(F.transform(F.array_distinct(evidence["family"]), first_of), ranked))["family"]
+
+    return F.coalesce(_let(_evidence(findings), lead), F.lit(UNKNOWN))
+
+
+def _evidence(findings: Column) -> Column:
+    """The confirmed findings. Reserved rights count only where no licence is granted, since many grants open so."""
+
+    def grants_if_any(confirmed: Column) -> Column:
+        grants = F.filter(confirmed, lambda finding: finding["family"] != license_texts.PROPRIETARY)
+        return F.when(F.size(grants) > 0, grants).otherwise(confirmed)
+
+    return _let(F.filter(findings, lambda finding: finding["confirmed"]), grants_if_any)
 
 
 def _corpus_paragraphs(docs: DataFrame, text_column: str, limit: int) -> DataFrame:
-    """The known ``grams`` of one paragraph from each of at most ``limit`` documents, with a number from 0."""
+    """The known ``grams`` and the ``words`` of one paragraph of at most ``limit`` documents, with a number from 0."""
     sample = bounded_sample(docs.select(named(text_column).cast("string").alias("text")), limit).dropna()
-    paragraphs = F.split("text", _PARAGRAPH_BREAK)
-    grams = _known_grams(paragraphs[F.pmod(F.hash("text"), F.size(paragraphs))])
-    return materialize(sample.coalesce(1).select(F.monotonically_increasing_id().alias("number"), grams.alias("grams")))
+    paragraphs = F.split("text", PARAGRAPH_BREAK)
+    paragraph = paragraphs[F.pmod(F.hash("text"), F.size(paragraphs))]
+    columns = F.monotonically_increasing_id(), _known_grams(paragraph), _word_count(paragraph)
+    return materialize(sample.coalesce(1).select(*columns).toDF("number", "grams", "words"))
 
 
 def _examples(paragraphs: DataFrame, classes: list[str], least_similarity: float) -> DataFrame:
@@ -153,14 +205,16 @@ def _examples(paragraphs: DataFrame, classes: list[str], least_similarity: float
         .join(F.broadcast(paragraphs), "number", "left")
         .select(F.array_union(_known_grams(F.array_join(kept, " ")), F.coalesce("grams", F.array())), "label", "draw")
     )
-    is_plain = _similarity(F.col("grams"), F.flatten(_template_grams(classes))) < least_similarity
+    templates = F.flatten(_families(classes)["templates"])
+    is_plain = _similarity(F.col("grams"), F.col("words"), templates) < least_similarity
     plain = paragraphs.where(is_plain).select("grams", F.lit(0).alias("label"), F.xxhash64("number").alias("draw"))
     return plain.union(varied)
 
 
 def _known_grams(paragraph: Column) -> Column:
-    """A paragraph's distinct unigrams and bigrams of words that occur in the built-in texts."""
-    texts = [*license_texts.non_notices(), *(text for texts in license_texts.notices().values() for text in texts)]
+    """A paragraph's distinct unigrams and bigrams of words that occur in the built-in texts, outside denials."""
+    parts = ((one.name, *one.wordings) for templates in license_texts.templates().values() for one in templates)
+    texts = chain(license_texts.non_notices(), *license_texts.notices().values(), *parts)
     known = sorted({gram for text in texts for gram in _grams_of(text)})
 
     def grams(words: Column) -> Column:
@@ -168,7 +222,11 @@ def _known_grams(paragraph: Column) -> Column:
         bigrams = F.zip_with(words, following, lambda first, second: F.concat(first, F.lit(" "), second))
         return F.array_distinct(_among(F.concat(words, bigrams), known))
 
-    return _let(F.regexp_extract_all(F.lower(paragraph), F.lit(_WORD), 0), grams)
+    return _let(F.regexp_extract_all(F.regexp_replace(F.lower(paragraph), DENIAL, " "), F.lit(_WORD), 0), grams)
+
+
+def _word_count(paragraph: Column) -> Column:
+    return F.regexp_count(paragraph, F.lit(_WORD))
 
 
 def _among(grams: Column, known: Iterable[str]) -> Column:
@@ -182,16 +240,33 @@ def _grams_of(text: str) -> list[str]:
     return sorted({*words, *map(" ".join, pairwise(words))})
 
 
-def _template_grams(classes: list[str]) -> Column:
-    """For each class, the n-grams of each of its templates."""
+def _families(classes: list[str]) -> Column:
+    """The ``name`` of each class, and its ``templates`` as n-grams."""
+
+    def as_grams(template: license_texts.Template) -> dict:
+        # A heading may hold as many other words as its name has, such as a version and a date.
+        heading_words = 2 * len(regex.findall(_WORD, template.name)) if template.heading else -1
+        wordings = list(map(_grams_of, template.wordings))
+        return {"name": _grams_of(template.name), "wordings": wordings, "heading_words": heading_words}
+
     templates = license_texts.templates()
-    grams = [[_grams_of(text) for text in templates.get(name, [])] for name in classes]
-    return constant(grams, "array<array<array<string>>>")
+    families = [{"name": name, "templates": list(map(as_grams, templates.get(name, [])))} for name in classes]
+    template = "struct<name: array<string>, wordings: array<array<string>>, heading_words: int>"
+    return constant(families, f"array<struct<name: string, templates: array<{template}>>>")
+
+
+def _similarity(grams: Column, words: Column, templates: Column) -> Column:
+    """Of the templates whose name is among ``grams``, the largest share of a wording that is; 1 for a heading."""
+
+    def share(wording: Column) -> Column:
+        return F.size(F.array_intersect(wording, grams)) / F.size(wording)
 
+    def closeness(template: Column) -> Column:
+        best_wording = F.array_max(F.transform(template["wordings"], share))
+        return F.when(words <= template["heading_words"], 1.0).otherwise(best_wording)
 
-def _similarity(grams: Column, templates: Column) -> Column:
-    """The largest share of any template's n-grams that ``grams`` contain."""
-    return F.array_max(F.transform(templates, lambda own: F.size(F.array_intersect(own, grams)) / F.size(own)))
+    present = F.filter(templates, lambda one: F.forall(one["name"], lambda gram: F.array_contains(grams, gram)))
+    return F.coalesce(F.array_max(F.transform(present, closeness)), F.lit(0.0))
 
 
 def _softmax(logits: Column) -> Column:

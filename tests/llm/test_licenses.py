@@ -1,15 +1,21 @@
 """The notices here are made up for the tests, and are worded unlike those that the classifier learns from."""
 
 import re
+from itertools import pairwise
+from pathlib import Path
 from random import Random
 
+import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
-from tablewarden.llm.licenses import LicenseClassifier, confirmed_families, leading_family
-from tests.llm.texts import odd_documents, prose
+from tablewarden.llm import license_texts
+from tablewarden.llm.licenses import DENIAL, PARAGRAPH_BREAK, LicenseClassifier, confirmed_families, leading_family
+from tests.llm.texts import odd_documents, prose, words_of
 from tests.support import assert_same_rows, plan_of, rows_of
 
+SYSTEM_LICENSES, WORD = Path("/usr/share/common-licenses"), r"[^\W_]+"
 NOTICES = {
     "Our code may be used under the MIT license, see the file LICENSE.": ["MIT"],
     " * Permission is hereby granted, free of charge, to any\n * person obtaining a copy of this software": ["MIT"],
@@ -22,6 +28,16 @@ NOTICES = {
     "Licensed to you under CC BY-NC 2.5.": ["CC-BY-NC"],
     "© 2031 Nobody Ltd. All rights reserved.": ["proprietary"],
     "Code: BSD 3-Clause License.\n\nData: dedicated to the public domain under CC0.": ["BSD", "public-domain"],
+    "You may copy this under the GNU General\nPublic License.": ["GPL"],
+    "# It comes under the GNU Lesser\r\n# General Public\r\n# License.": ["LGPL"],
+    "// SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
+    "SPDX-License-Identifier: (GPL-2.0-only OR BSD-3-Clause)": ["BSD", "GPL"],
+    "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache", "MIT"],
+    "This code is not licensed under the MIT License.": [],
+    "It isn't released under the GNU GPL but under the ISC License.": ["ISC"],
+    "The photo is not in the public domain. All rights reserved.": ["proprietary"],
+    "Copyright Nobody. All rights reserved.\nUse of it is governed by a BSD-style license.": ["BSD"],
+    "Our lawyers spent the whole afternoon debating the GNU General Public License and its history.": [],
     "They studied at MIT and later got a fishing license.": [],
     "An Apache helicopter was shown to the general public.": [],
     "Licensed under the Unheard Of License.": [],
@@ -30,11 +46,16 @@ NOTICES = {
 
 
 @pytest.fixture(scope="module")
-def findings(crowded):
+def model(crowded):
     rng = Random(8)
     texts = [f"{prose(rng, 20)} the {prose(rng, 9)} of this" for _ in range(200)]
     texts += [f"{prose(rng, 1)} Released under the MIT License." for _ in range(100)]
-    return LicenseClassifier.fit(crowded([*enumerate(texts), *odd_documents()])).findings(F.col("text"))
+    return LicenseClassifier.fit(crowded([*enumerate(texts), *odd_documents()]))
+
+
+@pytest.fixture(scope="module")
+def findings(model):
+    return model.findings(F.col("text"))
 
 
 def test_unseen_notices_get_their_family_and_lookalikes_none(crowded, findings):
@@ -44,6 +65,43 @@ def test_unseen_notices_get_their_family_and_lookalikes_none(crowded, findings):
     assert dict(rows_of(found)) == NOTICES
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system has no folder of licence texts")
+def test_whole_licence_texts_get_their_own_family(crowded, findings):
+    texts = crowded([(file.name, file.read_text()) for file in SYSTEM_LICENSES.iterdir()], "name string, text string")
+    found = dict(rows_of(texts.select("name", findings.alias("f")).select("name", leading_family(F.col("f")))))
+    others = {"CC0": "public-domain", "Artistic": "unknown"}
+    assert found == {name: others.get(stem, stem) for name in found for stem in [name.partition("-")[0]]}
+
+
+def plain_findings(model, text):
+    def grams_of(words):
+        return {*words, *map(" ".join, pairwise(words))}
+
+    def similarity(template, words):
+        name, grams = words_of(template.name.lower(), WORD), grams_of(words)
+        wordings = [grams_of(words_of(wording.lower(), WORD)) for wording in template.wordings]
+        is_heading = template.heading and len(words) <= 2 * len(name)
+        return (grams_of(name) <= grams) * max([is_heading, *(len(own & grams) / len(own) for own in wordings)])
+
+    templates = license_texts.templates()
+    for number, paragraph in enumerate(regex.split(PARAGRAPH_BREAK, text)):
+        words = words_of(regex.sub(DENIAL, " ", paragraph.lower()), WORD)
+        odds = np.exp(np.sum([model.intercepts, *map(model.weights.get, grams_of(words) & model.weights.keys())], 0))
+        similarities = [0, *(max(similarity(one, words) for one in templates[name]) for name in model.classes[1:])]
+        is_confirmed = np.array(similarities) >= model.least_similarity
+        for own, name in list(enumerate(model.classes))[1:]:
+            chance = odds[own] / (odds[own] + odds[~is_confirmed].sum() if is_confirmed[own] else odds.sum())
+            if chance > 0.5:
+                yield number, name, float(chance), float(similarities[own]), bool(is_confirmed[own])
+
+
+def test_findings_equal_those_of_a_plain_scorer_with_the_saved_model(table, model, findings, tmp_path):
+    text = "\n\n".join([*NOTICES, *license_texts.non_notices(), *map(Path.read_text, SYSTEM_LICENSES.glob("*"))])
+    model.save(tmp_path / "model.json")
+    expected = plain_findings(LicenseClassifier.load(tmp_path / "model.json"), text)
+    assert_same_rows(table([(text,)], "text string").select(F.inline(findings)), expected)
+
+
 def test_a_finding_names_its_paragraph_at_the_end_of_a_long_text(table, findings):
     text = "\n".join([prose(Random(1), 20)] * 5000 + [f"{prose(Random(2), 300)} Released under the ISC License."])
     [([finding],)] = rows_of(table([(text,)], "text string").select(findings))
