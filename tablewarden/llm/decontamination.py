@@ -1,31 +1,26 @@
-"""Finding benchmark passages in training documents by winnowing (Schleimer et al., 2003).
+"""Finding benchmark passages in training documents, by their winnowed fingerprints, in one pass over the documents.
 
-Of every ``window`` consecutive words, the k-gram with the smallest hash is kept as a fingerprint. Two texts that
-share a window choose the same k-gram in it, so joining their fingerprints finds every shared window while looking at
-a fraction of the k-grams. Each hit is then extended word by word, and counts if it grows to a whole window.
+A benchmark that measures small is indexed and broadcast, and nothing is shuffled. Of a larger one only a sieve of
+fixed size is broadcast, and the windows that pass it are joined with the benchmark's own in Spark.
 """
 
 import uuid
-from collections.abc import Iterator
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewarden.functions.columns import fingerprint, named
-from tablewarden.llm import arrays
+from tablewarden.functions.columns import named
 from tablewarden.llm.tasks import map_texts
-from tablewarden.llm.words import NOT_ALPHANUMERIC, gram_hashes, gram_starts, mix, split_words
-from tablewarden.operators.combine import join_lookup, union_all
-from tablewarden.plans.checkpoints import materialize
+from tablewarden.llm.winnowing import SIEVE_BITS, Sieve, WindowIndex, item_windows
+from tablewarden.operators.combine import join_lookup
+from tablewarden.plans.checkpoints import materialize_and_measure
 
-# The most benchmark text that is indexed and broadcast at once. An item counts as at least _ITEM_BYTES.
-SHARD_BYTES = 16 << 20
+# The most benchmark text that is indexed and broadcast. An item counts as at least _ITEM_BYTES.
+BROADCAST_BYTES = 16 << 20
 _ITEM_BYTES = 32
-_HITS_AT_ONCE = 1 << 17
-_POSITION = np.uint64((1 << 32) - 1)
+_SALTS = 32
 
 
 def with_benchmark_overlap(
@@ -34,152 +29,103 @@ def with_benchmark_overlap(
     window: int = 10,
     text_column: str = "text",
     output_column: str = "overlap",
-    shard_bytes: int = SHARD_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Add a struct that says where each document repeats an item of ``benchmark`` (item_id, text).
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. A document repeats
     an item where it has ``window`` consecutive words of it, or all words of a shorter one. The struct holds
-    ``n_words``; ``spans`` of (start, end, item_id), in words from 0 with the end excluded; ``n_hit``, the words in
-    any span; and the sorted, distinct ``item_ids``.
+    ``n_words``; ``n_hit``, the words so repeated; the sorted, distinct ``item_ids``; and ``spans`` of (start, end,
+    item_id), in words from 0 with the end excluded. A span is held by the same items throughout, and names the least.
 
     Null and empty texts have no words, and match nothing on either side. Items with the same id count as one; an
     item without an id marks words but is not listed. Every row, repeated or not, gets its own result from its whole
     text. A column called ``output_column`` is replaced and all others pass through.
 
-    The benchmark is measured and broadcast, so documents are not shuffled. One of more than ``shard_bytes`` is
-    matched shard by shard, each in a pass of its own, with the same result.
+    A benchmark over ``broadcast_bytes`` gives the same result, but the documents are then stored and joined with their
+    hits. If their texts are not needed afterwards, make ``output_column`` the text column.
     """
     items = benchmark.select("item_id", F.col("text").cast("string")).distinct()
     size = items.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(_ITEM_BYTES)))).first()[0] or 0
-    shards = size // shard_bytes + 1
-    id_type = items.schema["item_id"].dataType.simpleString()
-    text, found = named(text_column), named(output_column)
-
-    def matches(shard: int) -> Column:
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).toArrow()
-        index = _Index(part["item_id"].combine_chunks(), part["text"].combine_chunks(), window)
-        return map_texts(index.match, text, f"n_words long, spans array<struct<start:long,end:long,item_id:{id_type}>>")
-
-    key, further = (f"_{uuid.uuid4().hex}" for _ in range(2))
-    keyed = docs.withColumn(key, fingerprint(text))
-    matched, spans = keyed.withColumn(output_column, matches(0)), found["spans"]
-    if shards > 1:
-        passes = (keyed.select(key, matches(shard)["spans"].alias("spans")) for shard in range(1, shards))
-        hits = union_all(materialize(one.select(key, F.explode("spans").alias("span")).distinct()) for one in passes)
-        matched = join_lookup(matched, hits.groupBy(key).agg(F.collect_list("span").alias(further)), [key], "left")
-        spans = F.coalesce(F.concat(spans, further), spans)
-    return matched.withColumn(output_column, _summary(found["n_words"], F.sort_array(spans))).drop(key, further)
+    match = _match_by_index if size <= broadcast_bytes else _match_by_join
+    matched = match(docs, items, window, named(text_column), output_column)
+    return matched.withColumn(output_column, _summary(named(output_column)))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_column: str = "text") -> DataFrame:
     """The documents in which ``with_benchmark_overlap`` finds nothing, with their columns unchanged."""
-    overlap = f"_{uuid.uuid4().hex}"
-    marked = with_benchmark_overlap(docs, benchmark, window, text_column, overlap)
+    overlap, nameless = f"_{uuid.uuid4().hex}", benchmark.withColumn("item_id", F.lit(0))
+    marked = with_benchmark_overlap(docs, nameless, window, text_column, overlap)
     return marked.where(F.size(F.col(overlap)["spans"]) == 0).drop(overlap)
 
 
-def _summary(n_words: Column, spans: Column) -> Column:
+def _match_by_index(docs: DataFrame, items: DataFrame, window: int, text: Column, output: str) -> DataFrame:
+    index = WindowIndex(*(column.combine_chunks() for column in items.toArrow().columns), window)
+    id_type = items.schema["item_id"].dataType.simpleString()
+    result = f"n_words long, item_ids array<{id_type}>, spans array<struct<start:long,end:long,item_id:{id_type}>>"
+    return docs.withColumn(output, map_texts(index.match, text, result))
+
+
+def _match_by_join(docs: DataFrame, items: DataFrame, window: int, text: Column, output: str) -> DataFrame:
+    filed = "array<struct<length: long, hash: long, fingerprint: long>>"
+    each = map_texts(partial(item_windows, window=window), F.col("text"), filed)
+    windows, _ = materialize_and_measure(items.select("item_id", F.inline_outer(each)), F.count("*"))
+    windows = windows.dropna(subset="hash")
+
+    row, hits = (f"_{uuid.uuid4().hex}" for _ in range(2))
+    sieved = "n_words long, windows array<struct<start: long, end: long, hash: long>>"
+    numbered = {output: map_texts(_sieve(windows).suspects, text, sieved), row: F.monotonically_increasing_id()}
+    stored, _ = materialize_and_measure(docs.withColumns(numbered), F.count("*"))
+    found = _hits(stored.select(F.col(row).alias("row"), F.inline(named(output)["windows"])), windows).toDF(row, hits)
+    lists = (F.coalesce(F.col(hits)[name], F.array()).alias(name) for name in ("item_ids", "spans"))
+    result = F.struct(named(output)["n_words"].alias("n_words"), *lists)
+    return stored.join(found, row, "left").withColumn(output, result).drop(row, hits)
+
+
+def _sieve(windows: DataFrame) -> Sieve:
+    place = F.shiftrightunsigned("fingerprint", 64 - SIEVE_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    words, values = windows.groupBy(F.shiftright(place, 6)).agg(F.bit_or(bit)).toArrow().columns
+    bits = np.zeros(1 << SIEVE_BITS - 6, np.int64)
+    bits[words.to_numpy()] = values.to_numpy()
+    return Sieve([length for (length,) in windows.select("length").distinct().collect()], bits.view(np.uint64))
+
+
+def _hits(suspects: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each ``row`` with a struct of its ``item_ids`` and ``spans``. Windows that the same items hold share a list."""
+    holders = windows.select("hash", "item_id").distinct()
+    filed = holders.groupBy("hash").agg(F.bit_xor(F.xxhash64("item_id")).alias("list"), F.min("item_id").alias("least"))
+    held = join_lookup(suspects, filed, ["hash"])
+
+    in_order = Window.partitionBy("row", "list").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = (
+        held.withColumn("opens", (F.col("start") > F.coalesce(reached, F.lit(-1))).cast("int"))
+        .withColumn("number", F.sum("opens").over(in_order))
+        .groupBy("row", "list", "number", F.col("least").alias("item_id"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy("row", "list")
+        .agg(F.collect_list(F.struct("start", "end", "item_id")).alias("spans"))
+    )
+
+    examples = filed.groupBy("list").agg(F.min("hash").alias("hash"))
+    lists = join_lookup(holders, examples, ["hash"]).groupBy("list").agg(F.collect_list("item_id").alias("item_ids"))
+    # The list of a shared instruction is both long and wanted by many rows, so those rows are spread over tasks.
+    tasks = int(suspects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = spans.withColumn("salt", F.pmod(F.hash("row"), F.lit(_SALTS))).repartition(tasks, "list", "salt")
+    copies = lists.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    item_ids, all_spans = (F.flatten(F.collect_list(name)) for name in ("item_ids", "spans"))
+    found = F.struct(F.sort_array(F.array_distinct(item_ids)).alias("item_ids"), all_spans.alias("spans"))
+    return salted.join(copies, ["list", "salt"]).groupBy("row").agg(found)
+
+
+def _summary(found: Column) -> Column:
     def cover(state: Column, span: Column) -> Column:
         end = F.greatest(state["end"], span["end"])
         words = state["words"] + end - F.greatest(state["end"], span["start"])
         return F.struct(words.alias("words"), end.alias("end"))
 
-    zero = F.lit(0).cast("long")
+    zero, spans = F.lit(0).cast("long"), F.sort_array(found["spans"])
     n_hit = F.aggregate(spans, F.struct(zero.alias("words"), zero.alias("end")), cover)["words"]
-    item_ids = F.sort_array(F.array_distinct(F.array_compact(spans["item_id"])))
-    return F.struct(n_words.alias("n_words"), n_hit.alias("n_hit"), item_ids.alias("item_ids"), spans.alias("spans"))
-
-
-class _Texts(NamedTuple):
-    """The word hashes of several texts."""
-
-    hashes: np.ndarray
-    bounds: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "_Texts":
-        words = split_words(texts, NOT_ALPHANUMERIC)
-        return cls(words.hashes(), words.bounds)
-
-    def row_at(self, positions: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.bounds, positions, "right") - 1
-
-    def winnow(self, window: int) -> tuple[np.ndarray, np.ndarray]:
-        """The positions and hashes of the k-grams that are the smallest of some window; of equal ones, the first."""
-        grams = gram_hashes(self.hashes, _gram_size(window))
-        ranked = grams & ~_POSITION | np.arange(len(grams), dtype=np.uint64)
-        smallest = ranked.copy()
-        for shift in range(1, window - _gram_size(window) + 1):
-            np.minimum(smallest[:-shift], ranked[shift:], out=smallest[:-shift])
-        chosen = smallest[gram_starts(self.bounds, window)[0]]
-        positions = (chosen[arrays.run_starts(chosen)] & _POSITION).astype(np.int64)
-        return positions, grams[positions]
-
-    def around(self, positions: np.ndarray, window: int, outside: int) -> Iterator[np.ndarray]:
-        """Word by word, what any window around the k-grams at ``positions`` can cover; ``outside`` beyond a text."""
-        rows = self.row_at(positions)
-        first, end = self.bounds[rows], self.bounds[rows + 1]
-        for offset in range(_gram_size(window) - window, window):
-            places = positions + offset
-            yield np.where((places >= first) & (places < end), self.hashes.take(places, mode="clip"), outside)
-
-
-class _Index:
-    """The sorted fingerprints of benchmark items, apart for each window length that their lengths call for."""
-
-    def __init__(self, item_ids: pa.Array, texts: pa.Array, window: int):
-        self.item_ids, self.items = item_ids, _Texts.of(texts)
-        windows = np.minimum(np.diff(self.items.bounds), window)
-        self.fingerprints = {}
-        for length in map(int, np.unique(windows[windows > 0])):
-            positions, hashes = self.items.winnow(length)
-            item = self.items.row_at(positions)
-            # An item that repeats itself is filed once for each different surrounding of a fingerprint.
-            surrounding = mix(item.astype(np.uint64))
-            for words in self.items.around(positions, length, outside=0):
-                surrounding = mix(surrounding + words)
-            filed = np.unique(surrounding, return_index=True)[1]
-            filed = filed[windows[item[filed]] == length]
-            filed = filed[np.argsort(hashes[filed])]
-            self.fingerprints[length] = hashes[filed], positions[filed]
-
-    def match(self, texts: pa.Array) -> pa.StructArray:
-        docs = _Texts.of(texts)
-        found = [spans for window in self.fingerprints for spans in self._spans(docs, window)]
-        doc, item, start, end = _merged(np.concatenate([np.zeros((4, 0), np.int64), *found], axis=1))
-        first_word = docs.bounds[doc]
-        spans = arrays.struct_array(start=start - first_word, end=end - first_word, item_id=self.item_ids.take(item))
-        per_doc = arrays.bounds_of(np.bincount(doc, minlength=len(texts)))
-        return arrays.struct_array(n_words=np.diff(docs.bounds), spans=arrays.list_array(spans, per_doc))
-
-    def _spans(self, docs: _Texts, window: int) -> Iterator[np.ndarray]:
-        known, item_positions = self.fingerprints[window]
-        positions, hashes = docs.winnow(window)
-        is_hit, first = arrays.find_sorted(known, hashes)
-        positions, partners = positions[is_hit], np.searchsorted(known, hashes[is_hit], "right") - first
-        for some in arrays.slices(partners, _HITS_AT_ONCE):
-            here = np.repeat(positions[some], partners[some])
-            there = item_positions[arrays.ranges(first[some], partners[some])]
-            same = np.array(list(map(np.equal, docs.around(here, window, 1), self.items.around(there, window, 0))))
-            lead = window - _gram_size(window)
-            before = np.logical_and.accumulate(same[:lead][::-1]).sum(axis=0)
-            onwards = np.logical_and.accumulate(same[lead:]).sum(axis=0)
-            spans = np.stack([docs.row_at(here), self.items.row_at(there), here - before, here + onwards])
-            yield _merged(spans[:, before + onwards >= window])
-
-
-def _gram_size(window: int) -> int:
-    """Half a window, but not so few words that ordinary text is full of hits."""
-    return max(window // 2, min(window, 5))
-
-
-def _merged(spans: np.ndarray) -> np.ndarray:
-    """Columns of (document, item, start, end) in that order, with touching spans of a document and item joined."""
-    if not spans.size:
-        return spans
-    doc, item, start, end = spans[:, np.lexsort(spans[::-1])]
-    pair = np.cumsum((np.diff(doc, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0)) << 32
-    covered = np.maximum.accumulate(pair + end)
-    firsts = np.flatnonzero(pair + start > np.append(0, covered[:-1]))
-    return np.stack([doc[firsts], item[firsts], start[firsts], np.maximum.reduceat(end, firsts)])
+    fields = {"n_words": found["n_words"], "n_hit": n_hit, "item_ids": found["item_ids"], "spans": spans}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -1,5 +1,7 @@
 """Ready-made jobs over a folder with the tables documents, pages, embeddings, benchmark, labels and conversations."""
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,10 +38,18 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = Non
     )
 
 
-def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the licence notices of every document, and name the families that a template confirms."""
-    docs = read_corpus(spark, data_dir, "documents")
-    findings = licenses.LicenseClassifier.fit(read_table(spark, data_dir, "documents")).findings(F.col("text"))
+def license_scan(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Find the licence notices of every document, and name the families that a template confirms.
+
+    The classifier is taken from the local ``model_file`` if that exists, and else fitted and saved there.
+    """
+    if model_file and Path(model_file).exists():
+        model = licenses.LicenseClassifier.load(model_file)
+    else:
+        model = licenses.LicenseClassifier.fit(read_table(spark, data_dir, "documents"))
+        if model_file:
+            model.save(model_file)
+    docs, findings = read_corpus(spark, data_dir, "documents"), model.findings(F.col("text"))
     return docs.select("doc_id", findings.alias("findings")).select(
         "doc_id",
         licenses.leading_family(F.col("findings")).alias("license"),
@@ -58,9 +68,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str, window: int = 10) -> DataFrame:
     """Count the words of every document that repeat a benchmark item, and the items that it repeats."""
-    marked = with_benchmark_overlap(
-        read_corpus(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), window
-    )
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", F.col("text").alias("overlap"))
+    marked = with_benchmark_overlap(docs, read_table(spark, data_dir, "benchmark"), window, text_column="overlap")
     return marked.select("doc_id", "overlap.*").select(
         "doc_id",
         "n_words",

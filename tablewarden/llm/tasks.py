@@ -53,17 +53,23 @@ def text_pieces(
 
 
 def map_texts(
-    function: Callable[[pa.Array], pa.Array], text: Column, return_type: str, piece_bytes: int = PIECE_BYTES
+    function: Callable[[pa.Array], pa.Array | Iterable[pa.Array]],
+    text: Column,
+    return_type: str,
+    piece_bytes: int = PIECE_BYTES,
 ) -> Column:
     """The column that ``function`` computes from ``text``. No other column leaves the JVM, and nothing is shuffled.
 
-    ``function`` is broadcast, so it can be a method of a model. Bytes that are not UTF-8 reach it as U+FFFD.
+    ``function`` is broadcast, so it can be a method of a model. Bytes that are not UTF-8 reach it as U+FFFD. If its
+    results are large, it can yield them for a few rows at a time.
     """
     shared = share(SparkSession.active(), function)
 
     def in_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """Each piece's result leaves at once, since it can be many times the size of its texts."""
         for texts in batches:
-            yield from (shared.value(texts[rows]) for rows in text_slices(texts, piece_bytes))
+            for rows in text_slices(texts, piece_bytes):
+                results = shared.value(texts[rows])
+                yield from [results] if isinstance(results, pa.Array) else results
 
     return F.arrow_udf(in_pieces, return_type)(F.make_valid_utf8(text.cast("string")))

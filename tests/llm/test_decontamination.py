@@ -2,8 +2,9 @@ from collections import defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tablewarden.llm.decontamination import SHARD_BYTES, drop_contaminated, with_benchmark_overlap
+from tablewarden.llm.decontamination import BROADCAST_BYTES, drop_contaminated, with_benchmark_overlap
 from tests.llm.texts import odd_documents, prose, words_of
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -28,8 +29,8 @@ def brute_force(rows, items, window):
         yield doc_id, len(words), len(hit), sorted(found - {None})
 
 
-@pytest.mark.parametrize(("window", "shard_bytes"), [(10, SHARD_BYTES), (13, SHARD_BYTES), (3, SHARD_BYTES), (10, 800)])
-def test_overlaps_equal_brute_force(crowded, window, shard_bytes):
+@pytest.mark.parametrize(("window", "broadcast_bytes"), [*((size, BROADCAST_BYTES) for size in (10, 13, 3)), (10, 800)])
+def test_overlaps_equal_brute_force(crowded, window, broadcast_bytes):
     rng = Random(3)
 
     def babble(letters, least, most):
@@ -43,7 +44,7 @@ def test_overlaps_equal_brute_force(crowded, window, shard_bytes):
     texts += [" ".join(["before", *passage[at : at + size]]) for at in range(21) for size in (9, 10, 13)]
     rows = [*enumerate(texts, 100), *odd_documents()]
 
-    marked = with_benchmark_overlap(crowded(rows), crowded(items, ITEMS), window, shard_bytes=shard_bytes)
+    marked = with_benchmark_overlap(crowded(rows), crowded(items, ITEMS), window, broadcast_bytes=broadcast_bytes)
     found = marked.select("doc_id", "overlap.n_words", "overlap.n_hit", "overlap.item_ids")
     assert_same_rows(found, brute_force(rows, items, window))
 
@@ -57,6 +58,23 @@ def test_hits_grow_to_whole_spans_and_never_cross_documents(table):
     assert "Exchange" not in plan_of(marked)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 800], ids=["broadcast", "joined"])
+def test_a_shared_instruction_is_one_span_and_the_documents_are_read_once(spark, table, broadcast_bytes):
+    instruction, reads = prose(Random(1), 30), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    items = table([(number, f"{instruction} item{number}") for number in range(4000)], ITEMS)
+    docs = table([(number, f"x {instruction} y") for number in range(500)], "doc_id long, text string")
+    marked = with_benchmark_overlap(docs.mapInArrow(counted, docs.schema), items, broadcast_bytes=broadcast_bytes)
+    has_all = F.col("overlap.item_ids") == F.sequence(F.lit(0), F.lit(3999)).cast("array<long>")
+    found = rows_of(marked.select("overlap.n_hit", has_all, "overlap.spans"))
+    assert found == [(30, True, [{"start": 1, "end": 31, "item_id": 0}])] * 500 and reads.value == 500
+
+
 @pytest.mark.parametrize(("items", "dropped"), [([(1, "ONE!")], {4}), ([], set())])
 def test_dropping_keeps_all_other_rows_and_columns(crowded, items, dropped):
     kept = drop_contaminated(crowded(odd_documents()), crowded(items, ITEMS))
