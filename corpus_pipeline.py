@@ -16,33 +16,51 @@ from tablewarden.llm.jaccard import drop_near_duplicates
 from tablewarden.llm.language import LanguageIdentifier, is_reliable
 from tablewarden.llm.quality import GOOD_SCORE, QualityClassifier
 from tablewarden.sources.files import output_folder, publish_parquet
+from tablewarden.sources.schemas import as_struct
 from tablewarden.sources.tables import read_table, read_tables
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what the folder's labelled documents vote down, and null or blank texts. Without labels, all others stay."""
+    """Drop what the folder's labelled documents vote down, and null or blank texts. Without labels, all others stay.
+
+    A text of any length is scored whole and on its own, so repeated rows share their fate. A tie with the bar stays.
+    """
     model = QualityClassifier.fit(quality_examples(*read_tables(spark, data_dir, "documents", "labels")))
     return docs.where(model.score(F.col("text")) >= GOOD_SCORE)
 
 
 def keep_identified_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those in no clear or no learned language. If none has a ``lang``, all stay."""
-    model = LanguageIdentifier.fit(docs)
+    """Drop null texts, those without a letter, and those in none of the languages of the folder's ``documents``.
+
+    If none of those has a ``lang``, all stay. A text of any length is judged whole and on its own, so repeated rows
+    share their fate and the input needs no ``lang``. A text for which two languages tie goes.
+    """
+    model = LanguageIdentifier.fit(read_table(spark, data_dir, "documents").to(as_struct("text string, lang string")))
     return docs.where(is_reliable(model.identify(F.col("text")))) if model.languages else docs
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of copies and near copies, once, and every document without a link."""
+    """Keep the smallest id of each group of copies and near copies, and every document without a link.
+
+    Texts of any length are compared whole, and null or blank ones link with nothing. A repeated row stays once, each
+    text of a repeated id is judged on its own, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter one. Null texts stay."""
+    """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    A text of any length is searched whole and on its own, so repeated rows share their fate. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``, in place of any columns of those names. A null text has no tokens."""
+    """Add ``token_ids`` and ``n_tokens``, in place of any columns of those names.
+
+    Every row stays, repeated or not. A text of any length is encoded whole, and a null or empty one has no tokens.
+    """
     encoded = docs.withColumn("token_ids", encode(F.col("text"), Tokenizer.load()))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
