@@ -120,6 +120,15 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark, crowded, sa
     assert docs.where("n_tokens > 0 AND n_tokens = size(token_ids)").count() == len(kept["decontamination"])
 
 
+def test_the_language_stage_does_not_depend_on_the_labels_of_its_input(spark, test_data):
+    folder = str(test_data / "sf0.001")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = docs.union(spark.sql("SELECT -1, repeat('αβγ δεζηθ ικλ ', 30) UNION ALL SELECT -2, '123'"))
+    for given in (docs, *(docs.withColumn("lang", F.lit(value).cast("string")) for value in (None, "en"))):
+        kept = rows_of(corpus_pipeline.keep_identified_language(spark, given, folder).select("doc_id"))
+        assert min(kept) >= (0,) and len(kept) >= 0.9 * docs.count()
+
+
 def test_a_stopped_pipeline_resumes_after_its_last_finished_stage(spark, sample_dir, output, monkeypatch):
     def stop(*_):
         raise OSError("made-up failure")
