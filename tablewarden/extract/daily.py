@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tablewarden.operators.combine import union_all
 from tablewarden.plans.parallel import run_each
 from tablewarden.sources.datasets import Ticket, drafting, revoke
 from tablewarden.sources.files import Folder
+from tablewarden.sources.jdbc import DatabaseSource
 from tablewarden.sources.journal import Conflict
 from tablewarden.sources.tables import TableSource, small_table
 
@@ -76,8 +78,13 @@ class DailyExtract:
 
     def _publish(self, table: str, scope: Scope, lease: Lease) -> Export:
         """The draft is noted in the lease first. So either a successor knows of it, or this run knows of that one."""
+        strategy = self.settings.tables[table]
+        if isinstance(self.source, DatabaseSource):
+            rows = self.source.balanced_for(table, partial(strategy.select, scope=scope))
+        else:
+            rows = self.source(table)
         with drafting(self.output, day_path(scope.logical_date, table)) as draft:
-            export = write_extract(self.source(table), table, self.settings.tables[table], scope, draft.path)
+            export = write_extract(rows, table, strategy, scope, draft.path)
             lease.note(ticket=draft.ticket, export=asdict(export) | {"logical_date": str(scope.logical_date)})
             try:
                 draft.publish()
@@ -121,3 +128,8 @@ class DailyExtract:
             last_id.cast("long").alias("new_last_id"),
             F.lit(day_path(scope.logical_date, table)).alias("path"),
         )
+
+
+def uncommitted_exports(output: Folder) -> set[str]:
+    """The exports that a run may have published without having committed them. It can still replace those."""
+    return {Ticket(*note["ticket"]).dataset for note in Lease.stored_notes(output)}

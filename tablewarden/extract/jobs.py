@@ -220,7 +220,7 @@ def extract_split_points(spark: SparkSession, data_dir: str, ranges: int = 16) -
     """Find the key values that cut each large table into nearly equal ranges, for a first load in portions."""
     source = parquet_source(spark, data_dir)
     keys = SALESDB.split_columns
-    return per_table(keys, lambda table: profiling.split_points(source(table), keys[table], ranges))
+    return per_table(keys, lambda table: profiling.split_points(source(table), keys[table][0], ranges))
 
 
 def _control_table(data_dir: str, folder: Folder) -> ControlTable:

@@ -14,6 +14,7 @@ from tablewarden.sources.journal import Conflict, Journal
 log = logging.getLogger(__name__)
 
 Note = dict[str, Any]
+_JOURNAL = "_lease"
 
 
 class Refused(Conflict):
@@ -36,13 +37,19 @@ class Lease:
     """
 
     def __init__(self, folder: Folder, dead_after_seconds: float, heartbeat_seconds: float):
-        self._journal, self._path = Journal(folder, "_lease"), folder.path
+        self._journal, self._path = Journal(folder, _JOURNAL), folder.path
         self._dead_after, self._heartbeat_seconds = dead_after_seconds, heartbeat_seconds
         self._writing, self._ending = threading.RLock(), threading.Event()
         self._heartbeat = threading.Thread(target=self._beat, daemon=True)
         self.fence = self._last_entry = 0
         self.notes: list[Note] = []
 
+    @staticmethod
+    def stored_notes(folder: Folder) -> list[Note]:
+        """The notes of the latest entry, for a process that does not hold the lease."""
+        journal = Journal(folder, _JOURNAL)
+        return journal.read(journal.last_number()).get("notes", [])
+
     def __enter__(self) -> "Lease":
         self._last_entry = self._journal.last_number()
         last = self._journal.read(self._last_entry)

@@ -1,7 +1,7 @@
 """Settings of a daily extract, usually read from a TOML file such as ``salesdb.toml``."""
 
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime, time
 from pathlib import Path
@@ -37,8 +37,8 @@ class ExtractSettings:
     # A run shows that it is alive this often. After so long a silence it counts as dead, and another may take over.
     heartbeat_seconds: float = 60
     dead_after_seconds: float = 600
-    # By table, the whole-number column in whose ranges a database is read in parallel.
-    split_columns: Mapping[str, str] = field(default_factory=dict)
+    # By table, the columns in whose ranges a database is read in parallel. The last one holds whole numbers.
+    split_columns: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     @classmethod
     def load(cls, path: str | Path) -> "ExtractSettings":
@@ -46,7 +46,8 @@ class ExtractSettings:
         sections = settings.pop("tables")
         tables = {name: choose_strategy(name, options) for name, options in sections.items()}
         splits = {name: options.get("split_column", options.get("id")) for name, options in sections.items()}
-        return cls(tables, split_columns={name: column for name, column in splits.items() if column}, **settings)
+        lists = {name: [given] if isinstance(given, str) else given for name, given in splits.items() if given}
+        return cls(tables, split_columns=lists, **settings)
 
     def only(self, *tables: str) -> "ExtractSettings":
         """The same settings for some of the tables."""

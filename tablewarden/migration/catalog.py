@@ -95,7 +95,7 @@ def database_source(database: Database, schema: str, layouts: Sequence[TableLayo
     def scan(table: str) -> DataFrame:
         name, as_text = database.table_name(schema, table), by_name[table].columns_of(*_READ_AS_TEXT)
         if numbers := by_name[table].columns_of("mediumint", "int", "bigint"):
-            return database.balanced_scan(name, numbers[0], as_text)
+            return database.balanced_scan(name, numbers[0], as_text=as_text)
         return database.scan(name, as_text=as_text)
 
     return scan

@@ -65,6 +65,13 @@ def test_a_database_evaluates_the_conditions_and_splits_a_frequent_key(table, da
     assert ") Filter" not in plan_of(database.scan("items").where(condition))
 
 
+def test_the_ranges_of_an_extract_share_out_the_new_rows(spark, database):
+    database.append(spark.range(1000), "items", batch_size=500)
+    rows = database.source({}).balanced_for("items", lambda rows: rows.where("id >= 920"))
+    assert rows.count() == 1000
+    assert [size for _, size in rows.where("id >= 920").groupBy(F.spark_partition_id()).count().collect()] == [10] * 8
+
+
 def test_a_stopped_load_keeps_its_portions_and_skips_the_finished_ones(spark, output):
     rows = spark.range(40).withColumn("note", F.lit("x"))
     with pytest.raises(Exception, match="made-up failure"):
