@@ -2,16 +2,17 @@
 
 import tomllib
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import pairwise
+from itertools import pairwise, takewhile
 from pathlib import Path
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewarden.extract.daily import uncommitted_exports
 from tablewarden.extract.publish import day_path, published_days
 from tablewarden.functions.columns import is_text, named
 from tablewarden.functions.numbers import sum_or_zero
@@ -42,8 +43,8 @@ class TableLoad:
             raise ValueError(f"unknown extract mode {self.mode!r}; give one of {list(_MODES)}")
 
     def cover_same_rows(self, one: date, other: date) -> bool:
-        """Whether the exports of two days are snapshots of the same rows, of which only the later counts."""
-        return self.mode.startswith(_FULL) or (self.mode.startswith(_YEAR) and one.year == other.year)
+        """Whether the exports of two days stand for the same rows, so that only the later counts."""
+        return one == other or self.mode.startswith(_FULL) or (self.mode.startswith(_YEAR) and one.year == other.year)
 
 
 def read_table_loads(path: str | Path) -> dict[str, TableLoad]:
@@ -64,12 +65,13 @@ class Warehouse:
     folder: Folder
     tables: Mapping[str, TableLoad]
 
-    def load(self, exports: Folder) -> dict[str, list[date]]:
+    def load(self, exports: Folder, again: Collection[date] = ()) -> dict[str, list[date]]:
         """Apply the exports that are not loaded yet in date order, tables side by side, and return their dates.
 
-        A table stops at an export that it cannot read, without stopping the others.
+        A table waits at an export that its extract has not committed yet, and fails at one that it cannot read,
+        without stopping the others. The days of ``again``, as after a backfill, replace their earlier loads.
         """
-        return run_each(self.folder.spark, self.tables, lambda table: self._load_table(table, exports))
+        return run_each(self.folder.spark, self.tables, lambda table: self._load_table(table, exports, again))
 
     def stored(self, table: str) -> VersionedTable:
         settings = self.tables[table]
@@ -80,22 +82,25 @@ class Warehouse:
         """A table as it stands, or as it stood right ``after`` the load of some day's export."""
         stored = self.stored(table)
         latest = stored.version()
-        return stored.read((latest if after is None else stored.version(_loaded(latest).index(after) + 1)).parts)
+        numbers = {day: number for number, day in enumerate(_loaded(latest), 1)}
+        return stored.read((latest if after is None else stored.version(numbers[after])).parts)
 
     def describe(self) -> DataFrame:
         """For each load, the whole table right after it: its rows, their nulls and their bytes of text."""
         described = per_table(self.tables, self._describe_table)
         return described.select("logical_date", "table_name", "row_count", "null_values", "text_bytes")
 
-    def _load_table(self, table: str, exports: Folder) -> list[date]:
+    def _load_table(self, table: str, exports: Folder, again: Collection[date]) -> list[date]:
         settings, stored = self.tables[table], self.stored(table)
         version = stored.version()
-        days = published_days(exports, table, besides=set(_loaded(version)))
+        published = published_days(exports, table, besides=set(_loaded(version)).difference(again))
+        uncommitted = uncommitted_exports(exports)
+        days = list(takewhile(lambda day: day_path(day, table) not in uncommitted, published))
         for day in days:
             parts, loaded = version.parts, _loaded(version)
-            rivals = {str(other) for other in loaded if settings.cover_same_rows(day, other)}
+            rivals = {str(other) for other in (day, *loaded) if settings.cover_same_rows(day, other)}
             # A snapshot that turns up after a later one, as from a backfill, is only noted.
-            if max(rivals, default="") < str(day):
+            if max(rivals) == str(day):
                 rows = read_exports(exports, day_path(day, table), settings.schema)
                 if settings.partition_by:
                     rows = rows.hint("rebalance", *map(named, settings.partition_by))

@@ -1,13 +1,18 @@
 """Versioned tables, the loads that append to them, and the warehouse that applies exports."""
 
-from datetime import date
+from dataclasses import replace
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablewarden.exports.warehouse import TableLoad, Warehouse
+from tablewarden.extract.control import ControlTable
+from tablewarden.extract.daily import DailyExtract
 from tablewarden.extract.publish import day_path, publish_csv
+from tablewarden.extract.settings import ExtractSettings
+from tablewarden.extract.strategies import IdIncrement
 from tablewarden.migration.load import ParquetTarget, VersionedTarget, load_table, target_in
 from tablewarden.plans.parallel import PartialFailure, run_each
 from tablewarden.sources.files import Folder
@@ -121,6 +126,31 @@ def test_a_broken_export_stops_its_table_alone_until_it_is_mended(spark, output,
     assert warehouse.load(output)["items"] == [JUNE, JULY] and held(warehouse) == [[2], [], [0, 1, 2]]
 
 
+def test_rebuilt_exports_replace_their_earlier_loads_when_asked(output, warehouse):
+    export(output, JUNE, 0, 1)
+    export(output, JULY, 1, 2)
+    warehouse.load(output)
+    export(output, JUNE, 5, 6)
+    export(output, JULY, 6, 7)
+    assert warehouse.load(output) == dict.fromkeys(MODES, [])
+    warehouse.load(output, again=[JUNE, JULY])
+    assert held(warehouse) == [[6], [6], [5, 6]]
+
+
+def test_an_export_is_not_loaded_while_its_extract_can_still_replace_it(spark, output, warehouse, monkeypatch):
+    def extract(size):
+        rows, settings = spark.range(size).withColumn("odd", F.lit(0)), ExtractSettings({"items": IdIncrement("id")})
+        run = DailyExtract(lambda _: rows, replace(settings, retries=0), output, ControlTable.beside(output)).run
+        run(datetime(2026, 6, 30, 20, tzinfo=UTC))
+
+    with monkeypatch.context() as patch, pytest.raises(PartialFailure):
+        patch.setattr(ControlTable, "commit", lambda *_: 1 / 0)
+        extract(2)
+    assert warehouse.load(output)["items"] == []
+    extract(4)
+    assert warehouse.load(output)["items"] == [JULY] and held(warehouse)[2] == [1, 2, 3]
+
+
 def test_an_unknown_mode_is_refused():
     with pytest.raises(ValueError, match="unknown extract mode"):
         TableLoad("full", "id long")
