@@ -35,6 +35,7 @@ _OPTION_HELP = {
     "order": "range, or zorder for lookups by any one of the columns",
     "output": "folder to publish into",
     "partition_by": "columns, separated by commas",
+    "reload_from": "load the exports from this date on again, as after a backfill",
     "settings": "TOML file that gives each table its extract strategy",
     "split_columns": "number or date columns, separated by commas; later ones split a frequent value of earlier ones",
     "stream": "output folder of the stream",

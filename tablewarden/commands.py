@@ -1,7 +1,7 @@
 """Commands that work on any database, folder or table, and not on one set of table names."""
 
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from functools import cache, partial
 from pathlib import Path
@@ -30,8 +30,9 @@ from tablewarden.sources.files import Folder, data_files
 from tablewarden.sources.jdbc import Database
 from tablewarden.sources.schemas import as_struct
 from tablewarden.sources.tables import TableSource, parquet_source, small_table
-from tablewarden.storage.clustering import RANGE, cluster, file_bounds
+from tablewarden.storage.clustering import RANGE, Clustering, cluster, file_bounds
 from tablewarden.storage.compaction import CompactionPolicy, compact, describe
+from tablewarden.storage.leftovers import leftovers
 from tablewarden.streaming.intake import intake_audit
 
 
@@ -90,14 +91,17 @@ def first_load_command(
 ) -> DataFrame:
     """Export a large table for the first time in balanced portions; started again, finish the missing ones."""
     columns = split_columns.split(",")
-    load = FirstLoad(_source(spark, source, login, {table: columns[-1]})(table), table, Folder(spark, output))
+    load = FirstLoad(_source(spark, source, login, {table: columns})(table), table, Folder(spark, output))
     load.run(columns, portions)
     return load.describe()
 
 
-def warehouse_command(spark: SparkSession, exports: str, tables: str, output: str) -> DataFrame:
+def warehouse_command(
+    spark: SparkSession, exports: str, tables: str, output: str, reload_from: date | None = None
+) -> DataFrame:
     """Apply the dated exports that are not loaded yet to partitioned warehouse tables, and list them."""
-    loaded = Warehouse(Folder(spark, output), read_table_loads(tables)).load(Folder(spark, exports))
+    again = date_range(reload_from, date.today()) if reload_from else []
+    loaded = Warehouse(Folder(spark, output), read_table_loads(tables)).load(Folder(spark, exports), again)
     rows = [(table, day) for table, days in loaded.items() for day in days]
     return small_table(spark, rows, "table_name string, logical_date date")
 
@@ -147,7 +151,7 @@ def load_command(
 ) -> DataFrame:
     """Append a table to the existing one of its name in another database or folder, and count that one's rows."""
     destination = target_in(spark, _place(spark, target, target_login), table)
-    load_table(_source(spark, source, login, {table: split_column})(table), destination, load_id)
+    load_table(_table(spark, source, login, table, split_column), destination, load_id)
     return destination.read().groupBy().count()
 
 
@@ -162,8 +166,8 @@ def reconcile_command(
     target_login: str | None = None,
 ) -> DataFrame:
     """List every missing row, extra row and changed value of a table in its target, by a unique key."""
-    before = _source(spark, source, login, {table: split_column})(table)
-    after = _source(spark, target, target_login, {table: split_column})(table)
+    before = _table(spark, source, login, table, split_column)
+    after = _table(spark, target, target_login, table, split_column)
     return reconcile(before, after, key)
 
 
@@ -179,14 +183,21 @@ def inventory_command(spark: SparkSession, folder: str) -> DataFrame:
     return inventory(Folder(spark, folder))
 
 
+def leftovers_command(spark: SparkSession, folder: str) -> DataFrame:
+    """List the replaced versions and unfinished writes under a folder, which no new reader needs, with their sizes."""
+    return leftovers(Folder(spark, folder))
+
+
 def ingest_command(spark: SparkSession, export: str, schema: str, output: str) -> DataFrame:
     """Load a CSV export under a declared schema, and count the quarantined rows by reason."""
     return ingest(export, schema, Folder(spark, output)).quarantined.groupBy("quarantine_reason").count()
 
 
-def compact_command(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Rewrite a Parquet table of many small files to a new path, if the gain justifies it."""
-    outcome = compact(spark, source, target)
+def compact_command(
+    spark: SparkSession, source: str, target: str, columns: str | None = None, order: str = RANGE
+) -> DataFrame:
+    """Rewrite a Parquet table of many small files to a new path if the gain justifies it, clustered by any columns."""
+    outcome = compact(spark, source, target, clustering=Clustering(columns.split(","), order) if columns else None)
     return describe(outcome, spark.read.parquet(outcome.path))
 
 
@@ -195,7 +206,8 @@ def cluster_command(
 ) -> DataFrame:
     """Rewrite a Parquet table to a new path in the order of its lookup columns, and list each file's bounds."""
     files = files or CompactionPolicy().wanted_files(Folder(spark, source).total_bytes(""))
-    return file_bounds(cluster(spark, source, target, columns.split(","), files, order), columns.split(","))
+    clustering = Clustering(columns.split(","), order)
+    return file_bounds(cluster(spark, source, target, clustering, files), clustering.columns)
 
 
 def intake_command(spark: SparkSession, stream: str, data_dir: str, table_names: str) -> DataFrame:
@@ -215,6 +227,7 @@ COMMANDS: dict[str, Job] = {
     "reconcile": reconcile_command,
     "weekly": weekly_command,
     "inventory": inventory_command,
+    "leftovers": leftovers_command,
     "ingest": ingest_command,
     "compact": compact_command,
     "cluster": cluster_command,
@@ -233,7 +246,13 @@ def _place(spark: SparkSession, address: str, login: str | None) -> str | Databa
     return _database(spark, address, login) if address.startswith("jdbc:") else address
 
 
-def _source(spark: SparkSession, address: str, login: str | None, splits: Mapping[str, str | None]) -> TableSource:
+def _source(spark: SparkSession, address: str, login: str | None, splits: Mapping[str, Sequence[str]]) -> TableSource:
     if address.startswith("jdbc:"):
         return _database(spark, address, login).source(splits)
     return parquet_source(spark, address)
+
+
+def _table(spark: SparkSession, address: str, login: str | None, table: str, split_column: str | None) -> DataFrame:
+    if address.startswith("jdbc:"):
+        return _source(spark, address, login, {table: [split_column]} if split_column else {})(table)
+    return target_in(spark, address, table).read()

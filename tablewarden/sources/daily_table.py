@@ -47,8 +47,8 @@ class DailyTable:
     one day. Without ``merge``, upserts only append.
 
     A day that reaches ``fold_after`` commits has its newest ones merged in tiers, so a read takes fewer folders than
-    that from it, and it never holds over twice as many. Merged commits stay for ``fold_after`` commits at most, for
-    the readers that began before. After ``settle``, any Parquet reader can use the folder of a table that only appends.
+    that from it, and it never holds over twice as many. Merged commits stay for up to ``fold_after`` more, for the
+    readers that began before. After ``settle``, any Parquet reader can use the folder of a table that only appends.
 
     A commit is first renamed into a log as a whole. Its days are then moved into place, and readers ignore it until
     all are. A writer that was stopped among the moves completes them with its next call.
@@ -87,8 +87,9 @@ class DailyTable:
         end = self._complete_commits()
         folders = self.folder.names() if days is None else {self._day_folder(day) for day in days}
         listed = {folder: self.folder.names(folder) for folder in folders}
-        # A writer that got far ahead during the listing may have retired commits of the version that it was for.
-        if self.next_commit() > end + 1:
+        # A writer that has merged commits during the listing may also have retired some of this version.
+        was_merged = (first_commit(name) < end <= commit_number(name) for names in listed.values() for name in names)
+        if any(was_merged) and self._complete_commits() > end:
             return self.read(None if days is None else map(self._day_of, folders))
         return self._rows({folder: live_commits(names, end) for folder, names in listed.items()})
 
@@ -128,7 +129,8 @@ class DailyTable:
         moves = self._moves(name)
         stage.move_on(moves)
         self._own_commits |= dict.fromkeys([f"{_LOG}/{name}", *moves.values()], stage)
-        self._withdraw(f"{_LOG}/{last}")
+        if last:
+            self._clear(f"{_LOG}/{last}")
         touched = [target.partition("/")[0] for target in moves.values()]
         if kind == SNAPSHOT:
             self._replaced(touched, commit)
@@ -155,18 +157,19 @@ class DailyTable:
         self._replaced_at |= dict.fromkeys(folders, commit)
 
     def _retire(self, folders: Iterable[str], end: float = inf) -> None:
-        """Of the commits that were replaced before ``end``, this writer's own are removed and others set aside."""
+        """Clear some days of the commits that were replaced before ``end``."""
         for folder in folders:
             names = [name for name in self.folder.names(folder) if commit_number(name) < end]
-            for path in (f"{folder}/{name}" for name in set(names).difference(live_commits(names))):
-                if not self._withdraw(path):
-                    self.folder.move(path, f"{SUPERSEDED}/{path}")
+            for name in set(names).difference(live_commits(names)):
+                self._clear(f"{folder}/{name}")
             self._replaced_at.pop(folder, None)
 
-    def _withdraw(self, dataset: str) -> bool:
+    def _clear(self, dataset: str) -> None:
+        """Remove what this writer wrote, and set aside what another did."""
         if stage := self._own_commits.pop(dataset, None):
             stage.withdraw(dataset)
-        return stage is not None
+        else:
+            self.folder.move(dataset, f"{SUPERSEDED}/{dataset}")
 
     def _write(self, rows: DataFrame, stage: Stage) -> None:
         rows.to(self.schema).select("*", self.day).write.partitionBy(self.day_column).parquet(stage / "rows")

@@ -4,10 +4,10 @@ On a file system, a finished folder is renamed into place. An object store would
 version keeps a hidden folder of its own, and becomes current when one small manifest that lists its files appears::
 
     2026/07/01/items.csv/_version-<id>/part-00000.csv
-    2026/07/01/items.csv/_manifests/000000000001.json    {"version": "<id>", "files": ["_version-<id>/part-00000.csv"]}
+    2026/07/01/items.csv/_manifests/000000000001.json
 
-Readers follow the manifest with the highest number. No version is changed or removed, so a read that overlaps a
-replacement finishes on the version that it began with, and the files of a stopped attempt are never read.
+Readers take ``record.files`` of the manifest with the highest number. No version is changed or removed, so a read that
+overlaps a replacement finishes on the version that it began with, and the files of a stopped attempt are never read.
 """
 
 import uuid
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tablewarden.sources.csv import read_csv
-from tablewarden.sources.files import SUPERSEDED, Folder, Stage
+from tablewarden.sources.files import SUPERSEDED, Folder, Stage, literal_pattern
 from tablewarden.sources.journal import Conflict, Journal
 
 _MANIFESTS, _VERSION = "_manifests", "_version-"
@@ -83,12 +83,7 @@ def current_paths(folder: Folder, dataset: str) -> list[str]:
 
 def all_current_paths(folder: Folder) -> list[str]:
     """What to read, recursively, for the current versions of all datasets in a folder."""
-    paths, pattern = [folder.path], "[^_.]*"
-    while folder.has_match(pattern):
-        for manifests in folder.matching(f"{pattern}/{_MANIFESTS}"):
-            paths += current_paths(folder, manifests.rpartition("/")[0])
-        pattern += "/[^_.]*"
-    return paths
+    return [folder.path, *(path for dataset in folder.holding(_MANIFESTS) for path in current_paths(folder, dataset))]
 
 
 def published_paths(folder: Folder, dataset: str) -> list[str]:
@@ -104,12 +99,12 @@ def read_exports(folder: Folder, datasets: str | Iterable[str], schema: StructTy
     return read_csv(folder.spark, [path for name in names for path in published_paths(folder, name)], schema)
 
 
-def unused_versions(folder: Folder, dataset: str) -> list[str]:
-    """The folders of replaced versions and unfinished attempts, for a retention rule to expire once they are old."""
-    manifests = _manifests(folder, dataset)
-    current = manifests.read(manifests.last_number()).get("version")
-    versions = (path for path in folder.matching(f"{dataset}/{_VERSION}*") if folder.file_bytes(path) is None)
-    return [path for path in versions if path != f"{dataset}/{_VERSION}{current}"]
+def unused_versions(folder: Folder) -> Iterator[str]:
+    """The folders of replaced versions and unfinished attempts, of all datasets in a folder."""
+    for dataset in folder.holding(f"{_VERSION}*/*"):
+        manifests = _manifests(folder, dataset)
+        current = f"{dataset}/{_VERSION}{manifests.read(manifests.last_number()).get('version')}"
+        yield from (path for path in folder.matching(f"{literal_pattern(dataset)}/{_VERSION}*") if path != current)
 
 
 @contextmanager

@@ -24,6 +24,7 @@ OBJECT_STORES_SETTING = "spark.tablewarden.objectStoreSchemes"
 _OBJECT_STORES = "abfs,abfss,cos,cosn,gs,obs,oci,oss,s3,s3a,s3n,swift,wasb,wasbs"
 _CONDITIONAL_CREATE = "fs.option.create.conditional.overwrite"
 
+_VISIBLE = "[^_.]*"
 # Checksums and unfinished uploads. Spark itself skips names that start with "_" or ".".
 _NOT_DATA = r"(?i)\.(crc|md5|sha1|sha256|tmp|temp|partial|inprogress)(/|\z)"
 
@@ -77,6 +78,14 @@ class Folder:
     def has_match(self, pattern: str) -> bool:
         return len(self._glob(pattern)) > 0
 
+    def holding(self, pattern: str) -> list[str]:
+        """The visible folders, at any depth below this one, in which something matches ``pattern``."""
+        found, folders = set(), _VISIBLE
+        while self.has_match(folders):
+            found |= {path.rsplit("/", pattern.count("/") + 1)[0] for path in self.matching(f"{folders}/{pattern}")}
+            folders += f"/{_VISIBLE}"
+        return sorted(found)
+
     def total_bytes(self, relative: str) -> int:
         """The size of all files in a folder."""
         return self._fs.getContentSummary(self._locate(relative)).getLength()

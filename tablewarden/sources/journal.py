@@ -1,6 +1,7 @@
 """A journal of small records, on which processes agree without a lock or a server."""
 
 import json
+import uuid
 from bisect import bisect_left
 from typing import Any
 
@@ -31,11 +32,13 @@ class Journal:
 
     def read(self, number: int) -> dict[str, Any]:
         """An entry. Number 0 stands for the time before the first, and is empty."""
-        return json.loads(self._folder.read_text(self._name(number))) if number else {}
+        return json.loads(self._folder.read_text(self._name(number)))["record"] if number else {}
 
     def append(self, after: int, record: dict[str, Any]) -> int:
         """Write the entry that follows number ``after`` and return its number, unless another writer has done so."""
-        if not self._folder.create_once(self._name(after + 1), json.dumps(record, indent=1)):
+        name, text = self._name(after + 1), json.dumps({"attempt": uuid.uuid4().hex, "record": record}, indent=1)
+        # A store can report a failure although the write went through, as when its answer is lost.
+        if not self._folder.create_once(name, text) and self._folder.read_text(name) != text:
             raise Conflict(f"{self._folder / self._relative} has changed since its entry {after} was read")
         return after + 1
 

@@ -37,18 +37,22 @@ class VersionedTable:
     Filters on the ``partition_by`` columns skip folders. As always in Spark, empty text in those reads back as null.
     """
 
+    MANIFESTS = "_manifests"
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()):
         self.folder = Folder(spark, path)
         self.schema, self.partition_by = as_struct(schema).toNullable(), list(partition_by)
-        self._manifests, self._own = Journal(self.folder, "_manifests"), OwnFolders(self.folder)
+        self._manifests, self._own = Journal(self.folder, self.MANIFESTS), OwnFolders(self.folder)
         self._layout = {"schema": self.schema.jsonValue(), "partition_by": self.partition_by}
 
     @classmethod
     def find(cls, spark: SparkSession, path: str) -> "VersionedTable | None":
         """The table at ``path``, with the columns and partitions of its manifest, if there is one."""
-        manifests = Journal(Folder(spark, path), "_manifests")
+        manifests = Journal(Folder(spark, path), cls.MANIFESTS)
         stored = manifests.read(manifests.last_number())
-        return cls(spark, path, StructType.fromJson(stored["schema"]), stored["partition_by"]) if stored else None
+        if "schema" not in stored:
+            return None
+        return cls(spark, path, StructType.fromJson(stored["schema"]), stored["partition_by"])
 
     def version(self, number: int | None = None) -> Version:
         """The latest version or an earlier one. Version 0 is the empty table before the first commit."""
@@ -83,6 +87,11 @@ class VersionedTable:
         content = {"parts": list(parts), "notes": base.notes | notes}
         return Version(self._manifests.append(base.number, self._layout | content), **content)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced rows and unfinished writes, relative to the table."""
+        written = self.folder.matching(f"{_DATA}/{WRITE}=*" + "/*=*" * len(self.partition_by))
+        return sorted(set(written) - {f"{_DATA}/{part}" for part in self.version().parts})
+
     def part_bytes(self, part: str) -> int:
         return self.folder.total_bytes(f"{_DATA}/{part}")
 

@@ -1,6 +1,7 @@
 """Rebuilding a Parquet table so that lookups can skip most of its files by their least and greatest values."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,35 +16,52 @@ RANGE, Z_ORDER = "range", "zorder"
 
 # For the Z-order a column is cut into 2 ** 10 equally full cells, at the values of a sample of bounded size.
 _CELL_BITS, _SAMPLE_ROWS = 10, 50_000
-_WRITE_SETTINGS = {
+WRITE_SETTINGS = {
     # Spark's default encoding of instants has no statistics.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.files.maxRecordsPerFile": "0",
 }
 
 
-def cluster(
-    spark: SparkSession, source: str, target: str, columns: Sequence[str], files: int, order: str = RANGE
-) -> DataFrame:
-    """Rewrite ``source`` to ``target`` as at most ``files`` files of about equally many rows, and return it.
+@dataclass(frozen=True)
+class Clustering:
+    """The ``columns`` that a table is looked up by, and their ``order``.
 
     The ``range`` order sorts by the first column, then the second and so on, which is best for lookups that give the
     leading columns. The ``zorder`` interleaves the ranks of up to six, so that a lookup by any one skips files too.
-    Rows are sorted inside the files as well, so row groups are skipped in the same way.
+    """
+
+    columns: Sequence[str]
+    order: str = RANGE
+
+    def __post_init__(self) -> None:
+        if self.order not in (RANGE, Z_ORDER) or (self.order == Z_ORDER and len(self.columns) * _CELL_BITS > 63):
+            raise ValueError(f"the order is {RANGE!r}, or {Z_ORDER!r} of up to six columns")
+
+    def arrange(self, table: DataFrame, tasks: int, within: Sequence[str] = ()) -> DataFrame:
+        """The rows of a Parquet table in so many equal runs, ordered by the partition columns ``within`` first.
+
+        Rows are sorted inside the runs as well, so row groups are skipped like files. Equal keys are told apart by
+        their place in the source, so even a flood of copies is spread over as many runs as it fills.
+        """
+        keys = list(map(named, self.columns))
+        placed = table.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+        if self.order == Z_ORDER:
+            placed, keys = _with_z_value(placed, keys), [F.col("_z"), *keys]
+        keys = [*map(named, within), *keys]
+        ordered = placed.repartitionByRange(tasks, *keys, "_place").sortWithinPartitions(*keys)
+        return ordered.select(*map(named, table.columns))
+
+
+def cluster(spark: SparkSession, source: str, target: str, clustering: Clustering, files: int) -> DataFrame:
+    """Rewrite ``source`` to ``target`` as at most ``files`` files of about equally many rows, and return it.
 
-    Schema and rows stay the same, repeats included. Equal keys are told apart by their place in the source, so even
-    a flood of copies is spread over as many files as it fills. It takes one shuffle, and the source is not touched.
+    Schema and rows stay the same, repeats included. It takes one shuffle, and the source is not touched. The target
+    has no partition folders; to keep those, give the clustering to ``compaction.compact``.
     """
-    if order not in (RANGE, Z_ORDER) or (order == Z_ORDER and len(columns) * _CELL_BITS > 63):
-        raise ValueError(f"the order is {RANGE!r}, or {Z_ORDER!r} of up to six columns")
-    rows = spark.read.parquet(source, mergeSchema=True)
-    fields, keys = list(map(named, rows.columns)), list(map(named, columns))
-    placed = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    if order == Z_ORDER:
-        placed, keys = _with_z_value(placed, keys), [F.col("_z"), *keys]
-    ordered = placed.repartitionByRange(files, *keys, "_place").sortWithinPartitions(*keys).select(*fields)
-    with temporary_settings(spark, _WRITE_SETTINGS):
-        return publish_parquet(ordered, target)
+    rows = clustering.arrange(spark.read.parquet(source, mergeSchema=True), files)
+    with temporary_settings(spark, WRITE_SETTINGS):
+        return publish_parquet(rows, target)
 
 
 def file_bounds(table: DataFrame, columns: Sequence[str]) -> DataFrame:

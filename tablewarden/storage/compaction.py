@@ -16,6 +16,7 @@ from tablewarden.session import temporary_settings
 from tablewarden.sources.files import Folder, data_files, publishing
 from tablewarden.sources.tables import small_table
 from tablewarden.storage.catalog import MIB
+from tablewarden.storage.clustering import WRITE_SETTINGS, Clustering
 
 
 @dataclass(frozen=True)
@@ -43,11 +44,18 @@ class Compaction(NamedTuple):
     files_after: int
 
 
-def compact(spark: SparkSession, source: str, target: str, policy: CompactionPolicy = CompactionPolicy()) -> Compaction:
+def compact(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    policy: CompactionPolicy = CompactionPolicy(),
+    clustering: Clustering | None = None,
+) -> Compaction:
     """Rewrite the table at ``source`` to ``target`` if the policy says so, with the same schema and rows.
 
     The source is never touched, and the target appears only when it is complete. It has the columns of all
-    files, and the same partition folders, each of which is compacted on its own.
+    files, and the same partition folders, each of which is compacted on its own. With a ``clustering``, the rows of
+    each folder are put in its order on the way, which can take one more file per folder.
     """
     partitions = _measure(spark, source)
     files, sizes = sum(row.files for row in partitions), [row.bytes for row in partitions]
@@ -60,8 +68,12 @@ def compact(spark: SparkSession, source: str, target: str, policy: CompactionPol
     wanted = {row.folder: policy.wanted_files(row.bytes) for row in partitions}
     if not layout and list(wanted) != [""]:
         raise ValueError(f"{source} has folders that are not partitions, whose rows a reader would skip")
-    with publishing(spark, target) as staged:
-        _regrouped(rows, Folder(spark, source), wanted).write.partitionBy(*layout).parquet(staged)
+    if clustering:
+        rows, settings = clustering.arrange(rows, sum(wanted.values()), layout), WRITE_SETTINGS
+    else:
+        rows, settings = _regrouped(rows, Folder(spark, source), wanted), {}
+    with temporary_settings(spark, settings), publishing(spark, target) as staged:
+        rows.write.partitionBy(*layout).parquet(staged)
     return Compaction(target, True, files, sum(sizes), sum(row.files for row in _measure(spark, target)))
 
 

@@ -70,7 +70,7 @@ def cluster_event_log(
 ) -> DataFrame:
     """Rebuild the event log so that a lookup by server, or by server and day, skips most files, and show how many."""
     source, target = f"{data_dir}/perf_events.parquet", output_folder(spark, output, "cluster") / "perf_events.parquet"
-    events = clustering.cluster(spark, source, target, columns.split(","), files, order)
+    events = clustering.cluster(spark, source, target, clustering.Clustering(columns.split(","), order), files)
     timer = F.col("timer_wait").cast(WHOLE)
     return clustering.describe_lookups(events, "instance", "started_at", "event_date", timer_sum=timer)
 

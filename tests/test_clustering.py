@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tablewarden.sources.tables import read_table
-from tablewarden.storage.clustering import RANGE, Z_ORDER, cluster
+from tablewarden.storage.clustering import RANGE, Z_ORDER, Clustering, cluster
+from tablewarden.storage.compaction import CompactionPolicy, compact
 from tablewarden.storage.jobs import cluster_event_log
 from tests.support import assert_same_rows, rows_of
 
@@ -57,12 +58,13 @@ def test_lookups_in_the_sample_skip_most_of_evenly_filled_files(spark, sample_di
 
 
 def test_only_the_z_order_serves_lookups_by_the_second_column(spark, tmp_path):
-    grid = spark.range(10_000).selectExpr("format_string('host-%02d', id % 100) AS host", "pow(1.3, id DIV 100) AS load")
-    grid.write.parquet(str(tmp_path / "source"))
+    columns = "format_string('host-%02d', id % 100) AS host", "pow(1.3, id DIV 100) AS load"
+    spark.range(10_000).selectExpr(*columns).write.parquet(str(tmp_path / "source"))
     for order in (RANGE, Z_ORDER):
-        cluster(spark, str(tmp_path / "source"), str(tmp_path / order), ["host", "load"], 64, order)
+        cluster(spark, str(tmp_path / "source"), str(tmp_path / order), Clustering(["host", "load"], order), 64)
     hosts, loads = [f"host-{number:02d}" for number in range(100)], [1.3 ** (number + 0.5) for number in range(99)]
-    assert mean_candidates(tmp_path / RANGE, "host", hosts) < 2 and mean_candidates(tmp_path / RANGE, "load", loads) > 60
+    assert mean_candidates(tmp_path / RANGE, "host", hosts) < 2
+    assert mean_candidates(tmp_path / RANGE, "load", loads) > 60
     assert max(mean_candidates(tmp_path / Z_ORDER, *lookups) for lookups in (("host", hosts), ("load", loads))) < 20
 
 
@@ -71,6 +73,17 @@ def test_a_flood_of_copies_is_spread_and_instants_get_bounds(spark, tmp_path, or
     columns = ("nullif(if(id % 2 = 0, 5, id), 7) AS `a.b`", "timestamp_seconds(if(id % 2 = 0, 0, id)) AS seen")
     rows = spark.range(4000).selectExpr(*columns)
     rows.write.parquet(str(tmp_path / "source"))
-    rebuilt = cluster(spark, str(tmp_path / "source"), str(tmp_path / "target"), ["a.b", "seen"], 8, order)
+    rebuilt = cluster(spark, str(tmp_path / "source"), str(tmp_path / "target"), Clustering(rows.columns, order), 8)
     assert_same_rows(rebuilt, rows)
     assert all(file.metadata.num_rows < 1000 and stored_bounds(file, "seen") for file in files_of(tmp_path / "target"))
+
+
+def test_a_compaction_clusters_the_rows_inside_each_partition_folder(spark, tmp_path):
+    source, target = str(tmp_path / "source"), str(tmp_path / "target")
+    rows = spark.range(0, 30_000, 1, 20).selectExpr("id * 7919 % 1000 AS key", "int(id % 3) AS day")
+    rows.write.partitionBy("day").parquet(source)
+    outcome = compact(spark, source, target, CompactionPolicy(file_bytes=10_000), Clustering(["key"]))
+    assert outcome.rewritten and 12 <= outcome.files_after <= outcome.files_before - 32
+    assert_same_rows(spark.read.parquet(target), rows)
+    assert mean_candidates(f"{source}/day=1", "key", range(1000)) > 19
+    assert mean_candidates(f"{target}/day=1", "key", range(1000)) < 1.1

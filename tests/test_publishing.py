@@ -20,9 +20,11 @@ from tablewarden.extract.strategies import IdIncrement
 from tablewarden.plans.parallel import PartialFailure
 from tablewarden.session import temporary_settings
 from tablewarden.sources.csv import write_csv
-from tablewarden.sources.datasets import current_paths, drafting, read_exports, revoke, unused_versions
+from tablewarden.sources.datasets import current_paths, drafting, read_exports, revoke
 from tablewarden.sources.files import OBJECT_STORES_SETTING, Folder
 from tablewarden.sources.journal import Conflict, Journal
+from tablewarden.sources.versioned_table import VersionedTable
+from tablewarden.storage.leftovers import leftovers
 from tests.support import assert_same_rows, failing, published_ids
 
 DAY, DATASET = date(2026, 7, 1), "2026/07/01/items.csv"
@@ -71,6 +73,14 @@ def test_of_writers_that_start_at_once_exactly_one_takes_each_number(spark, outp
     assert [path.name for path in Path(output.path).iterdir()] == ["journal"]
 
 
+def test_an_entry_counts_as_written_though_the_stores_answer_was_lost(output, monkeypatch):
+    create = Folder.create_once
+    monkeypatch.setattr(Folder, "create_once", lambda *arguments: create(*arguments) and False)
+    assert Journal(output, "journal").append(0, {}) == 1
+    with pytest.raises(Conflict):
+        Journal(output, "journal").append(0, {})
+
+
 def test_renaming_on_such_a_store_would_show_half_a_dataset(spark, output):
     sizes = []
     store = FileByFile(spark, output.path, lambda: sizes.append(len(published_ids(output, DATASET))), False)
@@ -107,7 +117,6 @@ def test_a_read_that_overlaps_a_replacement_keeps_its_version(spark, store):
     publish_csv(spark.range(0), Folder(spark, store.path), DATASET)
     assert_same_rows(begun, spark.range(6))
     assert [Path(path).read_bytes() for path in current_paths(store, DATASET)] == [b"\xef\xbb\xbfid\n"]
-    assert len(unused_versions(store, DATASET)) == 2
 
 
 def test_a_stalled_publish_cannot_replace_a_newer_version(spark, store):
@@ -160,3 +169,18 @@ def test_daily_and_weekly_jobs_work_on_such_a_store(spark, table, store, tmp_pat
     expected = [(DATASET, 3), ("log_2026_01.csv", 2), ("log_2026_02.csv", 0)]
     assert_same_rows(inventory(store).select("path", "row_count"), expected)
     assert_same_rows(ingest(store / DATASET, "id long", Folder(spark, str(tmp_path / "in"))).loaded, spark.range(1, 4))
+
+
+def test_leftovers_are_exactly_the_files_that_no_reader_opens(spark, output, store):
+    table = VersionedTable(spark, output / "tables/items", "id long, odd long", ["odd"])
+    for size in (2, 3):
+        publish_csv(spark.range(size), store, DATASET)
+        publish_csv(spark.range(size), output, "plain.csv")
+        table.commit(table.version(), table.write(spark.range(size).withColumn("odd", F.col("id") % 2)))
+    with drafting(store, "never/finished.csv") as draft:
+        write_csv(spark.range(1), draft.path)
+
+    read = [*read_exports(output, [DATASET, "plain.csv"], "id long").inputFiles(), *table.read().inputFiles()]
+    unused = [file.name for path, _ in leftovers(output).collect() for file in Path(output / path).rglob("part-*")]
+    everything = [file.name for file in Path(output.path).rglob("part-*")]
+    assert sorted([*unused, *(Path(file).name for file in read)]) == sorted(everything)
