@@ -18,8 +18,8 @@ _PARAGRAPHS = _HEADINGS | {"p"}
 _TEXT_BLOCKS = _PARAGRAPHS | frozenset(
     "address blockquote br caption dd details dl dt figcaption figure hgroup hr li ol pre summary td th tr ul".split()
 )
-_BOXES = frozenset("article aside body dialog div fieldset footer form main menu nav".split())
-_CONTAINERS = _BOXES | frozenset("center header section table".split())
+_BOXES = frozenset("article aside dialog div fieldset footer form main menu nav".split())
+_CONTAINERS = _BOXES | frozenset("body center header section table".split())
 _FURNITURE = frozenset("aside dialog footer form menu nav".split())
 _NOT_TEXT = frozenset("audio button canvas object select svg template video".split())
 _WITHOUT_END = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -60,7 +60,7 @@ class Line(NamedTuple):
     # Rises through the page.
     number: int = -1
     text: str = ""
-    # The paragraph or heading that it stands in, if any, and a number for the box around that.
+    # The paragraph or heading that it stands in, if any, and a number for the box around that; 0 is the page.
     tag: str = ""
     box: int = -1
     # How many links it has, if they make up most of it.
@@ -106,6 +106,8 @@ class _Element(NamedTuple):
     is_shown: bool = True
     paragraph: str = ""
     box: int = 0
+    # A table's cell is a box only for paragraphs, as where a table lays out the page.
+    box_or_cell: int = 0
 
 
 class _Stripper:
@@ -150,11 +152,11 @@ class _Stripper:
 
     def break_line(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
-            _, column, _, paragraph, box = self.stack[-1]
+            _, column, _, paragraph, box, box_or_cell = self.stack[-1]
             if column.edges > 1 and (paragraph or column.after_paragraph):
                 column.lines += [Line()] * self.gap
             links = len(self.linked) if 2 * sum(self.linked) > len(text) else 0
-            column.lines.append(Line(next(self.numbers), text, paragraph, box, links))
+            column.lines.append(Line(next(self.numbers), text, paragraph, box_or_cell if paragraph else box, links))
             column.edges, column.after_paragraph = 0, bool(paragraph)
         self.pieces, self.linked = [], []
 
@@ -171,8 +173,9 @@ class _Stripper:
             self.break_line()
             self.columns.append(column := TextColumn(tag, is_furniture))
         paragraph = tag if tag in _PARAGRAPHS else parent.paragraph
-        box = next(self.numbers) if tag in _BOXES else parent.box
-        return _Element(tag, column, parent.is_shown and not is_hidden, paragraph, box)
+        box_or_cell = next(self.numbers) if tag in _BOXES or tag == "td" else parent.box_or_cell
+        box = box_or_cell if tag in _BOXES else parent.box
+        return _Element(tag, column, parent.is_shown and not is_hidden, paragraph, box, box_or_cell)
 
 
 def _opens_column(tag: str, attributes: dict[str, str], outer: TextColumn) -> bool | None:

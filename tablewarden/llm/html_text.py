@@ -2,11 +2,11 @@
 
 With the markup stripped, most lines of a page are empty. The text lengths are summed over a sliding window of lines.
 Text shows as a *surge* of that sum, and ends where the sum *dives* to nothing. The article is the heaviest such
-stretch, and any other that surges nearly as high. Tags and names only weigh a stretch. They hide nothing, so an
-article is found inside a wrapper of any name, and beside a teaser that is marked as one.
+stretch, and any other that surges nearly as high. Tags and names only weigh a stretch, so an article is found inside
+a wrapper of any name, and beside a teaser that is marked as one.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
 
@@ -31,7 +31,7 @@ class LineBlockExtractor:
 
     window: int = 3
     surge_chars: int = 80
-    surge_share: float = 0.25
+    surge_share: float = 0.5
     headline_weight: float = 5
     marked_weight: float = 2
     outside_weight: float = 0.05
@@ -51,24 +51,18 @@ class LineBlockExtractor:
 
     def extract(self, page: str) -> str:
         columns = {column: _without_menus(column) for column in columns_of(page, self.window)}
-        candidates = [
-            (rank, column, lines[run])
-            for column, lines in columns.items()
-            for run, _ in self._runs(_lengths(lines))
-            if (rank := self._rank(column, lines[run]))
-        ]
-        if not candidates:
+        if not (heaviest := self._heaviest(columns)):
             return ""
-        _, home, article = max(candidates, key=lambda candidate: candidate[0])
-        peak, kept = max(height for _, height in self._runs(_lengths(article))), []
+        home, core = heaviest
+        box = max(core, key=lambda line: len(line.text)).box
         if home.tag != "article":
-            columns[home] = self._with_dive_after_box(columns[home], article)
+            columns[home] = self._closed_up(columns[home], box)
+        peak = min(max(height for _, height in self._runs(_lengths(lines))) for lines in (core, columns[home]))
+        surge, kept = max(self.surge_chars, self.surge_share * peak), []
         for column, lines in columns.items():
-            weight = 1 if column is home else self.outside_weight ** (1 + column.is_furniture)
-            surge = max(self.surge_chars, self.surge_share * peak)
-            for stretch in self.stretches(_lengths(lines), min(surge, peak) if column is home else surge / weight):
-                kept += lines[stretch]
-        return " ".join(line.text for line in sorted(kept) if line.text)
+            least = min(surge, peak) if column is home else surge / self.outside_weight ** (1 + column.is_furniture)
+            kept += [line for stretch in self.stretches(_lengths(lines), least) for line in lines[stretch] if line.text]
+        return " ".join(line.text for line in sorted([*kept, *self._missing_headline(columns, kept, box)]))
 
     def stretches(self, lengths: Sequence[float], surge: float | None = None) -> list[slice]:
         """The lines from the foot of each surge to the dive after it."""
@@ -84,6 +78,18 @@ class LineBlockExtractor:
                 lines = slice(first, first + len(others) + 1)
                 yield lines, max(sums[lines])
 
+    def _heaviest(self, columns: Mapping[TextColumn, list[Line]]) -> tuple[TextColumn, list[Line]] | None:
+        """The stretch that most likely is the article. Where that is marked and empty, no furniture stands in."""
+        marked = [lines for column, lines in columns.items() if column.tag == "article" and not column.is_furniture]
+        is_empty = bool(marked) and not any(line.text for lines in marked for line in lines)
+        candidates = [
+            (rank, column, lines[run])
+            for column, lines in columns.items()
+            for run, _ in self._runs(_lengths(lines))
+            if not (is_empty and column.is_furniture) and (rank := self._rank(column, lines[run]))
+        ]
+        return max(candidates, key=lambda candidate: candidate[0])[1:] if candidates else None
+
     def _rank(self, column: TextColumn, lines: Sequence[Line]) -> tuple[bool, float] | None:
         """Whether a stretch is enough for an article, and its weight. A mere scrap of furniture has no rank."""
         lengths, is_marked = list(filter(None, _lengths(lines))), column.tag in ("article", "main")
@@ -94,13 +100,27 @@ class LineBlockExtractor:
         is_enough = sum(lengths) >= self.surge_chars * (2 if len(lengths) > 1 or is_marked else 5)
         return (True, weight * self.outside_weight) if is_enough else None
 
-    def _with_dive_after_box(self, lines: list[Line], article: Sequence[Line]) -> list[Line]:
-        """What follows the box that holds the article's paragraphs has to surge on its own."""
-        box = max(article, key=lambda line: len(line.text)).box
+    def _closed_up(self, lines: list[Line], box: int) -> list[Line]:
+        """Pictures and the like cause no dive in the box of the article's paragraphs, but the end of that box does."""
         own = [place for place, line in enumerate(lines) if line.box == box]
-        if sum(bool(lines[place].tag) for place in own) < 2:
+        paragraphs = [place for place in own if lines[place].tag]
+        if len(paragraphs) < 2:
             return lines
-        return [*lines[: own[-1] + 1], *[Line()] * self.window, *lines[own[-1] + 1 :]]
+        first, last, end = paragraphs[0], paragraphs[-1], own[-1] + 1
+        between = [line for line in lines[first:last] if line.text]
+        return [*lines[:first], *between, *lines[last:end], *[Line()] * self.window, *lines[end:]]
+
+    def _missing_headline(self, columns: Mapping[TextColumn, list[Line]], kept: list[Line], box: int) -> list[Line]:
+        """A headline is too short to surge. One that stands apart is taken from the last lines before the article."""
+        start = min(kept)
+        before = sorted(
+            line
+            for column, lines in columns.items()
+            for line in lines
+            if line.text and line < start and (not column.is_furniture or 0 < line.box == box)
+        )
+        nearby = [line for line in before[-self.window :] if line.tag == "h1"]
+        return [] if start.tag.startswith("h") or any(line.tag == "h1" for line in kept) else nearby[-1:]
 
 
 def _lengths(lines: Sequence[Line]) -> list[int]:

@@ -60,19 +60,34 @@ STORY, TEASER = f"<p>{FIRST}</p><p>{SECOND}</p>", "<h3>Next</h3><p>" + "Read ano
         f"<main>{MENU}{{}}<div><b>Ann</b><p>Thank you for writing this.</p></div></main>",
         f"<main>{MENU}<article>{{}}</article><div><p>{SECOND}</p></div></main>",
         "<article><p><a href=/>Home</a> <a href=/>News</a> <a href=/>Sport</a></p>{}</article>",
-        f"<div>{{}}</div><div id='comments'>{f'<p>{FIRST}</p>' * 20}</div>",
+        "<div>{}</div><div id='comments'>" + STORY * 10 + "</div>",
+        f"<div><p>{SECOND}</p></div><div>{{}}<div><p>{SECOND}</p></div></div>",
     ],
-    ids=range(12),
+    ids=range(13),
 )
 def test_no_name_hides_the_article_and_no_tag_puts_other_text_in_its_place(layout, headline):
     page = f"<div>Welcome</div>{layout.format(headline + STORY)}<div>(c) Nobody</div>"
     assert extract(page) == f"{'Title ' if headline else ''}{FIRST} {SECOND}"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><h1>Title</h1></div><div>{}<div><img></div><p>End.</p></div>",
+        "<div><header><h1>Title</h1></header>{}<table><tr><td>End.</table></div>",
+        "<main><h1>Title</h1><div><img></div>{}<div><img></div><p>End.</p></main>",
+        "<header><h1>Site</h1></header><main><h1>Title</h1><article>{}<div>End.</div></article></main>",
+    ],
+    ids=range(4),
+)
+def test_a_headline_that_stands_apart_and_a_short_ending_are_kept(layout):
+    assert extract(f"{layout.format(STORY)}<div><p>(c) Nobody</p></div>") == f"Title {FIRST} {SECOND} End."
+
+
 def test_parts_of_an_article_may_be_named_like_furniture():
     parts = f"<section id='related-work'><p>{SECOND}</p></section><h2 id='social-impact'>Impact</h2><p>Little."
     assert extract(f"<article><p>{FIRST}</p>{parts}</article>") == f"{FIRST} {SECOND} Impact Little."
-    assert extract("<nav>Home</nav><article></article><div class='ad'>Buy now</div><footer>(c) Nobody</footer>") == ""
+    assert extract(f"{FURNITURE}<article></article><aside>{STORY}</aside>") == ""
 
 
 def plain_line_blocks(source):
