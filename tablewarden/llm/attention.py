@@ -15,7 +15,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tablewarden.llm import arrays
-from tablewarden.llm.token_tree import LARGEST_EXPONENT, PathChoice, exponential
+from tablewarden.llm.token_tree import PathChoice, exponentiate
 
 Weights = dict[str, np.ndarray]
 
@@ -75,6 +75,7 @@ class _Pass(NamedTuple):
     queries: np.ndarray
     keys: np.ndarray
     attention: np.ndarray
+    clipped: np.ndarray
     scale: np.ndarray
     recalled: np.ndarray
     attended: np.ndarray
@@ -191,7 +192,8 @@ def forward(weights: Weights, inputs: np.ndarray, targets: np.ndarray, shape: Sh
     # With one head, the projection of the keys folds into that of the queries, and values are projected once mixed.
     queries = (current @ weights["query"]).reshape(len(inputs), shape.stride, shape.width)
     keys = np.ascontiguousarray(embedded.transpose(0, 2, 1))
-    attention = exponential(queries @ keys)
+    attention = queries @ keys
+    clipped = exponentiate(attention)
     attention *= shape.causal_mask
     # Dividing what is recalled by the sum of the attention is cheaper than dividing the attention itself.
     scale = 1 / (attention.reshape(-1, shape.context) @ np.ones((shape.context, shape.width), attention.dtype))
@@ -204,7 +206,7 @@ def forward(weights: Weights, inputs: np.ndarray, targets: np.ndarray, shape: Sh
     state = hidden @ weights["from_hidden"]
     state += attended
     choice = PathChoice(weights["class"], weights["leaf"], state, targets.ravel())
-    return _Pass(embedded, current, queries, keys, attention, scale, recalled, attended, hidden, choice)
+    return _Pass(embedded, current, queries, keys, attention, clipped, scale, recalled, attended, hidden, choice)
 
 
 def add_slopes(
@@ -229,7 +231,7 @@ def add_slopes(
     d_scores -= d_scale.reshape(d_scores.shape)
     d_scores *= seen.attention
     # A clipped score has no slope. If it kept one, training would push it ever further to no effect.
-    d_scores[np.abs(seen.queries @ seen.keys) > LARGEST_EXPONENT] = 0
+    d_scores.reshape(-1)[seen.clipped] = 0
     d_queries = (d_scores @ seen.embedded).reshape(-1, shape.width)
     slopes["query"] += seen.current.T @ d_queries
 
@@ -238,5 +240,12 @@ def add_slopes(
     d_embedded += d_scores.transpose(0, 2, 1) @ seen.queries
     d_embedded[:, shape.overlap :] += d_current.reshape(seen.queries.shape)
     slopes["position"] += d_embedded.sum(axis=0)
-    for total, slope in zip(slopes["embedding"].T, d_embedded.reshape(-1, shape.width).T):
-        np.add.at(total, inputs.ravel(), slope)
+    _add_rows(slopes["embedding"], inputs.ravel(), d_embedded.reshape(-1, shape.width))
+
+
+def _add_rows(totals: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """``totals[places] += rows`` with repeated places. NumPy is fast on a single column, and a complex one is two."""
+    if totals.shape[1] % 2 == 0:
+        totals, rows = (values.view(np.result_type(values, np.complex64)) for values in (totals, rows))
+    for total, column in zip(totals.T, rows.T):
+        np.add.at(total, places, column)

@@ -14,7 +14,7 @@ from tablewarden.llm import arrays
 PROFILE_COLUMNS = 64
 _CLUSTERING_PASSES = 12
 # Exponents are clipped to this size, so that no sum of odds overflows or vanishes.
-LARGEST_EXPONENT = 40
+_LARGEST_EXPONENT = 40
 
 
 def profile_cells(ids: np.ndarray, bounds: np.ndarray, boundary: int) -> np.ndarray:
@@ -59,7 +59,8 @@ class PathChoice:
         np.matmul(class_weights, self._state, out=logits[:classes])
         for weights, run in zip(leaf_weights, self._runs):
             np.matmul(weights, self._state[:, run], out=logits[classes:, run])
-        self._odds = exponential(logits)
+        exponentiate(logits)
+        self._odds = logits
         self._levels = self._odds[:classes], self._odds[classes:]
         self._sums = [np.ones(len(odds), odds.dtype) @ odds for odds in self._levels]
 
@@ -84,11 +85,14 @@ class PathChoice:
         return d_state.T.take(self._places, axis=0)
 
 
-def exponential(values: np.ndarray) -> np.ndarray:
-    """e to the clipped ``values``, in their place."""
-    if values.min() < -LARGEST_EXPONENT or values.max() > LARGEST_EXPONENT:
-        np.clip(values, -LARGEST_EXPONENT, LARGEST_EXPONENT, out=values)
-    return np.exp(values, out=values)
+def exponentiate(values: np.ndarray) -> np.ndarray:
+    """Replace ``values`` by e to their power, and return the flat places of those that had to be clipped first."""
+    clipped = np.zeros(0, np.intp)
+    if values.min() < -_LARGEST_EXPONENT or values.max() > _LARGEST_EXPONENT:
+        clipped = np.flatnonzero(np.abs(values) > _LARGEST_EXPONENT)
+        np.clip(values, -_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=values)
+    np.exp(values, out=values)
+    return clipped
 
 
 def _clusters(profiles: np.ndarray, count: int) -> np.ndarray:

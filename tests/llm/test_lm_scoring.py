@@ -12,7 +12,7 @@ from tablewarden.llm import lm_scoring
 from tablewarden.llm.arrays import bounds_of
 from tablewarden.llm.attention import AttentionModel, Shape, Trainer, add_slopes, forward, zero_like
 from tablewarden.llm.lm_scoring import score_corpus
-from tablewarden.llm.token_tree import PROFILE_COLUMNS, assign_leaves, exponential, profile_cells
+from tablewarden.llm.token_tree import PROFILE_COLUMNS, assign_leaves, exponentiate, profile_cells
 from tablewarden.session import temporary_settings
 from tests.llm.texts import odd_documents, prose, words_of
 from tests.support import assert_same_rows, rows_of
@@ -147,8 +147,9 @@ def test_tokens_share_a_class_if_they_follow_the_same_tokens():
 
 def test_the_exponential_is_true_and_never_overflows():
     values = np.linspace(-40, 40, 3000, dtype=np.float32).reshape(10, 20, 15)
-    assert exponential(values.copy()) / np.exp(values) == pytest.approx(1)
-    assert 0 < exponential(np.float32([-1e9, 1e9])).prod() < math.inf
+    powers, extremes = values.copy(), np.float32([-1e9, 0, 1e9])
+    assert exponentiate(powers).size == 0 and powers / np.exp(values) == pytest.approx(1)
+    assert exponentiate(extremes).tolist() == [0, 2] and 0 < extremes.prod() < math.inf
 
 
 def unigram_scores(rows, is_held_out):
