@@ -54,10 +54,15 @@ class DailyExtract:
             published = dict(committed)
 
             def extract(table: str) -> Export:
-                if table not in published:
-                    above_mark = replace(scope, from_id=marks.get(table, scope.from_id))
-                    published[table] = self._publish(table, above_mark, lease)
-                self.control.commit(published[table])
+                try:
+                    if table not in published:
+                        above_mark = replace(scope, from_id=marks.get(table, scope.from_id))
+                        published[table] = self._publish(table, above_mark, lease)
+                    self.control.commit(published[table])
+                except Exception:
+                    # What a successor has revoked fails like any broken write. The lease tells if a retry is of use.
+                    lease.renew()
+                    raise
                 lease.drop_notes(lambda note: Ticket(*note["ticket"]).dataset == published[table].path)
                 return published[table]
 
@@ -86,12 +91,7 @@ class DailyExtract:
         with drafting(self.output, day_path(scope.logical_date, table)) as draft:
             export = write_extract(rows, table, strategy, scope, draft.path)
             lease.note(ticket=draft.ticket, export=asdict(export) | {"logical_date": str(scope.logical_date)})
-            try:
-                draft.publish()
-            except Exception:
-                # A revoked draft fails as any broken move does, and only the lease can tell which it was.
-                lease.renew()
-                raise
+            draft.publish()
         return export
 
     def _finish_earlier_runs(self, lease: Lease, day: date) -> None:

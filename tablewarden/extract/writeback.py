@@ -1,5 +1,6 @@
 """High-water marks that live in the source's own control table, where its other users see them."""
 
+import posixpath
 import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from tablewarden.extract.publish import Export
 from tablewarden.functions.columns import named
 from tablewarden.operators.combine import union_all
 from tablewarden.sources.datasets import read_exports
-from tablewarden.sources.files import Folder, publish_parquet
+from tablewarden.sources.files import SUPERSEDED, Folder, Stage
 from tablewarden.sources.jdbc import Database, text_literal
 from tablewarden.sources.tables import small_table
 
@@ -30,24 +31,31 @@ class MarksTable(Protocol):
         """Set one table's mark if it is ``expected``, null or missing. All other rows and columns stay as they are."""
 
 
-@dataclass(frozen=True)
 class ParquetMarks:
     """A control table in a plain folder of Parquet files, which each change replaces as a whole.
 
-    Such a folder offers no compare-and-set, so only the lease keeps writers apart. A ``ControlTable`` has both.
+    Replaced versions are kept under consecutive numbers. A writer sets the table aside under the number that was next
+    when it read it, which fails if another has replaced it since. If it then stops, the next read puts the table back.
     """
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str):
+        parent, self._name = posixpath.split(path.rstrip("/"))
+        self.path, self._folder, self._kept = path, Folder(spark, parent or "."), f"{SUPERSEDED}/{self._name}"
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        if not self._folder.exists(self._name) and (kept := self._folder.names(self._kept)):
+            self._folder.move(f"{self._kept}/{kept[-1]}", self._name)
+        return self._folder.spark.read.parquet(self.path)
 
     def upsert(self, table: str, last_id: int, expected: int) -> None:
-        marks, new = self.read(), small_table(self.spark, [(table, last_id)], "table_name string, _new bigint")
+        number = int(next(self._folder.names_from_last(self._kept), 0)) + 1
+        marks, new = self.read(), small_table(self._folder.spark, [(table, last_id)], "table_name string, _new bigint")
         mark = F.when(F.col("last_id") != expected, F.col("last_id")).otherwise(F.coalesce("_new", "last_id"))
         merged = marks.join(new, "table_name", "full").withColumn("last_id", mark)
-        publish_parquet(merged.to(marks.schema).coalesce(1), self.path)
+        with Stage(self._folder) as stage:
+            merged.to(marks.schema).coalesce(1).write.parquet(stage / "marks")
+            self._folder.move(self._name, f"{self._kept}/{number:012d}")
+            stage.publish("marks", self._name, replace=False)
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from tablewarden.extract.lease import Lease, Refused, Superseded
 from tablewarden.extract.publish import Export, day_path
 from tablewarden.extract.settings import ExtractSettings
 from tablewarden.extract.strategies import IdIncrement
-from tablewarden.extract.writeback import DatabaseMarks, WriteBackControl
+from tablewarden.extract.writeback import DatabaseMarks, ParquetMarks, WriteBackControl
 from tablewarden.plans.parallel import PartialFailure
 from tablewarden.sources.files import Folder
 from tablewarden.sources.jdbc import Database
@@ -26,8 +26,14 @@ from tests.support import assert_same_rows, published_ids
 
 DAY, LOGICAL_TIME = date(2026, 7, 1), datetime(2026, 6, 30, 20, tzinfo=UTC)
 SETTINGS = ExtractSettings({"items": IdIncrement("id")}, retries=0)
-# A frozen process sends no heartbeat. Were its failure retried, the test would wait for minutes.
-FROZEN = replace(SETTINGS, dead_after_seconds=0, retries=2)
+# A run that counts as dead as soon as it stands still.
+FROZEN = replace(SETTINGS, dead_after_seconds=0, retries=2, retry_delay_seconds=0)
+
+
+@pytest.fixture(autouse=True)
+def no_superseded_run_tries_again(caplog):
+    yield
+    assert not [record for record in caplog.get_records("call") if "tried again" in record.getMessage()]
 
 
 def run(output, size, days=0, settings=SETTINGS, control=ControlTable.beside):
@@ -140,6 +146,21 @@ def test_a_run_that_wakes_cannot_set_the_sources_mark_back(output, database, mon
     assert_same_rows(marks.read(), [("items", 4), ("retired", 7)])
 
 
+@pytest.mark.parametrize("when", ["before", "after"])
+def test_nor_can_one_that_stalled_while_replacing_a_file_of_marks(spark, table, output, tmp_path, monkeypatch, when):
+    table([("retired", 7)], "table_name string, last_id long").write.parquet(str(tmp_path / "marks"))
+    stalling, other = (ParquetMarks(spark, str(tmp_path / "marks")) for _ in range(2))
+
+    def take_over():
+        run(output, 5, days=1, control=lambda folder: WriteBackControl(folder, other))
+
+    stall(monkeypatch, stalling._folder, "move", when, take_over)
+    with pytest.raises(Superseded):
+        run(output, 3, settings=FROZEN, control=lambda folder: WriteBackControl(folder, stalling))
+    assert exports(output) == [[1, 2], [3, 4]]
+    assert_same_rows(other.read(), [("items", 4), ("retired", 7)])
+
+
 @pytest.mark.parametrize(("product", "verb"), [("mysql", "INSERT"), ("oracle", "MERGE"), ("postgresql", "MERGE")])
 def test_a_mark_is_upserted_in_one_statement(spark, monkeypatch, product, verb):
     sent = []
