@@ -24,6 +24,8 @@ from tablewarden.llm.words import Words
 # The bytes of words and their ids that one worker remembers. Beyond them it starts afresh.
 MEMORY_BYTES = 64 << 20
 
+# What a remembered word takes on average, and so do its ids. It sets the number of rows and slots.
+_WORD_BYTES = 16
 _WORDS_PER_CALL = 128
 _WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # ``normalizer_spec { add_dummy_prefix: false }`` as a protocol buffer. Appended to a model, it overrides that field.
@@ -62,7 +64,8 @@ class Encoder(ABC):
         is_start[bounds] = True
         starts = np.flatnonzero(is_start)
         words = pack(data, starts).dictionary_encode()
-        ids, word_bounds = unpack(self._memory.ids_of(words.dictionary).take(words.indices), np.uint32)
+        encoded = self._memory.ids_of(words.dictionary, self._encode_words)
+        ids, word_bounds = unpack(encoded.take(words.indices), np.uint32)
         return ids, word_bounds[np.searchsorted(starts, bounds)]
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -88,7 +91,7 @@ class Encoder(ABC):
 
     @cached_property
     def _memory(self) -> "_Memory":
-        return _Memory(self._encode_words)
+        return _Memory()
 
 
 class ByteLevelEncoder(Encoder):
@@ -161,32 +164,56 @@ class PieceEncoder(Encoder):
 
 
 class _Memory:
-    """Words with their packed ids. A word is looked up by its hash and then compared, so a collision does no harm."""
+    """Words with their packed ids, in buffers that never grow or move.
 
-    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
-        self._encode = encode
+    A hash picks a word's slot, and the word found there is compared, so a collision only costs a second encoding.
+    Nothing here refers back to the encoder: a worker has to free one job's memory before it fills the next one's.
+    """
+
+    def __init__(self):
         self._forget()
 
-    def ids_of(self, words: pa.Array) -> pa.Array:
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """The packed ids of distinct words. Only those that are new are encoded."""
-        if self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
-            self._forget()
         data, bounds = unpack(words)
-        hashes = Words(data.tobytes(), bounds[:-1], np.diff(bounds), bounds, b"").hashes()
-        order = np.argsort(hashes)
-        slots, places = np.searchsorted(self._hashes, hashes[order]), np.empty(len(words), np.int32)
-        places[order] = self._places.take(slots, mode="clip")
-
-        is_new = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)[order]
-        if len(new := order[is_new]):
-            places[new] = len(self._words) + np.arange(len(new))
-            self._hashes = np.insert(self._hashes, slots[is_new], hashes[new])
-            self._places = np.insert(self._places, slots[is_new], places[new])
-            self._ids = pa.concat_arrays([self._ids, self._encode(words.take(new))])
-            self._words = pa.concat_arrays([self._words, words.take(new)])
-        return self._ids.take(places)
+        slots = Words(data.tobytes(), bounds[:-1], np.diff(bounds), bounds, b"").hashes() % len(self._places)
+        places = self._places[slots]
+        new = pc.indices_nonzero(pc.not_equal(self._words.take(places), words)).to_numpy()
+        remembered = self._ids.take(places)
+        if not len(new):
+            return remembered
+        encoded = encode(new_words := words.take(new))
+        self._remember(slots[new], new_words, encoded)
+        order = np.arange(len(words))
+        order[new] = len(words) + np.arange(len(new))
+        return pa.concat_arrays([remembered, encoded]).take(order)
+
+    def _remember(self, slots: np.ndarray, words: pa.Array, ids: pa.Array) -> None:
+        self._places[slots] = self._words.count + np.arange(len(words))
+        if not (self._words.append(words) and self._ids.append(ids)):
+            self._forget()
 
     def _forget(self) -> None:
-        """Only the empty word stays, so that every search ends at some word."""
-        self._hashes, self._places = np.zeros(1, np.uint64), np.zeros(1, np.int32)
-        self._words = self._ids = pa.array([b""])
+        self._words, self._ids = _Shelf(MEMORY_BYTES // 2), _Shelf(MEMORY_BYTES // 2)
+        self._places = np.zeros(MEMORY_BYTES // _WORD_BYTES + 1, np.int32)
+
+
+class _Shelf:
+    """Binary rows in a buffer of ``size`` bytes. The first is empty, so that an unused slot points at some row."""
+
+    def __init__(self, size: int):
+        self._data, self._bounds = np.empty(size, np.uint8), np.zeros(size // _WORD_BYTES + 2, np.int32)
+        self.count = 1
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self.count, buffers).take(places)
+
+    def append(self, rows: pa.Array) -> bool:
+        """Add all ``rows`` if there is room, and tell whether there was."""
+        (data, bounds), end, count = unpack(rows), int(self._bounds[self.count]), self.count + len(rows)
+        if end + len(data) > len(self._data) or count >= len(self._bounds):
+            return False
+        self._data[end : end + len(data)], self._bounds[self.count : count + 1] = data, end + bounds
+        self.count = count
+        return True

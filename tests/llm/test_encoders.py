@@ -1,4 +1,5 @@
 import pickle
+import weakref
 from itertools import pairwise
 from random import Random
 
@@ -41,6 +42,14 @@ def test_a_full_memory_and_colliding_hashes_change_no_id(byte_library, monkeypat
     assert encoded(ByteLevelEncoder(tokenizer_file(BYTE_LEVEL_FILE)), TEXTS[:2000], batch=50) == expected
 
 
+def test_an_encoder_is_freed_with_its_last_reference():
+    encoder = PieceEncoder(tokenizer_file(PIECE_FILE))
+    encoded(encoder, TEXTS[:50])
+    watched = weakref.ref(encoder)
+    del encoder
+    assert watched() is None
+
+
 def test_ids_decode_to_their_text_and_null_is_empty():
     encoder = ByteLevelEncoder(tokenizer_file(BYTE_LEVEL_FILE))
     for texts in ([], [None], [None, *TEXTS, None]):
